@@ -1,0 +1,44 @@
+"""Element-wise sums of array columns per group.
+
+Spark has no such aggregate. Exploding every element would shuffle the group key once per
+element, and collecting a group's arrays would not survive a hot key. Here the arrays are cut into
+short stripes that are summed as ordinary columns, with partial aggregation and generated code.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+STRIPE = 16
+
+
+def _stripe_sums(rows: DataFrame, by: Sequence[str], arrays: Sequence[str]) -> DataFrame:
+    """The sums of equally long arrays, as a stripe per group and ``start`` index."""
+    slices = ", ".join(f"slice({name}, start + 1, {STRIPE}) AS {name}" for name in arrays)
+    starts = f"sequence(0, greatest(size({arrays[0]}) - 1, 0), {STRIPE})"
+    stripes = F.inline(F.expr(f"transform({starts}, start -> struct(start AS start, {slices}))"))
+
+    def summed(name: str) -> str:
+        return ", ".join(f"sum(get({name}, {offset}))" for offset in range(STRIPE))
+
+    sums = (F.expr(f"array({summed(name)})").alias(name) for name in arrays)
+    return rows.select(*by, stripes).groupBy(*by, "start").agg(*sums)
+
+
+def sum_elements(rows: DataFrame, by: Sequence[str], arrays: Sequence[str]) -> DataFrame:
+    """A row per group and ``index`` at which the first array has a value, with each array's sum."""
+    zipped = F.posexplode(F.arrays_zip(*arrays)).alias("offset", "sums")
+    return (
+        _stripe_sums(rows, by, arrays)
+        .select(*by, "start", zipped)
+        .select(*by, (F.col("start") + F.col("offset")).alias("index"), "sums.*")
+        .where(F.col(arrays[0]).isNotNull())
+    )
+
+
+def sum_arrays(rows: DataFrame, by: Sequence[str], array: str) -> DataFrame:
+    """A row per group with the sum of its arrays, as long as the longest. Nulls are not allowed."""
+    stripes = F.sort_array(F.collect_list(F.struct("start", array)))[array]
+    whole = F.array_compact(F.flatten(stripes)).alias(array)
+    return _stripe_sums(rows, by, [array]).groupBy(*by).agg(whole)
