@@ -13,11 +13,6 @@ def field_count(line: Column) -> Column:
     return F.octet_length(line) - F.octet_length(F.replace(line, F.lit(","))) + 1
 
 
-def leading_fields(line: Column, count: int) -> Column:
-    """The first ``count`` fields of a line without quoting, leaving the rest unsplit."""
-    return F.split(F.substring_index(line, ",", count), ",")
-
-
 def is_well_quoted(line: Column, min_fields: int = 1) -> Column:
     """Whether a line has enough fields and each quoted field closes right before a separator."""
     return line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{min_fields - 1},}}+\z")

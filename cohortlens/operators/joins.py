@@ -18,6 +18,8 @@ HOT_KEY_SHARE = 0.002
 SALTS_PER_HOT_KEY = 256
 # The salts given to every key of a stream, whose hot keys cannot be known beforehand.
 SALTS_PER_STREAMED_KEY = 16
+# In a many-to-many join, a key is split into one part for every so many of its rows.
+ROWS_PER_PART = 1000
 
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
@@ -76,3 +78,18 @@ def _salts_per_key(facts: DataFrame, on: Sequence[str]) -> Column:
     key = F.xxhash64(*on)
     hot = facts.select(key.alias("key")).freqItems(["key"], HOT_KEY_SHARE).first()[0]
     return F.when(key.isin(sorted(hot)), SALTS_PER_HOT_KEY).otherwise(1)
+
+
+def join_sized_groups(
+    left: DataFrame, right: DataFrame, on: Sequence[str], size: str, spread_by: str
+) -> DataFrame:
+    """A many-to-many inner join in which each key is split according to its known ``size``.
+
+    The work of such a join lies in its output, which adaptive execution cannot see. Both sides
+    carry ``size``. The ``left`` rows of a key are dealt into parts, and each part meets a copy of
+    the ``right`` rows.
+    """
+    parts = F.ceil(F.col(size) / ROWS_PER_PART)
+    dealt = left.withColumn("_part", F.pmod(F.xxhash64(spread_by), parts))
+    copied = right.withColumn("_part", F.explode(F.sequence(F.lit(0).cast("bigint"), parts - 1)))
+    return dealt.join(copied.drop(size), [*on, "_part"]).drop("_part")

@@ -1,0 +1,191 @@
+"""Permutations and bootstrap resamples of the subjects, for all clusters at once.
+
+Scores are grouped into blocks of bounded size, some thousands of subjects by some dozens of
+clusters. Within a block, all trials are one matrix product with weights that are drawn from the
+seed and the block's number, so a lost task redraws exactly the same weights. Spark adds up the
+blocks' sums; a score is never copied once per trial.
+"""
+
+import math
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from cohortlens.functions.codes import ARMS, CASE
+from cohortlens.functions.moments import Moments, combine, denoise, t_statistic
+from cohortlens.operators.contrasts import arm_stats, t_score
+from cohortlens.operators.joins import Lookup
+from cohortlens.operators.ordering import number_rows
+from cohortlens.operators.scoring import SUBJECT
+from cohortlens.workspace import concurrently, stage
+
+SUBJECTS_PER_BLOCK = 8192
+CLUSTERS_PER_BLOCK = 48
+# NumPy draws from a hypergeometric distribution only below this population.
+_MAX_URN = 10**9
+# Relative differences up to this are rounding errors of the block sums.
+_TOLERANCE = 1e-10
+
+
+def _cluster_group(n_clusters: int) -> Column:
+    n_groups = max(math.ceil(n_clusters / CLUSTERS_PER_BLOCK), 1)
+    return F.pmod(F.xxhash64("cluster_id"), F.lit(n_groups))
+
+
+def cases_in_block(block: int, block_size: int, n_subjects: int, n_cases: int, trials: int, seed: int) -> np.ndarray:
+    """How many of the case labels fall on a block of consecutive subjects, in each trial.
+
+    The labels are split between the halves of ever smaller ranges of blocks. Every block makes
+    the same draws for the ranges that it shares with others, so the counts add up to ``n_cases``
+    without any communication.
+    """
+    first, end, cases = 0, math.ceil(n_subjects / block_size), np.full(trials, n_cases)
+    while end - first > 1:
+        middle, random = (first + end) // 2, np.random.default_rng([seed, first, end])
+        size, drawn = min(end * block_size, n_subjects) - first * block_size, (middle - first) * block_size
+        if size < _MAX_URN:
+            lower = random.hypergeometric(cases, size - cases, drawn)
+        else:
+            share = cases / size
+            spread = np.sqrt(share * (1 - share) * drawn * (1 - drawn / size))
+            lower = np.rint(random.normal(share * drawn, spread)).astype(np.int64)
+            lower = lower.clip(np.maximum(cases - (size - drawn), 0), np.minimum(cases, drawn))
+        first, end, cases = (first, middle, lower) if block < middle else (middle, end, cases - lower)
+    return cases
+
+
+def permuted_t_scores(scores: DataFrame, subjects: DataFrame, trials: int, seed: int) -> DataFrame:
+    """``cluster_id``, ``t_score``, ``trial`` and ``permuted_t``, for clusters with a defined t.
+
+    A trial shuffles the ``arm`` labels among all distinct ``subjects``, with or without scores,
+    and serves every cluster.
+    """
+    scores, (numbered, sizes) = concurrently(
+        scores.sparkSession,
+        lambda: stage(scores),
+        lambda: number_rows(subjects, SUBJECT, "place", by=["arm"]),
+    )
+    n_subjects, n_cases, block_size = sizes.total(), sizes[CASE,], SUBJECTS_PER_BLOCK
+    place = F.col("place") - 1 + F.when(F.col("arm") == CASE, 0).otherwise(n_cases)
+    both_arms = combine(*map(Moments.read, ARMS))
+    summary = arm_stats(scores).select("cluster_id", t_score(), *both_arms.columns())
+    places, observed = concurrently(
+        scores.sparkSession,
+        lambda: Lookup(numbered.select(*SUBJECT, place.alias("place"))),
+        lambda: Lookup(summary.dropna(subset="t_score")),
+    )
+
+    def case_sums(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        block = int(key[0])
+        size = min(block_size, n_subjects - block * block_size)
+        n_drawn = cases_in_block(block, block_size, n_subjects, n_cases, trials, seed)
+        labels = (np.arange(size) < n_drawn[:, None]).astype(float)
+        np.random.default_rng([seed, block, block + 1]).permuted(labels, axis=1, out=labels)
+        at, clusters = pd.factorize(rows["cluster_id"], sort=True)
+        powers = np.zeros((3, len(clusters), size))
+        powers[:, at, rows["place"] % block_size] = [rows["centred"] ** power for power in range(3)]
+        n, total, squares = map(list, powers @ labels.T)
+        return pd.DataFrame({"cluster_id": clusters, "k": n, "total": total, "squares": squares})
+
+    placed = places.join(observed.join(scores, ["cluster_id"], SUBJECT), SUBJECT, ["cluster_id"])
+    sums = (
+        placed.select(
+            F.floor(F.col("place") / block_size).alias("block"),
+            _cluster_group(observed.n_rows).alias("group"),
+            "cluster_id",
+            "place",
+            (F.col("score") - F.col("mean")).alias("centred"),
+        )
+        .groupBy("block", "group")
+        .applyInPandas(case_sums, "cluster_id string, k array<double>, total array<double>, squares array<double>")
+        .select("cluster_id", F.posexplode(F.arrays_zip("k", "total", "squares")).alias("trial", "sums"))
+        .groupBy("cluster_id", "trial")
+        .agg(*(F.sum(f"sums.{name}").alias(name) for name in ("k", "total", "squares")))
+    )
+
+    whole, k, total, squares = Moments.read(), F.col("k"), F.col("total"), F.col("squares")
+
+    def arm(n: Column, total: Column, squares: Column) -> Moments:
+        mean = F.try_divide(total, n)
+        return Moments(n, mean, F.try_divide(denoise(squares - total * mean, whole.scatter * 1e-14), n))
+
+    # The scores are centred, so the controls' total is the negative of the cases'.
+    permuted_t = t_statistic(arm(k, total, squares), arm(whole.n - k, -total, whole.scatter - squares))
+    return observed.join(sums, ["cluster_id"]).select(
+        "cluster_id", "t_score", "trial", permuted_t.alias("permuted_t")
+    )
+
+
+def permutation_test(scores: DataFrame, subjects: DataFrame, trials: int, seed: int) -> DataFrame:
+    """``t_score``, its permutation ``p_value``, and ``p_family`` from each trial's largest |t|."""
+    permuted = stage(permuted_t_scores(scores, subjects, trials, seed))
+    largest = Lookup(permuted.groupBy("trial").agg(F.max(F.abs("permuted_t")).alias("largest")))
+    bar = F.abs("t_score") * (1 - _TOLERANCE) - _TOLERANCE
+
+    def p_value(statistic: Column) -> Column:
+        return (1 + F.count_if(statistic >= bar)) / (trials + 1)
+
+    return (
+        largest.join(permuted, ["trial"], ["cluster_id"])
+        .groupBy("cluster_id", "t_score")
+        .agg(p_value(F.abs("permuted_t")).alias("p_value"), p_value(F.col("largest")).alias("p_family"))
+    )
+
+
+def bootstrap_intervals(scores: DataFrame, trials: int, seed: int, level: float) -> DataFrame:
+    """``difference`` of the arms' means, ``ci_low`` and ``ci_high``, given two scores in each arm.
+
+    Each arm's scores are redrawn with replacement at the arm's own size. An arm larger than a
+    block is split at random into strata that are each redrawn at their size, which changes the
+    bootstrap variance by about one part in the block size.
+    """
+    scores = stage(scores)
+    summary = arm_stats(scores).where((F.col("n_case") >= 2) & (F.col("n_control") >= 2))
+    observed = Lookup(summary.select("cluster_id", "n_case", "n_control", "mean_case", "mean_control", "var_case", "var_control"))
+
+    def of_own_arm(name: str) -> Column:
+        return F.when(F.col("arm") == CASE, F.col(f"{name}_case")).otherwise(F.col(f"{name}_control"))
+
+    def shifts(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        ordered = rows.sort_values(["subject", "pull"])
+        pulls = {cluster: part.to_numpy() for cluster, part in ordered.groupby("cluster_id")["pull"]}
+        random = np.random.default_rng([seed, int(key[0]), int(key[1])])
+        uniform = random.random((trials, max(map(len, pulls.values()))))
+        result = []
+        for size in sorted(set(map(len, pulls.values()))):
+            clusters = [cluster for cluster, values in pulls.items() if len(values) == size]
+            picks = (uniform[:, :size] * size).astype(np.int64) + np.arange(trials)[:, None] * size
+            times = np.bincount(picks.ravel(), minlength=trials * size).reshape(trials, size)
+            result += zip(clusters, np.stack([pulls[c] for c in clusters]) @ times.T.astype(float))
+        return pd.DataFrame(result, columns=["cluster_id", "shifts"])
+
+    is_case, subject = F.col("arm") == CASE, F.xxhash64(*SUBJECT)
+    # What one draw of a score adds to the difference of means, beyond an average draw.
+    pull = (F.col("score") - of_own_arm("mean")) / of_own_arm("n") * F.when(is_case, 1).otherwise(-1)
+    ends = (
+        observed.join(scores, ["cluster_id"], SUBJECT)
+        .select(
+            is_case.alias("is_case"),
+            F.pmod(subject, F.ceil(of_own_arm("n") / SUBJECTS_PER_BLOCK)).alias("block"),
+            _cluster_group(observed.n_rows).alias("group"),
+            "cluster_id",
+            subject.alias("subject"),
+            F.when(of_own_arm("var") > 0, pull).otherwise(0.0).alias("pull"),
+        )
+        .groupBy("is_case", "block", "group")
+        .applyInPandas(shifts, "cluster_id string, shifts array<double>")
+        .select("cluster_id", F.posexplode("shifts").alias("trial", "shift"))
+        .groupBy("cluster_id", "trial")
+        .agg(F.sum("shift").alias("shift"))
+        .groupBy("cluster_id")
+        .agg(F.percentile("shift", [(1 - level) / 2, (1 + level) / 2]).alias("ends"))
+    )
+    difference = F.col("mean_case") - F.col("mean_control")
+    return observed.join(ends, ["cluster_id"]).select(
+        "cluster_id",
+        difference.alias("difference"),
+        (difference + F.col("ends")[0]).alias("ci_low"),
+        (difference + F.col("ends")[1]).alias("ci_high"),
+    )

@@ -19,6 +19,12 @@ def has_id_fields(line: Column) -> Column:
     return line.contains(",")
 
 
+def id_fields(line: Column, strip_last: bool = False) -> tuple[Column, Column]:
+    """The patient and the diagnosis, cut from the start of a line without splitting all of it."""
+    start = split_fields(F.substring_index(line, ",", FIRST_GENE_POS + 1), strip_last=strip_last)
+    return F.get(start, 0), F.get(start, 1)
+
+
 def gene_fields(line: Column, strip_last: bool = False) -> Column:
     """The fields of a line that follow the two id fields."""
     return bind(
@@ -37,12 +43,11 @@ def parse_matrix(file: HeadedLines, strip_last: bool = False) -> Matrix:
     if strip_last and names:
         names[-1] = names[-1].strip(" \t\n\r\f\v")
     line = F.col("line")
-    # The ids are cut from the start of the line, so a filter on them does not split all of it.
-    ids = split_fields(F.substring_index(line, ",", FIRST_GENE_POS + 1), strip_last=strip_last)
+    patient_id, diagnosis = id_fields(line, strip_last)
     rows = file.body().where(has_id_fields(line)).select(
         F.col("line_id").alias("row_id"),
-        F.get(ids, 0).alias("patient_id"),
-        F.get(ids, 1).alias("diagnosis"),
+        patient_id.alias("patient_id"),
+        diagnosis.alias("diagnosis"),
         gene_fields(line, strip_last).alias("cells"),
     )
     return Matrix.from_fields(rows, names[FIRST_GENE_POS:], id_fields=names[:FIRST_GENE_POS])

@@ -77,6 +77,8 @@ class Output:
         stored = self.spark.read.schema(frame.schema).parquet(folder)
         return stored.select(*frame.columns) if partition_by else stored
 
-    def read(self) -> DataFrame:
-        """The table that ``write`` stored last."""
-        return self.spark.read.parquet(self.current())
+    def read(self, schema: str | None = None) -> DataFrame:
+        """The table that ``write`` stored last. Given its schema, it is empty before the first."""
+        if schema is None:
+            return self.spark.read.parquet(self.current())
+        return self.spark.read.schema(schema).parquet(*(v.path for v in self.versions()[-1:]))

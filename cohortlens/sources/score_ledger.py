@@ -16,7 +16,7 @@ _SUBJECT_SCHEMA = "patient_id string, diagnosis string"
 _SCORE_SCHEMA = f"cluster_id string, {_SUBJECT_SCHEMA}, arm string, score double"
 _REPORT_SCHEMA = (
     "cluster_id string, n_case bigint, mean_case double, var_case double, "
-    "n_control bigint, mean_control double, var_control double, t_score double"
+    "n_control bigint, mean_control double, var_control double, t_score double, label string"
 )
 
 
@@ -40,12 +40,16 @@ class ScoreLedger:
         arms = increment.transform(select_arms)
         with self.output.new_version(label) as folder:
             score_sets(arms, self.index, ARM_SUBJECT).write.parquet(f"{folder}/scores")
-            self._updated_report(earlier, folder).write.parquet(f"{folder}/report")
+            report = self._updated_report(earlier, folder).withColumn("label", F.lit(label))
+            report.write.parquet(f"{folder}/report")
 
-    def report(self, label: str | None = None) -> DataFrame:
-        """Both arms' moments and ``t_score`` per cluster after an increment, by default the last."""
-        entries = [entry.path for entry in self.output.versions() if label in (None, entry.label)]
-        return self._read(entries[-1:], "report", _REPORT_SCHEMA)
+    def report(self) -> DataFrame:
+        """Both arms' moments and ``t_score`` per cluster, over all increments so far."""
+        return self._read([entry.path for entry in self.output.versions()[-1:]], "report", _REPORT_SCHEMA)
+
+    def reports(self) -> DataFrame:
+        """The report as it stood after each increment, with that increment's ``label``."""
+        return self._read([entry.path for entry in self.output.versions()], "report", _REPORT_SCHEMA)
 
     def _read(self, entries: list[str], part: str, schema: str) -> DataFrame:
         return self.output.spark.read.schema(schema).parquet(*(f"{e}/{part}" for e in entries))

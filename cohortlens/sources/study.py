@@ -4,8 +4,10 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortlens.functions.codes import STAGE_CODES
+from cohortlens.operators.cohorts import label_cohorts, select_arms, select_cohort
 from cohortlens.operators.matrix import MAX_WIDTH, Matrix
-from cohortlens.operators.scoring import ClusterIndex, arm_scores
+from cohortlens.operators.scoring import ARM_SUBJECT, SUBJECT, ClusterIndex, row_scores, score_sets
 from cohortlens.sources.filesystem import escape_glob
 from cohortlens.sources.text import HeadedLines, split_header, write_lines
 from cohortlens.workspace import fresh_folder
@@ -108,4 +110,13 @@ class Study:
 
     def arm_scores(self) -> DataFrame:
         """The score and ``arm`` of every case and control subject on every cluster."""
-        return arm_scores(self.matrix, self.catalog)
+        return score_sets(self.matrix.transform(select_arms), self.index, ARM_SUBJECT)
+
+    def arm_row_scores(self) -> DataFrame:
+        """The score, ``arm`` and ``batch_id`` of every case and control row on every cluster."""
+        return row_scores(self.matrix.transform(select_arms), self.index, ["row_id", "batch_id", "arm"])
+
+    def stage_scores(self) -> DataFrame:
+        """The score and ``cohort`` of every subject in one of the three disease stages."""
+        staged = self.matrix.transform(select_cohort, STAGE_CODES).transform(label_cohorts)
+        return score_sets(staged, self.index, [*SUBJECT, "cohort"])
