@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions.moments import Moments
 from cohortlens.operators.dense import ratio
+from cohortlens.operators.joins import local_table
 from cohortlens.operators.matrix import Matrix, melt
 from cohortlens.workspace import checkpoint
 
@@ -57,3 +58,10 @@ class LogProfiles:
     def width(self) -> int:
         """The number of gene columns."""
         return len(self.scale.means)
+
+
+def per_gene_table(matrix: Matrix, **parameters: np.ndarray) -> DataFrame:
+    """``pos``, ``gene_id`` and each gene column's entry, or row, of the given parameters."""
+    types = [f"{name} {'double' if values.ndim == 1 else 'array<double>'}" for name, values in parameters.items()]
+    rows = zip(matrix.positions, matrix.genes, *(values.tolist() for values in parameters.values()))
+    return local_table(matrix.rows.sparkSession, rows, ", ".join(["pos bigint, gene_id string", *types]))

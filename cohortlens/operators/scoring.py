@@ -8,9 +8,9 @@ shuffled. Otherwise the join is carried out as such, salted.
 
 import math
 from collections import defaultdict
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from cohortlens.functions.arrays import bind, constant, resize
@@ -60,7 +60,7 @@ def weighted_sums(cells: Column, clusters: Sequence[Weights], terms: Mapping[str
             return total + member.weight * or_zero(F.get(addends, member.at))
 
         def total(members: Column) -> Column:
-            return F.when(members[0].at < F.size(addends), F.aggregate(members, F.lit(0.0), add))
+            return F.when(F.get(members, 0).at < F.size(addends), F.aggregate(members, F.lit(0.0), add))
 
         return F.transform(layout, total)
 
@@ -91,6 +91,13 @@ def column_weights(members: DataFrame, columns: DataFrame) -> DataFrame:
     return matched.groupBy("cluster_id", "column").agg(F.count("*").alias("weight"))
 
 
+def _by_cluster(pairs: Sequence[Row]) -> dict[str, Weights]:
+    grouped = defaultdict(list)
+    for cluster_id, column, weight in sorted(pairs):
+        grouped[cluster_id].append((column, weight))
+    return dict(grouped)
+
+
 class ClusterIndex:
     """Which gene columns each cluster adds up, and how many times each."""
 
@@ -100,10 +107,7 @@ class ClusterIndex:
         self.clusters: dict[str, Weights] | None = None
         pairs = self.weights.limit(MAX_INLINE_PAIRS + 1).collect()
         if len(pairs) <= MAX_INLINE_PAIRS:
-            grouped = defaultdict(list)
-            for cluster_id, column, weight in sorted(pairs):
-                grouped[cluster_id].append((column, weight))
-            self.clusters = dict(grouped)
+            self.clusters = _by_cluster(pairs)
 
     @classmethod
     def of(cls, catalog: DataFrame, matrix: Matrix, repeats: bool = True) -> "ClusterIndex":
@@ -114,6 +118,12 @@ class ClusterIndex:
         weights = column_weights(explode_members(catalog), matrix.columns())
         return cls(weights if repeats else weights.withColumn("weight", F.lit(1)))
 
+    def weights_of(self, cluster_ids: Collection[str]) -> dict[str, Weights]:
+        """The columns and weights of a few clusters."""
+        if self.clusters is not None:
+            return {cluster_id: self.clusters[cluster_id] for cluster_id in cluster_ids}
+        return _by_cluster(self.weights.where(F.col("cluster_id").isin(*cluster_ids)).collect())
+
     def sum_by_group(
         self, rows: DataFrame, by: Sequence[str], terms: Mapping[str, Term]
     ) -> DataFrame:

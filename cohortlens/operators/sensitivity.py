@@ -12,7 +12,7 @@ from cohortlens.functions.moments import Moments, combine, settled_variance, t_s
 from cohortlens.operators.array_sums import sum_arrays
 from cohortlens.operators.cohorts import select_arms
 from cohortlens.operators.contrasts import group_stats, in_arm, pool_moments, t_aggregate, t_score
-from cohortlens.operators.joins import Lookup
+from cohortlens.operators.joins import Lookup, local_table
 from cohortlens.operators.matrix import Matrix
 from cohortlens.operators.scoring import ARM_SUBJECT, ClusterIndex, parsed_sums
 from cohortlens.workspace import checkpoint, measure, stage
@@ -74,7 +74,10 @@ def t_without_each_gene(matrix: Matrix, catalog: DataFrame) -> DataFrame:
     # Genes stand in the order of their first columns, so those that a short row lacks come last.
     rows = select_arms(matrix.rows).withColumn("cells", F.array_compact(gene_totals))
     by_gene = Matrix.from_fields(sum_arrays(rows, ARM_SUBJECT, "cells"), list(columns_of))
-    padded = by_gene.rows.withColumn("cells", resize(F.col("cells"), by_gene.width))
+    # A full row in neither arm changes no statistic, and keeps the clusters that nobody has a score on.
+    blank = local_table(rows.sparkSession, [([0.0] * by_gene.width,)], "cells array<double>")
+    subjects = by_gene.rows.unionByName(blank, allowMissingColumns=True)
+    padded = subjects.withColumn("cells", resize(F.col("cells"), by_gene.width))
     members = ClusterIndex.of(catalog, by_gene).member_values(padded, ARM_SUBJECT)
 
     def trials(score: Column) -> Column:

@@ -57,7 +57,7 @@ def cluster_overrepresentation(spark: SparkSession, data_dir: str, top_percent:
     )
     return counts.withColumns(
         {
-            "fold": n_hits * universe / (n_genes * n_top),
+            "fold": F.try_divide(n_hits * universe, n_genes * n_top),
             "p_value": hypergeometric_tail(n_hits, n_genes, n_top, universe),
         }
     )

@@ -1,13 +1,21 @@
 """Jobs that normalize, correct and complete the matrix."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlens.functions.arrays import constant, doubles
+from cohortlens.functions.cells import log_value
+from cohortlens.models.batch_effects import correct_batches
+from cohortlens.models.imputation import FactorModel
+from cohortlens.models.profiles import LogProfiles
+from cohortlens.operators.cohorts import label_cohorts
+from cohortlens.operators.dense import map_rows
 from cohortlens.operators.joins import local_table
-from cohortlens.operators.matrix import melt
+from cohortlens.operators.matrix import melt, rows_with_numbers
 from cohortlens.operators.normalization import normalize_quantiles, polish_medians
 from cohortlens.sources.outputs import Output
 from cohortlens.sources.study import Study
+from cohortlens.workspace import checkpoint, concurrently
 
 
 def quantile_normalize(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -24,3 +32,57 @@ def median_polish(spark: SparkSession, data_dir: str, sweeps: int = 3) -> DataFr
     genes = (("gene", matrix.positions[column], effect) for column, effect in gene_effects.items())
     rows = row_effects.select(F.lit("row"), "row_id", "effect")
     return local_table(spark, genes, "side string, id bigint, effect double").union(rows)
+
+
+def shrunken_batch_correction(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Remove each batch's shift and scale per gene from the log values, keeping cohort differences.
+
+    Stores the corrected rows as ``matrix`` and what was learned as ``batches``. Returns every
+    number's log value before and after; gaps stay gaps.
+    """
+    output = Output.of_job(spark, output_dir, "shrunken_batch_correction")
+    matrix = Study(spark, data_dir).matrix.transform(label_cohorts)
+    corrected, batches = correct_batches(matrix.rows.withColumn("logs", matrix.log_values()).drop("cells"), matrix.width)
+    stored, _ = concurrently(
+        spark, lambda: (output / "matrix").write(corrected), lambda: (output / "batches").write(batches)
+    )
+    sample = ["row_id", "batch_id", "cohort"]
+    cells = melt(stored, F.arrays_zip("logs", "corrected"), sample)
+    values = F.col("value.logs").alias("log_value"), "value.corrected"
+    return cells.select(*sample, matrix.pos(), matrix.gene_id(), *values).dropna(subset="log_value")
+
+
+def impute_missing_cells(
+    spark: SparkSession, data_dir: str, hold_out_every: int = 20, output_dir: str | None = None
+) -> DataFrame:
+    """Predict the gaps of every row that has a number, and test the predictions on held-out cells.
+
+    A number is hidden from the model if ``row_id + pos`` is divisible by ``hold_out_every``. The
+    table ``matrix`` keeps every observed number and fills the gaps on the same scale. The table
+    ``held_out_error`` compares the model's error on log values with that of the column means.
+    """
+    output = Output.of_job(spark, output_dir, "impute_missing_cells")
+    matrix = Study(spark, data_dir).matrix.transform(rows_with_numbers)
+    remainders = constant([-pos % hold_out_every for pos in matrix.positions], "array<int>")
+
+    def visible(value: Column, remainder: Column) -> Column:
+        return F.when(F.pmod("row_id", F.lit(hold_out_every)) != remainder, log_value(value))
+
+    parsed = matrix.rows.withColumns({"n_cells": F.size("cells"), "numbers": matrix.numbers()}).drop("cells")
+    profiles = LogProfiles.store(parsed.withColumn("logs", F.zip_with("numbers", remainders, visible)), matrix.width)
+    rows = checkpoint(profiles.rows.withColumn("predicted", map_rows(FactorModel.fit(profiles).predict, "logs")))
+
+    cells = melt(rows, F.arrays_zip("numbers", "logs", "predicted"), ["row_id", "n_cells"], "cell")
+    unseen = cells.where(F.col("cell.logs").isNull()).withColumn("actual", log_value(F.col("cell.numbers")))
+    actual, predicted = F.col("actual"), F.col("cell.predicted")
+    error = unseen.agg(
+        F.count(actual).alias("n_held_out"),
+        F.sqrt(F.avg((actual - predicted) ** 2)).alias("rmse"),
+        F.sqrt(F.avg((actual - F.get(doubles(profiles.scale.means), "column")) ** 2)).alias("rmse_of_means"),
+    )
+    filled = F.zip_with("numbers", "predicted", lambda seen, guess: F.coalesce(seen, F.pow(2, guess) - 1))
+    completed = rows.withColumn("values", filled).drop("n_cells", "numbers", "logs", "predicted")
+    concurrently(spark, lambda: (output / "matrix").write(completed), lambda: (output / "held_out_error").write(error))
+
+    kind = F.when(actual.isNotNull(), "held_out").when(F.col("column") < F.col("n_cells"), "missing")
+    return unseen.select("row_id", matrix.pos(), kind.otherwise("absent").alias("kind"), actual, predicted)

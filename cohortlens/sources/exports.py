@@ -95,7 +95,10 @@ def _write_transposed(matrix: Matrix, outputs: Sequence[str], path: str) -> None
 
 
 def _numbered_records(spark: SparkSession, path: str, separator: str) -> Numbered:
-    records = spark.read.schema("value string, matrix string").text(path, lineSep=separator)
+    records = spark.read.text(path, lineSep=separator)
+    if "matrix" not in records.columns:
+        # The export of a file without even a header has no outputs to take the column from.
+        records = records.withColumn("matrix", F.lit(None).cast("string"))
     return number_lines(with_line_ids(records), by=["matrix"])
 
 
