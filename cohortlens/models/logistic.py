@@ -39,15 +39,17 @@ def fit_logistic(rows: DataFrame, design: Design, widths: Sequence[int], penalty
             sums += [terms.T @ (labels - chance), (terms.T * chance * (1 - chance)) @ terms]
         return sums
 
+    # Each model stops on its own, so that none depends on the rows of the others.
+    unfinished = set(range(len(models)))
     for _ in range(MAX_PASSES):
         n_rows, *sums = sum_batches(rows, derivatives, (), *shapes)
-        gains = []
-        for model, slope, curvature in zip(models, sums[::2], sums[1::2]):
-            ridge = np.r_[_INTERCEPT_PENALTY, np.full(len(model) - 1, penalty)]
-            gradient = slope - ridge * model
-            step = np.linalg.solve(curvature + np.diag(ridge), gradient)
-            model += step
-            gains.append(gradient @ step / 2)
-        if max(gains) <= TOLERANCE * n_rows:
+        for at in sorted(unfinished):
+            ridge = np.r_[_INTERCEPT_PENALTY, np.full(widths[at], penalty)]
+            gradient = sums[2 * at] - ridge * models[at]
+            step = np.linalg.solve(sums[2 * at + 1] + np.diag(ridge), gradient)
+            models[at] += step
+            if gradient @ step / 2 <= TOLERANCE * n_rows:
+                unfinished.remove(at)
+        if not unfinished:
             break
     return models

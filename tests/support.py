@@ -1,16 +1,21 @@
 """Helpers for writing studies and comparing results."""
 
 import math
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.definitions import SHARED_RELATIONS, T_SCORE_SQL, sql_definition
+from cohortlens.sources.filesystem import touch
+from cohortlens.sources.outputs import Output
 from cohortlens.sources.study import SCHEMAS
 
 ARROW_TYPES = {
@@ -40,6 +45,42 @@ def write_study(folder: Path, **tables: Iterable[Sequence]) -> str:
     return str(folder)
 
 
+def stored(spark: SparkSession, folder: Path) -> DataFrame:
+    """The current version of a job's output table."""
+    return Output(spark, str(folder)).read()
+
+
+def file_text(folder: Path | str) -> str:
+    """The part files of a text output, joined in name order."""
+    parts = sorted(Path(str(folder).removeprefix("file:")).glob("part-*"))
+    return "".join(part.read_text(encoding="utf-8") for part in parts)
+
+
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a Spark setting for the length of the block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+@contextmanager
+def stop_before_completing(version: str) -> Iterator[None]:
+    """Expect the block to crash when an output whose path holds ``version`` is all but complete."""
+
+    def touch_or_stop(spark: SparkSession, path: str) -> None:
+        if version in path:
+            raise InterruptedError("stopped on purpose")
+        touch(spark, path)
+
+    with patch("cohortlens.sources.outputs.touch", touch_or_stop):
+        with pytest.raises(Exception, match="stopped on purpose"):
+            yield
+
+
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """Run a statement in DuckDB over a study's tables."""
     connection = duckdb.connect()
