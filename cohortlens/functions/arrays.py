@@ -32,17 +32,6 @@ def array_sum(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 
 
-def array_median(values: Column) -> Column:
-    """The exact median of the non-null elements, or null if there are none."""
-
-    def middle(ordered: Column) -> Column:
-        size = F.size(ordered)
-        lower, upper = F.shiftright(size - 1, 1), F.shiftright(size, 1)
-        return (F.get(ordered, lower) + F.get(ordered, upper)) / 2
-
-    return bind(F.sort_array(F.array_compact(values)), middle)
-
-
 def resize(values: Column, length: int) -> Column:
     """The array cut, or padded with nulls, to exactly ``length`` elements."""
     return F.slice(F.concat(values, F.array_repeat(F.lit(None), length)), 1, length)

@@ -5,6 +5,7 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+WHITE_SPACE = " \t\n\r\f\v"
 # What counts as a number or an integer. Spark's casts accept more, such as "1d" and "0x1p3".
 NUMBER_PATTERN = r"\A\s*+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\s*+\z"
 INTEGER_PATTERN = r"\A\s*+[+-]?+\d++\s*+\z"
@@ -12,7 +13,7 @@ INTEGER_PATTERN = r"\A\s*+[+-]?+\d++\s*+\z"
 
 def strip(text: Column) -> Column:
     """The text without surrounding ASCII white space; ``trim`` alone removes only spaces."""
-    return F.btrim(text, F.lit(" \t\n\r\f\v"))
+    return F.btrim(text, F.lit(WHITE_SPACE))
 
 
 def finite(value: Column) -> Column:
@@ -23,7 +24,20 @@ def finite(value: Column) -> Column:
 
 def number(cell: Column) -> Column:
     """The finite decimal number written in a cell, or null if the cell is missing."""
-    return F.when(cell.rlike(NUMBER_PATTERN), finite(cell.try_cast("double")))
+    # Matching the pattern costs more than the cast. Nearly all cells are bare decimals, and those
+    # are exactly the texts starting with a sign, point or digit that can be given an exponent.
+    bare = F.when(cell.between("+", ":"), F.concat(cell, F.lit("e0")).try_cast("double"))
+    return finite(F.coalesce(bare, F.when(cell.rlike(NUMBER_PATTERN), cell.try_cast("double"))))
+
+
+def cast_cells(cells: Column) -> Column:
+    """An array of cells as doubles, in which a missing cell is null, NaN or infinite.
+
+    Casting a whole array is compiled and several times faster than a lambda per cell. It is exact
+    unless the row has a character with which the cast would accept more than numbers.
+    """
+    is_doubtful = F.array_join(cells, ",").rlike(r"[dDfFxX\x00-\x08\x0e-\x1f]")
+    return F.when(is_doubtful, F.transform(cells, number)).otherwise(cells.try_cast("array<double>"))
 
 
 def or_zero(value: Column) -> Column:

@@ -3,11 +3,25 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cohortlens.functions.cells import strip
+
 # A quoted field, in which "" is one quote, or a plain one. The quantifiers are possessive so that
 # the regex engine needs no stack for long member lists.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
 
 
+def split_fields(line: Column, sep: str = ",", strip_last: bool = False) -> Column:
+    """The fields of a line, split at every separator regardless of quotes.
+
+    With ``strip_last``, the last field loses the white space around it.
+    """
+    if strip_last:
+        last = F.substring_index(line, sep, -1)
+        line = F.concat(F.left(line, F.length(line) - F.length(last)), strip(last))
+    # Spark splits on one plain character without running a regular expression.
+    return F.split(line, sep if sep in (",", ";", "\t") else rf"\Q{sep}\E")
+
+
 def field_count(line: Column) -> Column:
     """The number of fields in a line without quoting; a blank line has one."""
     return F.octet_length(line) - F.octet_length(F.replace(line, F.lit(","))) + 1

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cohortlens.functions.moments import Moments
 from cohortlens.operators.dense import ratio
 from cohortlens.operators.joins import local_table
-from cohortlens.operators.matrix import Matrix, melt
+from cohortlens.operators.matrix import Matrix, melt, with_any_value
 from cohortlens.workspace import checkpoint
 
 
@@ -39,14 +39,15 @@ class LogProfiles:
     scale: ColumnScale
 
     @classmethod
-    def of(cls, matrix: Matrix, keep: Sequence[str] = ("row_id",)) -> "LogProfiles":
-        """The log values of a matrix, with its columns ``keep``."""
-        return cls.store(matrix.rows.select(*keep, matrix.log_values().alias("logs")), matrix.width)
+    def of(cls, matrix: Matrix, keep: Sequence[str] = ("row_id",), skip_empty: bool = False) -> "LogProfiles":
+        """Store a matrix's log values and its columns ``keep``, optionally only for rows with any."""
+        stored = checkpoint(matrix.rows.select(*keep, matrix.log_values().alias("logs")))
+        return cls.measure(with_any_value(stored, "logs") if skip_empty else stored, matrix.width)
 
     @classmethod
-    def store(cls, rows: DataFrame, width: int) -> "LogProfiles":
-        """Store rows that have ``logs`` already, and measure their columns."""
-        stored, moments = checkpoint(rows), Moments.of(F.col("value"))
+    def measure(cls, stored: DataFrame, width: int) -> "LogProfiles":
+        """Measure the columns of stored rows that have ``logs`` already."""
+        moments = Moments.of(F.col("value"))
         columns = melt(stored, "logs").groupBy("column").agg(F.count("*"), moments.mean, moments.std)
         summary = np.zeros((width, 3))
         for column, *statistics in columns.collect():

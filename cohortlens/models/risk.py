@@ -1,7 +1,7 @@
 """Telling cases from controls by the scores of the clusters that differ most between them."""
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 from typing import NamedTuple
@@ -17,8 +17,8 @@ from cohortlens.models.logistic import fit_logistic
 from cohortlens.operators.joins import local_table
 from cohortlens.operators.matrix import Matrix
 from cohortlens.operators.ordering import head_per_group
-from cohortlens.operators.ranking import rank_order
-from cohortlens.operators.scoring import ClusterIndex, Weights, parsed_sums, row_scores
+from cohortlens.operators.scoring import ClusterIndex, cell_values, score_sets
+from cohortlens.operators.weighted_sums import Weights, weighted_sum_arrays
 from cohortlens.sources.outputs import Output
 from cohortlens.workspace import checkpoint
 
@@ -50,14 +50,15 @@ def _damped(score: Column) -> Column:
     return or_zero(finite(F.asinh(score)))
 
 
-def _feature_values(matrix: Matrix, features: Sequence[Feature]) -> Column:
-    """A row's damped score on each feature's cluster, with missing and absent cells as 0."""
+def _feature_values(matrix: Matrix, features: Collection[Feature], keep: Sequence[str]) -> DataFrame:
+    """The unique ``keep`` columns and ``values``: each feature's damped score, with gaps as 0."""
 
     def weights(feature: Feature) -> Weights:
         return [(at, feature.genes[gene]) for at, gene in enumerate(matrix.genes) if gene in feature.genes]
 
-    sums = parsed_sums(F.col("cells"), list(map(weights, features)), {"score": or_zero})
-    return F.transform(sums.score, _damped)
+    rows = matrix.rows
+    scores = weighted_sum_arrays(rows, keep, cell_values(rows), list(map(weights, features)), "scores")
+    return scores.select(*keep, F.transform("scores", _damped).alias("values"))
 
 
 @dataclass(frozen=True)
@@ -67,12 +68,13 @@ class RiskModel:
     intercept: float
     features: tuple[Feature, ...]
 
-    def risk(self, matrix: Matrix) -> Column:
-        """The probability that a row of the matrix is a case."""
-        return self.risk_from(_feature_values(matrix, self.features))
+    def apply(self, matrix: Matrix, keep: Sequence[str] = ()) -> DataFrame:
+        """``row_id``, ``keep`` and ``risk``, the probability of being a case, for each row."""
+        rows = _feature_values(matrix, self.features, ["row_id", *keep])
+        return rows.select("row_id", *keep, self.risk_from(F.col("values")).alias("risk"))
 
     def risk_from(self, values: Column) -> Column:
-        """The same from an array of the features' damped scores."""
+        """The risk from an array of the features' damped scores."""
         slopes = [feature.coefficient / feature.deviation for feature in self.features]
         offset = self.intercept - sum(s * feature.mean for s, feature in zip(slopes, self.features))
         log_odds = offset + array_sum(F.zip_with(values, doubles(slopes), lambda x, slope: x * slope))
@@ -103,7 +105,7 @@ def _choose_features(matrix: Matrix, index: ClusterIndex, n_models: int) -> list
     padded = matrix.with_rows(matrix.rows.withColumn("cells", resize(F.col("cells"), matrix.width)))
     x, y = _damped(F.col("score")), (F.col("arm") == CASE).cast("double")
     terms = {"n": F.lit(1.0), "x": x, "y": y, "xx": x * x, "xy": x * y}
-    per_fold = row_scores(padded, index, ["row_id", "fold", "arm"]).groupBy("cluster_id", "fold")
+    per_fold = score_sets(padded, index, ["row_id", "fold", "arm"]).groupBy("cluster_id", "fold")
     training = (
         per_fold.agg(*(F.sum(term).alias(name) for name, term in terms.items()))
         .withColumn("model", F.explode(indexes(n_models)))
@@ -113,8 +115,11 @@ def _choose_features(matrix: Matrix, index: ClusterIndex, n_models: int) -> list
         .withColumn("deviation", F.expr("sqrt(greatest(xx - x * x, 0))"))
         .where(F.col("deviation") > _MIN_DEVIATION)
     )
-    strongest = rank_order(F.expr("abs(xy - x * y) / deviation"))
-    best = head_per_group(training, ["model"], MAX_FEATURES, strongest, "rank")
+    # Clusters with the same measured genes are equally strong, and only one of them is of use.
+    strength = F.expr("round(abs(xy - x * y) / deviation, 9)").alias("strength")
+    twins = training.groupBy("model", strength).agg(F.min(F.struct("cluster_id", "x", "deviation")).alias("first"))
+    candidates = twins.select("model", "strength", "first.*")
+    best = head_per_group(candidates, ["model"], MAX_FEATURES, [F.desc("strength")], "rank")
     chosen = sorted(best.select("model", "cluster_id", "x", "deviation").collect())
 
     columns, features = index.weights_of({row.cluster_id for row in chosen}), defaultdict(list)
@@ -130,15 +135,8 @@ def _train(matrix: Matrix, index: ClusterIndex, n_models: int) -> tuple[list[Ris
     pool = {feature.cluster_id: feature for features in choices for feature in features}
     places = [[list(pool).index(feature.cluster_id) for feature in features] for features in choices]
     scales = [np.array([(f.mean, f.deviation) for f in features]).reshape(-1, 2).T for features in choices]
-    rows = checkpoint(
-        matrix.rows.select(
-            "row_id",
-            "patient_id",
-            (F.col("arm") == CASE).cast("int").alias("label"),
-            "fold",
-            _feature_values(matrix, list(pool.values())).alias("values"),
-        )
-    )
+    labelled = matrix.with_rows(matrix.rows.withColumn("label", (F.col("arm") == CASE).cast("int")))
+    rows = checkpoint(_feature_values(labelled, pool.values(), ["row_id", "patient_id", "label", "fold"]))
 
     def design(label: np.ndarray, fold: np.ndarray, values: np.ndarray) -> list[tuple]:
         return [

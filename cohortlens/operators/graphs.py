@@ -1,5 +1,8 @@
 """Totals, connected components and diffusion on edge lists that may have hubs."""
 
+from collections.abc import Hashable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,17 +31,37 @@ def both_directions(edges: DataFrame) -> DataFrame:
     return edges.select(ends, *(c for c in edges.columns if c not in ("src", "dst")))
 
 
+def _flatten_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each batch of edges by stars that connect the same nodes."""
+    for batch in batches:
+        parents = {}
+        for ends in zip(*batch.to_pydict().values()):
+            lesser, greater = sorted(_root(parents, node) for node in ends)
+            if lesser != greater:
+                parents[greater] = lesser
+        nodes = list(parents)
+        yield pa.record_batch([nodes, [_root(parents, node) for node in nodes]], batch.schema)
+
+
+def _root(parents: dict, node: Hashable) -> Hashable:
+    while node in parents:
+        parents[node] = parents.get(parents[node], parents[node])
+        node = parents[node]
+    return node
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` with an edge to another, and as ``component`` the least node it is linked to.
 
-    Alternates the large-star and small-star steps of Kiveris et al. (2014), which never add edges
-    and flatten a chain of any length in a logarithmic number of steps.
+    Every task first flattens what it can see by itself. The large-star and small-star steps of
+    Kiveris et al. (2014) then alternate; they never add edges, and flatten a chain of any length
+    in a logarithmic number of steps. Edges point from the greater node to the lesser throughout.
     """
     src, dst = F.col("src"), F.col("dst")
-    # Edges point from the greater node to the lesser one throughout.
-    edges = edges.where(src != dst).select(F.greatest(src, dst).alias("src"), F.least(src, dst).alias("dst"))
+    edges = edges.select(src, dst).distinct()
+    edges = edges.mapInArrow(_flatten_locally, edges.schema)
     while True:
-        edges = stage(edges.distinct())
+        edges = stage(edges)
         nodes = both_directions(edges).groupBy("src").agg(
             F.min(F.least(src, dst)).alias("least"), F.count("*").alias("degree")
         )
@@ -47,8 +70,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         nodes, progress = measure(stage, nodes, unsettled=unsettled)
         if progress["unsettled"] == 0:
             return nodes.select(src.alias("node"), F.col("least").alias("component"))
-        lesser_end = nodes.select(src.alias("dst"), "least")
-        edges = _small_star(edges.join(lesser_end, "dst").select("src", F.col("least").alias("dst")))
+        large_star = Lookup(nodes.select(src.alias("dst"), "least")).join(edges, ["dst"], ["src"])
+        edges = _small_star(large_star.select("src", F.col("least").alias("dst"))).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

@@ -101,9 +101,9 @@ class Matrix:
         return resize(F.transform("cells", log_number), self.width)
 
 
-def rows_with_numbers(rows: DataFrame) -> DataFrame:
-    """The rows in which at least one cell is a number."""
-    return rows.where(F.exists("cells", lambda cell: number(cell).isNotNull()))
+def with_any_value(rows: DataFrame, array: str) -> DataFrame:
+    """The stored rows whose array of parsed values is not all gaps."""
+    return rows.where(F.array_max(array).isNotNull())
 
 
 def melt(
@@ -124,7 +124,7 @@ def melt_matrix(matrix: Matrix) -> DataFrame:
 
 def melt_numbers(matrix: Matrix, keep: Sequence[Column | str] = ()) -> DataFrame:
     """A row per cell with its ``column`` and its number as ``value``, which is null if missing."""
-    return melt(matrix.rows, F.transform("cells", number), keep)
+    return melt(matrix.rows, "cells", keep).withColumn("value", number(F.col("value")))
 
 
 def check_missing_policy(missing: str) -> None:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.functions.cells import or_zero
+from cohortlens.functions.csv_fields import split_fields
 from cohortlens.operators.joins import Lookup
 
 MEMBER_SEPARATOR = ";"
@@ -13,7 +14,7 @@ MEMBER_SEPARATOR = ";"
 
 def member_list(members: Column, sep: str = MEMBER_SEPARATOR) -> Column:
     """The pieces of a member list exactly as written; a null list has one empty piece."""
-    return F.split(F.coalesce(members, F.lit("")), rf"\Q{sep}\E")
+    return split_fields(F.coalesce(members, F.lit("")), sep)
 
 
 def explode_members(

@@ -50,7 +50,9 @@ def correlated_samples(
     entries = melt(hashed, "codes", ["row_id", "patient_id"]).select(
         F.xxhash64("column", "value").alias("bucket"), "row_id", "patient_id"
     )
-    pairs = _candidates(stage(entries))
+    # The pairs are narrow but costly to compare, so they must not be packed into a few tasks.
+    n_tasks = int(samples.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pairs = _candidates(stage(entries)).repartition(n_tasks, "row_a", "row_b").distinct()
     for side in "ab":
         pairs = pairs.join(samples.toDF(f"row_{side}", f"patient_{side}", side), f"row_{side}")
     dot = map_rows(lambda a, b: np.einsum("ij,ij->i", a, b)[:, None], "a", "b")
@@ -60,7 +62,7 @@ def correlated_samples(
 
 
 def _candidates(entries: DataFrame) -> DataFrame:
-    """The distinct ``row_a`` < ``row_b`` of different patients that share a bucket.
+    """``row_a`` < ``row_b`` of different patients, for each bucket that they share.
 
     The patient with the most rows in a bucket stays on one side of the join. The many alike runs
     of a pooled control sample thus never meet each other.
@@ -80,5 +82,4 @@ def _candidates(entries: DataFrame) -> DataFrame:
         join_sized_groups(rows, others, ["bucket"], size="size", spread_by="row_id")
         .where(F.col("patient_id") != F.col("other_patient"))
         .select(F.least("row_id", "other_row").alias("row_a"), F.greatest("row_id", "other_row").alias("row_b"))
-        .distinct()
     )

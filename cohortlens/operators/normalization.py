@@ -4,11 +4,11 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.functions.arrays import array_median, array_sum, bind, constant, doubles
-from cohortlens.functions.cells import log_value, or_zero
+from cohortlens.functions.arrays import array_sum, bind, constant
+from cohortlens.functions.cells import log_value
 from cohortlens.functions.moments import Moments
-from cohortlens.operators.dense import map_rows, mean_over_ties, ratio
-from cohortlens.operators.matrix import Matrix, melt, rows_with_numbers
+from cohortlens.operators.dense import map_rows, mean_over_ties, ratio, sum_batches
+from cohortlens.operators.matrix import Matrix, melt, with_any_value
 from cohortlens.operators.medians import column_medians
 from cohortlens.workspace import checkpoint
 
@@ -16,15 +16,19 @@ DEPTH_SCALE = 1_000_000
 
 
 def normalize_quantiles(matrix: Matrix) -> DataFrame:
-    """``row_id`` and ``values`` that have the same distribution in every row with a number.
+    """The rows that have a number, with ``values`` of one common distribution for ``cells``.
 
     Gaps count as 0. A value becomes the mean, over all rows, of the values in its place.
     """
-    filled = F.transform(matrix.numbers(), or_zero).alias("values")
-    rows = checkpoint(rows_with_numbers(matrix.rows).select("row_id", filled))
-    by_place = melt(rows, F.sort_array("values")).groupBy("column").agg(F.avg("value"))
-    targets = np.array([target for _, target in sorted(by_place.collect())])
-    return rows.withColumn("values", map_rows(lambda batch: mean_over_ties(batch, targets), "values"))
+    parsed = checkpoint(matrix.rows.withColumn("values", matrix.numbers()).drop("cells"))
+    rows = with_any_value(parsed, "values")
+
+    def sums_by_place(batch: np.ndarray) -> tuple:
+        return np.sort(np.nan_to_num(batch), axis=1).sum(axis=0), len(batch)
+
+    targets = ratio(*sum_batches(rows.select("values"), sums_by_place, (matrix.width,), ()))
+    normalized = map_rows(lambda batch: mean_over_ties(np.nan_to_num(batch), targets), "values")
+    return rows.withColumn("values", normalized)
 
 
 def within_row_percentiles(matrix: Matrix) -> Column:
@@ -60,18 +64,21 @@ def standardize_columns(rows: DataFrame, array: str) -> DataFrame:
     return stored.withColumn(array, z_scores)
 
 
+def _row_medians(levels: np.ndarray) -> Column:
+    return map_rows(lambda logs: np.nanmedian(logs - levels, axis=1, keepdims=True), "logs")[0]
+
+
 def polish_medians(matrix: Matrix, sweeps: int) -> tuple[dict[int, float], DataFrame]:
     """Tukey's median polish of the log values: an effect per gene column and per ``row_id``.
 
     A median shifts along with its values, so each half sweep can start from the original values
-    minus the other side's effects. No residual matrix is ever written.
+    less the other side's effects. The matrix stays row-major and is never shuffled.
     """
-    rows = checkpoint(rows_with_numbers(matrix.rows).select("row_id", matrix.log_values().alias("logs")))
-    gene_effects, fitted = {}, rows.withColumn("effect", F.lit(0.0))
+    rows = checkpoint(matrix.rows.select("row_id", matrix.log_values().alias("logs")))
+    gene_effects, rows = {}, with_any_value(rows, "logs").withColumn("effect", F.lit(0.0))
     for _ in range(sweeps):
-        cells = melt(fitted, "logs", ["effect"])
+        cells = melt(rows, "logs", ["effect"])
         gene_effects = column_medians(cells.withColumn("value", F.col("value") - F.col("effect")))
-        levels = doubles(gene_effects.get(column, 0.0) for column in range(matrix.width))
-        residuals = F.zip_with("logs", levels, lambda value, level: value - level)
-        fitted = rows.withColumn("effect", array_median(residuals))
-    return gene_effects, fitted.select("row_id", "effect")
+        levels = np.array([gene_effects.get(column, 0.0) for column in range(matrix.width)])
+        rows = checkpoint(rows.withColumn("effect", _row_medians(levels)))
+    return gene_effects, rows.select("row_id", "effect")

@@ -12,7 +12,7 @@ from cohortlens.operators.joins import Lookup
 from cohortlens.operators.matrix import Matrix, MissingPolicy, check_missing_policy
 from cohortlens.operators.members import explode_members
 from cohortlens.operators.ranking import top_k
-from cohortlens.operators.scoring import ClusterIndex, arm_scores, complete_row_scores, row_scores
+from cohortlens.operators.scoring import ClusterIndex, arm_scores, complete_row_scores, score_sets
 from cohortlens.workspace import checkpoint
 
 
@@ -55,7 +55,7 @@ def set_report(
     if on_unknown == "error" and (culprit := weights.where(unmatched).first()):
         raise KeyError(f"Cluster {culprit.cluster_id} lists a gene that the matrix lacks.")
 
-    scoring = row_scores if missing == "zero" else complete_row_scores
+    scoring = score_sets if missing == "zero" else complete_row_scores
     index = ClusterIndex(weights.where(~unmatched))
     report = t_report(scoring(matrix.transform(select_arms), index, ["row_id", "arm"]))
     known = weights.groupBy("cluster_id").agg(

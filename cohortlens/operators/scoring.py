@@ -2,23 +2,22 @@
 
 Logically this joins every cell to every listing of its gene and groups by sample and cluster.
 Most of a catalogue names genes that the matrix lacks, so the part that matters is usually small.
-When a check shows that it is, each row is scored in place and no cell is ever exploded or
-shuffled. Otherwise the join is carried out as such, salted.
+When a check shows that it is, it travels with the plan and the sums are taken where the rows are
+read, so no cell is shuffled. Otherwise the join is carried out as such, salted.
 """
 
-import math
 from collections import defaultdict
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from cohortlens.functions.arrays import bind, constant, resize
-from cohortlens.functions.cells import number, or_zero
-from cohortlens.operators.array_sums import sum_elements
+from cohortlens.functions.arrays import constant, indexes, resize
+from cohortlens.functions.cells import cast_cells
 from cohortlens.operators.cohorts import select_arms
 from cohortlens.operators.matrix import Matrix, MissingPolicy, check_missing_policy, melt
 from cohortlens.operators.members import explode_members
+from cohortlens.operators.weighted_sums import Term, Weights, weighted_sums
 
 # The most (cluster, gene column) pairs that are shipped with the plan.
 MAX_INLINE_PAIRS = 100_000
@@ -29,62 +28,12 @@ SALTS_PER_COLUMN = 32
 SUBJECT = ("patient_id", "diagnosis")
 ARM_SUBJECT = (*SUBJECT, "arm")
 
-# What one cell adds to a sum, given its number or null. It must never be null itself.
-Term = Callable[[Column], Column]
-# The (gene column, weight) pairs of one cluster, by ascending column.
-Weights = Sequence[tuple[int, float]]
-
-
-def or_nan(value: Column) -> Column:
-    """The term of a sum that one missing cell spoils."""
-    return F.coalesce(value, F.lit(math.nan))
-
 
 def nan_to_null(total: str) -> Column:
-    """A sum of ``or_nan`` terms, null if it was spoiled."""
+    """A sum of ``Term.VALUE_OR_NAN``, null if a missing cell spoiled it."""
     return F.nanvl(total, F.lit(None)).alias(total)
 
 
-def weighted_sums(cells: Column, clusters: Sequence[Weights], terms: Mapping[str, Term]) -> Column:
-    """A struct with one array per term: its weighted sum over each cluster's cells, in order.
-
-    ``cells`` holds numbers or nulls. A sum is null if the row ends before the cluster's columns.
-    """
-    layout = constant(
-        [[{"at": column, "weight": weight} for column, weight in pairs] for pairs in clusters],
-        "array<array<struct<at int, weight double>>>",
-    )
-
-    def sums(addends: Column) -> Column:
-        def add(total: Column, member: Column) -> Column:
-            return total + member.weight * or_zero(F.get(addends, member.at))
-
-        def total(members: Column) -> Column:
-            return F.when(F.get(members, 0).at < F.size(addends), F.aggregate(members, F.lit(0.0), add))
-
-        return F.transform(layout, total)
-
-    def all_sums(values: Column) -> Column:
-        return F.struct(
-            *(bind(F.transform(values, term), sums).alias(name) for name, term in terms.items())
-        )
-
-    return bind(cells, all_sums)
-
-
-def parsed_sums(cells: Column, clusters: Sequence[Weights], terms: Mapping[str, Term]) -> Column:
-    """``weighted_sums`` over text cells, parsing only those that some cluster needs."""
-    needed = sorted({column for pairs in clusters for column, _ in pairs})
-    place = {column: index for index, column in enumerate(needed)}
-    packed = [[(place[column], weight) for column, weight in pairs] for pairs in clusters]
-
-    def parse(texts: Column) -> Column:
-        present = F.filter(constant(needed, "array<int>"), lambda column: column < F.size(texts))
-        return F.transform(present, lambda column: number(F.get(texts, column)))
-
-    return weighted_sums(bind(cells, parse), packed, terms)
-
-
 def column_weights(members: DataFrame, columns: DataFrame) -> DataFrame:
     """``cluster_id``, ``column`` and, as ``weight``, how often the cluster lists that gene."""
     matched = members.join(F.broadcast(columns), "gene_id")
@@ -92,10 +41,11 @@ def column_weights(members: DataFrame, columns: DataFrame) -> DataFrame:
 
 
 def _by_cluster(pairs: Sequence[Row]) -> dict[str, Weights]:
+    """Each cluster's weights, largest cluster first."""
     grouped = defaultdict(list)
     for cluster_id, column, weight in sorted(pairs):
         grouped[cluster_id].append((column, weight))
-    return dict(grouped)
+    return dict(sorted(grouped.items(), key=lambda cluster: -len(cluster[1])))
 
 
 class ClusterIndex:
@@ -124,75 +74,29 @@ class ClusterIndex:
             return {cluster_id: self.clusters[cluster_id] for cluster_id in cluster_ids}
         return _by_cluster(self.weights.where(F.col("cluster_id").isin(*cluster_ids)).collect())
 
-    def sum_by_group(
-        self, rows: DataFrame, by: Sequence[str], terms: Mapping[str, Term]
-    ) -> DataFrame:
-        """``cluster_id``, ``by`` and the sum of each term over all rows of the group.
+    def sums(self, rows: DataFrame, by: Sequence[str], terms: Mapping[str, Term]) -> DataFrame:
+        """``cluster_id``, ``by`` and the sum of each term over the cluster's cells in the group.
 
         ``rows.cells`` holds text or doubles. A group without a cell of a cluster has no row for it.
         """
         if self.clusters is None:
-            return self._sum_by_join(rows, by, terms)
-        sums = sum_elements(self._sums_in_place(rows, by, terms), by, list(terms))
-        return sums.select(self._cluster_id("index"), *by, *terms)
-
-    def sum_by_row(
-        self, rows: DataFrame, key: Sequence[str], terms: Mapping[str, Term]
-    ) -> DataFrame:
-        """``sum_by_group`` for a ``key`` that is unique, which needs no shuffle."""
-        if self.clusters is None:
-            return self._sum_by_join(rows, key, terms)
-        sums = melt(self._sums_in_place(rows, key, terms), F.arrays_zip(*terms), key)
-        named = sums.select(self._cluster_id("column"), *key, "value.*")
-        return named.where(F.col(next(iter(terms))).isNotNull())
-
-    def member_values(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """``cluster_id``, the unique ``key`` and ``parts``: each ``column`` and weighted ``value``.
-
-        ``rows.cells`` must hold a double or null for every column of the index.
-        """
-        if self.clusters is None:
-            part = F.struct("column", (F.col("weight") * F.col("value")).alias("value"))
-            joined = self._join_cells(rows, key).groupBy("cluster_id", *key)
-            return joined.agg(F.collect_list(part).alias("parts"))
+            return self._sums_by_join(rows, by, terms)
+        sums = weighted_sums(rows, by, cell_values(rows), list(self.clusters.values()), terms)
+        cluster_id = F.get(constant(list(self.clusters), "array<string>"), "index")
+        return sums.select(cluster_id.alias("cluster_id"), *by, *terms)
 
-        def part(member: Column) -> Column:
-            value = member[1] * F.get("cells", member[0].cast("int"))
-            return F.struct(member[0].cast("int").alias("column"), value.alias("value"))
+    def _sums_by_join(self, rows: DataFrame, by: Sequence[str], terms: Mapping[str, Term]) -> DataFrame:
+        salt = F.pmod(F.hash(*rows.columns), F.lit(SALTS_PER_COLUMN)).alias("salt")
+        cells = melt(rows, cell_values(rows), [*by, salt])
+        copies = self.weights.withColumn("salt", F.explode(indexes(SALTS_PER_COLUMN)))
+        totals = (F.expr(f"sum(weight * {term.of('value')})").alias(name) for name, term in terms.items())
+        return cells.join(copies.hint("merge"), ["column", "salt"]).groupBy("cluster_id", *by).agg(*totals)
 
-        layout = constant(list(self.clusters.values()), "array<array<array<bigint>>>")
-        parts = melt(rows, F.transform(layout, lambda pairs: F.transform(pairs, part)), key, "parts")
-        return parts.select(self._cluster_id("column"), *key, "parts")
 
-    def _cluster_id(self, index: str) -> Column:
-        ids = constant(list(self.clusters), "array<string>")
-        return F.get(ids, F.col(index)).alias("cluster_id")
-
-    def _sums_in_place(
-        self, rows: DataFrame, keep: Sequence[str], terms: Mapping[str, Term]
-    ) -> DataFrame:
-        summing = parsed_sums if _holds_text(rows) else weighted_sums
-        sums = summing(F.col("cells"), list(self.clusters.values()), terms)
-        # A generator unpacks the struct without computing it once per field.
-        return rows.select(*keep, F.inline(F.array(sums)))
-
-    def _join_cells(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
-        values = F.transform("cells", number) if _holds_text(rows) else "cells"
-        salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(SALTS_PER_COLUMN)))
-        salts = F.explode(F.sequence(F.lit(0), F.lit(SALTS_PER_COLUMN - 1)))
-        copies = self.weights.withColumn("_salt", salts).hint("merge")
-        return melt(salted, values, [*keep, "_salt"]).join(copies, ["column", "_salt"])
-
-    def _sum_by_join(
-        self, rows: DataFrame, by: Sequence[str], terms: Mapping[str, Term]
-    ) -> DataFrame:
-        weight, value = F.col("weight").cast("double"), F.col("value")
-        sums = (F.sum(weight * term(value)).alias(name) for name, term in terms.items())
-        return self._join_cells(rows, by).groupBy("cluster_id", *by).agg(*sums)
-
-
-def _holds_text(rows: DataFrame) -> bool:
-    return dict(rows.dtypes)["cells"] == "array<string>"
+def cell_values(rows: DataFrame) -> Column:
+    """``cells`` as doubles that are finite exactly where a cell is a number."""
+    cells = F.col("cells")
+    return cast_cells(cells) if dict(rows.dtypes)["cells"] == "array<string>" else cells
 
 
 def score_sets(
@@ -207,8 +111,8 @@ def score_sets(
     """
     check_missing_policy(missing)
     if missing == "zero":
-        return index.sum_by_group(matrix.rows, by, {"score": or_zero})
-    scores = index.sum_by_group(matrix.rows, by, {"score": or_nan})
+        return index.sums(matrix.rows, by, {"score": Term.VALUE_OR_ZERO})
+    scores = index.sums(matrix.rows, by, {"score": Term.VALUE_OR_NAN})
     return scores.withColumn("score", nan_to_null("score"))
 
 
@@ -217,21 +121,16 @@ def arm_scores(matrix: Matrix, catalog: DataFrame) -> DataFrame:
     return score_sets(matrix.transform(select_arms), ClusterIndex.of(catalog, matrix), ARM_SUBJECT)
 
 
-def row_scores(matrix: Matrix, index: ClusterIndex, key: Sequence[str]) -> DataFrame:
-    """A ``score`` per cluster and row, each row standing alone and missing cells counting as 0."""
-    return index.sum_by_row(matrix.rows, key, {"score": or_zero})
-
-
 def complete_row_scores(matrix: Matrix, index: ClusterIndex, key: Sequence[str]) -> DataFrame:
     """A ``score`` for every cluster and row, null if any of its cells is missing or absent."""
     padded = matrix.rows.withColumn("cells", resize(F.col("cells"), matrix.width))
-    scores = index.sum_by_row(padded, key, {"score": or_nan})
+    scores = index.sums(padded, key, {"score": Term.VALUE_OR_NAN})
     return scores.withColumn("score", nan_to_null("score"))
 
 
 def mean_row_scores(rows: DataFrame, index: ClusterIndex, key: Sequence[str]) -> DataFrame:
     """``n_genes`` and the mean, as ``score``, of a row's numbers in a cluster that has any."""
-    terms = {"total": or_zero, "n_genes": lambda value: value.isNotNull().cast("double")}
-    sums = index.sum_by_row(rows, key, terms).where(F.col("n_genes") > 0)
+    terms = {"total": Term.VALUE_OR_ZERO, "n_genes": Term.COUNT_NUMBERS}
+    sums = index.sums(rows, key, terms).where(F.col("n_genes") > 0)
     mean = (F.col("total") / F.col("n_genes")).alias("score")
     return sums.select("cluster_id", *key, F.col("n_genes").cast("bigint"), mean)

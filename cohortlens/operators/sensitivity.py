@@ -1,20 +1,21 @@
 """How a cluster's t moves when a batch, a gene or the extreme scores are left out."""
 
 import math
+from collections import defaultdict
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlens.functions.arrays import array_sum, bind, resize
+from cohortlens.functions.arrays import constant
 from cohortlens.functions.cells import finite, or_zero
 from cohortlens.functions.codes import ARMS
 from cohortlens.functions.moments import Moments, combine, settled_variance, t_statistic
-from cohortlens.operators.array_sums import sum_arrays
 from cohortlens.operators.cohorts import select_arms
 from cohortlens.operators.contrasts import group_stats, in_arm, pool_moments, t_aggregate, t_score
-from cohortlens.operators.joins import Lookup, local_table
+from cohortlens.operators.joins import Lookup
 from cohortlens.operators.matrix import Matrix
-from cohortlens.operators.scoring import ARM_SUBJECT, ClusterIndex, parsed_sums
+from cohortlens.operators.scoring import ARM_SUBJECT, SUBJECT, ClusterIndex, cell_values, score_sets
+from cohortlens.operators.weighted_sums import Term, weighted_sum_arrays, weighted_sums
 from cohortlens.workspace import checkpoint, measure, stage
 
 # Subtracting a batch loses too many digits if it leaves less than this share of the scatter.
@@ -61,44 +62,54 @@ def t_without_each_batch(scores: DataFrame) -> DataFrame:
     return exact.union(redone.select("cluster_id", "left_out", "t_all", t_score()))
 
 
-def t_without_each_gene(matrix: Matrix, catalog: DataFrame) -> DataFrame:
+def _gene_shares(matrix: Matrix, index: ClusterIndex, listings: DataFrame) -> DataFrame:
+    """Per subject, cluster and measured ``gene_id``: ``arm``, ``score`` and the gene's ``share``."""
+    rows, columns_of = select_arms(matrix.rows), defaultdict(list)
+    for column, gene in enumerate(matrix.genes):
+        columns_of[gene].append((column, 1))
+    if index.clusters is None:
+        totals = weighted_sums(rows, SUBJECT, cell_values(rows), list(columns_of.values()), {"total": Term.VALUE_OR_ZERO})
+        named = totals.withColumn("gene_id", F.get(constant(list(columns_of), "array<string>"), "index"))
+        scores = score_sets(matrix.with_rows(rows), index, ARM_SUBJECT)
+        listed = Lookup(listings).join(scores, ["cluster_id"], SUBJECT).join(named, [*SUBJECT, "gene_id"], "left")
+        return listed.withColumn("share", F.col("times") * F.col("total"))
+
+    # With a subject's gene totals and scores side by side in one array, nothing has to be joined.
+    gene_at = {gene: at for at, gene in enumerate(columns_of)}
+    places = [
+        {"cluster_id": cluster_id, "gene_id": gene, "times": times, "score_at": at, "total_at": gene_at[gene]}
+        for at, (cluster_id, weights) in enumerate(index.clusters.items(), start=len(gene_at))
+        for gene, times in {matrix.genes[column]: weight for column, weight in weights}.items()
+    ]
+    schema = "array<struct<cluster_id string, gene_id string, times double, score_at int, total_at int>>"
+    sums = [*columns_of.values(), *index.clusters.values()]
+    return (
+        weighted_sum_arrays(rows, ARM_SUBJECT, cell_values(rows), sums, "sums")
+        .select("arm", "sums", F.inline(constant(places, schema)))
+        .withColumns({"score": F.get("sums", "score_at"), "share": F.col("times") * F.get("sums", "total_at")})
+    )
+
+
+def t_without_each_gene(matrix: Matrix, index: ClusterIndex) -> DataFrame:
     """``cluster_id``, ``gene_id``, ``t_all`` and ``t_without``, for clusters with several genes.
 
-    Each subject is first reduced to one total per gene. A score without a gene is then a
-    subtraction within the row, which is linear in the size of the cluster.
+    A score without a gene is the score less the gene's share, so the work is linear in the size of
+    a cluster rather than quadratic.
     """
-    columns_of = {}
-    for column, gene in enumerate(matrix.genes):
-        columns_of.setdefault(gene, []).append((column, 1))
-    gene_totals = parsed_sums(F.col("cells"), list(columns_of.values()), {"total": or_zero}).total
-    # Genes stand in the order of their first columns, so those that a short row lacks come last.
-    rows = select_arms(matrix.rows).withColumn("cells", F.array_compact(gene_totals))
-    by_gene = Matrix.from_fields(sum_arrays(rows, ARM_SUBJECT, "cells"), list(columns_of))
-    # A full row in neither arm changes no statistic, and keeps the clusters that nobody has a score on.
-    blank = local_table(rows.sparkSession, [([0.0] * by_gene.width,)], "cells array<double>")
-    subjects = by_gene.rows.unionByName(blank, allowMissingColumns=True)
-    padded = subjects.withColumn("cells", resize(F.col("cells"), by_gene.width))
-    members = ClusterIndex.of(catalog, by_gene).member_values(padded, ARM_SUBJECT)
-
-    def trials(score: Column) -> Column:
-        return F.transform("parts", lambda part: F.struct(part.column, score, score - or_zero(part.value)))
-
-    values = F.array_compact(F.col("parts.value"))
-    scores = members.where((F.size("parts") > 1) & (F.size(values) > 0)).select(
-        "cluster_id", "arm", F.inline(bind(array_sum(values), trials)).alias("column", "score", "rest")
-    )
+    listings = index.weights.select("cluster_id", matrix.gene_id(), F.col("weight").alias("times")).distinct()
+    n_genes = F.count("*").over(Window.partitionBy("cluster_id"))
+    trials = listings.withColumn("n_genes", n_genes).where(F.col("n_genes") > 1).select("cluster_id", "gene_id")
 
     def rest_of(arm: str) -> Moments:
+        rest = Moments.of(in_arm(arm, F.col("score") - or_zero(F.col("share"))))
         # The subtraction leaves rounding errors on the scale of the whole score.
-        rest, scale = in_arm(arm, "rest"), F.max(F.abs("score"))
-        moments = Moments.of(rest)
-        return Moments(moments.n, moments.mean, settled_variance(moments.var, scale))
+        scale = F.sqrt(F.avg(F.col("score") * F.col("score")))
+        return Moments(rest.n, rest.mean, settled_variance(rest.var, scale))
 
-    return (
-        scores.groupBy("cluster_id", "column")
-        .agg(t_aggregate().alias("t_all"), t_statistic(*map(rest_of, ARMS)).alias("t_without"))
-        .select("cluster_id", by_gene.gene_id(), "t_all", "t_without")
+    statistics = _gene_shares(matrix, index, listings).groupBy(*trials.columns).agg(
+        t_aggregate().alias("t_all"), t_statistic(*map(rest_of, ARMS)).alias("t_without")
     )
+    return trials.join(statistics, trials.columns, "left")
 
 
 def clip_scores(scores: DataFrame, passes: int, limit: float) -> DataFrame:

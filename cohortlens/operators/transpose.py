@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cohortlens.functions.arrays import constant, indexes
+from cohortlens.functions.csv_fields import split_fields
 from cohortlens.operators.matrix import Matrix, melt
 from cohortlens.operators.ordering import head_per_group
 
@@ -56,15 +57,18 @@ def block_of(rows: DataFrame, width: int) -> Column:
     return F.shiftright(row_id, bits).alias("block")
 
 
-def transpose_blocks(rows: DataFrame, items: Column, width: int, by: Sequence[str]) -> DataFrame:
-    """``by``, ``block``, ``column`` and ``items``: that element of each row, in ``row_id`` order.
+def transpose_blocks(
+    rows: DataFrame, items: Column, width: int, by: Sequence[str], sep: str | None = None
+) -> DataFrame:
+    """``by``, ``block``, ``column`` and ``items``: that item of each row, in ``row_id`` order.
 
-    A row shorter than ``width`` contributes nulls, so one index means one sample throughout.
+    ``items`` is an array or, given ``sep``, a delimited text, which is a third of the size to
+    shuffle. A row shorter than ``width`` contributes nulls, so one index always means one sample.
     """
-    samples = F.collect_list(F.struct("row_id", items.alias("items")))
-    blocks = rows.groupBy(*by, block_of(rows, width)).agg(
-        F.sort_array(samples)["items"].alias("samples")
-    )
+    samples = F.sort_array(F.collect_list(F.struct("row_id", items.alias("items"))))["items"]
+    if sep is not None:
+        samples = F.transform(samples, lambda text: split_fields(text, sep))
+    blocks = rows.groupBy(*by, block_of(rows, width)).agg(samples.alias("samples"))
     return melt(blocks, swap_axes(F.col("samples"), width), [*by, "block"], "items")
 
 

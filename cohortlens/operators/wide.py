@@ -9,7 +9,8 @@ from cohortlens.functions.arrays import array_sum
 from cohortlens.functions.cells import finite
 from cohortlens.operators.joins import local_table
 from cohortlens.operators.members import explode_members
-from cohortlens.operators.scoring import ClusterIndex, column_weights, nan_to_null, or_nan
+from cohortlens.operators.scoring import ClusterIndex, column_weights, nan_to_null
+from cohortlens.operators.weighted_sums import Term
 
 
 def _with_square(scores: DataFrame) -> DataFrame:
@@ -29,8 +30,8 @@ def cluster_row_sums(wide: DataFrame, catalog: DataFrame, gene_columns: Mapping[
     partly_covered = members.where(~F.col("gene_id").isin(genes)).select("cluster_id").distinct()
     header = local_table(wide.sparkSession, enumerate(genes), "column int, gene_id string")
     weights = column_weights(members, header).join(partly_covered, "cluster_id", "anti")
-    cells = F.transform(F.array(*gene_columns.values()), finite).alias("cells")
-    sums = ClusterIndex(weights).sum_by_row(wide.select("row_id", cells), ["row_id"], {"score": or_nan})
+    cells = F.array(*gene_columns.values()).alias("cells")
+    sums = ClusterIndex(weights).sums(wide.select("row_id", cells), ["row_id"], {"score": Term.VALUE_OR_NAN})
     return _with_square(sums.withColumn("score", nan_to_null("score")))
 
 

@@ -82,7 +82,7 @@ def approx_patients_per_cluster(spark: SparkSession, data_dir: str) -> DataFrame
     genes' sketches, so no reading is ever joined to a cluster.
     """
     study = Study(spark, data_dir)
-    readings = with_values(select_arms(study.table("gene_readings")))
+    readings = with_values(select_arms(study.spread_table("gene_readings", "reading_id")))
     sketches = (
         readings.dropna(subset=["patient_id", "gene_id", "value"])
         .groupBy("gene_id", "arm")

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.functions.cells import or_zero
 from cohortlens.functions.codes import ARMS, CASE, CASE_CODES, COHORT_CODES, CONTROL, STAGE_CODES
 from cohortlens.operators.cohorts import select_arms, select_cohort
 from cohortlens.operators.contrasts import in_arm, t_aggregate, t_scores
@@ -14,10 +13,10 @@ from cohortlens.operators.scoring import (
     ClusterIndex,
     mean_row_scores,
     nan_to_null,
-    or_nan,
     score_sets,
 )
 from cohortlens.operators.sensitivity import clip_scores, t_without_each_batch, t_without_each_gene
+from cohortlens.operators.weighted_sums import Term
 from cohortlens.sources.study import Study
 from cohortlens.workspace import concurrently
 
@@ -25,8 +24,8 @@ from cohortlens.workspace import concurrently
 def missing_policy_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cluster's t when missing cells count as 0, and when subjects who have them are dropped."""
     study = Study(spark, data_dir)
-    terms = {"score": or_zero, "complete": or_nan}
-    sums = study.index.sum_by_group(select_arms(study.matrix.rows), ARM_SUBJECT, terms)
+    terms = {"score": Term.VALUE_OR_ZERO, "complete": Term.VALUE_OR_NAN}
+    sums = study.index.sums(select_arms(study.matrix.rows), ARM_SUBJECT, terms)
     is_dropped = F.col("complete").isNull()
     return sums.withColumn("complete", nan_to_null("complete")).groupBy("cluster_id").agg(
         t_aggregate("score").alias("t_zero"),
@@ -70,7 +69,7 @@ def leave_one_batch_out(spark: SparkSession, data_dir: str) -> DataFrame:
 def leave_one_gene_out(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cluster's t without each of its measured genes, to find the genes that drive it."""
     study = Study(spark, data_dir)
-    return t_without_each_gene(study.matrix, study.catalog)
+    return t_without_each_gene(study.matrix, study.index)
 
 
 def converter_t_scores(spark: SparkSession, data_dir: str) -> DataFrame:

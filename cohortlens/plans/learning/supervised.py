@@ -42,7 +42,7 @@ def mci_risk_scores(spark: SparkSession, data_dir: str, output_dir: str | None =
     stored = Output.of_job(spark, output_dir, "mci_risk_scores") / "model"
     train_risk_model(study.matrix.transform(select_arms), study.index).save(stored)
     staged = study.matrix.transform(select_cohort, STAGE_CODES).transform(label_cohorts)
-    return staged.rows.select("row_id", "cohort", RiskModel.load(stored).risk(staged).alias("risk"))
+    return RiskModel.load(stored).apply(staged, keep=["cohort"])
 
 
 def sparse_marker_genes(

@@ -13,9 +13,9 @@ from cohortlens.models.spectrum import leading_directions
 from cohortlens.models.subtypes import find_subtypes
 from cohortlens.operators.cohorts import select_arms, select_cohort
 from cohortlens.operators.dense import map_rows
-from cohortlens.operators.matrix import melt, rows_with_numbers
+from cohortlens.operators.matrix import melt, with_any_value
 from cohortlens.operators.ranking import rank_by_t
-from cohortlens.operators.scoring import row_scores
+from cohortlens.operators.scoring import score_sets
 from cohortlens.sources.outputs import Output
 from cohortlens.sources.study import Study
 from cohortlens.workspace import checkpoint
@@ -29,7 +29,7 @@ def patient_subtypes(
     Stores, per gene column, its mean and the subtypes' mean profiles.
     """
     cases = Study(spark, data_dir).matrix.transform(select_cohort, CASE_CODES)
-    profiles = LogProfiles.of(cases.transform(rows_with_numbers))
+    profiles = LogProfiles.of(cases, skip_empty=True)
     subtypes, means = find_subtypes(profiles, k, seed)
     model = per_gene_table(cases, mean=profiles.scale.means, subtype_profiles=means.T)
     Output.of_job(spark, output_dir, "patient_subtypes").write(model)
@@ -66,7 +66,8 @@ def expression_programs(
     Stores the gene weights, from which ``program_usage`` gives the weights of new samples.
     """
     matrix = Study(spark, data_dir).matrix
-    rows = checkpoint(rows_with_numbers(matrix.rows).select("row_id", matrix.log_values().alias("logs")))
+    parsed = checkpoint(matrix.rows.select("row_id", matrix.log_values().alias("logs")))
+    rows = with_any_value(parsed, "logs")
     programs = learn_programs(rows.select("logs"), matrix.width, k, seed)
     genes = Output.of_job(spark, output_dir, "expression_programs").write(per_gene_table(matrix, weights=programs))
     usage = rows.select(F.lit("row"), "row_id", map_rows(lambda logs: program_usage(logs, programs), "logs"))
@@ -84,15 +85,15 @@ def hidden_factor_adjustment(
     ``effect``, ``t_score`` and ``rank`` do so at equal factor values. Stores the gene loadings.
     """
     study = Study(spark, data_dir)
-    matrix = study.matrix.transform(select_arms).transform(rows_with_numbers)
+    matrix = study.matrix.transform(select_arms)
     label = (F.col("arm") == CASE).cast("int").alias("label")
     parsed = matrix.rows.select("row_id", label, matrix.numbers().alias("cells"))
-    rows = checkpoint(parsed.withColumn("logs", F.transform("cells", log_value)))
+    rows = with_any_value(checkpoint(parsed.withColumn("logs", F.transform("cells", log_value))), "logs")
     factors = HiddenFactors.fit(rows.select("label", "logs"), matrix.width, k)
     Output.of_job(spark, output_dir, "hidden_factor_adjustment").write(per_gene_table(matrix, loadings=factors.loadings))
 
     columns = {f"factor_{at}": F.col("factors")[at] for at in range(len(factors.case_excess))}
     described = rows.withColumn("factors", map_rows(factors.values, "label", "logs")).withColumns(columns)
-    scores = row_scores(matrix.with_rows(described), study.index, ["row_id", "label", *columns])
+    scores = score_sets(matrix.with_rows(described), study.index, ["row_id", "label", *columns])
     logs = scores.withColumn("score", finite(log_value(F.col("score")))).dropna(subset="score")
     return rank_by_t(adjusted_effects(logs, list(columns)))

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from cohortlens.functions.csv_fields import split_fields
 from cohortlens.operators.members import member_list
 from cohortlens.sources.catalog_file import CATALOG_FIELDS, broken_lines, parse_catalog
 from cohortlens.sources.outputs import Output
 from cohortlens.sources.study import Study
-from cohortlens.sources.text import HeadedLines, read_delimited, read_lines, split_fields, write_rows
+from cohortlens.sources.text import HeadedLines, read_delimited, read_lines, write_rows
 from cohortlens.workspace import concurrently, fresh_folder
 
 # How the catalogue writes "no value".

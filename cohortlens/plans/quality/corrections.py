@@ -11,7 +11,7 @@ from cohortlens.models.profiles import LogProfiles
 from cohortlens.operators.cohorts import label_cohorts
 from cohortlens.operators.dense import map_rows
 from cohortlens.operators.joins import local_table
-from cohortlens.operators.matrix import melt, rows_with_numbers
+from cohortlens.operators.matrix import melt, with_any_value
 from cohortlens.operators.normalization import normalize_quantiles, polish_medians
 from cohortlens.sources.outputs import Output
 from cohortlens.sources.study import Study
@@ -62,14 +62,15 @@ def impute_missing_cells(
     ``held_out_error`` compares the model's error on log values with that of the column means.
     """
     output = Output.of_job(spark, output_dir, "impute_missing_cells")
-    matrix = Study(spark, data_dir).matrix.transform(rows_with_numbers)
+    matrix = Study(spark, data_dir).matrix
     remainders = constant([-pos % hold_out_every for pos in matrix.positions], "array<int>")
 
     def visible(value: Column, remainder: Column) -> Column:
         return F.when(F.pmod("row_id", F.lit(hold_out_every)) != remainder, log_value(value))
 
     parsed = matrix.rows.withColumns({"n_cells": F.size("cells"), "numbers": matrix.numbers()}).drop("cells")
-    profiles = LogProfiles.store(parsed.withColumn("logs", F.zip_with("numbers", remainders, visible)), matrix.width)
+    masked = checkpoint(parsed.withColumn("logs", F.zip_with("numbers", remainders, visible)))
+    profiles = LogProfiles.measure(with_any_value(masked, "numbers"), matrix.width)
     rows = checkpoint(profiles.rows.withColumn("predicted", map_rows(FactorModel.fit(profiles).predict, "logs")))
 
     cells = melt(rows, F.arrays_zip("numbers", "logs", "predicted"), ["row_id", "n_cells"], "cell")

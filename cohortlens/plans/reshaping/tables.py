@@ -67,7 +67,7 @@ def readings_to_matrix(
     """Pivot the feed of readings into a matrix file that ``rank_files`` can read."""
     study = Study(spark, data_dir)
     genes = tuple(study.gene_columns.values())
-    patients = checkpoint(pivot_readings(study.table("gene_readings"), genes))
+    patients = checkpoint(pivot_readings(study.spread_table("gene_readings", "reading_id"), genes))
     with Output.of_job(spark, output_dir, "readings_to_matrix").new_version() as folder:
         write_matrix(patients, genes, folder)
     return patients

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.functions.cells import or_zero
+from cohortlens.functions.cells import finite
 from cohortlens.functions.codes import ARMS, CONTROL_CODES
 from cohortlens.functions.moments import Moments
 from cohortlens.operators import contrasts
@@ -19,6 +19,7 @@ from cohortlens.operators.scoring import (
     mean_row_scores,
     score_sets,
 )
+from cohortlens.operators.weighted_sums import Term
 from cohortlens.operators.wide import cluster_row_sums
 from cohortlens.sources.outputs import Output
 from cohortlens.sources.study import PANEL_COLUMNS, Study
@@ -32,11 +33,11 @@ def cluster_scores(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Score every subject on every cluster and store the scores with their cell counts."""
     study = Study(spark, data_dir)
     terms = {
-        "score": or_zero,
-        "n_cells": lambda value: F.lit(1.0),
-        "n_missing": lambda value: value.isNull().cast("double"),
+        "score": Term.VALUE_OR_ZERO,
+        "n_cells": Term.COUNT_ALL,
+        "n_missing": Term.COUNT_MISSING,
     }
-    scores = study.index.sum_by_group(study.matrix.rows, SUBJECT, terms)
+    scores = study.index.sums(study.matrix.rows, SUBJECT, terms)
     counts = {name: F.col(name).cast("bigint") for name in ("n_cells", "n_missing")}
     return Output.of_job(spark, output_dir, "cluster_scores").write(scores.withColumns(counts))
 
@@ -83,7 +84,7 @@ def patient_extreme_clusters(spark: SparkSession, data_dir: str, k: int = 3) ->
     controls = score_sets(study.matrix.transform(select_cohort, CONTROL_CODES), study.index)
     baselines = controls.groupBy("cluster_id").agg(*Moments.of(F.col("score")).columns())
     baseline = Moments.read()
-    compared = Lookup(baselines.where(baseline.var > 0)).join(
+    compared = Lookup(baselines.where(finite(baseline.var) > 0)).join(
         score_sets(study.matrix, study.index), ["cluster_id"], spread_by=SUBJECT
     )
     z_score = ((F.col("score") - baseline.mean) / baseline.std).alias("z_score")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.functions.csv_fields import field_count
+from cohortlens.functions.csv_fields import field_count, split_fields
 from cohortlens.sources import exports, text, wide_table
 from cohortlens.sources.matrix_file import parse_matrix
 from cohortlens.sources.outputs import Output
@@ -35,7 +35,7 @@ def read_table(spark: SparkSession, data_dir: str, output_dir: str | None = None
 
 def write_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the raw catalogue's split lines as delimited text, in order and with clean line ends."""
-    fields = text.split_fields(F.col("line"), strip_last=True).alias("fields")
+    fields = split_fields(F.col("line"), strip_last=True).alias("fields")
     with Output.of_job(spark, output_dir, "write_rows").new_version() as folder:
         text.write_rows(Study(spark, data_dir).table("cluster_lines").select("line_id", fields), folder)
     return text.read_lines(spark, folder, numbered=True).lines

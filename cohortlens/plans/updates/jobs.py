@@ -1,5 +1,7 @@
 """Jobs that merge new input into stored state. Running one again with the same folder is safe."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,15 +20,23 @@ from cohortlens.sources.study import Study
 from cohortlens.workspace import checkpoint, concurrently
 
 
-def monthly_filters(frame: DataFrame, timestamp: str) -> dict[str, Column]:
-    """For each UTC month with rows, oldest first, a filter on the bare column that a scan can use."""
+class Month(NamedTuple):
+    """A UTC month that has rows, with a filter for them that a scan can use."""
+
+    name: str
+    n_rows: int
+    condition: Column
+
+
+def months_of(frame: DataFrame, timestamp: str) -> list[Month]:
+    """The months of a timestamp column, oldest first."""
     instant = F.col(timestamp)
     spans = frame.where(instant.isNotNull()).groupBy(utc_month(instant))
-    ends = spans.agg(F.min(F.unix_micros(instant)), F.max(F.unix_micros(instant))).collect()
-    return {
-        month: instant.between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last)))
-        for month, first, last in sorted(ends, key=lambda span: span[1])
-    }
+    found = spans.agg(F.min(F.unix_micros(instant)), F.max(F.unix_micros(instant)), F.count("*"))
+    return [
+        Month(name, n_rows, instant.between(*(F.timestamp_micros(F.lit(end)) for end in ends)))
+        for name, *ends, n_rows in sorted(found.collect(), key=lambda span: span[1])
+    ]
 
 
 def compare_releases(stored: DataFrame, release: DataFrame) -> DataFrame:
@@ -84,7 +94,8 @@ def upsert_latest_readings(spark: SparkSession, data_dir: str, output_dir: str |
     never replaces a newer measurement. Unusable readings go to ``quarantine``.
     """
     output = Output.of_job(spark, output_dir, "upsert_latest_readings")
-    feed = with_values(Study(spark, data_dir).table("gene_readings"))
+    study = Study(spark, data_dir)
+    feed = with_values(study.spread_table("gene_readings", "reading_id"))
     key = ["patient_id", "gene_id"]
     fault = F.coalesce(*(F.when(F.col(name).isNull(), f"no {name}") for name in [*key, "value"]))
     usable = feed.where(fault.isNull()).select(*key, "reading_id", "diagnosis", "value", "measured_at", "received_at")
@@ -93,8 +104,8 @@ def upsert_latest_readings(spark: SparkSession, data_dir: str, output_dir: str |
     )
 
     def merge_feed() -> None:
-        for received_then in monthly_filters(feed, "received_at").values():
-            table.upsert(usable.where(received_then))
+        for month in months_of(study.table("gene_readings"), "received_at"):
+            table.upsert(usable.where(month.condition))
         table.compact()
 
     unusable = feed.withColumn("reason", fault).dropna(subset="reason").drop("value")
@@ -144,20 +155,24 @@ def incremental_cluster_report(spark: SparkSession, data_dir: str, output_dir: s
     """Load the samples month by month into ``ledger``, with a cluster report after each month.
 
     Only a month's own rows are scored. Months that are complete in ``output_dir`` are skipped, so
-    a rerun resumes where the last one stopped. Rows without a time go to ``quarantine``.
+    a rerun resumes where the last one stopped; if such a month has since gained or lost rows, the
+    job fails rather than report stale numbers. Rows without a time go to ``quarantine``.
     """
     study = Study(spark, data_dir)
     output = Output.of_job(spark, output_dir, "incremental_cluster_report")
     rows = study.table("expression_rows")
     months, index, _ = concurrently(
         spark,
-        lambda: monthly_filters(rows, "measured_at"),
+        lambda: months_of(rows, "measured_at"),
         lambda: study.index,
         lambda: (output / "quarantine").write(rows.where(F.col("measured_at").isNull())),
     )
     ledger = ScoreLedger(output / "ledger", index)
-    for month, measured_then in months.items():
-        ledger.add(month, study.matrix_of(study.rows.where(measured_then)))
-    return ledger.reports().select(
-        F.col("label").alias("load_month"), "cluster_id", "n_case", "n_control", "t_score"
-    )
+    increments = {f"{month.name}_{month.n_rows}-rows": month.condition for month in months}
+    loaded = ledger.labels()
+    if loaded != list(increments)[: len(loaded)]:
+        raise ValueError(f"The rows of the loaded months {loaded} have changed; use a new output_dir.")
+    for label, condition in increments.items():
+        ledger.add(label, study.matrix_of(study.rows.where(condition)))
+    load_month = F.substring_index("label", "_", 1).alias("load_month")
+    return ledger.reports().select(load_month, "cluster_id", "n_case", "n_control", "t_score")

@@ -34,49 +34,51 @@ MAX_LINE_BYTES = 64 * 1024 * 1024
 SPANNING_MARKER = "_LINES_SPAN_PARTS"
 
 
-def cohort_rows(matrix: Matrix, mapping: Mapping[str, Sequence[str]] = COHORT_CODES) -> DataFrame:
-    """The rows of the per-cohort outputs, named in ``matrix``."""
-    return matrix.rows.withColumn("matrix", cohort_of(F.col("diagnosis"), mapping))
-
-
-def tagged_rows(matrix: Matrix) -> DataFrame:
-    """The rows of the ``tagged`` output: every sample, with its cells as ``(cell;diagnosis)``."""
-
-    def text(cell: Column) -> Column:
-        return F.concat_ws("", F.lit("("), cell.item, F.lit(";"), cell.tag, F.lit(")"))
-
-    padded = matrix.rows.withColumn("cells", resize(F.col("cells"), matrix.width))
-    return tag_cells(padded).withColumns({"cells": F.transform("cells", text), "matrix": F.lit(TAGGED)})
+def _cohort_lines(matrix: Matrix, mapping: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Every sample's ``line`` for the output of its cohort."""
+    output = cohort_of(F.col("diagnosis"), mapping).alias("matrix")
+    return matrix.rows.select(output, "row_id", F.array_join(all_fields(), ",", "").alias("line"))
+
+
+def _tagged_lines(matrix: Matrix) -> DataFrame:
+    """Every sample's ``line`` for the tagged output, with its cells as ``(cell;diagnosis)``."""
+    code = F.coalesce("diagnosis", F.lit(""))
+    # Putting the tag into the separator tags all cells in one call.
+    cells = F.expr("concat('(', array_join(cells, concat(closing, ',('), ''), closing)")
+    rows = matrix.rows.withColumns(
+        {"cells": resize(F.col("cells"), matrix.width), "closing": F.concat(F.lit(";"), code, F.lit(")"))}
+    )
+    line = F.array_join(F.array("patient_id", code, cells), ",", "")
+    return rows.select(F.lit(TAGGED).alias("matrix"), "row_id", line.alias("line"))
 
 
 def write_cohort_matrices(
     matrix: Matrix, path: str, mapping: Mapping[str, Sequence[str]] = COHORT_CODES
 ) -> None:
     """Write one gene-major output per cohort. An empty cohort still gets the header's fields."""
-    _write_transposed(matrix.with_rows(cohort_rows(matrix, mapping)), [*mapping, OTHER], path)
+    _write_transposed(_cohort_lines(matrix, mapping), matrix.header, [*mapping, OTHER], path)
 
 
 def write_tagged_matrix(matrix: Matrix, path: str) -> None:
     """Write all samples as one gene-major output, each cell tagged with its diagnosis."""
-    _write_transposed(matrix.with_rows(tagged_rows(matrix)), [TAGGED], path)
+    _write_transposed(_tagged_lines(matrix), matrix.header, [TAGGED], path)
 
 
 def export_cohorts(
     matrix: Matrix, path: str, mapping: Mapping[str, Sequence[str]] = COHORT_CODES
 ) -> None:
     """Write the cohort outputs and the tagged output in one go."""
-    rows = cohort_rows(matrix, mapping).unionByName(tagged_rows(matrix))
-    _write_transposed(matrix.with_rows(rows), [*mapping, OTHER, TAGGED], path)
+    samples = _cohort_lines(matrix, mapping).union(_tagged_lines(matrix))
+    _write_transposed(samples, matrix.header, [*mapping, OTHER, TAGGED], path)
 
 
-def _write_transposed(matrix: Matrix, outputs: Sequence[str], path: str) -> None:
-    spark, line = matrix.rows.sparkSession, ["matrix", "column"]
-    names = matrix.header
+def _write_transposed(samples: DataFrame, names: Sequence[str], outputs: Sequence[str], path: str) -> None:
+    spark, line = samples.sparkSession, ["matrix", "column"]
     # A line's first piece is its header field, whose null block sorts before all others.
     heads = local_table(spark, [[name] for name in dict.fromkeys(outputs)], "matrix string").select(
         "matrix", F.posexplode(constant(names, "array<string>")).alias("column", "text")
     )
-    blocks = transpose_blocks(matrix.rows, all_fields(), len(names), ["matrix"])
+    blocks = transpose_blocks(samples, F.col("line"), len(names), ["matrix"], sep=",")
     texts = blocks.select(*line, "block", F.array_join("items", ",", "").alias("text"))
     pieces = checkpoint(texts.unionByName(heads, allowMissingColumns=True))
 

@@ -7,11 +7,11 @@ and split into one array.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.functions.arrays import bind
-from cohortlens.functions.csv_fields import quote_if_needed
+from cohortlens.functions.cells import WHITE_SPACE
+from cohortlens.functions.csv_fields import quote_if_needed, split_fields
 from cohortlens.operators.joins import local_table
 from cohortlens.operators.matrix import FIRST_GENE_POS, ID_FIELDS, Matrix
-from cohortlens.sources.text import HeadedLines, read_lines, split_fields, write_lines
+from cohortlens.sources.text import HeadedLines, read_lines, write_lines
 
 
 def has_id_fields(line: Column) -> Column:
@@ -27,10 +27,7 @@ def id_fields(line: Column, strip_last: bool = False) -> tuple[Column, Column]:
 
 def gene_fields(line: Column, strip_last: bool = False) -> Column:
     """The fields of a line that follow the two id fields."""
-    return bind(
-        split_fields(line, strip_last=strip_last),
-        lambda fields: F.slice(fields, FIRST_GENE_POS + 1, F.size(fields)),
-    )
+    return F.slice(split_fields(line, strip_last=strip_last), FIRST_GENE_POS + 1, F.octet_length(line))
 
 
 def parse_matrix(file: HeadedLines, strip_last: bool = False) -> Matrix:
@@ -41,7 +38,7 @@ def parse_matrix(file: HeadedLines, strip_last: bool = False) -> Matrix:
     """
     names = [] if file.header is None else file.header.split(",")
     if strip_last and names:
-        names[-1] = names[-1].strip(" \t\n\r\f\v")
+        names[-1] = names[-1].strip(WHITE_SPACE)
     line = F.col("line")
     patient_id, diagnosis = id_fields(line, strip_last)
     rows = file.body().where(has_id_fields(line)).select(

@@ -31,13 +31,15 @@ class ScoreLedger:
     def __init__(self, output: Output, index: ClusterIndex):
         self.output, self.index = output, index
 
+    def labels(self) -> list[str]:
+        """The labels of the complete entries, oldest first."""
+        return [entry.label for entry in self.output.versions()]
+
     def add(self, label: str, increment: Matrix) -> None:
         """Merge an increment, unless an entry with this label is complete already."""
-        entries = self.output.versions()
-        if any(entry.label == label for entry in entries):
+        if label in self.labels():
             return
-        earlier = [entry.path for entry in entries]
-        arms = increment.transform(select_arms)
+        earlier, arms = self._entries(), increment.transform(select_arms)
         with self.output.new_version(label) as folder:
             score_sets(arms, self.index, ARM_SUBJECT).write.parquet(f"{folder}/scores")
             report = self._updated_report(earlier, folder).withColumn("label", F.lit(label))
@@ -45,11 +47,14 @@ class ScoreLedger:
 
     def report(self) -> DataFrame:
         """Both arms' moments and ``t_score`` per cluster, over all increments so far."""
-        return self._read([entry.path for entry in self.output.versions()[-1:]], "report", _REPORT_SCHEMA)
+        return self._read(self._entries()[-1:], "report", _REPORT_SCHEMA)
 
     def reports(self) -> DataFrame:
         """The report as it stood after each increment, with that increment's ``label``."""
-        return self._read([entry.path for entry in self.output.versions()], "report", _REPORT_SCHEMA)
+        return self._read(self._entries(), "report", _REPORT_SCHEMA)
+
+    def _entries(self) -> list[str]:
+        return [entry.path for entry in self.output.versions()]
 
     def _read(self, entries: list[str], part: str, schema: str) -> DataFrame:
         return self.output.spark.read.schema(schema).parquet(*(f"{e}/{part}" for e in entries))

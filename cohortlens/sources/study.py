@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortlens.functions.codes import STAGE_CODES
 from cohortlens.operators.cohorts import label_cohorts, select_arms, select_cohort
 from cohortlens.operators.matrix import MAX_WIDTH, Matrix
-from cohortlens.operators.scoring import ARM_SUBJECT, SUBJECT, ClusterIndex, row_scores, score_sets
+from cohortlens.operators.scoring import ARM_SUBJECT, SUBJECT, ClusterIndex, score_sets
 from cohortlens.sources.filesystem import escape_glob
 from cohortlens.sources.text import HeadedLines, split_header, write_lines
 from cohortlens.workspace import fresh_folder
@@ -47,6 +47,7 @@ class Study:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
+        self._cores = spark.sparkContext.defaultParallelism
 
     def table(self, name: str) -> DataFrame:
         """A table as it is stored."""
@@ -57,8 +58,10 @@ class Study:
 
         A table with more splits than the cluster has cores is not shuffled.
         """
-        table, cores = self.table(name), self.spark.sparkContext.defaultParallelism
-        return table if table.rdd.getNumPartitions() > cores else table.repartition(cores, key)
+        table = self.table(name)
+        if table.rdd.getNumPartitions() > self._cores:
+            return table
+        return table.repartition(self._cores, key)
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream of its files, present and future."""
@@ -74,8 +77,8 @@ class Study:
 
     def unpack(self, name: str) -> str:
         """Write a stored raw file out as text again, in the shared workspace; returns its path."""
-        path = fresh_folder(self.spark, name)
-        write_lines(self.table(name), path)
+        table, path = self.table(name), fresh_folder(self.spark, name)
+        write_lines(table, path, parts=max(table.rdd.getNumPartitions(), self._cores))
         return path
 
     @cached_property
@@ -114,7 +117,7 @@ class Study:
 
     def arm_row_scores(self) -> DataFrame:
         """The score, ``arm`` and ``batch_id`` of every case and control row on every cluster."""
-        return row_scores(self.matrix.transform(select_arms), self.index, ["row_id", "batch_id", "arm"])
+        return score_sets(self.matrix.transform(select_arms), self.index, ["row_id", "batch_id", "arm"])
 
     def stage_scores(self) -> DataFrame:
         """The score and ``cohort`` of every subject in one of the three disease stages."""

@@ -7,11 +7,10 @@ from collections.abc import Sequence
 from typing import Literal, NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.functions.arrays import bind
-from cohortlens.functions.cells import strip
+from cohortlens.functions.csv_fields import split_fields
 from cohortlens.operators.ordering import SERIAL, SLICE, Numbered, number_slices
 from cohortlens.sources.filesystem import escape_glob
 from cohortlens.sources.outputs import Output
@@ -70,16 +69,6 @@ def split_header(lines: DataFrame) -> HeadedLines:
     return HeadedLines(first.line if first else None, lines)
 
 
-def split_fields(line: Column, sep: str = ",", strip_last: bool = False) -> Column:
-    """The fields of a line, split at every separator regardless of quotes."""
-    fields = F.split(line, sep if sep in ",;\t" else rf"\Q{sep}\E")
-
-    def stripped(pieces: Column) -> Column:
-        return F.concat(F.slice(pieces, 1, F.size(pieces) - 1), F.array(strip(F.element_at(pieces, -1))))
-
-    return bind(fields, stripped) if strip_last else fields
-
-
 def read_delimited(
     spark: SparkSession, path: str, sep: str = ",", strip_last: bool = False
 ) -> DataFrame:
@@ -88,9 +77,12 @@ def read_delimited(
     return read_lines(spark, path, numbered=True).lines.select("line_id", fields)
 
 
-def write_lines(lines: DataFrame, path: str, order_by: Sequence[str] = ("line_id",)) -> None:
+def write_lines(
+    lines: DataFrame, path: str, order_by: Sequence[str] = ("line_id",), parts: int | None = None
+) -> None:
     """Write ``line`` to a new folder of part files that, in name order, are the file."""
-    lines.orderBy(*order_by).select("line").write.text(path)
+    ranges = lines.repartitionByRange(parts, *order_by) if parts else lines.repartitionByRange(*order_by)
+    ranges.sortWithinPartitions(*order_by).select("line").write.text(path)
 
 
 def write_rows(

@@ -8,7 +8,7 @@ from itertools import accumulate, combinations
 import pytest
 from pyspark.sql import functions as F
 
-from cohortlens.functions.cells import log_number, number, plain_integer
+from cohortlens.functions.cells import cast_cells, finite, log_number, number, plain_integer
 from cohortlens.operators.graphs import connected_components, endpoint_totals
 from cohortlens.operators.joins import Lookup, local_table
 from cohortlens.operators.medians import column_medians
@@ -31,11 +31,12 @@ def apply(spark, function, texts):
     return dict(table.select("text", function(F.col("text"))).collect())
 
 
-def test_only_plain_finite_decimals_are_numbers(spark):
+@pytest.mark.parametrize("parse", [number, lambda cell: finite(cast_cells(F.array(cell))[0])])
+def test_only_plain_finite_decimals_are_numbers(spark, parse):
     numbers = {"12": 12, "-0.03": -0.03, "+2.5": 2.5, ".5": 0.5, "7.": 7, "1e-04": 1e-4, " 3\t": 3, "\v4\n": 4}
     others = [None, "", " ", "NA", "NaN", "inf", "-Infinity", "1e999", "1d", "1f", "0x1p3", "-0X1P3", "1_0"]
-    others += [".", "1e", "1.2.3", "١", "\x011", "1\x01", " 1", "1 2"]
-    assert apply(spark, number, [*numbers, *others]) == numbers | dict.fromkeys(others)
+    others += [".", "1e", "1.2.3", "١", "\x011", "1\x01", " 1", "1 2", "+", "1e+", "0x1p", "9" * 400, "1\x7f"]
+    assert apply(spark, parse, [*numbers, *others]) == numbers | dict.fromkeys(others)
 
 
 def test_log_values_floor_at_zero_and_keep_gaps(spark):

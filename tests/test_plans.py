@@ -2,6 +2,7 @@
 
 import pytest
 
+from cohortlens.functions.cells import NUMBER_PATTERN
 from cohortlens.plans.catalog.jobs import join_readings_to_clusters
 from cohortlens.plans.ranking.raw_files import rank_files, top_clusters_for_requests
 from cohortlens.plans.ranking.stored import top_clusters_per_batch
@@ -24,8 +25,8 @@ def test_the_ranking_is_one_scan_and_two_shuffles_in_the_jvm(spark, example, pla
     assert not any(node in tree for node in ("Python", "Arrow", "Join", "Window"))
 
 
-def test_a_cell_is_parsed_in_one_place(spark, example, plan_of):
-    assert plan_of(rank_files(spark, *example)).count("RLIKE") == 1
+def test_a_row_is_parsed_in_one_place(spark, example, plan_of):
+    assert plan_of(rank_files(spark, *example)).count(NUMBER_PATTERN) == 1
 
 
 def test_the_arm_filter_and_the_needed_columns_reach_the_scan(spark, sample_dir, plan_of):

@@ -7,7 +7,8 @@ from cohortlens.plans.updates import jobs
 from cohortlens.sources.keyed_table import KeyedTable
 from cohortlens.sources.outputs import Output
 from cohortlens.sources.study import Study
-from tests.support import assert_matches_sql, query_shared, stop_before_completing, stored, tuples
+from tests.awkward_study import START
+from tests.support import add_part, assert_matches_sql, query_shared, stop_before_completing, stored, tuples, write_study
 
 
 def count(data_dir, rows):
@@ -57,6 +58,14 @@ def test_the_monthly_report_resumes_at_the_first_unfinished_month(spark, awkward
         job(spark, awkward_dir, str(tmp_path))
     assert_matches_sql(job(spark, awkward_dir, str(tmp_path)), job, awkward_dir)
     entries = Output(spark, str(tmp_path / "ledger")).versions()
-    assert [(entry.number, entry.label) for entry in entries] == [(1, "2024-01"), (3, "2024-02"), (4, "2024-03")]
+    assert [(entry.number, entry.label[:7]) for entry in entries] == [(1, "2024-01"), (3, "2024-02"), (4, "2024-03")]
     undated = count(awkward_dir, "expression_rows WHERE measured_at IS NULL")
     assert stored(spark, tmp_path / "quarantine").count() == undated > 0
+
+
+def test_a_late_row_for_a_loaded_month_is_not_lost_silently(spark, tmp_path):
+    data_dir = write_study(tmp_path / "study", expression_rows=[(1, "a", "4", 1, START, [])])
+    jobs.incremental_cluster_report(spark, data_dir, str(tmp_path / "out"))
+    add_part(tmp_path / "study", "expression_rows", [(2, "b", "1", 1, START, [])])
+    with pytest.raises(ValueError, match="have changed"):
+        jobs.incremental_cluster_report(spark, data_dir, str(tmp_path / "out"))
