@@ -66,7 +66,9 @@ def build_parser() -> argparse.ArgumentParser:
                 command.add_argument(parameter.name, **options)
             else:
                 flag = f"--{parameter.name.replace('_', '-')}"
-                command.add_argument(flag, default=parameter.default, help="default: %(default)s", **options)
+                command.add_argument(
+                    flag, default=parameter.default, help="default: %(default)s", **options
+                )
     return parser
 
 

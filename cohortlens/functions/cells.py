@@ -37,7 +37,9 @@ def cast_cells(cells: Column) -> Column:
     unless the row has a character with which the cast would accept more than numbers.
     """
     is_doubtful = F.array_join(cells, ",").rlike(r"[dDfFxX\x00-\x08\x0e-\x1f]")
-    return F.when(is_doubtful, F.transform(cells, number)).otherwise(cells.try_cast("array<double>"))
+    return F.when(is_doubtful, F.transform(cells, number)).otherwise(
+        cells.try_cast("array<double>")
+    )
 
 
 def or_zero(value: Column) -> Column:

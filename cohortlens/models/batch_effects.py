@@ -27,7 +27,7 @@ _MIN_VARIANCE = 1e-12
 
 
 def _cohort_levels(batches: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each gene's least-squares level per cohort in an average batch, and its residual deviation."""
+    """Each gene's fitted level per cohort in an average batch, and its residual deviation."""
     cohorts, batch, k = [Moments.read(cohort) for cohort in COHORTS], Moments.read(), len(COHORTS)
     terms = [
         *(cohort.n for cohort in cohorts),
@@ -38,29 +38,42 @@ def _cohort_levels(batches: DataFrame, width: int) -> tuple[np.ndarray, np.ndarr
         batch.n - 1,
     ]
     sums = np.zeros((width, len(terms)))
-    for column, *totals in batches.where(batch.n > 0).groupBy("column").agg(*(or_zero(F.sum(t)) for t in terms)).collect():
+    for column, *totals in batches.where(batch.n > 0).groupBy("column").agg(
+        *(or_zero(F.sum(t)) for t in terms)
+    ).collect():
         sums[column] = totals
-    n, total, contrast, shared, scatter, dof = np.split(sums, np.cumsum([k, k, k, k * k, 1]), axis=1)
+    n, total, contrast, shared, scatter, dof = np.split(
+        sums, np.cumsum([k, k, k, k * k, 1]), axis=1
+    )
 
     # Start from the plain cohort means, which stay wherever no batch allows a comparison.
     normal, plain = n[:, :, None] * np.eye(k) - shared.reshape(width, k, k), ratio(total, n)
     values, vectors = np.linalg.eigh(normal)
     values *= values > 1e-12 * n.sum(axis=1, keepdims=True)
     unexplained = contrast - np.einsum("gij,gj->gi", normal, plain)
-    levels = plain + np.einsum("gik,gk,gjk,gj->gi", vectors, ratio(1.0, values), vectors, unexplained)
+    levels = plain + np.einsum(
+        "gik,gk,gjk,gj->gi", vectors, ratio(1.0, values), vectors, unexplained
+    )
     levels += ratio((total - n * levels).sum(axis=1), n.sum(axis=1))[:, None]
-    variance = ratio(scatter[:, 0] - (levels * contrast).sum(axis=1), dof[:, 0] - (values > 0).sum(axis=1))
+    variance = ratio(
+        scatter[:, 0] - (levels * contrast).sum(axis=1), dof[:, 0] - (values > 0).sum(axis=1)
+    )
     return levels, np.sqrt(np.where(variance > _MIN_VARIANCE, variance, 0))
 
 
-def shrink_batches(n: np.ndarray, mean: np.ndarray, var: np.ndarray, deviations: np.ndarray) -> np.ndarray:
+def shrink_batches(
+    n: np.ndarray, mean: np.ndarray, var: np.ndarray, deviations: np.ndarray
+) -> np.ndarray:
     """For batches by genes of residual moments, the posterior shifts followed by the scales.
 
     Each batch's priors, normal for shifts and inverse gamma for variances, match the spread of its
     own estimates across genes.
     """
     n = n * (deviations > 0)
-    raw_shift, scatter = ratio(np.nan_to_num(mean), deviations), ratio(n * np.nan_to_num(var), deviations**2)
+    raw_shift, scatter = (
+        ratio(np.nan_to_num(mean), deviations),
+        ratio(n * np.nan_to_num(var), deviations**2),
+    )
     raw_variance = ratio(scatter, n - 1, default=1.0)
 
     def across_genes(values: np.ndarray, known: np.ndarray) -> np.ndarray:
@@ -74,7 +87,10 @@ def shrink_batches(n: np.ndarray, mean: np.ndarray, var: np.ndarray, deviations:
 
     variance = np.ones(n.shape)
     for _ in range(_POSTERIOR_UPDATES):
-        shift = prior_shift + (raw_shift - prior_shift) * ratio(n * shift_spread, n * shift_spread + variance)
+        shift = (
+            prior_shift
+            + (raw_shift - prior_shift) * ratio(n * shift_spread, n * shift_spread + variance)
+        )
         squares = scatter + n * (raw_shift - shift) ** 2
         variance = ratio(
             prior_weight * prior_variance + variance_spread * squares / 2,
@@ -91,19 +107,35 @@ def correct_batches(rows: DataFrame, width: int) -> tuple[DataFrame, DataFrame]:
     """
     rows = checkpoint(rows)
     cohorts = [Moments.read(cohort) for cohort in COHORTS]
-    by_cohort = group_stats(melt(rows, "logs", ["batch_id", "cohort"]), ["batch_id", "column"], "cohort", COHORTS, "value")
+    by_cohort = group_stats(
+        melt(rows, "logs", ["batch_id", "cohort"]),
+        ["batch_id", "column"],
+        "cohort",
+        COHORTS,
+        "value",
+    )
     batches = checkpoint(by_cohort.select("*", *combine(*cohorts).columns()))
     levels, deviations = _cohort_levels(batches, width)
 
     residual = combine(
-        *(Moments(c.n, c.mean - F.get(doubles(level), "column"), c.var) for c, level in zip(cohorts, levels.T))
+        *(
+            Moments(c.n, c.mean - F.get(doubles(level), "column"), c.var)
+            for c, level in zip(cohorts, levels.T)
+        )
     )
     genes = F.sort_array(F.collect_list(F.struct("column", *Moments.names()))).alias("genes")
-    per_batch = batches.select("batch_id", "column", *residual.columns()).groupBy("batch_id").agg(genes)
-    fit = map_rows(lambda *moments: shrink_batches(*moments, deviations), *(f"genes.{m}" for m in Moments.names()))
+    per_batch = (
+        batches.select("batch_id", "column", *residual.columns()).groupBy("batch_id").agg(genes)
+    )
+    fit = map_rows(
+        lambda *moments: shrink_batches(*moments, deviations),
+        *(f"genes.{m}" for m in Moments.names()),
+    )
     learned = Lookup(
         per_batch.withColumn("fit", fit).select(
-            "batch_id", F.slice("fit", 1, width).alias("shifts"), F.slice("fit", width + 1, width).alias("scales")
+            "batch_id",
+            F.slice("fit", 1, width).alias("shifts"),
+            F.slice("fit", width + 1, width).alias("scales"),
         )
     )
     cohort_levels = constant(dict(zip(COHORTS, levels.T.tolist())), "map<string, array<double>>")
@@ -113,4 +145,7 @@ def correct_batches(rows: DataFrame, width: int) -> tuple[DataFrame, DataFrame]:
         return level + (value - level - F.col("shifts")[at]) / F.col("scales")[at]
 
     joined = learned.join(rows, ["batch_id"], spread_by=["row_id"])
-    return joined.select(*rows.columns, F.transform("logs", correct).alias("corrected")), learned.frame
+    return (
+        joined.select(*rows.columns, F.transform("logs", correct).alias("corrected")),
+        learned.frame,
+    )

@@ -33,7 +33,9 @@ def robust_regression(design: np.ndarray, response: np.ndarray) -> np.ndarray:
         if step < _REWEIGHTINGS:
             weights = 1 / residuals
         else:
-            weights = np.maximum(1 - (residuals / (_BISQUARE_LIMIT * np.median(residuals))) ** 2, 0) ** 2
+            weights = np.maximum(
+                1 - (residuals / (_BISQUARE_LIMIT * np.median(residuals))) ** 2, 0
+            ) ** 2
     return coefficients
 
 
@@ -55,11 +57,17 @@ class HiddenFactors:
 
         totals, counts = sum_batches(rows, arm_sums, (2, width), (2, width))
         means = ratio(totals, counts)
-        loadings = leading_directions(rows, lambda label, logs: np.nan_to_num(logs - means[label]), width, k).directions
+        loadings = leading_directions(
+            rows, lambda label, logs: np.nan_to_num(logs - means[label]), width, k
+        ).directions
         informative = counts.all(axis=0) & (np.abs(loadings).sum(axis=1) > 1e-9)
         if not informative.any():
             return cls(means, loadings, np.zeros(loadings.shape[1]))
-        return cls(means, loadings, robust_regression(loadings[informative], (means[1] - means[0])[informative]))
+        return cls(
+            means,
+            loadings,
+            robust_regression(loadings[informative], (means[1] - means[0])[informative]),
+        )
 
     def values(self, label: np.ndarray, logs: np.ndarray) -> np.ndarray:
         """Each row's value on each factor."""

@@ -26,7 +26,9 @@ class FactorModel:
         """The model of the values that ``profiles`` has."""
         scale, n_rows, width = profiles.scale, max(profiles.n_rows, 1), profiles.width
         k = min(MAX_FACTORS, min(n_rows, width) // SIZE_PER_FACTOR)
-        directions, strengths, total = leading_directions(profiles.rows.select("logs"), scale.standardized, width, k)
+        directions, strengths, total = leading_directions(
+            profiles.rows.select("logs"), scale.standardized, width, k
+        )
         noise = max((total - strengths.sum()) / n_rows / max(width - len(strengths), 1), _MIN_NOISE)
         return cls(scale, directions * np.sqrt(np.maximum(strengths / n_rows - noise, 0)), noise)
 

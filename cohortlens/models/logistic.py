@@ -27,7 +27,9 @@ def _probability(features: np.ndarray, coefficients: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -log_odds))
 
 
-def fit_logistic(rows: DataFrame, design: Design, widths: Sequence[int], penalty: float) -> list[np.ndarray]:
+def fit_logistic(
+    rows: DataFrame, design: Design, widths: Sequence[int], penalty: float
+) -> list[np.ndarray]:
     """The coefficients of one model per entry of ``widths``, for standardized features."""
     models = [np.zeros(width + 1) for width in widths]
     shapes = [shape for model in models for shape in (model.shape, model.shape * 2)]

@@ -20,7 +20,10 @@ def _select_forward(gram: np.ndarray, covariance: np.ndarray, size: int) -> list
     while remaining and len(chosen) < size:
         best = max(remaining, key=lambda column: covariance[column] ** 2 / gram[column, column])
         explained = gram[best] / gram[best, best]
-        covariance, gram = covariance - explained * covariance[best], gram - np.outer(explained, gram[best])
+        covariance, gram = (
+            covariance - explained * covariance[best],
+            gram - np.outer(explained, gram[best]),
+        )
         chosen.append(best)
         remaining.remove(best)
     return chosen
@@ -34,9 +37,13 @@ def learn_signature(profiles: LogProfiles, size: int) -> dict[int, float]:
     """
     rows = profiles.rows.select((F.col("arm") == CASE).cast("double"), "logs")
     z_scores = profiles.scale.standardized
-    # The z-scores of all rows sum to 0, so their sum over the cases is the covariance with the label.
-    n_cases, covariance = sum_batches(rows, lambda y, logs: (y.sum(), y @ z_scores(logs)), (), (profiles.width,))
-    strongest = np.argsort(-np.abs(covariance).round(6), kind="stable")[: size * CANDIDATES_PER_MARKER]
+    # Z-scores sum to 0, so their sum over the cases is n times their covariance with the label.
+    n_cases, covariance = sum_batches(
+        rows, lambda y, logs: (y.sum(), y @ z_scores(logs)), (), (profiles.width,)
+    )
+    strongest = np.argsort(-np.abs(covariance).round(6), kind="stable")[
+        : size * CANDIDATES_PER_MARKER
+    ]
     candidates = strongest[profiles.scale.deviations[strongest] > 0]
     if n_cases in (0, profiles.n_rows) or len(candidates) == 0:
         return {}
@@ -47,5 +54,7 @@ def learn_signature(profiles: LogProfiles, size: int) -> dict[int, float]:
 
     (gram,) = sum_batches(rows, products, (len(candidates),) * 2)
     markers = candidates[_select_forward(gram, covariance[candidates], size)]
-    (fit,) = fit_logistic(rows, lambda y, logs: [(z_scores(logs)[:, markers], y)], [len(markers)], PENALTY)
+    (fit,) = fit_logistic(
+        rows, lambda y, logs: [(z_scores(logs)[:, markers], y)], [len(markers)], PENALTY
+    )
     return {column: weight for column, weight in zip(markers.tolist(), fit[1:].tolist()) if weight}

@@ -39,8 +39,10 @@ class LogProfiles:
     scale: ColumnScale
 
     @classmethod
-    def of(cls, matrix: Matrix, keep: Sequence[str] = ("row_id",), skip_empty: bool = False) -> "LogProfiles":
-        """Store a matrix's log values and its columns ``keep``, optionally only for rows with any."""
+    def of(
+        cls, matrix: Matrix, keep: Sequence[str] = ("row_id",), skip_empty: bool = False
+    ) -> "LogProfiles":
+        """Store the log values and the columns ``keep``, optionally of rows with numbers only."""
         stored = checkpoint(matrix.rows.select(*keep, matrix.log_values().alias("logs")))
         return cls.measure(with_any_value(stored, "logs") if skip_empty else stored, matrix.width)
 
@@ -48,7 +50,9 @@ class LogProfiles:
     def measure(cls, stored: DataFrame, width: int) -> "LogProfiles":
         """Measure the columns of stored rows that have ``logs`` already."""
         moments = Moments.of(F.col("value"))
-        columns = melt(stored, "logs").groupBy("column").agg(F.count("*"), moments.mean, moments.std)
+        columns = (
+            melt(stored, "logs").groupBy("column").agg(F.count("*"), moments.mean, moments.std)
+        )
         summary = np.zeros((width, 3))
         for column, *statistics in columns.collect():
             summary[column] = [statistic or 0 for statistic in statistics]
@@ -63,6 +67,11 @@ class LogProfiles:
 
 def per_gene_table(matrix: Matrix, **parameters: np.ndarray) -> DataFrame:
     """``pos``, ``gene_id`` and each gene column's entry, or row, of the given parameters."""
-    types = [f"{name} {'double' if values.ndim == 1 else 'array<double>'}" for name, values in parameters.items()]
+    types = [
+        f"{name} {'double' if values.ndim == 1 else 'array<double>'}"
+        for name, values in parameters.items()
+    ]
     rows = zip(matrix.positions, matrix.genes, *(values.tolist() for values in parameters.values()))
-    return local_table(matrix.rows.sparkSession, rows, ", ".join(["pos bigint, gene_id string", *types]))
+    return local_table(
+        matrix.rows.sparkSession, rows, ", ".join(["pos bigint, gene_id string", *types])
+    )

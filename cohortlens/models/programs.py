@@ -21,11 +21,13 @@ _START_SPREAD = 0.5
 
 
 def _non_negative_fit(gram: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    """For each row b of ``targets``, the w >= 0 that minimizes w G w - 2 b w, by coordinate descent."""
+    """Coordinate descent to the w >= 0 with the least w G w - 2 b w, for each target row b."""
     weights = np.maximum(np.linalg.pinv(gram, 1e-12, hermitian=True) @ targets.T, 0)
     for _ in range(_SWEEPS):
         for at in np.flatnonzero(np.diag(gram) > 0):
-            weights[at] = np.maximum(weights[at] + (targets[:, at] - gram[at] @ weights) / gram[at, at], 0)
+            weights[at] = np.maximum(
+                weights[at] + (targets[:, at] - gram[at] @ weights) / gram[at, at], 0
+            )
     return weights.T
 
 
@@ -40,7 +42,9 @@ def learn_programs(logs: DataFrame, width: int, k: int, seed: int) -> np.ndarray
     if len(strengths) == 0:
         return np.zeros((width, k))
     # Start at the corners of a simplex around the first direction, within the best subspace.
-    axes = np.linalg.qr(np.c_[np.ones(k), np.random.default_rng(seed).standard_normal((k, k - 1))]).Q
+    axes = np.linalg.qr(
+        np.c_[np.ones(k), np.random.default_rng(seed).standard_normal((k, k - 1))]
+    ).Q
     lean = directions[:, 1:] @ axes[:, 1 : len(strengths)].T
     programs = np.maximum(np.abs(directions[:, :1]) + _START_SPREAD * lean, 0)
 

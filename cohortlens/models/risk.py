@@ -50,14 +50,22 @@ def _damped(score: Column) -> Column:
     return or_zero(finite(F.asinh(score)))
 
 
-def _feature_values(matrix: Matrix, features: Collection[Feature], keep: Sequence[str]) -> DataFrame:
+def _feature_values(
+    matrix: Matrix, features: Collection[Feature], keep: Sequence[str]
+) -> DataFrame:
     """The unique ``keep`` columns and ``values``: each feature's damped score, with gaps as 0."""
 
     def weights(feature: Feature) -> Weights:
-        return [(at, feature.genes[gene]) for at, gene in enumerate(matrix.genes) if gene in feature.genes]
+        return [
+            (at, feature.genes[gene])
+            for at, gene in enumerate(matrix.genes)
+            if gene in feature.genes
+        ]
 
     rows = matrix.rows
-    scores = weighted_sum_arrays(rows, keep, cell_values(rows), list(map(weights, features)), "scores")
+    scores = weighted_sum_arrays(
+        rows, keep, cell_values(rows), list(map(weights, features)), "scores"
+    )
     return scores.select(*keep, F.transform("scores", _damped).alias("values"))
 
 
@@ -77,7 +85,9 @@ class RiskModel:
         """The risk from an array of the features' damped scores."""
         slopes = [feature.coefficient / feature.deviation for feature in self.features]
         offset = self.intercept - sum(s * feature.mean for s, feature in zip(slopes, self.features))
-        log_odds = offset + array_sum(F.zip_with(values, doubles(slopes), lambda x, slope: x * slope))
+        log_odds = offset + array_sum(
+            F.zip_with(values, doubles(slopes), lambda x, slope: x * slope)
+        )
         return 1 / (1 + F.exp(-log_odds))
 
     def save(self, output: Output) -> None:
@@ -93,11 +103,14 @@ class RiskModel:
 
 
 def patient_folds(rows: DataFrame, n_folds: int, seed: int) -> Column:
-    """A fold for each row that depends only on its patient; the folds have equally many patients."""
+    """A row's fold, from its patient alone. The folds get nearly equal numbers of patients."""
     lot = F.pmod(F.xxhash64(F.lit(seed), "patient_id"), F.lit(_LOTS)).cast("int")
     sizes = dict(rows.select("patient_id").distinct().groupBy(lot).count().collect())
     *patients_before, total = accumulate((sizes.get(at, 0) for at in range(_LOTS)), initial=0)
-    return F.get(constant([before * n_folds // max(total, 1) for before in patients_before], "array<int>"), lot)
+    return F.get(
+        constant([before * n_folds // max(total, 1) for before in patients_before], "array<int>"),
+        lot,
+    )
 
 
 def _choose_features(matrix: Matrix, index: ClusterIndex, n_models: int) -> list[list[Feature]]:
@@ -117,7 +130,9 @@ def _choose_features(matrix: Matrix, index: ClusterIndex, n_models: int) -> list
     )
     # Clusters with the same measured genes are equally strong, and only one of them is of use.
     strength = F.expr("round(abs(xy - x * y) / deviation, 9)").alias("strength")
-    twins = training.groupBy("model", strength).agg(F.min(F.struct("cluster_id", "x", "deviation")).alias("first"))
+    twins = training.groupBy("model", strength).agg(
+        F.min(F.struct("cluster_id", "x", "deviation")).alias("first")
+    )
     candidates = twins.select("model", "strength", "first.*")
     best = head_per_group(candidates, ["model"], MAX_FEATURES, [F.desc("strength")], "rank")
     chosen = sorted(best.select("model", "cluster_id", "x", "deviation").collect())
@@ -130,13 +145,19 @@ def _choose_features(matrix: Matrix, index: ClusterIndex, n_models: int) -> list
 
 
 def _train(matrix: Matrix, index: ClusterIndex, n_models: int) -> tuple[list[RiskModel], DataFrame]:
-    """Fit model m to the rows whose ``fold`` is not m, and give each row its model's ``probability``."""
+    """Fit model m to the rows outside ``fold`` m, and give those inside it a ``probability``."""
     choices = _choose_features(matrix, index, n_models)
     pool = {feature.cluster_id: feature for features in choices for feature in features}
-    places = [[list(pool).index(feature.cluster_id) for feature in features] for features in choices]
-    scales = [np.array([(f.mean, f.deviation) for f in features]).reshape(-1, 2).T for features in choices]
+    places = [
+        [list(pool).index(feature.cluster_id) for feature in features] for features in choices
+    ]
+    scales = [
+        np.array([(f.mean, f.deviation) for f in features]).reshape(-1, 2).T for features in choices
+    ]
     labelled = matrix.with_rows(matrix.rows.withColumn("label", (F.col("arm") == CASE).cast("int")))
-    rows = checkpoint(_feature_values(labelled, pool.values(), ["row_id", "patient_id", "label", "fold"]))
+    rows = checkpoint(
+        _feature_values(labelled, pool.values(), ["row_id", "patient_id", "label", "fold"])
+    )
 
     def design(label: np.ndarray, fold: np.ndarray, values: np.ndarray) -> list[tuple]:
         return [
@@ -144,9 +165,13 @@ def _train(matrix: Matrix, index: ClusterIndex, n_models: int) -> tuple[list[Ris
             for model, (at, (means, deviations)) in enumerate(zip(places, scales))
         ]
 
-    fits = fit_logistic(rows.select("label", "fold", "values"), design, list(map(len, choices)), PENALTY)
+    fits = fit_logistic(
+        rows.select("label", "fold", "values"), design, list(map(len, choices)), PENALTY
+    )
     models = [
-        RiskModel(intercept, tuple(f._replace(coefficient=c) for f, c in zip(features, coefficients)))
+        RiskModel(
+            intercept, tuple(f._replace(coefficient=c) for f, c in zip(features, coefficients))
+        )
         for features, (intercept, *coefficients) in zip(choices, map(np.ndarray.tolist, fits))
     ]
 
@@ -154,7 +179,10 @@ def _train(matrix: Matrix, index: ClusterIndex, n_models: int) -> tuple[list[Ris
         values = F.transform(constant(places[model], "array<int>"), lambda at: F.get("values", at))
         return F.when(F.col("fold") == model, models[model].risk_from(values))
 
-    return models, rows.withColumn("probability", F.coalesce(*map(own_risk, range(n_models)))).drop("values")
+    return (
+        models,
+        rows.withColumn("probability", F.coalesce(*map(own_risk, range(n_models)))).drop("values"),
+    )
 
 
 def train_risk_model(arms: Matrix, index: ClusterIndex) -> RiskModel:

@@ -28,9 +28,16 @@ def _seed_pool(rows: DataFrame, seed: int) -> np.ndarray:
     digest = F.xxhash64(F.lit(seed), "profile")
     uniform = (F.pmod("digest", F.lit(2**52)) + 1) / (2**52 + 1)
     weight = F.aggregate("profile", F.lit(1e-9), lambda total, value: total + value * value)
-    distinct = rows.groupBy(digest.alias("digest")).agg(F.min("row_id").alias("row_id"), F.max(weight).alias("weight"))
-    drawn = [row.row_id for row in head_rows(distinct, SEED_POOL, [-F.log(uniform) / F.col("weight")]).collect()]
-    return np.array([row.profile for row in sorted(rows.where(F.col("row_id").isin(drawn)).collect())])
+    distinct = rows.groupBy(digest.alias("digest")).agg(
+        F.min("row_id").alias("row_id"), F.max(weight).alias("weight")
+    )
+    drawn = [
+        row.row_id
+        for row in head_rows(distinct, SEED_POOL, [-F.log(uniform) / F.col("weight")]).collect()
+    ]
+    return np.array(
+        [row.profile for row in sorted(rows.where(F.col("row_id").isin(drawn)).collect())]
+    )
 
 
 def _spread_out(pool: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
@@ -72,12 +79,16 @@ def find_subtypes(profiles: LogProfiles, k: int, seed: int) -> tuple[DataFrame,
     Subtypes are numbered by their lowest row id. There are fewer than ``k`` only if there are
     fewer distinct profiles.
     """
-    rows = checkpoint(profiles.rows.select("row_id", map_rows(profiles.scale.centred, "logs").alias("profile")))
+    rows = checkpoint(
+        profiles.rows.select("row_id", map_rows(profiles.scale.centred, "logs").alias("profile"))
+    )
     pool = np.unique(_seed_pool(rows, seed), axis=0)
     k, random = min(k, len(pool)), np.random.default_rng(seed)
     if k == 0:
         return rows.selectExpr("row_id", "0 AS subtype", "0D AS distance_sq"), pool
-    centres = _best_centres(rows.select("profile"), np.array([_spread_out(pool, k, random) for _ in range(STARTS)]))
+    centres = _best_centres(
+        rows.select("profile"), np.array([_spread_out(pool, k, random) for _ in range(STARTS)])
+    )
 
     def group_sums(batch: np.ndarray) -> tuple:
         members = np.eye(k)[_distances(batch, centres).argmin(axis=1)].T
@@ -91,8 +102,15 @@ def find_subtypes(profiles: LogProfiles, k: int, seed: int) -> tuple[DataFrame,
         return np.c_[group, np.square(batch - means[group]).sum(axis=1)]
 
     group, distance = F.col("placed")[0].cast("int"), F.col("placed")[1]
-    lowest_ids = {str(g): F.min(F.when(group == g, F.col("row_id"))) for g in np.flatnonzero(sizes).tolist()}
-    placed, lowest = measure(checkpoint, rows.select("row_id", map_rows(place, "profile").alias("placed")), **lowest_ids)
+    lowest_ids = {
+        str(g): F.min(F.when(group == g, F.col("row_id"))) for g in np.flatnonzero(sizes).tolist()
+    }
+    placed, lowest = measure(
+        checkpoint, rows.select("row_id", map_rows(place, "profile").alias("placed")), **lowest_ids
+    )
     order = [int(g) for g in sorted(lowest, key=lowest.get)]
     subtype = (F.array_position(constant(order, "array<int>"), group) - 1).cast("int")
-    return placed.select("row_id", subtype.alias("subtype"), distance.alias("distance_sq")), means[order]
+    return (
+        placed.select("row_id", subtype.alias("subtype"), distance.alias("distance_sq")),
+        means[order],
+    )

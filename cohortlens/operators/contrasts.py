@@ -82,7 +82,9 @@ def long_moments(scores: DataFrame, label: str = "arm") -> DataFrame:
     """``n``, ``total`` and ``total_sq`` in one row per cluster and value of ``label``."""
     score = F.col("score")
     return scores.groupBy("cluster_id", label).agg(
-        F.count(score).alias("n"), F.sum(score).alias("total"), F.sum(score * score).alias("total_sq")
+        F.count(score).alias("n"),
+        F.sum(score).alias("total"),
+        F.sum(score * score).alias("total_sq"),
     )
 
 

@@ -92,7 +92,9 @@ def _merge_neighbours(
     yield _moments_batch([part.as_py() for part in key[:3]], _merged(batches))
 
 
-def correlation_strips(rows: DataFrame, values: Column, width: int, label: Column | None = None) -> DataFrame:
+def correlation_strips(
+    rows: DataFrame, values: Column, width: int, label: Column | None = None
+) -> DataFrame:
     """The upper triangle of the correlation matrix, separately for each of a few ``label`` values.
 
     Each result row is a strip: ``label``, a gene ``column``, the index ``left`` of its first
@@ -101,9 +103,13 @@ def correlation_strips(rows: DataFrame, values: Column, width: int, label: Colum
     """
     size = TILE_WIDTH
     corners = list(combinations_with_replacement(range(0, width, size), 2))
-    tiles = constant([{"top": t, "left": l} for t, l in corners], "array<struct<top int, left int>>")
+    tiles = constant(
+        [{"top": t, "left": l} for t, l in corners], "array<struct<top int, left int>>"
+    )
     top, left = F.col("top"), F.col("left")
-    labelled = rows.select("row_id", F.lit("" if label is None else label).alias("label"), values.alias("values"))
+    labelled = rows.select(
+        "row_id", F.lit("" if label is None else label).alias("label"), values.alias("values")
+    )
     sides = labelled.select("*", F.inline(tiles)).select(
         "row_id",
         *_TILE_KEY,
@@ -113,10 +119,14 @@ def correlation_strips(rows: DataFrame, values: Column, width: int, label: Colum
     if len(corners) > 1:
         sides = sides.repartitionByRange(top, left, "row_id").sortWithinPartitions(top, left)
 
-    def finish(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def finish(
+        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
         name, first, first_partner = (part.as_py() for part in key)
         columns = np.arange(first, min(first + size, width), dtype=np.int32)
-        n, mean_a, mean_b, scatter_a, scatter_b, joint = _merged(batches).reshape(6, len(columns), -1)
+        n, mean_a, mean_b, scatter_a, scatter_b, joint = _merged(batches).reshape(
+            6, len(columns), -1
+        )
         defined = (n >= 3) & (columns[:, None] < first_partner + np.arange(n.shape[1]))
         for scatter, mean in ((scatter_a, mean_a), (scatter_b, mean_b)):
             defined &= scatter > _ROUNDING * n * (1 + mean**2)
@@ -138,7 +148,8 @@ def correlation_strips(rows: DataFrame, values: Column, width: int, label: Colum
         .applyInArrow(_merge_neighbours, _MOMENTS_SCHEMA)
         .groupBy(*_TILE_KEY)
         .applyInArrow(
-            finish, "label string, column int, left int, n_rows array<bigint>, correlations array<double>"
+            finish,
+            "label string, column int, left int, n_rows array<bigint>, correlations array<double>",
         )
     )
 

@@ -26,6 +26,8 @@ def ranked_members(matrix: Matrix, catalog: DataFrame) -> tuple[DataFrame, int]:
     """
     order = rank_order(tie_break="gene_id")
     ranking = head_rows(gene_statistics(matrix), matrix.width, order, position="rank").collect()
-    ranks = local_table(catalog.sparkSession, ranking, "rank bigint, gene_id string, t_score double")
+    ranks = local_table(
+        catalog.sparkSession, ranking, "rank bigint, gene_id string, t_score double"
+    )
     members = explode_members(catalog).join(F.broadcast(ranks), "gene_id")
     return members.select("cluster_id", "rank", "t_score").distinct(), len(ranking)

@@ -78,7 +78,9 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node, and each of its lesser neighbours, to the least of those neighbours."""
     least = Lookup(edges.groupBy("src").agg(F.min("dst").alias("least")))
     moved = F.when(F.col("dst") == F.col("least"), F.col("src")).otherwise(F.col("dst"))
-    return least.join(edges, ["src"], ["dst"]).select(moved.alias("src"), F.col("least").alias("dst"))
+    return least.join(edges, ["src"], ["dst"]).select(
+        moved.alias("src"), F.col("least").alias("dst")
+    )
 
 
 def label_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -86,7 +88,9 @@ def label_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     components = connected_components(edges)
     sizes = Lookup(components.groupBy("component").agg(F.count("*").alias("component_size")))
     labelled = nodes.join(sizes.join(components, ["component"], ["node"]), "node", "left")
-    return labelled.withColumn("component", F.coalesce("component", "node")).fillna(1, "component_size")
+    return labelled.withColumn("component", F.coalesce("component", "node")).fillna(
+        1, "component_size"
+    )
 
 
 def diffuse(edges: DataFrame, start: DataFrame, steps: int, restart: float) -> DataFrame:
@@ -122,7 +126,11 @@ def diffuse(edges: DataFrame, start: DataFrame, steps: int, restart: float) -> D
         state = (
             passed.unionByName(restarts, allowMissingColumns=True)
             .groupBy("node")
-            .agg(F.max("strength").alias("strength"), F.max("shards").alias("shards"), F.sum("heat").alias("heat"))
+            .agg(
+                F.max("strength").alias("strength"),
+                F.max("shards").alias("shards"),
+                F.sum("heat").alias("heat"),
+            )
         )
         if step % DIFFUSION_STEPS_PER_CHECKPOINT == 0 and step < steps:
             state = checkpoint(state)

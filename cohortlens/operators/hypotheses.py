@@ -7,7 +7,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlens.functions.cells import finite, or_zero
+from cohortlens.functions.cells import finite
 from cohortlens.functions.codes import ARMS, CASE, CONTROL
 from cohortlens.functions.distributions import student_two_sided
 from cohortlens.functions.moments import ROUNDING_NOISE, Moments, combine, denoise
@@ -23,7 +23,9 @@ def welch_test(scores: DataFrame) -> DataFrame:
     share = F.try_divide(v_case, v_case + v_control)
     welch_t = F.try_divide(case.mean - control.mean, F.sqrt(v_case + v_control))
     dof = 1 / (F.try_divide(share**2, case.n - 1) + F.try_divide((1 - share) ** 2, control.n - 1))
-    tested = arm_stats(scores).select("cluster_id", finite(welch_t).alias("welch_t"), finite(dof).alias("dof"))
+    tested = arm_stats(scores).select(
+        "cluster_id", finite(welch_t).alias("welch_t"), finite(dof).alias("dof")
+    )
     return tested.dropna().withColumn("p_value", student_two_sided(F.col("welch_t"), F.col("dof")))
 
 
@@ -49,7 +51,9 @@ def one_way_anova(scores: DataFrame, label: str, groups: Sequence[str]) -> DataF
     n, k, between, within = map(F.col, ("n", "n_cohorts", "between", "within"))
     f_score = F.try_divide(F.try_divide(between, k - 1), F.try_divide(within, n - k))
     eta_squared = F.try_divide(between, between + within)
-    return sums.select("cluster_id", n, k, f_score.alias("f_score"), eta_squared.alias("eta_squared"))
+    return sums.select(
+        "cluster_id", n, k, f_score.alias("f_score"), eta_squared.alias("eta_squared")
+    )
 
 
 def rank_sum_test(scores: DataFrame) -> DataFrame:
@@ -66,13 +70,17 @@ def rank_sum_test(scores: DataFrame) -> DataFrame:
         return (so_far - n_control).cast("double")
 
     def totals(frame: DataFrame, *by: str) -> DataFrame:
-        return frame.groupBy(*by).agg(*(F.sum(c).alias(c) for c in ("n_case", "n_control", "u_stat", "ties")))
+        return frame.groupBy(*by).agg(
+            *(F.sum(c).alias(c) for c in ("n_case", "n_control", "u_stat", "ties"))
+        )
 
     tied = scores.groupBy("cluster_id", F.round("score", RANK_DECIMALS).alias("level")).agg(
         F.count(in_arm(CASE)).alias("n_case"), F.count(in_arm(CONTROL)).alias("n_control")
     )
     won_within = n_case * (controls_below("cluster_id", SLICE, order="level") + n_control / 2)
-    within = sliced(tied, ["cluster_id", "level"]).withColumns({"u_stat": won_within, "ties": n**3 - n})
+    within = sliced(tied, ["cluster_id", "level"]).withColumns(
+        {"u_stat": won_within, "ties": n**3 - n}
+    )
     won_across = n_case * controls_below("cluster_id", order=SLICE)
     slices = totals(within, "cluster_id", SLICE).withColumn("u_stat", F.col("u_stat") + won_across)
 
@@ -89,10 +97,10 @@ def rank_sum_test(scores: DataFrame) -> DataFrame:
 
 
 def within_batch_effects(scores: DataFrame) -> DataFrame:
-    """The least-squares ``effect`` of being a case, with a constant per batch, and its ``std_error``.
+    """The ``effect`` of being a case and its ``std_error``, fitting a constant per batch.
 
-    No design matrix is formed: that coefficient is the mean of the batches' own differences, each
-    weighted by ``n_case * n_control / n``. Clusters need one batch with both arms.
+    No design matrix is formed: the least-squares coefficient is the mean of the batches' own
+    differences, weighted by ``n_case * n_control / n``. Clusters need one batch with both arms.
     """
     case, control = map(Moments.read, ARMS)
     weight, gap = case.n / (case.n + control.n) * control.n, case.mean - control.mean

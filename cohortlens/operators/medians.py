@@ -41,7 +41,9 @@ def column_medians(values: DataFrame) -> dict[int, float]:
 
     while searches:
         state = [searches[c]._asdict() if c in searches else None for c in range(max(searches) + 1)]
-        schema = "array<struct<low double, high double, size long, lower_rank long, upper_rank long>>"
+        schema = (
+            "array<struct<low double, high double, size long, lower_rank long, upper_rank long>>"
+        )
         search = F.get(constant(state, schema), "column")
         by_range = F.floor((value - search.low) / (search.high - search.low) * BUCKETS)
         bucket = F.when(search["size"] <= BUCKETS, value).otherwise(by_range)

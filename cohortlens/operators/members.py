@@ -43,7 +43,9 @@ def pooled_members(catalog: DataFrame) -> DataFrame:
     counted = explode_members(catalog).groupBy("cluster_id", "gene_id").agg(
         F.count("*").cast("int").alias("times"), F.count_if(F.col("position") == 1).alias("n_rows")
     )
-    runs = F.sort_array(F.collect_list(F.when(F.col("gene_id") != "", F.struct("gene_id", "times"))))
+    runs = F.sort_array(
+        F.collect_list(F.when(F.col("gene_id") != "", F.struct("gene_id", "times")))
+    )
     genes = F.flatten(F.transform(runs, lambda run: F.array_repeat(run.gene_id, run.times)))
     return counted.groupBy("cluster_id").agg(
         F.sum("n_rows").alias("n_rows"), F.array_join(genes, MEMBER_SEPARATOR).alias("members")

@@ -46,7 +46,9 @@ def correlated_samples(
         planes = (random.standard_normal((directions.shape[1], bits)) for _ in range(n_bands))
         return np.column_stack([(directions @ plane > 0) @ place_values for plane in planes])
 
-    hashed = samples.select("row_id", "patient_id", map_rows(band_codes, "direction").alias("codes"))
+    hashed = samples.select(
+        "row_id", "patient_id", map_rows(band_codes, "direction").alias("codes")
+    )
     entries = melt(hashed, "codes", ["row_id", "patient_id"]).select(
         F.xxhash64("column", "value").alias("bucket"), "row_id", "patient_id"
     )
@@ -76,10 +78,16 @@ def _candidates(entries: DataFrame) -> DataFrame:
     mixed = Lookup(buckets.where(F.col("n_patients") > 1).drop("n_patients"))
     rows = mixed.join(entries, ["bucket"], spread_by=["row_id"])
     others = rows.where(F.xxhash64("patient_id") != F.col("main_patient")).select(
-        "bucket", "size", F.col("row_id").alias("other_row"), F.col("patient_id").alias("other_patient")
+        "bucket",
+        "size",
+        F.col("row_id").alias("other_row"),
+        F.col("patient_id").alias("other_patient"),
     )
     return (
         join_sized_groups(rows, others, ["bucket"], size="size", spread_by="row_id")
         .where(F.col("patient_id") != F.col("other_patient"))
-        .select(F.least("row_id", "other_row").alias("row_a"), F.greatest("row_id", "other_row").alias("row_b"))
+        .select(
+            F.least("row_id", "other_row").alias("row_a"),
+            F.greatest("row_id", "other_row").alias("row_b"),
+        )
     )

@@ -48,7 +48,9 @@ def log_shares(matrix: Matrix) -> Column:
         total = array_sum(F.transform(numbers, lambda value: F.greatest(value, F.lit(0.0))))
         return bind(
             total,
-            lambda depth: F.transform(numbers, lambda x: log_value(F.try_divide(DEPTH_SCALE * x, depth))),
+            lambda depth: F.transform(
+                numbers, lambda x: log_value(F.try_divide(DEPTH_SCALE * x, depth))
+            ),
         )
 
     return bind(matrix.numbers(), shares)
@@ -60,7 +62,9 @@ def standardize_columns(rows: DataFrame, array: str) -> DataFrame:
     moments = Moments.of(F.col("value"))
     summary = melt(stored, array).groupBy("column").agg(moments.mean, moments.std)
     scales = constant([row[1:] for row in sorted(summary.collect())], "array<array<double>>")
-    z_scores = F.zip_with(array, scales, lambda value, scale: F.try_divide(value - scale[0], scale[1]))
+    z_scores = F.zip_with(
+        array, scales, lambda value, scale: F.try_divide(value - scale[0], scale[1])
+    )
     return stored.withColumn(array, z_scores)
 
 

@@ -25,7 +25,9 @@ class Overlaps:
 
     def links(self) -> DataFrame:
         """As few ``src``, ``dst`` edges as connect the same clusters as all overlaps do."""
-        copies = self.clusters.select(F.col("cluster_id").alias("src"), F.col("set_id").alias("dst"))
+        copies = self.clusters.select(
+            F.col("cluster_id").alias("src"), F.col("set_id").alias("dst")
+        )
         return copies.union(self.pairs.select("set_a", "set_b"))
 
     def cluster_pairs(self) -> DataFrame:
@@ -37,12 +39,17 @@ class Overlaps:
         for side, varying in (("a", "set_b"), ("b", "a")):
             keyed = pairs.withColumn("set_id", F.col(f"set_{side}"))
             expanded = copies.join(keyed, ["set_id"], [varying], how="left")
-            pairs = expanded.withColumn(side, F.coalesce("cluster_id", "set_id")).drop("set_id", "cluster_id")
+            pairs = expanded.withColumn(side, F.coalesce("cluster_id", "set_id")).drop(
+                "set_id", "cluster_id"
+            )
             if side == "a":
                 # The second expansion is the large one; spread its input over the tasks.
                 pairs = pairs.repartition("a")
         return pairs.where((F.col("set_a") != F.col("set_b")) | (F.col("a") < F.col("b"))).select(
-            F.least("a", "b").alias("cluster_a"), F.greatest("a", "b").alias("cluster_b"), "n_shared", "jaccard"
+            F.least("a", "b").alias("cluster_a"),
+            F.greatest("a", "b").alias("cluster_b"),
+            "n_shared",
+            "jaccard",
         )
 
 
@@ -51,7 +58,9 @@ def find_overlaps(gene_sets: DataFrame) -> Overlaps:
     members = stage(gene_sets)
     clusters = stage(_name_equal_sets(members))
     distinct_sets = clusters.where(F.col("cluster_id") == F.col("set_id"))
-    genes = _order_by_rarity(members.join(distinct_sets, "cluster_id").select("set_id", "size", "gene_id"))
+    genes = _order_by_rarity(
+        members.join(distinct_sets, "cluster_id").select("set_id", "size", "gene_id")
+    )
     return Overlaps(clusters, _verify(_candidates(genes), genes))
 
 
@@ -62,8 +71,12 @@ def _name_equal_sets(members: DataFrame) -> DataFrame:
     signed = members.groupBy("cluster_id").agg(
         F.count("*").alias("size"), *(value.alias(name) for name, value in hashes.items())
     )
-    names = signed.groupBy(*signature).agg(F.min("cluster_id").alias("set_id"), F.count("*").alias("n_copies"))
-    named = Lookup(names.where(F.col("n_copies") > 1)).join(signed, signature, ["cluster_id"], how="left")
+    names = signed.groupBy(*signature).agg(
+        F.min("cluster_id").alias("set_id"), F.count("*").alias("n_copies")
+    )
+    named = Lookup(names.where(F.col("n_copies") > 1)).join(
+        signed, signature, ["cluster_id"], how="left"
+    )
     set_id = F.coalesce("set_id", "cluster_id").alias("set_id")
     return named.select("cluster_id", set_id, "size", "n_copies").fillna(1, "n_copies")
 

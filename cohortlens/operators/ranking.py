@@ -1,4 +1,4 @@
-"""Ordering clusters by their signed t: most raised first, most lowered last, undefined at the end."""
+"""Ordering clusters by their signed t: from most raised to most lowered, then the undefined."""
 
 from collections.abc import Sequence
 

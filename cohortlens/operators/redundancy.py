@@ -35,11 +35,15 @@ def _keep_uncovered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _decide_wave(undecided: DataFrame) -> DataFrame:
-    """Add ``holder``: the best newly kept cluster with half of a cluster's genes, if there is one."""
+    """Add ``holder``: the best newly kept cluster with half of a cluster's genes, if any."""
     wave = head_rows(undecided, WAVE_SIZE, ["rank"]).coalesce(1).sortWithinPartitions("rank")
     kept = wave.mapInArrow(_keep_uncovered, wave.schema)
-    held = kept.select(F.struct("rank", "cluster_id").alias("holder"), F.explode("genes").alias("gene"))
-    genes = undecided.select("rank", F.size("genes").alias("size"), F.explode("genes").alias("gene"))
+    held = kept.select(
+        F.struct("rank", "cluster_id").alias("holder"), F.explode("genes").alias("gene")
+    )
+    genes = undecided.select(
+        "rank", F.size("genes").alias("size"), F.explode("genes").alias("gene")
+    )
     holders = (
         Lookup(held)
         .join(genes, ["gene"], spread_by=["rank"])

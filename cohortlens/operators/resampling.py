@@ -34,7 +34,9 @@ def _cluster_group(n_clusters: int) -> Column:
     return F.pmod(F.xxhash64("cluster_id"), F.lit(n_groups))
 
 
-def cases_in_block(block: int, block_size: int, n_subjects: int, n_cases: int, trials: int, seed: int) -> np.ndarray:
+def cases_in_block(
+    block: int, block_size: int, n_subjects: int, n_cases: int, trials: int, seed: int
+) -> np.ndarray:
     """How many of the case labels fall on a block of consecutive subjects, in each trial.
 
     The labels are split between the halves of ever smaller ranges of blocks. Every block makes
@@ -44,7 +46,10 @@ def cases_in_block(block: int, block_size: int, n_subjects: int, n_cases: int, t
     first, end, cases = 0, math.ceil(n_subjects / block_size), np.full(trials, n_cases)
     while end - first > 1:
         middle, random = (first + end) // 2, np.random.default_rng([seed, first, end])
-        size, drawn = min(end * block_size, n_subjects) - first * block_size, (middle - first) * block_size
+        size, drawn = (
+            min(end * block_size, n_subjects) - first * block_size,
+            (middle - first) * block_size,
+        )
         if size < _MAX_URN:
             lower = random.hypergeometric(cases, size - cases, drawn)
         else:
@@ -52,7 +57,9 @@ def cases_in_block(block: int, block_size: int, n_subjects: int, n_cases: int, t
             spread = np.sqrt(share * (1 - share) * drawn * (1 - drawn / size))
             lower = np.rint(random.normal(share * drawn, spread)).astype(np.int64)
             lower = lower.clip(np.maximum(cases - (size - drawn), 0), np.minimum(cases, drawn))
-        first, end, cases = (first, middle, lower) if block < middle else (middle, end, cases - lower)
+        first, end, cases = (
+            (first, middle, lower) if block < middle else (middle, end, cases - lower)
+        )
     return cases
 
 
@@ -99,8 +106,13 @@ def permuted_t_scores(scores: DataFrame, subjects: DataFrame, trials: int, seed:
             (F.col("score") - F.col("mean")).alias("centred"),
         )
         .groupBy("block", "group")
-        .applyInPandas(case_sums, "cluster_id string, k array<double>, total array<double>, squares array<double>")
-        .select("cluster_id", F.posexplode(F.arrays_zip("k", "total", "squares")).alias("trial", "sums"))
+        .applyInPandas(
+            case_sums,
+            "cluster_id string, k array<double>, total array<double>, squares array<double>",
+        )
+        .select(
+            "cluster_id", F.posexplode(F.arrays_zip("k", "total", "squares")).alias("trial", "sums")
+        )
         .groupBy("cluster_id", "trial")
         .agg(*(F.sum(f"sums.{name}").alias(name) for name in ("k", "total", "squares")))
     )
@@ -109,10 +121,14 @@ def permuted_t_scores(scores: DataFrame, subjects: DataFrame, trials: int, seed:
 
     def arm(n: Column, total: Column, squares: Column) -> Moments:
         mean = F.try_divide(total, n)
-        return Moments(n, mean, F.try_divide(denoise(squares - total * mean, whole.scatter * 1e-14), n))
+        return Moments(
+            n, mean, F.try_divide(denoise(squares - total * mean, whole.scatter * 1e-14), n)
+        )
 
     # The scores are centred, so the controls' total is the negative of the cases'.
-    permuted_t = t_statistic(arm(k, total, squares), arm(whole.n - k, -total, whole.scatter - squares))
+    permuted_t = t_statistic(
+        arm(k, total, squares), arm(whole.n - k, -total, whole.scatter - squares)
+    )
     return observed.join(sums, ["cluster_id"]).select(
         "cluster_id", "t_score", "trial", permuted_t.alias("permuted_t")
     )
@@ -130,7 +146,10 @@ def permutation_test(scores: DataFrame, subjects: DataFrame, trials: int, seed:
     return (
         largest.join(permuted, ["trial"], ["cluster_id"])
         .groupBy("cluster_id", "t_score")
-        .agg(p_value(F.abs("permuted_t")).alias("p_value"), p_value(F.col("largest")).alias("p_family"))
+        .agg(
+            p_value(F.abs("permuted_t")).alias("p_value"),
+            p_value(F.col("largest")).alias("p_family"),
+        )
     )
 
 
@@ -143,14 +162,28 @@ def bootstrap_intervals(scores: DataFrame, trials: int, seed: int, level: float)
     """
     scores = stage(scores)
     summary = arm_stats(scores).where((F.col("n_case") >= 2) & (F.col("n_control") >= 2))
-    observed = Lookup(summary.select("cluster_id", "n_case", "n_control", "mean_case", "mean_control", "var_case", "var_control"))
+    observed = Lookup(
+        summary.select(
+            "cluster_id",
+            "n_case",
+            "n_control",
+            "mean_case",
+            "mean_control",
+            "var_case",
+            "var_control",
+        )
+    )
 
     def of_own_arm(name: str) -> Column:
-        return F.when(F.col("arm") == CASE, F.col(f"{name}_case")).otherwise(F.col(f"{name}_control"))
+        return F.when(F.col("arm") == CASE, F.col(f"{name}_case")).otherwise(
+            F.col(f"{name}_control")
+        )
 
     def shifts(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         ordered = rows.sort_values(["subject", "pull"])
-        pulls = {cluster: part.to_numpy() for cluster, part in ordered.groupby("cluster_id")["pull"]}
+        pulls = {
+            cluster: part.to_numpy() for cluster, part in ordered.groupby("cluster_id")["pull"]
+        }
         random = np.random.default_rng([seed, int(key[0]), int(key[1])])
         uniform = random.random((trials, max(map(len, pulls.values()))))
         result = []
@@ -163,7 +196,9 @@ def bootstrap_intervals(scores: DataFrame, trials: int, seed: int, level: float)
 
     is_case, subject = F.col("arm") == CASE, F.xxhash64(*SUBJECT)
     # What one draw of a score adds to the difference of means, beyond an average draw.
-    pull = (F.col("score") - of_own_arm("mean")) / of_own_arm("n") * F.when(is_case, 1).otherwise(-1)
+    pull = (
+        (F.col("score") - of_own_arm("mean")) / of_own_arm("n") * F.when(is_case, 1).otherwise(-1)
+    )
     ends = (
         observed.join(scores, ["cluster_id"], SUBJECT)
         .select(

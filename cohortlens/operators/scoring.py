@@ -85,12 +85,20 @@ class ClusterIndex:
         cluster_id = F.get(constant(list(self.clusters), "array<string>"), "index")
         return sums.select(cluster_id.alias("cluster_id"), *by, *terms)
 
-    def _sums_by_join(self, rows: DataFrame, by: Sequence[str], terms: Mapping[str, Term]) -> DataFrame:
+    def _sums_by_join(
+        self, rows: DataFrame, by: Sequence[str], terms: Mapping[str, Term]
+    ) -> DataFrame:
         salt = F.pmod(F.hash(*rows.columns), F.lit(SALTS_PER_COLUMN)).alias("salt")
         cells = melt(rows, cell_values(rows), [*by, salt])
         copies = self.weights.withColumn("salt", F.explode(indexes(SALTS_PER_COLUMN)))
-        totals = (F.expr(f"sum(weight * {term.of('value')})").alias(name) for name, term in terms.items())
-        return cells.join(copies.hint("merge"), ["column", "salt"]).groupBy("cluster_id", *by).agg(*totals)
+        totals = (
+            F.expr(f"sum(weight * {term.of('value')})").alias(name) for name, term in terms.items()
+        )
+        return (
+            cells.join(copies.hint("merge"), ["column", "salt"])
+            .groupBy("cluster_id", *by)
+            .agg(*totals)
+        )
 
 
 def cell_values(rows: DataFrame) -> Column:

@@ -3,7 +3,7 @@
 import math
 from collections import defaultdict
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions.arrays import constant
@@ -46,7 +46,8 @@ def t_without_each_batch(scores: DataFrame) -> DataFrame:
         *((MIN_SCATTER_LEFT * whole[arm].scatter).alias(f"floor_{arm}") for arm in ARMS),
     )
     case_is_lost, control_is_lost = (
-        (Moments.read(arm).n > 0) & (Moments.read(arm).scatter < F.col(f"floor_{arm}")) for arm in ARMS
+        (Moments.read(arm).n > 0) & (Moments.read(arm).scatter < F.col(f"floor_{arm}"))
+        for arm in ARMS
     )
     trials, found = measure(
         checkpoint,
@@ -56,37 +57,68 @@ def t_without_each_batch(scores: DataFrame) -> DataFrame:
     exact = trials.where(~F.col("redo")).drop("redo")
     if found["to_redo"] == 0:
         return exact
-    dominant = trials.where("redo").select("cluster_id", F.col("batch_id").alias("left_out"), "t_all")
-    others = Lookup(dominant).join(batches, ["cluster_id"], ["batch_id"]).where("batch_id != left_out")
-    redone = pool_moments(others, ["cluster_id", "left_out"], ARMS).join(dominant, ["cluster_id", "left_out"])
+    dominant = trials.where("redo").select(
+        "cluster_id", F.col("batch_id").alias("left_out"), "t_all"
+    )
+    others = (
+        Lookup(dominant).join(batches, ["cluster_id"], ["batch_id"]).where("batch_id != left_out")
+    )
+    redone = pool_moments(others, ["cluster_id", "left_out"], ARMS).join(
+        dominant, ["cluster_id", "left_out"]
+    )
     return exact.union(redone.select("cluster_id", "left_out", "t_all", t_score()))
 
 
 def _gene_shares(matrix: Matrix, index: ClusterIndex, listings: DataFrame) -> DataFrame:
-    """Per subject, cluster and measured ``gene_id``: ``arm``, ``score`` and the gene's ``share``."""
+    """Per subject, cluster and ``gene_id``: ``arm``, ``score`` and the gene's ``share``."""
     rows, columns_of = select_arms(matrix.rows), defaultdict(list)
     for column, gene in enumerate(matrix.genes):
         columns_of[gene].append((column, 1))
     if index.clusters is None:
-        totals = weighted_sums(rows, SUBJECT, cell_values(rows), list(columns_of.values()), {"total": Term.VALUE_OR_ZERO})
-        named = totals.withColumn("gene_id", F.get(constant(list(columns_of), "array<string>"), "index"))
+        totals = weighted_sums(
+            rows,
+            SUBJECT,
+            cell_values(rows),
+            list(columns_of.values()),
+            {"total": Term.VALUE_OR_ZERO},
+        )
+        named = totals.withColumn(
+            "gene_id", F.get(constant(list(columns_of), "array<string>"), "index")
+        )
         scores = score_sets(matrix.with_rows(rows), index, ARM_SUBJECT)
-        listed = Lookup(listings).join(scores, ["cluster_id"], SUBJECT).join(named, [*SUBJECT, "gene_id"], "left")
+        listed = (
+            Lookup(listings)
+            .join(scores, ["cluster_id"], SUBJECT)
+            .join(named, [*SUBJECT, "gene_id"], "left")
+        )
         return listed.withColumn("share", F.col("times") * F.col("total"))
 
     # With a subject's gene totals and scores side by side in one array, nothing has to be joined.
     gene_at = {gene: at for at, gene in enumerate(columns_of)}
     places = [
-        {"cluster_id": cluster_id, "gene_id": gene, "times": times, "score_at": at, "total_at": gene_at[gene]}
+        {
+            "cluster_id": cluster_id,
+            "gene_id": gene,
+            "times": times,
+            "score_at": at,
+            "total_at": gene_at[gene],
+        }
         for at, (cluster_id, weights) in enumerate(index.clusters.items(), start=len(gene_at))
         for gene, times in {matrix.genes[column]: weight for column, weight in weights}.items()
     ]
-    schema = "array<struct<cluster_id string, gene_id string, times double, score_at int, total_at int>>"
+    schema = (
+        "array<struct<cluster_id string, gene_id string, times double, score_at int, total_at int>>"
+    )
     sums = [*columns_of.values(), *index.clusters.values()]
     return (
         weighted_sum_arrays(rows, ARM_SUBJECT, cell_values(rows), sums, "sums")
         .select("arm", "sums", F.inline(constant(places, schema)))
-        .withColumns({"score": F.get("sums", "score_at"), "share": F.col("times") * F.get("sums", "total_at")})
+        .withColumns(
+            {
+                "score": F.get("sums", "score_at"),
+                "share": F.col("times") * F.get("sums", "total_at"),
+            }
+        )
     )
 
 
@@ -96,9 +128,15 @@ def t_without_each_gene(matrix: Matrix, index: ClusterIndex) -> DataFrame:
     A score without a gene is the score less the gene's share, so the work is linear in the size of
     a cluster rather than quadratic.
     """
-    listings = index.weights.select("cluster_id", matrix.gene_id(), F.col("weight").alias("times")).distinct()
+    listings = index.weights.select(
+        "cluster_id", matrix.gene_id(), F.col("weight").alias("times")
+    ).distinct()
     n_genes = F.count("*").over(Window.partitionBy("cluster_id"))
-    trials = listings.withColumn("n_genes", n_genes).where(F.col("n_genes") > 1).select("cluster_id", "gene_id")
+    trials = (
+        listings.withColumn("n_genes", n_genes)
+        .where(F.col("n_genes") > 1)
+        .select("cluster_id", "gene_id")
+    )
 
     def rest_of(arm: str) -> Moments:
         rest = Moments.of(in_arm(arm, F.col("score") - or_zero(F.col("share"))))

@@ -55,7 +55,9 @@ def line_problems(lines: DataFrame, header: str | None) -> DataFrame:
     facts = checkpoint(_line_facts(lines, header))
     is_header, line_id = F.col("is_header"), F.col("line_id")
     is_data = ~is_header & F.col("diagnosis").isNotNull()
-    copies = facts.groupBy("digest").agg(F.min("line_id").alias("first_copy"), F.count("*").alias("n"))
+    copies = facts.groupBy("digest").agg(
+        F.min("line_id").alias("first_copy"), F.count("*").alias("n")
+    )
     repeated_lines, repeated_patients = concurrently(
         lines.sparkSession,
         lambda: Lookup(copies.where(F.col("n") > 1).drop("n")),

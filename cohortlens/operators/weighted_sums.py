@@ -37,11 +37,17 @@ class Term(Enum):
         """The term for the SQL expression ``value``; null unless the element ``exists``."""
         if_number, if_missing = self.value
         is_missing = f"isnan(coalesce({value} * 0, double('NaN')))"
-        return f"if({is_missing}, if({exists}, {if_missing}, NULL), {if_number.format(value=value)})"
+        return (
+            f"if({is_missing}, if({exists}, {if_missing}, NULL), {if_number.format(value=value)})"
+        )
 
 
 def _sum_stripes(
-    rows: DataFrame, by: Sequence[str], values: Column, sums: Sequence[Weights], terms: Mapping[str, Term]
+    rows: DataFrame,
+    by: Sequence[str],
+    values: Column,
+    sums: Sequence[Weights],
+    terms: Mapping[str, Term],
 ) -> DataFrame:
     """Per group and stripe, an array for each term with the sums numbered from ``start`` on."""
     size = SUMS_PER_STRIPE
@@ -63,11 +69,20 @@ def _sum_stripes(
         F.expr(f"array({', '.join(total(term, offset) for offset in range(size))})").alias(name)
         for name, term in terms.items()
     )
-    return rows.select(*by, values.alias("_values")).select("*", step).groupBy(*by, "start").agg(*stripes)
+    return (
+        rows.select(*by, values.alias("_values"))
+        .select("*", step)
+        .groupBy(*by, "start")
+        .agg(*stripes)
+    )
 
 
 def weighted_sums(
-    rows: DataFrame, by: Sequence[str], values: Column, sums: Sequence[Weights], terms: Mapping[str, Term]
+    rows: DataFrame,
+    by: Sequence[str],
+    values: Column,
+    sums: Sequence[Weights],
+    terms: Mapping[str, Term],
 ) -> DataFrame:
     """A row per group and ``index`` into ``sums``, with that weighted sum of each term.
 

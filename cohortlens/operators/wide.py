@@ -23,7 +23,9 @@ def row_sum(wide: DataFrame, columns: Sequence[str]) -> DataFrame:
     return _with_square(wide.withColumn("score", array_sum(values)))
 
 
-def cluster_row_sums(wide: DataFrame, catalog: DataFrame, gene_columns: Mapping[str, str]) -> DataFrame:
+def cluster_row_sums(
+    wide: DataFrame, catalog: DataFrame, gene_columns: Mapping[str, str]
+) -> DataFrame:
     """``row_sum`` per ``row_id`` for each cluster whose non-empty members all have a column."""
     genes = list(gene_columns)
     members = explode_members(catalog).where(F.col("gene_id") != "")
@@ -31,11 +33,15 @@ def cluster_row_sums(wide: DataFrame, catalog: DataFrame, gene_columns: Mapping[
     header = local_table(wide.sparkSession, enumerate(genes), "column int, gene_id string")
     weights = column_weights(members, header).join(partly_covered, "cluster_id", "anti")
     cells = F.array(*gene_columns.values()).alias("cells")
-    sums = ClusterIndex(weights).sums(wide.select("row_id", cells), ["row_id"], {"score": Term.VALUE_OR_NAN})
+    sums = ClusterIndex(weights).sums(
+        wide.select("row_id", cells), ["row_id"], {"score": Term.VALUE_OR_NAN}
+    )
     return _with_square(sums.withColumn("score", nan_to_null("score")))
 
 
-def unpivot_genes(wide: DataFrame, keep: Sequence[str], gene_columns: Mapping[str, str]) -> DataFrame:
+def unpivot_genes(
+    wide: DataFrame, keep: Sequence[str], gene_columns: Mapping[str, str]
+) -> DataFrame:
     """Wide to long: ``keep``, ``gene_id`` and ``value``, which is null unless it is finite."""
     values = [F.col(column).alias(gene) for gene, column in gene_columns.items()]
     long = wide.unpivot(list(keep), values, "gene_id", "value")

@@ -69,8 +69,12 @@ def cluster_families(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_readings_to_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach every case or control reading, once, to each listing of its gene in the catalogue."""
     study = Study(spark, data_dir)
-    readings = select_cohort(study.spread_table("gene_readings", "reading_id"), ARM_CODES).dropna(subset="gene_id")
-    once = readings.select("reading_id", "patient_id", "diagnosis", "gene_id", "raw_value").distinct()
+    readings = select_cohort(
+        study.spread_table("gene_readings", "reading_id"), ARM_CODES
+    ).dropna(subset="gene_id")
+    once = readings.select(
+        "reading_id", "patient_id", "diagnosis", "gene_id", "raw_value"
+    ).distinct()
     values = clean_values(once).drop("raw_value", "is_missing")
     return join_members(values, explode_members(study.catalog))
 

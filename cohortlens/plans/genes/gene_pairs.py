@@ -5,7 +5,11 @@ from pyspark.sql import functions as F
 
 from cohortlens.operators import graphs
 from cohortlens.operators.cohorts import select_arms
-from cohortlens.operators.correlation import correlated_pairs, correlation_strips, summarize_within_clusters
+from cohortlens.operators.correlation import (
+    correlated_pairs,
+    correlation_strips,
+    summarize_within_clusters,
+)
 from cohortlens.operators.genes import gene_statistics
 from cohortlens.operators.members import MEMBER_SEPARATOR, explode_members
 from cohortlens.operators.scoring import column_weights
@@ -44,13 +48,17 @@ def coexpression_modules(
     """
     matrix = Study(spark, data_dir).matrix
     strips = correlation_strips(matrix.rows, matrix.log_values(), matrix.width)
-    links = correlated_pairs(strips, threshold, signed=True).selectExpr("column_a AS src", "column_b AS dst")
+    links = correlated_pairs(strips, threshold, signed=True).selectExpr(
+        "column_a AS src", "column_b AS dst"
+    )
     labelled = graphs.label_components(matrix.columns().withColumnRenamed("column", "node"), links)
     module_id, size = matrix.pos("component").alias("module_id"), F.col("component_size")
     modules = checkpoint(labelled.select("pos", "gene_id", module_id, size.alias("module_size")))
 
     members = F.array_join(F.sort_array(F.collect_set("gene_id")), MEMBER_SEPARATOR)
-    catalog = modules.where(F.col("module_size") > 1).groupBy("module_id").agg(members.alias("members"))
+    catalog = (
+        modules.where(F.col("module_size") > 1).groupBy("module_id").agg(members.alias("members"))
+    )
     Output.of_job(spark, output_dir, "coexpression_modules").write(
         catalog.select(
             F.col("module_id").cast("string").alias("cluster_id"),
@@ -65,7 +73,9 @@ def coexpression_modules(
 def endpoint_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credit each link's weight to both of its genes and total the credits per gene."""
     links = Study(spark, data_dir).table("gene_links")
-    return graphs.endpoint_totals(links, "src_gene", "dst_gene").withColumnRenamed("node", "gene_id")
+    return graphs.endpoint_totals(
+        links, "src_gene", "dst_gene"
+    ).withColumnRenamed("node", "gene_id")
 
 
 def propagate_gene_signal(
@@ -73,6 +83,8 @@ def propagate_gene_signal(
 ) -> DataFrame:
     """Spread the t of raised genes over the interaction network, reaching unmeasured genes too."""
     study = Study(spark, data_dir)
-    links = study.table("gene_links").toDF("src", "dst", "weight").where("src != dst AND weight > 0")
+    links = (
+        study.table("gene_links").toDF("src", "dst", "weight").where("src != dst AND weight > 0")
+    )
     raised = gene_statistics(study.matrix).where(F.col("t_score") > 0).toDF("node", "heat")
     return graphs.diffuse(links, raised, steps, restart).withColumnRenamed("node", "gene_id")

@@ -33,7 +33,9 @@ def gene_t_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def moderated_gene_t_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def moderated_gene_t_scores(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Test each gene's log values with its variance shrunk towards a prior learned from all genes.
 
     The prior's variance and degrees of freedom are reported in the table ``prior``.
@@ -46,7 +48,9 @@ def moderated_gene_t_scores(spark: SparkSession, data_dir: str, output_dir: str
     return tests.select(matrix.pos(), matrix.gene_id(), "shrunk_var", "moderated_t")
 
 
-def cluster_overrepresentation(spark: SparkSession, data_dir: str, top_percent: int = 10) -> DataFrame:
+def cluster_overrepresentation(
+    spark: SparkSession, data_dir: str, top_percent: int = 10
+) -> DataFrame:
     """Test which clusters hold more of the most raised genes than chance would give."""
     study = Study(spark, data_dir)
     members, universe = ranked_members(study.matrix, study.catalog)
@@ -87,5 +91,8 @@ def cluster_enrichment_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         walk.where((n_genes < universe) & (total > MIN_TOTAL_T))
         .groupBy("cluster_id", "n_genes")
-        .agg(F.greatest(F.max(after), F.lit(0.0)).alias("es_up"), F.least(F.min(before), F.lit(0.0)).alias("es_down"))
+        .agg(
+            F.greatest(F.max(after), F.lit(0.0)).alias("es_up"),
+            F.least(F.min(before), F.lit(0.0)).alias("es_down"),
+        )
     )

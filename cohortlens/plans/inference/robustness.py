@@ -22,7 +22,7 @@ from cohortlens.workspace import concurrently
 
 
 def missing_policy_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each cluster's t when missing cells count as 0, and when subjects who have them are dropped."""
+    """Each cluster's t with missing cells as 0, and without the subjects who have them."""
     study = Study(spark, data_dir)
     terms = {"score": Term.VALUE_OR_ZERO, "complete": Term.VALUE_OR_NAN}
     sums = study.index.sums(select_arms(study.matrix.rows), ARM_SUBJECT, terms)
@@ -47,8 +47,10 @@ def normalized_t_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return t_scores(mean_row_scores(z_scores, index, ["row_id", "arm"]))
 
 
-def clipped_t_scores(spark: SparkSession, data_dir: str, passes: int = 5, limit: float = 3.0) -> DataFrame:
-    """Each cluster's t after repeatedly removing scores beyond ``limit`` deviations of their arm."""
+def clipped_t_scores(
+    spark: SparkSession, data_dir: str, passes: int = 5, limit: float = 3.0
+) -> DataFrame:
+    """Each cluster's t after repeatedly removing the extreme scores of each arm."""
     scores = clip_scores(Study(spark, data_dir).arm_scores(), passes, limit)
     remaining = F.when(F.col("kept"), F.col("score"))
     return scores.groupBy("cluster_id").agg(
@@ -62,7 +64,9 @@ def leave_one_batch_out(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each cluster's t can move when any one lab batch is left out."""
     trials = t_without_each_batch(Study(spark, data_dir).arm_row_scores())
     return trials.groupBy("cluster_id", "t_all").agg(
-        F.count("t_score").alias("n_trials"), F.min("t_score").alias("t_min"), F.max("t_score").alias("t_max")
+        F.count("t_score").alias("n_trials"),
+        F.min("t_score").alias("t_min"),
+        F.max("t_score").alias("t_max"),
     )
 
 

@@ -60,5 +60,7 @@ def sparse_marker_genes(
         for at, weight in learn_signature(profiles, size).items()
     ]
     schema = "pos bigint, gene_id string, weight double, mean double, deviation double"
-    stored = Output.of_job(spark, output_dir, "sparse_marker_genes").write(local_table(spark, markers, schema))
+    stored = Output.of_job(spark, output_dir, "sparse_marker_genes").write(
+        local_table(spark, markers, schema)
+    )
     return stored.select("pos", "gene_id", "weight")

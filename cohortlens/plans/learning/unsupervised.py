@@ -46,10 +46,14 @@ def principal_components(
     matrix = Study(spark, data_dir).matrix
     profiles = LogProfiles.of(matrix)
     scale = profiles.scale
-    directions, strengths, total = leading_directions(profiles.rows.select("logs"), scale.centred, matrix.width, k)
+    directions, strengths, total = leading_directions(
+        profiles.rows.select("logs"), scale.centred, matrix.width, k
+    )
     model = per_gene_table(matrix, mean=scale.means, directions=directions)
     Output.of_job(spark, output_dir, "principal_components").write(model)
-    projected = profiles.rows.withColumn("logs", map_rows(lambda logs: scale.centred(logs) @ directions, "logs"))
+    projected = profiles.rows.withColumn(
+        "logs", map_rows(lambda logs: scale.centred(logs) @ directions, "logs")
+    )
     return melt(projected, "logs", ["row_id"], "coordinate").select(
         "row_id",
         (F.col("column") + 1).alias("component"),
@@ -69,8 +73,12 @@ def expression_programs(
     parsed = checkpoint(matrix.rows.select("row_id", matrix.log_values().alias("logs")))
     rows = with_any_value(parsed, "logs")
     programs = learn_programs(rows.select("logs"), matrix.width, k, seed)
-    genes = Output.of_job(spark, output_dir, "expression_programs").write(per_gene_table(matrix, weights=programs))
-    usage = rows.select(F.lit("row"), "row_id", map_rows(lambda logs: program_usage(logs, programs), "logs"))
+    genes = Output.of_job(spark, output_dir, "expression_programs").write(
+        per_gene_table(matrix, weights=programs)
+    )
+    usage = rows.select(
+        F.lit("row"), "row_id", map_rows(lambda logs: program_usage(logs, programs), "logs")
+    )
     sides = genes.selectExpr("'gene' AS side", "pos AS id", "weights").union(usage)
     return melt(sides, "weights", ["side", "id"], "weight").withColumnRenamed("column", "program")
 
@@ -88,12 +96,18 @@ def hidden_factor_adjustment(
     matrix = study.matrix.transform(select_arms)
     label = (F.col("arm") == CASE).cast("int").alias("label")
     parsed = matrix.rows.select("row_id", label, matrix.numbers().alias("cells"))
-    rows = with_any_value(checkpoint(parsed.withColumn("logs", F.transform("cells", log_value))), "logs")
+    rows = with_any_value(
+        checkpoint(parsed.withColumn("logs", F.transform("cells", log_value))), "logs"
+    )
     factors = HiddenFactors.fit(rows.select("label", "logs"), matrix.width, k)
-    Output.of_job(spark, output_dir, "hidden_factor_adjustment").write(per_gene_table(matrix, loadings=factors.loadings))
+    Output.of_job(spark, output_dir, "hidden_factor_adjustment").write(
+        per_gene_table(matrix, loadings=factors.loadings)
+    )
 
     columns = {f"factor_{at}": F.col("factors")[at] for at in range(len(factors.case_excess))}
-    described = rows.withColumn("factors", map_rows(factors.values, "label", "logs")).withColumns(columns)
+    described = rows.withColumn(
+        "factors", map_rows(factors.values, "label", "logs")
+    ).withColumns(columns)
     scores = score_sets(matrix.with_rows(described), study.index, ["row_id", "label", *columns])
     logs = scores.withColumn("score", finite(log_value(F.col("score")))).dropna(subset="score")
     return rank_by_t(adjusted_effects(logs, list(columns)))

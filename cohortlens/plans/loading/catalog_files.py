@@ -25,7 +25,9 @@ ENTRY_SCHEMA = StructType(
 
 
 def _load_entries(file: HeadedLines, output: Output) -> DataFrame:
-    described = {name: F.when(~F.col(name).isin(*NO_VALUE), F.col(name)) for name in CATALOG_FIELDS[1:]}
+    described = {
+        name: F.when(~F.col(name).isin(*NO_VALUE), F.col(name)) for name in CATALOG_FIELDS[1:]
+    }
     n_members = F.size(F.array_remove(member_list(F.col("members")), ""))
     entries = parse_catalog(file).withColumns(described).withColumn("n_members", n_members)
     stored, _ = concurrently(
@@ -36,13 +38,17 @@ def _load_entries(file: HeadedLines, output: Output) -> DataFrame:
     return stored
 
 
-def load_catalog_file(spark: SparkSession, catalog_path: str, output_dir: str | None = None) -> DataFrame:
-    """Load a quoted catalogue file into the table ``catalog``, and broken lines into ``quarantine``."""
+def load_catalog_file(
+    spark: SparkSession, catalog_path: str, output_dir: str | None = None
+) -> DataFrame:
+    """Load a catalogue file into the table ``catalog``, and broken lines into ``quarantine``."""
     output = Output.of_job(spark, output_dir, "load_catalog_file")
     return _load_entries(read_lines(spark, catalog_path, numbered=True), output)
 
 
-def load_cluster_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_cluster_catalog(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Load a study's raw catalogue into a table, as ``load_catalog_file`` does."""
     output = Output.of_job(spark, output_dir, "load_cluster_catalog")
     return _load_entries(Study(spark, data_dir).lines("cluster_lines"), output)
@@ -64,7 +70,9 @@ def archive_file(spark: SparkSession, path: str, target_uri: str) -> DataFrame:
     return _archive(read_delimited(spark, path), target_uri)
 
 
-def archive_tokenized_catalog(spark: SparkSession, data_dir: str, target_uri: str | None = None) -> DataFrame:
+def archive_tokenized_catalog(
+    spark: SparkSession, data_dir: str, target_uri: str | None = None
+) -> DataFrame:
     """Archive a study's raw catalogue as split lines, as ``archive_file`` does."""
     lines = Study(spark, data_dir).table("cluster_lines")
     rows = lines.select("line_id", split_fields(F.col("line")).alias("fields"))

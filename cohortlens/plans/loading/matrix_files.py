@@ -39,7 +39,9 @@ def _load_cells(file: HeadedLines, output: Output) -> DataFrame:
     return stored
 
 
-def load_matrix_file(spark: SparkSession, matrix_path: str, output_dir: str | None = None) -> DataFrame:
+def load_matrix_file(
+    spark: SparkSession, matrix_path: str, output_dir: str | None = None
+) -> DataFrame:
     """Load a matrix file into the long, typed table ``cells``, stored by cohort.
 
     Lines with fewer than two fields go to ``quarantine``. A stopped run is never seen by readers
@@ -49,7 +51,9 @@ def load_matrix_file(spark: SparkSession, matrix_path: str, output_dir: str | No
     return _load_cells(read_lines(spark, matrix_path, numbered=True), output)
 
 
-def load_matrix_cells(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_matrix_cells(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Load a study's raw matrix into a long table of cells, as ``load_matrix_file`` does."""
     output = Output.of_job(spark, output_dir, "load_matrix_cells")
     return _load_cells(Study(spark, data_dir).lines("matrix_lines"), output)
@@ -70,7 +74,9 @@ def _validate(file: HeadedLines, output: Output) -> DataFrame:
     return faulty.frame.select("line_id", F.inline("reasons"))
 
 
-def validate_file(spark: SparkSession, matrix_path: str, output_dir: str | None = None) -> DataFrame:
+def validate_file(
+    spark: SparkSession, matrix_path: str, output_dir: str | None = None
+) -> DataFrame:
     """List each problem of each line of a matrix file.
 
     Faulty lines are stored with their reasons in ``quarantine``. The header and the sound lines
@@ -80,7 +86,9 @@ def validate_file(spark: SparkSession, matrix_path: str, output_dir: str | None
     return _validate(read_lines(spark, matrix_path, numbered=True), output)
 
 
-def validate_matrix_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def validate_matrix_lines(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Check a study's raw matrix before analysis, as ``validate_file`` does."""
     output = Output.of_job(spark, output_dir, "validate_matrix_lines")
     return _validate(Study(spark, data_dir).lines("matrix_lines"), output)
@@ -98,7 +106,9 @@ def type_file(spark: SparkSession, matrix_path: str, output_dir: str | None = No
     return local_table(spark, profiles, PROFILE_SCHEMA)
 
 
-def infer_matrix_schema(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def infer_matrix_schema(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Turn a study's raw matrix into a typed wide table, as ``type_file`` does."""
     return type_file(spark, Study(spark, data_dir).unpack("matrix_lines"), output_dir)
 
@@ -108,12 +118,23 @@ def lab_cells(lines: DataFrame) -> DataFrame:
     headers = lines.groupBy("file_name").agg(F.min_by("line", "line_id").alias("header"))
     line = F.col("line")
     data = Lookup(headers).join(lines.where(has_id_fields(line)), ["file_name"], ["line_id"])
-    named = F.arrays_zip(gene_fields(F.col("header")).alias("gene_id"), gene_fields(line).alias("text"))
+    named = F.arrays_zip(
+        gene_fields(F.col("header")).alias("gene_id"), gene_fields(line).alias("text")
+    )
     patient_id = F.substring_index(line, ",", 1).alias("patient_id")
-    rows = data.where(line != F.col("header")).select("file_name", "line_id", patient_id, named.alias("cells"))
-    cells = melt(rows, "cells", ["file_name", "line_id", "patient_id"], "cell").select("*", "cell.*")
+    rows = data.where(line != F.col("header")).select(
+        "file_name", "line_id", patient_id, named.alias("cells")
+    )
+    cells = melt(
+        rows, "cells", ["file_name", "line_id", "patient_id"], "cell"
+    ).select("*", "cell.*")
     return cells.dropna(subset=["gene_id", "text"]).select(
-        "file_name", "line_id", "patient_id", "column", "gene_id", number(F.col("text")).alias("value")
+        "file_name",
+        "line_id",
+        "patient_id",
+        "column",
+        "gene_id",
+        number(F.col("text")).alias("value"),
     )
 
 
@@ -123,7 +144,9 @@ def merge_lab_files(spark: SparkSession, data_dir: str, output_dir: str | None =
     The number that arrived last wins, and a missing cell never replaces a number.
     """
     cells = lab_cells(Study(spark, data_dir).spread_table("lab_lines", "line_id"))
-    arrival = F.when(F.col("value").isNotNull(), F.struct("line_id", "column", "value", "file_name"))
+    arrival = F.when(
+        F.col("value").isNotNull(), F.struct("line_id", "column", "value", "file_name")
+    )
     merged = cells.groupBy("patient_id", "gene_id").agg(
         F.max(arrival).value.alias("value"),
         F.max(arrival).file_name.alias("source_file"),

@@ -45,7 +45,11 @@ def gene_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     medians = column_medians(cells)
     median = F.get(constant(list(map(medians.get, range(matrix.width))), "array<double>"), "column")
-    profile = matrix.columns().join(summary, "column", "left").fillna(0, ["n_numbers", "n_missing", "n_zero"])
+    profile = (
+        matrix.columns()
+        .join(summary, "column", "left")
+        .fillna(0, ["n_numbers", "n_missing", "n_zero"])
+    )
     return profile.select(
         "pos",
         "gene_id",
@@ -72,10 +76,16 @@ def row_quality_outliers(
     output = Output.of_job(spark, output_dir, "row_quality_outliers")
 
     def summary(logs: Column) -> Column:
-        return F.array(F.struct(F.size(logs).cast("bigint"), F.try_divide(array_sum(logs), F.size(logs))))
+        return F.array(
+            F.struct(F.size(logs).cast("bigint"), F.try_divide(array_sum(logs), F.size(logs)))
+        )
 
     logs = F.array_compact(F.transform("cells", log_number))
-    levels = checkpoint(study.matrix.rows.select("row_id", F.inline(bind(logs, summary)).alias("n_numbers", "level")))
+    levels = checkpoint(
+        study.matrix.rows.select(
+            "row_id", F.inline(bind(logs, summary)).alias("n_numbers", "level")
+        )
+    )
     offset = F.col("level") - F.lit(median_of(levels, F.col("level")))
     robust_z = F.try_divide(offset, MAD_TO_STD * F.lit(median_of(levels, F.abs(offset))))
     is_sparse = 100 * F.col("n_numbers") < MIN_FILLED_PERCENT * study.matrix.width
@@ -115,8 +125,12 @@ def previous_runs(rows: DataFrame) -> DataFrame:
     neighbours are found through their numbers in one distributed order instead.
     """
     runs = number_rows(rows.select("row_id", "patient_id"), ["patient_id", "row_id"], "nth").rows
-    earlier = runs.select((F.col("nth") + 1).alias("nth"), "patient_id", F.col("row_id").alias("previous_row_id"))
-    return runs.join(earlier, ["nth", "patient_id"]).select("row_id", "patient_id", "previous_row_id")
+    earlier = runs.select(
+        (F.col("nth") + 1).alias("nth"), "patient_id", F.col("row_id").alias("previous_row_id")
+    )
+    return runs.join(earlier, ["nth", "patient_id"]).select(
+        "row_id", "patient_id", "previous_row_id"
+    )
 
 
 def replicate_concordance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,7 +150,9 @@ def replicate_concordance(spark: SparkSession, data_dir: str) -> DataFrame:
     x, y = (Moments.of(F.when(difference.isNotNull(), F.col(name))) for name in "xy")
     correlation = F.when(x.n >= 3, F.try_divide(F.covar_pop("x", "y"), x.std * y.std))
     return logs.groupBy(*key).agg(
-        x.n.alias("n_shared"), correlation.alias("correlation"), F.avg(F.abs(difference)).alias("mean_abs_diff")
+        x.n.alias("n_shared"),
+        correlation.alias("correlation"),
+        F.avg(F.abs(difference)).alias("mean_abs_diff"),
     )
 
 

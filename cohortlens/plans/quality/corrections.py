@@ -18,11 +18,17 @@ from cohortlens.sources.study import Study
 from cohortlens.workspace import checkpoint, concurrently
 
 
-def quantile_normalize(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def quantile_normalize(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Give every sample the same distribution of values, and store the normalized matrix."""
     matrix = Study(spark, data_dir).matrix
-    stored = Output.of_job(spark, output_dir, "quantile_normalize").write(normalize_quantiles(matrix))
-    return melt(stored, "values", ["row_id"], "normalized").select("row_id", matrix.pos(), "normalized")
+    stored = Output.of_job(spark, output_dir, "quantile_normalize").write(
+        normalize_quantiles(matrix)
+    )
+    return melt(stored, "values", ["row_id"], "normalized").select(
+        "row_id", matrix.pos(), "normalized"
+    )
 
 
 def median_polish(spark: SparkSession, data_dir: str, sweeps: int = 3) -> DataFrame:
@@ -34,7 +40,9 @@ def median_polish(spark: SparkSession, data_dir: str, sweeps: int = 3) -> DataFr
     return local_table(spark, genes, "side string, id bigint, effect double").union(rows)
 
 
-def shrunken_batch_correction(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def shrunken_batch_correction(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Remove each batch's shift and scale per gene from the log values, keeping cohort differences.
 
     Stores the corrected rows as ``matrix`` and what was learned as ``batches``. Returns every
@@ -42,9 +50,13 @@ def shrunken_batch_correction(spark: SparkSession, data_dir: str, output_dir: st
     """
     output = Output.of_job(spark, output_dir, "shrunken_batch_correction")
     matrix = Study(spark, data_dir).matrix.transform(label_cohorts)
-    corrected, batches = correct_batches(matrix.rows.withColumn("logs", matrix.log_values()).drop("cells"), matrix.width)
+    corrected, batches = correct_batches(
+        matrix.rows.withColumn("logs", matrix.log_values()).drop("cells"), matrix.width
+    )
     stored, _ = concurrently(
-        spark, lambda: (output / "matrix").write(corrected), lambda: (output / "batches").write(batches)
+        spark,
+        lambda: (output / "matrix").write(corrected),
+        lambda: (output / "batches").write(batches),
     )
     sample = ["row_id", "batch_id", "cohort"]
     cells = melt(stored, F.arrays_zip("logs", "corrected"), sample)
@@ -68,22 +80,40 @@ def impute_missing_cells(
     def visible(value: Column, remainder: Column) -> Column:
         return F.when(F.pmod("row_id", F.lit(hold_out_every)) != remainder, log_value(value))
 
-    parsed = matrix.rows.withColumns({"n_cells": F.size("cells"), "numbers": matrix.numbers()}).drop("cells")
+    parsed = matrix.rows.withColumns(
+        {"n_cells": F.size("cells"), "numbers": matrix.numbers()}
+    ).drop("cells")
     masked = checkpoint(parsed.withColumn("logs", F.zip_with("numbers", remainders, visible)))
     profiles = LogProfiles.measure(with_any_value(masked, "numbers"), matrix.width)
-    rows = checkpoint(profiles.rows.withColumn("predicted", map_rows(FactorModel.fit(profiles).predict, "logs")))
+    rows = checkpoint(
+        profiles.rows.withColumn("predicted", map_rows(FactorModel.fit(profiles).predict, "logs"))
+    )
 
     cells = melt(rows, F.arrays_zip("numbers", "logs", "predicted"), ["row_id", "n_cells"], "cell")
-    unseen = cells.where(F.col("cell.logs").isNull()).withColumn("actual", log_value(F.col("cell.numbers")))
+    unseen = cells.where(F.col("cell.logs").isNull()).withColumn(
+        "actual", log_value(F.col("cell.numbers"))
+    )
     actual, predicted = F.col("actual"), F.col("cell.predicted")
     error = unseen.agg(
         F.count(actual).alias("n_held_out"),
         F.sqrt(F.avg((actual - predicted) ** 2)).alias("rmse"),
-        F.sqrt(F.avg((actual - F.get(doubles(profiles.scale.means), "column")) ** 2)).alias("rmse_of_means"),
+        F.sqrt(
+            F.avg((actual - F.get(doubles(profiles.scale.means), "column")) ** 2)
+        ).alias("rmse_of_means"),
+    )
+    filled = F.zip_with(
+        "numbers", "predicted", lambda seen, guess: F.coalesce(seen, F.pow(2, guess) - 1)
     )
-    filled = F.zip_with("numbers", "predicted", lambda seen, guess: F.coalesce(seen, F.pow(2, guess) - 1))
     completed = rows.withColumn("values", filled).drop("n_cells", "numbers", "logs", "predicted")
-    concurrently(spark, lambda: (output / "matrix").write(completed), lambda: (output / "held_out_error").write(error))
+    concurrently(
+        spark,
+        lambda: (output / "matrix").write(completed),
+        lambda: (output / "held_out_error").write(error),
+    )
 
-    kind = F.when(actual.isNotNull(), "held_out").when(F.col("column") < F.col("n_cells"), "missing")
-    return unseen.select("row_id", matrix.pos(), kind.otherwise("absent").alias("kind"), actual, predicted)
+    kind = F.when(actual.isNotNull(), "held_out").when(
+        F.col("column") < F.col("n_cells"), "missing"
+    )
+    return unseen.select(
+        "row_id", matrix.pos(), kind.otherwise("absent").alias("kind"), actual, predicted
+    )

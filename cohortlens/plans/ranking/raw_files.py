@@ -31,7 +31,9 @@ PREVIEW_ROWS = 5
 PREVIEW_MEMBERS = 10
 
 
-def _read_both(spark: SparkSession, matrix_path: str, catalog_path: str) -> tuple[Matrix, DataFrame]:
+def _read_both(
+    spark: SparkSession, matrix_path: str, catalog_path: str
+) -> tuple[Matrix, DataFrame]:
     reads = partial(read_matrix, spark, matrix_path), partial(read_catalog, spark, catalog_path)
     return tuple(concurrently(spark, *reads))
 
@@ -51,7 +53,9 @@ def top_clusters(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     return rank_files(spark, *_raw_files(Study(spark, data_dir)), k)
 
 
-def report_files(spark: SparkSession, matrix_path: str, catalog_path: str, k: int = 25) -> DataFrame:
+def report_files(
+    spark: SparkSession, matrix_path: str, catalog_path: str, k: int = 25
+) -> DataFrame:
     """The top k clusters of two files with t and both arms' means, counts and deviations."""
     return top_sets_report(*_read_both(spark, matrix_path, catalog_path), k)
 
@@ -112,7 +116,11 @@ def preview_files(
     (output / "top_clusters").write(top_k(report, k))
 
     def preview(
-        name: str, rows: DataFrame, order: Sequence[str], shown: Sequence[str], n: int = PREVIEW_ROWS
+        name: str,
+        rows: DataFrame,
+        order: Sequence[str],
+        shown: Sequence[str],
+        n: int = PREVIEW_ROWS,
     ) -> DataFrame:
         head = head_rows(rows, n, order, position="nth").selectExpr("int(nth) AS position", *shown)
         return head.withColumn("stage", F.lit(name))
@@ -122,8 +130,15 @@ def preview_files(
     members = explode_members(catalog, keep=["line_id"])
     scored = ["cluster_id", *SUBJECT]
     previews = [
-        preview("members", members, ["line_id", "position"], ["cluster_id", "gene_id"], PREVIEW_MEMBERS),
-        preview("cells", clean_values(melt_matrix(first_rows)), ["row_id", "pos"], [*SUBJECT, "gene_id", "value"]),
+        preview(
+            "members", members, ["line_id", "position"], ["cluster_id", "gene_id"], PREVIEW_MEMBERS
+        ),
+        preview(
+            "cells",
+            clean_values(melt_matrix(first_rows)),
+            ["row_id", "pos"],
+            [*SUBJECT, "gene_id", "value"],
+        ),
         preview("scores", scores, scored, [*scored, "score AS value"]),
         preview("t", report, ["cluster_id"], ["cluster_id", "t_score AS value"]),
     ]
@@ -147,10 +162,16 @@ def answer_cluster_requests(
     gives its members, and only lines with a number for all of them count.
     """
     matrix, catalog = _read_both(spark, matrix_path, catalog_path)
-    first_entries = catalog.groupBy("cluster_id").agg(F.min_by("members", "line_id").alias("members"))
+    first_entries = catalog.groupBy("cluster_id").agg(
+        F.min_by("members", "line_id").alias("members")
+    )
     status = F.when(F.col("cluster_id").isNull(), "invalid").when(F.col("found"), "ok")
     return set_report(matrix, first_entries, asked).select(
-        "request_id", "cluster_id", status.otherwise("no_such_id").alias("status"), "n_unmatched", *REPORT_COLUMNS
+        "request_id",
+        "cluster_id",
+        status.otherwise("no_such_id").alias("status"),
+        "n_unmatched",
+        *REPORT_COLUMNS,
     )
 
 

@@ -65,7 +65,9 @@ def cohort_pair_t_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         )
 
     contrasts = F.inline(F.array(*(contrast(*pair) for pair in STAGE_CONTRASTS)))
-    stages = group_stats(Study(spark, data_dir).stage_scores(), ["cluster_id"], "cohort", list(COHORT_CODES))
+    stages = group_stats(
+        Study(spark, data_dir).stage_scores(), ["cluster_id"], "cohort", list(COHORT_CODES)
+    )
     ranked = rank_by_t(stages.select("cluster_id", contrasts), by=["contrast"])
     return ranked.select("contrast", "cluster_id", "rank", "t_score", "n_case", "n_control")
 
@@ -75,7 +77,9 @@ def top_clusters_per_batch(
 ) -> DataFrame:
     """The k leading clusters inside every lab batch, to see whether the batches agree."""
     study = Study(spark, data_dir)
-    scores = score_sets(study.matrix.transform(select_arms), study.index, ["batch_id", *ARM_SUBJECT])
+    scores = score_sets(
+        study.matrix.transform(select_arms), study.index, ["batch_id", *ARM_SUBJECT]
+    )
     report = t_scores(scores, ["batch_id", "cluster_id"]).dropna(subset="t_score")
     qualified = report.where(F.least("n_case", "n_control") >= min_per_arm)
     leaders = head_per_group(qualified, ["batch_id"], k, rank_order(), "rank")
@@ -83,7 +87,7 @@ def top_clusters_per_batch(
 
 
 def nonredundant_top_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Thin the ranking so that no cluster mostly repeats the measured genes of a better, kept one."""
+    """Thin the ranking so that no cluster mostly repeats the genes of a better one that is kept."""
     study = Study(spark, data_dir)
     measured = explode_members(study.catalog).join(F.broadcast(study.matrix.columns()), "gene_id")
     genes = measured.groupBy("cluster_id").agg(F.collect_set("gene_id").alias("genes"))
@@ -113,14 +117,17 @@ def ranking_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     members = explode_members(study.catalog)
     pairs = column_weights(members, study.matrix.columns()).join(F.broadcast(reach), "column")
     clusters = pairs.groupBy("cluster_id").agg(
-        F.sum(F.col("weight") * F.col("arm_rows")).alias("joined"), F.max("subjects").alias("scores")
+        F.sum(F.col("weight") * F.col("arm_rows")).alias("joined"),
+        F.max("subjects").alias("scores"),
     )
     totals = [
         members.agg(F.count("*").alias("members")),
         study.table("expression_rows").agg(F.count("*").alias("rows")),
         reach.agg(F.sum("rows").alias("cells"), F.sum("arm_rows").alias("arm_cells")),
         clusters.agg(
-            F.sum("joined").alias("joined"), F.sum("scores").alias("scores"), F.count("scores").alias("clusters")
+            F.sum("joined").alias("joined"),
+            F.sum("scores").alias("scores"),
+            F.count("scores").alias("clusters"),
         ),
     ]
     stages = reduce(DataFrame.union, (total.unpivot([], None, "stage", "n") for total in totals))

@@ -39,7 +39,9 @@ def transpose_by_cohort(
     output = Output.of_job(spark, output_dir, "transpose_by_cohort")
     matrix = Study(spark, data_dir).matrix.transform(label_cohorts)
     blocks = transpose_blocks(matrix.rows, F.transform("cells", number), matrix.width, ["cohort"])
-    genes = blocks.select("cohort", matrix.pos(), matrix.gene_id(), "block", F.col("items").alias("cell_values"))
+    genes = blocks.select(
+        "cohort", matrix.pos(), matrix.gene_id(), "block", F.col("items").alias("cell_values")
+    )
     samples = matrix.rows.groupBy("cohort", block_of(matrix.rows, matrix.width)).agg(
         F.sort_array(F.collect_list("row_id")).alias("row_ids")
     )
@@ -50,7 +52,10 @@ def transpose_by_cohort(
     )
     # An empty block for every cohort and gene keeps the cohorts that have no samples.
     blanks = matrix.columns().drop("column").withColumns(
-        {"cohort": F.explode(constant(COHORTS, "array<string>")), "cell_values": constant([], "array<double>")}
+        {
+            "cohort": F.explode(constant(COHORTS, "array<string>")),
+            "cell_values": constant([], "array<double>"),
+        }
     )
     lists = (
         stored.unionByName(blanks, allowMissingColumns=True)

@@ -94,7 +94,7 @@ def patient_extreme_clusters(spark: SparkSession, data_dir: str, k: int = 3) ->
 
 
 def rank_based_cluster_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score each row by its genes' mean within-row percentile, which depth and batch do not move."""
+    """Score each row by its genes' mean within-row percentile, which its depth does not move."""
     study = Study(spark, data_dir)
     index = ClusterIndex.of(study.catalog, study.matrix, repeats=False)
     rows = study.matrix.rows.select("row_id", within_row_percentiles(study.matrix).alias("cells"))

@@ -32,16 +32,22 @@ def join_members(spark: SparkSession, data_dir: str) -> DataFrame:
     return members.join_members(addends, members.explode_members(study.catalog))
 
 
-def row_sum(spark: SparkSession, data_dir: str, genes: Sequence[str] = tuple(PANEL_COLUMNS)) -> DataFrame:
+def row_sum(
+    spark: SparkSession, data_dir: str, genes: Sequence[str] = tuple(PANEL_COLUMNS)
+) -> DataFrame:
     """The sum of some panel genes, by default all, in each row; null if one is not finite."""
-    sums = wide.row_sum(Study(spark, data_dir).table("gene_panel"), [PANEL_COLUMNS[gene] for gene in genes])
+    sums = wide.row_sum(
+        Study(spark, data_dir).table("gene_panel"), [PANEL_COLUMNS[gene] for gene in genes]
+    )
     return sums.select("row_id", "score", "score_sq")
 
 
 def score_sets(spark: SparkSession, data_dir: str, missing: str = "propagate") -> DataFrame:
     """The cases' and controls' scores; null after a missing cell unless ``missing='zero'``."""
     study = Study(spark, data_dir)
-    return scoring.score_sets(study.matrix.transform(select_arms), study.index, scoring.ARM_SUBJECT, missing)
+    return scoring.score_sets(
+        study.matrix.transform(select_arms), study.index, scoring.ARM_SUBJECT, missing
+    )
 
 
 def describe_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,4 +106,6 @@ def top_sets_report(spark: SparkSession, data_dir: str, k: int = 10) -> DataFram
 def set_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven statistics of each requested cluster, over stored rows that have all members."""
     study = Study(spark, data_dir)
-    return reports.set_report(study.matrix, study.catalog, cluster_requests(study.table("report_requests")))
+    return reports.set_report(
+        study.matrix, study.catalog, cluster_requests(study.table("report_requests"))
+    )

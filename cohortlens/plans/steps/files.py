@@ -12,7 +12,9 @@ from cohortlens.sources.study import Study
 
 def read_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw matrix file as numbered lines of fields, without white space at the line ends."""
-    return text.read_delimited(spark, Study(spark, data_dir).unpack("matrix_lines"), strip_last=True)
+    return text.read_delimited(
+        spark, Study(spark, data_dir).unpack("matrix_lines"), strip_last=True
+    )
 
 
 def split_header(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,14 +36,18 @@ def read_table(spark: SparkSession, data_dir: str, output_dir: str | None = None
 
 
 def write_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the raw catalogue's split lines as delimited text, in order and with clean line ends."""
+    """Write the raw catalogue's split lines as delimited text, with trimmed line ends."""
     fields = split_fields(F.col("line"), strip_last=True).alias("fields")
     with Output.of_job(spark, output_dir, "write_rows").new_version() as folder:
-        text.write_rows(Study(spark, data_dir).table("cluster_lines").select("line_id", fields), folder)
+        text.write_rows(
+            Study(spark, data_dir).table("cluster_lines").select("line_id", fields), folder
+        )
     return text.read_lines(spark, folder, numbered=True).lines
 
 
-def write_cohort_matrices(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def write_cohort_matrices(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write only the four gene-major cohort files of the raw matrix."""
     matrix = parse_matrix(Study(spark, data_dir).lines("matrix_lines"), strip_last=True)
     with Output.of_job(spark, output_dir, "write_cohort_matrices").new_version() as folder:
@@ -49,7 +55,9 @@ def write_cohort_matrices(spark: SparkSession, data_dir: str, output_dir: str |
     return exports.read_export_lines(spark, folder)
 
 
-def write_tagged_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def write_tagged_matrix(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write only the gene-major file in which each cell is tagged with its diagnosis."""
     matrix = parse_matrix(Study(spark, data_dir).lines("matrix_lines"), strip_last=True)
     with Output.of_job(spark, output_dir, "write_tagged_matrix").new_version() as folder:

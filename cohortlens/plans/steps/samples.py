@@ -12,15 +12,21 @@ from cohortlens.sources.study import Study
 
 
 def _samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Study(spark, data_dir).table("expression_rows").select("row_id", "patient_id", "diagnosis")
+    return (
+        Study(spark, data_dir).table("expression_rows").select("row_id", "patient_id", "diagnosis")
+    )
 
 
-def exclude_codes(spark: SparkSession, data_dir: str, codes: Sequence[str] = EXCLUDED_CODES) -> DataFrame:
+def exclude_codes(
+    spark: SparkSession, data_dir: str, codes: Sequence[str] = EXCLUDED_CODES
+) -> DataFrame:
     """The samples with none of the codes, which includes those with unknown or null codes."""
     return cohorts.exclude_codes(_samples(spark, data_dir), codes)
 
 
-def select_cohort(spark: SparkSession, data_dir: str, codes: Sequence[str] = CASE_CODES) -> DataFrame:
+def select_cohort(
+    spark: SparkSession, data_dir: str, codes: Sequence[str] = CASE_CODES
+) -> DataFrame:
     """The samples with one of the codes, by default the cases."""
     return cohorts.select_cohort(_samples(spark, data_dir), codes)
 
@@ -59,7 +65,9 @@ def head_rows(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
 
 def tag_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sample with each of its cells paired with its diagnosis."""
-    return transpose.tag_cells(Study(spark, data_dir).matrix.rows).select("row_id", "patient_id", "cells")
+    return transpose.tag_cells(Study(spark, data_dir).matrix.rows).select(
+        "row_id", "patient_id", "cells"
+    )
 
 
 def transpose_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +76,9 @@ def transpose_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return transpose.transpose_matrix(labelled, by=["cohort"])
 
 
-def slice_matrix(spark: SparkSession, data_dir: str, n_rows: int = 3, n_cols: int = 10) -> DataFrame:
+def slice_matrix(
+    spark: SparkSession, data_dir: str, n_rows: int = 3, n_cols: int = 10
+) -> DataFrame:
     """The samples in the top-left corner of each cohort's transposed matrix."""
     labelled = Study(spark, data_dir).matrix.transform(cohorts.label_cohorts)
     return transpose.slice_matrix(labelled, ["cohort"], n_rows, n_cols).drop("diagnosis")

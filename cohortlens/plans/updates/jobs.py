@@ -40,7 +40,7 @@ def months_of(frame: DataFrame, timestamp: str) -> list[Month]:
 
 
 def compare_releases(stored: DataFrame, release: DataFrame) -> DataFrame:
-    """Merge two tables of ``cluster_id`` and sorted ``members``, saying what the release changes."""
+    """Merge two tables of ``cluster_id`` and sorted ``members``, saying what changes."""
     old, new = F.col("old"), F.col("new")
     both = stored.select("cluster_id", F.col("members").alias("old")).join(
         release.select("cluster_id", F.col("members").alias("new")), "cluster_id", "full"
@@ -61,7 +61,9 @@ def compare_releases(stored: DataFrame, release: DataFrame) -> DataFrame:
     )
 
 
-def upsert_catalog_release(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def upsert_catalog_release(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Merge a new catalogue release into the table ``catalog`` and report each cluster's change.
 
     The first run fills the table, one row per cluster, from the study's stored catalogue. Broken
@@ -87,7 +89,9 @@ def upsert_catalog_release(spark: SparkSession, data_dir: str, output_dir: str |
     return changes
 
 
-def upsert_latest_readings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def upsert_latest_readings(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Keep each patient's latest number per gene in ``latest``, merging the feed month by month.
 
     Increments follow ``received_at`` and the winner follows ``measured_at``, so a late arrival
@@ -98,7 +102,9 @@ def upsert_latest_readings(spark: SparkSession, data_dir: str, output_dir: str |
     feed = with_values(study.spread_table("gene_readings", "reading_id"))
     key = ["patient_id", "gene_id"]
     fault = F.coalesce(*(F.when(F.col(name).isNull(), f"no {name}") for name in [*key, "value"]))
-    usable = feed.where(fault.isNull()).select(*key, "reading_id", "diagnosis", "value", "measured_at", "received_at")
+    usable = feed.where(fault.isNull()).select(
+        *key, "reading_id", "diagnosis", "value", "measured_at", "received_at"
+    )
     table = KeyedTable(
         output / "latest", usable.drop("received_at").schema, key, ["measured_at", "reading_id"]
     )
@@ -120,10 +126,13 @@ def apply_diagnoses(rows: DataFrame, updates: DataFrame) -> DataFrame:
     return joined.withColumn("diagnosis", F.coalesce("current", "diagnosis")).select(*rows.columns)
 
 
-def t_scores_after_rediagnosis(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def t_scores_after_rediagnosis(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Apply follow-up diagnoses to a stored copy of the matrix and show how each cluster's t moves.
 
-    The copy is the table ``matrix``. Updates for null or unknown patients go to ``unmatched_updates``.
+    The copy is the table ``matrix``. Updates for null or unknown patients are set aside in the
+    table ``unmatched_updates``.
     """
     study = Study(spark, data_dir)
     output = Output.of_job(spark, output_dir, "t_scores_after_rediagnosis")
@@ -151,7 +160,9 @@ def t_scores_after_rediagnosis(spark: SparkSession, data_dir: str, output_dir: s
     )
 
 
-def incremental_cluster_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def incremental_cluster_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Load the samples month by month into ``ledger``, with a cluster report after each month.
 
     Only a month's own rows are scored. Months that are complete in ``output_dir`` are skipped, so
@@ -171,7 +182,9 @@ def incremental_cluster_report(spark: SparkSession, data_dir: str, output_dir: s
     increments = {f"{month.name}_{month.n_rows}-rows": month.condition for month in months}
     loaded = ledger.labels()
     if loaded != list(increments)[: len(loaded)]:
-        raise ValueError(f"The rows of the loaded months {loaded} have changed; use a new output_dir.")
+        raise ValueError(
+            f"The rows of the loaded months {loaded} have changed; use a new output_dir."
+        )
     for label, condition in increments.items():
         ledger.add(label, study.matrix_of(study.rows.where(condition)))
     load_month = F.substring_index("label", "_", 1).alias("load_month")

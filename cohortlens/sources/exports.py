@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.functions.arrays import bind, constant, resize
-from cohortlens.functions.codes import COHORT_CODES, COHORTS, OTHER, cohort_of
+from cohortlens.functions.codes import COHORT_CODES, OTHER, cohort_of
 from cohortlens.operators.joins import local_table
 from cohortlens.operators.matrix import Matrix, melt
 from cohortlens.operators.ordering import Numbered
@@ -21,7 +21,6 @@ from cohortlens.operators.transpose import (
     joined_blocks,
     rows_per_block,
     swap_axes,
-    tag_cells,
     transpose_blocks,
 )
 from cohortlens.sources.filesystem import escape_glob, glob, touch
@@ -46,7 +45,10 @@ def _tagged_lines(matrix: Matrix) -> DataFrame:
     # Putting the tag into the separator tags all cells in one call.
     cells = F.expr("concat('(', array_join(cells, concat(closing, ',('), ''), closing)")
     rows = matrix.rows.withColumns(
-        {"cells": resize(F.col("cells"), matrix.width), "closing": F.concat(F.lit(";"), code, F.lit(")"))}
+        {
+            "cells": resize(F.col("cells"), matrix.width),
+            "closing": F.concat(F.lit(";"), code, F.lit(")")),
+        }
     )
     line = F.array_join(F.array("patient_id", code, cells), ",", "")
     return rows.select(F.lit(TAGGED).alias("matrix"), "row_id", line.alias("line"))
@@ -72,7 +74,9 @@ def export_cohorts(
     _write_transposed(samples, matrix.header, [*mapping, OTHER, TAGGED], path)
 
 
-def _write_transposed(samples: DataFrame, names: Sequence[str], outputs: Sequence[str], path: str) -> None:
+def _write_transposed(
+    samples: DataFrame, names: Sequence[str], outputs: Sequence[str], path: str
+) -> None:
     spark, line = samples.sparkSession, ["matrix", "column"]
     # A line's first piece is its header field, whose null block sorts before all others.
     heads = local_table(spark, [[name] for name in dict.fromkeys(outputs)], "matrix string").select(
@@ -140,7 +144,9 @@ def read_export_blocks(spark: SparkSession, path: str) -> DataFrame:
 
     def cut(items: Column) -> Column:
         starts = F.sequence(F.lit(0), F.size(items) - 1, F.lit(size))
-        return F.transform(starts, lambda start: F.struct(start.cast("bigint"), F.slice(items, start + 1, size)))
+        return F.transform(
+            starts, lambda start: F.struct(start.cast("bigint"), F.slice(items, start + 1, size))
+        )
 
     items = F.split(F.substring("line", 1, F.length("line") - 1), ",")
     blocks = F.inline(bind(items, cut)).alias("block", "items")

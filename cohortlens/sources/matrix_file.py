@@ -27,7 +27,9 @@ def id_fields(line: Column, strip_last: bool = False) -> tuple[Column, Column]:
 
 def gene_fields(line: Column, strip_last: bool = False) -> Column:
     """The fields of a line that follow the two id fields."""
-    return F.slice(split_fields(line, strip_last=strip_last), FIRST_GENE_POS + 1, F.octet_length(line))
+    return F.slice(
+        split_fields(line, strip_last=strip_last), FIRST_GENE_POS + 1, F.octet_length(line)
+    )
 
 
 def parse_matrix(file: HeadedLines, strip_last: bool = False) -> Matrix:
@@ -63,4 +65,6 @@ def write_matrix(rows: DataFrame, genes: tuple[str, ...], path: str) -> None:
     ids = (quote_if_needed(F.col(name)) for name in ("patient_id", "diagnosis"))
     line = F.concat_ws(",", *ids, *(["cell_text"] if genes else []))
     lines = local_table(rows.sparkSession, header, schema).unionByName(data)
-    write_lines(lines.select("is_data", "patient_id", line.alias("line")), path, ["is_data", "patient_id"])
+    write_lines(
+        lines.select("is_data", "patient_id", line.alias("line")), path, ["is_data", "patient_id"]
+    )

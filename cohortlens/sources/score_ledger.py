@@ -63,7 +63,9 @@ class ScoreLedger:
         fresh = self._read([entry], "scores", _SCORE_SCHEMA)
         changes = fresh.withColumn("before", F.lit(None).cast("double"))
         if earlier:
-            changes = self._with_earlier_totals(changes, self._read(earlier, "scores", _SCORE_SCHEMA))
+            changes = self._with_earlier_totals(
+                changes, self._read(earlier, "scores", _SCORE_SCHEMA)
+            )
         shifts = changes.groupBy("cluster_id").agg(
             *(c for arm in ARMS for c in Moments.of(in_arm(arm, "score")).columns(f"new_{arm}")),
             *(c for arm in ARMS for c in Moments.of(in_arm(arm, "before")).columns(f"old_{arm}")),
@@ -71,15 +73,21 @@ class ScoreLedger:
         both = self._read(earlier[-1:], "report", _REPORT_SCHEMA).join(shifts, "cluster_id", "full")
         updated = []
         for arm in ARMS:
-            parts = Moments.read(arm), Moments.read(f"new_{arm}"), Moments.read(f"old_{arm}").removed()
+            parts = (
+                Moments.read(arm),
+                Moments.read(f"new_{arm}"),
+                Moments.read(f"old_{arm}").removed(),
+            )
             updated += combine(*parts).columns(arm)
         return both.select("cluster_id", *updated).withColumn("t_score", t_score())
 
     @staticmethod
     def _with_earlier_totals(fresh: DataFrame, earlier: DataFrame) -> DataFrame:
-        """Give returning subjects their total as ``score`` and their earlier total as ``before``."""
+        """Give returning subjects their total as ``score`` and the earlier one as ``before``."""
         subjects = fresh.select(*SUBJECT).distinct()
-        returning = Lookup(earlier.select(*SUBJECT).distinct().join(subjects, list(SUBJECT), "semi"))
+        returning = Lookup(
+            earlier.select(*SUBJECT).distinct().join(subjects, list(SUBJECT), "semi")
+        )
 
         def subset(scores: DataFrame, how: str) -> DataFrame:
             return returning.join(scores, SUBJECT, spread_by=["cluster_id"], how=how)

@@ -35,7 +35,9 @@ SCHEMAS = {
         "reading_id bigint, patient_id string, diagnosis string, gene_id string, "
         "raw_value string, measured_at timestamp, received_at timestamp"
     ),
-    "diagnosis_updates": "update_id bigint, patient_id string, diagnosis string, visit_at timestamp",
+    "diagnosis_updates": (
+        "update_id bigint, patient_id string, diagnosis string, visit_at timestamp"
+    ),
     "report_requests": "request_id bigint, kind string, argument string, asked_at timestamp",
     "gene_links": "src_gene string, dst_gene string, weight bigint",
 }
@@ -117,7 +119,9 @@ class Study:
 
     def arm_row_scores(self) -> DataFrame:
         """The score, ``arm`` and ``batch_id`` of every case and control row on every cluster."""
-        return score_sets(self.matrix.transform(select_arms), self.index, ["row_id", "batch_id", "arm"])
+        return score_sets(
+            self.matrix.transform(select_arms), self.index, ["row_id", "batch_id", "arm"]
+        )
 
     def stage_scores(self) -> DataFrame:
         """The score and ``cohort`` of every subject in one of the three disease stages."""

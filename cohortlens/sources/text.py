@@ -34,7 +34,9 @@ def with_line_ids(records: DataFrame) -> DataFrame:
     Such ids sort like line numbers, and cost no pass over the data.
     """
     split = F.concat_ws(
-        " ", "_metadata.file_path", F.lpad(F.col("_metadata.file_block_start").cast("string"), 19, "0")
+        " ",
+        "_metadata.file_path",
+        F.lpad(F.col("_metadata.file_block_start").cast("string"), 19, "0"),
     )
     line_id = F.struct(split.alias("split"), F.monotonically_increasing_id().alias("serial"))
     return records.select(line_id.alias("line_id"), "*").withColumnRenamed("value", "line")
@@ -81,7 +83,9 @@ def write_lines(
     lines: DataFrame, path: str, order_by: Sequence[str] = ("line_id",), parts: int | None = None
 ) -> None:
     """Write ``line`` to a new folder of part files that, in name order, are the file."""
-    ranges = lines.repartitionByRange(parts, *order_by) if parts else lines.repartitionByRange(*order_by)
+    ranges = (
+        lines.repartitionByRange(parts, *order_by) if parts else lines.repartitionByRange(*order_by)
+    )
     ranges.sortWithinPartitions(*order_by).select("line").write.text(path)
 
 

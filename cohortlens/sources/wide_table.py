@@ -29,7 +29,9 @@ class ColumnProfile(NamedTuple):
     n_filled: int
 
 
-PROFILE_SCHEMA = "pos bigint, column_name string, inferred_type string, n_null bigint, n_filled bigint"
+PROFILE_SCHEMA = (
+    "pos bigint, column_name string, inferred_type string, n_null bigint, n_filled bigint"
+)
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
@@ -73,7 +75,7 @@ def profile_columns(matrix: Matrix) -> list[ColumnProfile]:
 
 
 def distinct_names(names: Sequence[str]) -> list[str]:
-    """Column names that differ even ignoring case: a repeated ``x`` becomes ``x_2``, ``x_3``, ..."""
+    """Column names that differ even ignoring case: a repeated ``x`` becomes ``x_2`` and so on."""
     original = {name.lower() for name in names}
     taken, result = {""}, []
     for name in names:

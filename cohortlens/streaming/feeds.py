@@ -50,7 +50,11 @@ def keep_cluster_stats(readings: DataFrame, catalog: DataFrame, output: Output)
     def publish(genes: DataFrame, batch_id: int) -> None:
         parts = checkpoint(Lookup(genes).join(members, ["gene_id"], spread_by=["cluster_id"]))
         stats = pool_moments(parts, ["cluster_id", "cohort"]).selectExpr(
-            "cluster_id", "cohort", "n AS n_readings", "mean AS mean_value", "sqrt(var) AS std_value"
+            "cluster_id",
+            "cohort",
+            "n AS n_readings",
+            "mean AS mean_value",
+            "sqrt(var) AS std_value",
         )
         table.write(stats, label=f"batch-{batch_id}")
 
@@ -59,12 +63,17 @@ def keep_cluster_stats(readings: DataFrame, catalog: DataFrame, output: Output)
 
 
 def stream_cluster_reading_stats(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep running statistics per cluster and cohort over the feed, ignoring redeliveries."""
     study = Study(spark, data_dir)
     output = Output.of_job(spark, output_dir, "stream_cluster_reading_stats")
-    return keep_cluster_stats(study.stream("gene_readings", files_per_batch), study.catalog, output).drain()
+    return keep_cluster_stats(
+        study.stream("gene_readings", files_per_batch), study.catalog, output
+    ).drain()
 
 
 def keep_daily_stats(readings: DataFrame, output: Output) -> StreamJob:
@@ -88,17 +97,24 @@ def keep_daily_stats(readings: DataFrame, output: Output) -> StreamJob:
 
 
 def stream_daily_gene_stats(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Monitor each gene's daily volume, gaps and mean, keeping late readings out of the means."""
     readings = Study(spark, data_dir).stream("gene_readings", files_per_batch)
-    return keep_daily_stats(readings, Output.of_job(spark, output_dir, "stream_daily_gene_stats")).drain()
+    return keep_daily_stats(
+        readings, Output.of_job(spark, output_dir, "stream_daily_gene_stats")
+    ).drain()
 
 
 def raise_alerts(readings: DataFrame, matrix: Matrix, max_z: float, output: Output) -> StreamJob:
     """Append each reading whose log value is over ``max_z`` deviations from the controls' mean."""
     cells = melt_numbers(matrix.transform(select_cohort, CONTROL_CODES))
-    baselines = cells.groupBy(matrix.gene_id()).agg(*Moments.of(log_value(F.col("value"))).columns())
+    baselines = cells.groupBy(matrix.gene_id()).agg(
+        *Moments.of(log_value(F.col("value"))).columns()
+    )
     baseline = Moments.read()
     z_score = F.try_divide(log_value(F.col("value")) - baseline.mean, baseline.std)
     alerts = (
@@ -134,8 +150,13 @@ def keep_diagnoses(updates: DataFrame, output: Output) -> StreamJob:
 
 
 def stream_current_diagnosis(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep each patient's current diagnosis up to date from visits that arrive out of order."""
     updates = Study(spark, data_dir).stream("diagnosis_updates", files_per_batch)
-    return keep_diagnoses(updates, Output.of_job(spark, output_dir, "stream_current_diagnosis")).drain()
+    return keep_diagnoses(
+        updates, Output.of_job(spark, output_dir, "stream_current_diagnosis")
+    ).drain()

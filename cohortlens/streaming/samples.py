@@ -40,7 +40,10 @@ def keep_ranking(arriving: Matrix, index: ClusterIndex, output: Output) -> Strea
 
 
 def stream_cluster_ranking(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep the cluster ranking current while matrix rows arrive."""
     study = Study(spark, data_dir)
@@ -50,7 +53,7 @@ def stream_cluster_ranking(
 
 
 def route_lines(lines: DataFrame, output: Output) -> StreamJob:
-    """Append each whole line but the headers to the ``folder`` of its cohort, or to ``rejected``."""
+    """Append each line but the headers to the ``folder`` of its cohort, or to ``rejected``."""
     line = F.col("line")
     patient_id, diagnosis = id_fields(line, strip_last=True)
     routed = lines.where(~diagnosis.eqNullSafe(ID_FIELDS[1])).select(
@@ -64,22 +67,32 @@ def route_lines(lines: DataFrame, output: Output) -> StreamJob:
 
 
 def stream_route_cohorts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Route raw matrix lines into cohort folders as they arrive, each exactly once."""
     lines = Study(spark, data_dir).stream("matrix_lines", files_per_batch)
-    return route_lines(lines, Output.of_job(spark, output_dir, "stream_route_cohorts")).drain().drop("line")
+    return route_lines(
+        lines, Output.of_job(spark, output_dir, "stream_route_cohorts")
+    ).drain().drop("line")
 
 
 def answer_requests(requests: DataFrame, ranking: DataFrame, output: Output) -> StreamJob:
     """Append the ``rank`` and ``t_score`` of each requested cluster; null if it is not ranked."""
     computed_once = Lookup(ranking.select("cluster_id", "rank", "t_score"))
-    answers = computed_once.join(cluster_requests(requests), ["cluster_id"], ["request_id"], how="left")
+    answers = computed_once.join(
+        cluster_requests(requests), ["cluster_id"], ["request_id"], how="left"
+    )
     return append_to_table(answers.select("request_id", "cluster_id", "rank", "t_score"), output)
 
 
 def stream_cluster_requests(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Answer cluster requests as they arrive, from a ranking that is computed once."""
     study = Study(spark, data_dir)

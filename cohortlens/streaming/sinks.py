@@ -29,15 +29,25 @@ def checkpointed(stream: DataFrame, output: Output) -> DataStreamWriter:
     return stream.writeStream.option("checkpointLocation", f"{output.path}/checkpoint")
 
 
-def append_to_table(stream: DataFrame, output: Output, partition_by: Sequence[str] = ()) -> StreamJob:
+def append_to_table(
+    stream: DataFrame, output: Output, partition_by: Sequence[str] = ()
+) -> StreamJob:
     """Append each row exactly once to the Parquet table ``table``."""
     path = f"{output.path}/table"
-    writer = checkpointed(stream, output).format("parquet").partitionBy(*partition_by).option("path", path)
-    return StreamJob(writer, lambda: output.spark.read.schema(stream.schema).parquet(path).select(*stream.columns))
+    writer = (
+        checkpointed(stream, output)
+        .format("parquet")
+        .partitionBy(*partition_by)
+        .option("path", path)
+    )
+    return StreamJob(
+        writer,
+        lambda: output.spark.read.schema(stream.schema).parquet(path).select(*stream.columns),
+    )
 
 
 def upsert_into_table(aggregate: DataFrame, output: Output, key: Sequence[str]) -> StreamJob:
-    """Keep a streaming aggregate current in the keyed table ``table``, writing only changed rows."""
+    """Keep a streaming aggregate current in ``table``, writing only changed rows."""
 
     def stamped(rows: DataFrame, batch_id: int) -> DataFrame:
         return rows.withColumn("as_of_batch", F.lit(batch_id).cast("bigint"))

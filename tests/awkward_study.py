@@ -10,7 +10,17 @@ from tests.support import write_study
 START = datetime(2024, 1, 1, tzinfo=timezone.utc)
 
 # Gene 102 has two columns, position 7 has none, and one gene id is empty.
-GENE_COLUMNS = {2: "101", 3: "102", 4: "zero", 5: "flat", 6: "102", 8: "β", 9: "", 10: "9", 11: "10"}
+GENE_COLUMNS = {
+    2: "101",
+    3: "102",
+    4: "zero",
+    5: "flat",
+    6: "102",
+    8: "β",
+    9: "",
+    10: "9",
+    11: "10",
+}
 GENES = [*GENE_COLUMNS.values(), "103", "104", " 101", "None", "999"]
 CODES = ["1"] * 6 + ["4", "5"] * 3 + ["2", "3"] * 2 + ["6", "NA", "7", " 4", "4.0", ""]
 PATIENTS = ["POOL"] * 12 + ["", " P1", "p1"] + [f"P{number}" for number in range(40)]
@@ -115,7 +125,11 @@ class Generator:
     def panel_row(self) -> tuple:
         usual = [self.random.randrange(400) / 4 for _ in range(20)]
         values = self.random.choices([*usual, None, math.nan, math.inf, -math.inf], k=24)
-        return self.maybe(self.random.choice(PATIENTS)), self.maybe(self.random.randint(1, 7)), *values
+        return (
+            self.maybe(self.random.choice(PATIENTS)),
+            self.maybe(self.random.randint(1, 7)),
+            *values,
+        )
 
     def numbered(self, rows: list[tuple]) -> list[tuple]:
         """Rows with ascending ids that start below zero and have gaps, stored out of order."""

@@ -104,7 +104,9 @@ def log_matrix(data_dir: str) -> tuple[list[dict], list[int], np.ndarray]:
     cells = query_shared(data_dir, "SELECT row_id, pos, log_value FROM stored_cells")
     logs = np.full((len(rows), len(positions)), np.nan)
     at_row = np.searchsorted([row["row_id"] for row in rows], cells["row_id"].to_numpy())
-    logs[at_row, np.searchsorted(positions, cells["pos"].to_numpy())] = cells["log_value"].to_numpy()
+    logs[
+        at_row, np.searchsorted(positions, cells["pos"].to_numpy())
+    ] = cells["log_value"].to_numpy()
     return rows, positions, logs
 
 

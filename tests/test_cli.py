@@ -28,17 +28,23 @@ def test_a_list_parameter_takes_several_values(example, capsys):
 
 
 def test_the_help_lists_every_job():
-    assert all(name in cli.build_parser().format_help() for name in ("rank_files", "stream_route_cohorts"))
+    assert all(
+        name in cli.build_parser().format_help() for name in ("rank_files", "stream_route_cohorts")
+    )
 
 
 def cluster_session(checkpoint_dir):
-    session = Mock(**{"sparkContext.master": "yarn", "sparkContext.getCheckpointDir.return_value": None})
+    session = Mock(
+        **{"sparkContext.master": "yarn", "sparkContext.getCheckpointDir.return_value": None}
+    )
     session.conf.get.return_value = checkpoint_dir
     return session
 
 
 def test_the_workspace_is_the_folder_that_the_cluster_names():
-    assert fresh_folder(cluster_session("hdfs:///shared/"), "job").startswith("hdfs:///shared/cohortlens/job-")
+    assert fresh_folder(cluster_session("hdfs:///shared/"), "job").startswith(
+        "hdfs:///shared/cohortlens/job-"
+    )
 
 
 def test_a_cluster_never_falls_back_on_a_local_folder():

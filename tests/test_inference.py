@@ -7,7 +7,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cohortlens.functions.distributions import digamma, hypergeometric_tail, student_two_sided, trigamma
+from cohortlens.functions.distributions import (
+    digamma,
+    hypergeometric_tail,
+    student_two_sided,
+    trigamma,
+)
 from cohortlens.models.variance_prior import fit_prior
 from cohortlens.operators.joins import local_table
 from cohortlens.operators.resampling import cases_in_block
@@ -41,7 +46,8 @@ def tiny_dir(tmp_path_factory):
     return write_study(
         tmp_path_factory.mktemp("tiny"),
         expression_rows=[
-            (at, f"P{at}", code, 1, None, list(map(str, values))) for at, (code, values) in enumerate(SUBJECTS)
+            (at, f"P{at}", code, 1, None, list(map(str, values)))
+            for at, (code, values) in enumerate(SUBJECTS)
         ],
         gene_columns=enumerate(GENES, start=2),
         gene_clusters=[(gene, None, None, None, gene) for gene in GENES],
@@ -50,8 +56,14 @@ def tiny_dir(tmp_path_factory):
 
 def arms_of(gene, cases):
     column = GENES.index(gene)
-    scored = [(at in cases, values[column]) for at, (_, values) in enumerate(SUBJECTS) if column < len(values)]
-    return [np.array([score for is_case, score in scored if is_case == side]) for side in (True, False)]
+    scored = [
+        (at in cases, values[column])
+        for at, (_, values) in enumerate(SUBJECTS)
+        if column < len(values)
+    ]
+    return [
+        np.array([score for is_case, score in scored if is_case == side]) for side in (True, False)
+    ]
 
 
 def student_tail(t, dof):
@@ -63,15 +75,23 @@ def student_tail(t, dof):
 
 
 def test_student_tails(spark):
-    grid = local_table(spark, product([0, 1e-7, -0.9, 1, 2.5, -12], [1, 2.7, 30, 2e4]), "t double, dof double")
+    grid = local_table(
+        spark, product([0, 1e-7, -0.9, 1, 2.5, -12], [1, 2.7, 30, 2e4]), "t double, dof double"
+    )
     for t, dof, p in grid.select("*", student_two_sided(F.col("t"), F.col("dof"))).collect():
         assert p == pytest.approx(student_tail(t, dof), abs=1e-10)
 
 
 def test_hypergeometric_tails_keep_their_digits(spark):
-    cases = [(draws, hits) for draws in (1, 7, 130, 395) for hits in range(max(draws - 360, 0), min(draws, 40) + 1)]
+    cases = [
+        (draws, hits)
+        for draws in (1, 7, 130, 395)
+        for hits in range(max(draws - 360, 0), min(draws, 40) + 1)
+    ]
     table = local_table(spark, cases, "draws bigint, hits bigint")
-    for draws, hits, p in table.select("*", hypergeometric_tail(F.col("hits"), F.col("draws"), 40, 400)).collect():
+    for draws, hits, p in table.select(
+        "*", hypergeometric_tail(F.col("hits"), F.col("draws"), 40, 400)
+    ).collect():
         ways = sum(math.comb(40, k) * math.comb(360, draws - k) for k in range(hits, draws + 1))
         assert p == pytest.approx(ways / math.comb(400, draws), rel=1e-12, abs=0)
 
@@ -83,11 +103,16 @@ def test_digamma_and_trigamma_at_known_points():
 
 def test_significance_is_welchs_test_with_benjamini_hochberg(spark, awkward_dir):
     expected = {}
-    for row in query_shared(awkward_dir, "FROM stored_report WHERE least(n_case, n_control) > 1").to_pylist():
+    for row in query_shared(
+        awkward_dir, "FROM stored_report WHERE least(n_case, n_control) > 1"
+    ).to_pylist():
         sizes = np.array([row["n_case"], row["n_control"]])
         v = np.array([row["std_case"], row["std_control"]]) ** 2 / (sizes - 1)
         if v.any():
-            t, dof = (row["mean_case"] - row["mean_control"]) / v.sum() ** 0.5, v.sum() ** 2 / (v**2 / (sizes - 1)).sum()
+            t, dof = (
+                (row["mean_case"] - row["mean_control"]) / v.sum() ** 0.5,
+                v.sum() ** 2 / (v**2 / (sizes - 1)).sum(),
+            )
             expected[row["cluster_id"]] = (t, dof, student_tail(t, dof))
     ascending = sorted(p for *_, p in expected.values())
     scaled = [p * len(ascending) / rank for rank, p in enumerate(ascending, start=1)]
@@ -109,7 +134,9 @@ def test_moderated_t_follows_the_learned_prior(spark, sample_dir, tmp_path):
     n, s2, d = n[:, tested], s2[tested], n[:, tested].sum(axis=0) - 2
     e = np.log(s2) - digamma(d / 2, np.log) + np.log(d / 2)
     assert trigamma(d0 / 2) == pytest.approx(e.var(ddof=1) - trigamma(d / 2).mean(), rel=1e-10)
-    assert math.log(s0) == pytest.approx(e.mean() + digamma(d0 / 2, math.log) - math.log(d0 / 2), rel=1e-10)
+    assert math.log(s0) == pytest.approx(
+        e.mean() + digamma(d0 / 2, math.log) - math.log(d0 / 2), rel=1e-10
+    )
     shrunk = (d0 * s0 + d * s2) / (d0 + d)
     assert [row[0] for row in result] == np.array(positions)[tested].tolist()
     expected = np.c_[shrunk, gap / np.sqrt(shrunk * (1 / n).sum(axis=0))]
@@ -123,30 +150,46 @@ def test_variances_that_differ_only_by_chance_are_pooled_fully():
 @pytest.mark.parametrize(("block_size", "n_subjects"), [(7, 45), (10**9, 45 * 10**8)])
 def test_every_shuffle_deals_out_all_case_labels(block_size, n_subjects):
     blocks = range(math.ceil(n_subjects / block_size))
-    cases = np.array([cases_in_block(b, block_size, n_subjects, n_subjects // 3, 4000, seed=1) for b in blocks])
+    cases = np.array(
+        [cases_in_block(b, block_size, n_subjects, n_subjects // 3, 4000, seed=1) for b in blocks]
+    )
     assert (cases.sum(axis=0) == n_subjects // 3).all()
     assert cases[0].mean() == pytest.approx(block_size / 3, rel=0.03)
-    assert cases[0].var() == pytest.approx(block_size * 2 / 9 * (n_subjects - block_size) / (n_subjects - 1), rel=0.1)
+    assert cases[0].var() == pytest.approx(
+        block_size * 2 / 9 * (n_subjects - block_size) / (n_subjects - 1), rel=0.1
+    )
 
 
 @pytest.mark.parametrize("block_size", [2, 100])
-def test_permutation_p_values_approach_those_over_all_relabellings(spark, tiny_dir, monkeypatch, block_size):
+def test_permutation_p_values_approach_those_over_all_relabellings(
+    spark, tiny_dir, monkeypatch, block_size
+):
     def size_of_t(gene, cases):
         case, control = arms_of(gene, cases)
         if min(len(case), len(control)) == 0 or case.var() + control.var() == 0:
             return -math.inf
-        return abs(case.mean() - control.mean()) / math.sqrt(case.var() / len(case) + control.var() / len(control))
+        return (
+            abs(case.mean() - control.mean())
+            / math.sqrt(case.var() / len(case) + control.var() / len(control))
+        )
 
     monkeypatch.setattr("cohortlens.operators.resampling.SUBJECTS_PER_BLOCK", block_size)
     monkeypatch.setattr("cohortlens.operators.resampling.CLUSTERS_PER_BLOCK", block_size)
     result = tuples(permutation_p_values(spark, tiny_dir, trials=5000))
-    sizes = {gene: [size_of_t(gene, cases) for cases in combinations(range(9), 4)] for gene in ("a", "b", "late")}
+    sizes = {
+        gene: [size_of_t(gene, cases) for cases in combinations(range(9), 4)]
+        for gene in ("a", "b", "late")
+    }
     assert [row[0] for row in result] == list(sizes)
     for gene, t_score, *p_values in result:
         assert abs(t_score) == pytest.approx(size_of_t(gene, range(5, 9)))
-        for p_value, statistic in zip(p_values, (sizes[gene], np.max(list(sizes.values()), axis=0))):
+        for p_value, statistic in zip(
+            p_values, (sizes[gene], np.max(list(sizes.values()), axis=0))
+        ):
             exact = np.mean(np.array(statistic) >= abs(t_score) - 1e-9)
-            assert p_value == pytest.approx(exact, abs=0.001 + 4 * math.sqrt(exact * (1 - exact) / 5000))
+            assert p_value == pytest.approx(
+                exact, abs=0.001 + 4 * math.sqrt(exact * (1 - exact) / 5000)
+            )
 
 
 def test_bootstrap_intervals_match_the_exact_bootstrap_distribution(spark, tiny_dir):
@@ -164,7 +207,10 @@ def test_bootstrap_intervals_match_the_exact_bootstrap_distribution(spark, tiny_
 
 def test_bootstrap_in_strata_has_the_spread_of_the_plain_bootstrap(spark, sample_dir, monkeypatch):
     monkeypatch.setattr("cohortlens.operators.resampling.SUBJECTS_PER_BLOCK", 50)
-    errors = "SELECT sqrt(std_case ^ 2 / n_case + std_control ^ 2 / n_control) FROM stored_report ORDER BY cluster_id"
+    errors = (
+        "SELECT sqrt(std_case ^ 2 / n_case + std_control ^ 2 / n_control) "
+        "FROM stored_report ORDER BY cluster_id"
+    )
     expected = 2 * 1.96 * query_shared(sample_dir, errors)[0].to_numpy()
     widths = [high - low for *_, low, high in tuples(bootstrap_mean_differences(spark, sample_dir))]
     np.testing.assert_allclose(widths, expected, rtol=0.2)
@@ -177,7 +223,9 @@ def test_resampling_depends_only_on_the_seed(spark, tiny_dir, job):
 
 
 def test_quantiles_are_within_one_percent_of_their_rank(spark, awkward_dir):
-    groups = query_shared(awkward_dir, "SELECT cluster_id, arm, list(score) AS s FROM arm_scores GROUP BY ALL")
+    groups = query_shared(
+        awkward_dir, "SELECT cluster_id, arm, list(score) AS s FROM arm_scores GROUP BY ALL"
+    )
     exact = {(row["cluster_id"], row["arm"]): np.array(row["s"]) for row in groups.to_pylist()}
     result = tuples(approx_score_quantiles(spark, awkward_dir))
     assert [row[:2] for row in result] == sorted(exact)
@@ -199,5 +247,6 @@ def test_distinct_patients_are_within_five_percent(spark, request, study):
            JOIN listed_members USING (gene_id) GROUP BY ALL HAVING n > 0""",
     )
     assert {row[:2]: row[2] for row in tuples(approx_patients_per_cluster(spark, data_dir))} == {
-        (row["cluster_id"], row["arm"]): pytest.approx(row["n"], rel=0.05) for row in exact.to_pylist()
+        (row["cluster_id"], row["arm"]): pytest.approx(row["n"], rel=0.05)
+        for row in exact.to_pylist()
     }

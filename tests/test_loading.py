@@ -27,7 +27,8 @@ def test_cells_are_stored_once_even_after_a_stopped_run(spark, tmp_path):
     assert (output / "cells").read().count() == 3
 
     load_matrix_file(spark, path, output.path)
-    assert tuples((output / "cells").read(), "line_id", "cohort", "gene_id", "value", "is_missing") == [
+    cells = (output / "cells").read()
+    assert tuples(cells, "line_id", "cohort", "gene_id", "value", "is_missing") == [
         (2, "ad", "7", 1.5, False),
         (2, "ad", "8", 0, True),
         (4, "nci", "7", 2, False),
@@ -41,7 +42,9 @@ def test_validation_splits_a_file_into_clean_and_quarantined_lines(spark, tmp_pa
     validate_file(spark, path, str(tmp_path / "out"))
     clean = file_text(Output(spark, str(tmp_path / "out" / "clean")).current())
     assert clean == f"{header}\na,4,1,NA\nb,NA,,2\n"
-    quarantine = tuples(stored(spark, tmp_path / "out" / "quarantine"), "line_id", "line", "reasons.problem")
+    quarantine = tuples(
+        stored(spark, tmp_path / "out" / "quarantine"), "line_id", "line", "reasons.problem"
+    )
     assert quarantine == [
         (3, header, ["header_copy"]),
         (4, "a,1,x", ["bad_cells", "conflicting_diagnosis", "repeated_patient", "short"]),
@@ -49,11 +52,20 @@ def test_validation_splits_a_file_into_clean_and_quarantined_lines(spark, tmp_pa
 
 
 def test_the_typed_table_has_the_inferred_types_and_distinct_names(spark, tmp_path):
-    path = text_file(tmp_path, "ID,DIAGNOSIS,7,7,a.b c,none", "a,4, 12\t,1.5,1,NA", "b,NA,-3,2,word")
+    path = text_file(
+        tmp_path, "ID,DIAGNOSIS,7,7,a.b c,none", "a,4, 12\t,1.5,1,NA", "b,NA,-3,2,word"
+    )
     type_file(spark, path, str(tmp_path / "out"))
     table = stored(spark, tmp_path / "out")
     assert table.columns == ["ID", "DIAGNOSIS", "7", "7_2", "a.b c", "none"]
-    assert [kind for _, kind in table.dtypes] == ["string", "bigint", "bigint", "double", "string", "double"]
+    assert [kind for _, kind in table.dtypes] == [
+        "string",
+        "bigint",
+        "bigint",
+        "double",
+        "string",
+        "double",
+    ]
     assert tuples(table) == [("a", 4, 12, 1.5, "1", None), ("b", None, -3, 2.0, "word", None)]
 
 
@@ -63,7 +75,9 @@ def test_a_suffix_never_takes_the_name_of_another_column():
 
 def test_broken_catalogue_lines_are_quarantined_with_their_text(spark, tmp_path):
     broken = ['2,"open,,Human,7', "3,cut"]
-    path = text_file(tmp_path, "id,name,synonyms,organism,members", '1,"a, ""b""",NA,,7;;7', *broken)
+    path = text_file(
+        tmp_path, "id,name,synonyms,organism,members", '1,"a, ""b""",NA,,7;;7', *broken
+    )
     entries = load_catalog_file(spark, path, str(tmp_path / "out"))
     assert tuples(entries) == [(2, "1", 'a, "b"', None, None, "7;;7", 2)]
     assert tuples(stored(spark, tmp_path / "out" / "quarantine")) == list(enumerate(broken, 3))
@@ -71,7 +85,10 @@ def test_broken_catalogue_lines_are_quarantined_with_their_text(spark, tmp_path)
 
 def test_an_archive_splits_at_every_comma_and_is_never_overwritten(spark, tmp_path):
     path, target = text_file(tmp_path, '"β, γ",', ""), (tmp_path / "archive").as_uri()
-    assert tuples(archive_file(spark, path, target)) == [(1, 0, '"β'), (1, 1, ' γ"'), (1, 2, ""), (2, 0, "")]
+    assert (
+        tuples(archive_file(spark, path, target))
+        == [(1, 0, '"β'), (1, 1, ' γ"'), (1, 2, ""), (2, 0, "")]
+    )
     with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
         archive_file(spark, path, target)
 

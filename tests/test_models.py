@@ -6,7 +6,11 @@ import pytest
 from cohortlens.models.programs import program_usage
 from cohortlens.models.risk import RiskModel
 from cohortlens.plans.genes.gene_pairs import coexpression_modules
-from cohortlens.plans.learning.supervised import diagnosis_classifier, mci_risk_scores, sparse_marker_genes
+from cohortlens.plans.learning.supervised import (
+    diagnosis_classifier,
+    mci_risk_scores,
+    sparse_marker_genes,
+)
 from cohortlens.plans.learning.unsupervised import (
     expression_programs,
     hidden_factor_adjustment,
@@ -47,17 +51,30 @@ def centred(logs):
 
 @pytest.fixture(scope="module")
 def best_single_auc(sample_dir):
-    rows = query_shared(sample_dir, "SELECT row_id, arm FROM expression_rows JOIN arms USING (diagnosis)").to_pandas()
+    rows = query_shared(
+        sample_dir, "SELECT row_id, arm FROM expression_rows JOIN arms USING (diagnosis)"
+    ).to_pandas()
     scores = query_shared(sample_dir, "FROM arm_row_scores").to_pandas()
-    features = scores.pivot(index="row_id", columns="cluster_id", values="score").reindex(rows.row_id).fillna(0)
+    features = (
+        scores.pivot(index="row_id", columns="cluster_id", values="score")
+        .reindex(rows.row_id)
+        .fillna(0)
+    )
     return max(auc(values, rows.arm == "case") for _, values in features.items())
 
 
-def test_cross_validated_predictions_beat_the_best_single_cluster(spark, sample_dir, best_single_auc, tmp_path):
+def test_cross_validated_predictions_beat_the_best_single_cluster(
+    spark, sample_dir, best_single_auc, tmp_path
+):
     result = diagnosis_classifier(spark, sample_dir, output_dir=str(tmp_path)).toPandas()
     assert result.probability.between(0, 1).all()
     assert (result.groupby("patient_id").fold.nunique() == 1).all()
-    assert result.drop_duplicates("patient_id").fold.value_counts(normalize=True).between(0.18, 0.22).all()
+    assert (
+        result.drop_duplicates("patient_id")
+        .fold.value_counts(normalize=True)
+        .between(0.18, 0.22)
+        .all()
+    )
     achieved = auc(result.probability, result.label)
     assert achieved > best_single_auc
     assert stored(spark, tmp_path / "performance").first().auc == pytest.approx(achieved, abs=1e-4)
@@ -80,13 +97,18 @@ def test_risk_rises_with_the_stage_of_disease(spark, sample_dir, best_single_auc
     assert result.risk.between(0, 1).all()
     assert means["nci"] < means["mci"] < means["ad"]
     assert auc(arms.risk, arms.cohort == "ad") > best_single_auc
-    assert all(f.genes and f.deviation > 0 for f in RiskModel.load(Output(spark, str(tmp_path / "model"))).features)
+    assert all(
+        f.genes and f.deviation > 0
+        for f in RiskModel.load(Output(spark, str(tmp_path / "model"))).features
+    )
 
 
 def test_risk_is_the_same_when_the_catalogue_is_too_large_to_ship(spark, awkward_dir, monkeypatch):
     shipped = dict(tuples(mci_risk_scores(spark, awkward_dir), "row_id", "risk"))
     monkeypatch.setattr("cohortlens.operators.scoring.MAX_INLINE_PAIRS", 0)
-    assert dict(tuples(mci_risk_scores(spark, awkward_dir), "row_id", "risk")) == pytest.approx(shipped)
+    assert dict(
+        tuples(mci_risk_scores(spark, awkward_dir), "row_id", "risk")
+    ) == pytest.approx(shipped)
 
 
 def test_the_signature_beats_the_twenty_strongest_genes(spark, sample_dir, tmp_path):
@@ -102,7 +124,10 @@ def test_the_signature_beats_the_twenty_strongest_genes(spark, sample_dir, tmp_p
     np.testing.assert_allclose(signature["mean"], np.nanmean(logs, axis=0)[chosen])
     np.testing.assert_allclose(signature.deviation, np.nanstd(logs, axis=0)[chosen])
     assert len(signature) == 20
-    assert auc(z[:, chosen] @ signature.weight, is_case) > auc(z[:, strongest] @ np.sign(gaps[strongest]), is_case)
+    assert (
+        auc(z[:, chosen] @ signature.weight, is_case)
+        > auc(z[:, strongest] @ np.sign(gaps[strongest]), is_case)
+    )
 
 
 def test_subtypes_recover_planted_groups_of_unequal_size(spark, tmp_path):
@@ -125,30 +150,43 @@ def test_each_of_a_few_distinct_profiles_is_its_own_subtype(spark, tmp_path, gro
     assert tuples(result, "row_id", "subtype") == list(enumerate(groups))
 
 
-@pytest.mark.parametrize(("study", "max_gram_width"), [("awkward_dir", 100), ("sample_dir", 1000), ("sample_dir", 0)])
-def test_principal_components_are_those_of_the_exact_decomposition(spark, request, monkeypatch, study, max_gram_width):
+@pytest.mark.parametrize(
+    ("study", "max_gram_width"), [("awkward_dir", 100), ("sample_dir", 1000), ("sample_dir", 0)]
+)
+def test_principal_components_are_those_of_the_exact_decomposition(
+    spark, request, monkeypatch, study, max_gram_width
+):
     monkeypatch.setattr("cohortlens.models.spectrum.MAX_GRAM_WIDTH", max_gram_width)
     monkeypatch.setattr("cohortlens.operators.dense.FAN_IN", 3)
     data_dir = request.getfixturevalue(study)
     left, singular, _ = np.linalg.svd(centred(log_matrix(data_dir)[2]), full_matrices=False)
     result = np.array(tuples(principal_components(spark, data_dir))).reshape(len(left), 5, 4)
     np.testing.assert_allclose(np.abs(result[..., 2]), np.abs(left * singular)[:, :5], atol=1e-3)
-    np.testing.assert_allclose(result[0, :, 3], singular[:5] ** 2 / np.square(singular).sum(), rtol=1e-7)
+    np.testing.assert_allclose(
+        result[0, :, 3], singular[:5] ** 2 / np.square(singular).sum(), rtol=1e-7
+    )
 
 
 def test_components_without_variance_are_left_out(spark, tmp_path):
     logs = 3 + np.outer([0, 1, 2, 5], [1, 2, 0, 1, 3, 1])
     result = principal_components(spark, planted_study(tmp_path, logs, ["1"] * 4))
-    assert tuples(result.select("component", "variance_share").distinct()) == [(1, pytest.approx(1))]
+    assert tuples(result.select("component", "variance_share").distinct()) == [
+        (1, pytest.approx(1))
+    ]
 
 
 def test_programs_come_close_to_the_best_approximation_of_their_rank(spark, sample_dir, tmp_path):
     result = tuples(expression_programs(spark, sample_dir, output_dir=str(tmp_path)))
-    genes, rows = (np.reshape([row[3] for row in result if row[0] == side], (-1, 8)) for side in ("gene", "row"))
+    genes, rows = (
+        np.reshape([row[3] for row in result if row[0] == side], (-1, 8))
+        for side in ("gene", "row")
+    )
     logs = log_matrix(sample_dir)[2]
     logs = np.nan_to_num(logs[np.isfinite(logs).any(axis=1)])
     assert min(genes.min(), rows.min()) >= 0
-    assert np.linalg.norm(logs - rows @ genes.T) < 1.03 * np.linalg.norm(np.linalg.svdvals(logs)[8:])
+    assert (
+        np.linalg.norm(logs - rows @ genes.T) < 1.03 * np.linalg.norm(np.linalg.svdvals(logs)[8:])
+    )
     saved = np.array([weights for _, weights in tuples(stored(spark, tmp_path), "pos", "weights")])
     np.testing.assert_allclose(program_usage(logs, saved), rows, atol=1e-8)
 
@@ -161,13 +199,20 @@ def test_the_same_seed_gives_the_same_model(spark, sample_dir, job):
 def test_imputation_beats_the_column_means_on_held_out_cells(spark, sample_dir, tmp_path):
     result = impute_missing_cells(spark, sample_dir, output_dir=str(tmp_path)).toPandas()
     rows, positions, logs = log_matrix(sample_dir)
-    held_out = (np.add.outer([row["row_id"] for row in rows], positions) % 20 == 0) & np.isfinite(logs)
-    baseline = np.sqrt(np.mean((logs - np.nanmean(np.where(held_out, np.nan, logs), axis=0))[held_out] ** 2))
+    held_out = (
+        np.add.outer([row["row_id"] for row in rows], positions) % 20 == 0
+    ) & np.isfinite(logs)
+    baseline = np.sqrt(
+        np.mean((logs - np.nanmean(np.where(held_out, np.nan, logs), axis=0))[held_out] ** 2)
+    )
     tested = result[result.kind == "held_out"].sort_values(["row_id", "pos"])
     error = np.sqrt(np.mean((tested.predicted - logs[held_out]) ** 2))
     np.testing.assert_allclose(tested.actual, logs[held_out])
     assert error < 0.7 * baseline
-    assert tuple(stored(spark, tmp_path / "held_out_error").first()) == pytest.approx((len(tested), error, baseline))
+    assert (
+        tuple(stored(spark, tmp_path / "held_out_error").first())
+        == pytest.approx((len(tested), error, baseline))
+    )
 
 
 def test_imputation_fills_every_gap_and_keeps_every_number(spark, awkward_dir, tmp_path):
@@ -195,7 +240,12 @@ def test_batch_correction_removes_planted_batches_and_keeps_the_disease(spark, t
     batches = np.r_[np.repeat(np.arange(4), 60), 4]
     is_case = random.random(241) < np.array([0.2, 0.4, 0.6, 0.8, 0.5])[batches]
     noise = random.normal(0, 0.3, (241, 30)) * np.array([0.5, 1, 1, 2, 1])[batches, None]
-    logs = 9 + np.outer(is_case, np.arange(30) < 5) + (random.normal(0, 1, (5, 30)) + np.c_[:5])[batches] + noise
+    logs = (
+        9
+        + np.outer(is_case, np.arange(30) < 5)
+        + (random.normal(0, 1, (5, 30)) + np.c_[:5])[batches]
+        + noise
+    )
     logs[:, -1], logs[5, 3] = 2, np.nan
     data_dir = planted_study(tmp_path, logs, np.where(is_case, "4", "1"), batches)
     cells = shrunken_batch_correction(spark, data_dir).toPandas()
@@ -215,7 +265,12 @@ def test_holding_a_hidden_factor_fixed_removes_its_false_findings(spark, tmp_pat
     random = np.random.default_rng(0)
     is_case = np.arange(300) % 2
     confounder = np.outer(random.normal(0, 1, 300) + 1.5 * is_case, random.normal(0, 0.6, 60))
-    logs = 12 + confounder + np.outer(is_case, np.arange(60) < 4) * 0.5 + random.normal(0, 0.3, (300, 60))
+    logs = (
+        12
+        + confounder
+        + np.outer(is_case, np.arange(60) < 4) * 0.5
+        + random.normal(0, 0.3, (300, 60))
+    )
     data_dir = planted_study(tmp_path, logs, np.where(is_case, "4", "1"))
     result = hidden_factor_adjustment(spark, data_dir, k=2).toPandas().sort_values("rank")
     true, false = result[:4], result[4:]
@@ -231,9 +286,15 @@ def test_mixups_are_true_pairs_and_nearly_all_are_found(spark, tmp_path):
     patients = np.r_[np.arange(301), [300] * 149]
     logs = random.normal(8, 1, (201, 120))[tissues] + random.normal(0, 0.3, (450, 120))
     logs[0, :20] = np.nan
-    found = tuples(find_sample_mixups(spark, planted_study(tmp_path, logs, ["1"] * 450, patients=patients)))
+    found = tuples(
+        find_sample_mixups(spark, planted_study(tmp_path, logs, ["1"] * 450, patients=patients))
+    )
     correlations = np.corrcoef(centred(logs))
-    true = {(a, b) for a, b in np.argwhere(correlations >= 0.9) if 0 < a < b and patients[a] != patients[b]}
+    true = {
+        (a, b)
+        for a, b in np.argwhere(correlations >= 0.9)
+        if 0 < a < b and patients[a] != patients[b]
+    }
     assert len(true) > 50
     assert len(found) >= 0.95 * len(true)
     for a, b, *rest in found:
@@ -244,5 +305,7 @@ def test_mixups_are_true_pairs_and_nearly_all_are_found(spark, tmp_path):
 def test_modules_are_stored_as_a_catalogue(spark, tmp_path):
     signal, other = np.random.default_rng(0).normal(0, 1, (2, 30))
     logs = 6 + np.c_[signal, other, 0.5 * signal, -signal]
-    coexpression_modules(spark, planted_study(tmp_path / "study", logs, ["1"] * 30), output_dir=str(tmp_path / "out"))
+    coexpression_modules(
+        spark, planted_study(tmp_path / "study", logs, ["1"] * 30), output_dir=str(tmp_path / "out")
+    )
     assert tuples(stored(spark, tmp_path / "out"), "cluster_id", "members") == [("2", "0;2")]

@@ -1,6 +1,5 @@
 """The distributed building blocks against brute force, with their rows spread over many tasks."""
 
-import math
 import random
 import statistics
 from itertools import accumulate, combinations
@@ -33,9 +32,46 @@ def apply(spark, function, texts):
 
 @pytest.mark.parametrize("parse", [number, lambda cell: finite(cast_cells(F.array(cell))[0])])
 def test_only_plain_finite_decimals_are_numbers(spark, parse):
-    numbers = {"12": 12, "-0.03": -0.03, "+2.5": 2.5, ".5": 0.5, "7.": 7, "1e-04": 1e-4, " 3\t": 3, "\v4\n": 4}
-    others = [None, "", " ", "NA", "NaN", "inf", "-Infinity", "1e999", "1d", "1f", "0x1p3", "-0X1P3", "1_0"]
-    others += [".", "1e", "1.2.3", "١", "\x011", "1\x01", " 1", "1 2", "+", "1e+", "0x1p", "9" * 400, "1\x7f"]
+    numbers = {
+        "12": 12,
+        "-0.03": -0.03,
+        "+2.5": 2.5,
+        ".5": 0.5,
+        "7.": 7,
+        "1e-04": 1e-4,
+        " 3\t": 3,
+        "\v4\n": 4,
+    }
+    others = [
+        None,
+        "",
+        " ",
+        "NA",
+        "NaN",
+        "inf",
+        "-Infinity",
+        "1e999",
+        "1d",
+        "1f",
+        "0x1p3",
+        "-0X1P3",
+        "1_0",
+    ]
+    others += [
+        ".",
+        "1e",
+        "1.2.3",
+        "١",
+        "\x011",
+        "1\x01",
+        " 1",
+        "1 2",
+        "+",
+        "1e+",
+        "0x1p",
+        "9" * 400,
+        "1\x7f",
+    ]
     assert apply(spark, parse, [*numbers, *others]) == numbers | dict.fromkeys(others)
 
 
@@ -44,7 +80,15 @@ def test_log_values_floor_at_zero_and_keep_gaps(spark):
 
 
 def test_plain_integers(spark):
-    forms = {" 007": "7", "+40\n": "40", "-0": "0", "-01": "-1", "9" * 50: "9" * 50, "5.0": None, "": None}
+    forms = {
+        " 007": "7",
+        "+40\n": "40",
+        "-0": "0",
+        "-01": "-1",
+        "9" * 50: "9" * 50,
+        "5.0": None,
+        "": None,
+    }
     assert apply(spark, plain_integer, forms) == forms
 
 
@@ -53,7 +97,9 @@ def test_rows_are_numbered_across_tasks_within_groups(spark):
     table = local_table(spark, rows, "group string, value int").repartition(5)
     numbered, sizes = number_rows(table, [F.desc("value")], "nth", by=["group"])
     assert sizes == {("hot",): 300, ("cold",): 5}
-    assert tuples(numbered) == sorted((sizes[group,] - value, group, value) for group, value in rows)
+    assert tuples(numbered) == sorted(
+        (sizes[group,] - value, group, value) for group, value in rows
+    )
 
 
 @pytest.mark.parametrize("n", [3, 1000])
@@ -96,7 +142,11 @@ def test_a_hot_key_is_spread_over_the_tasks_of_a_shuffled_lookup(spark, monkeypa
 
 
 def test_each_weight_is_credited_to_both_ends(spark):
-    edges = local_table(spark, [("a", "b", 3), ("b", "b", 5), (None, "a", None)], "src string, dst string, weight int")
+    edges = local_table(
+        spark,
+        [("a", "b", 3), ("b", "b", 5), (None, "a", None)],
+        "src string, dst string, weight int",
+    )
     assert tuples(endpoint_totals(edges)) == [("a", 3, 2), ("b", 13, 3)]
 
 
@@ -105,13 +155,18 @@ def test_long_chains_and_hubs_are_single_components(spark):
     hub = [(2050, spoke) for spoke in range(2000, 2100)]
     edges = [*zip(range(100), range(1, 100)), *zip(shuffled, shuffled[1:]), *hub, (5000, 5000)]
     components = connected_components(local_table(spark, edges, "src int, dst int"))
-    assert tuples(components) == [(first + at, first) for first in (0, 1000, 2000) for at in range(100)]
+    assert tuples(components) == [
+        (first + at, first) for first in (0, 1000, 2000) for at in range(100)
+    ]
 
 
 def test_overlaps_are_exact_with_hub_genes_and_equal_sets(spark):
     draw = random.Random(0)
     sets = {
-        str(at): {*draw.sample(range(3), draw.randint(0, 3)), *draw.sample(range(3, 25), draw.randint(1, 6))}
+        str(at): {
+            *draw.sample(range(3), draw.randint(0, 3)),
+            *draw.sample(range(3, 25), draw.randint(1, 6)),
+        }
         for at in range(300)
     } | {f"copy {at}": {0, 7} for at in range(20)}
     members = [(cluster_id, str(gene)) for cluster_id, genes in sets.items() for gene in genes]
@@ -124,7 +179,9 @@ def test_overlaps_are_exact_with_hub_genes_and_equal_sets(spark):
 
 
 def test_leaving_out_a_batch_with_a_huge_spike_loses_no_digits(spark, tmp_path):
-    rows = [(at, f"P{at}", "14"[at % 2], at % 5, None, [str(at * at % 11), "3"]) for at in range(40)]
+    rows = [
+        (at, f"P{at}", "14"[at % 2], at % 5, None, [str(at * at % 11), "3"]) for at in range(40)
+    ]
     data_dir = write_study(
         tmp_path,
         expression_rows=[*rows, (99, "spike", "4", 0, None, ["1e12", "1e12"])],

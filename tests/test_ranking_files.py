@@ -81,7 +81,9 @@ def test_a_repeated_line_adds_into_the_same_score(spark, tmp_path):
 def test_a_matrix_of_25000_genes_is_ranked(spark, tmp_path):
     names = "".join(f"x{gene}," for gene in range(25_000))
     lines = [line.split(",", 2) for line in MATRIX.splitlines(keepends=True)]
-    wide = [f"{a},{b},{'1,' * 25_000 if at else names}{rest}" for at, (a, b, rest) in enumerate(lines)]
+    wide = [
+        f"{a},{b},{'1,' * 25_000 if at else names}{rest}" for at, (a, b, rest) in enumerate(lines)
+    ]
     assert report(spark, tmp_path, "".join(wide)) == EXPECTED
 
 
@@ -110,7 +112,9 @@ def test_swapping_the_arms_negates_t_and_scaling_leaves_it(spark, example):
     scores = score_sets(swapped, ClusterIndex.of(catalog, matrix), ARM_SUBJECT)
     scaled = scores.withColumn("score", F.col("score") * 0.1).repartition(5)
     expected = {cluster_id: t and -t for cluster_id, t, *_ in REPORT}
-    assert dict(tuples(t_scores(scaled), "cluster_id", "t_score")) == pytest.approx(expected, abs=1e-6)
+    assert (
+        dict(tuples(t_scores(scaled), "cluster_id", "t_score")) == pytest.approx(expected, abs=1e-6)
+    )
 
 
 def test_variance_survives_a_large_offset_and_is_zero_for_equal_values(spark):

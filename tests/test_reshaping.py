@@ -9,7 +9,11 @@ from pyspark.sql import functions as F
 from cohortlens.operators.transpose import joined_blocks, transpose_matrix
 from cohortlens.plans.ranking.stored import cluster_ranking
 from cohortlens.plans.reshaping.exports import export_file, restore_export
-from cohortlens.plans.reshaping.tables import readings_to_matrix, split_by_cohort, transpose_by_cohort
+from cohortlens.plans.reshaping.tables import (
+    readings_to_matrix,
+    split_by_cohort,
+    transpose_by_cohort,
+)
 from cohortlens.sources.exports import write_cohort_matrices
 from cohortlens.sources.matrix_file import read_matrix
 from cohortlens.sources.outputs import Output
@@ -50,7 +54,9 @@ def test_a_rerun_replaces_the_export_and_an_empty_cohort_keeps_its_names(spark,
     assert exported(spark, tmp_path / "out", "mci") == "PATIENT_ID,\nDIAGNOSIS,\n7,\n"
 
 
-def test_lines_too_long_for_memory_are_written_and_restored_in_pieces(spark, example, tmp_path, monkeypatch):
+def test_lines_too_long_for_memory_are_written_and_restored_in_pieces(
+    spark, example, tmp_path, monkeypatch
+):
     monkeypatch.setattr("cohortlens.sources.exports.MAX_LINE_BYTES", 10)
     monkeypatch.setattr("cohortlens.operators.transpose.MAX_CELLS_PER_BLOCK", 14)
     with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
@@ -67,11 +73,16 @@ def test_the_codes_of_a_cohort_can_be_chosen(spark, example, tmp_path):
 
 
 @pytest.mark.parametrize("cells_per_block", [1, 30, 10_000])
-def test_the_blocks_of_a_transposed_matrix_join_into_its_columns(spark, example, monkeypatch, cells_per_block):
+def test_the_blocks_of_a_transposed_matrix_join_into_its_columns(
+    spark, example, monkeypatch, cells_per_block
+):
     monkeypatch.setattr("cohortlens.operators.transpose.MAX_CELLS_PER_BLOCK", cells_per_block)
     blocks = transpose_matrix(read_matrix(spark, example[0]))
     columns = tuples(blocks.groupBy("pos", "name").agg(F.flatten(joined_blocks("items"))))
-    assert [(name, *items) for _, name, items in columns] == list(zip(*csv.reader(MATRIX.splitlines())))
+    assert (
+        [(name, *items) for _, name, items in columns]
+        == list(zip(*csv.reader(MATRIX.splitlines())))
+    )
 
 
 def test_one_cohort_is_read_alone_with_its_cells_unchanged(spark, awkward_dir, tmp_path):
@@ -84,7 +95,9 @@ def test_one_cohort_is_read_alone_with_its_cells_unchanged(spark, awkward_dir, t
 
 def test_row_ids_are_stored_in_the_order_of_the_gene_major_values(spark, awkward_dir, tmp_path):
     transpose_by_cohort(spark, awkward_dir, str(tmp_path))
-    blocks = stored(spark, tmp_path / "genes").join(stored(spark, tmp_path / "samples"), ["cohort", "block"])
+    blocks = stored(spark, tmp_path / "genes").join(
+        stored(spark, tmp_path / "samples"), ["cohort", "block"]
+    )
     cells = blocks.where("pos = 3").select(F.inline(F.arrays_zip("row_ids", "cell_values")))
     matrix = Study(spark, awkward_dir).matrix
     assert tuples(cells) == tuples(matrix.rows.select("row_id", matrix.numbers()[1]))
@@ -101,8 +114,12 @@ def test_the_pivoted_feed_is_a_matrix_file(spark, awkward_dir, tmp_path):
 def test_the_ranking_is_published_as_csv_in_rank_order(spark, awkward_dir, tmp_path):
     with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
         ranking = tuples(cluster_ranking(spark, awkward_dir, str(tmp_path)))
-    parts = sorted(Path(Output(spark, str(tmp_path)).current().removeprefix("file:")).glob("part-*"))
-    written = [row for part in parts for row in csv.DictReader(part.read_text("utf-8").splitlines())]
+    parts = sorted(
+        Path(Output(spark, str(tmp_path)).current().removeprefix("file:")).glob("part-*")
+    )
+    written = [
+        row for part in parts for row in csv.DictReader(part.read_text("utf-8").splitlines())
+    ]
     assert len(parts) > 1
     assert [(int(row["rank"]), row["cluster_id"], row["cluster_name"]) for row in written] == [
         (rank, cluster_id, "NA" if name is None else name) for rank, cluster_id, name, _ in ranking

@@ -8,7 +8,15 @@ from cohortlens.sources.keyed_table import KeyedTable
 from cohortlens.sources.outputs import Output
 from cohortlens.sources.study import Study
 from tests.awkward_study import START
-from tests.support import add_part, assert_matches_sql, query_shared, stop_before_completing, stored, tuples, write_study
+from tests.support import (
+    add_part,
+    assert_matches_sql,
+    query_shared,
+    stop_before_completing,
+    stored,
+    tuples,
+    write_study,
+)
 
 
 def count(data_dir, rows):
@@ -35,7 +43,12 @@ def test_replaying_the_feed_changes_nothing(spark, awkward_dir, tmp_path):
 
 def test_a_late_increment_never_replaces_a_newer_row(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("cohortlens.sources.keyed_table.MAX_PENDING_INCREMENTS", 2)
-    rows = [[("a", 5, "new")], [("a", 1, "late"), ("b", None, "undated")], [("c", 1, "c")], [("b", 0, "dated")]]
+    rows = [
+        [("a", 5, "new")],
+        [("a", 1, "late"), ("b", None, "undated")],
+        [("c", 1, "c")],
+        [("b", 0, "dated")],
+    ]
     increments = [local_table(spark, part, "key string, time int, value string") for part in rows]
     table = KeyedTable(Output(spark, str(tmp_path)), increments[0].schema, ["key"], ["time"])
     for increment in increments:
@@ -47,7 +60,9 @@ def test_applying_diagnoses_twice_changes_nothing(spark, awkward_dir, tmp_path):
     jobs.t_scores_after_rediagnosis(spark, awkward_dir, str(tmp_path))
     study, revised = Study(spark, awkward_dir), stored(spark, tmp_path / "matrix")
     assert tuples(revised) != tuples(study.rows)
-    assert tuples(jobs.apply_diagnoses(revised, study.table("diagnosis_updates"))) == tuples(revised)
+    assert tuples(
+        jobs.apply_diagnoses(revised, study.table("diagnosis_updates"))
+    ) == tuples(revised)
     unmatched = count(awkward_dir, "diagnosis_updates ANTI JOIN expression_rows USING (patient_id)")
     assert stored(spark, tmp_path / "unmatched_updates").count() == unmatched > 0
 
@@ -58,7 +73,10 @@ def test_the_monthly_report_resumes_at_the_first_unfinished_month(spark, awkward
         job(spark, awkward_dir, str(tmp_path))
     assert_matches_sql(job(spark, awkward_dir, str(tmp_path)), job, awkward_dir)
     entries = Output(spark, str(tmp_path / "ledger")).versions()
-    assert [(entry.number, entry.label[:7]) for entry in entries] == [(1, "2024-01"), (3, "2024-02"), (4, "2024-03")]
+    assert (
+        [(entry.number, entry.label[:7]) for entry in entries]
+        == [(1, "2024-01"), (3, "2024-02"), (4, "2024-03")]
+    )
     undated = count(awkward_dir, "expression_rows WHERE measured_at IS NULL")
     assert stored(spark, tmp_path / "quarantine").count() == undated > 0
 
