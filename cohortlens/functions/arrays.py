@@ -1,11 +1,12 @@
 """Expressions over array columns."""
 
 import json
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from typing import Any
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def constant(value: Any, data_type: str) -> Column:
@@ -13,6 +14,12 @@ def constant(value: Any, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
+def records(rows: Iterable[Sequence], schema: str) -> Column:
+    """Rows of Python values as one literal array of structs."""
+    names = StructType.fromDDL(schema).names
+    return constant([dict(zip(names, row)) for row in rows], f"array<struct<{schema}>>")
+
+
 def doubles(values: Iterable[float]) -> Column:
     """A literal array of doubles."""
     return constant([float(value) for value in values], "array<double>")

@@ -5,6 +5,7 @@ the batch stretches. Cohort levels are compared within batches, so a batch with
 cases does not pass for a shifted one.
 """
 
+from functools import partial
 from itertools import product
 
 import numpy as np
@@ -12,13 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.functions.arrays import constant, doubles
-from cohortlens.functions.cells import or_zero
 from cohortlens.functions.codes import COHORTS
 from cohortlens.functions.moments import Moments, combine
 from cohortlens.operators.contrasts import group_stats
 from cohortlens.operators.dense import map_rows, ratio
 from cohortlens.operators.joins import Lookup
-from cohortlens.operators.matrix import melt
+from cohortlens.operators.matrix import Matrix, melt
 from cohortlens.workspace import checkpoint
 
 _POSTERIOR_UPDATES = 20
@@ -26,71 +26,108 @@ _POSTERIOR_UPDATES = 20
 _MIN_VARIANCE = 1e-12
 
 
-def _cohort_levels(batches: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each gene's fitted level per cohort in an average batch, and its residual deviation."""
-    cohorts, batch, k = [Moments.read(cohort) for cohort in COHORTS], Moments.read(), len(COHORTS)
-    terms = [
-        *(cohort.n for cohort in cohorts),
-        *(cohort.n * cohort.mean for cohort in cohorts),
-        *(cohort.n * (cohort.mean - batch.mean) for cohort in cohorts),
-        *(first.n / batch.n * second.n for first, second in product(cohorts, repeat=2)),
-        batch.scatter,
-        batch.n - 1,
-    ]
-    sums = np.zeros((width, len(terms)))
-    for column, *totals in batches.where(batch.n > 0).groupBy("column").agg(
-        *(or_zero(F.sum(t)) for t in terms)
-    ).collect():
-        sums[column] = totals
-    n, total, contrast, shared, scatter, dof = np.split(
-        sums, np.cumsum([k, k, k, k * k, 1]), axis=1
-    )
+def correct_batches(matrix: Matrix) -> tuple[DataFrame, DataFrame]:
+    """The rows, which need a ``cohort``, with their ``logs`` and the ``corrected`` ones.
+
+    Also returns what was learned: ``batch_id`` with its ``shifts`` and ``scales`` per gene column.
+    """
+    rows = checkpoint(matrix.rows.withColumn("logs", matrix.log_values()).drop("cells"))
+    cells = melt(rows, "logs", ["batch_id", "cohort"])
+    moments = group_stats(cells, ["batch_id", "column"], "cohort", COHORTS, "value")
+    moments = checkpoint(moments.select("*", *combine(*map(Moments.read, COHORTS)).columns()))
+    levels, deviations = _fit_cohort_levels(**_sum_over_batches(moments, matrix.width))
+    learned = Lookup(_fit_batches(moments, levels, deviations))
+    by_cohort = constant(dict(zip(COHORTS, levels.T.tolist())), "map<string, array<double>>")
+
+    def correct(value: Column, at: Column) -> Column:
+        level = by_cohort[F.col("cohort")][at]
+        return level + (value - level - F.col("shifts")[at]) / F.col("scales")[at]
+
+    corrected = F.transform("logs", correct).alias("corrected")
+    joined = learned.join(rows, ["batch_id"], spread_by=["row_id"])
+    return joined.select(*rows.columns, corrected), learned.frame
+
+
+def _sum_over_batches(moments: DataFrame, width: int) -> dict[str, np.ndarray]:
+    """Per gene column, the sums that a least-squares fit with one constant per batch needs."""
+    cohorts, batch = list(map(Moments.read, COHORTS)), Moments.read()
+    terms = {
+        "n": [cohort.n for cohort in cohorts],
+        "total": [cohort.n * cohort.mean for cohort in cohorts],
+        "excess": [cohort.n * (cohort.mean - batch.mean) for cohort in cohorts],
+        "shared": [a.n / batch.n * b.n for a, b in product(cohorts, repeat=2)],
+        "within": [batch.scatter, batch.n - 1],
+    }
+    aggregates = (F.array(*map(F.sum, addends)).alias(name) for name, addends in terms.items())
+    sums = {name: np.zeros((width, len(addends))) for name, addends in terms.items()}
+    for gene in moments.where(batch.n > 0).groupBy("column").agg(*aggregates).collect():
+        for name in terms:
+            sums[name][gene.column] = [value or 0 for value in gene[name]]
+    return sums
+
+
+def _fit_cohort_levels(
+    n: np.ndarray, total: np.ndarray, excess: np.ndarray, shared: np.ndarray, within: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each gene's level per cohort in an average batch, and its residual deviation."""
+    width, k = n.shape
+    normal = n[:, :, None] * np.eye(k) - shared.reshape(width, k, k)
+    strengths, axes = np.linalg.eigh(normal)
+    comparable = strengths > 1e-12 * n.sum(axis=1, keepdims=True)
+    inverse = (axes * ratio(1.0, strengths * comparable)[:, None, :]) @ axes.mT
 
     # Start from the plain cohort means, which stay wherever no batch allows a comparison.
-    normal, plain = n[:, :, None] * np.eye(k) - shared.reshape(width, k, k), ratio(total, n)
-    values, vectors = np.linalg.eigh(normal)
-    values *= values > 1e-12 * n.sum(axis=1, keepdims=True)
-    unexplained = contrast - np.einsum("gij,gj->gi", normal, plain)
-    levels = plain + np.einsum(
-        "gik,gk,gjk,gj->gi", vectors, ratio(1.0, values), vectors, unexplained
-    )
+    levels = ratio(total, n)
+    unexplained = excess[..., None] - normal @ levels[..., None]
+    levels += (inverse @ unexplained)[..., 0]
     levels += ratio((total - n * levels).sum(axis=1), n.sum(axis=1))[:, None]
-    variance = ratio(
-        scatter[:, 0] - (levels * contrast).sum(axis=1), dof[:, 0] - (values > 0).sum(axis=1)
-    )
+
+    scatter, dof = within.T
+    variance = ratio(scatter - (levels * excess).sum(axis=1), dof - comparable.sum(axis=1))
     return levels, np.sqrt(np.where(variance > _MIN_VARIANCE, variance, 0))
 
 
-def shrink_batches(
-    n: np.ndarray, mean: np.ndarray, var: np.ndarray, deviations: np.ndarray
-) -> np.ndarray:
+def _fit_batches(moments: DataFrame, levels: np.ndarray, deviations: np.ndarray) -> DataFrame:
+    """``batch_id``, ``shifts`` and ``scales`` from what the cohort levels leave unexplained."""
+
+    def residual(cohort: str, level: np.ndarray) -> Moments:
+        own = Moments.read(cohort)
+        return Moments(own.n, own.mean - F.get(doubles(level), "column"), own.var)
+
+    residuals = combine(*map(residual, COHORTS, levels.T)).columns()
+    genes = F.sort_array(F.collect_list(F.struct("column", *residuals))).alias("genes")
+    fit = map_rows(partial(_shrink, deviations), "genes.n", "genes.mean", "genes.var")
+    width = len(deviations)
+    halves = {"shifts": F.slice("fit", 1, width), "scales": F.slice("fit", width + 1, width)}
+    fitted = moments.groupBy("batch_id").agg(genes).select("batch_id", fit.alias("fit"))
+    return fitted.withColumns(halves).drop("fit")
+
+
+def _shrink(deviations: np.ndarray, n: np.ndarray, mean: np.ndarray, var: np.ndarray) -> np.ndarray:
     """For batches by genes of residual moments, the posterior shifts followed by the scales.
 
     Each batch's priors, normal for shifts and inverse gamma for variances, match the spread of its
-    own estimates across genes.
+    own estimates across genes. All of that happens in units of the genes' ``deviations``.
     """
     n = n * (deviations > 0)
-    raw_shift, scatter = (
-        ratio(np.nan_to_num(mean), deviations),
-        ratio(n * np.nan_to_num(var), deviations**2),
-    )
+    raw_shift = ratio(np.nan_to_num(mean), deviations)
+    scatter = ratio(n * np.nan_to_num(var), deviations**2)
     raw_variance = ratio(scatter, n - 1, default=1.0)
 
     def across_genes(values: np.ndarray, known: np.ndarray) -> np.ndarray:
         return ratio((values * known).sum(axis=1), known.sum(axis=1))[:, None]
 
-    prior_shift, prior_variance = across_genes(raw_shift, n > 0), across_genes(raw_variance, n > 1)
+    prior_shift = across_genes(raw_shift, n > 0)
     beyond_noise = (raw_shift - prior_shift) ** 2 - ratio(raw_variance, n)
     shift_spread = np.maximum(across_genes(beyond_noise, n > 0), 0)
+    prior_variance = across_genes(raw_variance, n > 1)
     variance_spread = across_genes((raw_variance - prior_variance) ** 2, n > 1)
     prior_weight = variance_spread + prior_variance**2
 
     variance = np.ones(n.shape)
     for _ in range(_POSTERIOR_UPDATES):
-        shift = (
-            prior_shift
-            + (raw_shift - prior_shift) * ratio(n * shift_spread, n * shift_spread + variance)
-        )
+        trust = ratio(n * shift_spread, n * shift_spread + variance)
+        shift = prior_shift + trust * (raw_shift - prior_shift)
         squares = scatter + n * (raw_shift - shift) ** 2
         variance = ratio(
             prior_weight * prior_variance + variance_spread * squares / 2,
@@ -98,54 +135,3 @@ def shrink_batches(
             default=1.0,
         )
     return np.c_[shift * deviations, np.where(n > 0, np.sqrt(variance), 1.0)]
-
-
-def correct_batches(rows: DataFrame, width: int) -> tuple[DataFrame, DataFrame]:
-    """Add ``corrected`` to rows of ``row_id``, ``batch_id``, ``cohort`` and ``logs``.
-
-    Also returns what was learned: ``batch_id`` with its ``shifts`` and ``scales`` per gene column.
-    """
-    rows = checkpoint(rows)
-    cohorts = [Moments.read(cohort) for cohort in COHORTS]
-    by_cohort = group_stats(
-        melt(rows, "logs", ["batch_id", "cohort"]),
-        ["batch_id", "column"],
-        "cohort",
-        COHORTS,
-        "value",
-    )
-    batches = checkpoint(by_cohort.select("*", *combine(*cohorts).columns()))
-    levels, deviations = _cohort_levels(batches, width)
-
-    residual = combine(
-        *(
-            Moments(c.n, c.mean - F.get(doubles(level), "column"), c.var)
-            for c, level in zip(cohorts, levels.T)
-        )
-    )
-    genes = F.sort_array(F.collect_list(F.struct("column", *Moments.names()))).alias("genes")
-    per_batch = (
-        batches.select("batch_id", "column", *residual.columns()).groupBy("batch_id").agg(genes)
-    )
-    fit = map_rows(
-        lambda *moments: shrink_batches(*moments, deviations),
-        *(f"genes.{m}" for m in Moments.names()),
-    )
-    learned = Lookup(
-        per_batch.withColumn("fit", fit).select(
-            "batch_id",
-            F.slice("fit", 1, width).alias("shifts"),
-            F.slice("fit", width + 1, width).alias("scales"),
-        )
-    )
-    cohort_levels = constant(dict(zip(COHORTS, levels.T.tolist())), "map<string, array<double>>")
-
-    def correct(value: Column, at: Column) -> Column:
-        level = cohort_levels[F.col("cohort")][at]
-        return level + (value - level - F.col("shifts")[at]) / F.col("scales")[at]
-
-    joined = learned.join(rows, ["batch_id"], spread_by=["row_id"])
-    return (
-        joined.select(*rows.columns, F.transform("logs", correct).alias("corrected")),
-        learned.frame,
-    )

@@ -3,9 +3,16 @@
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from cohortlens.functions.arrays import constant, doubles
+from cohortlens.functions.cells import log_value
 from cohortlens.models.profiles import ColumnScale, LogProfiles
 from cohortlens.models.spectrum import leading_directions
+from cohortlens.operators.dense import map_rows
+from cohortlens.operators.matrix import Matrix, melt, with_any_value
+from cohortlens.workspace import checkpoint
 
 MAX_FACTORS = 24
 # A small matrix gets one factor for every so many rows or columns, so as not to fit its noise.
@@ -40,3 +47,58 @@ class FactorModel:
         evidence = self.scale.standardized(logs) @ self.loadings
         factors = np.linalg.solve(precision, evidence[..., None])[..., 0]
         return np.maximum(self.scale.means + factors @ self.loadings.T * self.scale.deviations, 0)
+
+
+class Imputation:
+    """Predictions for all cells of the rows that have a number.
+
+    A number is *held out*, and never seen by the model, if ``row_id + pos`` is divisible by
+    ``hold_out_every``.
+    """
+
+    def __init__(self, matrix: Matrix, hold_out_every: int):
+        remainders = constant([-pos % hold_out_every for pos in matrix.positions], "array<int>")
+
+        def visible(value: Column, remainder: Column) -> Column:
+            return F.when(F.pmod("row_id", F.lit(hold_out_every)) != remainder, log_value(value))
+
+        parsed = matrix.rows.withColumns({"n_cells": F.size("cells"), "values": matrix.numbers()})
+        masked = parsed.withColumn("logs", F.zip_with("values", remainders, visible)).drop("cells")
+        profiles = LogProfiles.measure(with_any_value(checkpoint(masked), "values"), matrix.width)
+        self._matrix = matrix
+        self._model = FactorModel.fit(profiles)
+        predicted = map_rows(self._model.predict, "logs")
+        self._rows = checkpoint(profiles.rows.withColumn("predicted", predicted))
+
+    def unseen_cells(self) -> DataFrame:
+        """``row_id``, ``pos``, ``kind`` and the ``actual`` and ``predicted`` log value."""
+        kind = (
+            F.when(F.col("actual").isNotNull(), "held_out")
+            .when(F.col("column") < F.col("n_cells"), "missing")
+            .otherwise("absent")
+            .alias("kind")
+        )
+        return self._unseen().select("row_id", self._matrix.pos(), kind, "actual", "predicted")
+
+    def held_out_error(self) -> DataFrame:
+        """``n_held_out``, the model's ``rmse`` on them, and that of predicting column means."""
+        actual, mean = F.col("actual"), F.get(doubles(self._model.scale.means), "column")
+        return self._unseen().agg(
+            F.count(actual).alias("n_held_out"),
+            F.sqrt(F.avg((actual - F.col("predicted")) ** 2)).alias("rmse"),
+            F.sqrt(F.avg((actual - mean) ** 2)).alias("rmse_of_means"),
+        )
+
+    def completed(self) -> DataFrame:
+        """The rows with ``values``: every observed number, and predictions on that scale."""
+
+        def fill(observed: Column, predicted: Column) -> Column:
+            return F.coalesce(observed, F.pow(2, predicted) - 1)
+
+        filled = self._rows.withColumn("values", F.zip_with("values", "predicted", fill))
+        return filled.drop("n_cells", "logs", "predicted")
+
+    def _unseen(self) -> DataFrame:
+        zipped = F.arrays_zip("values", "logs", "predicted")
+        cells = melt(self._rows, zipped, ["row_id", "n_cells"], "cell").select("*", "cell.*")
+        return cells.where(F.col("logs").isNull()).withColumn("actual", log_value(F.col("values")))

@@ -4,11 +4,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.functions.moments import Moments
-from cohortlens.operators.dense import ratio
+from cohortlens.operators.dense import map_rows, ratio
 from cohortlens.operators.joins import local_table
 from cohortlens.operators.matrix import Matrix, melt, with_any_value
 from cohortlens.workspace import checkpoint
@@ -64,6 +64,10 @@ class LogProfiles:
         """The number of gene columns."""
         return len(self.scale.means)
 
+    def centred(self) -> Column:
+        """A row's log values less their column means, with 0 for gaps."""
+        return map_rows(self.scale.centred, "logs")
+
 
 def per_gene_table(matrix: Matrix, **parameters: np.ndarray) -> DataFrame:
     """``pos``, ``gene_id`` and each gene column's entry, or row, of the given parameters."""

@@ -1,7 +1,6 @@
 """Telling cases from controls by the scores of the clusters that differ most between them."""
 
-from collections import defaultdict
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 from typing import NamedTuple
@@ -10,7 +9,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.functions.arrays import array_sum, constant, doubles, indexes, resize
+from cohortlens.functions.arrays import array_sum, bind, constant, indexes, records
 from cohortlens.functions.cells import finite, or_zero
 from cohortlens.functions.codes import CASE
 from cohortlens.models.logistic import fit_logistic
@@ -28,6 +27,8 @@ PENALTY = 10.0
 _LOTS = 1024
 # A feature that varies less than this is constant.
 _MIN_DEVIATION = 1e-6
+# The fold of a row that every model may learn from.
+_NO_FOLD = -1
 
 _MODEL_SCHEMA = (
     "intercept double, features array<struct<cluster_id string, genes map<string, bigint>, "
@@ -44,29 +45,21 @@ class Feature(NamedTuple):
     deviation: float
     coefficient: float = 0.0
 
+    def weights_in(self, matrix: Matrix) -> Weights:
+        """The cluster's columns in a matrix."""
+        return [(at, self.genes[g]) for at, g in enumerate(matrix.genes) if g in self.genes]
+
 
 def _damped(score: Column) -> Column:
-    """A score on a log scale that keeps its sign."""
+    """A score on a log scale that keeps its sign; 0 for a row without any of the cells."""
     return or_zero(finite(F.asinh(score)))
 
 
-def _feature_values(
-    matrix: Matrix, features: Collection[Feature], keep: Sequence[str]
-) -> DataFrame:
-    """The unique ``keep`` columns and ``values``: each feature's damped score, with gaps as 0."""
-
-    def weights(feature: Feature) -> Weights:
-        return [
-            (at, feature.genes[gene])
-            for at, gene in enumerate(matrix.genes)
-            if gene in feature.genes
-        ]
-
-    rows = matrix.rows
-    scores = weighted_sum_arrays(
-        rows, keep, cell_values(rows), list(map(weights, features)), "scores"
-    )
-    return scores.select(*keep, F.transform("scores", _damped).alias("values"))
+def _with_values(matrix: Matrix, features: Collection[Feature], keep: Sequence[str]) -> DataFrame:
+    """``row_id``, ``keep`` and ``values``, the row's damped score on each feature."""
+    key, sums = ["row_id", *keep], [feature.weights_in(matrix) for feature in features]
+    scores = weighted_sum_arrays(matrix.rows, key, cell_values(matrix.rows), sums, "values")
+    return scores.withColumn("values", F.transform("values", _damped))
 
 
 @dataclass(frozen=True)
@@ -74,21 +67,28 @@ class RiskModel:
     """A logistic model that names its genes, so it applies to any matrix that measures them."""
 
     intercept: float
-    features: tuple[Feature, ...]
+    features: Sequence[Feature]
 
     def apply(self, matrix: Matrix, keep: Sequence[str] = ()) -> DataFrame:
         """``row_id``, ``keep`` and ``risk``, the probability of being a case, for each row."""
-        rows = _feature_values(matrix, self.features, ["row_id", *keep])
-        return rows.select("row_id", *keep, self.risk_from(F.col("values")).alias("risk"))
-
-    def risk_from(self, values: Column) -> Column:
-        """The risk from an array of the features' damped scores."""
-        slopes = [feature.coefficient / feature.deviation for feature in self.features]
-        offset = self.intercept - sum(s * feature.mean for s, feature in zip(slopes, self.features))
-        log_odds = offset + array_sum(
-            F.zip_with(values, doubles(slopes), lambda x, slope: x * slope)
+        risk = self.risk([feature.cluster_id for feature in self.features]).alias("risk")
+        return _with_values(matrix, self.features, keep).select("row_id", *keep, risk)
+
+    def risk(self, cluster_ids: Sequence[str]) -> Column:
+        """That probability from ``values``, the damped scores of the given clusters."""
+        terms = records(
+            (
+                (cluster_ids.index(f.cluster_id), f.mean, f.coefficient / f.deviation)
+                for f in self.features
+            ),
+            "at int, mean double, slope double",
         )
-        return 1 / (1 + F.exp(-log_odds))
+
+        def log_odds(values: Column) -> Column:
+            parts = F.transform(terms, lambda t: t.slope * (F.get(values, t.at) - t.mean))
+            return self.intercept + array_sum(parts)
+
+        return 1 / (1 + F.exp(-bind(F.col("values"), log_odds)))
 
     def save(self, output: Output) -> None:
         """Store the model as a table of one row."""
@@ -99,7 +99,22 @@ class RiskModel:
     def load(cls, output: Output) -> "RiskModel":
         """The model that ``save`` stored."""
         intercept, features = output.read().first()
-        return cls(intercept, tuple(Feature(*feature) for feature in features))
+        return cls(intercept, [Feature(*feature) for feature in features])
+
+
+def train_risk_model(arms: Matrix, index: ClusterIndex) -> RiskModel:
+    """Fit one model to all rows of a matrix that has an ``arm``."""
+    (model,), _ = _train(arms, index, F.lit(_NO_FOLD), n_models=1)
+    return model
+
+
+def cross_validate(arms: Matrix, index: ClusterIndex, n_folds: int, seed: int) -> DataFrame:
+    """``row_id``, ``patient_id``, ``label``, ``fold`` and the ``probability`` from the other folds.
+
+    The choice of clusters and their scaling, too, are learned without the held-out fold.
+    """
+    _, predictions = _train(arms, index, patient_folds(arms.rows, n_folds, seed), n_folds)
+    return predictions
 
 
 def patient_folds(rows: DataFrame, n_folds: int, seed: int) -> Column:
@@ -107,94 +122,63 @@ def patient_folds(rows: DataFrame, n_folds: int, seed: int) -> Column:
     lot = F.pmod(F.xxhash64(F.lit(seed), "patient_id"), F.lit(_LOTS)).cast("int")
     sizes = dict(rows.select("patient_id").distinct().groupBy(lot).count().collect())
     *patients_before, total = accumulate((sizes.get(at, 0) for at in range(_LOTS)), initial=0)
-    return F.get(
-        constant([before * n_folds // max(total, 1) for before in patients_before], "array<int>"),
-        lot,
-    )
+    folds = [before * n_folds // max(total, 1) for before in patients_before]
+    return F.get(constant(folds, "array<int>"), lot)
+
+
+def _train(
+    arms: Matrix, index: ClusterIndex, fold: Column, n_models: int
+) -> tuple[list[RiskModel], DataFrame]:
+    """Fit model m to the rows outside fold m, and give those inside it a ``probability``."""
+    label = (F.col("arm") == CASE).cast("int")
+    matrix = arms.with_rows(arms.rows.withColumns({"label": label, "fold": fold}))
+    choices = _choose_features(matrix, index, n_models)
+    # The models mostly choose the same clusters, which are therefore scored once for all.
+    pool = {feature.cluster_id: feature for features in choices for feature in features}
+    cluster_ids = list(pool)
+    rows = checkpoint(_with_values(matrix, pool.values(), ["patient_id", "label", "fold"]))
+
+    def design(labels: np.ndarray, folds: np.ndarray, values: np.ndarray) -> Iterator[tuple]:
+        for model, features in enumerate(choices):
+            chosen = values[:, [cluster_ids.index(f.cluster_id) for f in features]]
+            z_scores = (chosen - [f.mean for f in features]) / [f.deviation for f in features]
+            yield z_scores[folds != model], labels[folds != model]
+
+    widths = [len(features) for features in choices]
+    fits = fit_logistic(rows.select("label", "fold", "values"), design, widths, PENALTY)
+    models = []
+    for features, fit in zip(choices, fits):
+        intercept, *coefficients = fit.tolist()
+        fitted = [f._replace(coefficient=c) for f, c in zip(features, coefficients)]
+        models.append(RiskModel(intercept, fitted))
+    risks = (F.when(F.col("fold") == at, m.risk(cluster_ids)) for at, m in enumerate(models))
+    return models, rows.withColumn("probability", F.coalesce(*risks)).drop("values")
 
 
 def _choose_features(matrix: Matrix, index: ClusterIndex, n_models: int) -> list[list[Feature]]:
-    """For each model, the clusters that best separate the arms outside the fold of that number."""
-    padded = matrix.with_rows(matrix.rows.withColumn("cells", resize(F.col("cells"), matrix.width)))
-    x, y = _damped(F.col("score")), (F.col("arm") == CASE).cast("double")
-    terms = {"n": F.lit(1.0), "x": x, "y": y, "xx": x * x, "xy": x * y}
-    per_fold = score_sets(padded, index, ["row_id", "fold", "arm"]).groupBy("cluster_id", "fold")
-    training = (
-        per_fold.agg(*(F.sum(term).alias(name) for name, term in terms.items()))
+    """For each model, the clusters that correlate most with the label outside its fold."""
+    scores = score_sets(matrix.padded(), index, ["row_id", "fold", "label"])
+    x, y = _damped(F.col("score")), F.col("label")
+    terms = {"x": x, "y": y, "xx": x * x, "xy": x * y}
+    candidates = (
+        scores.groupBy("cluster_id", "fold")
+        .agg(F.count("*").alias("n"), *(F.sum(term).alias(name) for name, term in terms.items()))
         .withColumn("model", F.explode(indexes(n_models)))
-        .where(F.col("model") != F.col("fold"))
+        .where("model != fold")
         .groupBy("model", "cluster_id")
-        .agg(*((F.sum(name) / F.sum("n")).alias(name) for name in ("x", "y", "xx", "xy")))
+        .agg(*((F.sum(name) / F.sum("n")).alias(name) for name in terms))
         .withColumn("deviation", F.expr("sqrt(greatest(xx - x * x, 0))"))
         .where(F.col("deviation") > _MIN_DEVIATION)
+        # Clusters with the same measured genes are equally strong, and one of them is enough.
+        .groupBy("model", F.expr("round(abs(xy - x * y) / deviation, 9) AS strength"))
+        .agg(F.min(F.struct("cluster_id", "x", "deviation")).alias("first"))
     )
-    # Clusters with the same measured genes are equally strong, and only one of them is of use.
-    strength = F.expr("round(abs(xy - x * y) / deviation, 9)").alias("strength")
-    twins = training.groupBy("model", strength).agg(
-        F.min(F.struct("cluster_id", "x", "deviation")).alias("first")
-    )
-    candidates = twins.select("model", "strength", "first.*")
-    best = head_per_group(candidates, ["model"], MAX_FEATURES, [F.desc("strength")], "rank")
-    chosen = sorted(best.select("model", "cluster_id", "x", "deviation").collect())
+    strongest = head_per_group(candidates, ["model"], MAX_FEATURES, [F.desc("strength")], "rank")
+    chosen = sorted(strongest.select("model", "first.*").collect())
 
-    columns, features = index.weights_of({row.cluster_id for row in chosen}), defaultdict(list)
+    columns = index.weights_of({row.cluster_id for row in chosen})
+    choices = [[] for _ in range(n_models)]
     for model, cluster_id, mean, deviation in chosen:
         genes = {matrix.genes[column]: weight for column, weight in columns[cluster_id]}
-        features[model].append(Feature(cluster_id, genes, mean, deviation))
-    return [features[model] for model in range(n_models)]
-
-
-def _train(matrix: Matrix, index: ClusterIndex, n_models: int) -> tuple[list[RiskModel], DataFrame]:
-    """Fit model m to the rows outside ``fold`` m, and give those inside it a ``probability``."""
-    choices = _choose_features(matrix, index, n_models)
-    pool = {feature.cluster_id: feature for features in choices for feature in features}
-    places = [
-        [list(pool).index(feature.cluster_id) for feature in features] for features in choices
-    ]
-    scales = [
-        np.array([(f.mean, f.deviation) for f in features]).reshape(-1, 2).T for features in choices
-    ]
-    labelled = matrix.with_rows(matrix.rows.withColumn("label", (F.col("arm") == CASE).cast("int")))
-    rows = checkpoint(
-        _feature_values(labelled, pool.values(), ["row_id", "patient_id", "label", "fold"])
-    )
-
-    def design(label: np.ndarray, fold: np.ndarray, values: np.ndarray) -> list[tuple]:
-        return [
-            ((values[fold != model][:, at] - means) / deviations, label[fold != model])
-            for model, (at, (means, deviations)) in enumerate(zip(places, scales))
-        ]
-
-    fits = fit_logistic(
-        rows.select("label", "fold", "values"), design, list(map(len, choices)), PENALTY
-    )
-    models = [
-        RiskModel(
-            intercept, tuple(f._replace(coefficient=c) for f, c in zip(features, coefficients))
-        )
-        for features, (intercept, *coefficients) in zip(choices, map(np.ndarray.tolist, fits))
-    ]
-
-    def own_risk(model: int) -> Column:
-        values = F.transform(constant(places[model], "array<int>"), lambda at: F.get("values", at))
-        return F.when(F.col("fold") == model, models[model].risk_from(values))
-
-    return (
-        models,
-        rows.withColumn("probability", F.coalesce(*map(own_risk, range(n_models)))).drop("values"),
-    )
-
-
-def train_risk_model(arms: Matrix, index: ClusterIndex) -> RiskModel:
-    """Fit one model to all rows of a matrix that has an ``arm``."""
-    never_held_out = arms.with_rows(arms.rows.withColumn("fold", F.lit(-1)))
-    return _train(never_held_out, index, n_models=1)[0][0]
-
-
-def cross_validate(arms: Matrix, index: ClusterIndex, n_folds: int, seed: int) -> DataFrame:
-    """``row_id``, ``patient_id``, ``label``, ``fold`` and the ``probability`` from the other folds.
-
-    The choice of clusters and their scaling, too, are learned without the held-out fold.
-    """
-    fold = patient_folds(arms.rows, n_folds, seed)
-    return _train(arms.with_rows(arms.rows.withColumn("fold", fold)), index, n_folds)[1]
+        choices[model].append(Feature(cluster_id, genes, mean, deviation))
+    return choices

@@ -8,7 +8,7 @@ from cohortlens.functions.arrays import constant
 from cohortlens.models.profiles import LogProfiles
 from cohortlens.operators.dense import map_rows, ratio, sum_batches
 from cohortlens.operators.ordering import head_rows
-from cohortlens.workspace import checkpoint, measure
+from cohortlens.workspace import checkpoint
 
 STARTS = 32
 # The starts are drawn from this many profiles, picked at random with a preference for outliers.
@@ -31,13 +31,9 @@ def _seed_pool(rows: DataFrame, seed: int) -> np.ndarray:
     distinct = rows.groupBy(digest.alias("digest")).agg(
         F.min("row_id").alias("row_id"), F.max(weight).alias("weight")
     )
-    drawn = [
-        row.row_id
-        for row in head_rows(distinct, SEED_POOL, [-F.log(uniform) / F.col("weight")]).collect()
-    ]
-    return np.array(
-        [row.profile for row in sorted(rows.where(F.col("row_id").isin(drawn)).collect())]
-    )
+    drawn = head_rows(distinct, SEED_POOL, [-F.log(uniform) / F.col("weight")])
+    pool = rows.join(F.broadcast(drawn), "row_id", "semi").collect()
+    return np.unique([row.profile for row in pool], axis=0)
 
 
 def _spread_out(pool: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
@@ -73,44 +69,42 @@ def _best_centres(profiles: DataFrame, starts: np.ndarray) -> np.ndarray:
     return best
 
 
-def find_subtypes(profiles: LogProfiles, k: int, seed: int) -> tuple[DataFrame, np.ndarray]:
-    """``row_id``, ``subtype`` and ``distance_sq`` from its mean, and the mean profile of each.
+def _assign(rows: DataFrame, centres: np.ndarray) -> tuple[DataFrame, np.ndarray]:
+    """Each row's nearest centre as ``group`` and ``distance_sq`` from its mean, and those means."""
 
-    Subtypes are numbered by their lowest row id. There are fewer than ``k`` only if there are
-    fewer distinct profiles.
-    """
-    rows = checkpoint(
-        profiles.rows.select("row_id", map_rows(profiles.scale.centred, "logs").alias("profile"))
-    )
-    pool = np.unique(_seed_pool(rows, seed), axis=0)
-    k, random = min(k, len(pool)), np.random.default_rng(seed)
-    if k == 0:
-        return rows.selectExpr("row_id", "0 AS subtype", "0D AS distance_sq"), pool
-    centres = _best_centres(
-        rows.select("profile"), np.array([_spread_out(pool, k, random) for _ in range(STARTS)])
-    )
+    def nearest(batch: np.ndarray) -> np.ndarray:
+        return _distances(batch, centres).argmin(axis=1)
 
     def group_sums(batch: np.ndarray) -> tuple:
-        members = np.eye(k)[_distances(batch, centres).argmin(axis=1)].T
-        return members.sum(axis=1), members @ batch
+        members = np.eye(len(centres))[nearest(batch)].T
+        return members @ batch, members.sum(axis=1)
 
-    sizes, sums = sum_batches(rows.select("profile"), group_sums, (k, 1), centres.shape)
-    means = ratio(sums, sizes)
+    shapes = centres.shape, (len(centres), 1)
+    means = ratio(*sum_batches(rows.select("profile"), group_sums, *shapes))
 
     def place(batch: np.ndarray) -> np.ndarray:
-        group = _distances(batch, centres).argmin(axis=1)
+        group = nearest(batch)
         return np.c_[group, np.square(batch - means[group]).sum(axis=1)]
 
-    group, distance = F.col("placed")[0].cast("int"), F.col("placed")[1]
-    lowest_ids = {
-        str(g): F.min(F.when(group == g, F.col("row_id"))) for g in np.flatnonzero(sizes).tolist()
-    }
-    placed, lowest = measure(
-        checkpoint, rows.select("row_id", map_rows(place, "profile").alias("placed")), **lowest_ids
-    )
-    order = [int(g) for g in sorted(lowest, key=lowest.get)]
-    subtype = (F.array_position(constant(order, "array<int>"), group) - 1).cast("int")
-    return (
-        placed.select("row_id", subtype.alias("subtype"), distance.alias("distance_sq")),
-        means[order],
-    )
+    placed = rows.withColumn("place", map_rows(place, "profile"))
+    return placed.selectExpr("row_id", "int(place[0]) AS group", "place[1] AS distance_sq"), means
+
+
+def find_subtypes(profiles: LogProfiles, k: int, seed: int) -> tuple[DataFrame, np.ndarray]:
+    """``row_id``, ``subtype`` and ``distance_sq`` from its mean, and the mean profile of each.
+
+    Subtypes are numbered by their lowest row id. There are fewer than ``k`` only if there are
+    fewer distinct profiles.
+    """
+    rows = checkpoint(profiles.rows.select("row_id", profiles.centred().alias("profile")))
+    pool, random = _seed_pool(rows, seed), np.random.default_rng(seed)
+    if len(pool) == 0:
+        return rows.selectExpr("row_id", "0 AS subtype", "0D AS distance_sq"), pool
+    starts = np.array([_spread_out(pool, min(k, len(pool)), random) for _ in range(STARTS)])
+    grouped, means = _assign(rows, _best_centres(rows.select("profile"), starts))
+    grouped = checkpoint(grouped)
+
+    lowest_ids = dict(grouped.groupBy("group").agg(F.min("row_id")).collect())
+    order = sorted(lowest_ids, key=lowest_ids.get)
+    subtype = (F.array_position(constant(order, "array<int>"), F.col("group")) - 1).cast("int")
+    return grouped.select("row_id", subtype.alias("subtype"), "distance_sq"), means[order]

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
 
-from cohortlens.functions.arrays import constant
+from cohortlens.functions.arrays import indexes, records
 from cohortlens.functions.cells import or_zero
 from cohortlens.workspace import checkpoint, measure
 
@@ -24,9 +24,25 @@ ROWS_PER_PART = 1000
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows held in Python as a table, read without starting Python workers."""
-    names = StructType.fromDDL(schema).names
-    records = constant([dict(zip(names, row)) for row in rows], f"array<struct<{schema}>>")
-    return spark.range(0, 1, numPartitions=1).select(F.inline(records))
+    return spark.range(0, 1, numPartitions=1).select(F.inline(records(rows, schema)))
+
+
+def hash_bucket(value: Column | str, n_values: Column | int, per_bucket: int) -> Column:
+    """A bucket from 0 for each of ``n_values`` distinct values, about ``per_bucket`` in each."""
+    return F.pmod(F.xxhash64(value), _n_buckets(n_values, per_bucket))
+
+
+def _n_buckets(n_values: Column | int, per_bucket: int) -> Column:
+    return F.greatest(F.ceil(F.lit(n_values) / per_bucket), F.lit(1))
+
+
+def deal_out(frame: DataFrame, *key: str) -> DataFrame:
+    """Spread rows that are small but costly over all shuffle partitions.
+
+    Adaptive execution goes by bytes, and would otherwise pack them into a few tasks.
+    """
+    n_tasks = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return frame.repartition(n_tasks, *key)
 
 
 def _row_bytes(frame: DataFrame) -> Column:
@@ -67,7 +83,7 @@ class Lookup:
             return facts.join(self.frame.hint("merge"), list(on), how)
         salts = _salts_per_key(facts, on)
         dealt = facts.withColumn("_salt", F.pmod(F.hash(*spread_by), salts))
-        copies = self.frame.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        copies = self.frame.withColumn("_salt", F.explode(indexes(salts)))
         return dealt.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
@@ -89,7 +105,6 @@ def join_sized_groups(
     carry ``size``. The ``left`` rows of a key are dealt into parts, and each part meets a copy of
     the ``right`` rows.
     """
-    parts = F.ceil(F.col(size) / ROWS_PER_PART)
-    dealt = left.withColumn("_part", F.pmod(F.xxhash64(spread_by), parts))
-    copied = right.withColumn("_part", F.explode(F.sequence(F.lit(0).cast("bigint"), parts - 1)))
+    dealt = left.withColumn("_part", hash_bucket(spread_by, F.col(size), ROWS_PER_PART))
+    copied = right.withColumn("_part", F.explode(indexes(_n_buckets(F.col(size), ROWS_PER_PART))))
     return dealt.join(copied.drop(size), [*on, "_part"]).drop("_part")

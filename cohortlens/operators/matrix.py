@@ -79,6 +79,10 @@ class Matrix:
         """Apply a DataFrame operator to the rows."""
         return self.with_rows(operator(self.rows, *args, **kwargs))
 
+    def padded(self) -> "Matrix":
+        """The matrix with every absent cell made a missing one."""
+        return self.with_rows(self.rows.withColumn("cells", resize(F.col("cells"), self.width)))
+
     def columns(self) -> DataFrame:
         """The header as a table of ``column``, ``pos`` and ``gene_id``."""
         header = zip(range(self.width), self.positions, self.genes)

@@ -11,15 +11,17 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.operators.dense import map_rows
-from cohortlens.operators.joins import Lookup, join_sized_groups
+from cohortlens.operators.dense import map_rows, ratio
+from cohortlens.operators.joins import Lookup, deal_out, join_sized_groups
 from cohortlens.operators.matrix import melt
-from cohortlens.workspace import stage
+from cohortlens.workspace import checkpoint, measure, stage
 
 # A band has this many more bits than it takes to count the samples.
 SPARE_BITS = 4
 # A band's code is carried in a double, which holds this many bits exactly.
 _MAX_BITS = 52
+# A centred profile shorter than this is constant but for rounding errors.
+_MIN_LENGTH = 1e-11
 
 
 def band_layout(n_samples: int, threshold: float, recall: float) -> tuple[int, int]:
@@ -31,63 +33,73 @@ def band_layout(n_samples: int, threshold: float, recall: float) -> tuple[int, i
     return math.ceil(math.log1p(-recall) / math.log1p(-same_bucket)), bits
 
 
-def correlated_samples(
-    samples: DataFrame, n_samples: int, threshold: float, recall: float, seed: int
-) -> DataFrame:
+def _unit_directions(profiles: np.ndarray) -> np.ndarray:
+    """Centred rows of unit length, whose dot products are correlations; NaN for a constant row."""
+    centred = profiles - profiles.mean(axis=1, keepdims=True)
+    length = np.linalg.norm(centred, axis=1, keepdims=True)
+    return ratio(centred, np.where(length > _MIN_LENGTH, length, 0), np.nan)
+
+
+def correlated_samples(samples: DataFrame, threshold: float, recall: float, seed: int) -> DataFrame:
     """``row_a`` < ``row_b``, ``patient_a``, ``patient_b`` and their ``correlation``.
 
-    ``samples`` is a stored table of ``row_id``, ``patient_id`` and ``direction``, a centred vector
-    of unit length, so that a correlation is a dot product.
+    ``samples`` has ``row_id``, ``patient_id`` and a ``profile`` without gaps.
     """
-    n_bands, bits = band_layout(n_samples, threshold, recall)
+    direction = map_rows(_unit_directions, "profile").alias("direction")
+    stored, size = measure(
+        checkpoint, samples.select("row_id", "patient_id", direction), n_samples=F.count("*")
+    )
+    varying = stored.where(F.get("direction", 0).isNotNull())
+    buckets = stage(_buckets(varying, *band_layout(size["n_samples"], threshold, recall), seed))
+    pair = ["row_a", "row_b", "patient_a", "patient_b"]
+    compared = (
+        deal_out(_candidates(buckets), "row_a", "row_b")
+        .distinct()
+        .join(varying.toDF("row_a", "patient_a", "a"), "row_a")
+        .join(varying.toDF("row_b", "patient_b", "b"), "row_b")
+        .withColumn("dot", map_rows(lambda a, b: np.vecdot(a, b)[:, None].clip(-1, 1), "a", "b"))
+    )
+    correlations = melt(compared, "dot", pair, "correlation").drop("column")
+    return correlations.where(F.col("correlation") >= threshold)
+
+
+def _buckets(samples: DataFrame, n_bands: int, bits: int, seed: int) -> DataFrame:
+    """``bucket``, ``row_id`` and ``patient_id``, once for each band."""
 
     def band_codes(directions: np.ndarray) -> np.ndarray:
         random, place_values = np.random.default_rng(seed), 2.0 ** np.arange(bits)
         planes = (random.standard_normal((directions.shape[1], bits)) for _ in range(n_bands))
         return np.column_stack([(directions @ plane > 0) @ place_values for plane in planes])
 
-    hashed = samples.select(
-        "row_id", "patient_id", map_rows(band_codes, "direction").alias("codes")
-    )
-    entries = melt(hashed, "codes", ["row_id", "patient_id"]).select(
-        F.xxhash64("column", "value").alias("bucket"), "row_id", "patient_id"
-    )
-    # The pairs are narrow but costly to compare, so they must not be packed into a few tasks.
-    n_tasks = int(samples.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    pairs = _candidates(stage(entries)).repartition(n_tasks, "row_a", "row_b").distinct()
-    for side in "ab":
-        pairs = pairs.join(samples.toDF(f"row_{side}", f"patient_{side}", side), f"row_{side}")
-    dot = map_rows(lambda a, b: np.einsum("ij,ij->i", a, b)[:, None], "a", "b")
-    ids = ["row_a", "row_b", "patient_a", "patient_b"]
-    compared = melt(pairs.withColumn("dot", dot), "dot", ids).where(F.col("value") >= threshold)
-    return compared.select(*ids, F.least("value", F.lit(1.0)).alias("correlation"))
-
-
-def _candidates(entries: DataFrame) -> DataFrame:
+    hashed = samples.withColumn("codes", map_rows(band_codes, "direction"))
+    codes = melt(hashed, "codes", ["row_id", "patient_id"], "code")
+    return codes.select(F.xxhash64("column", "code").alias("bucket"), "row_id", "patient_id")
+
+
+def _candidates(buckets: DataFrame) -> DataFrame:
     """``row_a`` < ``row_b`` of different patients, for each bucket that they share.
 
     The patient with the most rows in a bucket stays on one side of the join. The many alike runs
     of a pooled control sample thus never meet each other.
     """
-    per_patient = entries.groupBy("bucket", "patient_id").count()
-    buckets = per_patient.groupBy("bucket").agg(
-        F.max_by(F.xxhash64("patient_id"), "count").alias("main_patient"),
-        F.sum("count").alias("size"),
-        F.count("*").alias("n_patients"),
+    patient = F.xxhash64("patient_id")
+    mixed = Lookup(
+        buckets.groupBy("bucket", "patient_id")
+        .count()
+        .groupBy("bucket")
+        .agg(
+            F.max_by(patient, "count").alias("main_patient"),
+            F.sum("count").alias("size"),
+            F.count("*").alias("n_patients"),
+        )
+        .where("n_patients > 1")
     )
-    mixed = Lookup(buckets.where(F.col("n_patients") > 1).drop("n_patients"))
-    rows = mixed.join(entries, ["bucket"], spread_by=["row_id"])
-    others = rows.where(F.xxhash64("patient_id") != F.col("main_patient")).select(
-        "bucket",
-        "size",
-        F.col("row_id").alias("other_row"),
-        F.col("patient_id").alias("other_patient"),
+    rows = mixed.join(buckets, ["bucket"], spread_by=["row_id"])
+    others = rows.where(patient != F.col("main_patient")).selectExpr(
+        "bucket", "size", "row_id AS other_row", "patient_id AS other_patient"
     )
     return (
         join_sized_groups(rows, others, ["bucket"], size="size", spread_by="row_id")
-        .where(F.col("patient_id") != F.col("other_patient"))
-        .select(
-            F.least("row_id", "other_row").alias("row_a"),
-            F.greatest("row_id", "other_row").alias("row_b"),
-        )
+        .where("patient_id != other_patient")
+        .selectExpr("least(row_id, other_row) AS row_a", "greatest(row_id, other_row) AS row_b")
     )

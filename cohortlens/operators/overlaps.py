@@ -3,6 +3,8 @@
 Joining sets on their genes would pair all sets that share a common gene. Three things avoid that:
 equal sets are reduced to one, only a set's rarest genes are joined on (prefix filtering: Xiao,
 Wang, Lin and Yu, 2008), and the sizes must leave room for the overlap. None loses a pair.
+
+Two sets overlap this strongly exactly if they share a third of the sum of their sizes.
 """
 
 from dataclasses import dataclass
@@ -10,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlens.operators.joins import Lookup, join_sized_groups
+from cohortlens.operators.joins import Lookup, deal_out, join_sized_groups
 from cohortlens.workspace import stage
 
 
@@ -18,38 +20,33 @@ from cohortlens.workspace import stage
 class Overlaps:
     """Strong overlaps between distinct sets, each set named by the least cluster id that has it."""
 
-    # ``cluster_id``, ``set_id`` and ``n_copies`` for every cluster with genes.
+    # ``cluster_id``, ``set_id``, ``size`` and ``n_copies`` for every cluster with genes.
     clusters: DataFrame
     # ``set_a``, ``set_b``, ``n_shared`` and ``jaccard``, once for each pair of different sets.
     pairs: DataFrame
 
     def links(self) -> DataFrame:
-        """As few ``src``, ``dst`` edges as connect the same clusters as all overlaps do."""
-        copies = self.clusters.select(
-            F.col("cluster_id").alias("src"), F.col("set_id").alias("dst")
-        )
-        return copies.union(self.pairs.select("set_a", "set_b"))
+        """``src``, ``dst`` edges that connect the same clusters as all overlaps would."""
+        copies = self.clusters.select("cluster_id", "set_id")
+        return copies.union(self.pairs.select("set_a", "set_b")).toDF("src", "dst")
 
     def cluster_pairs(self) -> DataFrame:
         """``cluster_a`` < ``cluster_b``, ``n_shared`` and ``jaccard`` of every strong overlap."""
-        is_first = F.col("cluster_id") == F.col("set_id")
-        copied = self.clusters.where(F.col("n_copies") > 1)
-        equal = copied.where(is_first).select("set_id", "set_id", "size", F.lit(1.0))
-        pairs, copies = self.pairs.union(equal), Lookup(copied.select("set_id", "cluster_id"))
-        for side, varying in (("a", "set_b"), ("b", "a")):
+        copied = self.clusters.where("n_copies > 1")
+        copies = Lookup(copied.select("set_id", "cluster_id"))
+
+        def with_clusters(pairs: DataFrame, side: str) -> DataFrame:
             keyed = pairs.withColumn("set_id", F.col(f"set_{side}"))
-            expanded = copies.join(keyed, ["set_id"], [varying], how="left")
-            pairs = expanded.withColumn(side, F.coalesce("cluster_id", "set_id")).drop(
-                "set_id", "cluster_id"
-            )
-            if side == "a":
-                # The second expansion is the large one; spread its input over the tasks.
-                pairs = pairs.repartition("a")
-        return pairs.where((F.col("set_a") != F.col("set_b")) | (F.col("a") < F.col("b"))).select(
-            F.least("a", "b").alias("cluster_a"),
-            F.greatest("a", "b").alias("cluster_b"),
-            "n_shared",
-            "jaccard",
+            joined = copies.join(keyed, ["set_id"], spread_by=pairs.columns, how="left")
+            return joined.select(*pairs.columns, F.coalesce("cluster_id", "set_id").alias(side))
+
+        own = copied.where("cluster_id = set_id").select("set_id", "set_id", "size", F.lit(1.0))
+        half_named = deal_out(with_clusters(self.pairs.union(own), "a"), "a", "set_b")
+        ordered = F.least("a", "b").alias("cluster_a"), F.greatest("a", "b").alias("cluster_b")
+        return (
+            with_clusters(half_named, "b")
+            .where("set_a != set_b OR a < b")
+            .select(*ordered, "n_shared", "jaccard")
         )
 
 
@@ -57,26 +54,21 @@ def find_overlaps(gene_sets: DataFrame) -> Overlaps:
     """The overlaps among distinct ``cluster_id``, ``gene_id`` rows."""
     members = stage(gene_sets)
     clusters = stage(_name_equal_sets(members))
-    distinct_sets = clusters.where(F.col("cluster_id") == F.col("set_id"))
-    genes = _order_by_rarity(
-        members.join(distinct_sets, "cluster_id").select("set_id", "size", "gene_id")
-    )
+    of_distinct_sets = members.join(clusters.where("cluster_id = set_id"), "cluster_id")
+    genes = stage(_order_by_rarity(of_distinct_sets.select("set_id", "size", "gene_id")))
     return Overlaps(clusters, _verify(_candidates(genes), genes))
 
 
 def _name_equal_sets(members: DataFrame) -> DataFrame:
-    """Recognize equal sets by size and a 128-bit sum of gene hashes, never gathering a set."""
-    hashes = {f"hash_{seed}": F.bit_xor(F.xxhash64(F.lit(seed), "gene_id")) for seed in (0, 1)}
-    signature = ["size", *hashes]
-    signed = members.groupBy("cluster_id").agg(
-        F.count("*").alias("size"), *(value.alias(name) for name, value in hashes.items())
-    )
-    names = signed.groupBy(*signature).agg(
-        F.min("cluster_id").alias("set_id"), F.count("*").alias("n_copies")
-    )
-    named = Lookup(names.where(F.col("n_copies") > 1)).join(
-        signed, signature, ["cluster_id"], how="left"
+    """Recognize equal sets by their size and a 128-bit digest that needs no set to be gathered."""
+    digest = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "gene_id")) for half in (0, 1)))
+    digested = members.groupBy("cluster_id").agg(F.count("*").alias("size"), digest.alias("digest"))
+    copied = Lookup(
+        digested.groupBy("size", "digest")
+        .agg(F.min("cluster_id").alias("set_id"), F.count("*").alias("n_copies"))
+        .where("n_copies > 1")
     )
+    named = copied.join(digested, ["size", "digest"], spread_by=["cluster_id"], how="left")
     set_id = F.coalesce("set_id", "cluster_id").alias("set_id")
     return named.select("cluster_id", set_id, "size", "n_copies").fillna(1, "n_copies")
 
@@ -84,38 +76,37 @@ def _name_equal_sets(members: DataFrame) -> DataFrame:
 def _order_by_rarity(genes: DataFrame) -> DataFrame:
     """The genes that are in several sets, with ``rest``: how many of the set's are no rarer."""
     counts = genes.groupBy("gene_id").agg(F.count("*").alias("n_sets"))
-    shared = Lookup(counts.where(F.col("n_sets") > 1)).join(genes, ["gene_id"], ["set_id"])
+    shared = Lookup(counts.where("n_sets > 1")).join(genes, ["gene_id"], spread_by=["set_id"])
     commonest_first = Window.partitionBy("set_id").orderBy(F.desc("n_sets"), "gene_id")
-    return stage(shared.withColumn("rest", F.row_number().over(commonest_first)))
+    return shared.withColumn("rest", F.row_number().over(commonest_first))
 
 
 def _candidates(genes: DataFrame) -> DataFrame:
-    """The pairs that could share (size_a + size_b) / 3 genes from their rarest common one on."""
+    """The pairs that have enough genes left, from their rarest common one on, to overlap."""
 
     def side(name: str, enough_left: str) -> DataFrame:
         renamed = {"set_id": f"set_{name}", "size": f"size_{name}", "rest": f"rest_{name}"}
         return genes.where(enough_left).withColumnsRenamed(renamed)
 
+    # The smaller set has to share two thirds of its genes, and the larger one half of its own.
     smaller, larger = side("a", "3 * rest >= 2 * size"), side("b", "2 * rest >= size")
     return (
         join_sized_groups(larger, smaller, ["gene_id"], size="n_sets", spread_by="set_b")
         .where("size_a < size_b OR (size_a = size_b AND set_a < set_b)")
         .where("3 * least(rest_a, rest_b) >= size_a + size_b")
-        .select("set_a", "set_b", (F.col("size_a") + F.col("size_b")).alias("both_sizes"))
+        .selectExpr("set_a", "set_b", "size_a + size_b AS both_sizes")
         .distinct()
     )
 
 
 def _verify(candidates: DataFrame, genes: DataFrame) -> DataFrame:
-    def genes_of(side: str) -> DataFrame:
-        return genes.select(F.col("set_id").alias(side), "gene_id")
-
-    n_shared, both_sizes = F.col("n_shared"), F.col("both_sizes")
+    """Count the genes that each candidate pair shares, and keep the strong overlaps."""
+    members = genes.select("set_id", "gene_id")
     return (
-        candidates.join(genes_of("set_a"), "set_a")
-        .join(genes_of("set_b"), ["set_b", "gene_id"])
+        candidates.join(members.toDF("set_a", "gene_id"), "set_a")
+        .join(members.toDF("set_b", "gene_id"), ["set_b", "gene_id"])
         .groupBy("set_a", "set_b", "both_sizes")
         .agg(F.count("*").alias("n_shared"))
-        .where(3 * n_shared >= both_sizes)
-        .select("set_a", "set_b", n_shared, (n_shared / (both_sizes - n_shared)).alias("jaccard"))
+        .where("3 * n_shared >= both_sizes")
+        .selectExpr("set_a", "set_b", "n_shared", "n_shared / (both_sizes - n_shared) AS jaccard")
     )

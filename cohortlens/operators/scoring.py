@@ -12,7 +12,7 @@ from collections.abc import Collection, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from cohortlens.functions.arrays import constant, indexes, resize
+from cohortlens.functions.arrays import constant, indexes
 from cohortlens.functions.cells import cast_cells
 from cohortlens.operators.cohorts import select_arms
 from cohortlens.operators.matrix import Matrix, MissingPolicy, check_missing_policy, melt
@@ -131,8 +131,7 @@ def arm_scores(matrix: Matrix, catalog: DataFrame) -> DataFrame:
 
 def complete_row_scores(matrix: Matrix, index: ClusterIndex, key: Sequence[str]) -> DataFrame:
     """A ``score`` for every cluster and row, null if any of its cells is missing or absent."""
-    padded = matrix.rows.withColumn("cells", resize(F.col("cells"), matrix.width))
-    scores = index.sums(padded, key, {"score": Term.VALUE_OR_NAN})
+    scores = index.sums(matrix.padded().rows, key, {"score": Term.VALUE_OR_NAN})
     return scores.withColumn("score", nan_to_null("score"))
 
 

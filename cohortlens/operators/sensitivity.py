@@ -3,19 +3,19 @@
 import math
 from collections import defaultdict
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlens.functions.arrays import constant
+from cohortlens.functions.arrays import constant, records
 from cohortlens.functions.cells import finite, or_zero
-from cohortlens.functions.codes import ARMS
+from cohortlens.functions.codes import ARMS, CASE, CONTROL
 from cohortlens.functions.moments import Moments, combine, settled_variance, t_statistic
 from cohortlens.operators.cohorts import select_arms
 from cohortlens.operators.contrasts import group_stats, in_arm, pool_moments, t_aggregate, t_score
 from cohortlens.operators.joins import Lookup
 from cohortlens.operators.matrix import Matrix
 from cohortlens.operators.scoring import ARM_SUBJECT, SUBJECT, ClusterIndex, cell_values, score_sets
-from cohortlens.operators.weighted_sums import Term, weighted_sum_arrays, weighted_sums
+from cohortlens.operators.weighted_sums import Term, Weights, weighted_sum_arrays, weighted_sums
 from cohortlens.workspace import checkpoint, measure, stage
 
 # Subtracting a batch loses too many digits if it leaves less than this share of the scatter.
@@ -25,100 +25,48 @@ _HALF_UNIT = 5e-7
 
 
 def t_without_each_batch(scores: DataFrame) -> DataFrame:
-    """``cluster_id``, ``batch_id``, ``t_all`` and ``t_score``: t over all other batches.
+    """``cluster_id``, the batch ``left_out``, ``t_all`` and ``t_score`` over all other batches.
 
     A batch's moments are subtracted from the cluster's, which is linear in the number of batches.
-    Only for a batch that holds nearly all of an arm's scatter, and hardly any batch of a cluster
+    Only for a batch that holds nearly all of an arm's scatter, as hardly any batch of a cluster
     can, are the other batches merged afresh.
     """
-    key = ["cluster_id", "batch_id"]
-    batches = checkpoint(group_stats(scores, key, "arm", ARMS))
+    batches = checkpoint(group_stats(scores, ["cluster_id", "batch_id"], "arm", ARMS))
+    trials, counts = measure(checkpoint, _subtract_batches(batches), inexact=F.count_if("inexact"))
+    trial = ["cluster_id", "left_out"]
+    exact = trials.where("NOT inexact").select(*trial, "t_all", "t_score")
+    if counts["inexact"] == 0:
+        return exact
+    dominant = Lookup(trials.where("inexact").select(*trial, "t_all"))
+    with_batches = dominant.join(batches, ["cluster_id"], spread_by=["batch_id"])
+    merged = pool_moments(with_batches.where("batch_id != left_out"), trial, ARMS)
+    return exact.union(dominant.join(merged, trial).select(*trial, "t_all", t_score()))
+
+
+def _subtract_batches(batches: DataFrame) -> DataFrame:
     totals = pool_moments(batches, ["cluster_id"], ARMS).select(
         "cluster_id",
         t_score().alias("t_all"),
-        *(column for arm in ARMS for column in Moments.read(arm).columns(f"all_{arm}")),
-    )
-    whole = {arm: Moments.read(f"all_{arm}") for arm in ARMS}
-    rest = Lookup(totals).join(batches, ["cluster_id"], ["batch_id"]).select(
-        *key,
-        "t_all",
-        *(c for arm in ARMS for c in combine(whole[arm], Moments.read(arm).removed()).columns(arm)),
-        *((MIN_SCATTER_LEFT * whole[arm].scatter).alias(f"floor_{arm}") for arm in ARMS),
-    )
-    case_is_lost, control_is_lost = (
-        (Moments.read(arm).n > 0) & (Moments.read(arm).scatter < F.col(f"floor_{arm}"))
-        for arm in ARMS
-    )
-    trials, found = measure(
-        checkpoint,
-        rest.select(*key, "t_all", t_score(), (case_is_lost | control_is_lost).alias("redo")),
-        to_redo=F.count_if("redo"),
-    )
-    exact = trials.where(~F.col("redo")).drop("redo")
-    if found["to_redo"] == 0:
-        return exact
-    dominant = trials.where("redo").select(
-        "cluster_id", F.col("batch_id").alias("left_out"), "t_all"
+        *Moments.read(CASE).columns(f"all_{CASE}"),
+        *Moments.read(CONTROL).columns(f"all_{CONTROL}"),
     )
-    others = (
-        Lookup(dominant).join(batches, ["cluster_id"], ["batch_id"]).where("batch_id != left_out")
-    )
-    redone = pool_moments(others, ["cluster_id", "left_out"], ARMS).join(
-        dominant, ["cluster_id", "left_out"]
-    )
-    return exact.union(redone.select("cluster_id", "left_out", "t_all", t_score()))
 
+    def without_batch(arm: str) -> list[Column]:
+        whole = Moments.read(f"all_{arm}")
+        rest = combine(whole, Moments.read(arm).removed())
+        return [*rest.columns(arm), (MIN_SCATTER_LEFT * whole.scatter).alias(f"floor_{arm}")]
 
-def _gene_shares(matrix: Matrix, index: ClusterIndex, listings: DataFrame) -> DataFrame:
-    """Per subject, cluster and ``gene_id``: ``arm``, ``score`` and the gene's ``share``."""
-    rows, columns_of = select_arms(matrix.rows), defaultdict(list)
-    for column, gene in enumerate(matrix.genes):
-        columns_of[gene].append((column, 1))
-    if index.clusters is None:
-        totals = weighted_sums(
-            rows,
-            SUBJECT,
-            cell_values(rows),
-            list(columns_of.values()),
-            {"total": Term.VALUE_OR_ZERO},
-        )
-        named = totals.withColumn(
-            "gene_id", F.get(constant(list(columns_of), "array<string>"), "index")
-        )
-        scores = score_sets(matrix.with_rows(rows), index, ARM_SUBJECT)
-        listed = (
-            Lookup(listings)
-            .join(scores, ["cluster_id"], SUBJECT)
-            .join(named, [*SUBJECT, "gene_id"], "left")
-        )
-        return listed.withColumn("share", F.col("times") * F.col("total"))
-
-    # With a subject's gene totals and scores side by side in one array, nothing has to be joined.
-    gene_at = {gene: at for at, gene in enumerate(columns_of)}
-    places = [
-        {
-            "cluster_id": cluster_id,
-            "gene_id": gene,
-            "times": times,
-            "score_at": at,
-            "total_at": gene_at[gene],
-        }
-        for at, (cluster_id, weights) in enumerate(index.clusters.items(), start=len(gene_at))
-        for gene, times in {matrix.genes[column]: weight for column, weight in weights}.items()
-    ]
-    schema = (
-        "array<struct<cluster_id string, gene_id string, times double, score_at int, total_at int>>"
-    )
-    sums = [*columns_of.values(), *index.clusters.values()]
+    def is_inexact(arm: str) -> Column:
+        rest = Moments.read(arm)
+        return (rest.n > 0) & (rest.scatter < F.col(f"floor_{arm}"))
+
+    trial = ["cluster_id", "left_out", "t_all"]
     return (
-        weighted_sum_arrays(rows, ARM_SUBJECT, cell_values(rows), sums, "sums")
-        .select("arm", "sums", F.inline(constant(places, schema)))
-        .withColumns(
-            {
-                "score": F.get("sums", "score_at"),
-                "share": F.col("times") * F.get("sums", "total_at"),
-            }
-        )
+        Lookup(totals)
+        .join(batches, ["cluster_id"], spread_by=["batch_id"])
+        .withColumnRenamed("batch_id", "left_out")
+        .select(*trial, *without_batch(CASE), *without_batch(CONTROL))
+        .select(*trial, t_score(), (is_inexact(CASE) | is_inexact(CONTROL)).alias("inexact"))
     )
 
 
@@ -128,26 +76,63 @@ def t_without_each_gene(matrix: Matrix, index: ClusterIndex) -> DataFrame:
     A score without a gene is the score less the gene's share, so the work is linear in the size of
     a cluster rather than quadratic.
     """
-    listings = index.weights.select(
-        "cluster_id", matrix.gene_id(), F.col("weight").alias("times")
-    ).distinct()
-    n_genes = F.count("*").over(Window.partitionBy("cluster_id"))
-    trials = (
-        listings.withColumn("n_genes", n_genes)
-        .where(F.col("n_genes") > 1)
-        .select("cluster_id", "gene_id")
-    )
+    arms, trial = matrix.transform(select_arms), ["cluster_id", "gene_id"]
+    listings = index.weights.select("cluster_id", matrix.gene_id(), "weight").distinct()
+    if index.clusters is None:
+        shares = _gene_totals_by_join(arms, index, listings)
+    else:
+        shares = _gene_totals_in_place(arms, index.clusters)
+    score = F.col("score")
 
     def rest_of(arm: str) -> Moments:
-        rest = Moments.of(in_arm(arm, F.col("score") - or_zero(F.col("share"))))
+        rest = Moments.of(in_arm(arm, score - F.col("weight") * or_zero(F.col("total"))))
         # The subtraction leaves rounding errors on the scale of the whole score.
-        scale = F.sqrt(F.avg(F.col("score") * F.col("score")))
-        return Moments(rest.n, rest.mean, settled_variance(rest.var, scale))
+        return Moments(rest.n, rest.mean, settled_variance(rest.var, F.sqrt(F.avg(score * score))))
 
-    statistics = _gene_shares(matrix, index, listings).groupBy(*trials.columns).agg(
-        t_aggregate().alias("t_all"), t_statistic(*map(rest_of, ARMS)).alias("t_without")
+    t_without = t_statistic(rest_of(CASE), rest_of(CONTROL)).alias("t_without")
+    statistics = shares.groupBy(*trial).agg(t_aggregate().alias("t_all"), t_without)
+    sized = listings.withColumn("n_genes", F.count("*").over(Window.partitionBy("cluster_id")))
+    return sized.where("n_genes > 1").select(*trial).join(statistics, trial, "left")
+
+
+def _columns_by_gene(matrix: Matrix) -> dict[str, Weights]:
+    columns = defaultdict(list)
+    for column, gene in enumerate(matrix.genes):
+        columns[gene].append((column, 1))
+    return columns
+
+
+def _gene_totals_in_place(arms: Matrix, clusters: dict[str, Weights]) -> DataFrame:
+    """Per subject and listed gene: the cluster's ``score``, the gene's ``total`` and ``weight``.
+
+    A subject's gene totals and scores are summed into one array, so nothing has to be joined.
+    """
+    genes = _columns_by_gene(arms)
+    gene_at = {gene: at for at, gene in enumerate(genes)}
+    listings = records(
+        (
+            (cluster_id, gene, weight, score_at, gene_at[gene])
+            for score_at, (cluster_id, pairs) in enumerate(clusters.items(), start=len(genes))
+            for gene, weight in {arms.genes[column]: weight for column, weight in pairs}.items()
+        ),
+        "cluster_id string, gene_id string, weight double, score_at int, total_at int",
+    )
+    wanted = [*genes.values(), *clusters.values()]
+    return (
+        weighted_sum_arrays(arms.rows, ARM_SUBJECT, cell_values(arms.rows), wanted, "sums")
+        .select("arm", "sums", F.inline(listings))
+        .withColumns({"score": F.get("sums", "score_at"), "total": F.get("sums", "total_at")})
     )
-    return trials.join(statistics, trials.columns, "left")
+
+
+def _gene_totals_by_join(arms: Matrix, index: ClusterIndex, listings: DataFrame) -> DataFrame:
+    """``_gene_totals_in_place`` for a catalogue that is too large to travel with the plan."""
+    genes, terms = _columns_by_gene(arms), {"total": Term.VALUE_OR_ZERO}
+    totals = weighted_sums(arms.rows, SUBJECT, cell_values(arms.rows), list(genes.values()), terms)
+    named = totals.withColumn("gene_id", F.get(constant(list(genes), "array<string>"), "index"))
+    scores = score_sets(arms, index, ARM_SUBJECT)
+    listed = Lookup(listings).join(scores, ["cluster_id"], spread_by=SUBJECT)
+    return listed.join(named, [*SUBJECT, "gene_id"], "left")
 
 
 def clip_scores(scores: DataFrame, passes: int, limit: float) -> DataFrame:
@@ -157,13 +142,14 @@ def clip_scores(scores: DataFrame, passes: int, limit: float) -> DataFrame:
     The survivors always form an interval, so only its two ends are carried from pass to pass.
     """
     key, score = ["cluster_id", "arm"], F.col("score")
-    stored = stage(scores.select(*key, score))
-    bounded = stored.withColumns({"low": F.lit(-math.inf), "high": F.lit(math.inf)})
     kept = score.between(F.col("low"), F.col("high"))
     remaining = Moments.of(score)
     reach = F.nullifzero(remaining.std) * (limit + _HALF_UNIT)
     low = F.greatest(F.max("low"), finite(remaining.mean - reach)).alias("low")
     high = F.least(F.min("high"), finite(remaining.mean + reach)).alias("high")
+
+    stored = stage(scores.select(*key, score))
+    bounded = stored.withColumns({"low": F.lit(-math.inf), "high": F.lit(math.inf)})
     for _ in range(passes):
         bounds = Lookup(bounded.where(kept).groupBy(*key).agg(low, high))
         bounded = bounds.join(stored, key, spread_by=["score"], how="left")

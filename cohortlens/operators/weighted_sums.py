@@ -9,12 +9,12 @@ generated code throughout, and partial aggregation leaves one row per group and
 
 from collections.abc import Mapping, Sequence
 from enum import Enum
-from itertools import zip_longest
+from itertools import chain, zip_longest
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.functions.arrays import constant
+from cohortlens.functions.arrays import records
 
 # Wider stripes look up the group less often, but idle more while their longest sum is finished.
 SUMS_PER_STRIPE = 8
@@ -50,30 +50,26 @@ def _sum_stripes(
     terms: Mapping[str, Term],
 ) -> DataFrame:
     """Per group and stripe, an array for each term with the sums numbered from ``start`` on."""
-    size = SUMS_PER_STRIPE
-    steps = [
-        {"start": start}
-        | {f"at_{offset}": at for offset, (at, _) in enumerate(addends)}
-        | {f"weight_{offset}": weight for offset, (_, weight) in enumerate(addends)}
-        for start in range(0, len(sums), size)
-        for addends in zip_longest(*sums[start : start + size], fillvalue=_NO_ADDEND)
-    ]
-    fields = ", ".join(f"at_{offset} int, weight_{offset} double" for offset in range(size))
-    step = F.inline(constant(steps, f"array<struct<start int, {fields}>>"))
-
-    def total(term: Term, offset: int) -> str:
-        addend = term.of(f"get(_values, at_{offset})", exists=f"at_{offset} < size(_values)")
-        return f"sum(weight_{offset} * {addend})"
-
-    stripes = (
-        F.expr(f"array({', '.join(total(term, offset) for offset in range(size))})").alias(name)
-        for name, term in terms.items()
+    offsets = range(SUMS_PER_STRIPE)
+    steps = records(
+        (
+            (start, *chain.from_iterable(addends))
+            for start in range(0, len(sums), SUMS_PER_STRIPE)
+            for addends in zip_longest(*sums[start : start + SUMS_PER_STRIPE], fillvalue=_NO_ADDEND)
+        ),
+        ", ".join(["start int", *(f"at_{i} int, weight_{i} double" for i in offsets)]),
     )
+
+    def stripe(term: Term) -> Column:
+        addends = (term.of(f"get(_values, at_{i})", f"at_{i} < size(_values)") for i in offsets)
+        totals = (f"sum(weight_{i} * {addend})" for i, addend in enumerate(addends))
+        return F.expr(f"array({', '.join(totals)})")
+
     return (
         rows.select(*by, values.alias("_values"))
-        .select("*", step)
+        .select("*", F.inline(steps))
         .groupBy(*by, "start")
-        .agg(*stripes)
+        .agg(*(stripe(term).alias(name) for name, term in terms.items()))
     )
 
 

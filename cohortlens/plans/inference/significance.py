@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.functions.codes import COHORT_CODES
+from cohortlens.operators.bootstrap import bootstrap_intervals
 from cohortlens.operators.cohorts import select_arms
 from cohortlens.operators.contrasts import t_scores
 from cohortlens.operators.hypotheses import (
@@ -15,7 +16,7 @@ from cohortlens.operators.hypotheses import (
     welch_test,
     within_batch_effects,
 )
-from cohortlens.operators.resampling import bootstrap_intervals, permutation_test
+from cohortlens.operators.permutation import permutation_test
 from cohortlens.operators.scoring import ARM_SUBJECT, arm_scores
 from cohortlens.sources.matrix_file import parse_matrix
 from cohortlens.sources.study import Study

@@ -1,68 +1,20 @@
 """Finding genes and samples that should not be trusted."""
 
-import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.functions.arrays import array_sum, bind, constant
-from cohortlens.functions.cells import log_number, number
-from cohortlens.functions.codes import CASE_CODES, CONTROL_CODES
-from cohortlens.functions.moments import Moments
 from cohortlens.models.profiles import LogProfiles
-from cohortlens.operators.dense import map_rows, ratio
+from cohortlens.operators import quality
 from cohortlens.operators.joins import Lookup
-from cohortlens.operators.matrix import melt
-from cohortlens.operators.medians import column_medians, median_of
 from cohortlens.operators.neighbours import correlated_samples
-from cohortlens.operators.ordering import number_rows
 from cohortlens.sources.outputs import Output
 from cohortlens.sources.study import Study
-from cohortlens.workspace import checkpoint, concurrently, measure
-
-# A row with numbers in a smaller percentage of the gene columns is sparse.
-MIN_FILLED_PERCENT = 90
-# Makes the median absolute deviation estimate the standard deviation of normal data.
-MAD_TO_STD = 1.4826
-# A centred profile shorter than this is constant but for rounding errors.
-MIN_PROFILE_LENGTH = 1e-11
+from cohortlens.workspace import concurrently
 
 
 def gene_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile each gene column's gaps, zeros and spread, with an exact median."""
-    matrix = Study(spark, data_dir).matrix
-    parsed = matrix.rows.select(F.transform("cells", number).alias("numbers"))
-    rows, size = measure(checkpoint, parsed, n=F.count("*"))
-    cells, value = melt(rows, "numbers"), F.col("value")
-    moments = Moments.of(value)
-    summary = cells.groupBy("column").agg(
-        moments.n.alias("n_numbers"),
-        F.count_if(value.isNull()).alias("n_missing"),
-        F.count_if(value == 0).alias("n_zero"),
-        F.min(value).alias("min_value"),
-        F.max(value).alias("max_value"),
-        moments.mean.alias("mean_value"),
-        moments.std.alias("std_value"),
-    )
-    medians = column_medians(cells)
-    median = F.get(constant(list(map(medians.get, range(matrix.width))), "array<double>"), "column")
-    profile = (
-        matrix.columns()
-        .join(summary, "column", "left")
-        .fillna(0, ["n_numbers", "n_missing", "n_zero"])
-    )
-    return profile.select(
-        "pos",
-        "gene_id",
-        "n_numbers",
-        "n_missing",
-        (size["n"] - F.col("n_numbers") - F.col("n_missing")).alias("n_absent"),
-        "n_zero",
-        "min_value",
-        median.alias("median_value"),
-        "max_value",
-        "mean_value",
-        "std_value",
-    )
+    return quality.profile_genes(Study(spark, data_dir).matrix)
 
 
 def row_quality_outliers(
@@ -74,24 +26,7 @@ def row_quality_outliers(
     """
     study = Study(spark, data_dir)
     output = Output.of_job(spark, output_dir, "row_quality_outliers")
-
-    def summary(logs: Column) -> Column:
-        return F.array(
-            F.struct(F.size(logs).cast("bigint"), F.try_divide(array_sum(logs), F.size(logs)))
-        )
-
-    logs = F.array_compact(F.transform("cells", log_number))
-    levels = checkpoint(
-        study.matrix.rows.select(
-            "row_id", F.inline(bind(logs, summary)).alias("n_numbers", "level")
-        )
-    )
-    offset = F.col("level") - F.lit(median_of(levels, F.col("level")))
-    robust_z = F.try_divide(offset, MAD_TO_STD * F.lit(median_of(levels, F.abs(offset))))
-    is_sparse = 100 * F.col("n_numbers") < MIN_FILLED_PERCENT * study.matrix.width
-    verdict = F.when(is_sparse, "sparse").when(F.abs(robust_z) > max_z, "outlier").otherwise("ok")
-    verdicts = levels.withColumns({"robust_z": robust_z, "verdict": verdict})
-
+    verdicts = quality.judge_rows(study.matrix, max_z)
     flagged = Lookup(verdicts.where(F.col("verdict") != "ok"))
     concurrently(
         spark,
@@ -103,57 +38,13 @@ def row_quality_outliers(
 
 def repeated_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the patients with several rows, which the ranking adds up or counts in both arms."""
-    rows, diagnosis = Study(spark, data_dir).table("expression_rows"), F.col("diagnosis")
-    # Only a digest of the cells is shuffled. JSON keeps nulls and element boundaries distinct.
-    digests = rows.withColumn("cells", F.sha2(F.to_json("cells"), 256))
-    in_arm = (F.count_if(diagnosis.isin(*codes)) for codes in (CASE_CODES, CONTROL_CODES))
-    patients = digests.groupBy("patient_id").agg(
-        F.count("*").alias("n_rows"),
-        F.count_distinct("cells").alias("n_profiles"),
-        F.count_distinct(F.struct(diagnosis)).alias("n_diagnoses"),
-        F.count_distinct("batch_id").alias("n_batches"),
-        F.min("row_id").alias("first_row_id"),
-        (F.least(*in_arm) > 0).alias("in_both_arms"),
-    )
-    return patients.where(F.col("n_rows") > 1)
-
-
-def previous_runs(rows: DataFrame) -> DataFrame:
-    """``row_id``, ``patient_id`` and ``previous_row_id`` for every row but a patient's first.
-
-    A window per patient would send all runs of the pooled control sample to one task, so
-    neighbours are found through their numbers in one distributed order instead.
-    """
-    runs = number_rows(rows.select("row_id", "patient_id"), ["patient_id", "row_id"], "nth").rows
-    earlier = runs.select(
-        (F.col("nth") + 1).alias("nth"), "patient_id", F.col("row_id").alias("previous_row_id")
-    )
-    return runs.join(earlier, ["nth", "patient_id"]).select(
-        "row_id", "patient_id", "previous_row_id"
-    )
+    return quality.summarize_patients(Study(spark, data_dir).rows).where(F.col("n_rows") > 1)
 
 
 def replicate_concordance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how well the log values of each rerun agree with the patient's run before it."""
     study = Study(spark, data_dir)
-    rows = study.matrix_of(study.table("expression_rows")).rows
-    reruns = Lookup(previous_runs(rows))
-    key, texts = reruns.frame.columns, rows.select("row_id", "cells")
-    current = reruns.join(texts.toDF("row_id", "x"), ["row_id"])
-    previous = reruns.join(texts.toDF("previous_row_id", "y"), ["previous_row_id"])
-    zipped = current.join(previous.select("row_id", "y").hint("merge"), "row_id").select(
-        *key, F.inline_outer(F.arrays_zip("x", "y"))
-    )
-    logs = zipped.withColumns({name: log_number(F.col(name)) for name in "xy"})
-
-    difference = F.col("x") - F.col("y")
-    x, y = (Moments.of(F.when(difference.isNotNull(), F.col(name))) for name in "xy")
-    correlation = F.when(x.n >= 3, F.try_divide(F.covar_pop("x", "y"), x.std * y.std))
-    return logs.groupBy(*key).agg(
-        x.n.alias("n_shared"),
-        correlation.alias("correlation"),
-        F.avg(F.abs(difference)).alias("mean_abs_diff"),
-    )
+    return quality.compare_reruns(study.matrix_of(study.table("expression_rows")))
 
 
 def find_sample_mixups(
@@ -165,17 +56,8 @@ def find_sample_mixups(
     pair right at the threshold is found with probability ``recall``, and closer pairs more surely.
     """
     profiles = LogProfiles.of(Study(spark, data_dir).matrix, keep=["row_id", "patient_id"])
-    centred = profiles.scale.centred
-
-    def unit_directions(logs: np.ndarray) -> np.ndarray:
-        profile = centred(logs)
-        profile -= profile.mean(axis=1, keepdims=True)
-        length = np.linalg.norm(profile, axis=1, keepdims=True)
-        return ratio(profile, np.where(length > MIN_PROFILE_LENGTH, length, 0), np.nan)
-
-    filled = 100 * F.size(F.array_compact("logs")) >= MIN_FILLED_PERCENT * profiles.width
-    directions = profiles.rows.where(filled).select(
-        "row_id", "patient_id", map_rows(unit_directions, "logs").alias("direction")
+    filled = profiles.rows.where(
+        ~quality.is_sparse(F.size(F.array_compact("logs")), profiles.width)
     )
-    varying = checkpoint(directions).where(F.get("direction", 0).isNotNull())
-    return correlated_samples(varying, profiles.n_rows, threshold, recall, seed)
+    samples = filled.select("row_id", "patient_id", profiles.centred().alias("profile"))
+    return correlated_samples(samples, threshold, recall, seed)

@@ -1,21 +1,17 @@
 """Jobs that normalize, correct and complete the matrix."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.functions.arrays import constant, doubles
-from cohortlens.functions.cells import log_value
 from cohortlens.models.batch_effects import correct_batches
-from cohortlens.models.imputation import FactorModel
-from cohortlens.models.profiles import LogProfiles
+from cohortlens.models.imputation import Imputation
 from cohortlens.operators.cohorts import label_cohorts
-from cohortlens.operators.dense import map_rows
 from cohortlens.operators.joins import local_table
-from cohortlens.operators.matrix import melt, with_any_value
+from cohortlens.operators.matrix import melt
 from cohortlens.operators.normalization import normalize_quantiles, polish_medians
 from cohortlens.sources.outputs import Output
 from cohortlens.sources.study import Study
-from cohortlens.workspace import checkpoint, concurrently
+from cohortlens.workspace import concurrently
 
 
 def quantile_normalize(
@@ -23,12 +19,9 @@ def quantile_normalize(
 ) -> DataFrame:
     """Give every sample the same distribution of values, and store the normalized matrix."""
     matrix = Study(spark, data_dir).matrix
-    stored = Output.of_job(spark, output_dir, "quantile_normalize").write(
-        normalize_quantiles(matrix)
-    )
-    return melt(stored, "values", ["row_id"], "normalized").select(
-        "row_id", matrix.pos(), "normalized"
-    )
+    output = Output.of_job(spark, output_dir, "quantile_normalize")
+    cells = melt(output.write(normalize_quantiles(matrix)), "values", ["row_id"], "normalized")
+    return cells.select("row_id", matrix.pos(), "normalized")
 
 
 def median_polish(spark: SparkSession, data_dir: str, sweeps: int = 3) -> DataFrame:
@@ -50,9 +43,7 @@ def shrunken_batch_correction(
     """
     output = Output.of_job(spark, output_dir, "shrunken_batch_correction")
     matrix = Study(spark, data_dir).matrix.transform(label_cohorts)
-    corrected, batches = correct_batches(
-        matrix.rows.withColumn("logs", matrix.log_values()).drop("cells"), matrix.width
-    )
+    corrected, batches = correct_batches(matrix)
     stored, _ = concurrently(
         spark,
         lambda: (output / "matrix").write(corrected),
@@ -74,46 +65,10 @@ def impute_missing_cells(
     ``held_out_error`` compares the model's error on log values with that of the column means.
     """
     output = Output.of_job(spark, output_dir, "impute_missing_cells")
-    matrix = Study(spark, data_dir).matrix
-    remainders = constant([-pos % hold_out_every for pos in matrix.positions], "array<int>")
-
-    def visible(value: Column, remainder: Column) -> Column:
-        return F.when(F.pmod("row_id", F.lit(hold_out_every)) != remainder, log_value(value))
-
-    parsed = matrix.rows.withColumns(
-        {"n_cells": F.size("cells"), "numbers": matrix.numbers()}
-    ).drop("cells")
-    masked = checkpoint(parsed.withColumn("logs", F.zip_with("numbers", remainders, visible)))
-    profiles = LogProfiles.measure(with_any_value(masked, "numbers"), matrix.width)
-    rows = checkpoint(
-        profiles.rows.withColumn("predicted", map_rows(FactorModel.fit(profiles).predict, "logs"))
-    )
-
-    cells = melt(rows, F.arrays_zip("numbers", "logs", "predicted"), ["row_id", "n_cells"], "cell")
-    unseen = cells.where(F.col("cell.logs").isNull()).withColumn(
-        "actual", log_value(F.col("cell.numbers"))
-    )
-    actual, predicted = F.col("actual"), F.col("cell.predicted")
-    error = unseen.agg(
-        F.count(actual).alias("n_held_out"),
-        F.sqrt(F.avg((actual - predicted) ** 2)).alias("rmse"),
-        F.sqrt(
-            F.avg((actual - F.get(doubles(profiles.scale.means), "column")) ** 2)
-        ).alias("rmse_of_means"),
-    )
-    filled = F.zip_with(
-        "numbers", "predicted", lambda seen, guess: F.coalesce(seen, F.pow(2, guess) - 1)
-    )
-    completed = rows.withColumn("values", filled).drop("n_cells", "numbers", "logs", "predicted")
+    imputation = Imputation(Study(spark, data_dir).matrix, hold_out_every)
     concurrently(
         spark,
-        lambda: (output / "matrix").write(completed),
-        lambda: (output / "held_out_error").write(error),
-    )
-
-    kind = F.when(actual.isNotNull(), "held_out").when(
-        F.col("column") < F.col("n_cells"), "missing"
-    )
-    return unseen.select(
-        "row_id", matrix.pos(), kind.otherwise("absent").alias("kind"), actual, predicted
+        lambda: (output / "matrix").write(imputation.completed()),
+        lambda: (output / "held_out_error").write(imputation.held_out_error()),
     )
+    return imputation.unseen_cells()

@@ -1,13 +1,9 @@
 """Rankings of the stored catalogue on the stored matrix."""
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.functions.arrays import indexes
-from cohortlens.functions.cells import or_zero
-from cohortlens.functions.codes import ARM_CODES, CASE, CASE_CODES, COHORT_CODES, CONTROL
+from cohortlens.functions.codes import CASE, CASE_CODES, COHORT_CODES, CONTROL
 from cohortlens.functions.moments import Moments, t_statistic
 from cohortlens.operators.cohorts import exclude_codes, label_arms, select_arms
 from cohortlens.operators.contrasts import group_stats, in_arm, t_aggregate, t_scores
@@ -15,11 +11,11 @@ from cohortlens.operators.members import explode_members
 from cohortlens.operators.ordering import head_per_group
 from cohortlens.operators.ranking import rank_by_t, rank_order
 from cohortlens.operators.redundancy import thin_ranking
-from cohortlens.operators.scoring import ARM_SUBJECT, SUBJECT, column_weights, score_sets
+from cohortlens.operators.scoring import ARM_SUBJECT, score_sets
+from cohortlens.operators.stage_counts import count_stages
 from cohortlens.sources.outputs import Output
 from cohortlens.sources.study import Study
 from cohortlens.sources.wide_table import write_table
-from cohortlens.workspace import checkpoint
 
 # The case and the control cohort of each comparison between disease stages.
 STAGE_CONTRASTS = (("ad", "nci"), ("mci", "nci"), ("ad", "mci"))
@@ -97,38 +93,6 @@ def nonredundant_top_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ranking_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the records at each stage of the ranking, to size a run and see what gets dropped.
-
-    A row has a cell in every column up to its length, so all counts follow from how many rows and
-    subjects reach each column. No cell is exploded and the join is not carried out.
-    """
+    """Count the records at each stage of the ranking, to size a run and see what gets dropped."""
     study = Study(spark, data_dir)
-    lengths = study.matrix.rows.groupBy(*SUBJECT, F.size("cells").alias("length")).count()
-    in_arms = F.col("diagnosis").isin(*ARM_CODES)
-    subjects = lengths.where(in_arms).groupBy(*SUBJECT).agg(F.max("length").alias("length"))
-    tallies = lengths.select(
-        "length", F.col("count").alias("rows"), F.when(in_arms, F.col("count")).alias("arm_rows")
-    ).unionByName(subjects.select("length", F.lit(1).alias("subjects")), allowMissingColumns=True)
-    sums = [F.sum(name).alias(name) for name in ("rows", "arm_rows", "subjects")]
-    by_length = tallies.groupBy("length").agg(*sums)
-    reached = by_length.withColumn("column", F.explode(indexes(F.col("length"))))
-    reach = checkpoint(reached.groupBy("column").agg(*sums))
-
-    members = explode_members(study.catalog)
-    pairs = column_weights(members, study.matrix.columns()).join(F.broadcast(reach), "column")
-    clusters = pairs.groupBy("cluster_id").agg(
-        F.sum(F.col("weight") * F.col("arm_rows")).alias("joined"),
-        F.max("subjects").alias("scores"),
-    )
-    totals = [
-        members.agg(F.count("*").alias("members")),
-        study.table("expression_rows").agg(F.count("*").alias("rows")),
-        reach.agg(F.sum("rows").alias("cells"), F.sum("arm_rows").alias("arm_cells")),
-        clusters.agg(
-            F.sum("joined").alias("joined"),
-            F.sum("scores").alias("scores"),
-            F.count("scores").alias("clusters"),
-        ),
-    ]
-    stages = reduce(DataFrame.union, (total.unpivot([], None, "stage", "n") for total in totals))
-    return stages.withColumn("n", or_zero(F.col("n")))
+    return count_stages(study.matrix_of(study.table("expression_rows")), study.catalog)

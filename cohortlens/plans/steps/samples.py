@@ -3,11 +3,9 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from cohortlens.functions.cells import or_zero
 from cohortlens.functions.codes import CASE_CODES, EXCLUDED_CODES
-from cohortlens.operators import cohorts, matrix, ordering, transpose
+from cohortlens.operators import cohorts, matrix, ordering, stage_counts, transpose
 from cohortlens.sources.study import Study
 
 
@@ -54,8 +52,7 @@ def clean_values(spark: SparkSession, data_dir: str, missing: str = "zero") -> D
 
 def count_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of cells in the samples whose code is not excluded."""
-    kept = cohorts.exclude_codes(Study(spark, data_dir).matrix.rows)
-    return kept.agg(or_zero(F.sum(F.size("cells"))).alias("n"))
+    return stage_counts.count_cells(Study(spark, data_dir).matrix.transform(cohorts.exclude_codes))
 
 
 def head_rows(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:

@@ -1,17 +1,18 @@
 """Gene-major text files: a line per header field, in which every item is followed by a comma.
 
 An export is a folder with one text output per ``matrix=<name>``. The part files of an output,
-joined in name order, are its file. Lines grow with the number of patients, so they are assembled
+joined in order, are its file. Lines grow with the number of patients, so they are assembled
 only while a check shows that they are short. Longer ones are written in pieces that run on from
 one part file into the next, and such a file lacks only its final line break.
 """
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.functions.arrays import bind, constant, resize
+from cohortlens.functions.arrays import bind, constant
 from cohortlens.functions.codes import COHORT_CODES, OTHER, cohort_of
 from cohortlens.operators.joins import local_table
 from cohortlens.operators.matrix import Matrix, melt
@@ -44,12 +45,7 @@ def _tagged_lines(matrix: Matrix) -> DataFrame:
     code = F.coalesce("diagnosis", F.lit(""))
     # Putting the tag into the separator tags all cells in one call.
     cells = F.expr("concat('(', array_join(cells, concat(closing, ',('), ''), closing)")
-    rows = matrix.rows.withColumns(
-        {
-            "cells": resize(F.col("cells"), matrix.width),
-            "closing": F.concat(F.lit(";"), code, F.lit(")")),
-        }
-    )
+    rows = matrix.padded().rows.withColumn("closing", F.concat(F.lit(";"), code, F.lit(")")))
     line = F.array_join(F.array("patient_id", code, cells), ",", "")
     return rows.select(F.lit(TAGGED).alias("matrix"), "row_id", line.alias("line"))
 
@@ -126,31 +122,36 @@ def read_export_blocks(spark: SparkSession, path: str) -> DataFrame:
 
     ``block`` is the place of the list's first item in its line; the header's field is at 0.
     """
-    serial = F.col("line_id") - 1
     if _lines_span_parts(spark, path):
-        # Every item is read as a record of its own, so a file can be split inside a line.
-        items, counts = _numbered_records(spark, path, ",")
-        n_lines = items.where(F.col("line").startswith("\n")).count() // len(counts) + 1
-        lengths = {name: count // n_lines for (name,), count in counts.items()}
-        length = constant(lengths, "map<string, bigint>")[F.col("matrix")]
-        return items.select(
-            "matrix",
-            F.floor(serial / length).alias("pos"),
-            (serial % length).alias("block"),
-            F.array(F.replace("line", F.lit("\n"))).alias("items"),
-        )
-    lines, counts = _numbered_records(spark, path, "\n")
+        return _blocks_of_items(*_numbered_records(spark, path, ","))
+    return _blocks_of_lines(*_numbered_records(spark, path, "\n"))
+
+
+def _blocks_of_lines(lines: DataFrame, counts: Counter) -> DataFrame:
     size = rows_per_block(max(counts.values(), default=0))
 
     def cut(items: Column) -> Column:
-        starts = F.sequence(F.lit(0), F.size(items) - 1, F.lit(size))
-        return F.transform(
-            starts, lambda start: F.struct(start.cast("bigint"), F.slice(items, start + 1, size))
-        )
-
-    items = F.split(F.substring("line", 1, F.length("line") - 1), ",")
-    blocks = F.inline(bind(items, cut)).alias("block", "items")
-    return lines.select("matrix", serial.alias("pos"), blocks)
+        def block(start: Column) -> Column:
+            return F.struct(start.cast("bigint"), F.slice(items, start + 1, size))
+
+        return F.transform(F.sequence(F.lit(0), F.size(items) - 1, F.lit(size)), block)
+
+    without_closing_comma = F.substring("line", 1, F.length("line") - 1)
+    blocks = F.inline(bind(F.split(without_closing_comma, ","), cut)).alias("block", "items")
+    return lines.select("matrix", (F.col("line_id") - 1).alias("pos"), blocks)
+
+
+def _blocks_of_items(items: DataFrame, counts: Counter) -> DataFrame:
+    """Place items that were read one by one, so that no line had to fit in memory."""
+    n_lines = items.where(F.col("line").startswith("\n")).count() // len(counts) + 1
+    lengths = {output: count // n_lines for (output,), count in counts.items()}
+    serial, length = F.col("line_id") - 1, constant(lengths, "map<string, bigint>")[F.col("matrix")]
+    return items.select(
+        "matrix",
+        F.floor(serial / length).alias("pos"),
+        (serial % length).alias("block"),
+        F.array(F.replace("line", F.lit("\n"))).alias("items"),
+    )
 
 
 def restore_lines(blocks: DataFrame) -> DataFrame:

@@ -1,8 +1,10 @@
 """Text files as tables of ``line_id`` and ``line``, in which ``line_id`` ascends in file order.
 
-A path names one file, or a folder whose files, in name order, are the parts of one file.
+A path names one file, or a folder with the parts of one file. Parts follow each other by the
+number in a name such as ``part-00012``, and otherwise by name.
 """
 
+import re
 from collections.abc import Sequence
 from typing import Literal, NamedTuple
 from urllib.parse import unquote
@@ -16,6 +18,9 @@ from cohortlens.sources.filesystem import escape_glob
 from cohortlens.sources.outputs import Output
 from cohortlens.workspace import checkpoint
 
+# Spark pads part numbers to five digits only, so beyond those, names alone would sort wrongly.
+_PART_NUMBER = r"^part-(\d+)"
+
 
 class HeadedLines(NamedTuple):
     """The first line of a file, which is None if it has no lines, and all of its lines."""
@@ -33,11 +38,9 @@ def with_line_ids(records: DataFrame) -> DataFrame:
 
     Such ids sort like line numbers, and cost no pass over the data.
     """
-    split = F.concat_ws(
-        " ",
-        "_metadata.file_path",
-        F.lpad(F.col("_metadata.file_block_start").cast("string"), 19, "0"),
-    )
+    part = F.regexp_extract("_metadata.file_name", _PART_NUMBER, 1)
+    offset = F.col("_metadata.file_block_start").cast("string")
+    split = F.concat_ws(" ", F.lpad(part, 10, "0"), "_metadata.file_path", F.lpad(offset, 19, "0"))
     line_id = F.struct(split.alias("split"), F.monotonically_increasing_id().alias("serial"))
     return records.select(line_id.alias("line_id"), "*").withColumnRenamed("value", "line")
 
@@ -49,20 +52,28 @@ def number_lines(lines: DataFrame, by: Sequence[str] = ()) -> Numbered:
     return number_slices(checkpoint(placed.drop("line_id")), "line_id", by)
 
 
+def _first_line(records: DataFrame) -> str | None:
+    """The first line of a text scan, for which only the start of one part is read."""
+
+    def part_order(uri: str) -> tuple[int, str]:
+        number = re.match(_PART_NUMBER, uri.rpartition("/")[2])
+        return int(number[1]) if number else 0, uri
+
+    for uri in sorted(records.inputFiles(), key=part_order):
+        part = records.sparkSession.read.text(escape_glob(unquote(uri)))
+        if first := part.where(F.col("_metadata.file_block_start") == 0).first():
+            return first.value
+    return None
+
+
 def read_lines(spark: SparkSession, path: str, numbered: bool = False) -> HeadedLines:
-    """Read a text file. Only its first split is opened to find the header.
+    """Read a text file, or the current version of a job's text output.
 
     With ``numbered=True`` the ids are true line numbers, at the price of one more pass.
     """
     records = spark.read.text(Output(spark, path).current())
-    header = None
-    for uri in sorted(records.inputFiles()):
-        part = spark.read.text(escape_glob(unquote(uri)))
-        if first := part.where(F.col("_metadata.file_block_start") == 0).first():
-            header = first.value
-            break
     lines = with_line_ids(records).select("line_id", "line")
-    return HeadedLines(header, number_lines(lines).rows if numbered else lines)
+    return HeadedLines(_first_line(records), number_lines(lines).rows if numbered else lines)
 
 
 def split_header(lines: DataFrame) -> HeadedLines:
@@ -82,7 +93,7 @@ def read_delimited(
 def write_lines(
     lines: DataFrame, path: str, order_by: Sequence[str] = ("line_id",), parts: int | None = None
 ) -> None:
-    """Write ``line`` to a new folder of part files that, in name order, are the file."""
+    """Write ``line`` to a new folder of part files that, in order, are the file."""
     ranges = (
         lines.repartitionByRange(parts, *order_by) if parts else lines.repartitionByRange(*order_by)
     )

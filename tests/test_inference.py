@@ -15,7 +15,7 @@ from cohortlens.functions.distributions import (
 )
 from cohortlens.models.variance_prior import fit_prior
 from cohortlens.operators.joins import local_table
-from cohortlens.operators.resampling import cases_in_block
+from cohortlens.operators.permutation import Shuffles
 from cohortlens.plans.catalog.jobs import approx_patients_per_cluster
 from cohortlens.plans.genes.single_genes import moderated_gene_t_scores
 from cohortlens.plans.inference.significance import (
@@ -149,10 +149,8 @@ def test_variances_that_differ_only_by_chance_are_pooled_fully():
 
 @pytest.mark.parametrize(("block_size", "n_subjects"), [(7, 45), (10**9, 45 * 10**8)])
 def test_every_shuffle_deals_out_all_case_labels(block_size, n_subjects):
-    blocks = range(math.ceil(n_subjects / block_size))
-    cases = np.array(
-        [cases_in_block(b, block_size, n_subjects, n_subjects // 3, 4000, seed=1) for b in blocks]
-    )
+    shuffles = Shuffles(n_subjects, n_subjects // 3, block_size, trials=4000, seed=1)
+    cases = np.array([shuffles.cases_in(b) for b in range(math.ceil(n_subjects / block_size))])
     assert (cases.sum(axis=0) == n_subjects // 3).all()
     assert cases[0].mean() == pytest.approx(block_size / 3, rel=0.03)
     assert cases[0].var() == pytest.approx(
@@ -173,8 +171,8 @@ def test_permutation_p_values_approach_those_over_all_relabellings(
             / math.sqrt(case.var() / len(case) + control.var() / len(control))
         )
 
-    monkeypatch.setattr("cohortlens.operators.resampling.SUBJECTS_PER_BLOCK", block_size)
-    monkeypatch.setattr("cohortlens.operators.resampling.CLUSTERS_PER_BLOCK", block_size)
+    monkeypatch.setattr("cohortlens.operators.permutation.SUBJECTS_PER_BLOCK", block_size)
+    monkeypatch.setattr("cohortlens.operators.permutation.CLUSTERS_PER_BLOCK", block_size)
     result = tuples(permutation_p_values(spark, tiny_dir, trials=5000))
     sizes = {
         gene: [size_of_t(gene, cases) for cases in combinations(range(9), 4)]
@@ -206,7 +204,7 @@ def test_bootstrap_intervals_match_the_exact_bootstrap_distribution(spark, tiny_
 
 
 def test_bootstrap_in_strata_has_the_spread_of_the_plain_bootstrap(spark, sample_dir, monkeypatch):
-    monkeypatch.setattr("cohortlens.operators.resampling.SUBJECTS_PER_BLOCK", 50)
+    monkeypatch.setattr("cohortlens.operators.bootstrap.SUBJECTS_PER_BLOCK", 50)
     errors = (
         "SELECT sqrt(std_case ^ 2 / n_case + std_control ^ 2 / n_control) "
         "FROM stored_report ORDER BY cluster_id"

@@ -6,7 +6,7 @@ from pyspark.errors import AnalysisException
 from cohortlens.plans.loading.catalog_files import archive_file, load_catalog_file
 from cohortlens.plans.loading.matrix_files import load_matrix_file, type_file, validate_file
 from cohortlens.sources.outputs import Output
-from cohortlens.sources.text import read_delimited, write_rows
+from cohortlens.sources.text import read_delimited, read_lines, write_rows
 from cohortlens.sources.wide_table import distinct_names, read_table
 from tests.support import file_text, stored, tuples
 
@@ -103,3 +103,11 @@ def test_a_quoted_table_is_read_with_inferred_types(spark, tmp_path):
     table = read_table(spark, text_file(tmp_path, "id,name,level", '1,"a, ""b""",NA', "2,c,0.5"))
     assert table.dtypes == [("id", "int"), ("name", "string"), ("level", "double")]
     assert tuples(table) == [(1, 'a, "b"', None), (2, "c", 0.5)]
+
+
+def test_parts_follow_their_numbers_beyond_five_digits(spark, tmp_path):
+    for number in (99_998, 99_999, 100_000):
+        (tmp_path / f"part-{number:05d}.txt").write_text(f"{number}\n")
+    file = read_lines(spark, str(tmp_path), numbered=True)
+    assert file.header == "99998"
+    assert tuples(file.lines) == [(1, "99998"), (2, "99999"), (3, "100000")]
