@@ -12,7 +12,6 @@ from cohortlens.operators.dense import sum_batches
 MAX_GRAM_WIDTH = 1024
 SPARE_DIRECTIONS = 30
 MAX_PASSES = 50
-TOLERANCE = 1e-8
 # A direction with a smaller share of the total is a rounding error.
 _NO_VARIANCE = 1e-12
 
@@ -26,11 +25,12 @@ class Spectrum(NamedTuple):
 
 
 def leading_directions(
-    rows: DataFrame, prepare: Callable[..., np.ndarray], width: int, k: int
+    rows: DataFrame, prepare: Callable[..., np.ndarray], width: int, k: int, tolerance: float = 1e-3
 ) -> Spectrum:
     """The first ``k`` right singular vectors of the matrix that ``prepare`` makes of ``rows``.
 
-    Directions without variance are left out. Each one's largest entry is positive.
+    Directions without variance are left out. Each one's largest entry is positive. On a wide
+    matrix, passes go on until one adds less than ``tolerance`` to the captured sum of squares.
     """
     if width == 0:
         return Spectrum(np.zeros((0, 0)), np.zeros(0), 0.0)
@@ -54,7 +54,7 @@ def leading_directions(
             product, total = times_gram(basis)
             strengths, rotation = np.linalg.eigh(basis.T @ product)
             previous, captured = captured, strengths[::-1][:k].sum()
-            if captured - previous <= TOLERANCE * captured:
+            if captured - previous <= tolerance * captured:
                 break
         directions = basis @ rotation
 

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions.codes import CASE, CONTROL
 from cohortlens.operators.contrasts import arm_stats
-from cohortlens.operators.joins import Lookup, hash_bucket
+from cohortlens.operators.joins import Lookup
+from cohortlens.operators.partitioning import hash_bucket
 from cohortlens.operators.scoring import SUBJECT
 from cohortlens.workspace import stage
 

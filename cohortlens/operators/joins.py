@@ -4,12 +4,15 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 from operator import add
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StringType, StructType
 
-from cohortlens.functions.arrays import indexes, records
+from cohortlens.functions.arrays import indexes
 from cohortlens.functions.cells import or_zero
+from cohortlens.operators.partitioning import hash_bucket, n_buckets
 from cohortlens.workspace import checkpoint, measure
 
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
@@ -24,25 +27,9 @@ ROWS_PER_PART = 1000
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows held in Python as a table, read without starting Python workers."""
-    return spark.range(0, 1, numPartitions=1).select(F.inline(records(rows, schema)))
-
-
-def hash_bucket(value: Column | str, n_values: Column | int, per_bucket: int) -> Column:
-    """A bucket from 0 for each of ``n_values`` distinct values, about ``per_bucket`` in each."""
-    return F.pmod(F.xxhash64(value), _n_buckets(n_values, per_bucket))
-
-
-def _n_buckets(n_values: Column | int, per_bucket: int) -> Column:
-    return F.greatest(F.ceil(F.lit(n_values) / per_bucket), F.lit(1))
-
-
-def deal_out(frame: DataFrame, *key: str) -> DataFrame:
-    """Spread rows that are small but costly over all shuffle partitions.
-
-    Adaptive execution goes by bytes, and would otherwise pack them into a few tasks.
-    """
-    n_tasks = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return frame.repartition(n_tasks, *key)
+    fields = StructType.fromDDL(schema)
+    named = [dict(zip(fields.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(fields)), fields)
 
 
 def _row_bytes(frame: DataFrame) -> Column:
@@ -106,5 +93,5 @@ def join_sized_groups(
     the ``right`` rows.
     """
     dealt = left.withColumn("_part", hash_bucket(spread_by, F.col(size), ROWS_PER_PART))
-    copied = right.withColumn("_part", F.explode(indexes(_n_buckets(F.col(size), ROWS_PER_PART))))
+    copied = right.withColumn("_part", F.explode(indexes(n_buckets(F.col(size), ROWS_PER_PART))))
     return dealt.join(copied.drop(size), [*on, "_part"]).drop("_part")

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.operators.dense import map_rows, ratio
-from cohortlens.operators.joins import Lookup, deal_out, join_sized_groups
+from cohortlens.operators.joins import Lookup, join_sized_groups
 from cohortlens.operators.matrix import melt
+from cohortlens.operators.partitioning import deal_out
 from cohortlens.workspace import checkpoint, measure, stage
 
 # A band has this many more bits than it takes to count the samples.

@@ -12,7 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlens.operators.joins import Lookup, deal_out, join_sized_groups
+from cohortlens.operators.joins import Lookup, join_sized_groups
+from cohortlens.operators.partitioning import deal_out
 from cohortlens.workspace import stage
 
 

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from cohortlens.functions.codes import ARMS, CASE
 from cohortlens.functions.moments import ROUNDING_NOISE, Moments, combine, denoise, t_statistic
 from cohortlens.operators.contrasts import arm_stats, t_score
-from cohortlens.operators.joins import Lookup, hash_bucket
+from cohortlens.operators.joins import Lookup
 from cohortlens.operators.ordering import number_rows
+from cohortlens.operators.partitioning import hash_bucket
 from cohortlens.operators.scoring import SUBJECT
 from cohortlens.workspace import concurrently, stage
 

@@ -47,7 +47,7 @@ def principal_components(
     profiles = LogProfiles.of(matrix)
     scale = profiles.scale
     directions, strengths, total = leading_directions(
-        profiles.rows.select("logs"), scale.centred, matrix.width, k
+        profiles.rows.select("logs"), scale.centred, matrix.width, k, tolerance=1e-8
     )
     model = per_gene_table(matrix, mean=scale.means, directions=directions)
     Output.of_job(spark, output_dir, "principal_components").write(model)

@@ -1,9 +1,11 @@
 """Cluster statistics that are kept current as rows arrive, without scoring earlier rows again."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.functions.codes import ARMS
+from cohortlens.functions.codes import CASE, CONTROL
 from cohortlens.functions.moments import Moments, combine
 from cohortlens.operators.cohorts import select_arms
 from cohortlens.operators.contrasts import in_arm, t_score
@@ -11,21 +13,25 @@ from cohortlens.operators.joins import Lookup
 from cohortlens.operators.matrix import Matrix
 from cohortlens.operators.scoring import ARM_SUBJECT, SUBJECT, ClusterIndex, score_sets
 from cohortlens.sources.outputs import Output
+from cohortlens.workspace import checkpoint, concurrently, measure
 
-_SUBJECT_SCHEMA = "patient_id string, diagnosis string"
-_SCORE_SCHEMA = f"cluster_id string, {_SUBJECT_SCHEMA}, arm string, score double"
-_REPORT_SCHEMA = (
-    "cluster_id string, n_case bigint, mean_case double, var_case double, "
-    "n_control bigint, mean_control double, var_control double, t_score double, label string"
-)
+# The tables of one entry.
+_SCHEMAS = {
+    "subjects": "patient_id string, diagnosis string, label string",
+    "scores": "cluster_id string, patient_id string, diagnosis string, arm string, score double",
+    "report": (
+        "cluster_id string, n_case bigint, mean_case double, var_case double, "
+        "n_control bigint, mean_control double, var_control double, t_score double, label string"
+    ),
+}
 
 
 class ScoreLedger:
-    """Stored state with one entry per increment: its scores, and the report after it.
+    """Stored state with an entry per increment: its subjects, its scores and the report after it.
 
     A subject who returns still has one score, which grows. The report's moments are updated by
-    taking that subject's earlier total out and putting the new one in, so the only earlier scores
-    that are shuffled are those of returning subjects.
+    taking that subject's earlier total out and putting the new one in. Earlier scores are thus
+    read only from the entries that hold a returning subject, and shuffled only for those subjects.
     """
 
     def __init__(self, output: Output, index: ClusterIndex):
@@ -33,67 +39,79 @@ class ScoreLedger:
 
     def labels(self) -> list[str]:
         """The labels of the complete entries, oldest first."""
-        return [entry.label for entry in self.output.versions()]
+        return list(self._entries())
 
     def add(self, label: str, increment: Matrix) -> None:
         """Merge an increment, unless an entry with this label is complete already."""
-        if label in self.labels():
-            return
         earlier, arms = self._entries(), increment.transform(select_arms)
-        with self.output.new_version(label) as folder:
-            score_sets(arms, self.index, ARM_SUBJECT).write.parquet(f"{folder}/scores")
-            report = self._updated_report(earlier, folder).withColumn("label", F.lit(label))
-            report.write.parquet(f"{folder}/report")
+        if label in earlier:
+            return
+        with self.output.new_version(label) as entry:
+            _, (returning, holders) = concurrently(
+                self.output.spark,
+                lambda: score_sets(arms, self.index, ARM_SUBJECT).write.parquet(f"{entry}/scores"),
+                lambda: self._register_subjects(arms.rows, label, entry, earlier),
+            )
+            changes = self._read("scores", [entry]).withColumn("before", F.lit(None).cast("double"))
+            if holders:
+                changes = _with_earlier_totals(changes, self._read("scores", holders), returning)
+            report = _updated_report(self.report(), changes).withColumn("label", F.lit(label))
+            report.write.parquet(f"{entry}/report")
 
     def report(self) -> DataFrame:
         """Both arms' moments and ``t_score`` per cluster, over all increments so far."""
-        return self._read(self._entries()[-1:], "report", _REPORT_SCHEMA)
+        return self._read("report", list(self._entries().values())[-1:])
 
     def reports(self) -> DataFrame:
         """The report as it stood after each increment, with that increment's ``label``."""
-        return self._read(self._entries(), "report", _REPORT_SCHEMA)
-
-    def _entries(self) -> list[str]:
-        return [entry.path for entry in self.output.versions()]
-
-    def _read(self, entries: list[str], part: str, schema: str) -> DataFrame:
-        return self.output.spark.read.schema(schema).parquet(*(f"{e}/{part}" for e in entries))
-
-    def _updated_report(self, earlier: list[str], entry: str) -> DataFrame:
-        fresh = self._read([entry], "scores", _SCORE_SCHEMA)
-        changes = fresh.withColumn("before", F.lit(None).cast("double"))
-        if earlier:
-            changes = self._with_earlier_totals(
-                changes, self._read(earlier, "scores", _SCORE_SCHEMA)
-            )
-        shifts = changes.groupBy("cluster_id").agg(
-            *(c for arm in ARMS for c in Moments.of(in_arm(arm, "score")).columns(f"new_{arm}")),
-            *(c for arm in ARMS for c in Moments.of(in_arm(arm, "before")).columns(f"old_{arm}")),
-        )
-        both = self._read(earlier[-1:], "report", _REPORT_SCHEMA).join(shifts, "cluster_id", "full")
-        updated = []
-        for arm in ARMS:
-            parts = (
-                Moments.read(arm),
-                Moments.read(f"new_{arm}"),
-                Moments.read(f"old_{arm}").removed(),
-            )
-            updated += combine(*parts).columns(arm)
-        return both.select("cluster_id", *updated).withColumn("t_score", t_score())
-
-    @staticmethod
-    def _with_earlier_totals(fresh: DataFrame, earlier: DataFrame) -> DataFrame:
-        """Give returning subjects their total as ``score`` and the earlier one as ``before``."""
-        subjects = fresh.select(*SUBJECT).distinct()
-        returning = Lookup(
-            earlier.select(*SUBJECT).distinct().join(subjects, list(SUBJECT), "semi")
-        )
-
-        def subset(scores: DataFrame, how: str) -> DataFrame:
-            return returning.join(scores, SUBJECT, spread_by=["cluster_id"], how=how)
-
-        history = subset(earlier.withColumn("before", F.col("score")).unionByName(fresh), "semi")
-        totals = history.groupBy("cluster_id", *ARM_SUBJECT).agg(
-            F.sum("score").alias("score"), F.sum("before").alias("before")
-        )
-        return subset(fresh, "anti").unionByName(totals)
+        return self._read("report", list(self._entries().values()))
+
+    def _entries(self) -> dict[str, str]:
+        return {version.label: version.path for version in self.output.versions()}
+
+    def _read(self, table: str, entries: Sequence[str]) -> DataFrame:
+        paths = (f"{entry}/{table}" for entry in entries)
+        return self.output.spark.read.schema(_SCHEMAS[table]).parquet(*paths)
+
+    def _register_subjects(
+        self, rows: DataFrame, label: str, entry: str, earlier: dict[str, str]
+    ) -> tuple[Lookup | None, list[str]]:
+        """Store an entry's subjects; returns those seen before, and the entries that saw them."""
+        subjects = rows.select(*SUBJECT).distinct().withColumn("label", F.lit(label))
+        subjects.write.parquet(f"{entry}/subjects")
+        if not earlier:
+            return None, []
+        known = self._read("subjects", list(earlier.values()))
+        visits = known.join(self._read("subjects", [entry]), list(SUBJECT), "semi")
+        visits, seen = measure(checkpoint, visits, labels=F.collect_set("label"))
+        return Lookup(visits.select(*SUBJECT).distinct()), [earlier[s] for s in seen["labels"]]
+
+
+def _with_earlier_totals(fresh: DataFrame, earlier: DataFrame, returning: Lookup) -> DataFrame:
+    """Give returning subjects their total as ``score`` and the earlier one as ``before``."""
+    both = earlier.withColumn("before", F.col("score")).unionByName(fresh)
+    totals = (
+        returning.join(both, SUBJECT, spread_by=["cluster_id"], how="semi")
+        .groupBy("cluster_id", *ARM_SUBJECT)
+        .agg(F.sum("score").alias("score"), F.sum("before").alias("before"))
+    )
+    return returning.join(fresh, SUBJECT, spread_by=["cluster_id"], how="anti").unionByName(totals)
+
+
+def _updated_report(report: DataFrame, changes: DataFrame) -> DataFrame:
+    """The report with each ``score`` added to its arm's moments and each ``before`` taken out."""
+
+    def summarized(arm: str) -> list[Column]:
+        added, replaced = Moments.of(in_arm(arm, "score")), Moments.of(in_arm(arm, "before"))
+        return [*added.columns(f"added_{arm}"), *replaced.columns(f"replaced_{arm}")]
+
+    def updated(arm: str) -> list[Column]:
+        added, replaced = Moments.read(f"added_{arm}"), Moments.read(f"replaced_{arm}")
+        return combine(Moments.read(arm), added, replaced.removed()).columns(arm)
+
+    summary = changes.groupBy("cluster_id").agg(*summarized(CASE), *summarized(CONTROL))
+    return (
+        report.join(summary, "cluster_id", "full")
+        .select("cluster_id", *updated(CASE), *updated(CONTROL))
+        .withColumn("t_score", t_score())
+    )

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortlens.functions.codes import STAGE_CODES
 from cohortlens.operators.cohorts import label_cohorts, select_arms, select_cohort
 from cohortlens.operators.matrix import MAX_WIDTH, Matrix
+from cohortlens.operators.partitioning import fill_cores
 from cohortlens.operators.scoring import ARM_SUBJECT, SUBJECT, ClusterIndex, score_sets
 from cohortlens.sources.filesystem import escape_glob
 from cohortlens.sources.text import HeadedLines, split_header, write_lines
@@ -49,21 +50,14 @@ class Study:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
-        self._cores = spark.sparkContext.defaultParallelism
 
     def table(self, name: str) -> DataFrame:
         """A table as it is stored."""
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
 
     def spread_table(self, name: str, key: str) -> DataFrame:
-        """A table whose rows are costly to process, dealt out by a unique ``key`` if it is small.
-
-        A table with more splits than the cluster has cores is not shuffled.
-        """
-        table = self.table(name)
-        if table.rdd.getNumPartitions() > self._cores:
-            return table
-        return table.repartition(self._cores, key)
+        """A table whose rows are costly to parse, dealt out by ``key`` if it is small."""
+        return fill_cores(self.table(name), key)
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream of its files, present and future."""
@@ -80,7 +74,8 @@ class Study:
     def unpack(self, name: str) -> str:
         """Write a stored raw file out as text again, in the shared workspace; returns its path."""
         table, path = self.table(name), fresh_folder(self.spark, name)
-        write_lines(table, path, parts=max(table.rdd.getNumPartitions(), self._cores))
+        parts = max(table.rdd.getNumPartitions(), self.spark.sparkContext.defaultParallelism)
+        write_lines(table, path, parts=parts)
         return path
 
     @cached_property

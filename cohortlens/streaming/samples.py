@@ -8,6 +8,7 @@ from cohortlens.functions.csv_fields import field_count
 from cohortlens.operators.contrasts import t_scores
 from cohortlens.operators.joins import Lookup
 from cohortlens.operators.matrix import ID_FIELDS, Matrix
+from cohortlens.operators.partitioning import fill_cores
 from cohortlens.operators.ranking import rank_by_t
 from cohortlens.operators.requests import cluster_requests
 from cohortlens.operators.scoring import ClusterIndex
@@ -32,7 +33,7 @@ def keep_ranking(arriving: Matrix, index: ClusterIndex, output: Output) -> Strea
         return rank_by_t(ledger.report().select("cluster_id", "t_score", "n_case", "n_control"))
 
     def merge(rows: DataFrame, batch_id: int) -> None:
-        ledger.add(f"batch-{batch_id}", arriving.with_rows(rows))
+        ledger.add(f"batch-{batch_id}", arriving.with_rows(fill_cores(rows, "row_id")))
         ranking.write(current_ranking())
 
     writer = checkpointed(arriving.rows, output).foreachBatch(merge)

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 from unittest.mock import patch
@@ -81,6 +82,19 @@ def stop_before_completing(version: str) -> Iterator[None]:
             yield
 
 
+def started_together(
+    request: pytest.FixtureRequest, check: Callable
+) -> Iterator[dict[str, Future]]:
+    """Start ``check`` with the parameters of each selected test of a module; yields the futures.
+
+    One small job leaves most cores idle, so a few run at a time.
+    """
+    selected = [item for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {item.nodeid: pool.submit(check, **item.callspec.params) for item in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """Run a statement in DuckDB over a study's tables."""
     connection = duckdb.connect()

@@ -1,29 +1,23 @@
 """Every job that SQL can state returns what its SQL definition returns."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from cohortlens.cli import find_jobs
 from cohortlens.definitions import sql_definition
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, started_together
 
 DEFINED_JOBS = {name: job for name, job in find_jobs().items() if sql_definition(job)}
 
 
 @pytest.fixture(scope="module")
 def comparisons(request, spark, awkward_dir, sample_dir):
-    """The selected comparisons, a few running at a time because each leaves most cores idle."""
     folders = {"awkward": awkward_dir, "sample": sample_dir}
 
     def compare(name, study):
         job = DEFINED_JOBS[name]
         assert_matches_sql(job(spark, folders[study]), job, folders[study])
 
-    selected = [item for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(4)
-    yield {item.nodeid: pool.submit(compare, **item.callspec.params) for item in selected}
-    pool.shutdown(cancel_futures=True)
+    yield from started_together(request, compare)
 
 
 @pytest.mark.parametrize("name", DEFINED_JOBS)

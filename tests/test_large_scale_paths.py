@@ -3,7 +3,7 @@
 import pytest
 
 from cohortlens.cli import find_jobs
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, started_together
 
 TINY_LIMITS = {
     "cohortlens.operators.correlation.MERGE_FAN_IN": 2,
@@ -51,9 +51,19 @@ JOBS = [
 ]
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, awkward_dir):
+    jobs = find_jobs()
+
+    def compare(name):
+        assert_matches_sql(jobs[name](spark, awkward_dir), jobs[name], awkward_dir)
+
+    with pytest.MonkeyPatch.context() as patch:
+        for limit, value in TINY_LIMITS.items():
+            patch.setattr(limit, value)
+        yield from started_together(request, compare)
+
+
 @pytest.mark.parametrize("name", JOBS)
-def test_job_beyond_its_size_limits(spark, awkward_dir, monkeypatch, name):
-    for limit, value in TINY_LIMITS.items():
-        monkeypatch.setattr(limit, value)
-    job = find_jobs()[name]
-    assert_matches_sql(job(spark, awkward_dir), job, awkward_dir)
+def test_job_beyond_its_size_limits(request, comparisons, name):
+    comparisons[request.node.nodeid].result()
