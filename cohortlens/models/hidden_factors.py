@@ -3,7 +3,8 @@
 Follows the two steps of Wang, Zhao, Hastie and Owen (2017). The factors' gene loadings are learned
 within the arms, where the disease cannot leak in. How much each factor differs between the arms is
 then read off the genes' differences by robust regression, on the view that the disease itself
-moves only a minority of genes.
+moves only a minority of genes. On the same view, a factor that moves only a minority may be the
+severity of the disease. It is held fixed within the arms, but the arms' difference along it stays.
 """
 
 from dataclasses import dataclass
@@ -16,6 +17,8 @@ from pyspark.sql import functions as F
 from cohortlens.models.spectrum import leading_directions
 from cohortlens.operators.dense import map_rows, ratio, sum_batches
 
+# A factor is broad if its median loading is at least this share of its root mean square loading.
+MIN_BREADTH = 0.5
 _REWEIGHTINGS = 50
 # Tukey's bisquare ignores residuals beyond 4.685 deviations, or this many median residuals.
 _BISQUARE_LIMIT = 6.946
@@ -39,6 +42,14 @@ def robust_regression(design: np.ndarray, response: np.ndarray) -> np.ndarray:
     return coefficients
 
 
+def _case_excess(loadings: np.ndarray, differences: np.ndarray) -> np.ndarray:
+    """How much higher each broad factor is in cases; 0 for the narrow ones."""
+    if len(loadings) == 0:
+        return np.zeros(loadings.shape[1])
+    breadth = np.median(np.abs(loadings), axis=0) * np.sqrt(len(loadings))
+    return robust_regression(loadings, differences) * (breadth >= MIN_BREADTH)
+
+
 @dataclass(frozen=True)
 class HiddenFactors:
     """The controls' and cases' mean log values, the loadings, and each factor's excess in cases."""
@@ -57,17 +68,14 @@ class HiddenFactors:
 
         totals, counts = sum_batches(rows, arm_sums, (2, width), (2, width))
         means = ratio(totals, counts)
-        loadings = leading_directions(
-            rows, lambda label, logs: np.nan_to_num(logs - means[label]), width, k
-        ).directions
+
+        def within_arms(label: np.ndarray, logs: np.ndarray) -> np.ndarray:
+            return np.nan_to_num(logs - means[label])
+
+        loadings = leading_directions(rows, within_arms, width, k).directions
         informative = counts.all(axis=0) & (np.abs(loadings).sum(axis=1) > 1e-9)
-        if not informative.any():
-            return cls(means, loadings, np.zeros(loadings.shape[1]))
-        return cls(
-            means,
-            loadings,
-            robust_regression(loadings[informative], (means[1] - means[0])[informative]),
-        )
+        differences = means[1] - means[0]
+        return cls(means, loadings, _case_excess(loadings[informative], differences[informative]))
 
     def values(self, label: np.ndarray, logs: np.ndarray) -> np.ndarray:
         """Each row's value on each factor."""

@@ -17,8 +17,8 @@ TOLERANCE = 1e-3
 # Keeps the intercept finite when only one label occurs.
 _INTERCEPT_PENALTY = 1e-2
 
-# From the columns of a batch to each model's training features and 0/1 labels.
-Design = Callable[..., Iterable[tuple[np.ndarray, np.ndarray]]]
+# From the columns of a batch to each model's training features, 0/1 labels and row weights.
+Design = Callable[..., Iterable[tuple[np.ndarray, np.ndarray, np.ndarray | float]]]
 
 
 def _probability(features: np.ndarray, coefficients: np.ndarray) -> np.ndarray:
@@ -36,9 +36,10 @@ def fit_logistic(
 
     def derivatives(*columns: np.ndarray) -> list[np.ndarray]:
         sums = [len(columns[0])]
-        for model, (features, labels) in zip(models, design(*columns)):
+        for model, (features, labels, weights) in zip(models, design(*columns)):
             chance, terms = _probability(features, model), np.c_[np.ones(len(labels)), features]
-            sums += [terms.T @ (labels - chance), (terms.T * chance * (1 - chance)) @ terms]
+            weighted = terms.T * weights
+            sums += [weighted @ (labels - chance), (weighted * chance * (1 - chance)) @ terms]
         return sums
 
     # Each model stops on its own, so that none depends on the rows of the others.

@@ -55,6 +55,6 @@ def learn_signature(profiles: LogProfiles, size: int) -> dict[int, float]:
     (gram,) = sum_batches(rows, products, (len(candidates),) * 2)
     markers = candidates[_select_forward(gram, covariance[candidates], size)]
     (fit,) = fit_logistic(
-        rows, lambda y, logs: [(z_scores(logs)[:, markers], y)], [len(markers)], PENALTY
+        rows, lambda y, logs: [(z_scores(logs)[:, markers], y, 1.0)], [len(markers)], PENALTY
     )
     return {column: weight for column, weight in zip(markers.tolist(), fit[1:].tolist()) if weight}

@@ -13,7 +13,7 @@ from cohortlens.functions.arrays import array_sum, bind, constant, indexes, reco
 from cohortlens.functions.cells import finite, or_zero
 from cohortlens.functions.codes import CASE
 from cohortlens.models.logistic import fit_logistic
-from cohortlens.operators.joins import local_table
+from cohortlens.operators.joins import Lookup, local_table
 from cohortlens.operators.matrix import Matrix
 from cohortlens.operators.ordering import head_per_group
 from cohortlens.operators.scoring import ClusterIndex, cell_values, score_sets
@@ -104,65 +104,79 @@ class RiskModel:
 
 def train_risk_model(arms: Matrix, index: ClusterIndex) -> RiskModel:
     """Fit one model to all rows of a matrix that has an ``arm``."""
-    (model,), _ = _train(arms, index, F.lit(_NO_FOLD), n_models=1)
+    training = arms.rows.withColumns({"fold": F.lit(_NO_FOLD), "n_runs": F.lit(1)})
+    (model,), _ = _train(arms.with_rows(training), index, n_models=1)
     return model
 
 
 def cross_validate(arms: Matrix, index: ClusterIndex, n_folds: int, seed: int) -> DataFrame:
     """``row_id``, ``patient_id``, ``label``, ``fold`` and the ``probability`` from the other folds.
 
-    The choice of clusters and their scaling, too, are learned without the held-out fold.
+    The choice of clusters and their scaling, too, are learned without the held-out fold. Each
+    patient weighs the same in training, however many rows they have. One with very many would
+    otherwise shift all models but one, and the folds' probabilities could not be compared.
     """
-    _, predictions = _train(arms, index, patient_folds(arms.rows, n_folds, seed), n_folds)
+    patients = checkpoint(arms.rows.groupBy("patient_id").agg(F.count("*").alias("n_runs")))
+    repeated = Lookup(patients.where("n_runs > 1"))
+    rows = repeated.join(arms.rows, ["patient_id"], spread_by=["row_id"], how="left")
+    training = rows.fillna(1, "n_runs").withColumn("fold", patient_folds(patients, n_folds, seed))
+    _, predictions = _train(arms.with_rows(training), index, n_folds)
     return predictions
 
 
-def patient_folds(rows: DataFrame, n_folds: int, seed: int) -> Column:
-    """A row's fold, from its patient alone. The folds get nearly equal numbers of patients."""
+def patient_folds(patients: DataFrame, n_folds: int, seed: int) -> Column:
+    """A row's fold, from its patient alone. The distinct ``patients`` are shared out evenly."""
     lot = F.pmod(F.xxhash64(F.lit(seed), "patient_id"), F.lit(_LOTS)).cast("int")
-    sizes = dict(rows.select("patient_id").distinct().groupBy(lot).count().collect())
+    sizes = dict(patients.groupBy(lot).count().collect())
     *patients_before, total = accumulate((sizes.get(at, 0) for at in range(_LOTS)), initial=0)
     folds = [before * n_folds // max(total, 1) for before in patients_before]
     return F.get(constant(folds, "array<int>"), lot)
 
 
-def _train(
-    arms: Matrix, index: ClusterIndex, fold: Column, n_models: int
-) -> tuple[list[RiskModel], DataFrame]:
-    """Fit model m to the rows outside fold m, and give those inside it a ``probability``."""
-    label = (F.col("arm") == CASE).cast("int")
-    matrix = arms.with_rows(arms.rows.withColumns({"label": label, "fold": fold}))
+def _train(arms: Matrix, index: ClusterIndex, n_models: int) -> tuple[list[RiskModel], DataFrame]:
+    """Fit model m to the rows outside ``fold`` m, and give those inside it a ``probability``.
+
+    A row has the weight 1 / ``n_runs``.
+    """
+    matrix = arms.with_rows(arms.rows.withColumn("label", (F.col("arm") == CASE).cast("int")))
     choices = _choose_features(matrix, index, n_models)
     # The models mostly choose the same clusters, which are therefore scored once for all.
     pool = {feature.cluster_id: feature for features in choices for feature in features}
     cluster_ids = list(pool)
-    rows = checkpoint(_with_values(matrix, pool.values(), ["patient_id", "label", "fold"]))
+    rows = checkpoint(
+        _with_values(matrix, pool.values(), ["patient_id", "label", "fold", "n_runs"])
+    )
 
-    def design(labels: np.ndarray, folds: np.ndarray, values: np.ndarray) -> Iterator[tuple]:
+    def design(
+        labels: np.ndarray, folds: np.ndarray, n_runs: np.ndarray, values: np.ndarray
+    ) -> Iterator[tuple]:
         for model, features in enumerate(choices):
             chosen = values[:, [cluster_ids.index(f.cluster_id) for f in features]]
             z_scores = (chosen - [f.mean for f in features]) / [f.deviation for f in features]
-            yield z_scores[folds != model], labels[folds != model]
+            outside = folds != model
+            yield z_scores[outside], labels[outside], 1 / n_runs[outside]
 
     widths = [len(features) for features in choices]
-    fits = fit_logistic(rows.select("label", "fold", "values"), design, widths, PENALTY)
+    fits = fit_logistic(rows.select("label", "fold", "n_runs", "values"), design, widths, PENALTY)
     models = []
     for features, fit in zip(choices, fits):
         intercept, *coefficients = fit.tolist()
         fitted = [f._replace(coefficient=c) for f, c in zip(features, coefficients)]
         models.append(RiskModel(intercept, fitted))
     risks = (F.when(F.col("fold") == at, m.risk(cluster_ids)) for at, m in enumerate(models))
-    return models, rows.withColumn("probability", F.coalesce(*risks)).drop("values")
+    return models, rows.withColumn("probability", F.coalesce(*risks)).drop("n_runs", "values")
 
 
 def _choose_features(matrix: Matrix, index: ClusterIndex, n_models: int) -> list[list[Feature]]:
     """For each model, the clusters that correlate most with the label outside its fold."""
-    scores = score_sets(matrix.padded(), index, ["row_id", "fold", "label"])
-    x, y = _damped(F.col("score")), F.col("label")
+    scores = score_sets(matrix.padded(), index, ["row_id", "fold", "label", "n_runs"])
+    x, y, weight = _damped(F.col("score")), F.col("label"), 1 / F.col("n_runs")
     terms = {"x": x, "y": y, "xx": x * x, "xy": x * y}
     candidates = (
         scores.groupBy("cluster_id", "fold")
-        .agg(F.count("*").alias("n"), *(F.sum(term).alias(name) for name, term in terms.items()))
+        .agg(
+            F.sum(weight).alias("n"), *(F.sum(weight * t).alias(name) for name, t in terms.items())
+        )
         .withColumn("model", F.explode(indexes(n_models)))
         .where("model != fold")
         .groupBy("model", "cluster_id")

@@ -91,6 +91,16 @@ def test_a_fold_learns_nothing_from_its_own_labels(spark, tmp_path):
     assert moved[in_fold].max() < 1e-9 < moved[~in_fold].min()
 
 
+def test_a_mislabelled_patient_with_a_third_of_the_rows_does_not_spoil_the_rest(spark, tmp_path):
+    random = np.random.default_rng(0)
+    patients, is_ill = np.r_[np.arange(200), [200] * 100], np.r_[np.arange(200) % 2, [0] * 100]
+    logs = random.normal(8, 1, (300, 10)) + is_ill[:, None]
+    codes = np.where(is_ill | (patients == 200), "4", "1")
+    data_dir = planted_study(tmp_path, logs, codes, patients=patients)
+    others = diagnosis_classifier(spark, data_dir).where("patient_id != 'P200'").toPandas()
+    assert ((others.probability > 0.5) == others.label).mean() > 0.9
+
+
 def test_risk_rises_with_the_stage_of_disease(spark, sample_dir, best_single_auc, tmp_path):
     result = mci_risk_scores(spark, sample_dir, str(tmp_path)).toPandas()
     means, arms = result.groupby("cohort").risk.mean(), result[result.cohort != "mci"]
@@ -280,6 +290,17 @@ def test_holding_a_hidden_factor_fixed_removes_its_false_findings(spark, tmp_pat
     assert false.t_score.abs().max() < 4
 
 
+def test_the_severity_of_the_disease_is_not_taken_for_a_confounder(spark, tmp_path):
+    random = np.random.default_rng(0)
+    is_case = np.arange(300) % 2
+    severity = random.normal(0, 1, 300) + is_case
+    logs = 12 + np.outer(severity, np.arange(60) < 8) + random.normal(0, 0.3, (300, 60))
+    data_dir = planted_study(tmp_path, logs, np.where(is_case, "4", "1"))
+    leaders = hidden_factor_adjustment(spark, data_dir, k=2).where("rank <= 8").toPandas()
+    assert set(leaders.cluster_id) == set(map(str, range(8)))
+    np.testing.assert_allclose(leaders.effect, leaders.raw_effect, rtol=0.1)
+
+
 def test_mixups_are_true_pairs_and_nearly_all_are_found(spark, tmp_path):
     random = np.random.default_rng(0)
     tissues = np.r_[np.arange(200), np.arange(100), [200] * 150]
