@@ -14,8 +14,13 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortlens.functions.cells import finite, log_value
+from cohortlens.functions.codes import CASE
 from cohortlens.models.spectrum import leading_directions
 from cohortlens.operators.dense import map_rows, ratio, sum_batches
+from cohortlens.operators.matrix import Matrix, with_any_value
+from cohortlens.operators.scoring import ClusterIndex, score_sets
+from cohortlens.workspace import checkpoint
 
 # A factor is broad if its median loading is at least this share of its root mean square loading.
 MIN_BREADTH = 0.5
@@ -116,3 +121,21 @@ def adjusted_effects(scores: DataFrame, factors: list[str]) -> DataFrame:
         "cluster_id", *(F.col("fit")[at].alias(name) for at, name in enumerate(names))
     )
     return results.withColumn("n", F.col("n").cast("bigint"))
+
+
+def adjust_for_hidden_factors(
+    arms: Matrix, index: ClusterIndex, k: int
+) -> tuple[DataFrame, HiddenFactors]:
+    """The ``adjusted_effects`` on the rows' log scores, and the factors that were held fixed."""
+    label = (F.col("arm") == CASE).cast("int").alias("label")
+    numbers = arms.rows.select("row_id", label, arms.numbers().alias("cells"))
+    stored = checkpoint(numbers.withColumn("logs", F.transform("cells", log_value)))
+    rows = with_any_value(stored, "logs")
+    factors = HiddenFactors.fit(rows.select("label", "logs"), arms.width, k)
+
+    columns = {f"factor_{at}": F.col("factors")[at] for at in range(len(factors.case_excess))}
+    rows = rows.withColumn("factors", map_rows(factors.values, "label", "logs"))
+    described = arms.with_rows(rows.withColumns(columns))
+    scores = score_sets(described, index, ["row_id", "label", *columns])
+    logs = scores.withColumn("score", finite(log_value(F.col("score")))).dropna(subset="score")
+    return adjusted_effects(logs, list(columns)), factors

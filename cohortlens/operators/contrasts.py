@@ -65,17 +65,19 @@ def t_report(scores: DataFrame, by: Sequence[str] = CLUSTER, value: str = "score
     return arm_stats(scores, by, value).select(*by, t_score(), *REPORT_COLUMNS[1:])
 
 
+def raw_moments(arm: str) -> list[Column]:
+    """Aggregates: ``n_<arm>``, ``sum_<arm>`` and ``sumsq_<arm>``, all 0 for an empty arm."""
+    score = in_arm(arm)
+    return [
+        F.count(score).alias(f"n_{arm}"),
+        or_zero(F.sum(score)).alias(f"sum_{arm}"),
+        or_zero(F.sum(score * score)).alias(f"sumsq_{arm}"),
+    ]
+
+
 def arm_moments(scores: DataFrame) -> DataFrame:
     """Count, sum and sum of squares of both arms, which add up across disjoint studies."""
-    aggregates = []
-    for arm in (CONTROL, CASE):
-        score = in_arm(arm)
-        aggregates += [
-            F.count(score).alias(f"n_{arm}"),
-            or_zero(F.sum(score)).alias(f"sum_{arm}"),
-            or_zero(F.sum(score * score)).alias(f"sumsq_{arm}"),
-        ]
-    return scores.groupBy("cluster_id").agg(*aggregates)
+    return scores.groupBy("cluster_id").agg(*raw_moments(CONTROL), *raw_moments(CASE))
 
 
 def long_moments(scores: DataFrame, label: str = "arm") -> DataFrame:

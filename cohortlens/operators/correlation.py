@@ -14,10 +14,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.functions.arrays import array_sum, bind, constant
+from cohortlens.functions.arrays import array_sum, bind, records
 from cohortlens.operators.dense import ratio, to_arrow, to_numpy
 from cohortlens.operators.joins import Lookup
+from cohortlens.operators.matrix import Matrix
 
+MIN_SHARED_ROWS = 3
 TILE_WIDTH = 512
 # The first stage merges the partial moments of this many neighbouring tasks.
 MERGE_FAN_IN = 256
@@ -26,6 +28,13 @@ _CANCELLATION, _ROUNDING = 1e-12, 1e-26
 
 _TILE_KEY = ("label", "top", "left")
 _MOMENTS_SCHEMA = "label string, top int, left int, moments binary"
+_N_MOMENTS = 6
+_STRIP_SCHEMA = (
+    "label string, column int, left int, n_rows array<bigint>, correlations array<double>"
+)
+
+_Key = tuple[pa.Scalar, ...]
+_Batches = Iterator[pa.RecordBatch]
 
 
 def _tile_moments(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -65,7 +74,7 @@ def _moments_batch(key: Sequence, moments: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"label": [label], **places, "moments": [moments.tobytes()]})
 
 
-def _condense(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _condense(batches: _Batches) -> _Batches:
     """The moments of each tile that this task has rows for."""
     tiles = {}
     for batch in batches:
@@ -81,76 +90,71 @@ def _condense(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from (_moments_batch(key, moments) for key, moments in tiles.items())
 
 
-def _merged(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+def _merged(batches: _Batches) -> np.ndarray:
     parts = (part for batch in batches for part in batch["moments"].to_pylist())
-    return reduce(_merge, (np.frombuffer(part).reshape(6, -1) for part in parts))
-
-
-def _merge_neighbours(
-    key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    yield _moments_batch([part.as_py() for part in key[:3]], _merged(batches))
+    return reduce(_merge, (np.frombuffer(part).reshape(_N_MOMENTS, -1) for part in parts))
+
+
+def _merge_neighbours(key: _Key, batches: _Batches) -> _Batches:
+    yield _moments_batch([part.as_py() for part in key[: len(_TILE_KEY)]], _merged(batches))
+
+
+def _strips(label: str, top: int, left: int, moments: np.ndarray) -> pa.RecordBatch:
+    """A finished tile as one strip per gene column."""
+    n, mean_a, mean_b, scatter_a, scatter_b, joint = moments
+    columns = np.arange(top, top + len(n), dtype=np.int32)
+    defined = (n >= MIN_SHARED_ROWS) & (columns[:, None] < left + np.arange(n.shape[1]))
+    for scatter, mean in ((scatter_a, mean_a), (scatter_b, mean_b)):
+        defined &= scatter > _ROUNDING * n * (1 + mean**2)
+    correlations = ratio(joint, np.sqrt(scatter_a * scatter_b) * defined, np.nan)
+    return pa.record_batch(
+        {
+            "label": [label] * len(columns),
+            "column": columns,
+            "left": np.full_like(columns, left),
+            "n_rows": to_arrow(n.astype(np.int64)),
+            "correlations": to_arrow(correlations.clip(-1, 1)),
+        }
+    )
 
 
-def correlation_strips(
-    rows: DataFrame, values: Column, width: int, label: Column | None = None
-) -> DataFrame:
-    """The upper triangle of the correlation matrix, separately for each of a few ``label`` values.
+def correlation_strips(matrix: Matrix, label: str | None = None) -> DataFrame:
+    """The correlations of the log values, separately for the few values of a ``label`` column.
 
     Each result row is a strip: ``label``, a gene ``column``, the index ``left`` of its first
     partner, and ``n_rows`` and ``correlations`` for consecutive partners. A correlation is null
     unless the partner comes later, three rows have both values, and both vary in those rows.
     """
-    size = TILE_WIDTH
-    corners = list(combinations_with_replacement(range(0, width, size), 2))
-    tiles = constant(
-        [{"top": t, "left": l} for t, l in corners], "array<struct<top int, left int>>"
-    )
+    width, size = matrix.width, TILE_WIDTH
     top, left = F.col("top"), F.col("left")
-    labelled = rows.select(
-        "row_id", F.lit("" if label is None else label).alias("label"), values.alias("values")
+    corners = list(combinations_with_replacement(range(0, width, size), 2))
+    rows = matrix.rows.select(
+        "row_id",
+        (F.col(label) if label else F.lit("")).alias("label"),
+        matrix.log_values().alias("logs"),
     )
-    sides = labelled.select("*", F.inline(tiles)).select(
+    sides = rows.select("*", F.inline(records(corners, "top int, left int"))).select(
         "row_id",
         *_TILE_KEY,
-        F.slice("values", top + 1, size).alias("a"),
-        F.when(left > top, F.slice("values", left + 1, size)).alias("b"),
+        F.slice("logs", top + 1, size).alias("a"),
+        F.when(left > top, F.slice("logs", left + 1, size)).alias("b"),
     )
     if len(corners) > 1:
         sides = sides.repartitionByRange(top, left, "row_id").sortWithinPartitions(top, left)
 
-    def finish(
-        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
-    ) -> Iterator[pa.RecordBatch]:
+    def finish(key: _Key, batches: _Batches) -> _Batches:
         name, first, first_partner = (part.as_py() for part in key)
-        columns = np.arange(first, min(first + size, width), dtype=np.int32)
-        n, mean_a, mean_b, scatter_a, scatter_b, joint = _merged(batches).reshape(
-            6, len(columns), -1
-        )
-        defined = (n >= 3) & (columns[:, None] < first_partner + np.arange(n.shape[1]))
-        for scatter, mean in ((scatter_a, mean_a), (scatter_b, mean_b)):
-            defined &= scatter > _ROUNDING * n * (1 + mean**2)
-        correlations = ratio(joint, np.sqrt(scatter_a * scatter_b) * defined, np.nan)
-        yield pa.record_batch(
-            {
-                "label": [name] * len(columns),
-                "column": columns,
-                "left": np.full_like(columns, first_partner),
-                "n_rows": to_arrow(n.astype(np.int64)),
-                "correlations": to_arrow(correlations.clip(-1, 1)),
-            }
-        )
+        moments = _merged(batches).reshape(_N_MOMENTS, min(size, width - first), -1)
+        yield _strips(name, first, first_partner, moments)
 
-    partial_moments = sides.drop("row_id").mapInArrow(_condense, _MOMENTS_SCHEMA)
     return (
-        partial_moments.withColumn("neighbours", F.floor(F.spark_partition_id() / MERGE_FAN_IN))
+        sides.drop("row_id")
+        .mapInArrow(_condense, _MOMENTS_SCHEMA)
+        .withColumn("neighbours", F.floor(F.spark_partition_id() / MERGE_FAN_IN))
         .groupBy(*_TILE_KEY, "neighbours")
         .applyInArrow(_merge_neighbours, _MOMENTS_SCHEMA)
         .groupBy(*_TILE_KEY)
-        .applyInArrow(
-            finish,
-            "label string, column int, left int, n_rows array<bigint>, correlations array<double>",
-        )
+        .applyInArrow(finish, _STRIP_SCHEMA)
     )
 
 

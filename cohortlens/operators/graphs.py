@@ -6,6 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortlens.functions.arrays import indexes
 from cohortlens.functions.cells import or_zero
 from cohortlens.operators.joins import Lookup
 from cohortlens.workspace import checkpoint, measure, stage
@@ -70,7 +71,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         nodes, progress = measure(stage, nodes, unsettled=unsettled)
         if progress["unsettled"] == 0:
             return nodes.select(src.alias("node"), F.col("least").alias("component"))
-        large_star = Lookup(nodes.select(src.alias("dst"), "least")).join(edges, ["dst"], ["src"])
+        lesser_ends = Lookup(nodes.select(src.alias("dst"), "least"))
+        large_star = lesser_ends.join(edges, ["dst"], spread_by=["src"])
         edges = _small_star(large_star.select("src", F.col("least").alias("dst"))).distinct()
 
 
@@ -78,18 +80,18 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node, and each of its lesser neighbours, to the least of those neighbours."""
     least = Lookup(edges.groupBy("src").agg(F.min("dst").alias("least")))
     moved = F.when(F.col("dst") == F.col("least"), F.col("src")).otherwise(F.col("dst"))
-    return least.join(edges, ["src"], ["dst"]).select(
-        moved.alias("src"), F.col("least").alias("dst")
-    )
+    joined = least.join(edges, ["src"], spread_by=["dst"])
+    return joined.select(moved, "least").toDF("src", "dst")
 
 
 def label_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Add ``component`` and ``component_size`` to distinct ``node`` rows; a loner is its own."""
     components = connected_components(edges)
     sizes = Lookup(components.groupBy("component").agg(F.count("*").alias("component_size")))
-    labelled = nodes.join(sizes.join(components, ["component"], ["node"]), "node", "left")
-    return labelled.withColumn("component", F.coalesce("component", "node")).fillna(
-        1, "component_size"
+    return (
+        nodes.join(sizes.join(components, ["component"], spread_by=["node"]), "node", "left")
+        .withColumn("component", F.coalesce("component", "node"))
+        .fillna(1, "component_size")
     )
 
 
@@ -109,7 +111,7 @@ def diffuse(edges: DataFrame, start: DataFrame, steps: int, restart: float) -> D
     nodes = stage(degrees.join(start, "node", "left").fillna(0.0, "heat"))
     hubs = Lookup(nodes.where(F.col("shards") > 1).select(F.col("node").alias("src"), "shards"))
     shard = or_zero(F.pmod(F.xxhash64("dst"), "shards"))
-    sharded = hubs.join(links, ["src"], ["dst"], how="left").select(
+    sharded = hubs.join(links, ["src"], spread_by=["dst"], how="left").select(
         F.col("src").alias("node"), shard.alias("shard"), "dst", "weight"
     )
 
@@ -117,7 +119,7 @@ def diffuse(edges: DataFrame, start: DataFrame, steps: int, restart: float) -> D
     for step in range(1, steps + 1):
         senders = state.where(F.col("heat") != 0).select(
             "node",
-            F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("shards") - 1)).alias("shard"),
+            F.explode(indexes(F.col("shards"))).alias("shard"),
             ((1 - restart) * F.col("heat") / F.col("strength")).alias("per_weight"),
         )
         passed = sharded.join(senders, ["node", "shard"]).select(

@@ -56,7 +56,9 @@ def lookup_sets(catalog: DataFrame, ids: DataFrame) -> DataFrame:
     """Every row of ``ids`` with ``found``, ``n_rows`` and ``members`` for its ``cluster_id``."""
     wanted = Lookup(ids.select("cluster_id").distinct())
     entries = wanted.join(catalog, ["cluster_id"], spread_by=["members"], how="semi")
-    answers = Lookup(pooled_members(entries)).join(ids, ["cluster_id"], ids.columns, how="left")
+    answers = Lookup(pooled_members(entries)).join(
+        ids, ["cluster_id"], spread_by=ids.columns, how="left"
+    )
     n_rows = F.col("n_rows")
     return answers.select(
         *ids.columns, n_rows.isNotNull().alias("found"), or_zero(n_rows).alias("n_rows"), "members"
@@ -66,4 +68,6 @@ def lookup_sets(catalog: DataFrame, ids: DataFrame) -> DataFrame:
 def join_members(cells: DataFrame, members: DataFrame) -> DataFrame:
     """Attach each long measurement to every listing of its ``gene_id``, many to many."""
     listings = Lookup(members.select("cluster_id", "gene_id"))
-    return listings.join(cells, ["gene_id"], cells.columns).select("cluster_id", *cells.columns)
+    return listings.join(cells, ["gene_id"], spread_by=cells.columns).select(
+        "cluster_id", *cells.columns
+    )

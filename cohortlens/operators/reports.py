@@ -44,7 +44,9 @@ def set_report(
     if on_unknown not in ("ignore", "error"):
         raise ValueError(f"on_unknown must be 'ignore' or 'error', not {on_unknown!r}.")
     wanted = Lookup(ids.select("cluster_id").distinct())
-    members = explode_members(wanted.join(catalog, ["cluster_id"], ["members"], how="semi"))
+    members = explode_members(
+        wanted.join(catalog, ["cluster_id"], spread_by=["members"], how="semi")
+    )
     first_columns = matrix.columns().groupBy("gene_id").agg(F.min("column").alias("column"))
     weights = checkpoint(
         members.join(F.broadcast(first_columns), "gene_id", "left")

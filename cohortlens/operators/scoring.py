@@ -3,26 +3,26 @@
 Logically this joins every cell to every listing of its gene and groups by sample and cluster.
 Most of a catalogue names genes that the matrix lacks, so the part that matters is usually small.
 When a check shows that it is, it travels with the plan and the sums are taken where the rows are
-read, so no cell is shuffled. Otherwise the join is carried out as such, salted.
+read, so no cell is shuffled. Otherwise the join is carried out as such.
 """
 
 from collections import defaultdict
 from collections.abc import Collection, Mapping, Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from cohortlens.functions.arrays import constant, indexes
+from cohortlens.functions.arrays import constant
 from cohortlens.functions.cells import cast_cells
 from cohortlens.operators.cohorts import select_arms
+from cohortlens.operators.joins import Lookup
 from cohortlens.operators.matrix import Matrix, MissingPolicy, check_missing_policy, melt
 from cohortlens.operators.members import explode_members
 from cohortlens.operators.weighted_sums import Term, Weights, weighted_sums
 
 # The most (cluster, gene column) pairs that are shipped with the plan.
 MAX_INLINE_PAIRS = 100_000
-# A matrix has few gene columns, so in the join every one of them is a hot key.
-SALTS_PER_COLUMN = 32
 
 # Rows with the same patient and code add into one score; a patient's two codes stay apart.
 SUBJECT = ("patient_id", "diagnosis")
@@ -77,7 +77,8 @@ class ClusterIndex:
     def sums(self, rows: DataFrame, by: Sequence[str], terms: Mapping[str, Term]) -> DataFrame:
         """``cluster_id``, ``by`` and the sum of each term over the cluster's cells in the group.
 
-        ``rows.cells`` holds text or doubles. A group without a cell of a cluster has no row for it.
+        ``rows`` has a ``row_id``, and ``cells`` of text or doubles. A group without any of a
+        cluster's cells has no row for that cluster.
         """
         if self.clusters is None:
             return self._sums_by_join(rows, by, terms)
@@ -85,20 +86,17 @@ class ClusterIndex:
         cluster_id = F.get(constant(list(self.clusters), "array<string>"), "index")
         return sums.select(cluster_id.alias("cluster_id"), *by, *terms)
 
+    @cached_property
+    def _stored_weights(self) -> Lookup:
+        return Lookup(self.weights)
+
     def _sums_by_join(
         self, rows: DataFrame, by: Sequence[str], terms: Mapping[str, Term]
     ) -> DataFrame:
-        salt = F.pmod(F.hash(*rows.columns), F.lit(SALTS_PER_COLUMN)).alias("salt")
-        cells = melt(rows, cell_values(rows), [*by, salt])
-        copies = self.weights.withColumn("salt", F.explode(indexes(SALTS_PER_COLUMN)))
-        totals = (
-            F.expr(f"sum(weight * {term.of('value')})").alias(name) for name, term in terms.items()
-        )
-        return (
-            cells.join(copies.hint("merge"), ["column", "salt"])
-            .groupBy("cluster_id", *by)
-            .agg(*totals)
-        )
+        cells = melt(rows, cell_values(rows), [*by, F.hash("row_id").alias("row_hash")])
+        joined = self._stored_weights.join(cells, ["column"], spread_by=["row_hash"])
+        totals = (f"sum(weight * {term.of('value')}) AS {name}" for name, term in terms.items())
+        return joined.groupBy("cluster_id", *by).agg(*map(F.expr, totals))
 
 
 def cell_values(rows: DataFrame) -> Column:
@@ -131,8 +129,7 @@ def arm_scores(matrix: Matrix, catalog: DataFrame) -> DataFrame:
 
 def complete_row_scores(matrix: Matrix, index: ClusterIndex, key: Sequence[str]) -> DataFrame:
     """A ``score`` for every cluster and row, null if any of its cells is missing or absent."""
-    scores = index.sums(matrix.padded().rows, key, {"score": Term.VALUE_OR_NAN})
-    return scores.withColumn("score", nan_to_null("score"))
+    return score_sets(matrix.padded(), index, key, missing="propagate")
 
 
 def mean_row_scores(rows: DataFrame, index: ClusterIndex, key: Sequence[str]) -> DataFrame:

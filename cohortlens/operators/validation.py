@@ -63,8 +63,8 @@ def line_problems(lines: DataFrame, header: str | None) -> DataFrame:
         lambda: Lookup(copies.where(F.col("n") > 1).drop("n")),
         lambda: Lookup(_repeated_patients(facts.where(is_data))),
     )
-    compared = repeated_lines.join(facts, ["digest"], ["line_id"], how="left")
-    compared = repeated_patients.join(compared, ["patient_id"], ["line_id"], how="left")
+    compared = repeated_lines.join(facts, ["digest"], spread_by=["line_id"], how="left")
+    compared = repeated_patients.join(compared, ["patient_id"], spread_by=["line_id"], how="left")
 
     of_data_lines = {
         "short": -F.col("surplus"),

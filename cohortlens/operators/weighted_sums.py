@@ -5,6 +5,12 @@ arrays would not survive a hot key, and Spark interprets array lambdas instead o
 Here the sums are bundled into *stripes* of ordinary ``sum`` columns. A row is expanded into one
 step per stripe and addend, which tells each of the stripe's sums the element to add next. That is
 generated code throughout, and partial aggregation leaves one row per group and stripe to shuffle.
+
+For the sums ``v[0] + 2 * v[3]`` and ``v[1]``, the steps of their stripe are::
+
+    at_0  weight_0  at_1  weight_1
+    0     1         1     1
+    3     2         null  null
 """
 
 from collections.abc import Mapping, Sequence
@@ -35,11 +41,9 @@ class Term(Enum):
 
     def of(self, value: str, exists: str = "true") -> str:
         """The term for the SQL expression ``value``; null unless the element ``exists``."""
-        if_number, if_missing = self.value
+        if_number, if_missing = (part.format(value=value) for part in self.value)
         is_missing = f"isnan(coalesce({value} * 0, double('NaN')))"
-        return (
-            f"if({is_missing}, if({exists}, {if_missing}, NULL), {if_number.format(value=value)})"
-        )
+        return f"if({is_missing}, if({exists}, {if_missing}, NULL), {if_number})"
 
 
 def _sum_stripes(

@@ -21,7 +21,7 @@ from cohortlens.workspace import checkpoint
 def gene_correlations(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
     """Find the pairs of gene columns whose log values rise and fall together, or oppositely."""
     matrix = Study(spark, data_dir).matrix
-    strips = correlation_strips(matrix.rows, matrix.log_values(), matrix.width)
+    strips = correlation_strips(matrix)
     return correlated_pairs(strips, threshold).select(
         *(matrix.pos(f"column_{side}").alias(f"pos_{side}") for side in "ab"),
         *(matrix.gene_id(f"column_{side}").alias(f"gene_{side}") for side in "ab"),
@@ -34,7 +34,7 @@ def cluster_coherence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check in each arm whether a cluster's genes move together, so that their sum makes sense."""
     study = Study(spark, data_dir)
     matrix = study.matrix.transform(select_arms)
-    strips = correlation_strips(matrix.rows, matrix.log_values(), matrix.width, F.col("arm"))
+    strips = correlation_strips(matrix, label="arm")
     columns = column_weights(explode_members(study.catalog), matrix.columns())
     return summarize_within_clusters(strips, columns).withColumnRenamed("label", "arm")
 
@@ -47,7 +47,7 @@ def coexpression_modules(
     Modules of two or more columns are stored in the layout of the cluster catalogue.
     """
     matrix = Study(spark, data_dir).matrix
-    strips = correlation_strips(matrix.rows, matrix.log_values(), matrix.width)
+    strips = correlation_strips(matrix)
     links = correlated_pairs(strips, threshold, signed=True).selectExpr(
         "column_a AS src", "column_b AS dst"
     )

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.functions.arrays import doubles
-from cohortlens.functions.cells import finite, log_value
-from cohortlens.functions.codes import CASE, CASE_CODES
-from cohortlens.models.hidden_factors import HiddenFactors, adjusted_effects
+from cohortlens.functions.codes import CASE_CODES
+from cohortlens.models.hidden_factors import adjust_for_hidden_factors
 from cohortlens.models.profiles import LogProfiles, per_gene_table
 from cohortlens.models.programs import learn_programs, program_usage
 from cohortlens.models.spectrum import leading_directions
@@ -15,7 +14,6 @@ from cohortlens.operators.cohorts import select_arms, select_cohort
 from cohortlens.operators.dense import map_rows
 from cohortlens.operators.matrix import melt, with_any_value
 from cohortlens.operators.ranking import rank_by_t
-from cohortlens.operators.scoring import score_sets
 from cohortlens.sources.outputs import Output
 from cohortlens.sources.study import Study
 from cohortlens.workspace import checkpoint
@@ -51,10 +49,9 @@ def principal_components(
     )
     model = per_gene_table(matrix, mean=scale.means, directions=directions)
     Output.of_job(spark, output_dir, "principal_components").write(model)
-    projected = profiles.rows.withColumn(
-        "logs", map_rows(lambda logs: scale.centred(logs) @ directions, "logs")
-    )
-    return melt(projected, "logs", ["row_id"], "coordinate").select(
+    coordinates = map_rows(lambda logs: scale.centred(logs) @ directions, "logs")
+    projected = profiles.rows.withColumn("coordinates", coordinates)
+    return melt(projected, "coordinates", ["row_id"], "coordinate").select(
         "row_id",
         (F.col("column") + 1).alias("component"),
         "coordinate",
@@ -73,13 +70,11 @@ def expression_programs(
     parsed = checkpoint(matrix.rows.select("row_id", matrix.log_values().alias("logs")))
     rows = with_any_value(parsed, "logs")
     programs = learn_programs(rows.select("logs"), matrix.width, k, seed)
-    genes = Output.of_job(spark, output_dir, "expression_programs").write(
-        per_gene_table(matrix, weights=programs)
-    )
-    usage = rows.select(
-        F.lit("row"), "row_id", map_rows(lambda logs: program_usage(logs, programs), "logs")
-    )
-    sides = genes.selectExpr("'gene' AS side", "pos AS id", "weights").union(usage)
+    output = Output.of_job(spark, output_dir, "expression_programs")
+    genes = output.write(per_gene_table(matrix, weights=programs))
+    usage = map_rows(lambda logs: program_usage(logs, programs), "logs")
+    samples = rows.select(F.lit("row"), "row_id", usage)
+    sides = genes.selectExpr("'gene' AS side", "pos AS id", "weights").union(samples)
     return melt(sides, "weights", ["side", "id"], "weight").withColumnRenamed("column", "program")
 
 
@@ -94,20 +89,7 @@ def hidden_factor_adjustment(
     """
     study = Study(spark, data_dir)
     matrix = study.matrix.transform(select_arms)
-    label = (F.col("arm") == CASE).cast("int").alias("label")
-    parsed = matrix.rows.select("row_id", label, matrix.numbers().alias("cells"))
-    rows = with_any_value(
-        checkpoint(parsed.withColumn("logs", F.transform("cells", log_value))), "logs"
-    )
-    factors = HiddenFactors.fit(rows.select("label", "logs"), matrix.width, k)
-    Output.of_job(spark, output_dir, "hidden_factor_adjustment").write(
-        per_gene_table(matrix, loadings=factors.loadings)
-    )
-
-    columns = {f"factor_{at}": F.col("factors")[at] for at in range(len(factors.case_excess))}
-    described = rows.withColumn(
-        "factors", map_rows(factors.values, "label", "logs")
-    ).withColumns(columns)
-    scores = score_sets(matrix.with_rows(described), study.index, ["row_id", "label", *columns])
-    logs = scores.withColumn("score", finite(log_value(F.col("score")))).dropna(subset="score")
-    return rank_by_t(adjusted_effects(logs, list(columns)))
+    effects, factors = adjust_for_hidden_factors(matrix, study.index, k)
+    model = per_gene_table(matrix, loadings=factors.loadings)
+    Output.of_job(spark, output_dir, "hidden_factor_adjustment").write(model)
+    return rank_by_t(effects)

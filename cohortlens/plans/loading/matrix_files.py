@@ -117,7 +117,9 @@ def lab_cells(lines: DataFrame) -> DataFrame:
     """The cells of many matrix files, each named by the header of its own ``file_name``."""
     headers = lines.groupBy("file_name").agg(F.min_by("line", "line_id").alias("header"))
     line = F.col("line")
-    data = Lookup(headers).join(lines.where(has_id_fields(line)), ["file_name"], ["line_id"])
+    data = Lookup(headers).join(
+        lines.where(has_id_fields(line)), ["file_name"], spread_by=["line_id"]
+    )
     named = F.arrays_zip(
         gene_fields(F.col("header")).alias("gene_id"), gene_fields(line).alias("text")
     )

@@ -5,30 +5,27 @@ first on the raw files that are stored there.
 """
 
 from collections.abc import Sequence
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.functions.cells import plain_integer
-from cohortlens.operators.cohorts import select_arms
-from cohortlens.operators.contrasts import REPORT_COLUMNS, arm_moments, t_scores
+from cohortlens.functions.codes import CASE, CONTROL
+from cohortlens.operators.contrasts import REPORT_COLUMNS, raw_moments, t_aggregate, t_scores
 from cohortlens.operators.joins import local_table
-from cohortlens.operators.matrix import Matrix, clean_values, melt_matrix
-from cohortlens.operators.members import explode_members
+from cohortlens.operators.matrix import Matrix
 from cohortlens.operators.ordering import head_rows
+from cohortlens.operators.previews import PREVIEW_ROWS, preview_stages
 from cohortlens.operators.ranking import top_k, top_k_many
 from cohortlens.operators.reports import set_report, top_sets, top_sets_report
 from cohortlens.operators.requests import cluster_requests, top_k_requests
-from cohortlens.operators.scoring import SUBJECT, arm_scores
+from cohortlens.operators.scoring import arm_scores
 from cohortlens.sources.catalog_file import read_catalog
 from cohortlens.sources.matrix_file import read_matrix
 from cohortlens.sources.outputs import Output
 from cohortlens.sources.study import Study
-from cohortlens.workspace import checkpoint, concurrently, stage
-
-PREVIEW_ROWS = 5
-PREVIEW_MEMBERS = 10
+from cohortlens.workspace import checkpoint, concurrently
 
 
 def _read_both(
@@ -101,49 +98,20 @@ def preview_files(
     """Rank two files and show the first rows of the members, cells, scores and t stages.
 
     The run also stores the tables ``moments_preview``, with five clusters' counts, sums and sums
-    of squares, and ``top_clusters``. The matrix is scored once for all of these.
+    of squares, and ``top_clusters``.
     """
     output = Output.of_job(spark, output_dir, "preview_files")
     matrix, catalog = _read_both(spark, matrix_path, catalog_path)
-    scores = stage(arm_scores(matrix, catalog))
-    report, _ = concurrently(
+    aggregates = [*raw_moments(CONTROL), *raw_moments(CASE), t_aggregate().alias("t_score")]
+    report = checkpoint(arm_scores(matrix, catalog).groupBy("cluster_id").agg(*aggregates))
+    moments = head_rows(report.drop("t_score"), PREVIEW_ROWS, ["cluster_id"])
+    previews, *_ = concurrently(
         spark,
-        lambda: checkpoint(t_scores(scores).select("cluster_id", "t_score")),
-        lambda: (output / "moments_preview").write(
-            head_rows(arm_moments(scores), PREVIEW_ROWS, ["cluster_id"])
-        ),
+        lambda: preview_stages(matrix, catalog, report),
+        lambda: (output / "moments_preview").write(moments),
+        lambda: (output / "top_clusters").write(top_k(report.select("cluster_id", "t_score"), k)),
     )
-    (output / "top_clusters").write(top_k(report, k))
-
-    def preview(
-        name: str,
-        rows: DataFrame,
-        order: Sequence[str],
-        shown: Sequence[str],
-        n: int = PREVIEW_ROWS,
-    ) -> DataFrame:
-        head = head_rows(rows, n, order, position="nth").selectExpr("int(nth) AS position", *shown)
-        return head.withColumn("stage", F.lit(name))
-
-    with_cells = select_arms(matrix.rows).where(F.size("cells") > 0)
-    first_rows = matrix.with_rows(head_rows(with_cells, PREVIEW_ROWS, ["row_id"]))
-    members = explode_members(catalog, keep=["line_id"])
-    scored = ["cluster_id", *SUBJECT]
-    previews = [
-        preview(
-            "members", members, ["line_id", "position"], ["cluster_id", "gene_id"], PREVIEW_MEMBERS
-        ),
-        preview(
-            "cells",
-            clean_values(melt_matrix(first_rows)),
-            ["row_id", "pos"],
-            [*SUBJECT, "gene_id", "value"],
-        ),
-        preview("scores", scores, scored, [*scored, "score AS value"]),
-        preview("t", report, ["cluster_id"], ["cluster_id", "t_score AS value"]),
-    ]
-    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), previews)
-    return stacked.select("stage", "position", *scored, "gene_id", "value")
+    return previews
 
 
 def ranking_stage_previews(

@@ -42,9 +42,8 @@ def months_of(frame: DataFrame, timestamp: str) -> list[Month]:
 def compare_releases(stored: DataFrame, release: DataFrame) -> DataFrame:
     """Merge two tables of ``cluster_id`` and sorted ``members``, saying what changes."""
     old, new = F.col("old"), F.col("new")
-    both = stored.select("cluster_id", F.col("members").alias("old")).join(
-        release.select("cluster_id", F.col("members").alias("new")), "cluster_id", "full"
-    )
+    before = stored.selectExpr("cluster_id", "members AS old")
+    both = before.join(release.selectExpr("cluster_id", "members AS new"), "cluster_id", "full")
     change = F.when(old.isNull(), "added").when(new.isNull(), "kept").when(old == new, "same")
     final = F.coalesce(new, old)
 

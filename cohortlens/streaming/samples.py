@@ -84,7 +84,7 @@ def answer_requests(requests: DataFrame, ranking: DataFrame, output: Output) ->
     """Append the ``rank`` and ``t_score`` of each requested cluster; null if it is not ranked."""
     computed_once = Lookup(ranking.select("cluster_id", "rank", "t_score"))
     answers = computed_once.join(
-        cluster_requests(requests), ["cluster_id"], ["request_id"], how="left"
+        cluster_requests(requests), ["cluster_id"], spread_by=["request_id"], how="left"
     )
     return append_to_table(answers.select("request_id", "cluster_id", "rank", "t_score"), output)
 
