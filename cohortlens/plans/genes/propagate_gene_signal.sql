@@ -1,13 +1,15 @@
 WITH RECURSIVE links AS MATERIALIZED (
     SELECT gene_id, neighbour, weight / sum(weight) OVER (PARTITION BY gene_id) AS share
     FROM (
-        SELECT unnest([src_gene, dst_gene]) AS gene_id, unnest([dst_gene, src_gene]) AS neighbour, weight
+        SELECT unnest([src_gene, dst_gene]) AS gene_id, unnest([dst_gene, src_gene]) AS neighbour,
+               weight
         FROM gene_links
         WHERE src_gene <> dst_gene AND weight > 0
     )
 ),
 seeds AS MATERIALIZED (
-    SELECT DISTINCT gene_id, greatest(t_score, 0) AS seed FROM links LEFT JOIN gene_ranking USING (gene_id)
+    SELECT DISTINCT gene_id, greatest(t_score, 0) AS seed
+    FROM links LEFT JOIN gene_ranking USING (gene_id)
 ),
 spread(step, gene_id, heat) AS (
     SELECT 0, gene_id, seed FROM seeds

@@ -14,6 +14,7 @@ SELECT cluster_id, $t_score AS t_score,
        count(*) FILTER (arm = 'case') AS n_case, count(*) FILTER (arm = 'control') AS n_control,
        n_before - count(*) AS n_removed
 FROM remaining
-JOIN (SELECT cluster_id, count(*) AS n_before FROM arm_scores GROUP BY cluster_id) USING (cluster_id)
+JOIN (SELECT cluster_id, count(*) AS n_before FROM arm_scores GROUP BY cluster_id)
+    USING (cluster_id)
 WHERE passes = 5
 GROUP BY cluster_id, n_before

@@ -7,7 +7,8 @@ WITH deviations AS (
 ),
 sums AS (
     SELECT cluster_id, count(*) AS n, count(DISTINCT cohort)::INT AS n_cohorts,
-           fsum((cohort_mean - overall_mean) ^ 2) AS among, fsum((score - cohort_mean) ^ 2) AS inside
+           fsum((cohort_mean - overall_mean) ^ 2) AS among,
+           fsum((score - cohort_mean) ^ 2) AS inside
     FROM deviations
     GROUP BY cluster_id
 )

@@ -7,5 +7,6 @@ FROM (
     GROUP BY cluster_id
 )
 LEFT JOIN (
-    SELECT cluster_id, $t_score AS t_complete FROM arm_scores WHERE n_missing = 0 GROUP BY cluster_id
+    SELECT cluster_id, $t_score AS t_complete
+    FROM arm_scores WHERE n_missing = 0 GROUP BY cluster_id
 ) USING (cluster_id)

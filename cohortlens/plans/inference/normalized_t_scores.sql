@@ -6,7 +6,8 @@ WITH shares AS (
     WHERE arm IS NOT NULL AND value IS NOT NULL
 ),
 scales AS (
-    SELECT pos, avg(y) AS mean, stddev_pop(y) AS deviation FROM shares GROUP BY pos HAVING deviation > 0
+    SELECT pos, avg(y) AS mean, stddev_pop(y) AS deviation
+    FROM shares GROUP BY pos HAVING deviation > 0
 ),
 scores AS (
     SELECT cluster_id, row_id, arm, avg((y - mean) / deviation) AS score

@@ -8,5 +8,6 @@ WITH first_study AS (
     GROUP BY cluster_id
 )
 SELECT cluster_id, t_first, t_score AS t_second, (t_first + t_second) / sqrt(2) AS t_combined,
-       ((t_first >= 2 AND t_second >= 2) OR (t_first <= -2 AND t_second <= -2)) IS TRUE AS replicated
+       ((t_first >= 2 AND t_second >= 2) OR (t_first <= -2 AND t_second <= -2)) IS TRUE
+           AS replicated
 FROM first_study FULL JOIN stored_report USING (cluster_id)

@@ -1,4 +1,5 @@
-SELECT *, len([piece FOR piece IN string_split(coalesce(members, ''), ';') IF piece <> '']) AS n_members
+SELECT *, len([piece FOR piece IN string_split(coalesce(members, ''), ';') IF piece <> ''])
+           AS n_members
 FROM (
     SELECT line_id, cluster_id,
            nullif(nullif(cluster_name, ''), 'NA') AS cluster_name,

@@ -2,9 +2,12 @@ WITH earlier_lines AS (
     SELECT this.line_id, this.line = earlier.line AS same_line,
            this.diagnosis <> earlier.diagnosis AS other_code
     FROM file_rows this
-    JOIN file_rows earlier ON this.patient_id = earlier.patient_id AND this.line_id > earlier.line_id
+    JOIN file_rows earlier
+        ON this.patient_id = earlier.patient_id AND this.line_id > earlier.line_id
 ),
-widths AS (SELECT line_id, len(fields) - (SELECT len(fields) FROM file_header) AS surplus FROM file_rows)
+widths AS (
+    SELECT line_id, len(fields) - (SELECT len(fields) FROM file_header) AS surplus FROM file_rows
+)
 SELECT line_id, 'header_copy' AS problem, 1::BIGINT AS amount
 FROM file_lines
 WHERE line = (SELECT line FROM file_header) AND line_id > (SELECT line_id FROM file_header)

@@ -1,7 +1,8 @@
 WITH first_members AS (
     SELECT cluster_id, pos, count(pos) OVER (PARTITION BY cluster_id) AS n_matched
     FROM file_members
-    LEFT JOIN (SELECT name AS gene_id, min(pos) AS pos FROM file_columns WHERE pos >= 2 GROUP BY name)
+    LEFT JOIN (SELECT name AS gene_id,
+        min(pos) AS pos FROM file_columns WHERE pos >= 2 GROUP BY name)
         USING (gene_id)
     WHERE line_id IN (SELECT min(line_id) FROM file_entries GROUP BY cluster_id)
 ),
@@ -19,12 +20,14 @@ answers AS (
            count(score) FILTER (arm = 'control') AS n_control,
            stddev_pop(score) FILTER (arm = 'case') AS std_case,
            stddev_pop(score) FILTER (arm = 'control') AS std_control
-    FROM (SELECT cluster_id, count(*) - count(pos) AS n_unmatched FROM first_members GROUP BY cluster_id)
+    FROM (SELECT cluster_id,
+        count(*) - count(pos) AS n_unmatched FROM first_members GROUP BY cluster_id)
     LEFT JOIN line_scores USING (cluster_id)
     GROUP BY cluster_id, n_unmatched
 )
 SELECT request_id,
-       CASE WHEN plain IS NULL THEN 'invalid' WHEN cluster_id IS NULL THEN 'no_such_id' ELSE 'ok' END AS status,
+       CASE WHEN plain IS NULL THEN 'invalid' WHEN cluster_id IS NULL THEN 'no_such_id'
+           ELSE 'ok' END AS status,
        answers.* EXCLUDE (cluster_id)
 FROM plain_requests LEFT JOIN answers ON cluster_id = plain
 WHERE kind = 'cluster'

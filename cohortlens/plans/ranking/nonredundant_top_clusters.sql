@@ -9,11 +9,13 @@ walk(rank, covered_by, so_far) AS (
     SELECT 0::BIGINT, NULL::VARCHAR, []::STRUCT(id VARCHAR, genes VARCHAR[])[]
     UNION ALL
     SELECT rank, holder,
-           CASE WHEN holder IS NULL THEN list_append(so_far, {id: cluster_id, genes: genes}) ELSE so_far END
+           CASE WHEN holder IS NULL THEN list_append(so_far, {id: cluster_id, genes: genes})
+               ELSE so_far END
     FROM (
         SELECT ordered.*, so_far,
                [better.id FOR better IN so_far
-                IF 2 * len(list_intersect(better.genes, ordered.genes)) >= len(ordered.genes)][1] AS holder
+                IF 2 * len(list_intersect(better.genes, ordered.genes)) >= len(ordered.genes)][1]
+                    AS holder
         FROM walk JOIN ordered ON ordered.rank = walk.rank + 1
     )
 )

@@ -12,7 +12,8 @@ FROM (
            cluster_id, patient_id, diagnosis, score AS value
     FROM file_scores
     UNION ALL BY NAME
-    SELECT 't' AS stage, row_number() OVER (ORDER BY cluster_id) AS nth, cluster_id, t_score AS value
+    SELECT 't' AS stage, row_number() OVER (ORDER BY cluster_id) AS nth, cluster_id,
+           t_score AS value
     FROM file_report
 )
 WHERE nth <= CASE stage WHEN 'members' THEN 10 ELSE 5 END

@@ -11,6 +11,7 @@ SELECT patient_id, diagnosis,
        ))::INT AS rank,
        cluster_id, z_score
 FROM (
-    SELECT *, (score - mean) / deviation AS z_score FROM subject_scores JOIN baselines USING (cluster_id)
+    SELECT *, (score - mean) / deviation AS z_score
+    FROM subject_scores JOIN baselines USING (cluster_id)
 )
 QUALIFY rank <= 3

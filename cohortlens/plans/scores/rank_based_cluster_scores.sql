@@ -1,6 +1,7 @@
 WITH percentiles AS (
     SELECT row_id, gene_id,
-           (rank() OVER ascending + count(*) OVER ascending) / 2 / count(*) OVER (PARTITION BY row_id)
+           (rank() OVER ascending + count(*) OVER ascending) / 2 / count(*)
+               OVER (PARTITION BY row_id)
                AS percentile
     FROM stored_cells
     WHERE value IS NOT NULL

@@ -19,7 +19,8 @@ numbers AS (
         SELECT raw_value,
                regexp_extract(
                    raw_value,
-                   '^[[:space:]]*([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)[[:space:]]*$', 1
+                   '^[[:space:]]*([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)[[:space:]]*$',
+                   1
                ) AS bare_text,
                try_cast(bare_text AS DOUBLE) AS value
         FROM cell_texts
@@ -78,7 +79,8 @@ export_items AS (
 export_lines AS (
     SELECT matrix, pos,
            string_agg(
-               CASE WHEN tag IS NULL THEN concat(item, ',') ELSE concat('(', item, ';', tag, '),') END,
+               CASE WHEN tag IS NULL THEN concat(item, ',')
+                   ELSE concat('(', item, ';', tag, '),') END,
                '' ORDER BY slot
            ) AS line
     FROM export_items
@@ -92,14 +94,16 @@ file_entries AS (
     FROM (
         SELECT line_id,
                [CASE WHEN field LIKE '"%' THEN replace(field[2:-2], '""', '"') ELSE field END
-                FOR field IN regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^",][^,]*|),', 1)] AS fields
+                FOR field IN regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^",][^,]*|),', 1)]
+                    AS fields
         FROM cluster_lines
         WHERE regexp_full_match(line || ',', '(("([^"]|"")*"|[^",][^,]*|),){5,}')
           AND line <> (SELECT arg_min(line, line_id) FROM cluster_lines)
     )
 ),
 file_members AS (
-    SELECT line_id, cluster_id, generate_subscripts(pieces, 1) AS position, unnest(pieces) AS gene_id
+    SELECT line_id, cluster_id, generate_subscripts(pieces, 1) AS position,
+           unnest(pieces) AS gene_id
     FROM (SELECT *, string_split(members, ';') AS pieces FROM file_entries)
 ),
 file_scores AS (
@@ -130,7 +134,8 @@ stored_cells AS (
     SELECT row_id, patient_id, diagnosis, batch_id, measured_at, pos, gene_id, raw_value, value,
            log_value, coalesce(cohort, 'other') AS cohort, arm
     FROM (
-        SELECT * EXCLUDE (cells), generate_subscripts(cells, 1) + 1 AS pos, unnest(cells) AS raw_value
+        SELECT * EXCLUDE (cells), generate_subscripts(cells, 1) + 1 AS pos,
+               unnest(cells) AS raw_value
         FROM expression_rows
     )
     JOIN gene_columns USING (pos)
@@ -195,7 +200,8 @@ column_correlations AS (
 ),
 -- The pairs of clusters that share at least half of their combined genes.
 gene_sets AS (
-    SELECT *, count(*) OVER (PARTITION BY cluster_id) AS size FROM distinct_members WHERE gene_id <> ''
+    SELECT *, count(*) OVER (PARTITION BY cluster_id) AS size
+    FROM distinct_members WHERE gene_id <> ''
 ),
 strong_overlaps AS (
     SELECT a.cluster_id AS cluster_a, b.cluster_id AS cluster_b, count(*) AS n_shared,

@@ -10,7 +10,8 @@ samples AS (
 items AS (
     SELECT matrix, pos, name, row_id,
            CASE
-               WHEN matrix = 'tagged' AND pos >= 2 THEN concat('(', fields[pos + 1], ';', diagnosis, '),')
+               WHEN matrix = 'tagged' AND pos >= 2
+                   THEN concat('(', fields[pos + 1], ';', diagnosis, '),')
                ELSE concat(fields[pos + 1], ',')
            END AS item
     FROM (SELECT *, unnest(['nci', 'mci', 'ad', 'other', 'tagged']) AS matrix FROM names)

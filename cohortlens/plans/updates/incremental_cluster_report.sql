@@ -4,7 +4,8 @@ WITH months AS (
 ),
 scores_so_far AS (
     SELECT load_month, cluster_id, patient_id, diagnosis, arm, fsum(coalesce(value, 0)) AS score
-    FROM member_cells JOIN months ON strftime(make_timestamp(epoch_us(measured_at)), '%Y-%m') <= load_month
+    FROM member_cells JOIN months
+        ON strftime(make_timestamp(epoch_us(measured_at)), '%Y-%m') <= load_month
     WHERE arm IS NOT NULL
     GROUP BY ALL
 )

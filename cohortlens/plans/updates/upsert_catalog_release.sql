@@ -4,7 +4,8 @@ WITH stored AS (
     GROUP BY cluster_id
 ),
 released AS (
-    SELECT cluster_id, coalesce(list(gene_id ORDER BY gene_id) FILTER (gene_id <> ''), []) AS offered
+    SELECT cluster_id,
+           coalesce(list(gene_id ORDER BY gene_id) FILTER (gene_id <> ''), []) AS offered
     FROM file_members
     GROUP BY cluster_id
 )
@@ -14,6 +15,9 @@ SELECT cluster_id,
            WHEN before = offered THEN 'same' ELSE 'changed'
        END AS change,
        coalesce(array_to_string(after, ';'), '') AS members,
-       len([gene FOR gene IN list_distinct(after) IF list_contains(before, gene) IS NOT TRUE]) AS n_gained,
-       coalesce(len([gene FOR gene IN list_distinct(before) IF NOT list_contains(after, gene)]), 0) AS n_lost
-FROM (SELECT *, coalesce(offered, before) AS after FROM stored FULL JOIN released USING (cluster_id))
+       len([gene FOR gene IN list_distinct(after) IF list_contains(before, gene) IS NOT TRUE])
+           AS n_gained,
+       coalesce(len([gene FOR gene IN list_distinct(before) IF NOT list_contains(after, gene)]), 0)
+           AS n_lost
+FROM (SELECT *, coalesce(offered, before) AS after FROM stored FULL JOIN released
+    USING (cluster_id))

@@ -1,7 +1,7 @@
 """Streams of single readings and of follow-up diagnoses.
 
 No input is too late here, so nothing has a watermark and the ids that guard against redelivery
-stay in the state store. On a large feed, use Spark's RocksDB state store.
+stay in the state store. That is why ``build_session`` selects Spark's RocksDB state store.
 """
 
 from datetime import timedelta
@@ -22,7 +22,7 @@ from cohortlens.operators.readings import current_diagnoses, with_values
 from cohortlens.sources.outputs import Output
 from cohortlens.sources.study import Study
 from cohortlens.streaming.sinks import StreamJob, append_to_table, checkpointed, upsert_into_table
-from cohortlens.workspace import checkpoint
+from cohortlens.workspace import checkpoint, stage
 
 # A reading that took longer than this to arrive is late.
 MAX_DELAY = timedelta(hours=24)
@@ -45,7 +45,8 @@ def keep_cluster_stats(readings: DataFrame, catalog: DataFrame, output: Output)
         .groupBy("gene_id", "cohort")
         .agg(*Moments.of(F.col("value")).columns())
     )
-    members, table = explode_members(catalog).drop("position").distinct(), output / "table"
+    members = stage(explode_members(catalog).select("cluster_id", "gene_id").distinct())
+    table = output / "table"
 
     def publish(genes: DataFrame, batch_id: int) -> None:
         parts = checkpoint(Lookup(genes).join(members, ["gene_id"], spread_by=["cluster_id"]))

@@ -177,6 +177,15 @@ def test_principal_components_are_those_of_the_exact_decomposition(
     )
 
 
+def test_the_saved_directions_project_new_samples(spark, awkward_dir, tmp_path):
+    coordinates = [
+        row[2] for row in tuples(principal_components(spark, awkward_dir, 2, str(tmp_path)))
+    ]
+    _, means, directions = zip(*tuples(stored(spark, tmp_path), "pos", "mean", "directions"))
+    projected = np.nan_to_num(log_matrix(awkward_dir)[2] - means) @ directions
+    np.testing.assert_allclose(projected.ravel(), coordinates, atol=1e-9)
+
+
 def test_components_without_variance_are_left_out(spark, tmp_path):
     logs = 3 + np.outer([0, 1, 2, 5], [1, 2, 0, 1, 3, 1])
     result = principal_components(spark, planted_study(tmp_path, logs, ["1"] * 4))

@@ -51,3 +51,12 @@ def test_a_batch_that_was_cut_short_counts_once(spark, tmp_path, job, unfinished
     with stop_before_completing(unfinished):
         job(spark, data_dir, output_dir, files_per_batch=1)
     assert_matches_sql(job(spark, data_dir, output_dir), job, data_dir)
+
+
+def test_routed_lines_lie_whole_in_their_folders(spark, tmp_path):
+    lines = ["PATIENT_ID,DIAGNOSIS,7", "a,4,1.5 ", "stray", "b,1 "]
+    data_dir = write_study(tmp_path / "study", matrix_lines=enumerate(lines))
+    samples.stream_route_cohorts(spark, data_dir, str(tmp_path / "out"))
+    for folder, line in zip(("ad", "rejected", "nci"), lines[1:]):
+        held = spark.read.parquet(str(tmp_path / "out" / "table" / f"folder={folder}"))
+        assert [row.line for row in held.collect()] == [line]
