@@ -46,7 +46,7 @@ def batch_adjusted_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 def permutation_p_values(
     spark: SparkSession, data_dir: str, trials: int = 1000, seed: int = 0
 ) -> DataFrame:
-    """Judge each cluster's t against random relabellings, alone and against the best of all."""
+    """Test each cluster's t against random relabellings, alone and against the best of all."""
     study = Study(spark, data_dir)
     subjects = select_arms(study.table("expression_rows")).select(*ARM_SUBJECT).distinct()
     return permutation_test(study.arm_scores(), subjects, trials, seed)
