@@ -14,13 +14,17 @@ def n_buckets(n_values: Column | int, per_bucket: int) -> Column:
     return F.greatest(F.ceil(F.lit(n_values) / per_bucket), F.lit(1))
 
 
+def shuffle_partitions(frame: DataFrame) -> int:
+    """The number of tasks that the session of ``frame`` gives to a shuffle."""
+    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def deal_out(frame: DataFrame, *key: str) -> DataFrame:
     """Spread rows that are small but costly over all shuffle partitions.
 
     Adaptive execution goes by bytes, and would otherwise pack them into a few tasks.
     """
-    n_tasks = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return frame.repartition(n_tasks, *key)
+    return frame.repartition(shuffle_partitions(frame), *key)
 
 
 def fill_cores(scan: DataFrame, key: str) -> DataFrame:

@@ -11,6 +11,12 @@ def _locate(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme and authority that Spark would assume for it."""
+    file_system, hadoop_path = _locate(spark, path)
+    return str(file_system.makeQualified(hadoop_path).toUri())
+
+
 def escape_glob(path: str) -> str:
     """A pattern that matches exactly ``path``."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

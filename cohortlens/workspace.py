@@ -39,7 +39,7 @@ def stage(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into Parquet. Best for long tables that are scanned repeatedly."""
     spark = frame.sparkSession
     path = fresh_folder(spark, "stage")
-    frame.write.parquet(path)
+    frame.write.parquet(path, compression="zstd")
     return spark.read.schema(frame.schema).parquet(path)
 
 
