@@ -15,14 +15,18 @@ def descend(
     start: np.ndarray,
     steps: int,
     rate: float,
+    damping: float = 1e-6,
     floor: np.ndarray | float = -np.inf,
 ) -> np.ndarray:
-    """The weights after ``steps`` of Adam, held above ``floor``, as ``rate`` decays to nothing."""
+    """The weights after ``steps`` of Adam, held above ``floor``, as ``rate`` decays to nothing.
+
+    A weight whose gradient stays below ``damping`` moves only slowly.
+    """
     weights, mean, square = start, np.zeros_like(start), np.zeros_like(start)
     for step in range(1, steps + 1):
         slope = gradient(weights)
         mean += 0.1 * (slope - mean)
         square += 0.01 * (slope**2 - square)
-        direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-4)
+        direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + damping)
         weights = np.maximum(weights - rate * (1 - (step - 1) / steps) * direction, floor)
     return weights

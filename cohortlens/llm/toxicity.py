@@ -19,16 +19,16 @@ from pyspark.sql import functions as F
 from cohortlens.llm.blocks import count_keys
 from cohortlens.llm.corpus import identified_texts, training_sample
 from cohortlens.llm.descent import descend, sigmoid
-from cohortlens.llm.words import Words, folding, mix, offsets_of, text_chunks
+from cohortlens.llm.words import Words, folding, mix, offsets_of, places_in_runs, text_chunks
 from cohortlens.workspace import measure, stage
 
-# The start of a longer word is a term too, which carries over to its other inflections.
-STEM_BYTES = 5
+# The starts of a longer word are terms too, which carry over to its other inflections.
+STEM_BYTES = (4, 5, 6)
 # A term is a cue if this likelihood-ratio statistic says that toxic texts use it more often,
-MIN_EVIDENCE = 12.0
+MIN_EVIDENCE = 10.0
 # and if it closes at least this share of the gap between the prior and certainty.
 MIN_PRECISION_GAIN = 0.4
-SPARSITY_PENALTY = 2e-5
+RIDGE = 1e-5
 DESCENT_STEPS = 400
 
 _AT_PUNCTUATION = folding(string.whitespace + string.punctuation)
@@ -37,10 +37,13 @@ _AT_PUNCTUATION = folding(string.whitespace + string.punctuation)
 def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The text and the key of every word and stem."""
     words = Words.of(texts, _AT_PUNCTUATION)
-    owners, long = words.owners, words.lengths > STEM_BYTES
-    stems = words._replace(starts=words.starts[long], lengths=words.lengths[long])
-    keys = np.concatenate([words.hashes(), ~stems.hashes(STEM_BYTES)])
-    return np.concatenate([owners, owners[long]]), keys.view(np.int64)
+    owners, keys = [words.owners], [words.hashes()]
+    for n_bytes in STEM_BYTES:
+        long = words.lengths > n_bytes
+        stems = words._replace(starts=words.starts[long], lengths=words.lengths[long])
+        owners.append(owners[0][long])
+        keys.append(~stems.hashes(n_bytes))
+    return np.concatenate(owners), np.concatenate(keys).view(np.int64)
 
 
 def _document_frequencies(texts: DataFrame) -> DataFrame:
@@ -57,7 +60,7 @@ def _document_frequencies(texts: DataFrame) -> DataFrame:
 def _find_cues(
     toxic: DataFrame, n_toxic: int, unlabelled: DataFrame, prior: float, max_cues: int
 ) -> np.ndarray:
-    """The keys of the terms that speak for toxicity, from counts over all texts."""
+    """The keys of the terms that speak for toxicity, best attested first, from all texts."""
     n_unlabelled = max(unlabelled.count(), 1)
     in_toxic, in_unlabelled = F.col("in_toxic"), F.coalesce("count", F.lit(0))
     pooled = (in_toxic + in_unlabelled) / (n_toxic + n_unlabelled)
@@ -123,25 +126,29 @@ def _collect_examples(texts: DataFrame, cues: np.ndarray, size: int) -> _Inciden
 def _minimise_risk(
     toxic: _Incidence, unlabelled: _Incidence, prior: float, n_cues: int
 ) -> np.ndarray:
-    """Non-negative cue weights and an intercept, by the non-negative logistic risk."""
+    """Non-negative cue weights and an intercept, under the sigmoid loss.
 
-    def as_clean(examples: _Incidence, weights: np.ndarray) -> tuple[float, np.ndarray]:
-        margins = examples.margins(weights)
-        risk = np.logaddexp(0, margins).sum() / max(examples.n_texts, 1)
-        return risk, examples.mean_gradient(sigmoid(margins), n_cues)
+    While the estimated risk on clean texts is negative, its gradient is followed upwards.
+    """
 
-    penalty = np.append(np.full(n_cues, SPARSITY_PENALTY), 0)
-    toxic_mean = toxic.mean_gradient(np.ones(toxic.n_texts), n_cues)
+    def risk(examples: _Incidence, weights: np.ndarray) -> tuple[float, np.ndarray]:
+        """The mean loss of calling ``examples`` clean, and its gradient; toxic costs 1 less that."""
+        losses = sigmoid(examples.margins(weights))
+        slope = examples.mean_gradient(losses * (1 - losses), n_cues)
+        return losses.sum() / max(examples.n_texts, 1), slope
 
     def gradient(weights: np.ndarray) -> np.ndarray:
-        toxic_risk, toxic_slope = as_clean(toxic, weights)
-        unlabelled_risk, unlabelled_slope = as_clean(unlabelled, weights)
-        slope = prior * (toxic_slope - toxic_mean) + penalty
-        if unlabelled_risk >= prior * toxic_risk:
-            slope += unlabelled_slope - prior * toxic_slope
-        return slope
-
+        toxic_risk, toxic_slope = risk(toxic, weights)
+        unlabelled_risk, unlabelled_slope = risk(unlabelled, weights)
+        clean_risk = unlabelled_risk - prior * toxic_risk
+        clean_slope = unlabelled_slope - prior * toxic_slope
+        return np.sign(clean_risk) * clean_slope - prior * toxic_slope + RIDGE * (weights - start)
+
+    # At the start, a text without cues has the prior, and the best-attested cues of each toxic
+    # example make the odds even. Cues that merely keep them company must earn their weight.
     start = np.append(np.zeros(n_cues), np.log(prior / (1 - prior)))
+    leading = places_in_runs(np.bincount(toxic.texts)) <= len(STEM_BYTES)
+    start[toxic.cues[leading]] = max(-start[-1], 1)
     return descend(gradient, start, DESCENT_STEPS, 0.2, floor=np.append(np.zeros(n_cues), -np.inf))
 
 

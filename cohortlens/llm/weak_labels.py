@@ -93,7 +93,7 @@ def _fit_scorer(features: np.ndarray, targets: np.ndarray) -> np.ndarray:
         errors = (sigmoid(margins) - targets) / len(targets)
         return np.append(errors.astype(np.float32) @ features + RIDGE * weights[:-1], errors.sum())
 
-    return descend(gradient, np.zeros(features.shape[1] + 1), DESCENT_STEPS, rate=0.5)
+    return descend(gradient, np.zeros(features.shape[1] + 1), DESCENT_STEPS, 0.5, damping=1e-4)
 
 
 class QualityModel(NamedTuple):

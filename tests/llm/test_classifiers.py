@@ -1,6 +1,7 @@
 """The toxicity and quality classifiers. The insults and the junk are made up for the tests."""
 
 import zlib
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -11,28 +12,28 @@ from cohortlens.llm.jobs import score_quality, score_toxicity
 from cohortlens.llm.text_signals import ABSTAIN, GOOD, JUNK
 from cohortlens.llm.toxicity import ToxicityModel
 from cohortlens.llm.weak_labels import LabelModel, QualityModel
-from tests.llm.corpora import ODD_TEXTS, prose, texts_table, with_columns_named
+from tests.llm.corpora import ODD_TEXTS, prose, read_rows, texts_table, with_columns_named
 from tests.support import auc, tuples
 
 ODD_ROWS = [*enumerate(ODD_TEXTS), (None, prose(1)), (9, prose(1)), (9, prose(1))]
 
 
-@pytest.fixture(scope="module")
-def toxicity(spark, sample_dir):
-    return tuples(score_toxicity(spark, sample_dir))
-
-
-def test_held_out_toxic_documents_are_caught(toxicity, sample_texts, sample_labels):
-    assert [row[0] for row in toxicity] == sorted(sample_texts)
-    for doc_id, held_out, score, predicted in toxicity:
+def test_held_out_toxic_documents_are_caught(spark, sample_dir):
+    # The next larger corpus, whose held-out fold has about a hundred toxic documents.
+    data_dir = str(Path(sample_dir).with_name("sf0.1"))
+    labels = {row["doc_id"]: row["toxic"] for row in read_rows(data_dir, "labels")}
+    rows = tuples(score_toxicity(spark, data_dir))
+    assert [row[:1] for row in rows] == tuples(read_table(spark, data_dir, "documents"), "doc_id")
+    for doc_id, held_out, score, predicted in rows:
         assert held_out == (zlib.crc32(str(doc_id).encode()) % 5 == 0)
         assert 0 <= score <= 1 and predicted == (score >= 0.5)
-    judged = [(s, sample_labels[i]["toxic"]) for i, out, s, _ in toxicity if out and i in sample_labels]
+    judged = [(score, labels[i]) for i, held_out, score, _ in rows if held_out and i in labels]
     assert auc(*zip(*judged)) > 0.9
     assert np.mean([(score >= 0.5) == toxic for score, toxic in judged]) > 0.95
 
 
-def test_held_out_labels_do_not_reach_the_scores(spark, sample_dir, toxicity, tmp_path):
+def test_held_out_labels_do_not_reach_the_scores(spark, sample_dir, tmp_path):
+    toxicity = tuples(score_toxicity(spark, sample_dir))
     flipped = F.when(fold(5) == 0, 1 - F.col("toxic")).otherwise(F.col("toxic"))
     labels = read_table(spark, sample_dir, "labels").withColumn("toxic", flipped)
     labels.write.parquet(str(tmp_path / "labels.parquet"))
