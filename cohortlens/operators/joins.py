@@ -1,14 +1,12 @@
 """Joins of a large table with a lookup table that stay balanced when one key dominates."""
 
 from collections.abc import Iterable, Sequence
-from functools import reduce
-from operator import add
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from cohortlens.functions.arrays import indexes
 from cohortlens.functions.cells import or_zero
@@ -32,14 +30,21 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(fields)), fields)
 
 
-def _row_bytes(frame: DataFrame) -> Column:
-    """A generous estimate of the memory that a row takes in a hash table."""
-    sizes = (
-        or_zero(F.octet_length(F.col(field.name).cast("string")))
-        for field in frame.schema
-        if isinstance(field.dataType, (StringType, ArrayType, StructType))
-    )
-    return reduce(add, sizes, F.lit(32 + 16 * len(frame.columns)))
+def _value_bytes(value: Column, kind: DataType) -> Column:
+    """A generous estimate of the memory that a value takes in a hash table."""
+    if isinstance(kind, (StringType, BinaryType)):
+        content = F.octet_length(value)
+    elif isinstance(kind, StructType):
+        content = sum((_value_bytes(value[field.name], field.dataType) for field in kind), F.lit(0))
+    elif isinstance(kind, ArrayType):
+        start, item_kind = F.lit(0).cast("bigint"), kind.elementType
+        content = F.aggregate(value, start, lambda n, item: n + _value_bytes(item, item_kind))
+    elif isinstance(kind, MapType):
+        keys = _value_bytes(F.map_keys(value), ArrayType(kind.keyType))
+        content = keys + _value_bytes(F.map_values(value), ArrayType(kind.valueType))
+    else:
+        content = F.lit(0)
+    return or_zero(content).cast("bigint") + 16
 
 
 class Lookup:
@@ -50,8 +55,9 @@ class Lookup:
     """
 
     def __init__(self, frame: DataFrame):
+        row_bytes = 16 + _value_bytes(F.struct(*frame.columns), frame.schema)
         self.frame, size = measure(
-            checkpoint, frame, rows=F.count("*"), bytes=or_zero(F.sum(_row_bytes(frame)))
+            checkpoint, frame, rows=F.count("*"), bytes=or_zero(F.sum(row_bytes))
         )
         self.n_rows: int = size["rows"]
         self.is_small: bool = size["bytes"] <= MAX_BROADCAST_BYTES

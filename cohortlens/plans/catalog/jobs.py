@@ -93,8 +93,7 @@ def approx_patients_per_cluster(spark: SparkSession, data_dir: str) -> DataFrame
         # The sketch would ignore an empty id if it were given the text itself.
         .agg(F.hll_sketch_agg(F.xxhash64("patient_id"), SKETCH_BITS).alias("sketch"))
     )
-    covered = Lookup(sketches).join(
-        explode_members(study.catalog), ["gene_id"], spread_by=["cluster_id"]
-    )
+    members = explode_members(study.catalog).select("cluster_id", "gene_id").distinct()
+    covered = Lookup(sketches).join(members, ["gene_id"], spread_by=["cluster_id"])
     n_patients = F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("n_patients")
     return covered.groupBy("cluster_id", "arm").agg(n_patients)
