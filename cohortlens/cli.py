@@ -9,6 +9,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -16,13 +17,17 @@ from cohortlens import plans, streaming
 from cohortlens.session import build_session
 from cohortlens.sources.outputs import Output
 
+Jobs = dict[str, Callable[..., DataFrame]]
+
 _ARGUMENT_TYPES = {
     str: {"type": str},
     str | None: {"type": str},
     int: {"type": int},
     int | None: {"type": int},
     float: {"type": float},
+    bool: {"action": argparse.BooleanOptionalAction},
     Sequence[str]: {"type": str, "nargs": "+"},
+    Sequence[float]: {"type": float, "nargs": "+"},
 }
 
 
@@ -35,27 +40,33 @@ def _is_job(name: str, function: Callable) -> bool:
     )
 
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every job by its name."""
+def jobs_in(module: ModuleType) -> Jobs:
+    """The jobs that a module defines, by name."""
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and _is_job(name, function)
+    }
+
+
+def find_jobs() -> Jobs:
+    """Every job on a study by its name."""
     jobs = {}
     for package in (plans, streaming):
         for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            module = importlib.import_module(found.name)
-            for name, function in inspect.getmembers(module, inspect.isfunction):
-                if function.__module__ == module.__name__ and _is_job(name, function):
-                    jobs[name] = function
+            jobs |= jobs_in(importlib.import_module(found.name))
     return dict(sorted(jobs.items()))
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with one subcommand per job."""
+def build_parser(jobs: Jobs | None = None) -> argparse.ArgumentParser:
+    """A parser with one subcommand for each of the ``jobs``, by default those on a study."""
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     common.add_argument("--show", type=int, default=25, help="how many result rows to print")
     common.add_argument("--save", metavar="FOLDER", help="also store the whole result as Parquet")
     parser = argparse.ArgumentParser(prog="cohortlens")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in find_jobs().items():
+    for name, job in (jobs or find_jobs()).items():
         about = inspect.getdoc(job)
         summary = about.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=about, parents=[common])
@@ -72,9 +83,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Jobs | None = None) -> None:
     """Run the job that the arguments name and print the first rows of its result."""
-    arguments = vars(build_parser().parse_args(argv))
+    arguments = vars(build_parser(jobs).parse_args(argv))
     job, master, show, save = (arguments.pop(key) for key in ("job", "master", "show", "save"))
     spark = build_session(master)
     result = job(spark, **arguments)

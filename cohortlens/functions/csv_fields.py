@@ -1,5 +1,9 @@
 """Splitting and writing CSV lines."""
 
+import csv
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -8,6 +12,8 @@ from cohortlens.functions.cells import strip
 # A quoted field, in which "" is one quote, or a plain one. The quantifiers are possessive so that
 # the regex engine needs no stack for long member lists.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
+# The percent sign comes last, so that decoding it cannot form another code.
+_ESCAPES = {",": "2C", "\r": "0D", "\n": "0A", "%": "25"}
 
 
 def split_fields(line: Column, sep: str = ",", strip_last: bool = False) -> Column:
@@ -43,7 +49,41 @@ def unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def quote_if_needed(text: Column) -> Column:
-    """The text as one field: quoted if it holds a comma or a line break, otherwise unchanged."""
-    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
-    return F.when(text.rlike(r"[,\r\n]"), quoted).otherwise(text)
+def escape_field(text: Column) -> Column:
+    """The text as one field of a file without quoting; ``unescape_field`` gives it back.
+
+    Commas and line breaks are percent-encoded, and so is a percent sign that would read as such a
+    code. All other text stays as it is.
+    """
+    text = F.regexp_replace(text, f"%(?={'|'.join(_ESCAPES.values())})", "%25")
+    for character, code in list(_ESCAPES.items())[:-1]:
+        text = F.replace(text, F.lit(character), F.lit(f"%{code}"))
+    return text
+
+
+def escape_name(name: str) -> str:
+    """``escape_field`` for a field of the header."""
+    needs_code = rf"[,\r\n]|%(?={'|'.join(_ESCAPES.values())})"
+    return re.sub(needs_code, lambda match: f"%{_ESCAPES[match[0]]}", name)
+
+
+def unescape_field(field: Column) -> Column:
+    """The text that ``escape_field`` was given."""
+    for character, code in _ESCAPES.items():
+        field = F.replace(field, F.lit(f"%{code}"), F.lit(character))
+    return field
+
+
+def header_names(header: str | None, quoted: bool = True) -> list[str]:
+    """The names in a header line, of which a file without lines has none."""
+    if header is None:
+        return []
+    return next(csv.reader([header])) if quoted else header.split(",")
+
+
+def find_columns(names: Sequence[str], wanted: Sequence[str | int]) -> list[int]:
+    """The field position of each ``wanted`` column, which is given by name or by position."""
+    for column in wanted:
+        if isinstance(column, str) and column not in names:
+            raise ValueError(f"The header has no column {column!r}; it begins with {names[:8]}.")
+    return [names.index(column) if isinstance(column, str) else column for column in wanted]

@@ -48,3 +48,16 @@ def select_arms(
 ) -> DataFrame:
     """The cases and controls with their ``arm``. The filter is on the code, to reach the scan."""
     return label_arms(select_cohort(samples, (*control, *case)), control, case)
+
+
+def select_arms_by_rule(samples: DataFrame, rule: str = "allow") -> DataFrame:
+    """The cases and controls with their ``arm``, under one of the two rules for what a case is.
+
+    ``allow`` takes only the known codes of the disease. ``deny`` takes every code that is neither
+    excluded nor a control's, unknown and empty ones too.
+    """
+    if rule == "allow":
+        return select_arms(samples)
+    if rule == "deny":
+        return label_arms(exclude_codes(samples), case=None)
+    raise ValueError(f"rule must be 'allow' or 'deny', not {rule!r}.")

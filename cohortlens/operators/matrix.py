@@ -24,6 +24,12 @@ MAX_WIDTH = 250_000
 MissingPolicy = Literal["zero", "propagate"]
 
 
+def check_width(n_genes: int) -> None:
+    """Reject a header that is too wide, rather than lose any of its columns."""
+    if n_genes > MAX_WIDTH:
+        raise ValueError(f"A matrix can have at most {MAX_WIDTH} gene columns.")
+
+
 @dataclass(frozen=True)
 class Matrix:
     """Sample rows, and the gene id and field position of each element of their ``cells``.
@@ -49,8 +55,7 @@ class Matrix:
 
         ``positions`` must ascend; by default the genes follow the two id fields without gaps.
         """
-        if len(genes) > MAX_WIDTH:
-            raise ValueError(f"A matrix can have at most {MAX_WIDTH} gene columns.")
+        check_width(len(genes))
         unbroken = tuple(range(FIRST_GENE_POS, FIRST_GENE_POS + len(genes)))
         positions = unbroken if positions is None else tuple(positions)
         if positions == unbroken:

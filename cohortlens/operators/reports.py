@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.functions.cells import or_zero
-from cohortlens.operators.cohorts import select_arms
+from cohortlens.operators.cohorts import select_arms_by_rule
 from cohortlens.operators.contrasts import REPORT_COLUMNS, t_report
 from cohortlens.operators.joins import Lookup
 from cohortlens.operators.matrix import Matrix, MissingPolicy, check_missing_policy
@@ -16,14 +16,14 @@ from cohortlens.operators.scoring import ClusterIndex, arm_scores, complete_row_
 from cohortlens.workspace import checkpoint
 
 
-def top_sets_report(matrix: Matrix, catalog: DataFrame, k: int) -> DataFrame:
+def top_sets_report(matrix: Matrix, catalog: DataFrame, k: int, rule: str = "allow") -> DataFrame:
     """``rank``, ``cluster_id`` and seven statistics of the ``k`` clusters most raised in cases."""
-    return top_k(t_report(arm_scores(matrix, catalog)), k)
+    return top_k(t_report(arm_scores(matrix, catalog, rule)), k)
 
 
-def top_sets(matrix: Matrix, catalog: DataFrame, k: int) -> DataFrame:
+def top_sets(matrix: Matrix, catalog: DataFrame, k: int, rule: str = "allow") -> DataFrame:
     """``rank``, ``cluster_id`` and ``t_score`` of the ``k`` clusters most raised in cases."""
-    return top_sets_report(matrix, catalog, k).select("rank", "cluster_id", "t_score")
+    return top_sets_report(matrix, catalog, k, rule).select("rank", "cluster_id", "t_score")
 
 
 def set_report(
@@ -32,6 +32,7 @@ def set_report(
     ids: DataFrame,
     missing: MissingPolicy = "propagate",
     on_unknown: Literal["ignore", "error"] = "ignore",
+    rule: str = "allow",
 ) -> DataFrame:
     """Every row of ``ids`` with ``found``, ``n_unmatched`` and its cluster's seven statistics.
 
@@ -59,7 +60,8 @@ def set_report(
 
     scoring = score_sets if missing == "zero" else complete_row_scores
     index = ClusterIndex(weights.where(~unmatched))
-    report = t_report(scoring(matrix.transform(select_arms), index, ["row_id", "arm"]))
+    arms = matrix.transform(select_arms_by_rule, rule)
+    report = t_report(scoring(arms, index, ["row_id", "arm"]))
     known = weights.groupBy("cluster_id").agg(
         or_zero(F.sum(F.when(unmatched, F.col("weight")))).alias("n_unmatched")
     )

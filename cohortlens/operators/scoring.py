@@ -7,7 +7,7 @@ read, so no cell is shuffled. Otherwise the join is carried out as such.
 """
 
 from collections import defaultdict
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Row
@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions.arrays import constant
 from cohortlens.functions.cells import cast_cells
-from cohortlens.operators.cohorts import select_arms
+from cohortlens.operators.cohorts import select_arms_by_rule
 from cohortlens.operators.joins import Lookup
 from cohortlens.operators.matrix import Matrix, MissingPolicy, check_missing_policy, melt
 from cohortlens.operators.members import explode_members
-from cohortlens.operators.weighted_sums import Term, Weights, weighted_sums
+from cohortlens.operators.weighted_sums import Term, Weights, weighted_sum_arrays, weighted_sums
+from cohortlens.workspace import checkpoint
 
 # The most (cluster, gene column) pairs that are shipped with the plan.
 MAX_INLINE_PAIRS = 100_000
@@ -68,11 +69,21 @@ class ClusterIndex:
         weights = column_weights(explode_members(catalog), matrix.columns())
         return cls(weights if repeats else weights.withColumn("weight", F.lit(1)))
 
-    def weights_of(self, cluster_ids: Collection[str]) -> dict[str, Weights]:
-        """The columns and weights of a few clusters."""
+    def distinct(self) -> "ClusterIndex":
+        """Of the clusters with the same columns and weights, only the one with the least id."""
+        digest = (F.bit_xor(F.xxhash64(F.lit(half), "column", "weight")) for half in (0, 1))
+        digested = self.weights.groupBy("cluster_id").agg(F.struct(*digest).alias("digest"))
+        firsts = digested.groupBy("digest").agg(F.min("cluster_id").alias("cluster_id"))
+        return ClusterIndex(checkpoint(self.weights.join(firsts, "cluster_id", "semi")))
+
+    def score_arrays(self, rows: DataFrame, by: Sequence[str], name: str) -> DataFrame:
+        """``by`` and the scores on all clusters in order of id, for rows without absent cells."""
         if self.clusters is not None:
-            return {cluster_id: self.clusters[cluster_id] for cluster_id in cluster_ids}
-        return _by_cluster(self.weights.where(F.col("cluster_id").isin(*cluster_ids)).collect())
+            sums = [self.clusters[cluster_id] for cluster_id in sorted(self.clusters)]
+            return weighted_sum_arrays(rows, by, cell_values(rows), sums, name)
+        scores = self._sums_by_join(rows, by, {name: Term.VALUE_OR_ZERO})
+        ordered = F.sort_array(F.collect_list(F.struct("cluster_id", name)))[name]
+        return scores.groupBy(*by).agg(ordered.alias(name))
 
     def sums(self, rows: DataFrame, by: Sequence[str], terms: Mapping[str, Term]) -> DataFrame:
         """``cluster_id``, ``by`` and the sum of each term over the cluster's cells in the group.
@@ -122,9 +133,10 @@ def score_sets(
     return scores.withColumn("score", nan_to_null("score"))
 
 
-def arm_scores(matrix: Matrix, catalog: DataFrame) -> DataFrame:
+def arm_scores(matrix: Matrix, catalog: DataFrame, rule: str = "allow") -> DataFrame:
     """The score and ``arm`` of every case and control subject on every cluster."""
-    return score_sets(matrix.transform(select_arms), ClusterIndex.of(catalog, matrix), ARM_SUBJECT)
+    arms = matrix.transform(select_arms_by_rule, rule)
+    return score_sets(arms, ClusterIndex.of(catalog, matrix), ARM_SUBJECT)
 
 
 def complete_row_scores(matrix: Matrix, index: ClusterIndex, key: Sequence[str]) -> DataFrame:

@@ -13,8 +13,9 @@ from pyspark.sql.types import StructType
 
 from cohortlens.functions.arrays import constant, indexes
 from cohortlens.functions.csv_fields import split_fields
+from cohortlens.operators.joins import Lookup
 from cohortlens.operators.matrix import Matrix, melt
-from cohortlens.operators.ordering import head_per_group
+from cohortlens.operators.ordering import head_per_group, number_rows
 
 MAX_CELLS_PER_BLOCK = 1 << 17
 
@@ -43,18 +44,20 @@ def swap_axes(block: Column, width: Column | int) -> Column:
     return F.transform(indexes(width), lambda at: F.transform(block, lambda row: F.get(row, at)))
 
 
-def block_of(rows: DataFrame, width: int) -> Column:
-    """A key that never falls along ``row_id``, shared by a bounded number of rows.
+def with_blocks(rows: DataFrame, width: int, by: Sequence[str] = ()) -> DataFrame:
+    """Add ``block``, which never falls along ``row_id`` and is shared by a bounded run of rows.
 
-    ``row_id`` is unique, so dropping its low bits is enough and nothing has to be counted. It is a
-    number, or a struct whose last field is one.
+    The ids of a text file's lines count up within each split, so dropping their low bits is
+    enough. Stored ids may lie far apart, and are first numbered within each of the groups ``by``.
     """
     bits = rows_per_block(width).bit_length() - 1
     row_id, id_type = F.col("row_id"), rows.schema["row_id"].dataType
     if isinstance(id_type, StructType):
         last = id_type.names[-1]
-        return row_id.withField(last, F.shiftright(row_id[last], bits)).alias("block")
-    return F.shiftright(row_id, bits).alias("block")
+        return rows.withColumn("block", row_id.withField(last, F.shiftright(row_id[last], bits)))
+    numbered = number_rows(rows.select(*by, row_id), [row_id], "nth", by).rows
+    blocks = numbered.select(row_id, F.shiftright(F.col("nth") - 1, bits).alias("block"))
+    return Lookup(blocks).join(rows, ["row_id"])
 
 
 def transpose_blocks(
@@ -62,30 +65,40 @@ def transpose_blocks(
 ) -> DataFrame:
     """``by``, ``block``, ``column`` and ``items``: that item of each row, in ``row_id`` order.
 
-    ``items`` is an array or, given ``sep``, a delimited text, which is a third of the size to
-    shuffle. A row shorter than ``width`` contributes nulls, so one index always means one sample.
+    The rows come from ``with_blocks``. ``items`` is an array or, given ``sep``, a delimited text,
+    which is a third of the size to shuffle. A row shorter than ``width`` contributes nulls, so one
+    index always means one sample.
     """
     samples = F.sort_array(F.collect_list(F.struct("row_id", items.alias("items"))))["items"]
     if sep is not None:
         samples = F.transform(samples, lambda text: split_fields(text, sep))
-    blocks = rows.groupBy(*by, block_of(rows, width)).agg(samples.alias("samples"))
+    blocks = rows.groupBy(*by, "block").agg(samples.alias("samples"))
     return melt(blocks, swap_axes(F.col("samples"), width), [*by, "block"], "items")
 
 
-def transpose_matrix(matrix: Matrix, by: Sequence[str] = ()) -> DataFrame:
-    """The whole file transposed per group: ``by``, ``pos``, ``name``, ``block`` and ``items``.
+def transpose_matrix(matrix: Matrix, groups: DataFrame | None = None) -> DataFrame:
+    """The whole file transposed, as ``pos``, ``name``, ``block`` and ``items``.
 
-    ``pos`` 0 lists the patients and ``pos`` 1 their codes; ``name`` is the header's field.
+    ``pos`` 0 lists the patients and ``pos`` 1 their codes; ``name`` is the header's field. Given a
+    few ``groups``, the rows are transposed per value of its columns, and a group without rows
+    keeps its names with one empty block.
     """
-    names = matrix.header
+    names, by = matrix.header, [] if groups is None else groups.columns
+    rows = with_blocks(matrix.rows, len(names), by)
+    blocks = transpose_blocks(rows, all_fields(), len(names), by)
+    if groups is not None:
+        blanks = groups.join(matrix.rows.select(*by).distinct(), by, "anti").withColumns(
+            {"column": F.explode(indexes(len(names))), "items": constant([], "array<string>")}
+        )
+        blocks = blocks.unionByName(blanks, allowMissingColumns=True)
+    name = F.get(constant(names, "array<string>"), "column").alias("name")
+    return blocks.select(*by, _field_position(matrix), name, "block", "items")
+
+
+def _field_position(matrix: Matrix) -> Column:
+    """Where in the file the element ``column`` of ``all_fields`` stands."""
     positions = (*range(len(matrix.id_fields)), *matrix.positions)
-    return transpose_blocks(matrix.rows, all_fields(), len(names), by).select(
-        *by,
-        F.get(constant(positions, "array<bigint>"), "column").alias("pos"),
-        F.get(constant(names, "array<string>"), "column").alias("name"),
-        "block",
-        "items",
-    )
+    return F.get(constant(positions, "array<bigint>"), "column").alias("pos")
 
 
 def joined_blocks(items: str) -> Column:
@@ -104,6 +117,6 @@ def slice_matrix(matrix: Matrix, by: Sequence[str], n_rows: int = 3, n_cols: int
         *by, "row_id", "diagnosis", F.slice(all_fields(), 1, height).alias("fields")
     )
     first = head_per_group(narrow, by, n_cols - 1, ["row_id"], "slot")
-    cells = first.withColumn("pos", F.explode(indexes(height)))
-    item = F.get("fields", "pos").alias("item")
-    return cells.select(*by, "diagnosis", F.col("pos").cast("bigint"), "slot", item)
+    cells = first.withColumn("column", F.explode(indexes(height)))
+    item = F.get("fields", "column").alias("item")
+    return cells.select(*by, "diagnosis", _field_position(matrix), "slot", item)

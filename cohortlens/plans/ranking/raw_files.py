@@ -1,7 +1,12 @@
 """Rankings and reports straight from a matrix CSV file and a catalogue CSV file.
 
 Each job comes in two forms: one takes the two paths, and one takes a study folder and runs the
-first on the raw files that are stored there.
+first on the raw files that are stored there. The first form has three options:
+
+- ``rule``: with ``allow``, codes 4 and 5 are cases; with ``deny``, so is every unknown code.
+- ``quoted``: the matrix file may have quoted fields, as the catalogue always may.
+- ``columns``: the header names of the patient, the diagnosis, the cluster id and the member list,
+  for files that do not have these at the usual positions.
 """
 
 from collections.abc import Sequence
@@ -12,27 +17,47 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions.cells import plain_integer
 from cohortlens.functions.codes import CASE, CONTROL
-from cohortlens.operators.contrasts import REPORT_COLUMNS, raw_moments, t_aggregate, t_scores
+from cohortlens.operators.contrasts import (
+    REPORT_COLUMNS,
+    raw_moments,
+    t_aggregate,
+    t_report,
+    t_scores,
+)
 from cohortlens.operators.joins import local_table
 from cohortlens.operators.matrix import Matrix
 from cohortlens.operators.ordering import head_rows
 from cohortlens.operators.previews import PREVIEW_ROWS, preview_stages
-from cohortlens.operators.ranking import top_k, top_k_many
+from cohortlens.operators.ranking import rank_by_t, top_k, top_k_many
 from cohortlens.operators.reports import set_report, top_sets, top_sets_report
 from cohortlens.operators.requests import cluster_requests, top_k_requests
 from cohortlens.operators.scoring import arm_scores
-from cohortlens.sources.catalog_file import read_catalog
-from cohortlens.sources.matrix_file import read_matrix
+from cohortlens.sources.catalog_file import DEFAULT_COLUMNS, read_catalog
+from cohortlens.sources.matrix_file import MatrixLayout, read_matrix
 from cohortlens.sources.outputs import Output
 from cohortlens.sources.study import Study
 from cohortlens.workspace import checkpoint, concurrently
 
+# The usual header names of the patient, the diagnosis, the cluster id and the member list.
+NAMED_COLUMNS = ("PATIENT_ID", "DIAGNOSIS", "ClusterID", "subunits(Entrez IDs)")
+
 
 def _read_both(
-    spark: SparkSession, matrix_path: str, catalog_path: str
+    spark: SparkSession,
+    matrix_path: str,
+    catalog_path: str,
+    quoted: bool = False,
+    columns: Sequence[str] = (),
 ) -> tuple[Matrix, DataFrame]:
-    reads = partial(read_matrix, spark, matrix_path), partial(read_catalog, spark, catalog_path)
-    return tuple(concurrently(spark, *reads))
+    if len(columns) not in (0, len(NAMED_COLUMNS)):
+        raise ValueError(f"columns must be four names, such as {NAMED_COLUMNS}.")
+    fields = dict(zip(("cluster_id", "members"), columns[2:])) or DEFAULT_COLUMNS
+    matrix, catalog = concurrently(
+        spark,
+        partial(read_matrix, spark, matrix_path, layout=MatrixLayout(quoted, *columns[:2])),
+        partial(read_catalog, spark, catalog_path, fields),
+    )
+    return matrix, catalog
 
 
 def _raw_files(study: Study) -> list[str]:
@@ -40,9 +65,34 @@ def _raw_files(study: Study) -> list[str]:
     return concurrently(study.spark, *unpacking)
 
 
-def rank_files(spark: SparkSession, matrix_path: str, catalog_path: str, k: int = 10) -> DataFrame:
+def rank_files(
+    spark: SparkSession,
+    matrix_path: str,
+    catalog_path: str,
+    k: int = 10,
+    rule: str = "allow",
+    quoted: bool = False,
+    columns: Sequence[str] = (),
+) -> DataFrame:
     """The k clusters most raised in cases over controls, from a matrix and a catalogue file."""
-    return top_sets(*_read_both(spark, matrix_path, catalog_path), k)
+    return top_sets(*_read_both(spark, matrix_path, catalog_path, quoted, columns), k, rule)
+
+
+def rank_named_files(
+    spark: SparkSession,
+    matrix_path: str,
+    catalog_path: str,
+    columns: Sequence[str] = NAMED_COLUMNS,
+    rule: str = "allow",
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Rank all clusters from two quoted CSV files whose columns are found by header name.
+
+    The ranking is stored as a report with t and both arms' means, counts and deviations.
+    """
+    matrix, catalog = _read_both(spark, matrix_path, catalog_path, True, columns)
+    ranking = rank_by_t(t_report(arm_scores(matrix, catalog, rule)))
+    return Output.of_job(spark, output_dir, "rank_named_files").write(ranking)
 
 
 def top_clusters(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
@@ -51,10 +101,16 @@ def top_clusters(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
 
 
 def report_files(
-    spark: SparkSession, matrix_path: str, catalog_path: str, k: int = 25
+    spark: SparkSession,
+    matrix_path: str,
+    catalog_path: str,
+    k: int = 25,
+    rule: str = "allow",
+    quoted: bool = False,
+    columns: Sequence[str] = (),
 ) -> DataFrame:
     """The top k clusters of two files with t and both arms' means, counts and deviations."""
-    return top_sets_report(*_read_both(spark, matrix_path, catalog_path), k)
+    return top_sets_report(*_read_both(spark, matrix_path, catalog_path, quoted, columns), k, rule)
 
 
 def top_clusters_report(spark: SparkSession, data_dir: str, k: int = 25) -> DataFrame:
@@ -122,19 +178,18 @@ def ranking_stage_previews(
 
 
 def answer_cluster_requests(
-    spark: SparkSession, matrix_path: str, catalog_path: str, asked: DataFrame
+    matrix: Matrix, catalog: DataFrame, asked: DataFrame, rule: str = "allow"
 ) -> DataFrame:
     """A ``status`` and seven statistics for each ``request_id`` and ``cluster_id`` in ``asked``.
 
     The status is ``invalid`` for a null id, ``no_such_id`` or ``ok``. A cluster's first entry
     gives its members, and only lines with a number for all of them count.
     """
-    matrix, catalog = _read_both(spark, matrix_path, catalog_path)
     first_entries = catalog.groupBy("cluster_id").agg(
         F.min_by("members", "line_id").alias("members")
     )
     status = F.when(F.col("cluster_id").isNull(), "invalid").when(F.col("found"), "ok")
-    return set_report(matrix, first_entries, asked).select(
+    return set_report(matrix, first_entries, asked, rule=rule).select(
         "request_id",
         "cluster_id",
         status.otherwise("no_such_id").alias("status"),
@@ -144,16 +199,23 @@ def answer_cluster_requests(
 
 
 def report_clusters(
-    spark: SparkSession, matrix_path: str, catalog_path: str, ids: Sequence[str]
+    spark: SparkSession,
+    matrix_path: str,
+    catalog_path: str,
+    ids: Sequence[str],
+    rule: str = "allow",
+    quoted: bool = False,
+    columns: Sequence[str] = (),
 ) -> DataFrame:
     """The seven statistics of chosen clusters over complete samples, from the two files."""
     typed = local_table(spark, enumerate(map(str, ids), 1), "request_id bigint, argument string")
     asked = typed.select("request_id", plain_integer(F.col("argument")).alias("cluster_id"))
-    return answer_cluster_requests(spark, matrix_path, catalog_path, asked)
+    matrix, catalog = _read_both(spark, matrix_path, catalog_path, quoted, columns)
+    return answer_cluster_requests(matrix, catalog, asked, rule)
 
 
 def cluster_reports_for_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report on each cluster that a study's users asked for, or say that it does not exist."""
     study = Study(spark, data_dir)
     asked = cluster_requests(study.table("report_requests"))
-    return answer_cluster_requests(spark, *_raw_files(study), asked).drop("cluster_id")
+    return answer_cluster_requests(*_read_both(spark, *_raw_files(study)), asked).drop("cluster_id")

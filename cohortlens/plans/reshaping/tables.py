@@ -8,7 +8,7 @@ from cohortlens.functions.cells import number, or_zero
 from cohortlens.functions.codes import COHORTS
 from cohortlens.operators.cohorts import label_arms, label_cohorts
 from cohortlens.operators.readings import NOT_AVAILABLE, pivot_readings
-from cohortlens.operators.transpose import block_of, joined_blocks, transpose_blocks
+from cohortlens.operators.transpose import joined_blocks, transpose_blocks, with_blocks
 from cohortlens.operators.wide import unpivot_genes
 from cohortlens.sources.matrix_file import write_matrix
 from cohortlens.sources.outputs import Output
@@ -38,11 +38,12 @@ def transpose_by_cohort(
     """
     output = Output.of_job(spark, output_dir, "transpose_by_cohort")
     matrix = Study(spark, data_dir).matrix.transform(label_cohorts)
-    blocks = transpose_blocks(matrix.rows, F.transform("cells", number), matrix.width, ["cohort"])
+    rows = with_blocks(matrix.rows, matrix.width, ["cohort"])
+    blocks = transpose_blocks(rows, F.transform("cells", number), matrix.width, ["cohort"])
     genes = blocks.select(
         "cohort", matrix.pos(), matrix.gene_id(), "block", F.col("items").alias("cell_values")
     )
-    samples = matrix.rows.groupBy("cohort", block_of(matrix.rows, matrix.width)).agg(
+    samples = rows.groupBy("cohort", "block").agg(
         F.sort_array(F.collect_list("row_id")).alias("row_ids")
     )
     stored, _ = concurrently(
@@ -69,7 +70,10 @@ def transpose_by_cohort(
 def readings_to_matrix(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Pivot the feed of readings into a matrix file that ``rank_files`` can read."""
+    """Pivot the feed of readings into a matrix file that ``rank_files`` can read.
+
+    The file has no quoting, so commas and line breaks in ids are written percent-encoded.
+    """
     study = Study(spark, data_dir)
     genes = tuple(study.gene_columns.values())
     patients = checkpoint(pivot_readings(study.spread_table("gene_readings", "reading_id"), genes))

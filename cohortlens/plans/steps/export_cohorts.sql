@@ -11,13 +11,22 @@ items AS (
     SELECT matrix, pos, name, row_id,
            CASE
                WHEN matrix = 'tagged' AND pos >= 2
-                   THEN concat('(', fields[pos + 1], ';', diagnosis, '),')
-               ELSE concat(fields[pos + 1], ',')
+                   THEN concat('(', fields[pos + 1], ';', diagnosis, ')')
+               ELSE coalesce(fields[pos + 1], '')
            END AS item
     FROM (SELECT *, unnest(['nci', 'mci', 'ad', 'other', 'tagged']) AS matrix FROM names)
     LEFT JOIN samples USING (matrix)
+),
+lines AS (
+    SELECT matrix, row_number() OVER (PARTITION BY matrix ORDER BY pos) - 1 AS pos,
+           list_transform(
+               list_prepend(name, list(item ORDER BY row_id) FILTER (row_id IS NOT NULL)),
+               lambda item: replace(replace(replace(
+                   regexp_replace(item, '%(2C|0D|0A|25)', '%25\1', 'g'),
+                   ',', '%2C'), chr(13), '%0D'), chr(10), '%0A')
+           ) AS items
+    FROM items
+    GROUP BY matrix, items.pos, name
 )
-SELECT matrix, row_number() OVER (PARTITION BY matrix ORDER BY pos) - 1 AS pos,
-       concat(name, ',', string_agg(item, '' ORDER BY row_id) FILTER (row_id IS NOT NULL)) AS line
-FROM items
-GROUP BY matrix, items.pos, name
+SELECT matrix, pos, block, items[block + 1 : block + 256] AS items
+FROM (SELECT *, unnest(range(0, len(items), 256)) AS block FROM lines)

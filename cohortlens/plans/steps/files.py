@@ -1,14 +1,17 @@
 """The readers and writers, one at a time. A writer's job returns what it reads back."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.functions.csv_fields import field_count, split_fields
 from cohortlens.sources import exports, text, wide_table
-from cohortlens.sources.matrix_file import parse_matrix
+from cohortlens.sources.matrix_file import escape_texts, parse_matrix
 from cohortlens.sources.outputs import Output
 from cohortlens.sources.study import Study
 
+# A gene-major line has an item per patient, so it is returned in blocks.
+ITEMS_PER_BLOCK = 256
+
 
 def read_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw matrix file as numbered lines of fields, without white space at the line ends."""
@@ -52,7 +55,7 @@ def write_cohort_matrices(
     matrix = parse_matrix(Study(spark, data_dir).lines("matrix_lines"), strip_last=True)
     with Output.of_job(spark, output_dir, "write_cohort_matrices").new_version() as folder:
         exports.write_cohort_matrices(matrix, folder)
-    return exports.read_export_lines(spark, folder)
+    return exports.read_export_blocks(spark, folder, ITEMS_PER_BLOCK)
 
 
 def write_tagged_matrix(
@@ -62,21 +65,15 @@ def write_tagged_matrix(
     matrix = parse_matrix(Study(spark, data_dir).lines("matrix_lines"), strip_last=True)
     with Output.of_job(spark, output_dir, "write_tagged_matrix").new_version() as folder:
         exports.write_tagged_matrix(matrix, folder)
-    return exports.read_export_lines(spark, folder)
+    return exports.read_export_blocks(spark, folder, ITEMS_PER_BLOCK)
 
 
 def export_cohorts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the five gene-major files of the stored matrix.
 
-    The format has no quoting, so a comma in a text becomes ``;`` and a line break a space.
+    The format has no quoting, so commas and line breaks in ids, cells and gene names are written
+    as ``escape_field`` encodes them.
     """
-
-    def writable(item: Column) -> Column:
-        return F.translate(item, ",\r\n", ";  ")
-
-    matrix = Study(spark, data_dir).matrix
-    ids = {name: writable(F.col(name)) for name in ("patient_id", "diagnosis")}
-    rows = matrix.rows.withColumns({**ids, "cells": F.transform("cells", writable)})
     with Output.of_job(spark, output_dir, "export_cohorts").new_version() as folder:
-        exports.export_cohorts(matrix.with_rows(rows), folder)
-    return exports.read_export_lines(spark, folder)
+        exports.export_cohorts(escape_texts(Study(spark, data_dir).matrix), folder)
+    return exports.read_export_blocks(spark, folder, ITEMS_PER_BLOCK)

@@ -4,8 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlens.functions.codes import CASE_CODES, EXCLUDED_CODES
+from cohortlens.functions.codes import CASE_CODES, COHORTS, EXCLUDED_CODES
 from cohortlens.operators import cohorts, matrix, ordering, stage_counts, transpose
+from cohortlens.operators.joins import local_table
 from cohortlens.sources.study import Study
 
 
@@ -70,7 +71,7 @@ def tag_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 def transpose_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cohort's matrix gene-major, with the id rows, in blocks of consecutive samples."""
     labelled = Study(spark, data_dir).matrix.transform(cohorts.label_cohorts)
-    return transpose.transpose_matrix(labelled, by=["cohort"])
+    return transpose.transpose_matrix(labelled, local_table(spark, zip(COHORTS), "cohort string"))
 
 
 def slice_matrix(

@@ -1,4 +1,4 @@
-SELECT cohort, unnest(range(3)) AS pos, slot,
+SELECT cohort, unnest([0, 1, (SELECT min(pos) FROM gene_columns)]) AS pos, slot,
        unnest([patient_id, diagnosis, cells[(SELECT min(pos) FROM gene_columns) - 1]]) AS item
 FROM (
     SELECT expression_rows.*, coalesce(cohorts.cohort, 'other') AS cohort,

@@ -4,22 +4,35 @@ Spark's CSV reader silently repairs bad quoting, which can shift a member list i
 field. The lines are therefore checked and split here, and broken ones can be set aside.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.functions.csv_fields import is_well_quoted, quoted_fields, unquote
+from cohortlens.functions.csv_fields import (
+    find_columns,
+    header_names,
+    is_well_quoted,
+    quoted_fields,
+    unquote,
+)
 from cohortlens.sources.text import HeadedLines, read_lines
 
 CATALOG_FIELDS = ("cluster_id", "cluster_name", "synonyms", "organism", "members")
+DEFAULT_COLUMNS = {field: position for position, field in enumerate(CATALOG_FIELDS)}
+
+# The column of each wanted field, by header name or by position.
+Columns = Mapping[str, str | int]
 
 
-def parse_catalog(file: HeadedLines) -> DataFrame:
-    """``line_id`` and the ``CATALOG_FIELDS`` of every entry, unquoted and otherwise as written."""
-    line = F.col("line")
-    entries = file.body().where(is_well_quoted(line, len(CATALOG_FIELDS)))
+def parse_catalog(file: HeadedLines, columns: Columns = DEFAULT_COLUMNS) -> DataFrame:
+    """``line_id`` and the wanted ``columns`` of every entry, unquoted and otherwise as written."""
+    line, wanted = F.col("line"), list(columns.values())
+    positions = find_columns(wanted if file.header is None else header_names(file.header), wanted)
+    entries = file.body().where(is_well_quoted(line, max(positions) + 1))
     # The generator keeps filters on single fields from each splitting the line again.
     split = entries.select("line_id", F.explode(F.array(quoted_fields(line))).alias("fields"))
-    fields = (unquote(F.get("fields", i)).alias(name) for i, name in enumerate(CATALOG_FIELDS))
+    fields = (unquote(F.get("fields", at)).alias(name) for name, at in zip(columns, positions))
     return split.select("line_id", *fields)
 
 
@@ -28,6 +41,6 @@ def broken_lines(file: HeadedLines) -> DataFrame:
     return file.body().where(~is_well_quoted(F.col("line"), len(CATALOG_FIELDS)))
 
 
-def read_catalog(spark: SparkSession, path: str) -> DataFrame:
+def read_catalog(spark: SparkSession, path: str, columns: Columns = DEFAULT_COLUMNS) -> DataFrame:
     """Read the entries of a catalogue file, skipping header copies and broken lines."""
-    return parse_catalog(read_lines(spark, path))
+    return parse_catalog(read_lines(spark, path), columns)

@@ -1,157 +1,180 @@
 """Gene-major text files: a line per header field, in which every item is followed by a comma.
 
-An export is a folder with one text output per ``matrix=<name>``. The part files of an output,
-joined in order, are its file. Lines grow with the number of patients, so they are assembled
-only while a check shows that they are short. Longer ones are written in pieces that run on from
-one part file into the next, and such a file lacks only its final line break.
+An export is a folder with one text output per ``matrix=<name>``. Its part files hold whole lines
+and, joined in order, are its file. A part is named by its first line and the number of all lines.
+
+A line grows with the number of patients, so none is ever held in memory. Spark's text format
+cannot write or read a line in pieces; the tasks therefore stream the pieces themselves.
 """
 
-from collections import Counter
-from collections.abc import Mapping, Sequence
+import re
+from collections.abc import Iterator, Mapping, Sequence
+from functools import partial
+from itertools import groupby
+from operator import itemgetter
+from urllib.parse import quote, unquote
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.functions.arrays import bind, constant
+from cohortlens.functions.arrays import constant, resize
 from cohortlens.functions.codes import COHORT_CODES, OTHER, cohort_of
+from cohortlens.functions.csv_fields import split_fields
 from cohortlens.operators.joins import local_table
 from cohortlens.operators.matrix import Matrix, melt
-from cohortlens.operators.ordering import Numbered
+from cohortlens.operators.partitioning import shuffle_partitions
 from cohortlens.operators.transpose import (
     all_fields,
-    joined_blocks,
     rows_per_block,
     swap_axes,
     transpose_blocks,
+    with_blocks,
 )
-from cohortlens.sources.filesystem import escape_glob, glob, touch
-from cohortlens.sources.text import number_lines, with_line_ids
-from cohortlens.workspace import checkpoint
+from cohortlens.sources.filesystem import create_in_task, escape_glob, glob, open_in_task, qualified
 
 TAGGED = "tagged"
-MAX_LINE_BYTES = 64 * 1024 * 1024
-# Present in an export whose lines may span part files.
-SPANNING_MARKER = "_LINES_SPAN_PARTS"
+READ_BYTES = 8 << 20
+
+_PART = re.compile(r"matrix=(?P<matrix>[^/]*)/part-(?P<first>\d+)-of-(?P<n_lines>\d+)\.csv$")
+_PIECES = "matrix string, pos bigint, block bigint, text binary"
+_WHOLE_LINE = 1 << 62
 
 
-def _cohort_lines(matrix: Matrix, mapping: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Every sample's ``line`` for the output of its cohort."""
+def _cohort_line(mapping: Mapping[str, Sequence[str]]) -> Column:
+    """A sample's ``line`` for the output of its cohort."""
     output = cohort_of(F.col("diagnosis"), mapping).alias("matrix")
-    return matrix.rows.select(output, "row_id", F.array_join(all_fields(), ",", "").alias("line"))
+    return F.struct(output, F.array_join(all_fields(), ",", "").alias("line"))
 
 
-def _tagged_lines(matrix: Matrix) -> DataFrame:
-    """Every sample's ``line`` for the tagged output, with its cells as ``(cell;diagnosis)``."""
+def _tagged_line(width: int) -> Column:
+    """A sample's ``line`` for the tagged output, with its cells as ``(cell;diagnosis)``."""
     code = F.coalesce("diagnosis", F.lit(""))
+    closing = F.concat(F.lit(";"), code, F.lit(")"))
     # Putting the tag into the separator tags all cells in one call.
-    cells = F.expr("concat('(', array_join(cells, concat(closing, ',('), ''), closing)")
-    rows = matrix.padded().rows.withColumn("closing", F.concat(F.lit(";"), code, F.lit(")")))
-    line = F.array_join(F.array("patient_id", code, cells), ",", "")
-    return rows.select(F.lit(TAGGED).alias("matrix"), "row_id", line.alias("line"))
+    between = F.concat(closing, F.lit(",("))
+    cells = F.call_function("array_join", resize(F.col("cells"), width), between, F.lit(""))
+    line = F.array_join(F.array("patient_id", code, F.concat(F.lit("("), cells, closing)), ",", "")
+    return F.struct(F.lit(TAGGED).alias("matrix"), line.alias("line"))
 
 
 def write_cohort_matrices(
     matrix: Matrix, path: str, mapping: Mapping[str, Sequence[str]] = COHORT_CODES
 ) -> None:
     """Write one gene-major output per cohort. An empty cohort still gets the header's fields."""
-    _write_transposed(_cohort_lines(matrix, mapping), matrix.header, [*mapping, OTHER], path)
+    _write_transposed(matrix, [_cohort_line(mapping)], [*mapping, OTHER], path)
 
 
 def write_tagged_matrix(matrix: Matrix, path: str) -> None:
     """Write all samples as one gene-major output, each cell tagged with its diagnosis."""
-    _write_transposed(_tagged_lines(matrix), matrix.header, [TAGGED], path)
+    _write_transposed(matrix, [_tagged_line(matrix.width)], [TAGGED], path)
 
 
 def export_cohorts(
     matrix: Matrix, path: str, mapping: Mapping[str, Sequence[str]] = COHORT_CODES
 ) -> None:
-    """Write the cohort outputs and the tagged output in one go."""
-    samples = _cohort_lines(matrix, mapping).union(_tagged_lines(matrix))
-    _write_transposed(samples, matrix.header, [*mapping, OTHER, TAGGED], path)
+    """Write the cohort outputs and the tagged output from one scan."""
+    lines = [_cohort_line(mapping), _tagged_line(matrix.width)]
+    _write_transposed(matrix, lines, [*mapping, OTHER, TAGGED], path)
 
 
 def _write_transposed(
-    samples: DataFrame, names: Sequence[str], outputs: Sequence[str], path: str
+    matrix: Matrix, lines: Sequence[Column], outputs: Sequence[str], path: str
 ) -> None:
-    spark, line = samples.sparkSession, ["matrix", "column"]
+    """Write the ``lines`` of every sample to a folder, refusing one that exists."""
+    spark, names = matrix.rows.sparkSession, matrix.header
+    if glob(spark, escape_glob(path)):
+        raise FileExistsError(f"The export folder {path} exists already.")
+    samples = with_blocks(matrix.rows, len(names)).select(
+        "row_id", "block", F.inline(F.array(*lines))
+    )
+    blocks = transpose_blocks(samples, F.col("line"), len(names), ["matrix"], sep=",")
+    texts = blocks.select("matrix", "column", "block", F.array_join("items", ",", "").alias("text"))
     # A line's first piece is its header field, whose null block sorts before all others.
-    heads = local_table(spark, [[name] for name in dict.fromkeys(outputs)], "matrix string").select(
+    heads = local_table(spark, zip(dict.fromkeys(outputs)), "matrix string").select(
         "matrix", F.posexplode(constant(names, "array<string>")).alias("column", "text")
     )
-    blocks = transpose_blocks(samples, F.col("line"), len(names), ["matrix"], sep=",")
-    texts = blocks.select(*line, "block", F.array_join("items", ",", "").alias("text"))
-    pieces = checkpoint(texts.unionByName(heads, allowMissingColumns=True))
-
-    lengths = pieces.groupBy(*line).agg(F.sum(F.octet_length("text") + 1).alias("bytes"))
-    if lengths.where(F.col("bytes") > MAX_LINE_BYTES).isEmpty():
-        text = F.concat(F.array_join(joined_blocks("text"), ","), F.lit(",")).alias("text")
-        lines = pieces.groupBy(*line).agg(text).orderBy(*line)
-        lines.select("matrix", "text").write.partitionBy("matrix").text(path)
-    else:
-        # The writer ends every piece with the comma, so a line break opens the following line.
-        opens_line = F.col("block").isNull() & (F.col("column") > 0)
-        text = F.concat(F.when(opens_line, "\n").otherwise(""), "text").alias("text")
-        ordered = pieces.orderBy(*line, "block").select("matrix", text)
-        ordered.write.partitionBy("matrix").text(path, lineSep=",")
-        touch(spark, f"{path}/{SPANNING_MARKER}")
-
-
-def _numbered_records(spark: SparkSession, path: str, separator: str) -> Numbered:
-    records = spark.read.text(path, lineSep=separator)
-    if "matrix" not in records.columns:
-        # The export of a file without even a header has no outputs to take the column from.
-        records = records.withColumn("matrix", F.lit(None).cast("string"))
-    return number_lines(with_line_ids(records), by=["matrix"])
+    n_tasks = shuffle_partitions(texts)
+    per_part = len(names) // n_tasks + 1
+    write = partial(_write_parts, qualified(spark, path), per_part, len(names))
+    (
+        texts.unionByName(heads, allowMissingColumns=True)
+        .repartitionById(n_tasks, F.floor(F.col("column") / per_part).cast("int"))
+        .sortWithinPartitions("matrix", "column", "block")
+        .select("matrix", "column", F.col("text").cast("binary"))
+        .mapInArrow(write, "part string")
+        .write.format("noop")
+        .save(mode="append")
+    )
 
 
-def _lines_span_parts(spark: SparkSession, path: str) -> bool:
-    return bool(glob(spark, f"{escape_glob(path)}/{SPANNING_MARKER}"))
+def _write_parts(
+    folder: str, per_part: int, n_lines: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Stream a task's sorted pieces into part files of ``per_part`` lines."""
+    pieces = (piece for batch in batches for piece in zip(*map(np.asarray, batch.columns)))
+    for (output, part), own in groupby(pieces, lambda piece: (piece[0], piece[1] // per_part)):
+        uri = f"{folder}/matrix={quote(output)}/part-{part * per_part:06d}-of-{n_lines}.csv"
+        with create_in_task(uri) as file:
+            for _, line in groupby(own, itemgetter(1)):
+                file.writelines(text + b"," for *_, text in line)
+                file.write(b"\n")
+        yield pa.record_batch({"part": [uri]})
+
+
+def _cut_part(uri: str, items_per_block: int | None) -> Iterator[pa.RecordBatch]:
+    """The lines of a part file in ``_PIECES``, of which each has lost its closing comma."""
+    part = _PART.search(uri)
+    size = items_per_block or rows_per_block(int(part["n_lines"]))
+    output, pos, n_items, begun = unquote(part["matrix"]), int(part["first"]), 0, []
+    with open_in_task(uri) as file:
+        while chunk := file.read(READ_BYTES):
+            pieces = []
+            for opens_line, text in enumerate(chunk.split(b"\n")):
+                if opens_line:
+                    if n_items % size:
+                        pieces.append((output, pos, n_items - n_items % size, b"".join(begun)[:-1]))
+                    pos, n_items, begun = pos + 1, 0, []
+                commas, start = np.flatnonzero(np.frombuffer(text, np.uint8) == ord(",")), 0
+                for last in range(size - 1 - n_items % size, len(commas), size):
+                    whole = b"".join([*begun, text[start : commas[last]]])
+                    pieces.append((output, pos, n_items + last + 1 - size, whole))
+                    start, begun = commas[last] + 1, []
+                begun.append(text[start:])
+                n_items += len(commas)
+            if pieces:
+                yield pa.record_batch(list(zip(*pieces)), ["matrix", "pos", "block", "text"])
+
+
+def _read_pieces(spark: SparkSession, path: str, items_per_block: int | None) -> DataFrame:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for uri in (uri for batch in batches for uri in batch["uri"].to_pylist()):
+            yield from _cut_part(uri, items_per_block)
+
+    folder, parts = qualified(spark, path), glob(spark, f"{escape_glob(path)}/matrix=*/part-*")
+    uris = [f"{folder}/{quote(_PART.search(part)[0], safe='/=')}" for part in parts]
+    by_first_line = sorted(uris, key=lambda uri: uri.rpartition("/")[2])
+    pieces = local_table(spark, zip(by_first_line), "uri string").mapInArrow(cut, _PIECES)
+    return pieces.withColumn("text", F.col("text").cast("string"))
 
 
 def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
     """``matrix``, ``pos`` and the ``line`` as written, for lines that fit in a row."""
-    if _lines_span_parts(spark, path):
-        line = F.concat(F.array_join(F.flatten(joined_blocks("items")), ","), F.lit(","))
-        return read_export_blocks(spark, path).groupBy("matrix", "pos").agg(line.alias("line"))
-    lines = _numbered_records(spark, path, "\n").rows
-    return lines.select("matrix", (F.col("line_id") - 1).alias("pos"), "line")
+    line = F.concat("text", F.lit(",")).alias("line")
+    return _read_pieces(spark, path, _WHOLE_LINE).select("matrix", "pos", line)
 
 
-def read_export_blocks(spark: SparkSession, path: str) -> DataFrame:
+def read_export_blocks(
+    spark: SparkSession, path: str, items_per_block: int | None = None
+) -> DataFrame:
     """An export of any width as ``matrix``, ``pos``, ``block`` and a bounded list of ``items``.
 
-    ``block`` is the place of the list's first item in its line; the header's field is at 0.
+    ``block`` is the place of the list's first item in its line; the header's field is at 0. By
+    default the lists are so short that one block of all lines fits in a row.
     """
-    if _lines_span_parts(spark, path):
-        return _blocks_of_items(*_numbered_records(spark, path, ","))
-    return _blocks_of_lines(*_numbered_records(spark, path, "\n"))
-
-
-def _blocks_of_lines(lines: DataFrame, counts: Counter) -> DataFrame:
-    size = rows_per_block(max(counts.values(), default=0))
-
-    def cut(items: Column) -> Column:
-        def block(start: Column) -> Column:
-            return F.struct(start.cast("bigint"), F.slice(items, start + 1, size))
-
-        return F.transform(F.sequence(F.lit(0), F.size(items) - 1, F.lit(size)), block)
-
-    without_closing_comma = F.substring("line", 1, F.length("line") - 1)
-    blocks = F.inline(bind(F.split(without_closing_comma, ","), cut)).alias("block", "items")
-    return lines.select("matrix", (F.col("line_id") - 1).alias("pos"), blocks)
-
-
-def _blocks_of_items(items: DataFrame, counts: Counter) -> DataFrame:
-    """Place items that were read one by one, so that no line had to fit in memory."""
-    n_lines = items.where(F.col("line").startswith("\n")).count() // len(counts) + 1
-    lengths = {output: count // n_lines for (output,), count in counts.items()}
-    serial, length = F.col("line_id") - 1, constant(lengths, "map<string, bigint>")[F.col("matrix")]
-    return items.select(
-        "matrix",
-        F.floor(serial / length).alias("pos"),
-        (serial % length).alias("block"),
-        F.array(F.replace("line", F.lit("\n"))).alias("items"),
-    )
+    items = split_fields(F.col("text")).alias("items")
+    return _read_pieces(spark, path, items_per_block).select("matrix", "pos", "block", items)
 
 
 def restore_lines(blocks: DataFrame) -> DataFrame:

@@ -1,7 +1,12 @@
 """The few file system calls that Spark's readers and writers do not offer. None of them deletes."""
 
 import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
@@ -12,9 +17,9 @@ def _locate(spark: SparkSession, path: str):
 
 
 def qualified(spark: SparkSession, path: str) -> str:
-    """``path`` with the scheme and authority that Spark would assume for it."""
+    """``path`` as a URI, with the scheme and authority that Spark would assume for it."""
     file_system, hadoop_path = _locate(spark, path)
-    return str(file_system.makeQualified(hadoop_path).toUri())
+    return file_system.makeQualified(hadoop_path).toUri().toASCIIString()
 
 
 def escape_glob(path: str) -> str:
@@ -32,3 +37,27 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, failing if it exists."""
     file_system, hadoop_path = _locate(spark, path)
     file_system.create(hadoop_path, False).close()
+
+
+def _locate_in_task(uri: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system for a ``qualified`` path, and the path in it."""
+    return fs.FileSystem.from_uri(re.sub("^s3a://", "s3://", uri))
+
+
+@contextmanager
+def create_in_task(uri: str) -> Iterator[pa.NativeFile]:
+    """A file that appears whole or not at all. Every attempt of a task must write the same."""
+    file_system, path = _locate_in_task(uri)
+    folder = path.rpartition("/")[0]
+    file_system.create_dir(folder)
+    draft = f"{folder}/_draft-{uuid.uuid4().hex}"
+    with file_system.open_output_stream(draft, compression=None, buffer_size=1 << 20) as file:
+        yield file
+    file_system.move(draft, path)
+
+
+def open_in_task(uri: str) -> pa.NativeFile:
+    """A file for reading, which is memory-mapped if its folder is mounted."""
+    file_system, path = _locate_in_task(uri)
+    mounted = isinstance(file_system, fs.LocalFileSystem)
+    return pa.memory_map(path) if mounted else file_system.open_input_file(path)

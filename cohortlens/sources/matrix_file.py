@@ -1,19 +1,39 @@
-"""The matrix file: a CSV without quoting, with a patient, a diagnosis and then a cell per gene.
+"""The matrix file: by default a CSV without quoting, with a patient, a diagnosis and the cells.
 
 Spark's CSV reader stops at 20,480 columns and slows down long before, so lines are read as text
 and split into one array.
 """
 
+from dataclasses import replace
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.functions.cells import WHITE_SPACE
-from cohortlens.functions.csv_fields import quote_if_needed, split_fields
+from cohortlens.functions.csv_fields import (
+    escape_field,
+    escape_name,
+    find_columns,
+    header_names,
+    is_well_quoted,
+    quoted_fields,
+    split_fields,
+    unquote,
+)
 from cohortlens.operators.joins import local_table
 from cohortlens.operators.matrix import FIRST_GENE_POS, ID_FIELDS, Matrix
 from cohortlens.sources.text import HeadedLines, read_lines, write_lines
 
 
+class MatrixLayout(NamedTuple):
+    """Whether fields may be quoted, and the two id columns, each by header name or by position."""
+
+    quoted: bool = False
+    patient: str | int = 0
+    diagnosis: str | int = 1
+
+
 def has_id_fields(line: Column) -> Column:
     """Whether a line has at least the patient and the diagnosis."""
     return line.contains(",")
@@ -38,7 +58,7 @@ def parse_matrix(file: HeadedLines, strip_last: bool = False) -> Matrix:
     Header copies and lines with fewer than two fields are skipped. With ``strip_last``, the last
     field of the header and of each line loses the white space around it.
     """
-    names = [] if file.header is None else file.header.split(",")
+    names = header_names(file.header, quoted=False)
     if strip_last and names:
         names[-1] = names[-1].strip(WHITE_SPACE)
     line = F.col("line")
@@ -52,17 +72,50 @@ def parse_matrix(file: HeadedLines, strip_last: bool = False) -> Matrix:
     return Matrix.from_fields(rows, names[FIRST_GENE_POS:], id_fields=names[:FIRST_GENE_POS])
 
 
-def read_matrix(spark: SparkSession, path: str, strip_last: bool = False) -> Matrix:
-    """Read a matrix file, taking the gene names from its header."""
-    return parse_matrix(read_lines(spark, path), strip_last)
+def _parse_by_layout(file: HeadedLines, layout: MatrixLayout) -> Matrix:
+    """The lines that have both id fields and no bad quoting; all other columns are genes."""
+    names, line = header_names(file.header, layout.quoted), F.col("line")
+    ids = find_columns(names, [layout.patient, layout.diagnosis])
+    lines, fields = file.body(), split_fields(line)
+    if layout.quoted:
+        lines, fields = lines.where(is_well_quoted(line)), F.transform(quoted_fields(line), unquote)
+    # The generator keeps filters on single fields from each splitting the line again.
+    split = lines.select("line_id", F.explode(F.array(fields)).alias("fields"))
+    rows = split.where(F.size("fields") > max(ids)).select(
+        F.col("line_id").alias("row_id"),
+        F.get("fields", ids[0]).alias("patient_id"),
+        F.get("fields", ids[1]).alias("diagnosis"),
+        F.filter("fields", lambda _, at: ~at.isin(ids)).alias("cells"),
+    )
+    return Matrix.from_fields(rows, [name for at, name in enumerate(names) if at not in ids])
+
+
+def read_matrix(
+    spark: SparkSession, path: str, strip_last: bool = False, layout: MatrixLayout = MatrixLayout()
+) -> Matrix:
+    """Read a matrix file, taking the gene names from its header.
+
+    ``strip_last`` applies to the default ``layout``, whose id fields are read without splitting.
+    """
+    file = read_lines(spark, path)
+    if layout == MatrixLayout() or file.header is None:
+        return parse_matrix(file, strip_last)
+    return _parse_by_layout(file, layout)
+
+
+def escape_texts(matrix: Matrix) -> Matrix:
+    """The matrix with its ids, cells and gene names made fit for a file without quoting."""
+    ids = {name: escape_field(F.col(name)) for name in ("patient_id", "diagnosis")}
+    rows = matrix.rows.withColumns({**ids, "cells": F.transform("cells", escape_field)})
+    return replace(matrix, rows=rows, genes=tuple(map(escape_name, matrix.genes)))
 
 
 def write_matrix(rows: DataFrame, genes: tuple[str, ...], path: str) -> None:
     """Write the header and a line of ``patient_id``, ``diagnosis`` and ``cell_text`` per row."""
-    header = [(*ID_FIELDS, ",".join(genes), False)]
+    header = [(*ID_FIELDS, ",".join(map(escape_name, genes)), False)]
     schema = "patient_id string, diagnosis string, cell_text string, is_data boolean"
     data = rows.select("patient_id", "diagnosis", "cell_text", F.lit(True).alias("is_data"))
-    ids = (quote_if_needed(F.col(name)) for name in ("patient_id", "diagnosis"))
+    ids = (escape_field(F.col(name)) for name in ("patient_id", "diagnosis"))
     line = F.concat_ws(",", *ids, *(["cell_text"] if genes else []))
     lines = local_table(rows.sparkSession, header, schema).unionByName(data)
     write_lines(

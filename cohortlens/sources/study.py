@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.functions.codes import STAGE_CODES
 from cohortlens.operators.cohorts import label_cohorts, select_arms, select_cohort
-from cohortlens.operators.matrix import MAX_WIDTH, Matrix
+from cohortlens.operators.matrix import MAX_WIDTH, Matrix, check_width
 from cohortlens.operators.partitioning import fill_cores
 from cohortlens.operators.scoring import ARM_SUBJECT, SUBJECT, ClusterIndex, score_sets
 from cohortlens.sources.filesystem import escape_glob
@@ -81,8 +81,9 @@ class Study:
     @cached_property
     def gene_columns(self) -> dict[int, str]:
         """The gene at each field position of ``expression_rows``, by ascending position."""
-        # One row beyond the bound is enough for ``Matrix`` to reject the header.
-        return dict(sorted(self.table("gene_columns").limit(MAX_WIDTH + 1).collect()))
+        columns = self.table("gene_columns").take(MAX_WIDTH + 1)
+        check_width(len(columns))
+        return dict(sorted(columns))
 
     def matrix_of(self, rows: DataFrame) -> Matrix:
         """Rows laid out like ``expression_rows``, stored or streamed, as a matrix."""

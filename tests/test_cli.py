@@ -27,6 +27,12 @@ def test_a_list_parameter_takes_several_values(example, capsys):
     assert "no_such_id" in printed
 
 
+def test_the_file_options_are_flags(example, capsys):
+    columns = ["PATIENT_ID", "DIAGNOSIS", "name", "subunits(Entrez IDs)"]
+    cli.main(["rank_files", *example, "--quoted", "--rule", "deny", "--columns", *columns])
+    assert "up|" in capsys.readouterr().out
+
+
 def test_the_help_lists_every_job():
     assert all(
         name in cli.build_parser().format_help() for name in ("rank_files", "stream_route_cohorts")

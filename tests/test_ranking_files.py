@@ -1,5 +1,6 @@
 """The ranking and the cluster reports from text files, against numbers worked out by hand."""
 
+import csv
 import gzip
 
 import pytest
@@ -13,9 +14,11 @@ from cohortlens.operators.ranking import sort_by_t
 from cohortlens.operators.reports import set_report
 from cohortlens.operators.scoring import ARM_SUBJECT, ClusterIndex, arm_scores, score_sets
 from cohortlens.plans.ranking.raw_files import (
+    NAMED_COLUMNS,
     answer_top_k_requests,
     preview_files,
     rank_files,
+    rank_named_files,
     report_clusters,
     report_files,
 )
@@ -23,7 +26,7 @@ from cohortlens.sources.catalog_file import read_catalog
 from cohortlens.sources.matrix_file import read_matrix
 from cohortlens.sources.outputs import Output
 from tests import worked_example
-from tests.support import tuples
+from tests.support import stored, tuples
 from tests.worked_example import CATALOG, MATRIX, REPORT
 
 HEADER, *DATA_LINES = MATRIX.splitlines(keepends=True)
@@ -170,3 +173,38 @@ def test_previews_also_store_the_moments_and_the_top_clusters(spark, example, tm
     moments = tuples((output / "moments_preview").read())
     assert [row[0] for row in moments] == ["1", "10", "2", "3", "4"]
     assert tuples((output / "top_clusters").read(), "rank", "cluster_id") == [(1, "1"), (2, "8")]
+
+
+def rewritten(text, quote="", step=1):
+    """A CSV text with its fields in ``quote`` and, for a ``step`` of -1, in reverse order."""
+    rows = csv.reader(text.splitlines())
+    return "".join(",".join(quote + field + quote for field in row[::step]) + "\n" for row in rows)
+
+
+@pytest.mark.parametrize(
+    ("quote", "step", "columns"), [('"', 1, ()), ("", -1, NAMED_COLUMNS), ('"', -1, NAMED_COLUMNS)]
+)
+def test_quotes_and_named_columns_give_the_same_report(spark, tmp_path, quote, step, columns):
+    paths = worked_example.write(tmp_path, *(rewritten(t, quote, step) for t in (MATRIX, CATALOG)))
+    rows = report_files(spark, *paths, quoted=bool(quote), columns=columns).collect()
+    assert [tuple(row)[1:] for row in rows] == list(EXPECTED.values())
+
+
+def test_named_files_keep_quoted_commas_and_store_the_report(spark, tmp_path):
+    matrix = MATRIX.replace("P04", '"Doe, ""J"""').replace(",101,", ',"1,01",')
+    paths = worked_example.write(tmp_path, matrix, CATALOG.replace("101;102", '"1,01;102"'))
+    rank_named_files(spark, *paths, output_dir=str(tmp_path / "out"))
+    assert tuples(stored(spark, tmp_path / "out"))[0][1:] == EXPECTED["1"]
+
+
+def test_a_column_that_the_header_lacks_is_named_in_the_error(spark, example):
+    with pytest.raises(ValueError, match="no column 'genes'"):
+        rank_named_files(spark, *example, columns=[*NAMED_COLUMNS[:3], "genes"])
+
+
+def test_unknown_codes_are_cases_only_under_the_deny_rule(spark, tmp_path):
+    recoded = MATRIX.replace("P06,5", "P06,7").replace("P07,5", "P07,")
+    paths = worked_example.write(tmp_path, recoded)
+    assert report_files(spark, *paths).first().n_case == 2
+    assert tuple(report_files(spark, *paths, rule="deny").first())[1:] == EXPECTED["1"]
+    assert report_clusters(spark, *paths, ["1"], rule="deny").first().n_case == 4

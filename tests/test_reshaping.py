@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from cohortlens.functions.csv_fields import unescape_field
 from cohortlens.operators.transpose import joined_blocks, transpose_matrix
 from cohortlens.plans.ranking.stored import cluster_ranking
 from cohortlens.plans.reshaping.exports import export_file, restore_export
@@ -14,12 +15,15 @@ from cohortlens.plans.reshaping.tables import (
     split_by_cohort,
     transpose_by_cohort,
 )
+from cohortlens.plans.steps import samples as sample_steps
+from cohortlens.plans.steps.files import export_cohorts
 from cohortlens.sources.exports import write_cohort_matrices
 from cohortlens.sources.matrix_file import read_matrix
 from cohortlens.sources.outputs import Output
 from cohortlens.sources.study import Study
 from tests import worked_example
-from tests.support import file_text, setting, stored, tuples
+from tests.awkward_study import START
+from tests.support import file_text, setting, stored, tuples, write_study
 from tests.worked_example import MATRIX
 
 AD_EXPORT = """\
@@ -54,17 +58,64 @@ def test_a_rerun_replaces_the_export_and_an_empty_cohort_keeps_its_names(spark,
     assert exported(spark, tmp_path / "out", "mci") == "PATIENT_ID,\nDIAGNOSIS,\n7,\n"
 
 
-def test_lines_too_long_for_memory_are_written_and_restored_in_pieces(
-    spark, example, tmp_path, monkeypatch
+@pytest.mark.parametrize("cells_per_block", [1, 14, 10_000])
+def test_every_part_holds_whole_lines_at_any_block_size(
+    spark, example, tmp_path, monkeypatch, cells_per_block
 ):
-    monkeypatch.setattr("cohortlens.sources.exports.MAX_LINE_BYTES", 10)
-    monkeypatch.setattr("cohortlens.operators.transpose.MAX_CELLS_PER_BLOCK", 14)
-    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
-        export_file(spark, example[0], str(tmp_path))
-    assert exported(spark, tmp_path, "ad") == AD_EXPORT.rstrip("\n")
-    with setting(spark, "spark.sql.files.maxPartitionBytes", "30"):
-        restored = tuples(restore_export(spark, str(tmp_path)), "line")
-    assert restored == list(zip(MATRIX.splitlines()[1:]))
+    monkeypatch.setattr("cohortlens.operators.transpose.MAX_CELLS_PER_BLOCK", cells_per_block)
+    monkeypatch.setattr("cohortlens.sources.exports.READ_BYTES", 5)
+    folder = tmp_path / "by gène 100%"
+    returned = tuples(export_file(spark, example[0], str(folder)), "matrix", "line")
+    parts = [part.read_text() for part in folder.glob("*/matrix=ad/part-*")]
+    assert len(parts) > 1 and all(part.endswith(",\n") for part in parts)
+    assert exported(spark, folder, "ad") == AD_EXPORT
+    plainly_read = spark.read.text(Output(spark, str(folder)).current())
+    assert tuples(plainly_read, "matrix", "value") == returned
+    assert tuples(restore_export(spark, str(folder)), "line") == list(zip(MATRIX.splitlines()[1:]))
+
+
+def test_commas_and_line_breaks_survive_an_export(spark, tmp_path):
+    texts = ["a,b", "a;b", "a%2Cb", "50%\r\n%25"]
+    rows = [(at, text, "4", 1, None, [text]) for at, text in enumerate(texts)]
+    data_dir = write_study(tmp_path, expression_rows=rows, gene_columns=[(2, "g,1%2C")])
+    blocks = export_cohorts(spark, data_dir).where("matrix = 'ad'")
+    assert tuples(blocks.select("pos", F.transform("items", unescape_field))) == [
+        (0, ["PATIENT_ID", *texts]),
+        (1, ["DIAGNOSIS", *"4444"]),
+        (2, ["g,1%2C", *texts]),
+    ]
+
+
+def test_a_patient_with_a_comma_stays_in_the_pivoted_matrix(spark, tmp_path):
+    reading = (1, "Doe, J", "4", "g,1", "2.5", START, START)
+    data_dir = write_study(tmp_path / "study", gene_readings=[reading], gene_columns=[(2, "g,1")])
+    readings_to_matrix(spark, data_dir, str(tmp_path / "out"))
+    matrix = read_matrix(spark, str(tmp_path / "out"))
+    rows = matrix.rows.select(unescape_field(F.col("patient_id")), "diagnosis", "cells")
+    assert (matrix.genes, tuples(rows)) == (("g%2C1",), [("Doe, J", "4", ["2.5"])])
+
+
+def test_a_header_beyond_the_limit_is_refused_and_not_cut(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr("cohortlens.operators.matrix.MAX_WIDTH", 3)
+    with pytest.raises(ValueError, match="at most 3 gene columns"):
+        readings_to_matrix(spark, awkward_dir)
+
+
+def test_far_apart_ids_fill_their_blocks_and_gaps_in_the_header_show(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("cohortlens.operators.transpose.MAX_CELLS_PER_BLOCK", 12)
+    rows = [(at * 10**6, f"P{at}", "14"[at % 2], 1, None, ["x", "y", str(at)]) for at in range(10)]
+    data_dir = write_study(tmp_path, expression_rows=rows, gene_columns=[(4, "g")])
+    blocks = sample_steps.transpose_matrix(spark, data_dir)
+    assert tuples(blocks.where("name = 'g'"), "cohort", "pos", "block", "items") == [
+        ("ad", 4, 0, list("1357")),
+        ("ad", 4, 1, ["9"]),
+        ("mci", 4, None, []),
+        ("nci", 4, 0, list("0246")),
+        ("nci", 4, 1, ["8"]),
+        ("other", 4, None, []),
+    ]
+    corner = sample_steps.slice_matrix(spark, data_dir).where("cohort = 'ad' AND slot = 2")
+    assert tuples(corner, "pos", "item") == [(0, "P3"), (1, "4"), (4, "3")]
 
 
 def test_the_codes_of_a_cohort_can_be_chosen(spark, example, tmp_path):
