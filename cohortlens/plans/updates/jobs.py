@@ -1,5 +1,7 @@
 """Jobs that merge new input into stored state. Running one again with the same folder is safe."""
 
+import hashlib
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,7 +15,7 @@ from cohortlens.operators.members import member_list, pooled_members
 from cohortlens.operators.readings import current_diagnoses, with_values
 from cohortlens.operators.scoring import ARM_SUBJECT, score_sets
 from cohortlens.sources.catalog_file import broken_lines, parse_catalog
-from cohortlens.sources.keyed_table import KeyedTable
+from cohortlens.sources.keyed_table import upsert
 from cohortlens.sources.outputs import Output
 from cohortlens.sources.score_ledger import ScoreLedger
 from cohortlens.sources.study import Study
@@ -21,21 +23,22 @@ from cohortlens.workspace import checkpoint, concurrently
 
 
 class Month(NamedTuple):
-    """A UTC month that has rows, with a filter for them that a scan can use."""
+    """A UTC month that has rows, a digest of their ids, and a filter that a scan can use."""
 
     name: str
-    n_rows: int
+    digest: int
     condition: Column
 
 
-def months_of(frame: DataFrame, timestamp: str) -> list[Month]:
+def months_of(frame: DataFrame, timestamp: str, row_id: str) -> list[Month]:
     """The months of a timestamp column, oldest first."""
     instant = F.col(timestamp)
     spans = frame.where(instant.isNotNull()).groupBy(utc_month(instant))
-    found = spans.agg(F.min(F.unix_micros(instant)), F.max(F.unix_micros(instant)), F.count("*"))
+    micros = F.unix_micros(instant)
+    found = spans.agg(F.min(micros), F.max(micros), F.bit_xor(F.xxhash64(row_id)))
     return [
-        Month(name, n_rows, instant.between(*(F.timestamp_micros(F.lit(end)) for end in ends)))
-        for name, *ends, n_rows in sorted(found.collect(), key=lambda span: span[1])
+        Month(name, digest, instant.between(*(F.timestamp_micros(F.lit(end)) for end in ends)))
+        for name, *ends, digest in sorted(found.collect(), key=lambda span: span[1])
     ]
 
 
@@ -104,18 +107,16 @@ def upsert_latest_readings(
     usable = feed.where(fault.isNull()).select(
         *key, "reading_id", "diagnosis", "value", "measured_at", "received_at"
     )
-    table = KeyedTable(
-        output / "latest", usable.drop("received_at").schema, key, ["measured_at", "reading_id"]
-    )
+    table = output / "latest"
 
     def merge_feed() -> None:
-        for month in months_of(study.table("gene_readings"), "received_at"):
-            table.upsert(usable.where(month.condition))
-        table.compact()
+        for month in months_of(study.table("gene_readings"), "received_at", "reading_id"):
+            increment = usable.where(month.condition).drop("received_at")
+            upsert(table, increment, key, recency=["measured_at", "reading_id"])
 
     unusable = feed.withColumn("reason", fault).dropna(subset="reason").drop("value")
     concurrently(spark, merge_feed, lambda: (output / "quarantine").write(unusable))
-    return table.read()
+    return table.read(usable.drop("received_at").schema)
 
 
 def apply_diagnoses(rows: DataFrame, updates: DataFrame) -> DataFrame:
@@ -165,26 +166,29 @@ def incremental_cluster_report(
     """Load the samples month by month into ``ledger``, with a cluster report after each month.
 
     Only a month's own rows are scored. Months that are complete in ``output_dir`` are skipped, so
-    a rerun resumes where the last one stopped; if such a month has since gained or lost rows, the
-    job fails rather than report stale numbers. Rows without a time go to ``quarantine``.
+    a rerun resumes where the last one stopped. If such a month has since gained or lost rows, the
+    reports are restated from that month on. Rows without a time go to ``quarantine``.
     """
     study = Study(spark, data_dir)
     output = Output.of_job(spark, output_dir, "incremental_cluster_report")
     rows = study.table("expression_rows")
     months, index, _ = concurrently(
         spark,
-        lambda: months_of(rows, "measured_at"),
+        lambda: months_of(rows, "measured_at", "row_id"),
         lambda: study.index,
         lambda: (output / "quarantine").write(rows.where(F.col("measured_at").isNull())),
     )
-    ledger = ScoreLedger(output / "ledger", index)
-    increments = {f"{month.name}_{month.n_rows}-rows": month.condition for month in months}
-    loaded = ledger.labels()
-    if loaded != list(increments)[: len(loaded)]:
-        raise ValueError(
-            f"The rows of the loaded months {loaded} have changed; use a new output_dir."
-        )
-    for label, condition in increments.items():
-        ledger.add(label, study.matrix_of(study.rows.where(condition)))
-    load_month = F.substring_index("label", "_", 1).alias("load_month")
-    return ledger.reports().select(load_month, "cluster_id", "n_case", "n_control", "t_score")
+    ledger = ScoreLedger(output / "ledger", study.matrix, index)
+
+    def report(month: str | None, label: str | None) -> DataFrame:
+        load_month = F.lit(month).cast("string").alias("load_month")
+        stored = ledger.report(label)
+        return stored.select(load_month, "cluster_id", "n_case", "n_control", "t_score")
+
+    reports, label, rows_so_far = [report(None, None)], None, hashlib.sha256()
+    for month in months:
+        rows_so_far.update(f"{month.name} {month.digest} ".encode())
+        before, label = label, f"{month.name}_{rows_so_far.hexdigest()[:16]}"
+        ledger.add(label, study.matrix.rows.where(month.condition), after=before)
+        reports.append(report(month.name, label))
+    return reduce(DataFrame.union, reports)

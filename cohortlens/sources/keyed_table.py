@@ -1,52 +1,33 @@
-"""A stored table with one row per key, into which increments are upserted."""
+"""Upserts into a stored table with one row per key."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
 
+from cohortlens.operators.joins import Lookup
 from cohortlens.operators.ordering import latest_per_key
 from cohortlens.sources.outputs import Output
+from cohortlens.workspace import checkpoint
 
-# Increments are merged on reading until this many have piled up, so that a small increment does
-# not rewrite a large table every time.
-MAX_PENDING_INCREMENTS = 8
-_MERGED, _INCREMENT = "merged", "increment"
 
+def upsert(
+    table: Output, increment: DataFrame, key: Sequence[str], recency: Sequence[str] = ()
+) -> None:
+    """Store the whole table anew, with the ``increment`` merged in by its non-null ``key``.
 
-class KeyedTable:
-    """Keeps, for every key, the row with the greatest ``recency`` columns.
-
-    A maximum does not depend on order or repetition. Late rows therefore never replace newer
-    ones, and upserting an increment again after a stop changes nothing.
+    Of a key's rows, the one with the greatest ``recency`` wins. Without such columns, the
+    increment's single row wins. Either way, upserting an increment again changes nothing. Only
+    the stored rows of changed keys take part in the comparison; the others are copied through.
     """
 
-    def __init__(
-        self, output: Output, schema: StructType, key: Sequence[str], recency: Sequence[str]
-    ):
-        self.output, self.schema, self.key, self.recency = output, schema, key, recency
-
-    def upsert(self, increment: DataFrame) -> None:
-        """Insert the increment's new keys and replace the rows that it has more recent ones for."""
-        changes = latest_per_key(increment.select(*self.schema.names), self.key, self.recency)
-        self.output.write(changes, label=_INCREMENT)
-        if len(self._layers()) > MAX_PENDING_INCREMENTS:
-            self.compact()
-
-    def compact(self) -> None:
-        """Store the merged rows, so that the output's current version is the whole table."""
-        if len(self._layers()) != 1:
-            self.output.write(self.read(), label=_MERGED)
-
-    def read(self) -> DataFrame:
-        """The current row of every key."""
-        layers = self._layers()
-        rows = self.output.spark.read.schema(self.schema).parquet(*layers)
-        return latest_per_key(rows, self.key, self.recency) if len(layers) > 1 else rows
-
-    def _layers(self) -> list[str]:
-        """The last merged version and the increments since."""
-        layers = []
-        for version in self.output.versions():
-            layers = [version.path] if version.label == _MERGED else [*layers, version.path]
-        return layers
+    def winners(rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, key, recency) if recency else rows
+
+    if not table.versions():
+        table.write(winners(increment))
+        return
+    stored, changes = table.read(increment.schema), checkpoint(winners(increment))
+    changed = Lookup(changes.select(*key))
+    if recency:
+        changes = winners(changed.join(stored, key, how="semi").unionByName(changes))
+    table.write(changes.unionByName(changed.join(stored, key, how="anti")))

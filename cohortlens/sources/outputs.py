@@ -11,6 +11,7 @@ from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from cohortlens.sources.filesystem import escape_glob, glob, touch
 from cohortlens.workspace import fresh_folder
@@ -77,7 +78,7 @@ class Output:
         stored = self.spark.read.schema(frame.schema).parquet(folder)
         return stored.select(*frame.columns) if partition_by else stored
 
-    def read(self, schema: str | None = None) -> DataFrame:
+    def read(self, schema: StructType | str | None = None) -> DataFrame:
         """The table that ``write`` stored last. Given its schema, it is empty before the first."""
         if schema is None:
             return self.spark.read.parquet(self.current())

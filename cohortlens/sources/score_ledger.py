@@ -1,117 +1,111 @@
-"""Cluster statistics that are kept current as rows arrive, without scoring earlier rows again."""
+"""Cluster statistics that are kept current as rows arrive, without scoring earlier rows again.
 
-from collections.abc import Sequence
+Subjects are hashed into buckets. An increment rewrites the score totals of the buckets that it
+touches and recomputes their moments, and the report pools the moments of all buckets. Nothing is
+ever subtracted, so the report is that of a full run. An increment reads one copy of each bucket
+that it touches, however many increments came before.
+"""
 
-from pyspark.sql import Column, DataFrame
+import hashlib
+from functools import cached_property
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.functions.codes import CASE, CONTROL
-from cohortlens.functions.moments import Moments, combine
+from cohortlens.functions.codes import ARMS
 from cohortlens.operators.cohorts import select_arms
-from cohortlens.operators.contrasts import in_arm, t_score
-from cohortlens.operators.joins import Lookup
+from cohortlens.operators.contrasts import group_stats, pool_moments, t_score
+from cohortlens.operators.joins import local_table
 from cohortlens.operators.matrix import Matrix
+from cohortlens.operators.partitioning import shuffle_partitions
 from cohortlens.operators.scoring import ARM_SUBJECT, SUBJECT, ClusterIndex, score_sets
+from cohortlens.sources.filesystem import escape_glob, glob
 from cohortlens.sources.outputs import Output
 from cohortlens.workspace import checkpoint, concurrently, measure
 
-# The tables of one entry.
+_MOMENTS = ", ".join(f"n_{arm} bigint, mean_{arm} double, var_{arm} double" for arm in ARMS)
+# The tables of one entry. ``buckets`` says where in the ledger each bucket's totals now lie.
 _SCHEMAS = {
-    "subjects": "patient_id string, diagnosis string, label string",
-    "scores": "cluster_id string, patient_id string, diagnosis string, arm string, score double",
-    "report": (
-        "cluster_id string, n_case bigint, mean_case double, var_case double, "
-        "n_control bigint, mean_control double, var_control double, t_score double, label string"
-    ),
+    "state": "scoring_digest string, n_buckets int, buckets map<int, string>",
+    "totals": "cluster_id string, patient_id string, diagnosis string, arm string, score double",
+    "moments": f"bucket int, cluster_id string, {_MOMENTS}",
+    "report": f"cluster_id string, {_MOMENTS}, t_score double",
 }
 
 
 class ScoreLedger:
-    """Stored state with an entry per increment: its subjects, its scores and the report after it.
-
-    A subject who returns still has one score, which grows. The report's moments are updated by
-    taking that subject's earlier total out and putting the new one in. Earlier scores are thus
-    read only from the entries that hold a returning subject, and shuffled only for those subjects.
-    """
-
-    def __init__(self, output: Output, index: ClusterIndex):
-        self.output, self.index = output, index
+    """Stored state with a labelled entry per increment, for one catalogue and one header."""
 
-    def labels(self) -> list[str]:
-        """The labels of the complete entries, oldest first."""
-        return list(self._entries())
+    def __init__(self, output: Output, header: Matrix, index: ClusterIndex):
+        self.output, self.header, self.index = output, header, index
 
-    def add(self, label: str, increment: Matrix) -> None:
-        """Merge an increment, unless an entry with this label is complete already."""
-        earlier, arms = self._entries(), increment.transform(select_arms)
-        if label in earlier:
+    def add(self, label: str, rows: DataFrame, after: str | None) -> None:
+        """Make the entry ``label``, unless it is complete, from entry ``after`` and ``rows``."""
+        spark, entries = self.output.spark, self._entries()
+        before = [entries[after]] if after else []
+        if label in entries:
+            self._state([entries[label]])
             return
+        n_buckets, buckets = self._state(before)
+        bucket = F.pmod(F.xxhash64(*SUBJECT), n_buckets).cast("int").alias("bucket")
+        totals = score_sets(self.header.with_rows(select_arms(rows)), self.index, ARM_SUBJECT)
+        if buckets:
+            fresh, seen = measure(checkpoint, totals, touched=F.collect_set(bucket))
+            earlier = self._totals({at: buckets[at] for at in buckets.keys() & seen["touched"]})
+            subjects = earlier.unionByName(fresh).groupBy("cluster_id", *ARM_SUBJECT)
+            totals = subjects.agg(F.sum("score").alias("score"))
+
         with self.output.new_version(label) as entry:
-            _, (returning, holders) = concurrently(
-                self.output.spark,
-                lambda: score_sets(arms, self.index, ARM_SUBJECT).write.parquet(f"{entry}/scores"),
-                lambda: self._register_subjects(arms.rows, label, entry, earlier),
+            written = self._write_totals(totals.select("*", bucket), entry)
+            stored = self._totals(written).select("*", bucket)
+            untouched = self._read("moments", before).where(~F.col("bucket").isin(list(written)))
+            moments = group_stats(stored, ["bucket", "cluster_id"], "arm", ARMS)
+            moments.unionByName(untouched).hint("rebalance").write.parquet(f"{entry}/moments")
+            pooled = pool_moments(self._read("moments", [entry]), ["cluster_id"], ARMS)
+            fields = self._scoring_digest, n_buckets, buckets | written
+            state = local_table(spark, [fields], _SCHEMAS["state"])
+            concurrently(
+                spark,
+                lambda: pooled.select("*", t_score()).write.parquet(f"{entry}/report"),
+                lambda: state.write.parquet(f"{entry}/state"),
             )
-            changes = self._read("scores", [entry]).withColumn("before", F.lit(None).cast("double"))
-            if holders:
-                changes = _with_earlier_totals(changes, self._read("scores", holders), returning)
-            report = _updated_report(self.report(), changes).withColumn("label", F.lit(label))
-            report.write.parquet(f"{entry}/report")
-
-    def report(self) -> DataFrame:
-        """Both arms' moments and ``t_score`` per cluster, over all increments so far."""
-        return self._read("report", list(self._entries().values())[-1:])
 
-    def reports(self) -> DataFrame:
-        """The report as it stood after each increment, with that increment's ``label``."""
-        return self._read("report", list(self._entries().values()))
+    def report(self, label: str | None) -> DataFrame:
+        """Both arms' moments and ``t_score`` per cluster as of an entry; empty as of none."""
+        return self._read("report", [self._entries()[label]] if label else [])
 
     def _entries(self) -> dict[str, str]:
         return {version.label: version.path for version in self.output.versions()}
 
-    def _read(self, table: str, entries: Sequence[str]) -> DataFrame:
+    def _read(self, table: str, entries: list[str]) -> DataFrame:
         paths = (f"{entry}/{table}" for entry in entries)
         return self.output.spark.read.schema(_SCHEMAS[table]).parquet(*paths)
 
-    def _register_subjects(
-        self, rows: DataFrame, label: str, entry: str, earlier: dict[str, str]
-    ) -> tuple[Lookup | None, list[str]]:
-        """Store an entry's subjects; returns those seen before, and the entries that saw them."""
-        subjects = rows.select(*SUBJECT).distinct().withColumn("label", F.lit(label))
-        subjects.write.parquet(f"{entry}/subjects")
-        if not earlier:
-            return None, []
-        known = self._read("subjects", list(earlier.values()))
-        visits = known.join(self._read("subjects", [entry]), list(SUBJECT), "semi")
-        visits, seen = measure(checkpoint, visits, labels=F.collect_set("label"))
-        return Lookup(visits.select(*SUBJECT).distinct()), [earlier[s] for s in seen["labels"]]
-
-
-def _with_earlier_totals(fresh: DataFrame, earlier: DataFrame, returning: Lookup) -> DataFrame:
-    """Give returning subjects their total as ``score`` and the earlier one as ``before``."""
-    both = earlier.withColumn("before", F.col("score")).unionByName(fresh)
-    totals = (
-        returning.join(both, SUBJECT, spread_by=["cluster_id"], how="semi")
-        .groupBy("cluster_id", *ARM_SUBJECT)
-        .agg(F.sum("score").alias("score"), F.sum("before").alias("before"))
-    )
-    return returning.join(fresh, SUBJECT, spread_by=["cluster_id"], how="anti").unionByName(totals)
-
-
-def _updated_report(report: DataFrame, changes: DataFrame) -> DataFrame:
-    """The report with each ``score`` added to its arm's moments and each ``before`` taken out."""
-
-    def summarized(arm: str) -> list[Column]:
-        added, replaced = Moments.of(in_arm(arm, "score")), Moments.of(in_arm(arm, "before"))
-        return [*added.columns(f"added_{arm}"), *replaced.columns(f"replaced_{arm}")]
-
-    def updated(arm: str) -> list[Column]:
-        added, replaced = Moments.read(f"added_{arm}"), Moments.read(f"replaced_{arm}")
-        return combine(Moments.read(arm), added, replaced.removed()).columns(arm)
-
-    summary = changes.groupBy("cluster_id").agg(*summarized(CASE), *summarized(CONTROL))
-    return (
-        report.join(summary, "cluster_id", "full")
-        .select("cluster_id", *updated(CASE), *updated(CONTROL))
-        .withColumn("t_score", t_score())
-    )
+    def _totals(self, buckets: dict[int, str]) -> DataFrame:
+        paths = (f"{self.output.path}/{folder}" for folder in buckets.values())
+        return self.output.spark.read.schema(_SCHEMAS["totals"]).parquet(*paths)
+
+    def _write_totals(self, totals: DataFrame, entry: str) -> dict[int, str]:
+        """Store totals by ``bucket``; returns each bucket's folder within the ledger."""
+        totals.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(f"{entry}/totals")
+        folders = glob(self.output.spark, f"{escape_glob(entry)}/totals/bucket=*")
+        return {int(path.rpartition("=")[2]): "/".join(path.split("/")[-3:]) for path in folders}
+
+    @cached_property
+    def _scoring_digest(self) -> str:
+        """Changes whenever the same cells would give other scores."""
+        weights = self.index.weights.agg(F.bit_xor(F.xxhash64("*"))).first()[0]
+        scoring = weights, self.header.positions, self.header.genes
+        return hashlib.sha256(repr(scoring).encode()).hexdigest()
+
+    def _state(self, entries: list[str]) -> tuple[int, dict[int, str]]:
+        """The number of buckets and their folders as of one entry or none, if it can be used."""
+        if not entries:
+            return shuffle_partitions(self.index.weights), {}
+        scoring_digest, n_buckets, buckets = self._read("state", entries).first()
+        if scoring_digest != self._scoring_digest:
+            raise ValueError(
+                f"The scores in {self.output.path} are those of another catalogue or header; "
+                "use a new output folder."
+            )
+        return n_buckets, buckets

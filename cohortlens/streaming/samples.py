@@ -27,17 +27,19 @@ def keep_ranking(arriving: Matrix, index: ClusterIndex, output: Output) -> Strea
     The statistic aggregates sums that themselves keep changing, which a chain of streaming
     aggregates cannot do without dropping late rows. The ledger holds that state instead.
     """
-    ledger, ranking = ScoreLedger(output / "ledger", index), output / "ranking"
+    ledger, ranking = ScoreLedger(output / "ledger", arriving, index), output / "ranking"
 
-    def current_ranking() -> DataFrame:
-        return rank_by_t(ledger.report().select("cluster_id", "t_score", "n_case", "n_control"))
+    def ranking_as_of(label: str | None) -> DataFrame:
+        report = ledger.report(label)
+        return rank_by_t(report.select("cluster_id", "t_score", "n_case", "n_control"))
 
     def merge(rows: DataFrame, batch_id: int) -> None:
-        ledger.add(f"batch-{batch_id}", arriving.with_rows(fill_cores(rows, "row_id")))
-        ranking.write(current_ranking())
+        label, before = f"batch-{batch_id}", f"batch-{batch_id - 1}" if batch_id else None
+        ledger.add(label, fill_cores(rows, "row_id"), after=before)
+        ranking.write(ranking_as_of(label))
 
     writer = checkpointed(arriving.rows, output).foreachBatch(merge)
-    return StreamJob(writer, lambda: ranking.read() if ranking.versions() else current_ranking())
+    return StreamJob(writer, lambda: ranking.read() if ranking.versions() else ranking_as_of(None))
 
 
 def stream_cluster_ranking(

@@ -4,10 +4,9 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from cohortlens.sources.keyed_table import KeyedTable
+from cohortlens.sources.keyed_table import upsert
 from cohortlens.sources.outputs import Output
 
 
@@ -47,14 +46,9 @@ def append_to_table(
 
 
 def upsert_into_table(aggregate: DataFrame, output: Output, key: Sequence[str]) -> StreamJob:
-    """Keep a streaming aggregate current in ``table``, writing only changed rows."""
-
-    def stamped(rows: DataFrame, batch_id: int) -> DataFrame:
-        return rows.withColumn("as_of_batch", F.lit(batch_id).cast("bigint"))
-
-    table = KeyedTable(output / "table", stamped(aggregate, 0).schema, key, ["as_of_batch"])
-    writer = checkpointed(aggregate, output).outputMode("update")
+    """Keep a streaming aggregate whole and current in ``table`` after every batch."""
+    table, writer = output / "table", checkpointed(aggregate, output).outputMode("update")
     return StreamJob(
-        writer.foreachBatch(lambda changed, batch_id: table.upsert(stamped(changed, batch_id))),
-        lambda: table.read().drop("as_of_batch"),
+        writer.foreachBatch(lambda changed, _: upsert(table, changed, key)),
+        lambda: table.read(aggregate.schema),
     )

@@ -17,8 +17,7 @@ TINY_LIMITS = {
     "cohortlens.operators.redundancy.WAVE_SIZE": 3,
     "cohortlens.operators.scoring.MAX_INLINE_PAIRS": 0,
     "cohortlens.operators.transpose.MAX_CELLS_PER_BLOCK": 40,
-    "cohortlens.sources.exports.MAX_LINE_BYTES": 50,
-    "cohortlens.sources.keyed_table.MAX_PENDING_INCREMENTS": 1,
+    "cohortlens.sources.exports.READ_BYTES": 7,
 }
 
 JOBS = [

@@ -6,7 +6,7 @@ import pytest
 
 from cohortlens.streaming import feeds, samples
 from tests.awkward_study import Generator
-from tests.support import add_part, assert_matches_sql, stop_before_completing, write_study
+from tests.support import add_part, assert_matches_sql, stop_before_completing, stored, write_study
 
 STREAMED_TABLES = {
     samples.stream_cluster_ranking: "expression_rows",
@@ -34,6 +34,8 @@ def test_a_resumed_stream_takes_in_exactly_the_new_files(spark, tmp_path, job, t
     for rows in later:
         add_part(tmp_path / "study", table, rows)
     assert_matches_sql(job(spark, data_dir, output_dir, files_per_batch=1), job, data_dir)
+    if job in (feeds.stream_daily_gene_stats, feeds.stream_current_diagnosis):
+        assert_matches_sql(stored(spark, tmp_path / "out" / "table"), job, data_dir)
 
 
 @pytest.mark.parametrize(

@@ -1,13 +1,17 @@
 """Jobs with stored state can be repeated and resumed."""
 
+from functools import partial
+
 import pytest
 
 from cohortlens.operators.joins import local_table
 from cohortlens.plans.updates import jobs
-from cohortlens.sources.keyed_table import KeyedTable
+from cohortlens.sources.keyed_table import upsert
 from cohortlens.sources.outputs import Output
+from cohortlens.sources.score_ledger import ScoreLedger
 from cohortlens.sources.study import Study
-from tests.awkward_study import START
+from cohortlens.streaming.samples import stream_cluster_ranking
+from tests.awkward_study import START, Generator
 from tests.support import (
     add_part,
     assert_matches_sql,
@@ -33,16 +37,19 @@ def test_applying_a_release_twice_leaves_the_catalogue_unchanged(spark, awkward_
 
 
 def test_replaying_the_feed_changes_nothing(spark, awkward_dir, tmp_path):
-    for _ in range(2):
+    whole = tuples(jobs.upsert_latest_readings(spark, awkward_dir, str(tmp_path)))
+    n_versions = len(Output(spark, str(tmp_path / "latest")).versions())
+    with stop_before_completing(f"latest/v{n_versions + 2:08d}"):
         jobs.upsert_latest_readings(spark, awkward_dir, str(tmp_path))
+    assert tuples(stored(spark, tmp_path / "latest")) == whole
+    jobs.upsert_latest_readings(spark, awkward_dir, str(tmp_path))
     assert_matches_sql(stored(spark, tmp_path / "latest"), jobs.upsert_latest_readings, awkward_dir)
     usable = "gene_readings JOIN numbers USING (raw_value) WHERE patient_id || gene_id IS NOT NULL"
     unusable = count(awkward_dir, "gene_readings") - count(awkward_dir, usable)
     assert stored(spark, tmp_path / "quarantine").count() == unusable
 
 
-def test_a_late_increment_never_replaces_a_newer_row(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("cohortlens.sources.keyed_table.MAX_PENDING_INCREMENTS", 2)
+def test_a_late_increment_never_replaces_a_newer_row(spark, tmp_path):
     rows = [
         [("a", 5, "new")],
         [("a", 1, "late"), ("b", None, "undated")],
@@ -50,10 +57,9 @@ def test_a_late_increment_never_replaces_a_newer_row(spark, tmp_path, monkeypatc
         [("b", 0, "dated")],
     ]
     increments = [local_table(spark, part, "key string, time int, value string") for part in rows]
-    table = KeyedTable(Output(spark, str(tmp_path)), increments[0].schema, ["key"], ["time"])
     for increment in increments:
-        table.upsert(increment)
-    assert tuples(table.read()) == [("a", 5, "new"), ("b", 0, "dated"), ("c", 1, "c")]
+        upsert(Output(spark, str(tmp_path)), increment, ["key"], ["time"])
+    assert tuples(stored(spark, tmp_path)) == [("a", 5, "new"), ("b", 0, "dated"), ("c", 1, "c")]
 
 
 def test_applying_diagnoses_twice_changes_nothing(spark, awkward_dir, tmp_path):
@@ -81,9 +87,61 @@ def test_the_monthly_report_resumes_at_the_first_unfinished_month(spark, awkward
     assert stored(spark, tmp_path / "quarantine").count() == undated > 0
 
 
-def test_a_late_row_for_a_loaded_month_is_not_lost_silently(spark, tmp_path):
-    data_dir = write_study(tmp_path / "study", expression_rows=[(1, "a", "4", 1, START, [])])
+def test_late_rows_restate_the_reports_from_their_month_on(spark, tmp_path):
+    job, tables = jobs.incremental_cluster_report, Generator(seed=0).tables()
+    rows = tables.pop("expression_rows")
+    late = [row for row in rows if row[4] and row[4].month == 2][::2]
+    data_dir = write_study(
+        tmp_path / "study", **tables, expression_rows=[row for row in rows if row not in late]
+    )
+    job(spark, data_dir, str(tmp_path / "out"))
+    add_part(tmp_path / "study", "expression_rows", late)
+    assert_matches_sql(job(spark, data_dir, str(tmp_path / "out")), job, data_dir)
+    entries = Output(spark, str(tmp_path / "out" / "ledger")).versions()
+    assert [entry.label[5:7] for entry in entries] == ["01", "02", "03", "02", "03"]
+
+
+def one_gene_study(folder):
+    """Four cases and three controls, measured in January."""
+    rows = [
+        (at, f"P{at}", "4" if at < 4 else "1", 1, START, [value])
+        for at, value in enumerate("5793123")
+    ]
+    genes, clusters = [(2, "g")], [("c", None, None, None, "g")]
+    return write_study(folder, expression_rows=rows, gene_columns=genes, gene_clusters=clusters)
+
+
+@pytest.mark.parametrize(
+    "job", [jobs.incremental_cluster_report, partial(stream_cluster_ranking, files_per_batch=1)]
+)
+def test_a_huge_score_that_is_taken_back_leaves_no_trace(spark, tmp_path, job):
+    data_dir = one_gene_study(tmp_path)
+    for month, value in ((1, "1e9"), (2, "-1e9")):
+        row = (10 + month, "P0", "4", 1, START.replace(month=month), [value])
+        add_part(tmp_path, "expression_rows", [row])
+    assert max(job(spark, data_dir).collect()).t_score == pytest.approx(3.296654)
+
+
+def test_a_ledger_refuses_another_catalogue(spark, tmp_path):
+    data_dir = one_gene_study(tmp_path / "study")
     jobs.incremental_cluster_report(spark, data_dir, str(tmp_path / "out"))
-    add_part(tmp_path / "study", "expression_rows", [(2, "b", "1", 1, START, [])])
-    with pytest.raises(ValueError, match="have changed"):
+    add_part(tmp_path / "study", "gene_clusters", [("c", None, None, None, "g")])
+    with pytest.raises(ValueError, match="another catalogue"):
         jobs.incremental_cluster_report(spark, data_dir, str(tmp_path / "out"))
+
+
+def test_a_returning_subject_costs_one_bucket_however_long_the_ledger(spark, tmp_path, monkeypatch):
+    study, read_totals, n_files = Study(spark, one_gene_study(tmp_path)), ScoreLedger._totals, []
+
+    def counting(ledger, buckets):
+        totals = read_totals(ledger, buckets)
+        n_files.append(len(totals.inputFiles()))
+        return totals
+
+    ledger = ScoreLedger(Output(spark, str(tmp_path / "ledger")), study.matrix, study.index)
+    ledger.add("0", study.matrix.rows, after=None)
+    monkeypatch.setattr(ScoreLedger, "_totals", counting)
+    for batch in range(3):
+        ledger.add(str(batch + 1), study.matrix.rows.where("row_id = 0"), after=str(batch))
+    assert set(n_files) == {1}
+    assert tuples(ledger.report("3"), "n_case", "mean_case") == [(4, (4 * 5 + 7 + 9 + 3) / 4)]
