@@ -1,16 +1,16 @@
 """Bootstrap intervals for the difference between the arms, for all clusters at once.
 
 Each arm's scores are redrawn with replacement at the arm's own size. All resamples of a block of
-scores are one matrix product with the counts of how often each score is drawn. An arm larger than
-a block is split at random into strata that are each redrawn at their own size, which changes the
-bootstrap variance by about one part in the block size.
+scores are one matrix product with the counts of how often each score is drawn. A trial's draws are
+split over an arm's blocks multinomially, from the seed alone, so this is the plain bootstrap for
+an arm of any size.
 """
 
 from collections import defaultdict
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions.codes import CASE, CONTROL
@@ -24,30 +24,53 @@ SUBJECTS_PER_BLOCK = 8192
 CLUSTERS_PER_BLOCK = 48
 
 
-def _times_drawn(uniform: np.ndarray) -> np.ndarray:
-    """Trials by scores: how often each score is drawn, given one uniform number per draw."""
-    trials, size = uniform.shape
-    draws = (uniform * size).astype(np.int64) + size * np.arange(trials)[:, None]
-    return np.bincount(draws.ravel(), minlength=draws.size).reshape(trials, size).astype(float)
+def _draws_before(place: int, n: int, trials: int, seed: tuple[int, ...]) -> np.ndarray:
+    """How many of each trial's ``n`` draws fall on the first ``place`` of ``n`` scores.
+
+    The draws are split between the halves of ever smaller ranges. Blocks make the same splits for
+    the ranges that they share, so their counts add up without communication.
+    """
+    first, end, before, within = 0, n, np.zeros(trials, dtype=np.int64), np.full(trials, n)
+    while first < place < end:
+        middle = (first + end) // 2
+        random = np.random.default_rng([*seed, n, first, end])
+        in_lower_half = random.binomial(within, (middle - first) / (end - first))
+        if place < middle:
+            end, within = middle, in_lower_half
+        else:
+            first, before, within = middle, before + in_lower_half, within - in_lower_half
+    return before if place == first else before + within
+
+
+def _times_drawn(first: int, size: int, n: int, trials: int, seed: tuple[int, ...]) -> np.ndarray:
+    """Trials by scores: how often each of the ``size`` scores from ``first`` on is drawn."""
+    counts = _draws_before(first + size, n, trials, seed) - _draws_before(first, n, trials, seed)
+    draws = np.random.default_rng([*seed, n, first, first]).integers(size, size=counts.sum())
+    draws += size * np.arange(trials).repeat(counts)
+    return np.bincount(draws, minlength=trials * size).reshape(trials, size).astype(float)
 
 
 def _resampled_shifts(pulls: DataFrame, trials: int, seed: int) -> DataFrame:
     """Per cluster and ``trial``, the ``shift``: the sum of the ``pull`` of all drawn scores."""
 
     def resample_block(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        # Clusters with equally many scores in the block share their draws.
-        by_size = defaultdict(dict)
-        for cluster_id, pull in rows.sort_values("subject").groupby("cluster_id")["pull"]:
-            by_size[len(pull)][cluster_id] = pull.to_numpy()
-        is_case, stratum, _ = map(int, key)
-        uniform = np.random.default_rng([seed, is_case, stratum]).random((trials, max(by_size)))
+        # Clusters whose scores take the same places in their arm share their draws.
+        by_places = defaultdict(dict)
+        for cluster_id, own in rows.sort_values("subject").groupby("cluster_id"):
+            places = int(own["first"].iat[0]), len(own), int(own["n"].iat[0])
+            by_places[places][cluster_id] = own["pull"].to_numpy()
         shifts = []
-        for size, clusters in by_size.items():
-            shifts += zip(clusters, list(clusters.values()) @ _times_drawn(uniform[:, :size]).T)
+        for places, clusters in by_places.items():
+            times = _times_drawn(*places, trials, (seed, int(key[0])))
+            shifts += zip(clusters, list(clusters.values()) @ times.T)
         return pd.DataFrame(shifts, columns=["cluster_id", "shifts"])
 
+    block, size = ["cluster_id", "is_case", "block"], F.col("count")
+    first = F.sum(size).over(Window.partitionBy("cluster_id", "is_case").orderBy("block")) - size
+    firsts = Lookup(pulls.groupBy(*block).count().select(*block, first.alias("first")))
     return (
-        pulls.groupBy("is_case", "stratum", "group")
+        firsts.join(pulls, block)
+        .groupBy("is_case", "block", "group")
         .applyInPandas(resample_block, "cluster_id string, shifts array<double>")
         .select("cluster_id", F.posexplode("shifts").alias("trial", "shift"))
         .groupBy("cluster_id", "trial")
@@ -70,7 +93,8 @@ def bootstrap_intervals(scores: DataFrame, trials: int, seed: int, level: float)
     pull = sign * (F.col("score") - of_own_arm("mean")) / of_own_arm("n")
     pulls = observed.join(stored, ["cluster_id"], spread_by=SUBJECT).select(
         is_case.alias("is_case"),
-        hash_bucket(subject, of_own_arm("n"), SUBJECTS_PER_BLOCK).alias("stratum"),
+        hash_bucket(subject, of_own_arm("n"), SUBJECTS_PER_BLOCK).alias("block"),
+        of_own_arm("n").alias("n"),
         hash_bucket("cluster_id", observed.n_rows, CLUSTERS_PER_BLOCK).alias("group"),
         "cluster_id",
         subject.alias("subject"),

@@ -25,8 +25,6 @@ from cohortlens.workspace import concurrently, stage
 
 SUBJECTS_PER_BLOCK = 8192
 CLUSTERS_PER_BLOCK = 32
-# NumPy draws from a hypergeometric distribution only below this population.
-_MAX_URN = 10**9
 # A permuted statistic this close to the observed one reaches it.
 _TOLERANCE = 1e-10
 
@@ -36,13 +34,19 @@ _CASE_SUMS = ("n_drawn", "total", "squares")
 def _hypergeometric(
     random: np.random.Generator, marked: np.ndarray, population: int, drawn: int
 ) -> np.ndarray:
-    """How many marked items a draw without replacement holds."""
-    if population < _MAX_URN:
-        return random.hypergeometric(marked, population - marked, drawn)
-    share = marked / population
-    spread = np.sqrt(share * (1 - share) * drawn * (1 - drawn / population))
-    approximate = np.rint(random.normal(share * drawn, spread)).astype(np.int64)
-    return approximate.clip(np.maximum(marked - (population - drawn), 0), np.minimum(marked, drawn))
+    """How many marked items a draw without replacement holds, exactly for any population.
+
+    Taking every item with the same chance gives a uniform subset of nearly the right size. If it
+    is too large, the draw goes on within it; otherwise it is kept and the rest is drawn from.
+    """
+    pool = np.array([marked, population - marked])
+    wanted, found = np.full(len(marked), drawn), np.zeros_like(marked)
+    while wanted.any():
+        subset = random.binomial(pool, wanted / np.maximum(pool.sum(axis=0), 1))
+        fits = subset.sum(axis=0) <= wanted
+        found, wanted = found + fits * subset[0], wanted - fits * subset.sum(axis=0)
+        pool = np.where(fits, pool - subset, subset)
+    return found
 
 
 @dataclass(frozen=True)

@@ -14,7 +14,7 @@ from cohortlens.functions.distributions import (
     trigamma,
 )
 from cohortlens.models.variance_prior import fit_prior
-from cohortlens.operators.joins import local_table
+from cohortlens.operators.joins import Lookup, local_table
 from cohortlens.operators.permutation import Shuffles
 from cohortlens.plans.catalog.jobs import approx_patients_per_cluster
 from cohortlens.plans.genes.single_genes import moderated_gene_t_scores
@@ -190,7 +190,11 @@ def test_permutation_p_values_approach_those_over_all_relabellings(
             )
 
 
-def test_bootstrap_intervals_match_the_exact_bootstrap_distribution(spark, tiny_dir):
+@pytest.mark.parametrize("block_size", [1, 2, 100])
+def test_bootstrap_intervals_match_the_exact_bootstrap_distribution(
+    spark, tiny_dir, monkeypatch, block_size
+):
+    monkeypatch.setattr("cohortlens.operators.bootstrap.SUBJECTS_PER_BLOCK", block_size)
     result = {row[0]: row[1:] for row in tuples(bootstrap_mean_differences(spark, tiny_dir))}
     assert len(set(result.pop("flat"))) == 1
     assert list(result) == ["a", "b", "late"]
@@ -203,7 +207,7 @@ def test_bootstrap_intervals_match_the_exact_bootstrap_distribution(spark, tiny_
         assert bounds[2] - 1e-9 <= high <= bounds[3] + 1e-9
 
 
-def test_bootstrap_in_strata_has_the_spread_of_the_plain_bootstrap(spark, sample_dir, monkeypatch):
+def test_bootstrap_in_blocks_has_the_spread_of_the_plain_bootstrap(spark, sample_dir, monkeypatch):
     monkeypatch.setattr("cohortlens.operators.bootstrap.SUBJECTS_PER_BLOCK", 50)
     errors = (
         "SELECT sqrt(std_case ^ 2 / n_case + std_control ^ 2 / n_control) "
@@ -235,8 +239,19 @@ def test_quantiles_are_within_one_percent_of_their_rank(spark, awkward_dir):
             assert (scores > estimate).sum() <= (1 - q + 0.01) * n + 1
 
 
-@pytest.mark.parametrize("study", ["awkward_dir", "sample_dir"])
-def test_distinct_patients_are_within_five_percent(spark, request, study):
+@pytest.mark.parametrize(
+    "value", ["binary(text)", "map(1, text)", "array(struct(text))", "array_repeat(0L, 12500)"]
+)
+def test_a_lookup_of_large_values_is_not_broadcast(spark, monkeypatch, value):
+    monkeypatch.setattr("cohortlens.operators.joins.MAX_BROADCAST_BYTES", 900_000)
+    rows = spark.range(10).withColumn("text", F.repeat(F.lit("x"), 100_000))
+    table = rows.selectExpr("id", f"{value} AS value")
+    assert Lookup(table.limit(2)).is_small and not Lookup(table).is_small
+
+
+@pytest.mark.parametrize(("study", "limit"), [("awkward_dir", 10**8), ("sample_dir", -1)])
+def test_distinct_patients_are_within_five_percent(spark, request, monkeypatch, study, limit):
+    monkeypatch.setattr("cohortlens.operators.joins.MAX_BROADCAST_BYTES", limit)
     data_dir = request.getfixturevalue(study)
     exact = query_shared(
         data_dir,
