@@ -6,7 +6,7 @@ summary per slice is collected, and that tells every slice what came before it.
 
 from collections import Counter
 from collections.abc import Sequence
-from itertools import accumulate
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -58,6 +58,30 @@ def number_slices(placed: DataFrame, name: str, by: Sequence[str] = ()) -> Numbe
     return Numbered(shifted.select((F.col(SERIAL) + F.col("_shift")).alias(name), *kept), sizes)
 
 
+def number_in_groups(
+    frame: DataFrame, by: Sequence[str], order: Sequence[Column | str], name: str
+) -> DataFrame:
+    """Number the rows from 1 along ``order`` in each of any number of groups, of any size.
+
+    A large group runs through several slices. Only the last group of a slice can go on in the
+    next, so one count per slice is all that has to be carried over. The keys must not be null.
+    """
+    placed = checkpoint(sliced(frame, [*by, *order]))
+    last_runs = placed.groupBy(SLICE, *by).count().groupBy(SLICE).agg(F.max(F.struct(*by, "count")))
+    so_far, carried = Counter(), []
+    for (_, (*group, count)), (following, _) in pairwise(sorted(last_runs.collect())):
+        so_far[tuple(group)] += count
+        carried.append((following, *group, so_far[tuple(group)]))
+    schema = f"{placed.select(SLICE, *by).schema.toNullable().toDDL()}, _earlier bigint"
+    earlier = local_table(frame.sparkSession, carried, schema)
+    within = F.row_number().over(Window.partitionBy(SLICE, *by).orderBy(*order))
+    return (
+        placed.join(F.broadcast(earlier), [SLICE, *by], "left")
+        .withColumn(name, within + F.coalesce("_earlier", F.lit(0)))
+        .select(*frame.columns, name)
+    )
+
+
 def running_minimum(
     frame: DataFrame, order: Sequence[Column | str], value: str, name: str
 ) -> DataFrame:

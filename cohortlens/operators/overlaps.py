@@ -9,10 +9,11 @@ Two sets overlap this strongly exactly if they share a third of the sum of their
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.operators.joins import Lookup, join_sized_groups
+from cohortlens.operators.ordering import number_in_groups
 from cohortlens.operators.partitioning import deal_out
 from cohortlens.workspace import stage
 
@@ -55,7 +56,8 @@ def find_overlaps(gene_sets: DataFrame) -> Overlaps:
     """The overlaps among distinct ``cluster_id``, ``gene_id`` rows."""
     members = stage(gene_sets)
     clusters = stage(_name_equal_sets(members))
-    of_distinct_sets = members.join(clusters.where("cluster_id = set_id"), "cluster_id")
+    distinct_sets = Lookup(clusters.where("cluster_id = set_id"))
+    of_distinct_sets = distinct_sets.join(members, ["cluster_id"], spread_by=["gene_id"])
     genes = stage(_order_by_rarity(of_distinct_sets.select("set_id", "size", "gene_id")))
     return Overlaps(clusters, _verify(_candidates(genes), genes))
 
@@ -78,8 +80,7 @@ def _order_by_rarity(genes: DataFrame) -> DataFrame:
     """The genes that are in several sets, with ``rest``: how many of the set's are no rarer."""
     counts = genes.groupBy("gene_id").agg(F.count("*").alias("n_sets"))
     shared = Lookup(counts.where("n_sets > 1")).join(genes, ["gene_id"], spread_by=["set_id"])
-    commonest_first = Window.partitionBy("set_id").orderBy(F.desc("n_sets"), "gene_id")
-    return shared.withColumn("rest", F.row_number().over(commonest_first))
+    return number_in_groups(shared, ["set_id"], [F.desc("n_sets"), "gene_id"], "rest")
 
 
 def _candidates(genes: DataFrame) -> DataFrame:
@@ -95,17 +96,17 @@ def _candidates(genes: DataFrame) -> DataFrame:
         join_sized_groups(larger, smaller, ["gene_id"], size="n_sets", spread_by="set_b")
         .where("size_a < size_b OR (size_a = size_b AND set_a < set_b)")
         .where("3 * least(rest_a, rest_b) >= size_a + size_b")
-        .selectExpr("set_a", "set_b", "size_a + size_b AS both_sizes")
+        .selectExpr("set_a", "set_b", "size_a", "size_a + size_b AS both_sizes")
         .distinct()
     )
 
 
 def _verify(candidates: DataFrame, genes: DataFrame) -> DataFrame:
     """Count the genes that each candidate pair shares, and keep the strong overlaps."""
-    members = genes.select("set_id", "gene_id")
+    smaller = genes.selectExpr("set_id AS set_a", "size AS size_a", "gene_id")
     return (
-        candidates.join(members.toDF("set_a", "gene_id"), "set_a")
-        .join(members.toDF("set_b", "gene_id"), ["set_b", "gene_id"])
+        join_sized_groups(smaller, candidates, ["set_a"], size="size_a", spread_by="gene_id")
+        .join(genes.selectExpr("set_id AS set_b", "gene_id"), ["set_b", "gene_id"])
         .groupBy("set_a", "set_b", "both_sizes")
         .agg(F.count("*").alias("n_shared"))
         .where("3 * n_shared >= both_sizes")

@@ -1,43 +1,52 @@
 """Thinning a ranking so that no cluster mostly repeats a better one that was kept.
 
-Whether a cluster is kept depends on all decisions before it. The ranking is therefore worked off
-in waves: a bounded number of the best undecided clusters is decided in order, and a distributed
-join then drops everything that the kept ones cover. Clusters are compared only with kept ones, so
-many near copies of one cluster never meet each other.
+Whether a cluster is kept depends on the decisions before it, but only within its *group*: the
+clusters that chains of shared genes connect it to. All groups are worked off side by side, in
+waves. A bounded number of each group's best undecided clusters is decided in order, and a join
+then drops everything that the kept ones cover. Clusters are compared only with kept ones, so many
+near copies of one cluster never meet each other.
 """
 
 from collections import Counter, defaultdict
-from collections.abc import Iterator
 from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortlens.operators.graphs import connected_components
 from cohortlens.operators.joins import Lookup
-from cohortlens.operators.ordering import head_rows
+from cohortlens.operators.ordering import number_in_groups
 from cohortlens.workspace import checkpoint, measure
 
-WAVE_SIZE = 4096
+WAVE_SIZE = 16_384
 
 
-def _keep_uncovered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pass on, in order, each cluster of a wave that no earlier kept one covers."""
-    holders = defaultdict(list)
-    for batch in batches:
-        kept = []
-        for rank, genes in zip(batch["rank"].to_pylist(), batch["genes"].to_pylist()):
-            shared = Counter(holder for gene in genes for holder in holders[gene])
-            kept.append(2 * max(shared.values(), default=0) < len(genes))
-            for gene in genes if kept[-1] else ():
-                holders[gene].append(rank)
-        yield batch.filter(pa.array(kept, pa.bool_()))
+def with_groups(ranking: DataFrame) -> DataFrame:
+    """Add ``group``: the least gene that chains of shared genes connect a cluster to."""
+    ranking = ranking.withColumn("node", F.array_min("genes"))
+    links = ranking.select(F.explode("genes").alias("src"), F.col("node").alias("dst"))
+    joined = Lookup(connected_components(links)).join(ranking, ["node"], ["rank"], how="left")
+    return joined.withColumn("group", F.coalesce("component", "node")).drop("node", "component")
+
+
+def _keep_uncovered(wave: pa.Table) -> pa.Table:
+    """The clusters of one group's wave that no better kept one covers."""
+    wave, holders, kept = wave.sort_by("rank"), defaultdict(list), []
+    for at, genes in enumerate(wave["genes"].to_pylist()):
+        shared = Counter(holder for gene in genes for holder in holders[gene])
+        if 2 * max(shared.values(), default=0) < len(genes):
+            kept.append(at)
+            for gene in genes:
+                holders[gene].append(at)
+    return wave.take(kept)
 
 
 def _decide_wave(undecided: DataFrame) -> DataFrame:
     """Add ``holder``: the best newly kept cluster with half of a cluster's genes, if any."""
-    wave = head_rows(undecided, WAVE_SIZE, ["rank"]).coalesce(1).sortWithinPartitions("rank")
-    kept = wave.mapInArrow(_keep_uncovered, wave.schema)
+    queued = number_in_groups(undecided, ["group"], ["rank"], "turn")
+    wave = queued.where(F.col("turn") <= WAVE_SIZE)
+    kept = wave.groupBy("group").applyInArrow(_keep_uncovered, wave.schema)
     held = kept.select(
         F.struct("rank", "cluster_id").alias("holder"), F.explode("genes").alias("gene")
     )
@@ -63,7 +72,7 @@ def thin_ranking(ranking: DataFrame) -> DataFrame:
     A cluster is dropped if an earlier kept one holds at least half of its genes, of which it must
     have some. ``covered_by`` is the earliest such cluster.
     """
-    holder, decided, undecided = F.col("holder"), [], ranking
+    holder, decided, undecided = F.col("holder"), [], with_groups(ranking)
     while True:
         outcome, left = measure(checkpoint, _decide_wave(undecided), n=F.count_if(holder.isNull()))
         decided.append(outcome.where(holder.isNotNull()))

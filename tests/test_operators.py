@@ -3,16 +3,19 @@
 import random
 import statistics
 from itertools import accumulate, combinations
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from cohortlens.functions.cells import cast_cells, finite, log_number, number, plain_integer
+from cohortlens.operators import ordering, redundancy
 from cohortlens.operators.graphs import connected_components, endpoint_totals
 from cohortlens.operators.joins import Lookup, local_table
 from cohortlens.operators.medians import column_medians
-from cohortlens.operators.ordering import head_rows, number_rows, running_minimum
+from cohortlens.operators.ordering import head_rows, number_in_groups, number_rows, running_minimum
 from cohortlens.operators.overlaps import find_overlaps
+from cohortlens.operators.redundancy import thin_ranking, with_groups
 from cohortlens.plans.inference.robustness import leave_one_batch_out
 from cohortlens.plans.inference.significance import cluster_rank_sum
 from cohortlens.plans.quality.checks import replicate_concordance
@@ -194,3 +197,33 @@ def test_leaving_out_a_batch_with_a_huge_spike_loses_no_digits(spark, tmp_path):
 @pytest.mark.parametrize("job", [cluster_rank_sum, replicate_concordance])
 def test_groups_may_be_cut_between_tasks(spark, awkward_dir, job):
     assert_matches_sql(job(spark, awkward_dir), job, awkward_dir)
+
+
+def test_groups_are_numbered_across_slices(spark):
+    rows = [("hot" if value % 3 == 0 else f"{value % 11}", value) for value in range(900)]
+    table = local_table(spark, rows, "key string, value int")
+    assert tuples(number_in_groups(table, ["key"], [F.desc("value")], "nth")) == sorted(
+        (key, value, sum(k == key and v >= value for k, v in rows)) for key, value in rows
+    )
+
+
+def test_a_cluster_with_a_third_of_all_members_is_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr("cohortlens.operators.joins.ROWS_PER_PART", 50)
+    sets = {"huge": range(600), "most": range(100, 600)} | {f"s{at}": [at] for at in range(700)}
+    members = [(name, str(gene)) for name, genes in sets.items() for gene in genes]
+    with patch.object(ordering, "checkpoint", wraps=ordering.checkpoint) as storing:
+        overlaps = find_overlaps(local_table(spark, members, "cluster_id string, gene_id string"))
+    assert tuples(overlaps.cluster_pairs()) == [("huge", "most", 500, 500 / 600)]
+    slices = storing.call_args.args[0].where("set_id = 'huge'").groupBy(ordering.SLICE).count()
+    assert max(count for _, count in slices.collect()) < 300
+
+
+def test_unrelated_clusters_are_thinned_in_the_same_wave(spark, monkeypatch):
+    monkeypatch.setattr(redundancy, "WAVE_SIZE", 1)
+    rows = [(rank, str(rank), [f"family {rank % 20}", f"own {rank}"]) for rank in range(60)]
+    ranking = local_table(spark, rows, "rank bigint, cluster_id string, genes array<string>")
+    assert with_groups(ranking).select("group").distinct().count() == 20
+    with patch.object(redundancy, "_decide_wave", wraps=redundancy._decide_wave) as deciding:
+        thinned = tuples(thin_ranking(ranking), "rank", "covered_by")
+    assert thinned == [(rank, None if rank < 20 else str(rank % 20)) for rank in range(60)]
+    assert deciding.call_count == 1
