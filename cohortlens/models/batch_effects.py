@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 from cohortlens.functions.arrays import constant, doubles
 from cohortlens.functions.codes import COHORTS
 from cohortlens.functions.moments import Moments, combine
+from cohortlens.models.convergence import steps
 from cohortlens.operators.contrasts import group_stats
 from cohortlens.operators.dense import map_rows, ratio
 from cohortlens.operators.joins import Lookup
 from cohortlens.operators.matrix import Matrix, melt
 from cohortlens.workspace import checkpoint
 
-_POSTERIOR_UPDATES = 20
+MAX_POSTERIOR_UPDATES = 10_000
 # A gene whose residual variance is below this is constant, and is left as it is.
 _MIN_VARIANCE = 1e-12
 
@@ -125,13 +126,15 @@ def _shrink(deviations: np.ndarray, n: np.ndarray, mean: np.ndarray, var: np.nda
     prior_weight = variance_spread + prior_variance**2
 
     variance = np.ones(n.shape)
-    for _ in range(_POSTERIOR_UPDATES):
+    for _ in steps(MAX_POSTERIOR_UPDATES, "The shrinkage of batch effects"):
         trust = ratio(n * shift_spread, n * shift_spread + variance)
         shift = prior_shift + trust * (raw_shift - prior_shift)
         squares = scatter + n * (raw_shift - shift) ** 2
-        variance = ratio(
+        before, variance = variance, ratio(
             prior_weight * prior_variance + variance_spread * squares / 2,
             prior_weight + variance_spread * n / 2,
             default=1.0,
         )
+        if np.allclose(variance, before, rtol=1e-10, atol=1e-14):
+            break
     return np.c_[shift * deviations, np.where(n > 0, np.sqrt(variance), 1.0)]

@@ -14,12 +14,24 @@ from cohortlens.operators.dense import map_rows
 from cohortlens.operators.matrix import Matrix, melt, with_any_value
 from cohortlens.workspace import checkpoint
 
-MAX_FACTORS = 24
-# A small matrix gets one factor for every so many rows or columns, so as not to fit its noise.
-SIZE_PER_FACTOR = 3
+# The spectrum is examined this far at first, and twice as far while all of it is signal.
+_FIRST_DIRECTIONS = 32
 _MIN_NOISE = 1e-6
 
 
+def _signal_rank(strengths: np.ndarray, total: float, n_rows: int, width: int) -> int:
+    """How many leading ``strengths`` stand out from the noise that the earlier ones leave.
+
+    The bar is the optimal hard threshold for singular values (Gavish and Donoho, 2014).
+    """
+    ranks = np.arange(len(strengths))
+    shorter, longer = min(n_rows, width) - ranks, max(n_rows, width) - ranks
+    shape = shorter / longer
+    factor = 2 * (shape + 1) + 8 * shape / (shape + 1 + np.sqrt(shape**2 + 14 * shape + 1))
+    left = total - np.cumsum(strengths) + strengths
+    return int(np.cumprod(strengths > factor * left / shorter).sum())
+
+
 @dataclass(frozen=True)
 class FactorModel:
     """Z-scores as ``loadings`` times a few standard normal factors, plus ``noise`` variance."""
@@ -29,21 +41,25 @@ class FactorModel:
     noise: float
 
     @classmethod
-    def fit(cls, profiles: LogProfiles) -> "FactorModel":
-        """The model of the values that ``profiles`` has."""
+    def fit(cls, profiles: LogProfiles, rank: int | None = None) -> "FactorModel":
+        """The model of the values in ``profiles``, by default of the rank that they show."""
         scale, n_rows, width = profiles.scale, max(profiles.n_rows, 1), profiles.width
-        k = min(MAX_FACTORS, min(n_rows, width) // SIZE_PER_FACTOR)
-        directions, strengths, total = leading_directions(
-            profiles.rows.select("logs"), scale.standardized, width, k
-        )
+        logs, k = profiles.rows.select("logs"), _FIRST_DIRECTIONS if rank is None else rank
+        while True:
+            directions, strengths, total = leading_directions(logs, scale.standardized, width, k)
+            found = _signal_rank(strengths, total, n_rows, width) if rank is None else rank
+            if rank is not None or found < k:
+                break
+            k *= 2
+        directions, strengths = directions[:, :found], strengths[:found]
         noise = max((total - strengths.sum()) / n_rows / max(width - len(strengths), 1), _MIN_NOISE)
         return cls(scale, directions * np.sqrt(np.maximum(strengths / n_rows - noise, 0)), noise)
 
     def predict(self, logs: np.ndarray) -> np.ndarray:
         """The expected log value of every cell, given the values that its row has."""
-        width, k = self.loadings.shape
-        outer = (self.loadings[:, :, None] * self.loadings[:, None, :]).reshape(width, k * k)
-        precision = (np.isfinite(logs) @ outer).reshape(len(logs), k, k) + self.noise * np.eye(k)
+        complete = self.loadings.T @ self.loadings + self.noise * np.eye(self.loadings.shape[1])
+        unseen = (self.loadings[np.isnan(row)] for row in logs)
+        precision = np.array([complete - gaps.T @ gaps for gaps in unseen])
         evidence = self.scale.standardized(logs) @ self.loadings
         factors = np.linalg.solve(precision, evidence[..., None])[..., 0]
         return np.maximum(self.scale.means + factors @ self.loadings.T * self.scale.deviations, 0)
@@ -56,7 +72,7 @@ class Imputation:
     ``hold_out_every``.
     """
 
-    def __init__(self, matrix: Matrix, hold_out_every: int):
+    def __init__(self, matrix: Matrix, hold_out_every: int, rank: int | None = None):
         remainders = constant([-pos % hold_out_every for pos in matrix.positions], "array<int>")
 
         def visible(value: Column, remainder: Column) -> Column:
@@ -66,7 +82,7 @@ class Imputation:
         masked = parsed.withColumn("logs", F.zip_with("values", remainders, visible)).drop("cells")
         profiles = LogProfiles.measure(with_any_value(checkpoint(masked), "values"), matrix.width)
         self._matrix = matrix
-        self._model = FactorModel.fit(profiles)
+        self._model = FactorModel.fit(profiles, rank)
         predicted = map_rows(self._model.predict, "logs")
         self._rows = checkpoint(profiles.rows.withColumn("predicted", predicted))
 

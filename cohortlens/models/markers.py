@@ -1,31 +1,45 @@
 """A short weighted list of genes that separates cases from controls."""
 
+from collections.abc import Callable
+
 import numpy as np
 from pyspark.sql import functions as F
 
 from cohortlens.functions.codes import CASE
 from cohortlens.models.logistic import fit_logistic
 from cohortlens.models.profiles import LogProfiles
-from cohortlens.operators.dense import sum_batches
+from cohortlens.operators.dense import ratio, sum_batches
 
-# The signature is chosen among this many times as many columns as it may have.
-CANDIDATES_PER_MARKER = 5
+# A pass fetches the products of this many promising columns with all others.
+COLUMNS_PER_PASS = 128
 PENALTY = 1.0
 
 
-def _select_forward(gram: np.ndarray, covariance: np.ndarray, size: int) -> list[int]:
-    """Add, one by one, the column that explains most of what the chosen ones leave of the label."""
-    gram, chosen = gram + PENALTY * np.eye(len(gram)), []
-    remaining = list(range(len(gram)))
-    while remaining and len(chosen) < size:
-        best = max(remaining, key=lambda column: covariance[column] ** 2 / gram[column, column])
-        explained = gram[best] / gram[best, best]
-        covariance, gram = (
-            covariance - explained * covariance[best],
-            gram - np.outer(explained, gram[best]),
-        )
+def _select_forward(
+    products: Callable[[np.ndarray], np.ndarray],
+    squares: np.ndarray,
+    covariance: np.ndarray,
+    size: int,
+) -> list[int]:
+    """Add, one by one, the column that explains most of what the chosen ones leave of the label.
+
+    Every column competes in every step. A step needs only the winner's ``products`` with all
+    columns, and those of the runners-up are fetched with them, which saves most passes.
+    """
+    is_open, unexplained = squares > 0, squares + PENALTY
+    chosen, factors, fetched = [], np.zeros((0, len(squares))), {}
+    while is_open.any() and len(chosen) < size:
+        gains = np.where(is_open, ratio(covariance**2, unexplained), -1)
+        leaders = np.argsort(-gains.round(9), kind="stable")[:COLUMNS_PER_PASS]
+        best = int(leaders[0])
+        if best not in fetched:
+            fetched = dict(zip(leaders, products(leaders)))
+        norm = np.sqrt(unexplained[best])
+        factor = (fetched[best] - factors[:, best] @ factors) / norm
+        covariance = covariance - factor * covariance[best] / norm
+        unexplained = unexplained - factor**2
+        factors, is_open[best] = np.vstack([factors, factor]), False
         chosen.append(best)
-        remaining.remove(best)
     return chosen
 
 
@@ -37,24 +51,26 @@ def learn_signature(profiles: LogProfiles, size: int) -> dict[int, float]:
     """
     rows = profiles.rows.select((F.col("arm") == CASE).cast("double"), "logs")
     z_scores = profiles.scale.standardized
-    # Z-scores sum to 0, so their sum over the cases is n times their covariance with the label.
-    n_cases, covariance = sum_batches(
-        rows, lambda y, logs: (y.sum(), y @ z_scores(logs)), (), (profiles.width,)
-    )
-    strongest = np.argsort(-np.abs(covariance).round(6), kind="stable")[
-        : size * CANDIDATES_PER_MARKER
-    ]
-    candidates = strongest[profiles.scale.deviations[strongest] > 0]
-    if n_cases in (0, profiles.n_rows) or len(candidates) == 0:
-        return {}
 
-    def products(_: np.ndarray, logs: np.ndarray) -> list[np.ndarray]:
-        z = z_scores(logs)[:, candidates]
-        return [z.T @ z]
+    def column_sums(y: np.ndarray, logs: np.ndarray) -> tuple:
+        # Z-scores sum to 0, so their sum over the cases is n times their covariance with the label.
+        z = z_scores(logs)
+        return y.sum(), np.square(z).sum(axis=0), y @ z
+
+    def products(columns: np.ndarray) -> np.ndarray:
+        def per_batch(_: np.ndarray, logs: np.ndarray) -> list[np.ndarray]:
+            z = z_scores(logs)
+            return [z[:, columns].T @ z]
 
-    (gram,) = sum_batches(rows, products, (len(candidates),) * 2)
-    markers = candidates[_select_forward(gram, covariance[candidates], size)]
+        return sum_batches(rows, per_batch, (len(columns), profiles.width))[0]
+
+    n_cases, squares, covariance = sum_batches(rows, column_sums, (), *[(profiles.width,)] * 2)
+    if n_cases in (0, profiles.n_rows):
+        return {}
+    markers = _select_forward(products, squares, covariance, size)
     (fit,) = fit_logistic(
-        rows, lambda y, logs: [(z_scores(logs)[:, markers], y, 1.0)], [len(markers)], PENALTY
+        rows,
+        lambda y, logs: [(z_scores(logs)[:, markers], y, 1.0)],
+        [np.full(len(markers), PENALTY)],
     )
-    return {column: weight for column, weight in zip(markers.tolist(), fit[1:].tolist()) if weight}
+    return {column: weight for column, weight in zip(markers, fit[1:].tolist()) if weight}

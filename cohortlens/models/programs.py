@@ -7,14 +7,17 @@ returns only the two small products that the update of the gene weights needs.
 import numpy as np
 from pyspark.sql import DataFrame
 
+from cohortlens.models.convergence import steps
 from cohortlens.models.spectrum import leading_directions
 from cohortlens.operators.dense import ratio, sum_batches
 
-MAX_PASSES = 60
+MAX_PASSES = 500
 # The fit ends within this factor of the least squared error that any signs would allow ...
 GOOD_ENOUGH = 1.04
 # ... or when a pass lowers the squared error by less than this share.
 TOLERANCE = 1e-3
+# Where an exact fit exists, a gain of this share of the total is too small to go on for.
+_NEGLIGIBLE = 1e-7
 _SWEEPS = 100
 # How far the first programs lean away from the overall expression pattern.
 _START_SPREAD = 0.5
@@ -53,12 +56,12 @@ def learn_programs(logs: DataFrame, width: int, k: int, seed: int) -> np.ndarray
         return usage.T @ usage, np.nan_to_num(batch).T @ usage
 
     goal, previous = GOOD_ENOUGH * (total - strengths.sum()) + 1e-12 * total, np.inf
-    for _ in range(MAX_PASSES):
+    for _ in steps(MAX_PASSES, "The factorization"):
         gram, targets = sum_batches(logs, products, (k, k), (width, k))
         updated = _non_negative_fit(gram, targets)
         error = total - 2 * (updated * targets).sum() + (updated @ gram * updated).sum()
         programs = ratio(updated, np.linalg.norm(updated, axis=0))
-        if error <= goal or error >= previous * (1 - TOLERANCE):
+        if error <= goal or previous - error <= TOLERANCE * error + _NEGLIGIBLE * total:
             break
         previous = error
     return programs

@@ -1,6 +1,11 @@
-"""Telling cases from controls by the scores of the clusters that differ most between them."""
+"""Telling cases from controls by the scores of all clusters.
 
-from collections.abc import Collection, Iterator, Sequence
+No cluster is left out of the fit. Each is penalized in inverse proportion to how well it separates
+the training rows by itself, so the many uninformative ones add little noise. Clusters that add up
+the same genes equally often are one feature.
+"""
+
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 from typing import NamedTuple
@@ -9,119 +14,117 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.functions.arrays import array_sum, bind, constant, indexes, records
+from cohortlens.functions.arrays import constant
 from cohortlens.functions.cells import finite, or_zero
 from cohortlens.functions.codes import CASE
-from cohortlens.models.logistic import fit_logistic
+from cohortlens.models.logistic import fit_logistic, probability
+from cohortlens.models.profiles import ColumnScale
+from cohortlens.operators.dense import map_rows, ratio, sum_batches
 from cohortlens.operators.joins import Lookup, local_table
 from cohortlens.operators.matrix import Matrix
-from cohortlens.operators.ordering import head_per_group
-from cohortlens.operators.scoring import ClusterIndex, cell_values, score_sets
-from cohortlens.operators.weighted_sums import Weights, weighted_sum_arrays
+from cohortlens.operators.ordering import number_rows
+from cohortlens.operators.scoring import ClusterIndex, score_sets
 from cohortlens.sources.outputs import Output
 from cohortlens.workspace import checkpoint
 
-MAX_FEATURES = 64
-PENALTY = 10.0
+# The penalty on a feature is this, divided by its squared correlation with the label.
+PENALTY = 1.0
 # Patients are hashed into this many lots, which are then dealt evenly to the folds.
 _LOTS = 1024
 # A feature that varies less than this is constant.
 _MIN_DEVIATION = 1e-6
+_MIN_CORRELATION = 1e-3
 # The fold of a row that every model may learn from.
 _NO_FOLD = -1
 
-_MODEL_SCHEMA = (
-    "intercept double, features array<struct<cluster_id string, genes map<string, bigint>, "
-    "mean double, deviation double, coefficient double>>"
-)
-
-
-class Feature(NamedTuple):
-    """A cluster, how often it lists each measured gene, and the scale of its damped score."""
-
-    cluster_id: str
-    genes: dict[str, int]
-    mean: float
-    deviation: float
-    coefficient: float = 0.0
-
-    def weights_in(self, matrix: Matrix) -> Weights:
-        """The cluster's columns in a matrix."""
-        return [(at, self.genes[g]) for at, g in enumerate(matrix.genes) if g in self.genes]
-
 
 def _damped(score: Column) -> Column:
-    """A score on a log scale that keeps its sign; 0 for a row without any of the cells."""
+    """A score on a log scale that keeps its sign."""
     return or_zero(finite(F.asinh(score)))
 
 
-def _with_values(matrix: Matrix, features: Collection[Feature], keep: Sequence[str]) -> DataFrame:
-    """``row_id``, ``keep`` and ``values``, the row's damped score on each feature."""
-    key, sums = ["row_id", *keep], [feature.weights_in(matrix) for feature in features]
-    scores = weighted_sum_arrays(matrix.rows, key, cell_values(matrix.rows), sums, "values")
-    return scores.withColumn("values", F.transform("values", _damped))
-
-
 @dataclass(frozen=True)
 class RiskModel:
-    """A logistic model that names its genes, so it applies to any matrix that measures them."""
+    """A logistic model that names its genes, so it applies to any matrix that measures them.
+
+    ``features`` has a row per cluster: how often it lists each of its measured ``genes``, the
+    ``mean`` and ``deviation`` of its damped score, and its ``coefficient``.
+    """
 
     intercept: float
-    features: Sequence[Feature]
+    features: DataFrame
 
     def apply(self, matrix: Matrix, keep: Sequence[str] = ()) -> DataFrame:
         """``row_id``, ``keep`` and ``risk``, the probability of being a case, for each row."""
-        risk = self.risk([feature.cluster_id for feature in self.features]).alias("risk")
-        return _with_values(matrix, self.features, keep).select("row_id", *keep, risk)
-
-    def risk(self, cluster_ids: Sequence[str]) -> Column:
-        """That probability from ``values``, the damped scores of the given clusters."""
-        terms = records(
-            (
-                (cluster_ids.index(f.cluster_id), f.mean, f.coefficient / f.deviation)
-                for f in self.features
-            ),
-            "at int, mean double, slope double",
+        key, slope = ["row_id", *keep], F.col("coefficient") / F.col("deviation")
+        listed = self.features.select("cluster_id", F.explode("genes").alias("gene_id", "weight"))
+        index = ClusterIndex(listed.join(F.broadcast(matrix.columns()), "gene_id"))
+        (centre,) = self.features.agg(or_zero(F.sum(slope * F.col("mean")))).first()
+        scores = Lookup(self.features.drop("genes")).join(
+            score_sets(matrix, index, key), ["cluster_id"], spread_by=["row_id"]
         )
-
-        def log_odds(values: Column) -> Column:
-            parts = F.transform(terms, lambda t: t.slope * (F.get(values, t.at) - t.mean))
-            return self.intercept + array_sum(parts)
-
-        return 1 / (1 + F.exp(-bind(F.col("values"), log_odds)))
+        terms = scores.select(*key, (slope * _damped(F.col("score"))).alias("term")).union(
+            matrix.rows.select(*key, F.lit(self.intercept - centre))
+        )
+        # Decimals add up exactly, so rows with equal scores get the very same risk.
+        log_odds = F.sum(F.col("term").cast("decimal(27, 12)")).cast("double")
+        return terms.groupBy(*key).agg((1 / (1 + F.exp(-log_odds))).alias("risk"))
 
     def save(self, output: Output) -> None:
-        """Store the model as a table of one row."""
-        features = [feature._asdict() for feature in self.features]
-        output.write(local_table(output.spark, [(self.intercept, features)], _MODEL_SCHEMA))
+        """Store the model as a table, with the intercept in the row that has no cluster."""
+        intercept = local_table(output.spark, [[self.intercept]], "coefficient double")
+        output.write(self.features.unionByName(intercept, allowMissingColumns=True))
 
     @classmethod
     def load(cls, output: Output) -> "RiskModel":
         """The model that ``save`` stored."""
-        intercept, features = output.read().first()
-        return cls(intercept, [Feature(*feature) for feature in features])
+        table, is_intercept = output.read(), F.col("cluster_id").isNull()
+        return cls(table.where(is_intercept).first().coefficient, table.where(~is_intercept))
+
+
+class _Fit(NamedTuple):
+    """The scale of each feature, and the intercept followed by their coefficients."""
+
+    scale: ColumnScale
+    coefficients: np.ndarray
 
 
 def train_risk_model(arms: Matrix, index: ClusterIndex) -> RiskModel:
     """Fit one model to all rows of a matrix that has an ``arm``."""
     training = arms.rows.withColumns({"fold": F.lit(_NO_FOLD), "n_runs": F.lit(1)})
-    (model,), _ = _train(arms.with_rows(training), index, n_models=1)
-    return model
+    distinct = index.distinct()
+    ((scale, coefficients),) = _fit(_with_values(arms.with_rows(training), distinct), n_models=1)
+    listings = F.collect_set(F.struct(arms.gene_id(), "weight"))
+    genes = distinct.weights.groupBy("cluster_id").agg(F.map_from_entries(listings).alias("genes"))
+    numbers = local_table(
+        arms.rows.sparkSession,
+        zip(range(1, len(coefficients)), scale.means, scale.deviations, coefficients[1:]),
+        "nth bigint, mean double, deviation double, coefficient double",
+    )
+    features = number_rows(genes, ["cluster_id"], "nth").rows.join(numbers, "nth").drop("nth")
+    return RiskModel(float(coefficients[0]), features.where("deviation > 0"))
 
 
 def cross_validate(arms: Matrix, index: ClusterIndex, n_folds: int, seed: int) -> DataFrame:
     """``row_id``, ``patient_id``, ``label``, ``fold`` and the ``probability`` from the other folds.
 
-    The choice of clusters and their scaling, too, are learned without the held-out fold. Each
-    patient weighs the same in training, however many rows they have. One with very many would
-    otherwise shift all models but one, and the folds' probabilities could not be compared.
+    The penalties and the scaling, too, are learned without the held-out fold. Each patient weighs
+    the same in training, however many rows they have. One with very many would otherwise shift
+    all models but one, and the folds' probabilities could not be compared.
     """
     patients = checkpoint(arms.rows.groupBy("patient_id").agg(F.count("*").alias("n_runs")))
     repeated = Lookup(patients.where("n_runs > 1"))
     rows = repeated.join(arms.rows, ["patient_id"], spread_by=["row_id"], how="left")
     training = rows.fillna(1, "n_runs").withColumn("fold", patient_folds(patients, n_folds, seed))
-    _, predictions = _train(arms.with_rows(training), index, n_folds)
-    return predictions
+    examples = _with_values(arms.with_rows(training), index.distinct())
+    fits = _fit(examples, n_folds)
+
+    def held_out(folds: np.ndarray, values: np.ndarray) -> np.ndarray:
+        chances = [probability(scale.standardized(values), own) for scale, own in fits]
+        return np.take_along_axis(np.transpose(chances), folds[:, None], axis=1)
+
+    predicted = examples.withColumn("probability", map_rows(held_out, "fold", "values")[0])
+    return predicted.drop("n_runs", "values")
 
 
 def patient_folds(patients: DataFrame, n_folds: int, seed: int) -> Column:
@@ -133,66 +136,34 @@ def patient_folds(patients: DataFrame, n_folds: int, seed: int) -> Column:
     return F.get(constant(folds, "array<int>"), lot)
 
 
-def _train(arms: Matrix, index: ClusterIndex, n_models: int) -> tuple[list[RiskModel], DataFrame]:
-    """Fit model m to the rows outside ``fold`` m, and give those inside it a ``probability``.
+def _with_values(arms: Matrix, index: ClusterIndex) -> DataFrame:
+    """The stored examples, with their damped scores in order of cluster id as ``values``."""
+    rows = arms.padded().rows.withColumn("label", (F.col("arm") == CASE).cast("int"))
+    scores = index.score_arrays(rows, ["row_id", "patient_id", "label", "fold", "n_runs"], "values")
+    return checkpoint(scores.withColumn("values", F.transform("values", _damped)))
 
-    A row has the weight 1 / ``n_runs``.
-    """
-    matrix = arms.with_rows(arms.rows.withColumn("label", (F.col("arm") == CASE).cast("int")))
-    choices = _choose_features(matrix, index, n_models)
-    # The models mostly choose the same clusters, which are therefore scored once for all.
-    pool = {feature.cluster_id: feature for features in choices for feature in features}
-    cluster_ids = list(pool)
-    rows = checkpoint(
-        _with_values(matrix, pool.values(), ["patient_id", "label", "fold", "n_runs"])
-    )
 
-    def design(
-        labels: np.ndarray, folds: np.ndarray, n_runs: np.ndarray, values: np.ndarray
-    ) -> Iterator[tuple]:
-        for model, features in enumerate(choices):
-            chosen = values[:, [cluster_ids.index(f.cluster_id) for f in features]]
-            z_scores = (chosen - [f.mean for f in features]) / [f.deviation for f in features]
-            outside = folds != model
-            yield z_scores[outside], labels[outside], 1 / n_runs[outside]
-
-    widths = [len(features) for features in choices]
-    fits = fit_logistic(rows.select("label", "fold", "n_runs", "values"), design, widths, PENALTY)
-    models = []
-    for features, fit in zip(choices, fits):
-        intercept, *coefficients = fit.tolist()
-        fitted = [f._replace(coefficient=c) for f, c in zip(features, coefficients)]
-        models.append(RiskModel(intercept, fitted))
-    risks = (F.when(F.col("fold") == at, m.risk(cluster_ids)) for at, m in enumerate(models))
-    return models, rows.withColumn("probability", F.coalesce(*risks)).drop("n_runs", "values")
-
-
-def _choose_features(matrix: Matrix, index: ClusterIndex, n_models: int) -> list[list[Feature]]:
-    """For each model, the clusters that correlate most with the label outside its fold."""
-    scores = score_sets(matrix.padded(), index, ["row_id", "fold", "label", "n_runs"])
-    x, y, weight = _damped(F.col("score")), F.col("label"), 1 / F.col("n_runs")
-    terms = {"x": x, "y": y, "xx": x * x, "xy": x * y}
-    candidates = (
-        scores.groupBy("cluster_id", "fold")
-        .agg(
-            F.sum(weight).alias("n"), *(F.sum(weight * t).alias(name) for name, t in terms.items())
-        )
-        .withColumn("model", F.explode(indexes(n_models)))
-        .where("model != fold")
-        .groupBy("model", "cluster_id")
-        .agg(*((F.sum(name) / F.sum("n")).alias(name) for name in terms))
-        .withColumn("deviation", F.expr("sqrt(greatest(xx - x * x, 0))"))
-        .where(F.col("deviation") > _MIN_DEVIATION)
-        # Clusters with the same measured genes are equally strong, and one of them is enough.
-        .groupBy("model", F.expr("round(abs(xy - x * y) / deviation, 9) AS strength"))
-        .agg(F.min(F.struct("cluster_id", "x", "deviation")).alias("first"))
-    )
-    strongest = head_per_group(candidates, ["model"], MAX_FEATURES, [F.desc("strength")], "rank")
-    chosen = sorted(strongest.select("model", "first.*").collect())
-
-    columns = index.weights_of({row.cluster_id for row in chosen})
-    choices = [[] for _ in range(n_models)]
-    for model, cluster_id, mean, deviation in chosen:
-        genes = {matrix.genes[column]: weight for column, weight in columns[cluster_id]}
-        choices[model].append(Feature(cluster_id, genes, mean, deviation))
-    return choices
+def _fit(examples: DataFrame, n_models: int) -> list[_Fit]:
+    """Fit model m to the examples outside ``fold`` m, each with the weight 1 / ``n_runs``."""
+    rows = examples.select("label", "fold", "n_runs", "values")
+    (width,) = rows.select(F.size("values")).first() or (0,)
+
+    def weights(folds: np.ndarray, n_runs: np.ndarray) -> np.ndarray:
+        return (folds != np.arange(n_models)[:, None]) / n_runs
+
+    def power_sums(y: np.ndarray, folds: np.ndarray, n_runs: np.ndarray, x: np.ndarray) -> list:
+        y = y[:, None]
+        return [weights(folds, n_runs) @ term for term in (np.ones_like(y), y, x, x * x, x * y)]
+
+    n, *sums = sum_batches(rows, power_sums, *[(n_models, 1)] * 2, *[(n_models, width)] * 3)
+    y, x, xx, xy = (ratio(total, n) for total in sums)
+    deviations = np.sqrt(np.where(xx - x * x > _MIN_DEVIATION**2, xx - x * x, 0))
+    correlations = ratio(np.abs(xy - x * y), deviations * np.sqrt(np.abs(y * (1 - y))))
+    scales = list(map(ColumnScale, x, deviations))
+
+    def design(y: np.ndarray, folds: np.ndarray, n_runs: np.ndarray, x: np.ndarray) -> Iterator:
+        for scale, own in zip(scales, weights(folds, n_runs)):
+            yield scale.standardized(x[own > 0]), y[own > 0], own[own > 0]
+
+    penalties = PENALTY / np.maximum(correlations, _MIN_CORRELATION) ** 2
+    return list(map(_Fit, scales, fit_logistic(rows, design, penalties)))

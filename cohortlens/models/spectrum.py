@@ -6,12 +6,17 @@ from typing import NamedTuple
 import numpy as np
 from pyspark.sql import DataFrame
 
+from cohortlens.models.convergence import steps
 from cohortlens.operators.dense import sum_batches
 
-# Up to this width the whole gene-by-gene product is summed, in a single pass.
-MAX_GRAM_WIDTH = 1024
+# A pass sums about this many numbers, unless the wanted directions need more.
+CELLS_PER_PASS = 1 << 20
 SPARE_DIRECTIONS = 30
-MAX_PASSES = 50
+# The search restarts from its best directions when it holds more blocks than this.
+MAX_BLOCKS = 3
+MAX_PASSES = 200
+# A direction is found when its residual is below this share of its strength.
+TOLERANCE = 1e-7
 # A direction with a smaller share of the total is a rounding error.
 _NO_VARIANCE = 1e-12
 
@@ -25,38 +30,40 @@ class Spectrum(NamedTuple):
 
 
 def leading_directions(
-    rows: DataFrame, prepare: Callable[..., np.ndarray], width: int, k: int, tolerance: float = 1e-3
+    rows: DataFrame, prepare: Callable[..., np.ndarray], width: int, k: int
 ) -> Spectrum:
     """The first ``k`` right singular vectors of the matrix that ``prepare`` makes of ``rows``.
 
-    Directions without variance are left out. Each one's largest entry is positive. On a wide
-    matrix, passes go on until one adds less than ``tolerance`` to the captured sum of squares.
+    This is a restarted block Krylov method. Each pass multiplies a block of trial directions by
+    the gene-by-gene product, and the residuals of the best directions so far form the next block.
+    On a narrow matrix the first block spans everything, so one pass is enough. Directions without
+    variance are left out. Each one's largest entry is positive.
     """
     if width == 0:
         return Spectrum(np.zeros((0, 0)), np.zeros(0), 0.0)
 
-    def times_gram(basis: np.ndarray | None) -> list[np.ndarray]:
+    def times_gram(block: np.ndarray) -> list[np.ndarray]:
         def per_batch(*columns: np.ndarray) -> tuple:
             batch = prepare(*columns)
-            return batch.T @ (batch if basis is None else batch @ basis), np.square(batch).sum()
+            return batch.T @ (batch @ block), np.square(batch).sum()
 
-        return sum_batches(rows, per_batch, (width, width) if basis is None else basis.shape, ())
+        return sum_batches(rows, per_batch, block.shape, ())
 
-    if width <= MAX_GRAM_WIDTH:
-        gram, total = times_gram(None)
-        strengths, directions = np.linalg.eigh(gram)
-    else:
-        # Subspace iteration (Halko, Martinsson and Tropp, 2011) keeps only width x k numbers.
-        product = np.random.default_rng(0).standard_normal((width, k + SPARE_DIRECTIONS))
-        captured = 0.0
-        for _ in range(MAX_PASSES):
-            basis = np.linalg.qr(product).Q
-            product, total = times_gram(basis)
-            strengths, rotation = np.linalg.eigh(basis.T @ product)
-            previous, captured = captured, strengths[::-1][:k].sum()
-            if captured - previous <= tolerance * captured:
-                break
-        directions = basis @ rotation
+    size = min(max(CELLS_PER_PASS // width, k + SPARE_DIRECTIONS), width)
+    residuals = np.random.default_rng(0).standard_normal((width, size))
+    directions = products = np.zeros((width, 0))
+    for _ in steps(MAX_PASSES, "The search for the main directions"):
+        block = np.linalg.qr(np.c_[directions, residuals]).Q[:, directions.shape[1] :]
+        product, total = times_gram(block)
+        basis, products = np.c_[directions, block], np.c_[products, product]
+        strengths, rotation = np.linalg.eigh(basis.T @ products)
+        best = np.argsort(-strengths)[: MAX_BLOCKS * size]
+        directions, products = basis @ rotation[:, best], products @ rotation[:, best]
+        strengths = strengths[best]
+        residuals = (products - directions * strengths)[:, :size]
+        allowed = TOLERANCE * strengths[:k] + _NO_VARIANCE * total
+        if (np.linalg.norm(residuals[:, :k], axis=0) <= allowed).all():
+            break
 
     kept = [i for i in np.argsort(-strengths)[:k] if strengths[i] > _NO_VARIANCE * total]
     directions = directions[:, kept]

@@ -5,15 +5,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.functions.arrays import constant
+from cohortlens.models.convergence import steps
 from cohortlens.models.profiles import LogProfiles
 from cohortlens.operators.dense import map_rows, ratio, sum_batches
-from cohortlens.operators.ordering import head_rows
+from cohortlens.operators.matrix import melt
 from cohortlens.workspace import checkpoint
 
 STARTS = 32
-# The starts are drawn from this many profiles, picked at random with a preference for outliers.
-SEED_POOL = 128
-MAX_PASSES = 50
+MAX_PASSES = 200
 # The search ends when a pass lowers the best total distance by less than this share.
 TOLERANCE = 1e-3
 
@@ -23,26 +22,30 @@ def _distances(profiles: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.column_stack([np.square(profiles - centre).sum(axis=1) for centre in centres])
 
 
-def _seed_pool(rows: DataFrame, seed: int) -> np.ndarray:
-    """Distinct profiles, sampled in proportion to their squared distance from the overall mean."""
-    digest = F.xxhash64(F.lit(seed), "profile")
-    uniform = (F.pmod("digest", F.lit(2**52)) + 1) / (2**52 + 1)
-    weight = F.aggregate("profile", F.lit(1e-9), lambda total, value: total + value * value)
-    distinct = rows.groupBy(digest.alias("digest")).agg(
-        F.min("row_id").alias("row_id"), F.max(weight).alias("weight")
-    )
-    drawn = head_rows(distinct, SEED_POOL, [-F.log(uniform) / F.col("weight")])
-    pool = rows.join(F.broadcast(drawn), "row_id", "semi").collect()
-    return np.unique([row.profile for row in pool], axis=0)
+def _draw_starts(rows: DataFrame, width: int, k: int, seed: int) -> np.ndarray:
+    """For each start, up to ``k`` different profiles by the k-means++ rule over all rows.
 
-
-def _spread_out(pool: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    """``k`` different profiles by the k-means++ rule (Arthur and Vassilvitskii, 2007)."""
-    centres = [pool[random.integers(len(pool))]]
-    while len(centres) < k:
-        nearest = _distances(pool, np.array(centres)).min(axis=1)
-        centres.append(pool[random.choice(len(pool), p=nearest / nearest.sum())])
-    return np.array(centres)
+    A profile is drawn in proportion to its squared distance from the start's nearest centre
+    (Arthur and Vassilvitskii, 2007), by letting all rows run a race with exponential times.
+    """
+    centres = np.zeros((STARTS, 0, width))
+
+    def speeds(batch: np.ndarray) -> np.ndarray:
+        if not centres.shape[1]:
+            return np.ones((len(batch), STARTS))
+        return np.column_stack([_distances(batch, own).min(axis=1) for own in centres])
+
+    for turn in range(k):
+        digest = F.xxhash64(F.lit(seed), F.lit(turn), "column", "row_id")
+        time = -F.log((F.pmod(digest, F.lit(2**52)) + 1) / (2**52 + 1)) / F.col("speed")
+        racers = melt(rows, map_rows(speeds, "profile"), ["row_id"], "speed").where("speed > 0")
+        winners = dict(racers.groupBy("column").agg(F.min_by("row_id", time)).collect())
+        if len(winners) < STARTS:
+            break
+        drawn = dict(rows.where(F.col("row_id").isin(*winners.values())).collect())
+        added = np.array([[drawn[winners[start]]] for start in range(STARTS)])
+        centres = np.concatenate([centres, added], axis=1)
+    return centres
 
 
 def _best_centres(profiles: DataFrame, starts: np.ndarray) -> np.ndarray:
@@ -54,7 +57,7 @@ def _best_centres(profiles: DataFrame, starts: np.ndarray) -> np.ndarray:
         members = closeness.argmax(axis=1)[:, None] == np.arange(centres.shape[1])[:, None]
         return members.sum(axis=2), members @ batch, np.square(batch).sum()
 
-    for _ in range(MAX_PASSES):
+    for _ in steps(MAX_PASSES, "K-means"):
         sizes, sums, squares = sum_batches(profiles, assign, starts.shape[:2], starts.shape, ())
         means = ratio(sums, sizes[..., None])
         costs = np.where(sizes.all(axis=1), squares - (means * sums).sum(axis=(1, 2)), np.inf)
@@ -97,10 +100,9 @@ def find_subtypes(profiles: LogProfiles, k: int, seed: int) -> tuple[DataFrame,
     fewer distinct profiles.
     """
     rows = checkpoint(profiles.rows.select("row_id", profiles.centred().alias("profile")))
-    pool, random = _seed_pool(rows, seed), np.random.default_rng(seed)
-    if len(pool) == 0:
-        return rows.selectExpr("row_id", "0 AS subtype", "0D AS distance_sq"), pool
-    starts = np.array([_spread_out(pool, min(k, len(pool)), random) for _ in range(STARTS)])
+    starts = _draw_starts(rows, profiles.width, k, seed)
+    if not starts.shape[1]:
+        return rows.selectExpr("row_id", "0 AS subtype", "0D AS distance_sq"), starts[0]
     grouped, means = _assign(rows, _best_centres(rows.select("profile"), starts))
     grouped = checkpoint(grouped)
 

@@ -56,16 +56,21 @@ def shrunken_batch_correction(
 
 
 def impute_missing_cells(
-    spark: SparkSession, data_dir: str, hold_out_every: int = 20, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    hold_out_every: int = 20,
+    rank: int | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Predict the gaps of every row that has a number, and test the predictions on held-out cells.
 
     A number is hidden from the model if ``row_id + pos`` is divisible by ``hold_out_every``. The
     table ``matrix`` keeps every observed number and fills the gaps on the same scale. The table
     ``held_out_error`` compares the model's error on log values with that of the column means.
+    Without a ``rank``, the model gets as many factors as stand out from the noise.
     """
     output = Output.of_job(spark, output_dir, "impute_missing_cells")
-    imputation = Imputation(Study(spark, data_dir).matrix, hold_out_every)
+    imputation = Imputation(Study(spark, data_dir).matrix, hold_out_every, rank)
     concurrently(
         spark,
         lambda: (output / "matrix").write(imputation.completed()),

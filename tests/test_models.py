@@ -3,6 +3,9 @@
 import numpy as np
 import pytest
 
+from cohortlens.models.convergence import NotConverged
+from cohortlens.models.imputation import FactorModel
+from cohortlens.models.profiles import LogProfiles
 from cohortlens.models.programs import program_usage
 from cohortlens.models.risk import RiskModel
 from cohortlens.plans.genes.gene_pairs import coexpression_modules
@@ -20,7 +23,8 @@ from cohortlens.plans.learning.unsupervised import (
 from cohortlens.plans.quality.checks import find_sample_mixups
 from cohortlens.plans.quality.corrections import impute_missing_cells, shrunken_batch_correction
 from cohortlens.sources.outputs import Output
-from tests.support import auc, log_matrix, query_shared, stored, tuples, write_study
+from cohortlens.sources.study import Study
+from tests.support import add_part, auc, log_matrix, query_shared, stored, tuples, write_study
 
 
 def planted_study(folder, logs, codes, batches=None, patients=None):
@@ -109,7 +113,7 @@ def test_risk_rises_with_the_stage_of_disease(spark, sample_dir, best_single_auc
     assert auc(arms.risk, arms.cohort == "ad") > best_single_auc
     assert all(
         f.genes and f.deviation > 0
-        for f in RiskModel.load(Output(spark, str(tmp_path / "model"))).features
+        for f in RiskModel.load(Output(spark, str(tmp_path / "model"))).features.collect()
     )
 
 
@@ -161,12 +165,12 @@ def test_each_of_a_few_distinct_profiles_is_its_own_subtype(spark, tmp_path, gro
 
 
 @pytest.mark.parametrize(
-    ("study", "max_gram_width"), [("awkward_dir", 100), ("sample_dir", 1000), ("sample_dir", 0)]
+    ("study", "cells_per_pass"), [("awkward_dir", 100), ("sample_dir", 10**6), ("sample_dir", 0)]
 )
 def test_principal_components_are_those_of_the_exact_decomposition(
-    spark, request, monkeypatch, study, max_gram_width
+    spark, request, monkeypatch, study, cells_per_pass
 ):
-    monkeypatch.setattr("cohortlens.models.spectrum.MAX_GRAM_WIDTH", max_gram_width)
+    monkeypatch.setattr("cohortlens.models.spectrum.CELLS_PER_PASS", cells_per_pass)
     monkeypatch.setattr("cohortlens.operators.dense.FAN_IN", 3)
     data_dir = request.getfixturevalue(study)
     left, singular, _ = np.linalg.svd(centred(log_matrix(data_dir)[2]), full_matrices=False)
@@ -177,6 +181,59 @@ def test_principal_components_are_those_of_the_exact_decomposition(
     )
 
 
+@pytest.mark.parametrize(
+    "job",
+    [principal_components, expression_programs, impute_missing_cells, hidden_factor_adjustment],
+)
+def test_a_wide_matrix_gets_the_exact_decomposition(spark, tmp_path, monkeypatch, job):
+    random = np.random.default_rng(0)
+    logs = 12 + random.normal(0, 0.5, (90, 9)) @ random.normal(size=(9, 1200))
+    data_dir = planted_study(tmp_path, logs + random.normal(0, 0.3, logs.shape), ["1", "4"] * 45)
+    results = []
+    for cells_per_pass in (1200**2, 0):
+        monkeypatch.setattr("cohortlens.models.spectrum.CELLS_PER_PASS", cells_per_pass)
+        rows = tuples(job(spark, data_dir).drop("rank"))
+        results.append([value for row in rows for value in row if isinstance(value, float)])
+    np.testing.assert_allclose(*results, rtol=1e-4, atol=1e-4)
+
+
+def test_a_fit_that_does_not_converge_says_so(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr("cohortlens.models.subtypes.MAX_PASSES", 1)
+    with pytest.raises(NotConverged, match="K-means"):
+        patient_subtypes(spark, awkward_dir)
+
+
+def test_every_distinct_cluster_enters_the_risk_model(spark, tmp_path, monkeypatch):
+    random = np.random.default_rng(0)
+    logs = random.normal(8, 1, (120, 90)) + 0.3 * (np.arange(120) % 2)[:, None]
+    data_dir = planted_study(tmp_path / "study", logs, ["1", "4"] * 60)
+    add_part(tmp_path / "study", "gene_clusters", [("copy", None, None, None, "7;unmeasured")])
+    whole = tuples(mci_risk_scores(spark, data_dir, str(tmp_path)), "row_id", "risk")
+    assert RiskModel.load(Output(spark, str(tmp_path / "model"))).features.count() == 90
+    monkeypatch.setattr("cohortlens.models.logistic.COEFFICIENTS_PER_BLOCK", 40)
+    in_blocks = tuples(mci_risk_scores(spark, data_dir), "row_id", "risk")
+    np.testing.assert_allclose(in_blocks, whole, atol=0.01)
+
+
+def test_a_gene_that_helps_only_beside_another_enters_the_signature(spark, tmp_path):
+    random = np.random.default_rng(0)
+    logs, background = random.normal(8, 1, (200, 150)), random.normal(8, 1, 100).repeat(2)
+    logs[:, 0], logs[:, 1] = background + np.arange(200) % 2, background
+    signature = sparse_marker_genes(spark, planted_study(tmp_path, logs, ["1", "4"] * 100), size=2)
+    assert tuples(signature, "gene_id") == [("0",), ("1",)]
+
+
+@pytest.mark.parametrize("n_factors", [0, 3, 40])
+def test_imputation_takes_its_rank_from_the_spectrum(spark, tmp_path, n_factors):
+    random = np.random.default_rng(0)
+    # Loadings of equal size leave every standardized gene the same share of noise.
+    logs = 20 + random.normal(0, 0.4, (400, n_factors)) @ random.choice([-1, 1], (n_factors, 200))
+    data_dir = planted_study(tmp_path, logs + random.normal(0, 0.3, logs.shape), ["1"] * 400)
+    profiles = LogProfiles.of(Study(spark, data_dir).matrix, skip_empty=True)
+    assert FactorModel.fit(profiles).loadings.shape == (200, n_factors)
+    assert FactorModel.fit(profiles, rank=2).loadings.shape == (200, 2)
+
+
 def test_the_saved_directions_project_new_samples(spark, awkward_dir, tmp_path):
     coordinates = [
         row[2] for row in tuples(principal_components(spark, awkward_dir, 2, str(tmp_path)))
