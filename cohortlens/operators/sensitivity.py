@@ -9,9 +9,16 @@ from pyspark.sql import functions as F
 from cohortlens.functions.arrays import constant, records
 from cohortlens.functions.cells import finite, or_zero
 from cohortlens.functions.codes import ARMS, CASE, CONTROL
-from cohortlens.functions.moments import Moments, combine, settled_variance, t_statistic
+from cohortlens.functions.moments import Moments, combine, t_statistic
 from cohortlens.operators.cohorts import select_arms
-from cohortlens.operators.contrasts import group_stats, in_arm, pool_moments, t_aggregate, t_score
+from cohortlens.operators.contrasts import (
+    group_stats,
+    in_arm,
+    pool_moments,
+    t_aggregate,
+    t_score,
+    t_scores,
+)
 from cohortlens.operators.joins import Lookup
 from cohortlens.operators.matrix import Matrix
 from cohortlens.operators.scoring import ARM_SUBJECT, SUBJECT, ClusterIndex, cell_values, score_sets
@@ -20,6 +27,8 @@ from cohortlens.workspace import checkpoint, measure, stage
 
 # Subtracting a batch loses too many digits if it leaves less than this share of the scatter.
 MIN_SCATTER_LEFT = 1e-4
+# Subtracting a gene does if the deviation that is left is under this share of the operands.
+MIN_DEVIATION_LEFT = 1e-5
 # Half a unit in the sixth decimal, at which deviations are compared with the clipping limit.
 _HALF_UNIT = 5e-7
 
@@ -74,7 +83,7 @@ def t_without_each_gene(matrix: Matrix, index: ClusterIndex) -> DataFrame:
     """``cluster_id``, ``gene_id``, ``t_all`` and ``t_without``, for clusters with several genes.
 
     A score without a gene is the score less the gene's share, so the work is linear in the size of
-    a cluster rather than quadratic.
+    a cluster rather than quadratic. Only where a gene dwarfs the others are those summed afresh.
     """
     arms, trial = matrix.transform(select_arms), ["cluster_id", "gene_id"]
     listings = index.weights.select("cluster_id", matrix.gene_id(), "weight").distinct()
@@ -82,17 +91,33 @@ def t_without_each_gene(matrix: Matrix, index: ClusterIndex) -> DataFrame:
         shares = _gene_totals_by_join(arms, index, listings)
     else:
         shares = _gene_totals_in_place(arms, index.clusters)
-    score = F.col("score")
-
-    def rest_of(arm: str) -> Moments:
-        rest = Moments.of(in_arm(arm, score - F.col("weight") * or_zero(F.col("total"))))
-        # The subtraction leaves rounding errors on the scale of the whole score.
-        return Moments(rest.n, rest.mean, settled_variance(rest.var, F.sqrt(F.avg(score * score))))
-
-    t_without = t_statistic(rest_of(CASE), rest_of(CONTROL)).alias("t_without")
-    statistics = shares.groupBy(*trial).agg(t_aggregate().alias("t_all"), t_without)
+    score, share = F.col("score"), F.col("weight") * or_zero(F.col("total"))
+    cases, controls = (Moments.of(in_arm(arm, score - share)) for arm in ARMS)
+    floor = MIN_DEVIATION_LEFT * F.max(F.abs(share))
+    statistics = shares.groupBy(*trial).agg(
+        t_aggregate().alias("t_all"),
+        t_statistic(cases, controls).alias("t_without"),
+        (F.nanvl(F.greatest(cases.std, controls.std), F.lit(0.0)) < floor).alias("inexact"),
+    )
     sized = listings.withColumn("n_genes", F.count("*").over(Window.partitionBy("cluster_id")))
-    return sized.where("n_genes > 1").select(*trial).join(statistics, trial, "left")
+    trials = sized.where("n_genes > 1").select(*trial).join(statistics, trial, "left")
+    trials, counts = measure(checkpoint, trials, inexact=F.count_if("inexact"))
+    if counts["inexact"]:
+        afresh = _t_of_other_genes(arms, index, trials.where("inexact").select(*trial))
+        t_without = F.when(F.col("inexact"), F.col("t_score")).otherwise(F.col("t_without"))
+        trials = trials.join(afresh, trial, "left").withColumn("t_without", t_without)
+    return trials.select(*trial, "t_all", "t_without")
+
+
+def _t_of_other_genes(arms: Matrix, index: ClusterIndex, trials: DataFrame) -> DataFrame:
+    """The ``t_score`` of each ``cluster_id`` when its ``gene_id`` has the weight 0."""
+    name = F.to_json(F.struct(*trials.columns)).alias("cluster_id")
+    weight = F.when(arms.gene_id() == F.col("gene_id"), 0).otherwise(F.col("weight"))
+    listed = trials.join(index.weights, "cluster_id")
+    weights = listed.select(name, "column", weight.alias("weight"))
+    report = t_scores(score_sets(arms, ClusterIndex(weights), ARM_SUBJECT))
+    named = report.select(F.from_json("cluster_id", trials.schema).alias("trial"), "t_score")
+    return named.select("trial.*", "t_score")
 
 
 def _columns_by_gene(matrix: Matrix) -> dict[str, Weights]:
