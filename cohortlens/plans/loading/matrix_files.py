@@ -8,7 +8,13 @@ from cohortlens.operators.cohorts import label_cohorts
 from cohortlens.operators.joins import Lookup, local_table
 from cohortlens.operators.matrix import clean_values, melt, melt_matrix
 from cohortlens.operators.validation import line_problems
-from cohortlens.sources.matrix_file import gene_fields, has_id_fields, parse_matrix, read_matrix
+from cohortlens.sources.matrix_file import (
+    gene_fields,
+    has_id_fields,
+    id_fields,
+    parse_matrix,
+    read_matrix,
+)
 from cohortlens.sources.outputs import Output
 from cohortlens.sources.study import Study
 from cohortlens.sources.text import HeadedLines, read_lines, write_lines
@@ -123,21 +129,11 @@ def lab_cells(lines: DataFrame) -> DataFrame:
     named = F.arrays_zip(
         gene_fields(F.col("header")).alias("gene_id"), gene_fields(line).alias("text")
     )
-    patient_id = F.substring_index(line, ",", 1).alias("patient_id")
-    rows = data.where(line != F.col("header")).select(
-        "file_name", "line_id", patient_id, named.alias("cells")
-    )
-    cells = melt(
-        rows, "cells", ["file_name", "line_id", "patient_id"], "cell"
-    ).select("*", "cell.*")
-    return cells.dropna(subset=["gene_id", "text"]).select(
-        "file_name",
-        "line_id",
-        "patient_id",
-        "column",
-        "gene_id",
-        number(F.col("text")).alias("value"),
-    )
+    ids = dict(zip(("patient_id", "diagnosis"), id_fields(line)))
+    sample, rows = ["file_name", "line_id", *ids], data.where(line != F.col("header"))
+    cells = melt(rows.withColumns(ids), named, sample, "cell").select("*", "cell.*")
+    value = number(F.col("text")).alias("value")
+    return cells.dropna(subset=["gene_id", "text"]).select(*sample, "column", "gene_id", value)
 
 
 def merge_lab_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

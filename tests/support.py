@@ -85,11 +85,15 @@ def stop_before_completing(version: str) -> Iterator[None]:
 def started_together(
     request: pytest.FixtureRequest, check: Callable
 ) -> Iterator[dict[str, Future]]:
-    """Start ``check`` with the parameters of each selected test of a module; yields the futures.
+    """Start ``check`` with the parameters of each test that uses the fixture; yields futures.
 
     One small job leaves most cores idle, so a few run at a time.
     """
-    selected = [item for item in request.session.items if item.module is request.module]
+    selected = [
+        item
+        for item in request.session.items
+        if item.module is request.module and request.fixturename in item.fixturenames
+    ]
     pool = ThreadPoolExecutor(4)
     yield {item.nodeid: pool.submit(check, **item.callspec.params) for item in selected}
     pool.shutdown(cancel_futures=True)
