@@ -43,6 +43,11 @@ def stage(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def release_shuffles(frame: DataFrame) -> None:
+    """Free the shuffle files of a checkpointed ``frame`` now, not at some garbage collection."""
+    frame._jdf.queryExecution().toRdd().cleanShuffleDependencies(True)
+
+
 def measure(
     store: Callable[[DataFrame], DataFrame], frame: DataFrame, **aggregates: Column
 ) -> tuple[DataFrame, dict[str, Any]]:
