@@ -92,13 +92,13 @@ def _candidate_parts(docs: DataFrame, detectors: Sequence[Detector], scope_break
         lambda parts: F.when(F.size(parts) > 0, F.concat(parts, breaks)),
     )
     matches = identified_texts(docs).select("doc_id", F.posexplode(found).alias("serial", "match"))
-    by_document = Window.partitionBy("doc_id")
+    by_document, by_kind = Window.partitionBy("doc_id"), Window.partitionBy("doc_id", "kind")
     is_break = F.col("role") == "scope_break"
     return (
         matches.select("doc_id", "serial", "match.*")
         .repartition("doc_id")
         .distinct()
-        .withColumn("end", F.sum("step").over(Window.partitionBy("doc_id", "kind").orderBy("serial")))
+        .withColumn("end", F.sum("step").over(by_kind.orderBy("serial")))
         .withColumn("start", F.col("end") - F.col("length"))
         .withColumn("scope", F.count_if(is_break).over(by_document.orderBy("start")))
         .where(~is_break & F.col("plausible"))

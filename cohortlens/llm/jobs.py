@@ -74,9 +74,8 @@ def mix_sources(
     """Decide how many words to take of each document so that the sources meet their weights."""
     plan = plan_mix(read_table(spark, data_dir, "documents"), weights, budget, max_copies)
     taken = (F.col("copies") * F.col("size")).alias("taken")
-    return plan.select(
-        "document.doc_id", "size", "source_size", "target", taken, "document.source", "rate", "copies"
-    )
+    details = "document.source", "rate", "copies"
+    return plan.select("document.doc_id", "size", "source_size", "target", taken, *details)
 
 
 def score_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +96,7 @@ def score_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
 def pack_documents(
     spark: SparkSession, data_dir: str, window: int = WINDOW, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """Lay all documents out in training sequences: where each piece goes, with its ids' checksum."""
+    """Pack all documents into training sequences: each piece's place and its ids' checksum."""
     tokenizer = tokenizer_path(TOKENIZER, tokenizer_dir)
     pieces = cut_pieces(_documents(spark, data_dir), tokenizer, END_ID, window)
     checksum = F.crc32("ids").alias("ids_crc32")
@@ -120,7 +119,8 @@ def search_neighbours(
 
 def fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each document a fingerprint from which later changes of its paragraphs can be told."""
-    return compare_versions(read_table(spark, data_dir, "documents")).select("doc_id", "fingerprint")
+    docs = read_table(spark, data_dir, "documents")
+    return compare_versions(docs).select("doc_id", "fingerprint")
 
 
 def deduplicate_lines(spark: SparkSession, data_dir: str, width: int = 3) -> DataFrame:

@@ -232,8 +232,8 @@ def near_duplicate_groups(
         sketches.drop("signature"), labels.drop("doc_id"), "digest", "doc_id", how="left"
     )
     component = F.coalesce("component", "doc_id")
-    kept = component == F.col("doc_id")
-    return labelled.select("doc_id", "n_shingles", component.alias("component_id"), kept.alias("kept"))
+    kept = (component == F.col("doc_id")).alias("kept")
+    return labelled.select("doc_id", "n_shingles", component.alias("component_id"), kept)
 
 
 def drop_near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:

@@ -46,7 +46,8 @@ def place_pieces(pieces: DataFrame, window: int, depth: int = 3) -> DataFrame:
     """
     n_classes = min(window, LENGTH_CLASSES)
     length, rank = F.col("piece.length"), F.col("rank")
-    stored = stage(pieces.select(F.monotonically_increasing_id(), F.struct("*")).toDF("id", "piece"))
+    identified = pieces.select(F.monotonically_increasing_id(), F.struct("*"))
+    stored = stage(identified.toDF("id", "piece"))
     classed = stored.select(
         "id",
         length.cast("bigint").alias("length"),

@@ -131,7 +131,7 @@ def difference(old: Column, new: Column, width: Column | int = CELLS_PER_TABLE)
         return F.when(F.array_size(state["cells"]) == 0, F.struct(*sides))
 
     def peel_all(cells: Column) -> Column:
-        # A pass either empties a cell for good or gives up, so no more passes than cells are needed.
+        # A pass empties a cell for good or gives up, so one pass per cell is enough.
         nothing = F.array().cast("array<bigint>")
         return F.aggregate(cells, progress(cells, nothing, nothing), peel, finish)
 

@@ -51,7 +51,7 @@ def _steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _nearest(
     query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int
 ) -> pa.RecordBatch:
-    """The ``k`` nearest other vectors of each query. A product shortlists, and exact sums decide."""
+    """Each query's ``k`` nearest other vectors. A product shortlists, and exact sums decide."""
     with np.errstate(over="ignore", invalid="ignore"):
         rough = squared_distances(queries, vectors)
         is_own = query_ids[:, None] == ids
@@ -143,8 +143,8 @@ class NeighbourIndex:
         def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for step in _steps(batches):
                 homes = graph.assign(to_numpy(step["embedding"]), *closure)
-                lists = pa.ListArray.from_arrays(offsets_of(np.bincount(homes.rows)), homes.centroids)
-                yield step.append_column("lists", lists)
+                bounds = offsets_of(np.bincount(homes.rows))
+                yield step.append_column("lists", pa.ListArray.from_arrays(bounds, homes.centroids))
 
         schema = "vec_id bigint, embedding array<double>, lists array<bigint>"
         replicas = stage(usable.mapInArrow(assign, schema)).withColumn("list", F.explode("lists"))

@@ -33,8 +33,8 @@ def repeated_line_numbers(docs: DataFrame, width: int = 3) -> DataFrame:
     """``doc_id`` and ascending ``removed_lines``, from 0, of the documents that lose any."""
     windows = stage(_windows(docs, width))
     place = F.struct("doc_id", "line")
-    counted = windows.groupBy("window").agg(F.min(place).alias("first"), F.count("*").alias("count"))
-    repeated = stage(counted.where(F.col("count") > 1))
+    totals = F.min(place).alias("first"), F.count("*").alias("count")
+    repeated = stage(windows.groupBy("window").agg(*totals).where(F.col("count") > 1))
     occurrences = salted_join(windows, repeated, "window", spread_by="doc_id", sizes=repeated)
     covered = F.transform(F.collect_set("line"), lambda line: F.sequence(line, line + width - 1))
     return (

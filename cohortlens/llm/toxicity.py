@@ -128,11 +128,12 @@ def _minimise_risk(
 ) -> np.ndarray:
     """Non-negative cue weights and an intercept, under the sigmoid loss.
 
-    While the estimated risk on clean texts is negative, its gradient is followed upwards.
+    The losses of calling a text clean and toxic add up to 1. While the estimated risk on clean
+    texts is negative, its gradient is followed upwards.
     """
 
     def risk(examples: _Incidence, weights: np.ndarray) -> tuple[float, np.ndarray]:
-        """The mean loss of calling ``examples`` clean, and its gradient; toxic costs 1 less that."""
+        """The mean loss of calling ``examples`` clean, and its gradient."""
         losses = sigmoid(examples.margins(weights))
         slope = examples.mean_gradient(losses * (1 - losses), n_cues)
         return losses.sum() / max(examples.n_texts, 1), slope
@@ -167,7 +168,7 @@ class ToxicityModel(NamedTuple):
         max_examples: int = 50_000,
         max_cues: int = 1 << 16,
     ) -> "ToxicityModel":
-        """Learn from ``toxic`` documents and from ``unlabelled`` ones, of which ``prior`` are toxic.
+        """Learn from ``toxic`` documents and ``unlabelled`` ones, of which ``prior`` are toxic.
 
         The ``max_cues`` best-attested cues are chosen from counts over both whole tables. Their
         weights are fitted on at most ``max_examples`` documents of each. Null texts are empty, rows

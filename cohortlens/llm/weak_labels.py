@@ -127,7 +127,8 @@ class QualityModel(NamedTuple):
         examples = sample.toArrow().sort_by("doc_id")
         if not examples.num_rows:
             return cls(labels, np.zeros(FORM_BUCKETS + WORD_BUCKETS + 1))
-        return cls(labels, _fit_scorer(to_numpy(examples["features"]), to_numpy(examples["target"])))
+        features, targets = to_numpy(examples["features"]), to_numpy(examples["target"])
+        return cls(labels, _fit_scorer(features, targets))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add or overwrite ``score``, the probability that a whole text is good, and ``kept``.

@@ -47,7 +47,8 @@ def test_toxic_texts_that_nobody_confirmed_are_found_among_the_unlabelled(spark)
     texts = {i: prose(i) + (f" {insults[i % 3]}" if i % 5 == 0 else "") for i in range(1500)}
     docs = texts_table(spark, texts)
     model = ToxicityModel.fit(docs.where("doc_id % 25 = 0"), docs, prior=0.2, max_examples=1000)
-    assert tuples(model.score(docs).where("score >= 0.5"), "doc_id") == [(i,) for i in range(0, 1500, 5)]
+    flagged = model.score(docs).where("score >= 0.5")
+    assert tuples(flagged, "doc_id") == [(i,) for i in range(0, 1500, 5)]
     long = prose(0, 40_000)
     scores = model.score(texts_table(spark, [*ODD_ROWS, (20, long), (21, f"{long} snarlpots")]))
     assert tuples(scores.where("score >= 0.1"), "doc_id") == [(21,)]
@@ -56,7 +57,8 @@ def test_toxic_texts_that_nobody_confirmed_are_found_among_the_unlabelled(spark)
 def test_without_toxic_examples_every_row_gets_the_prior(spark):
     docs = with_columns_named(texts_table(spark, ODD_ROWS), "score key")
     model = ToxicityModel.fit(docs.limit(0), docs.limit(0), prior=0.25)
-    assert tuples(model.score(docs), "key", "score") == [("mine", pytest.approx(0.25))] * len(ODD_ROWS)
+    scored = tuples(model.score(docs), "key", "score")
+    assert scored == [("mine", pytest.approx(0.25))] * len(ODD_ROWS)
     assert model.score(docs.limit(0)).count() == 0
 
 
@@ -72,7 +74,7 @@ def test_the_label_model_recovers_the_accuracies_of_simulated_labellers():
     assert ((model.posterior(votes) >= 0.5) == is_good).mean() > (majority == is_good).mean()
 
 
-def test_quality_agrees_with_labels_that_it_never_saw(spark, sample_dir, sample_texts, sample_labels):
+def test_quality_agrees_with_unseen_labels(spark, sample_dir, sample_texts, sample_labels):
     kept = dict(tuples(score_quality(spark, sample_dir), "doc_id", "kept"))
     assert kept.keys() == sample_texts.keys()
     for quality in (0, 1):
@@ -82,16 +84,19 @@ def test_quality_agrees_with_labels_that_it_never_saw(spark, sample_dir, sample_
 
 @pytest.mark.parametrize("n_junk", [0, 6, 400])
 def test_prose_stays_and_junk_goes_whatever_their_shares(spark, n_junk):
-    spoil = [lambda t: t.upper().replace(" ", "!! "), lambda t: t.replace(" ", " | "), lambda t: t[:9] * 90]
-    texts = {i: prose(i) for i in range(300)} | {-1 - i: spoil[i % 3](f"buy {prose(i)}") for i in range(n_junk)}
-    docs = texts_table(spark, texts)
-    assert tuples(QualityModel.fit(docs).score(docs).where("kept"), "doc_id") == [(i,) for i in range(300)]
+    def junk(seed):
+        text = f"buy {prose(seed)}"
+        return [text.upper().replace(" ", "!! "), text.replace(" ", " | "), text[:9] * 90][seed % 3]
+
+    docs = texts_table(spark, enumerate([*map(prose, range(300)), *map(junk, range(n_junk))]))
+    kept = QualityModel.fit(docs).score(docs).where("kept")
+    assert tuples(kept, "doc_id") == [(i,) for i in range(300)]
 
 
 def test_quality_of_odd_rows_clashing_columns_and_empty_tables(spark):
     docs = with_columns_named(texts_table(spark, ODD_ROWS), "score kept votes")
     rows = tuples(QualityModel.fit(docs).score(docs), "doc_id", "votes", "kept", "score")
-    assert [row for row in rows if row[0] in (0, 1, 2)] == [(i, "mine", False, 0.0) for i in range(3)]
+    assert rows[1:4] == [(i, "mine", False, 0.0) for i in range(3)]
     assert rows[0][1:] == rows[-1][1:] == rows[-2][1:]
     untrained = QualityModel.fit(docs.limit(0))
     assert untrained.score(docs.limit(0)).count() == 0

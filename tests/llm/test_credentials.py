@@ -9,8 +9,9 @@ from tests.llm.corpora import ODD_TEXTS, texts_table, with_columns_named
 from tests.support import tuples
 
 ACCESS, KEY = "AKIA" + "MADEUP0123456789", "madeUp/Key+9" * 3 + "XYZW"
+ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
 STANDALONE = {
-    "assign": (r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 2, 12),
+    "assign": (ASSIGNMENT, 2, 12),
     "access": (r"AKIA[A-Z0-9]+", 0, 18),
     "hex": (r"[0-9a-f]+", 0, 16),
 }

@@ -68,7 +68,8 @@ def test_a_hot_source_is_mixed_alike_under_any_partitioning_and_join(spark, monk
     monkeypatch.setattr(mixing, "DOCUMENTS_PER_LOT", 40)
     first = tuples(plan_mix(docs, (3, 1, 2), 1.5), "document.doc_id", "copies")
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
-    assert tuples(plan_mix(docs.repartition(5), (3, 1, 2), 1.5), "document.doc_id", "copies") == first
+    second = plan_mix(docs.repartition(5), (3, 1, 2), 1.5)
+    assert tuples(second, "document.doc_id", "copies") == first
 
 
 def test_odd_rows_and_clashing_columns(spark):

@@ -42,7 +42,8 @@ def drifting_copies(seed, n):
 
 
 def test_signatures_are_unbiased_and_vary_less_than_minhash():
-    texts = [" ".join(f"{pair}-{i}" for i in span) for pair in range(3000) for span in ((0, 1, 2), (1, 2, 3))]
+    spans = (range(0, 3), range(1, 4))
+    texts = [" ".join(f"{pair}-{i}" for i in span) for pair in range(3000) for span in spans]
     signatures = ShingleSets.of(pa.array(texts), 1).signatures(32)
     estimates = (signatures[::2] == signatures[1::2]).mean(axis=1)
     assert estimates.mean() == pytest.approx(0.5, abs=0.005)
@@ -76,7 +77,8 @@ def test_crowded_buckets_and_odd_texts_match_all_pairs(spark, monkeypatch):
 def test_repeated_rows_missing_ids_and_clashing_columns(spark):
     rows = [(doc_id, prose(0)) for doc_id in (None, 1, 1, 2, 2)]
     docs = with_columns_named(texts_table(spark, rows), "kept component digest document")
-    assert tuples(drop_near_duplicates(docs), "doc_id", "kept") == [(i, "mine") for i in (None, 1, 1)]
+    remaining = drop_near_duplicates(docs)
+    assert tuples(remaining, "doc_id", "kept") == [(i, "mine") for i in (None, 1, 1)]
 
 
 def test_an_empty_table_stays_empty(spark):

@@ -2,7 +2,7 @@
 
 import zlib
 from collections import Counter, defaultdict
-from itertools import combinations
+from itertools import combinations, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -21,7 +21,8 @@ from cohortlens.operators.joins import local_table
 from tests.llm.corpora import ODD_TEXTS, prose, texts_table, with_columns_named
 from tests.support import tuples
 
-FRAGMENTS = [*" \n\t  　\x85\x1c'sé1!<語\U0001f600", "  ", " the", "'ll", "<|endoftext|>"]
+WHITE_SPACE = " \n\t\u00a0\u2003\u3000\x85\x1c"
+FRAGMENTS = [*WHITE_SPACE, *"'sé1!<語\U0001f600", "  ", " the", "'ll", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -48,7 +49,8 @@ def test_the_caching_encoder_gives_the_tokenizers_own_ids(name, monkeypatch):
 
 
 def test_exact_recipes_are_the_shallow_partitions_of_the_window():
-    assert set(exact_recipes(6, 3)) == {(6,), (5, 1), (4, 2), (3, 3), (4, 1, 1), (3, 2, 1), (2, 2, 2)}
+    triples = {(4, 1, 1), (3, 2, 1), (2, 2, 2)}
+    assert set(exact_recipes(6, 3)) == {(6,), (5, 1), (4, 2), (3, 3)} | triples
 
 
 @pytest.mark.parametrize("seed", range(10))
@@ -107,7 +109,7 @@ def test_odd_and_repeated_rows_survive_a_round_trip_through_sequences(spark, enc
     for sequence in assemble_sequences(placed, 48, pad_id=7).collect():
         ids, n = np.frombuffer(sequence.ids, ID_TYPE).tolist(), sequence.n_tokens
         assert ids[n:] == ([] if n.bit_count() == 1 else [7] * (48 - n))
-        for doc_id, start, end in zip(sequence.doc_ids, sequence.offsets, [*sequence.offsets[1:], n]):
+        for doc_id, (start, end) in zip(sequence.doc_ids, pairwise([*sequence.offsets, n])):
             found[(doc_id, *ids[start:end])] += 1
     encoded = [(doc_id, encode(text)) for doc_id, text in rows]
     assert found == Counter(

@@ -50,8 +50,8 @@ def test_the_sketch_grows_with_the_difference_and_not_with_the_text(spark):
 def test_stored_fingerprints_give_the_difference_without_the_texts(spark):
     pairs = [("a\nb\nc", " c \n\na\nd\nd"), ("", "a"), ("", numbered(range(500)))]
     stored = (from_fingerprint(F.col(name)) for name in ("fingerprint", "new_change.fingerprint"))
-    compared = compare_versions(versions(spark, pairs), "new").withColumn("found", difference(*stored))
-    edited, grown, overfull = compared.collect()
+    compared = compare_versions(versions(spark, pairs), "new")
+    edited, grown, overfull = compared.withColumn("found", difference(*stored)).collect()
     assert (len(edited.found.removed), len(edited.found.added)) == (1, 1)
     assert tuple(edited.found) == edited.new_change[:2]
     assert tuple(grown.found) == grown.new_change[:2]
@@ -63,7 +63,8 @@ def test_fingerprints_agree_just_where_the_paragraphs_do(spark, sample_dir, samp
         (frozenset(map(str.strip, sample_texts[doc_id].split("\n"))) - {""}, fingerprint)
         for doc_id, fingerprint in fingerprint_documents(spark, sample_dir).collect()
     }
-    assert len(pairs) == len({a for a, _ in pairs}) == len({b for _, b in pairs}) < len(sample_texts)
+    paragraphs, fingerprints = map(set, zip(*pairs))
+    assert len(pairs) == len(paragraphs) == len(fingerprints) < len(sample_texts)
 
 
 def test_repeated_rows_clashing_columns_and_empty_tables(spark):

@@ -1,5 +1,6 @@
 """The pipeline from documents to packed sequences, and the plans of its native operators."""
 
+import re
 from collections import Counter
 
 import pytest
@@ -25,7 +26,7 @@ def test_each_stage_acts_on_all_that_the_one_before_kept(spark, sample_dir, samp
     wrong = [i for i, label in sample_labels.items() if (i in good) != label["quality"]]
     assert len(wrong) <= 0.01 * len(sample_labels)
     assert trimmed == {doc_id: text for doc_id, text in one_by_one(good).items() if text}
-    assert distinct == {doc_id: trimmed[doc_id] for doc_id in duplicate_groups(trimmed, 80).values()}
+    assert distinct == {least: trimmed[least] for least in duplicate_groups(trimmed, 80).values()}
     assert all((row.text, row.n_chars) == (distinct[row.doc_id], len(row.text)) for row in mixed)
     n_words = sum(len(words_of(text)) for text in distinct.values())
     assert sum(len(words_of(row.text)) for row in mixed) == pytest.approx(1.5 * n_words, rel=0.01)
@@ -46,4 +47,4 @@ def test_the_pipeline_runs_on_empty_and_odd_tables(spark, tmp_path, texts):
 def test_native_jobs_run_no_python_and_no_cross_join(spark, sample_dir, capsys, job):
     job(spark, sample_dir).explain()
     plan = capsys.readouterr().out
-    assert not any(node in plan for node in ("Python", "Pandas", "Arrow", "Cartesian", "NestedLoop"))
+    assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", plan)

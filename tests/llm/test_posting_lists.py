@@ -28,7 +28,8 @@ def recall_of(result, vectors, query_ids):
         found = [(score, vec_id) for *_, vec_id, score in rows[10 * place : 10 * place + 10]]
         assert found == sorted(set(found))
         assert all(score == pytest.approx(distances[vec_id], rel=1e-12) for score, vec_id in found)
-        hits += len({vec_id for _, vec_id in found} & set(np.argsort(distances, kind="stable")[:10]))
+        nearest = np.argsort(distances, kind="stable")[:10]
+        hits += sum(vec_id in nearest for _, vec_id in found)
     return hits / len(rows)
 
 
@@ -49,15 +50,15 @@ def test_recall_holds_while_lists_are_pruned(spark, n_blobs, length, most_probed
     assert recall_of(found, vectors, range(0, 8000, 100)) >= 0.93
     probes = index.graph.search(vectors[::100], index.probe_ratio)
     assert len(probes.rows) < most_probed * 80 * len(index.graph.centroids)
-    stored = [vec_id for (ids,) in index.postings.select("members.vec_id").collect() for vec_id in ids]
+    stored = index.postings.selectExpr("explode(members.vec_id)").collect()
     assert len(set(stored)) == 8000 < len(stored)
 
 
 def test_the_graph_finds_the_nearest_of_balanced_centroids():
     points = np.random.default_rng(0).normal(size=(6000, 8))
     graph = CentroidGraph(balanced_centroids(points, 150))
-    found, nearest = graph.search(points, 1), squared_distances(points, graph.centroids).argmin(axis=1)
-    assert (found.centroids == nearest).mean() > 0.99
+    nearest = squared_distances(points, graph.centroids).argmin(axis=1)
+    assert (graph.search(points, 1).centroids == nearest).mean() > 0.99
     assert np.bincount(nearest).max() < 2 * 6000 / 150
 
 
