@@ -70,12 +70,13 @@ class CentroidGraph:
     def __init__(self, centroids: np.ndarray):
         self.centroids, n = centroids, len(centroids)
         self._entries = np.arange(0, n, math.isqrt(n))
-        apart = squared_distances(centroids, centroids)
-        hubs = self._entries[apart[:, self._entries].argmin(axis=1)]
-        linked = np.zeros((n, n), dtype=bool)
-        nearest = np.argpartition(apart, min(GRAPH_DEGREE, n - 1), axis=1)[:, : GRAPH_DEGREE + 1]
-        np.put_along_axis(linked, np.column_stack([nearest, hubs]), True, axis=1)
-        sources, self._links = np.nonzero(linked | linked.T)
+        chosen = []
+        for some in np.array_split(centroids, n * n // _VALUES_AT_ONCE + 1):
+            apart = squared_distances(some, centroids)
+            nearest = np.argpartition(apart, min(GRAPH_DEGREE, n - 1))[:, : GRAPH_DEGREE + 1]
+            chosen.append(np.c_[nearest, self._entries[apart[:, self._entries].argmin(axis=1)]])
+        nodes, others = np.arange(n)[:, None], np.vstack(chosen)
+        sources, self._links = np.divmod(np.unique([nodes * n + others, others * n + nodes]), n)
         self._first_link = offsets_of(np.bincount(sources, minlength=n))
 
     def search(self, vectors: np.ndarray, ratio: float, beam: float = math.inf) -> Matches:
@@ -91,7 +92,7 @@ class CentroidGraph:
             rows, nodes = np.divmod(visits, n)
             distances = pair_distances(vectors, rows, self.centroids, nodes)
             np.minimum.at(best, rows, distances)
-            close = distances <= max(ratio, SEARCH_SLACK) * best[rows]
+            close = distances / max(ratio, SEARCH_SLACK) <= best[rows]
             found.append(Matches(rows, nodes, distances).take(close).sorted())
             rows, nodes, _ = found[-1].take(found[-1].ranks < beam)
             degrees = self._first_link[nodes + 1] - self._first_link[nodes]
@@ -100,17 +101,9 @@ class CentroidGraph:
             reached[rows.repeat(degrees) * n + links] = True
             visits = np.flatnonzero(reached & ~seen)
         near = Matches(*map(np.concatenate, zip(*found)))
-        return near.take(near.distances <= ratio * best[near.rows]).sorted()
+        return near.take(near.distances / ratio <= best[near.rows]).sorted()
 
     def assign(self, vectors: np.ndarray, ratio: float, max_replicas: int) -> Matches:
-        """Each vector's nearest centroid and, if it lies near a boundary, those across it.
-
-        A centroid is skipped if it is nearer to the first one than half the vector's distance:
-        queries that reach either of two such lists reach both.
-        """
+        """Each vector's nearest centroid and, if it lies near a boundary, those across it."""
         near = self.search(vectors, ratio, beam=max_replicas)
-        first = near.ranks == 0
-        homes = near.centroids[first][near.rows]
-        apart = pair_distances(self.centroids, homes, self.centroids, near.centroids)
-        useful = near.take(first | (2 * apart > near.distances))
-        return useful.take(useful.ranks < max_replicas)
+        return near.take(near.ranks < max_replicas)

@@ -26,7 +26,6 @@ from cohortlens.operators.dense import to_arrow, to_numpy
 from cohortlens.operators.partitioning import deal_out, n_buckets
 from cohortlens.workspace import checkpoint, stage
 
-MAX_CENTROIDS = 2048
 VECTORS_PER_PART = 2048
 VECTORS_PER_STEP = 512
 CALIBRATION_QUERIES = 256
@@ -80,10 +79,11 @@ def _fit_graph(sample: np.ndarray, n_lists: int, least_size: int) -> CentroidGra
 class NeighbourIndex:
     """An index of all ``vectors`` (``vec_id``, ``embedding``) for their ``k`` nearest by distance.
 
-    The centroids, one per ``list_size`` vectors, are fitted on at most ``max_sample`` vectors. A
-    vector is stored in up to ``max_replicas`` lists whose centroids are within ``boundary_ratio``
-    of its nearest. ``probe_ratio`` is then set so that queries within the sample find ``recall`` of
-    the neighbours that brute force finds there.
+    The centroids, one per ``list_size`` vectors, are fitted on at most ``max_sample`` vectors, and
+    each needs ``3 * k`` of those; raise the bound with the corpus. A vector is stored in up to
+    ``max_replicas`` lists whose centroids are within ``boundary_ratio`` of its nearest.
+    ``probe_ratio`` is then set so that queries within the sample find ``recall`` of the neighbours
+    that brute force finds there.
 
     Rows without an id take no part. Neither do vectors that are null, empty or zero, hold a null
     or non-finite value, or differ from the most common length. Repeated rows count once, other
@@ -108,7 +108,7 @@ class NeighbourIndex:
             return
         usable = usable.where(F.size("embedding") == self.length)
         sample = self._sample(usable, n_vectors, max_sample)
-        n_lists = min(n_vectors // list_size, len(sample) // (3 * k), MAX_CENTROIDS)
+        n_lists = min(n_vectors // list_size, len(sample) // (3 * k))
         self.graph = _fit_graph(sample, max(n_lists, 1), least_size=2 * k)
         self.probe_ratio = self._calibrate(sample, recall)
         self._store(usable)
@@ -156,9 +156,9 @@ class NeighbourIndex:
             .agg(F.collect_set(F.struct("vec_id", "embedding")).alias("members"))
         )
 
-    def _probes(self, queries: DataFrame) -> DataFrame:
+    def _probes(self, queries: DataFrame, ratio: float) -> DataFrame:
         """Blocks of queries for each ``part`` of each ``list`` that they must read."""
-        graph, ratio = self.graph, self.probe_ratio
+        graph = self.graph
 
         def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for step in _steps(batches):
@@ -175,11 +175,11 @@ class NeighbourIndex:
         part = F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1))
         return blocks.select("list", part.alias("part"), "queries")
 
-    def search(self, queries: DataFrame) -> DataFrame:
+    def search(self, queries: DataFrame, probe_ratio: float | None = None) -> DataFrame:
         """``query_id``, ``rank`` from 1, ``vec_id`` and Euclidean ``score`` of the nearest found.
 
         ``queries`` are laid out and screened like the indexed vectors. A query never finds the row
-        with its own id, and ties go to the lesser id.
+        with its own id, and ties go to the lesser id. An infinite ``probe_ratio`` is exact.
         """
         k = self.k
 
@@ -190,7 +190,8 @@ class NeighbourIndex:
                     yield _nearest(*map(to_numpy, columns), k)
 
         if self.length:
-            probes = self._probes(_usable(queries).where(F.size("embedding") == self.length))
+            usable = _usable(queries).where(F.size("embedding") == self.length)
+            probes = self._probes(usable, probe_ratio or self.probe_ratio)
             tiles = deal_out(probes, "list", "part").join(self.postings, ["list", "part"])
             found = tiles.select("queries", "members").mapInArrow(scan, _FOUND)
         else:
@@ -203,3 +204,10 @@ class NeighbourIndex:
             .where(F.col("rank") <= k)
             .distinct()
         )
+
+    def measure_recall(self, queries: DataFrame) -> float:
+        """The share of their true nearest that ``queries`` find, against a scan of every list."""
+        found = self.search(queries).select("query_id", "vec_id", F.lit(1).alias("hit"))
+        true = self.search(queries, math.inf).join(found, ["query_id", "vec_id"], "left")
+        n_found, n_true = true.agg(F.count("hit"), F.count("*")).first()
+        return n_found / n_true if n_true else 1.0

@@ -46,8 +46,9 @@ def test_recall_holds_while_lists_are_pruned(spark, n_blobs, length, most_probed
     vectors = centres[chance.integers(n_blobs, size=8000)] + chance.normal(size=(8000, length))
     table = vector_table(spark, enumerate(vectors.tolist()))
     index = NeighbourIndex(table, max_sample=3000)
-    found = index.search(table.where("vec_id % 100 = 0"))
-    assert recall_of(found, vectors, range(0, 8000, 100)) >= 0.93
+    queries = table.where("vec_id % 100 = 0")
+    recall = recall_of(index.search(queries), vectors, range(0, 8000, 100))
+    assert index.measure_recall(queries) == recall >= 0.93
     probes = index.graph.search(vectors[::100], index.probe_ratio)
     assert len(probes.rows) < most_probed * 80 * len(index.graph.centroids)
     stored = index.postings.selectExpr("explode(members.vec_id)").collect()
