@@ -72,7 +72,8 @@ def mix_sources(
     max_copies: int = 2,
 ) -> DataFrame:
     """Decide how many words to take of each document so that the sources meet their weights."""
-    plan = plan_mix(read_table(spark, data_dir, "documents"), weights, budget, max_copies)
+    docs = read_table(spark, data_dir, "documents")
+    plan = plan_mix(docs, weights, budget, max_copies, keep=["doc_id", "source"])
     taken = (F.col("copies") * F.col("size")).alias("taken")
     details = "document.source", "rate", "copies"
     return plan.select("document.doc_id", "size", "source_size", "target", taken, *details)

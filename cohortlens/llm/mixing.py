@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlens.functions.arrays import doubles
+from cohortlens.functions.arrays import doubles, indexes
 from cohortlens.llm.corpus import WORD, whole_text
 from cohortlens.operators.joins import Lookup
 from cohortlens.operators.ordering import number_rows
@@ -111,30 +111,39 @@ def _round_rates(rated: DataFrame) -> DataFrame:
     def copies(trial: Column) -> Column:
         return F.floor((F.col("units") + F.pmod(F.xxhash64("draw", trial), RATE_UNIT)) / RATE_UNIT)
 
-    def error(trial: int) -> Column:
-        excess = (copies(F.lit(trial)) * RATE_UNIT - F.col("units")) * F.col("size")
-        return F.struct(F.abs(F.sum(excess).over(lot)).alias("error"), F.lit(trial).alias("trial"))
+    def excess(trial: Column) -> Column:
+        return (copies(trial) * RATE_UNIT - F.col("units")) * F.col("size")
 
-    best = F.least(*map(error, range(ROUNDING_TRIALS)))["trial"]
-    return rated.withColumn("units", units).withColumn("copies", copies(best))
+    totals = (F.sum(F.col("excesses")[trial]).over(lot) for trial in range(ROUNDING_TRIALS))
+    best = F.array_position("errors", F.array_min("errors")).cast("int") - 1
+    return (
+        rated.withColumn("units", units)
+        .withColumn("excesses", F.transform(indexes(ROUNDING_TRIALS), excess))
+        .withColumn("errors", F.array(*map(F.abs, totals)))
+        .withColumn("copies", copies(best))
+    )
 
 
 def plan_mix(
-    docs: DataFrame, weights: DataFrame | Sequence[float], budget: float = 1.0, max_copies: int = 2
+    docs: DataFrame,
+    weights: DataFrame | Sequence[float],
+    budget: float = 1.0,
+    max_copies: int = 2,
+    keep: Sequence[str] = ("*",),
 ) -> DataFrame:
     """How often to take each row so that the sources get their shares of ``budget`` x all words.
 
     ``weights`` is a table of ``source`` and ``weight``, in which an absent source weighs nothing,
-    or a list that repeats over the sources in code point order. The result holds each input row
-    as the struct ``document``, so no column name can clash, with its ``size`` in words, its
-    source's ``source_size`` and ``target``, its ``rate`` and its whole number of ``copies``.
+    or a list that repeats over the sources in code point order. The result holds the columns
+    ``keep`` of each row as the struct ``document``, so no name can clash, with its ``size`` in
+    words, its source's ``source_size`` and ``target``, its ``rate`` and its number of ``copies``.
 
     A null text has size 0, the null source is a source of its own and comes last, and ids may be
     null. Repeated rows each count. Chance comes from a hash of the id and the text, so reruns
     agree whatever the partitioning. An empty table gives an empty plan.
     """
     sized = docs.select(
-        F.struct("*").alias("document"),
+        F.struct(*keep).alias("document"),
         _source_key(F.col("source")).alias("key"),
         F.regexp_count(whole_text(), F.lit(WORD)).cast("bigint").alias("size"),
         F.xxhash64("doc_id", "text").alias("draw"),
