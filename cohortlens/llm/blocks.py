@@ -78,26 +78,32 @@ def count_keys(frame: DataFrame, keys_of: Callable[..., Iterable[np.ndarray]]) -
 
 
 def _pack(matrix: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:
-    """Compress each byte plane by itself: high bytes are far more predictable than low ones."""
-    unsigned = matrix.view(np.uint64)
+    """Store rising rows as differences, and compress each byte plane of each row by itself."""
+    gaps = np.diff(matrix, prepend=0)
+    rising = (gaps >= 0).all(axis=1)
+    unsigned = np.where(rising[:, None], gaps, matrix).view(np.uint64)
     widths = [max(math.ceil(int(top).bit_length() / 8), 1) for top in unsigned.max(axis=1)]
     stream = compressor.compressobj(sum(widths) * matrix.shape[1])
-    parts = [bytes([len(widths), *widths])]
+    parts = [bytes([len(widths), *widths, *rising.tolist()])]
     for row, width in zip(unsigned, widths):
         for plane in row.view(np.uint8).reshape(-1, 8).T[:width]:
-            parts += stream.compress(plane.tobytes()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
+            parts.append(stream.compress(plane.tobytes()))
+            parts.append(stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
     return b"".join([*parts, stream.flush()])
 
 
 def _unpack(block: bytes) -> np.ndarray:
-    widths = block[1 : 1 + block[0]]
-    planes = np.frombuffer(zstandard.decompress(block[1 + block[0] :]), np.uint8)
+    n_rows = block[0]
+    widths, rising = block[1 : 1 + n_rows], np.frombuffer(block, bool, n_rows, 1 + n_rows)
+    planes = np.frombuffer(zstandard.decompress(block[1 + 2 * n_rows :]), np.uint8)
     planes = planes.reshape(sum(widths), -1)
-    matrix = np.zeros((len(widths), planes.shape[1], 8), dtype=np.uint8)
+    in_bytes = np.zeros((n_rows, planes.shape[1], 8), dtype=np.uint8)
     places = ((row, byte) for row, width in enumerate(widths) for byte in range(width))
     for (row, byte), plane in zip(places, planes):
-        matrix[row, :, byte] = plane
-    return matrix.view(np.int64)[:, :, 0]
+        in_bytes[row, :, byte] = plane
+    matrix = in_bytes.view(np.int64)[:, :, 0]
+    matrix[rising] = matrix[rising].cumsum(axis=1)
+    return matrix
 
 
 def send(matrix: np.ndarray, routes: np.ndarray) -> pa.RecordBatch:

@@ -11,6 +11,7 @@ from functools import partial
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,18 +19,25 @@ from pyspark.sql import functions as F
 from cohortlens.llm import blocks
 from cohortlens.llm.blocks import BLOCKS, TUPLES_IN_MEMORY, Deliveries
 from cohortlens.llm.corpus import identified_texts
-from cohortlens.llm.trigram_shards import ORDER, QUANTUM, Smoothing, TrigramShard, write_shard
-from cohortlens.llm.vocabulary import EncodedTexts, Vocabulary, WordCounts
-from cohortlens.llm.words import mix, offsets_of, places_in_runs
+from cohortlens.llm.trigram_shards import (
+    ORDER,
+    QUANTUM,
+    Smoothing,
+    TrigramShard,
+    pair_keys,
+    write_shard,
+)
+from cohortlens.llm.vocabulary import EncodedCorpus, EncodedTexts, Vocabulary, WordCounts
+from cohortlens.llm.words import Batches, mix, offsets_of
 from cohortlens.operators.partitioning import shuffle_partitions
 from cohortlens.sources.filesystem import qualified
-from cohortlens.workspace import checkpoint, fresh_folder
+from cohortlens.workspace import checkpoint, fresh_folder, release_shuffles
 
 TOKENS_PER_SHARD = 1 << 20
 # The lookups in this many of the busiest shards are spread over several tasks.
 MAX_SPREAD_SHARDS = 1000
-
-Batches = Iterator[pa.RecordBatch]
+# Hot pairs are sought among this many words, which covers any pair with 1 / 256 of the tokens.
+COMMON_WORDS = 256
 
 
 class _Layout(NamedTuple):
@@ -43,21 +51,29 @@ class _Layout(NamedTuple):
         return f"{self.folder}/shard-{shard}"
 
     def shards_of(self, trigrams: np.ndarray) -> np.ndarray:
-        return (mix((trigrams[0] << 32) ^ trigrams[1]) % self.n_shards).view(np.int64)
+        w, v, u = trigrams[:ORDER]
+        spread = (u * (self.smoothing.hot_counts(w, v) > 0)).view(np.uint64)
+        return ((mix(pair_keys(w, v)) + spread) % self.n_shards).view(np.int64)
+
+
+def _hot_pairs(encoded: EncodedCorpus, least_count: float) -> pd.Series:
+    """The count, by key, of each pair of common words that occurs over ``least_count`` times."""
 
-    def trigrams(self, texts: EncodedTexts, tags: np.ndarray | int) -> np.ndarray:
-        """Each token, the two before it and its tag. End tokens stand in before a text."""
-        places = places_in_runs(texts.sizes)
-        trigrams = np.empty((ORDER + 1, len(places)), dtype=np.int64)
-        for back in range(ORDER):
-            trigrams[back] = np.where(places < back, self.smoothing.end, np.roll(texts.tokens, back))
-        trigrams[ORDER] = tags
-        return trigrams
+    def count(chunks: Iterator[EncodedTexts]) -> Batches:
+        totals = np.zeros((COMMON_WORDS, COMMON_WORDS), dtype=np.int64)
+        for pairs in (texts.grams(2) for texts in chunks):
+            np.add.at(totals, tuple(pairs[:, pairs.max(axis=0) < COMMON_WORDS]), 1)
+        seen = np.nonzero(totals)
+        yield pa.record_batch({"key": pair_keys(*seen), "count": totals[seen]})
+
+    counted = encoded.map(count, "key bigint, count bigint").groupBy("key")
+    hot = counted.agg(F.sum("count").alias("count")).where(F.col("count") > least_count).toArrow()
+    return pd.Series(hot["count"].to_numpy(), hot["key"].to_numpy())
 
 
 def _send_counts(chunks: Iterator[EncodedTexts], layout: _Layout) -> Batches:
-    for trigrams in blocks.rebatch(layout.trigrams(texts, 1) for texts in chunks):
-        counted = blocks.tally(trigrams)
+    for trigrams in blocks.rebatch(texts.grams(ORDER) for texts in chunks):
+        counted = blocks.tally(np.vstack([trigrams, np.ones_like(trigrams[0])]))
         yield blocks.send(counted, layout.shards_of(counted))
 
 
@@ -71,7 +87,7 @@ def _build_shards(deliveries: Deliveries, layout: _Layout) -> Batches:
 
 def _send_lookups(chunks: Iterator[EncodedTexts], layout: _Layout, salts: dict) -> Batches:
     busy, n_salts = np.array(sorted({layout.n_shards: 1, **salts}.items())).T
-    tagged = (layout.trigrams(texts, texts.doc_ids.repeat(texts.sizes)) for texts in chunks)
+    tagged = (np.vstack([texts.grams(ORDER), texts.owners()]) for texts in chunks)
     for trigrams in blocks.rebatch(tagged):
         routes = layout.shards_of(trigrams)
         at = np.searchsorted(busy, routes)
@@ -102,14 +118,10 @@ def _add_costs(deliveries: Deliveries) -> Batches:
 def _unigram_scores(chunks: Iterator[EncodedTexts], counts: WordCounts) -> Batches:
     for texts in chunks:
         starts, seen = offsets_of(texts.sizes)[:-1], counts.of(texts.tokens)
-        yield pa.record_batch(
-            {
-                "doc_id": texts.doc_ids,
-                "n_tokens": texts.sizes,
-                "n_known": np.add.reduceat(seen > 0, starts, dtype=np.int64),
-                "base_score": np.add.reduceat(np.log10(counts.probability(seen)), starts),
-            }
-        )
+        scores = np.log10(counts.probability(seen))
+        terms = {"n_tokens": 1, "n_known": np.sign(seen), "base_score": scores}
+        totals = {name: np.add.reduceat(term * texts.due, starts) for name, term in terms.items()}
+        yield pa.record_batch({"doc_id": texts.doc_ids, **totals})
 
 
 class TrigramModel:
@@ -127,22 +139,25 @@ class TrigramModel:
         spark, texts = docs.sparkSession, identified_texts(docs)
         self.vocabulary = Vocabulary(texts)
         self.n_tokens = self.vocabulary.counts.n_tokens
+        n_shards = max(math.ceil(self.n_tokens / TOKENS_PER_SHARD), shuffle_partitions(docs))
+        encoded = EncodedCorpus(texts, self.vocabulary, ORDER - 1)
+        hot_pairs = _hot_pairs(encoded, least_count=self.n_tokens / n_shards / 4)
         self._layout = layout = _Layout(
             qualified(spark, fresh_folder(spark, "trigrams")),
-            max(math.ceil(self.n_tokens / TOKENS_PER_SHARD), shuffle_partitions(docs)),
-            Smoothing(self.vocabulary.counts, self.vocabulary.end, prior),
+            n_shards,
+            Smoothing(self.vocabulary.counts, hot_pairs, self.vocabulary.end, prior),
         )
-        counts = self.vocabulary.map_encoded(texts, partial(_send_counts, layout=layout), BLOCKS)
+        counts = encoded.map(partial(_send_counts, layout=layout), BLOCKS)
         # A trigram that occurred no times changes no probability, and gives every shard a file.
         nothing = blocks.send(np.zeros((ORDER + 1, 1), dtype=np.int64), np.zeros(1, dtype=np.int64))
         seeds = spark.range(layout.n_shards).select("id", F.lit(nothing["block"][0].as_py()))
-        self.shards = checkpoint(
-            blocks.receive(
-                counts.union(seeds),
-                partial(_build_shards, layout=layout),
-                "shard bigint, n_tokens bigint, n_trigrams bigint, n_bytes bigint",
-            )
+        built = blocks.receive(
+            counts.union(seeds),
+            partial(_build_shards, layout=layout),
+            "shard bigint, n_tokens bigint, n_trigrams bigint, n_bytes bigint",
         )
+        self.shards = checkpoint(built)
+        release_shuffles(built)
 
     def _salts(self) -> dict[int, int]:
         """The number of tasks for each shard that holds twice its share of the tokens or more."""
@@ -156,16 +171,14 @@ class TrigramModel:
         ``score`` is the log10 probability of the text, and ``base_score`` the same under add-one
         unigrams. Rows are read as in training, and those that share an id add up to one result.
         """
-        texts, layout = identified_texts(docs), self._layout
-        lookups = self.vocabulary.map_encoded(
-            texts, partial(_send_lookups, layout=layout, salts=self._salts()), BLOCKS
-        )
+        layout = self._layout
+        encoded = EncodedCorpus(identified_texts(docs), self.vocabulary, ORDER - 1)
+        lookups = encoded.map(partial(_send_lookups, layout=layout, salts=self._salts()), BLOCKS)
         answers = blocks.receive(
             lookups, partial(_look_up, layout=layout, n_routes=shuffle_partitions(docs)), BLOCKS
         )
         costs = blocks.receive(answers, _add_costs, "doc_id bigint, cost bigint")
-        unigrams = self.vocabulary.map_encoded(
-            texts,
+        unigrams = encoded.map(
             partial(_unigram_scores, counts=self.vocabulary.counts),
             "doc_id bigint, n_tokens bigint, n_known bigint, base_score double",
         )

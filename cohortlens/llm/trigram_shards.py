@@ -9,18 +9,20 @@ Each order is smoothed towards the one below by a Dirichlet prior of strength ``
 The trie is keyed by w, then v, then u, and is sharded by the pair (w, v). The backoff weight of
 u v is charged one token earlier, when that pair is looked up anyway. So a shard holds every count
 that it needs, and the score of a text is a sum of terms from independent shards.
+
+The trigrams of a *hot* pair would overfill one shard. They are spread over all shards by u, and
+the few counts of such pairs are known everywhere.
 """
 
-import uuid
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-from pyarrow import fs
+import pandas as pd
 
 from cohortlens.llm.elias_fano import PackedInts, TrieLevel
 from cohortlens.llm.vocabulary import WordCounts
 from cohortlens.llm.words import run_starts
+from cohortlens.sources.filesystem import create_in_task, open_in_task
 
 ORDER = 3
 # Logarithms are stored as whole multiples of this, which also makes their sums exact.
@@ -31,37 +33,42 @@ def _quantise(values: np.ndarray) -> np.ndarray:
     return np.rint(np.log10(values) / QUANTUM).astype(np.int64)
 
 
-def _locate(uri: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system for a Hadoop URI, and the path in it."""
-    return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+def pair_keys(words: np.ndarray, previous: np.ndarray) -> np.ndarray:
+    """One integer for each pair of word numbers."""
+    return (words << 32) ^ previous
 
 
 class Smoothing(NamedTuple):
-    """What all shards share: the word counts, the number of the end token, and the prior."""
+    """What all shards share: the counts of words and hot pairs, the end token, and the prior."""
 
     counts: WordCounts
+    hot_pairs: pd.Series
     end: int
     prior: float
 
-    def bigram(self, words: np.ndarray, previous: np.ndarray, seen: np.ndarray | int) -> np.ndarray:
-        """The probability of ``words`` after ``previous``, for pairs ``seen`` so many times."""
+    def hot_counts(self, words: np.ndarray, previous: np.ndarray) -> np.ndarray:
+        """The count of each pair that is hot, and 0 for all others."""
+        return self.hot_pairs.reindex(pair_keys(words, previous), fill_value=0).to_numpy()
+
+    def of_pairs(
+        self, words: np.ndarray, previous: np.ndarray, seen_here: np.ndarray | int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The probability of ``words`` after ``previous``, and the pairs' backoff weights."""
+        seen = np.maximum(seen_here, self.hot_counts(words, previous))
         unigram = self.counts.probability(self.counts.of(words))
-        return (seen + self.prior * unigram) / (self.counts.of(previous) + self.prior)
+        bigram = (seen + self.prior * unigram) / (self.counts.of(previous) + self.prior)
+        # Nothing follows the end of a text.
+        return bigram, self.prior / (seen * (words != self.end) + self.prior)
 
 
 def write_shard(trigrams: np.ndarray, smoothing: Smoothing, uri: str) -> int:
-    """Store the sorted, counted ``trigrams`` (w, v, u, count) as a trie; returns its bytes.
-
-    The file appears whole or not at all, and every attempt of a task writes the same bytes.
-    """
+    """Store the sorted, counted ``trigrams`` (w, v, u, count) as a trie; returns its bytes."""
     w, v, u, counts = trigrams
     singles, pairs = run_starts(w), run_starts(w, v)
     to_pairs = np.append(np.searchsorted(pairs, singles), len(pairs))
     to_triples = np.append(pairs, len(w))
-    pair_counts = np.add.reduceat(counts, pairs)
-    bigram = smoothing.bigram(w[pairs], v[pairs], pair_counts)
-    # Nothing follows the end of a text, and its first token has only one token of context.
-    backoff = smoothing.prior / (pair_counts * (w[pairs] != smoothing.end) + smoothing.prior)
+    bigram, backoff = smoothing.of_pairs(w[pairs], v[pairs], np.add.reduceat(counts, pairs))
+    # The first token of a text has only one token of context.
     trigram = counts * (v != smoothing.end) / smoothing.prior + bigram.repeat(np.diff(to_triples))
     arrays = [
         *TrieLevel.build(np.array([0, len(singles)]), w[singles]),
@@ -71,12 +78,8 @@ def write_shard(trigrams: np.ndarray, smoothing: Smoothing, uri: str) -> int:
     ]
     header = np.array([len(arrays), *map(len, arrays)], dtype=np.uint64)
     words = np.concatenate([header, *arrays])
-    file_system, path = _locate(uri)
-    file_system.create_dir(path.rpartition("/")[0])
-    draft = f"{path}.{uuid.uuid4().hex}"
-    with file_system.open_output_stream(draft, compression=None) as file:
+    with create_in_task(uri) as file:
         file.write(words)
-    file_system.move(draft, path)
     return words.nbytes
 
 
@@ -84,9 +87,7 @@ class TrigramShard:
     """A stored shard. It is memory-mapped from a mounted folder, and fetched from any other."""
 
     def __init__(self, uri: str, smoothing: Smoothing):
-        file_system, path = _locate(uri)
-        mounted = isinstance(file_system, fs.LocalFileSystem)
-        with pa.memory_map(path) if mounted else file_system.open_input_file(path) as file:
+        with open_in_task(uri) as file:
             words = np.frombuffer(file.read_buffer(), np.uint64)
         lengths, body = np.split(words[1:], [int(words[0])])
         arrays, n = np.split(body, np.cumsum(lengths[:-1], dtype=np.int64)), TrieLevel.N_ARRAYS
@@ -105,7 +106,8 @@ class TrigramShard:
         has_pair, has_triple = pairs >= 0, triples >= 0
         only_pair = has_pair & ~has_triple
         quanta = np.empty_like(pairs)
-        quanta[~has_pair] = _quantise(self._smoothing.bigram(*trigrams[:2, ~has_pair], 0))
+        unstored = self._smoothing.of_pairs(*trigrams[:2, ~has_pair], seen_here=0)
+        quanta[~has_pair] = sum(map(_quantise, unstored))
         quanta[only_pair] = self._bigram[pairs[only_pair]]
         quanta[has_triple] = self._trigram[triples[has_triple]]
         quanta[has_pair] += self._backoff[pairs[has_pair]]

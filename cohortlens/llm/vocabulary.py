@@ -1,7 +1,8 @@
 """The complete vocabulary of a corpus, numbered by falling frequency.
 
-The most frequent words are broadcast, and all others are looked up with a join. No word is left
-out, and no frequent word becomes a hot key.
+The most frequent words are broadcast, so most tokens are numbered where their text is read. The
+other words are looked up with a join, for which only short excerpts around them are shuffled. No
+word is left out, and no frequent word becomes a hot key.
 """
 
 from collections.abc import Callable, Iterator
@@ -15,8 +16,9 @@ from pyspark.sql import functions as F
 
 from cohortlens.llm.blocks import count_keys
 from cohortlens.llm.skew import salted_join
-from cohortlens.llm.words import Words, offsets_of, text_chunks
+from cohortlens.llm.words import Batches, Words, offsets_of, places_in_runs, text_chunks
 from cohortlens.operators.ordering import number_rows
+from cohortlens.workspace import stage
 
 # Eight bytes each.
 MAX_BROADCAST_WORDS = 1 << 21
@@ -25,11 +27,26 @@ END_KEY = 0
 
 
 class EncodedTexts(NamedTuple):
-    """Some documents, the number of tokens in each, and all their tokens as word numbers."""
+    """Some documents or excerpts, the number of tokens in each, and all tokens as word numbers.
+
+    Only the tokens that are ``due`` are to be processed; the others serve as their context.
+    """
 
     doc_ids: np.ndarray
     sizes: np.ndarray
     tokens: np.ndarray
+    due: np.ndarray
+    end: int
+
+    def grams(self, order: int) -> np.ndarray:
+        """A column per due token: itself and those before it, with ``end`` before a text."""
+        places = places_in_runs(self.sizes)
+        rows = [np.where(places < i, self.end, np.roll(self.tokens, i)) for i in range(order)]
+        return np.compress(self.due, rows, axis=1)
+
+    def owners(self) -> np.ndarray:
+        """The document of each due token."""
+        return self.doc_ids.repeat(self.sizes)[self.due]
 
 
 class WordCounts(NamedTuple):
@@ -85,49 +102,82 @@ class Vocabulary:
         self.end: int = end[0].number if end else self.counts.n_words
         frequent = self.table.where(F.col("number") < MAX_BROADCAST_WORDS).drop("count")
         keys = frequent.toArrow().sort_by("number")["key"].to_numpy()
-        self._frequent = texts.sparkSession.sparkContext.broadcast(keys)
-        self._n_frequent = len(keys)
+        self.frequent = texts.sparkSession.sparkContext.broadcast(keys)
+        self.n_frequent = len(keys)
+
+
+def _sees_rare_word(rare: np.ndarray, sizes: np.ndarray, context: int) -> np.ndarray:
+    """Whether each token, or one of the ``context`` before it in its text, is ``rare``."""
+    sees, places = rare.copy(), places_in_runs(sizes)
+    for back in range(1, context + 1):
+        sees |= np.roll(rare, back) & (places >= back)
+    return sees
 
-    def _with_rare_words(self, texts: DataFrame) -> DataFrame:
-        """Add ``rare``: the key and number of each known word of a text that is not broadcast."""
-        frequent = self._frequent
 
-        def other_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+class EncodedCorpus:
+    """``texts`` as word numbers, in which each token is due once, after ``context`` right ones."""
+
+    def __init__(self, texts: DataFrame, vocabulary: Vocabulary, context: int):
+        self._texts, self._vocabulary, self._context = texts, vocabulary, context
+        has_rare_words = vocabulary.counts.n_words > vocabulary.n_frequent
+        self._excerpts = self._look_up(self._cut_excerpts()) if has_rare_words else None
+
+    def _cut_excerpts(self) -> DataFrame:
+        """Per row, the ``keys`` of the tokens that see a rare word and of their context."""
+        frequent, context = self._vocabulary.frequent, self._context
+
+        def cut(batches: Batches) -> Batches:
             index = pd.Index(frequent.value)
             for chunk in text_chunks(batches):
                 keys, sizes = _token_keys(chunk["text"])
-                uses = pd.DataFrame({"doc_id": chunk["doc_id"].to_numpy().repeat(sizes), "key": keys})
-                others = uses[index.get_indexer(keys) < 0].drop_duplicates()
-                yield pa.RecordBatch.from_pandas(others, preserve_index=False)
-
-        wanted = texts.mapInArrow(other_keys, "doc_id bigint, key bigint")
-        rare_words = self.table.where(F.col("number") >= self._n_frequent)
-        found = salted_join(wanted, rare_words, "key", spread_by="doc_id")
-        rare = found.groupBy("doc_id").agg(F.collect_set(F.struct("key", "number")).alias("rare"))
-        return texts.join(rare, "doc_id", "left")
-
-    def map_encoded(
-        self,
-        texts: DataFrame,
-        handle: Callable[[Iterator[EncodedTexts]], Iterator[pa.RecordBatch]],
-        schema: str,
-    ) -> DataFrame:
-        """What ``handle`` makes of each task's ``texts`` as word numbers."""
-        frequent, unknown = self._frequent, self.counts.n_words
-        has_rare_words = unknown > self._n_frequent
-
-        def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[EncodedTexts]:
+                rare, bounds = index.get_indexer(keys) < 0, offsets_of(sizes)
+                due = _sees_rare_word(rare, sizes, context)
+                kept = _sees_rare_word(due[::-1], sizes[::-1], context)[::-1]
+                wanted = {"keys": (keys, kept), "due": (due, kept), "rare": (keys, rare)}
+                lists = {
+                    name: pa.ListArray.from_arrays(offsets_of(chosen)[bounds], values[chosen])
+                    for name, (values, chosen) in wanted.items()
+                }
+                excerpts = pa.record_batch({"doc_id": chunk["doc_id"], **lists})
+                yield excerpts.filter(np.logical_or.reduceat(rare, bounds[:-1]))
+
+        schema = "doc_id bigint, keys array<bigint>, due array<boolean>, rare array<bigint>"
+        return stage(self._texts.mapInArrow(cut, schema))
+
+    def _look_up(self, excerpts: DataFrame) -> DataFrame:
+        """Add ``known``: the key and number of each of an excerpt's rare words that has one."""
+        wanted = excerpts.select("doc_id", F.explode(F.array_distinct("rare")).alias("key"))
+        words = self._vocabulary.table.where(F.col("number") >= self._vocabulary.n_frequent)
+        found = salted_join(wanted, words, "key", spread_by="doc_id")
+        known = found.groupBy("doc_id").agg(F.collect_set(F.struct("key", "number")).alias("known"))
+        return excerpts.drop("rare").join(known, "doc_id", "left")
+
+    def map(self, handle: Callable[[Iterator[EncodedTexts]], Batches], schema: str) -> DataFrame:
+        """What ``handle`` makes of each task's share of the corpus."""
+        frequent, unknown = self._vocabulary.frequent, self._vocabulary.counts.n_words
+        context, end, has_excerpts = self._context, self._vocabulary.end, self._excerpts is not None
+
+        def of_texts(batches: Batches) -> Iterator[EncodedTexts]:
             index = pd.Index(frequent.value)
             for chunk in text_chunks(batches):
                 keys, sizes = _token_keys(chunk["text"])
                 tokens = index.get_indexer(keys)
-                others = tokens < 0
-                tokens[others] = unknown
-                if has_rare_words:
-                    rare_keys, numbers = map(np.asarray, chunk["rare"].flatten().flatten())
-                    rare = pd.Series(numbers, rare_keys).drop_duplicates()
-                    tokens[others] = rare.reindex(keys[others], fill_value=unknown)
-                yield EncodedTexts(chunk["doc_id"].to_numpy(), sizes, tokens)
-
-        source = self._with_rare_words(texts) if has_rare_words else texts
-        return source.mapInArrow(lambda batches: handle(encode(batches)), schema)
+                due = ~_sees_rare_word((tokens < 0) & has_excerpts, sizes, context)
+                tokens[tokens < 0] = unknown
+                yield EncodedTexts(chunk["doc_id"].to_numpy(), sizes, tokens, due, end)
+
+        def of_excerpts(batches: Batches) -> Iterator[EncodedTexts]:
+            index = pd.Index(frequent.value)
+            for batch in batches:
+                keys, due = (np.asarray(batch[name].flatten()) for name in ("keys", "due"))
+                rare_keys, numbers = map(np.asarray, batch["known"].flatten().flatten())
+                rare = pd.Series(numbers, rare_keys).drop_duplicates()
+                tokens = index.get_indexer(keys)
+                tokens[tokens < 0] = rare.reindex(keys[tokens < 0], fill_value=unknown)
+                sizes = batch["keys"].value_lengths().to_numpy()
+                yield EncodedTexts(batch["doc_id"].to_numpy(), sizes, tokens, due, end)
+
+        mapped = self._texts.mapInArrow(lambda batches: handle(of_texts(batches)), schema)
+        if not has_excerpts:
+            return mapped
+        return mapped.union(self._excerpts.mapInArrow(lambda own: handle(of_excerpts(own)), schema))

@@ -13,7 +13,7 @@ from cohortlens.llm.jobs import score_likelihood
 from cohortlens.llm.language_model import TrigramModel
 from cohortlens.llm.trigram_shards import QUANTUM
 from tests.llm.corpora import ODD_TEXTS, prose, texts_table, with_columns_named, words_of
-from tests.support import tuples
+from tests.support import assert_same_table, tuples
 
 END = " "
 
@@ -57,7 +57,8 @@ def test_elias_fano_gives_every_value_and_successor(universe):
     chance = np.random.default_rng(universe)
     values = np.sort(chance.integers(universe, size=700))
     arrays = EliasFano.build(values)
-    sequence, targets = EliasFano(*arrays), np.append(values, chance.integers(3 * universe, size=900))
+    sequence = EliasFano(*arrays)
+    targets = np.append(values, chance.integers(3 * universe, size=900))
     assert (sequence[np.arange(700)] == values).all()
     places, equal = sequence.successor(targets)
     assert (places == np.searchsorted(values, targets)).all()
@@ -98,12 +99,23 @@ def test_rare_words_hot_pairs_and_odd_texts_match_counting(spark, monkeypatch):
     docs, training = texts_table(spark, texts), dict(list(texts.items())[::2])
     broadcast = TrigramModel(texts_table(spark, training), prior=2).score(docs)
     CountingModel(training.values(), 2).assert_agrees(broadcast.collect(), texts)
-    expected = tuples(broadcast)
+    expected = broadcast.toArrow()
     monkeypatch.setattr(vocabulary, "MAX_BROADCAST_WORDS", 3)
     monkeypatch.setattr(language_model, "TOKENS_PER_SHARD", 300)
     monkeypatch.setattr(blocks, "TUPLES_IN_MEMORY", 100)
     monkeypatch.setattr(skew, "ROWS_PER_SALT", 5)
-    assert tuples(TrigramModel(texts_table(spark, training), prior=2).score(docs)) == expected
+    joined = TrigramModel(texts_table(spark, training), prior=2).score(docs)
+    assert_same_table(joined.toArrow(), expected)
+
+
+def test_a_pair_in_a_third_of_all_trigrams_is_spread_over_the_shards(spark):
+    texts = {i: " ".join(f"{i}-{j} hot pair" for j in range(40)) for i in range(60)}
+    model = TrigramModel(texts_table(spark, texts))
+    sizes = [n for (n,) in tuples(model.shards, "n_trigrams")]
+    assert max(sizes) < 1.2 * np.mean(sizes)
+    unseen = {1: "new hot pair hot pair 3-4 hot pair"}
+    scored = model.score(texts_table(spark, unseen)).collect()
+    CountingModel(texts.values(), 1000).assert_agrees(scored, unseen)
 
 
 def test_repeated_rows_missing_ids_and_clashing_columns(spark):
