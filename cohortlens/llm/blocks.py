@@ -1,25 +1,32 @@
 """Shuffling very many tuples of integers as compressed blocks.
 
 A shuffled row costs tens of bytes, and an n-gram carries about five. Tasks therefore hold tuples
-as the columns of an integer matrix, and send one row per destination.
+as the columns of an integer matrix, and send one row per destination. With very many destinations
+those rows would be nearly empty again, so the tuples then travel in a few hops.
 """
 
 import math
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from itertools import groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from cohortlens.llm.words import run_starts
+from cohortlens.llm.words import Batches, run_starts
 from cohortlens.operators.partitioning import deal_out
 
 BLOCKS = "route bigint, block binary"
 # A task works on about this many tuples at a time.
 TUPLES_IN_MEMORY = 1 << 19
+# They are split into at most this many blocks.
+MAX_FAN_OUT = 1024
+
+Deliveries = Iterator[tuple[int, Iterator[np.ndarray]]]
 
 
 def rebatch(matrices: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
@@ -67,7 +74,7 @@ def tallies(matrices: Iterable[np.ndarray], most: float = math.inf) -> Iterator[
 def count_keys(frame: DataFrame, keys_of: Callable[..., Iterable[np.ndarray]]) -> DataFrame:
     """``key`` and ``count`` of the 64-bit keys that ``keys_of`` finds in a task's batches."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Batches) -> Batches:
         signed = (keys.view(np.int64) for keys in keys_of(batches))
         ones = (np.vstack([keys, np.ones_like(keys)]) for keys in signed)
         for totals in tallies(ones, TUPLES_IN_MEMORY):
@@ -106,32 +113,21 @@ def _unpack(block: bytes) -> np.ndarray:
     return matrix
 
 
-def send(matrix: np.ndarray, routes: np.ndarray) -> pa.RecordBatch:
-    """``BLOCKS`` rows that take each tuple to its route.
-
-    A route must follow from its tuple alone. A task that is run again then sends every tuple the
-    same way, even if it meets its input in another order.
-    """
-    order = np.argsort(routes.astype(np.min_scalar_type(routes.max())), kind="stable")
-    starts = run_starts(routes[order])
+def _split(matrix: np.ndarray, ways: np.ndarray, first_route: int) -> pa.RecordBatch:
+    """``BLOCKS`` rows that take each tuple to ``first_route`` plus its way."""
+    order = np.argsort(ways.astype(np.uint16), kind="stable")
+    starts = run_starts(ways[order])
     settings = zstandard.ZstdCompressionParameters.from_level(1, min_match=7)
     compressor = zstandard.ZstdCompressor(compression_params=settings)
     blocks = [
         _pack(matrix.take(order[start:end], axis=1), compressor)
         for start, end in pairwise([*starts, len(order)])
     ]
-    return pa.record_batch({"route": routes[order[starts]].astype(np.int64), "block": blocks})
-
-
-Deliveries = Iterator[tuple[int, Iterator[np.ndarray]]]
+    return pa.record_batch({"route": first_route + ways[order[starts]], "block": blocks})
 
 
-def receive(
-    blocks: DataFrame, handle: Callable[[Deliveries], Iterator[pa.RecordBatch]], schema: str
-) -> DataFrame:
-    """Shuffle ``blocks``, and let each task ``handle`` its routes with a stream of their tuples."""
-
-    def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _deliver(blocks: DataFrame, handle: Callable[[Deliveries], Batches], schema: str) -> DataFrame:
+    def per_task(batches: Batches) -> Batches:
         rows = (row for batch in batches for row in zip(batch["route"].to_pylist(), batch["block"]))
         yield from handle(
             (route, (_unpack(block.as_py()) for _, block in own))
@@ -139,3 +135,45 @@ def receive(
         )
 
     return deal_out(blocks, "route").sortWithinPartitions("route").mapInArrow(per_task, schema)
+
+
+class Exchange:
+    """Takes tuples to destinations numbered from 0, settling one digit of that number per hop.
+
+    Between hops, tuples meet those of a growing group of the tasks that sent them. A destination
+    must follow from its tuple alone: a task that is run again then sends every tuple the same way,
+    even if it meets its input in another order.
+    """
+
+    def __init__(self, n_destinations: int):
+        self.n_destinations = n_destinations
+        self._n_hops = max(math.ceil(math.log(n_destinations, MAX_FAN_OUT)), 1)
+        self._base = int(n_destinations ** (1 / self._n_hops)) + 1
+
+    def send(self, matrix: np.ndarray, destinations: np.ndarray) -> pa.RecordBatch:
+        """Within a task, the ``BLOCKS`` rows that start each tuple on its way."""
+        sender = TaskContext.get().partitionId()
+        return self._hop(matrix, destinations.astype(np.int64), 0, sender, self._n_hops)
+
+    def receive(
+        self, blocks: DataFrame, handle: Callable[[Deliveries], Batches], schema: str
+    ) -> DataFrame:
+        """Let each task ``handle`` some destinations, each with a stream of all its tuples."""
+        for hops_left in range(self._n_hops - 1, 0, -1):
+            blocks = _deliver(blocks, partial(self._relay, hops_left), BLOCKS)
+        return _deliver(blocks, handle, schema)
+
+    def _hop(
+        self, matrix: np.ndarray, digits_left: np.ndarray, settled: int, group: int, hops_left: int
+    ) -> pa.RecordBatch:
+        if hops_left == 1:
+            return _split(matrix, digits_left, settled * self._base)
+        ways, rest = np.divmod(digits_left, self._base ** (hops_left - 1))
+        first_route = group // self._base * self.n_destinations + settled * self._base
+        return _split(np.vstack([matrix, rest]), ways, first_route)
+
+    def _relay(self, hops_left: int, deliveries: Deliveries) -> Batches:
+        for route, matrices in deliveries:
+            group, settled = divmod(route, self.n_destinations)
+            for matrix in rebatch(matrices):
+                yield self._hop(matrix[:-1], matrix[-1], settled, group, hops_left)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.llm import blocks
-from cohortlens.llm.blocks import BLOCKS, TUPLES_IN_MEMORY, Deliveries
+from cohortlens.llm.blocks import BLOCKS, TUPLES_IN_MEMORY, Deliveries, Exchange
 from cohortlens.llm.corpus import identified_texts
 from cohortlens.llm.trigram_shards import (
     ORDER,
@@ -56,6 +56,29 @@ class _Layout(NamedTuple):
         return ((mix(pair_keys(w, v)) + spread) % self.n_shards).view(np.int64)
 
 
+class _Searchers(NamedTuple):
+    """Who looks trigrams up: one searcher per shard, then ``n_extra`` for each ``busy`` shard."""
+
+    n_shards: int
+    busy: np.ndarray
+    n_extra: np.ndarray
+
+    @property
+    def firsts(self) -> np.ndarray:
+        """The first searcher of each busy shard, and the number of all searchers."""
+        return self.n_shards + offsets_of(self.n_extra)
+
+    def of(self, shards: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
+        searchers, at = shards.copy(), pd.Index(self.busy).get_indexer(shards)
+        salts = mix(doc_ids[at >= 0]).view(np.int64) % self.n_extra[at[at >= 0]]
+        searchers[at >= 0] = self.firsts[at[at >= 0]] + salts
+        return searchers
+
+    def shard(self, searcher: int) -> int:
+        at = np.searchsorted(self.firsts, searcher, side="right")
+        return self.busy[at - 1] if at else searcher
+
+
 def _hot_pairs(encoded: EncodedCorpus, least_count: float) -> pd.Series:
     """The count, by key, of each pair of common words that occurs over ``least_count`` times."""
 
@@ -71,10 +94,16 @@ def _hot_pairs(encoded: EncodedCorpus, least_count: float) -> pd.Series:
     return pd.Series(hot["count"].to_numpy(), hot["key"].to_numpy())
 
 
-def _send_counts(chunks: Iterator[EncodedTexts], layout: _Layout) -> Batches:
+def _send_counts(chunks: Iterator[EncodedTexts], layout: _Layout, to_shards: Exchange) -> Batches:
     for trigrams in blocks.rebatch(texts.grams(ORDER) for texts in chunks):
         counted = blocks.tally(np.vstack([trigrams, np.ones_like(trigrams[0])]))
-        yield blocks.send(counted, layout.shards_of(counted))
+        yield to_shards.send(counted, layout.shards_of(counted))
+
+
+def _send_seeds(shards: Batches, to_shards: Exchange) -> Batches:
+    """A trigram that occurred no times changes no probability, and gives every shard a file."""
+    for batch in shards:
+        yield to_shards.send(np.zeros((ORDER + 1, len(batch)), np.int64), batch["id"].to_numpy())
 
 
 def _build_shards(deliveries: Deliveries, layout: _Layout) -> Batches:
@@ -85,28 +114,26 @@ def _build_shards(deliveries: Deliveries, layout: _Layout) -> Batches:
         yield pa.RecordBatch.from_pylist([{"shard": shard, **sizes}])
 
 
-def _send_lookups(chunks: Iterator[EncodedTexts], layout: _Layout, salts: dict) -> Batches:
-    busy, n_salts = np.array(sorted({layout.n_shards: 1, **salts}.items())).T
+def _send_lookups(
+    chunks: Iterator[EncodedTexts], layout: _Layout, searchers: _Searchers, asking: Exchange
+) -> Batches:
     tagged = (np.vstack([texts.grams(ORDER), texts.owners()]) for texts in chunks)
     for trigrams in blocks.rebatch(tagged):
-        routes = layout.shards_of(trigrams)
-        at = np.searchsorted(busy, routes)
-        spread = busy[at] == routes
-        salt = mix(trigrams[ORDER, spread]).view(np.int64) % n_salts[at[spread]]
-        routes[spread] += salt * layout.n_shards
-        yield blocks.send(trigrams, routes)
-
-
-def _look_up(deliveries: Deliveries, layout: _Layout, n_routes: int) -> Batches:
-    def terms() -> Iterator[np.ndarray]:
-        for route, lookups in deliveries:
-            shard = TrigramShard(layout.uri(route % layout.n_shards), layout.smoothing)
+        yield asking.send(trigrams, searchers.of(layout.shards_of(trigrams), trigrams[ORDER]))
+
+
+def _look_up(
+    deliveries: Deliveries, layout: _Layout, searchers: _Searchers, answering: Exchange
+) -> Batches:
+    def costs() -> Iterator[np.ndarray]:
+        for searcher, lookups in deliveries:
+            shard = TrigramShard(layout.uri(searchers.shard(searcher)), layout.smoothing)
             for trigrams in blocks.rebatch(lookups):
                 trigrams = trigrams.take(blocks.sort_order(trigrams[:ORDER]), axis=1)
-                yield np.vstack([trigrams[ORDER], shard.quanta(trigrams[:ORDER])])
+                yield np.vstack([trigrams[ORDER], -shard.quanta(trigrams[:ORDER])])
 
-    for doc_ids, quanta in blocks.tallies(terms(), TUPLES_IN_MEMORY):
-        yield blocks.send(np.vstack([doc_ids, -quanta]), mix(doc_ids) % n_routes)
+    for totals in blocks.tallies(costs(), TUPLES_IN_MEMORY):
+        yield answering.send(totals, mix(totals[0]) % answering.n_destinations)
 
 
 def _add_costs(deliveries: Deliveries) -> Batches:
@@ -147,11 +174,10 @@ class TrigramModel:
             n_shards,
             Smoothing(self.vocabulary.counts, hot_pairs, self.vocabulary.end, prior),
         )
-        counts = encoded.map(partial(_send_counts, layout=layout), BLOCKS)
-        # A trigram that occurred no times changes no probability, and gives every shard a file.
-        nothing = blocks.send(np.zeros((ORDER + 1, 1), dtype=np.int64), np.zeros(1, dtype=np.int64))
-        seeds = spark.range(layout.n_shards).select("id", F.lit(nothing["block"][0].as_py()))
-        built = blocks.receive(
+        to_shards = Exchange(n_shards)
+        counts = encoded.map(partial(_send_counts, layout=layout, to_shards=to_shards), BLOCKS)
+        seeds = spark.range(n_shards).mapInArrow(partial(_send_seeds, to_shards=to_shards), BLOCKS)
+        built = to_shards.receive(
             counts.union(seeds),
             partial(_build_shards, layout=layout),
             "shard bigint, n_tokens bigint, n_trigrams bigint, n_bytes bigint",
@@ -159,11 +185,13 @@ class TrigramModel:
         self.shards = checkpoint(built)
         release_shuffles(built)
 
-    def _salts(self) -> dict[int, int]:
-        """The number of tasks for each shard that holds twice its share of the tokens or more."""
-        load = F.floor(F.col("n_tokens") / max(self.n_tokens / self._layout.n_shards, 1))
-        busiest = self.shards.where(load > 1).orderBy(F.desc("n_tokens"))
-        return dict(busiest.select("shard", load).take(MAX_SPREAD_SHARDS))
+    def _searchers(self) -> _Searchers:
+        """A shard with several times its share of the tokens gets as many searchers."""
+        n_shards = self._layout.n_shards
+        load = F.floor(F.col("n_tokens") / max(self.n_tokens / n_shards, 1))
+        busiest = self.shards.where(load > 1).orderBy(F.desc("n_tokens")).select("shard", load)
+        loads = np.array(busiest.take(MAX_SPREAD_SHARDS), dtype=np.int64).reshape(-1, 2)
+        return _Searchers(n_shards, *loads.T)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Per ``doc_id``: ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
@@ -171,13 +199,13 @@ class TrigramModel:
         ``score`` is the log10 probability of the text, and ``base_score`` the same under add-one
         unigrams. Rows are read as in training, and those that share an id add up to one result.
         """
-        layout = self._layout
         encoded = EncodedCorpus(identified_texts(docs), self.vocabulary, ORDER - 1)
-        lookups = encoded.map(partial(_send_lookups, layout=layout, salts=self._salts()), BLOCKS)
-        answers = blocks.receive(
-            lookups, partial(_look_up, layout=layout, n_routes=shuffle_partitions(docs)), BLOCKS
-        )
-        costs = blocks.receive(answers, _add_costs, "doc_id bigint, cost bigint")
+        searchers = self._searchers()
+        model = {"layout": self._layout, "searchers": searchers}
+        asking, answering = Exchange(int(searchers.firsts[-1])), Exchange(shuffle_partitions(docs))
+        lookups = encoded.map(partial(_send_lookups, **model, asking=asking), BLOCKS)
+        answers = asking.receive(lookups, partial(_look_up, **model, answering=answering), BLOCKS)
+        costs = answering.receive(answers, _add_costs, "doc_id bigint, cost bigint")
         unigrams = encoded.map(
             partial(_unigram_scores, counts=self.vocabulary.counts),
             "doc_id bigint, n_tokens bigint, n_known bigint, base_score double",

@@ -103,6 +103,7 @@ def test_rare_words_hot_pairs_and_odd_texts_match_counting(spark, monkeypatch):
     monkeypatch.setattr(vocabulary, "MAX_BROADCAST_WORDS", 3)
     monkeypatch.setattr(language_model, "TOKENS_PER_SHARD", 300)
     monkeypatch.setattr(blocks, "TUPLES_IN_MEMORY", 100)
+    monkeypatch.setattr(blocks, "MAX_FAN_OUT", 4)
     monkeypatch.setattr(skew, "ROWS_PER_SALT", 5)
     joined = TrigramModel(texts_table(spark, training), prior=2).score(docs)
     assert_same_table(joined.toArrow(), expected)
