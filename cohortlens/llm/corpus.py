@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
+_DRAWS = 1 << 52
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -27,12 +28,19 @@ def fold(n_folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % n_folds
 
 
-def training_sample(docs: DataFrame, size: int) -> DataFrame:
-    """``doc_id`` and ``text`` of the ``size`` documents whose ids have the least hashes.
+def least_hashes(rows: DataFrame, key: str, size: int) -> DataFrame:
+    """The rows of at most ``size`` values of ``key``: those with the least hashes.
 
-    The choice does not depend on the partitioning, and only the chosen texts are shuffled.
+    The choice does not depend on the partitioning. Only about twice as many hashes are compared,
+    and no row is shuffled.
     """
-    texts, draw = identified_texts(docs), F.xxhash64("doc_id")
-    least = texts.select(draw.alias("draw")).orderBy("draw").limit(size)
-    cutoff = least.agg(F.max("draw")).first()[0]
-    return texts.where(draw <= F.lit(cutoff)).groupBy("doc_id").agg(F.min("text").alias("text"))
+    draw = F.pmod(F.xxhash64(key), _DRAWS)
+    likely = draw < _DRAWS * (2 * size + 100) / max(rows.count(), 1)
+    least = rows.where(likely).select(draw.alias("draw")).orderBy("draw").limit(size)
+    return rows.where(draw <= F.lit(least.agg(F.max("draw")).first()[0]))
+
+
+def training_sample(docs: DataFrame, size: int) -> DataFrame:
+    """``doc_id`` and ``text`` of at most ``size`` documents, chosen at random and each once."""
+    chosen = least_hashes(identified_texts(docs), "doc_id", size)
+    return chosen.groupBy("doc_id").agg(F.min("text").alias("text"))

@@ -9,7 +9,6 @@ No bucket is capped and none is expanded into all of its pairs:
    members, in tiles of bounded size. A task returns only the links that merge components.
 """
 
-from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -21,7 +20,7 @@ from cohortlens.functions.arrays import indexes
 from cohortlens.llm.corpus import identified_texts
 from cohortlens.llm.minmax_hash import SIGNATURE_TYPE, Banding, ShingleSets
 from cohortlens.llm.skew import salted_join
-from cohortlens.llm.words import offsets_of, text_chunks
+from cohortlens.llm.words import Batches, offsets_of, text_chunks
 from cohortlens.operators.graphs import connected_components
 from cohortlens.operators.joins import Lookup
 from cohortlens.operators.partitioning import hash_bucket, n_buckets
@@ -32,9 +31,7 @@ DOCUMENTS_PER_BLOCK = 256
 _TILE = ("bucket", "left_block", "right_block")
 
 
-def _sketch(
-    batches: Iterator[pa.RecordBatch], width: int, banding: Banding
-) -> Iterator[pa.RecordBatch]:
+def _sketch(batches: Batches, width: int, banding: Banding) -> Batches:
     for chunk in text_chunks(batches):
         sets = ShingleSets.of(chunk["text"], width)
         yield pa.record_batch(
@@ -47,7 +44,7 @@ def _sketch(
         )
 
 
-def _shingle(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+def _shingle(batches: Batches, width: int) -> Batches:
     for chunk in text_chunks(batches):
         sets = ShingleSets.of(chunk["text"], width)
         shingles = pa.ListArray.from_arrays(sets.bounds, sets.values)

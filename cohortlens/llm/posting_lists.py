@@ -7,7 +7,7 @@ bounded size, all of which are searched, so a dense region spreads over many tas
 """
 
 import math
-from collections.abc import Iterator
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -21,7 +21,8 @@ from cohortlens.llm.centroids import (
     pair_distances,
     squared_distances,
 )
-from cohortlens.llm.words import offsets_of, places_in_runs, run_starts
+from cohortlens.llm.corpus import least_hashes
+from cohortlens.llm.words import Batches, offsets_of, places_in_runs, run_starts
 from cohortlens.operators.dense import to_arrow, to_numpy
 from cohortlens.operators.partitioning import deal_out, n_buckets
 from cohortlens.workspace import checkpoint, stage
@@ -30,6 +31,7 @@ VECTORS_PER_PART = 2048
 VECTORS_PER_STEP = 512
 CALIBRATION_QUERIES = 256
 
+_PART = ("list", "part")
 _FOUND = "query_id bigint, found array<struct<score double, vec_id bigint>>"
 
 
@@ -41,7 +43,7 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return rows.where(F.col("vec_id").isNotNull() & finite & nonzero)
 
 
-def _steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _steps(batches: Batches) -> Batches:
     for batch in batches:
         for first in range(0, batch.num_rows, VECTORS_PER_STEP):
             yield batch.slice(first, VECTORS_PER_STEP)
@@ -67,6 +69,17 @@ def _nearest(
     return pa.record_batch({"query_id": query_ids, "found": found})
 
 
+def _scan_parts(batches: Batches, k: int) -> Batches:
+    """Search each part, whose row of ``members`` is followed by its blocks of ``queries``."""
+    stored = []
+    for batch in batches:
+        for members, queries in zip(batch["members"], batch["queries"]):
+            if members.is_valid:
+                stored = list(map(to_numpy, members.values.flatten()))
+            else:
+                yield _nearest(*map(to_numpy, queries.values.flatten()), *stored, k)
+
+
 def _fit_graph(sample: np.ndarray, n_lists: int, least_size: int) -> CentroidGraph:
     """A graph of balanced centroids, each the nearest for ``least_size`` of the ``sample``."""
     centroids = np.unique(balanced_centroids(sample, n_lists), axis=0)
@@ -107,20 +120,13 @@ class NeighbourIndex:
         if not n_vectors:
             return
         usable = usable.where(F.size("embedding") == self.length)
-        sample = self._sample(usable, n_vectors, max_sample)
+        drawn = least_hashes(usable, "vec_id", max_sample).dropDuplicates(["vec_id"])
+        sample = to_numpy(drawn.toArrow().sort_by("vec_id")["embedding"])
         n_lists = min(n_vectors // list_size, len(sample) // (3 * k))
         self.graph = _fit_graph(sample, max(n_lists, 1), least_size=2 * k)
         self.probe_ratio = self._calibrate(sample, recall)
         self._store(usable)
 
-    @staticmethod
-    def _sample(usable: DataFrame, n_vectors: int, size: int) -> np.ndarray:
-        """At most ``size`` vectors with distinct ids, whatever the partitioning."""
-        draw = F.xxhash64("vec_id")
-        least = usable.select(draw.alias("draw")).orderBy("draw").limit(min(size, n_vectors))
-        drawn = usable.where(draw <= least.agg(F.max("draw")).first()[0])
-        return to_numpy(drawn.dropDuplicates(["vec_id"]).toArrow().sort_by("vec_id")["embedding"])
-
     def _calibrate(self, sample: np.ndarray, recall: float) -> float:
         """The ratio that reaches ``recall`` of the true neighbours of some sampled vectors."""
         needed = [self._closure[0]]
@@ -140,7 +146,7 @@ class NeighbourIndex:
         """Write ``postings``: a row per ``part`` of each ``list``, with its ``members``."""
         graph, closure = self.graph, self._closure
 
-        def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def assign(batches: Batches) -> Batches:
             for step in _steps(batches):
                 homes = graph.assign(to_numpy(step["embedding"]), *closure)
                 bounds = offsets_of(np.bincount(homes.rows))
@@ -160,7 +166,7 @@ class NeighbourIndex:
         """Blocks of queries for each ``part`` of each ``list`` that they must read."""
         graph = self.graph
 
-        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def route(batches: Batches) -> Batches:
             for step in _steps(batches):
                 near = graph.search(to_numpy(step["embedding"]), ratio)
                 order = np.argsort(near.centroids)
@@ -181,19 +187,12 @@ class NeighbourIndex:
         ``queries`` are laid out and screened like the indexed vectors. A query never finds the row
         with its own id, and ties go to the lesser id. An infinite ``probe_ratio`` is exact.
         """
-        k = self.k
-
-        def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for asking, members in zip(batch["queries"], batch["members"]):
-                    columns = (*asking.values.flatten(), *members.values.flatten())
-                    yield _nearest(*map(to_numpy, columns), k)
-
         if self.length:
             usable = _usable(queries).where(F.size("embedding") == self.length)
             probes = self._probes(usable, probe_ratio or self.probe_ratio)
-            tiles = deal_out(probes, "list", "part").join(self.postings, ["list", "part"])
-            found = tiles.select("queries", "members").mapInArrow(scan, _FOUND)
+            both = probes.unionByName(self.postings, allowMissingColumns=True)
+            in_turn = deal_out(both, *_PART).sortWithinPartitions(*_PART, F.isnull("members"))
+            found = in_turn.mapInArrow(partial(_scan_parts, k=self.k), _FOUND)
         else:
             found = queries.sparkSession.createDataFrame([], _FOUND)
         # Replicas of one vector tie, and Spark applies the limit on ranks before the shuffle.
@@ -201,7 +200,7 @@ class NeighbourIndex:
         return (
             found.select("query_id", F.inline("found"))
             .select("query_id", rank.alias("rank"), "vec_id", "score")
-            .where(F.col("rank") <= k)
+            .where(F.col("rank") <= self.k)
             .distinct()
         )
 

@@ -1,7 +1,6 @@
 """Turning texts into token ids with a ``tokenizers`` file, and cutting them into pieces."""
 
 import os
-from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
 from cohortlens.llm.corpus import whole_text
-from cohortlens.llm.words import SPACE, offsets_of, places_in_runs, text_chunks
+from cohortlens.llm.words import SPACE, Batches, offsets_of, places_in_runs, text_chunks
 
 # Ids are stored as bytes, in the layout that training loaders map into memory.
 ID_TYPE = np.dtype("<u4")
@@ -107,7 +106,7 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, window: int) -
     """
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Batches) -> Batches:
         encoder = None
         for chunk in text_chunks(batches, _CHUNK_BYTES):
             encoder = encoder or CachingEncoder(definition.value)

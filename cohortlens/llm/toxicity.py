@@ -19,7 +19,15 @@ from pyspark.sql import functions as F
 from cohortlens.llm.blocks import count_keys
 from cohortlens.llm.corpus import identified_texts, training_sample
 from cohortlens.llm.descent import descend, sigmoid
-from cohortlens.llm.words import Words, folding, mix, offsets_of, places_in_runs, text_chunks
+from cohortlens.llm.words import (
+    Batches,
+    Words,
+    folding,
+    mix,
+    offsets_of,
+    places_in_runs,
+    text_chunks,
+)
 from cohortlens.workspace import measure, stage
 
 # The starts of a longer word are terms too, which carry over to its other inflections.
@@ -49,7 +57,7 @@ def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def _document_frequencies(texts: DataFrame) -> DataFrame:
     """``key`` and ``count``: the number of texts that hold each term."""
 
-    def once_per_text(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    def once_per_text(batches: Batches) -> Iterator[np.ndarray]:
         for chunk in text_chunks(batches):
             owners, keys = _terms(chunk["text"])
             yield keys[~pd.Index(keys + mix(owners).view(np.int64)).duplicated()]
@@ -109,7 +117,7 @@ class _Incidence(NamedTuple):
 def _collect_examples(texts: DataFrame, cues: np.ndarray, size: int) -> _Incidence:
     """The cues in a sample of at most ``size`` texts."""
 
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def find(batches: Batches) -> Batches:
         index = pd.Index(cues)
         for chunk in text_chunks(batches):
             found = _Incidence.of(chunk["text"], index)

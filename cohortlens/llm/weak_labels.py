@@ -5,7 +5,6 @@ far each can be trusted (Dawid and Skene, 1979). The resulting posteriors then t
 scorer on hashed features, which also decides the texts on which the heuristics abstain or differ.
 """
 
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -23,7 +22,7 @@ from cohortlens.llm.text_signals import (
     WORD_BUCKETS,
     TextSignals,
 )
-from cohortlens.llm.words import text_chunks
+from cohortlens.llm.words import Batches, text_chunks
 from cohortlens.operators.dense import to_arrow, to_numpy
 
 MAX_EM_STEPS = 10_000
@@ -74,7 +73,7 @@ class LabelModel(NamedTuple):
 def fit_label_model(docs: DataFrame) -> LabelModel:
     """Fit the label model to all texts with words. k labellers give at most 3^k rows to collect."""
 
-    def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def vote(batches: Batches) -> Batches:
         for chunk in text_chunks(batches):
             signals = TextSignals(chunk["text"])
             yield pa.record_batch({"votes": to_arrow(signals.votes()[signals.n_words > 0])})
@@ -111,7 +110,7 @@ class QualityModel(NamedTuple):
         """
         labels = fit_label_model(docs)
 
-        def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def label(batches: Batches) -> Batches:
             for chunk in text_chunks(batches):
                 signals = TextSignals(chunk["text"])
                 columns = {

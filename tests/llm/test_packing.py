@@ -19,7 +19,6 @@ from cohortlens.llm.packing_recipes import exact_recipes, nonnegative_least_squa
 from cohortlens.llm.token_ids import ID_TYPE, CachingEncoder, cut_pieces, tokenizer_path
 from cohortlens.operators.joins import local_table
 from tests.llm.corpora import ODD_TEXTS, prose, texts_table, with_columns_named
-from tests.support import tuples
 
 WHITE_SPACE = " \n\t\u00a0\u2003\u3000\x85\x1c"
 FRAGMENTS = [*WHITE_SPACE, *"'sé1!<語\U0001f600", "  ", " the", "'ll", "<|endoftext|>"]
