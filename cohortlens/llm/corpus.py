@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
 _DRAWS = 1 << 52
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -23,6 +24,17 @@ def identified_texts(docs: DataFrame) -> DataFrame:
     return docs.where(doc_id.isNotNull()).select(doc_id, whole_text().alias("text"))
 
 
+def in_small_batches(frame: DataFrame) -> DataFrame:
+    """``frame``, after bounding its session's Arrow batches unless the user has chosen a size.
+
+    Spark's default lets a batch of texts take 64 MB, several times over on each side of the pipe.
+    """
+    settings = frame.sparkSession.conf
+    if settings.get(_BATCH_BYTES, None) is None:
+        settings.set(_BATCH_BYTES, "4m")
+    return frame
+
+
 def fold(n_folds: int) -> Column:
     """The fold of a document, from 0: the CRC-32 of its id as text, modulo ``n_folds``."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % n_folds

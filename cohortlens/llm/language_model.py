@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.llm import blocks
 from cohortlens.llm.blocks import BLOCKS, TUPLES_IN_MEMORY, Deliveries, Exchange
-from cohortlens.llm.corpus import identified_texts
+from cohortlens.llm.corpus import identified_texts, in_small_batches
 from cohortlens.llm.trigram_shards import (
     ORDER,
     QUANTUM,
@@ -163,7 +163,7 @@ class TrigramModel:
     """
 
     def __init__(self, docs: DataFrame, prior: float = 1000.0):
-        spark, texts = docs.sparkSession, identified_texts(docs)
+        spark, texts = docs.sparkSession, in_small_batches(identified_texts(docs))
         self.vocabulary = Vocabulary(texts)
         self.n_tokens = self.vocabulary.counts.n_tokens
         n_shards = max(math.ceil(self.n_tokens / TOKENS_PER_SHARD), shuffle_partitions(docs))

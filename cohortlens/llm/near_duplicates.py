@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.functions.arrays import indexes
-from cohortlens.llm.corpus import identified_texts
+from cohortlens.llm.corpus import identified_texts, in_small_batches
 from cohortlens.llm.minmax_hash import SIGNATURE_TYPE, Banding, ShingleSets
 from cohortlens.llm.skew import salted_join
 from cohortlens.llm.words import Batches, offsets_of, text_chunks
@@ -202,7 +202,7 @@ def near_duplicate_groups(
         raise ValueError(f"The similarity must be from 1 to 100 percent, not {percent}.")
     texts, banding = identified_texts(docs), Banding.for_similarity(percent / 100, miss_rate)
     sketches = stage(
-        texts.mapInArrow(
+        in_small_batches(texts).mapInArrow(
             partial(_sketch, width=width, banding=banding),
             "doc_id bigint, n_shingles bigint, digest binary, signature binary",
         )

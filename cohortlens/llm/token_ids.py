@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
-from cohortlens.llm.corpus import whole_text
+from cohortlens.llm.corpus import in_small_batches, whole_text
 from cohortlens.llm.words import SPACE, Batches, offsets_of, places_in_runs, text_chunks
 
 # Ids are stored as bytes, in the layout that training loaders map into memory.
@@ -127,6 +127,6 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, window: int) -
             )
 
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
-    return texts.mapInArrow(
+    return in_small_batches(texts).mapInArrow(
         cut, "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
     )

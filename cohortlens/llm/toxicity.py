@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.llm.blocks import count_keys
-from cohortlens.llm.corpus import identified_texts, training_sample
+from cohortlens.llm.corpus import identified_texts, in_small_batches, training_sample
 from cohortlens.llm.descent import descend, sigmoid
 from cohortlens.llm.words import (
     Batches,
@@ -62,7 +62,7 @@ def _document_frequencies(texts: DataFrame) -> DataFrame:
             owners, keys = _terms(chunk["text"])
             yield keys[~pd.Index(keys + mix(owners).view(np.int64)).duplicated()]
 
-    return count_keys(texts.select("text"), once_per_text)
+    return count_keys(in_small_batches(texts.select("text")), once_per_text)
 
 
 def _find_cues(

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.llm.corpus import training_sample
+from cohortlens.llm.corpus import in_small_batches, training_sample
 from cohortlens.llm.descent import descend, sigmoid
 from cohortlens.llm.text_signals import (
     FORM_BUCKETS,
@@ -78,7 +78,7 @@ def fit_label_model(docs: DataFrame) -> LabelModel:
             signals = TextSignals(chunk["text"])
             yield pa.record_batch({"votes": to_arrow(signals.votes()[signals.n_words > 0])})
 
-    voted = docs.select("text").mapInArrow(vote, "votes array<tinyint>")
+    voted = in_small_batches(docs.select("text")).mapInArrow(vote, "votes array<tinyint>")
     counted = sorted(voted.groupBy("votes").count().collect())
     patterns = np.array([votes for votes, _ in counted], dtype=int).reshape(-1, len(LABELLERS))
     return LabelModel.fit(patterns, np.array([count for _, count in counted]))
