@@ -16,9 +16,10 @@ import pyarrow as pa
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cohortlens.llm.words import Batches, run_starts
-from cohortlens.operators.partitioning import deal_out
+from cohortlens.operators.partitioning import shuffle_partitions
 
 BLOCKS = "route bigint, block binary"
 # A task works on about this many tuples at a time.
@@ -134,7 +135,9 @@ def _deliver(blocks: DataFrame, handle: Callable[[Deliveries], Batches], schema:
             for route, own in groupby(rows, itemgetter(0))
         )
 
-    return deal_out(blocks, "route").sortWithinPartitions("route").mapInArrow(per_task, schema)
+    n_tasks = shuffle_partitions(blocks)
+    dealt = blocks.repartitionById(n_tasks, (F.col("route") % n_tasks).cast("int"))
+    return dealt.sortWithinPartitions("route").mapInArrow(per_task, schema)
 
 
 class Exchange:

@@ -123,34 +123,37 @@ class EncodedCorpus:
         self._excerpts = self._look_up(self._cut_excerpts()) if has_rare_words else None
 
     def _cut_excerpts(self) -> DataFrame:
-        """Per row, the ``keys`` of the tokens that see a rare word and of their context."""
+        """Per row, the ``tokens`` around its rare words, which are -1, and their ``keys``."""
         frequent, context = self._vocabulary.frequent, self._context
 
         def cut(batches: Batches) -> Batches:
             index = pd.Index(frequent.value)
             for chunk in text_chunks(batches):
                 keys, sizes = _token_keys(chunk["text"])
-                rare, bounds = index.get_indexer(keys) < 0, offsets_of(sizes)
-                due = _sees_rare_word(rare, sizes, context)
-                kept = _sees_rare_word(due[::-1], sizes[::-1], context)[::-1]
-                wanted = {"keys": (keys, kept), "due": (due, kept), "rare": (keys, rare)}
-                lists = {
-                    name: pa.ListArray.from_arrays(offsets_of(chosen)[bounds], values[chosen])
-                    for name, (values, chosen) in wanted.items()
-                }
-                excerpts = pa.record_batch({"doc_id": chunk["doc_id"], **lists})
-                yield excerpts.filter(np.logical_or.reduceat(rare, bounds[:-1]))
-
-        schema = "doc_id bigint, keys array<bigint>, due array<boolean>, rare array<bigint>"
+                tokens, bounds = index.get_indexer(keys).astype(np.int32), offsets_of(sizes)
+                due = _sees_rare_word(tokens < 0, sizes, context)
+                around = _sees_rare_word(due[::-1], sizes[::-1], context)[::-1]
+                lists = [
+                    pa.ListArray.from_arrays(offsets_of(chosen)[bounds], values[chosen])
+                    for values, chosen in ((tokens, around), (keys, tokens < 0))
+                ]
+                excerpts = pa.record_batch([chunk["doc_id"], *lists], ["doc_id", "tokens", "keys"])
+                yield excerpts.filter(np.logical_or.reduceat(due, bounds[:-1]))
+
+        schema = "doc_id bigint, tokens array<int>, keys array<bigint>"
         return stage(self._texts.mapInArrow(cut, schema))
 
     def _look_up(self, excerpts: DataFrame) -> DataFrame:
-        """Add ``known``: the key and number of each of an excerpt's rare words that has one."""
-        wanted = excerpts.select("doc_id", F.explode(F.array_distinct("rare")).alias("key"))
-        words = self._vocabulary.table.where(F.col("number") >= self._vocabulary.n_frequent)
-        found = salted_join(wanted, words, "key", spread_by="doc_id")
-        known = found.groupBy("doc_id").agg(F.collect_set(F.struct("key", "number")).alias("known"))
-        return excerpts.drop("rare").join(known, "doc_id", "left")
+        """The excerpts with the ``numbers`` of their rare words in place of the keys."""
+        vocabulary, excerpt = self._vocabulary, ["doc_id", "version"]
+        excerpts = excerpts.withColumn("version", F.hash("keys"))
+        wanted = excerpts.select(*excerpt, F.posexplode("keys").alias("nth", "key"))
+        words = vocabulary.table.where(F.col("number") >= vocabulary.n_frequent)
+        found = salted_join(wanted, words, "key", spread_by="doc_id", how="left")
+        number = F.coalesce("number", F.lit(vocabulary.counts.n_words)).alias("number")
+        in_order = F.sort_array(F.collect_set(F.struct("nth", number)))["number"]
+        numbers = found.groupBy(excerpt).agg(in_order.alias("numbers"))
+        return stage(excerpts.drop("keys").join(numbers, excerpt))
 
     def map(self, handle: Callable[[Iterator[EncodedTexts]], Batches], schema: str) -> DataFrame:
         """What ``handle`` makes of each task's share of the corpus."""
@@ -167,14 +170,11 @@ class EncodedCorpus:
                 yield EncodedTexts(chunk["doc_id"].to_numpy(), sizes, tokens, due, end)
 
         def of_excerpts(batches: Batches) -> Iterator[EncodedTexts]:
-            index = pd.Index(frequent.value)
             for batch in batches:
-                keys, due = (np.asarray(batch[name].flatten()) for name in ("keys", "due"))
-                rare_keys, numbers = map(np.asarray, batch["known"].flatten().flatten())
-                rare = pd.Series(numbers, rare_keys).drop_duplicates()
-                tokens = index.get_indexer(keys)
-                tokens[tokens < 0] = rare.reindex(keys[tokens < 0], fill_value=unknown)
-                sizes = batch["keys"].value_lengths().to_numpy()
+                tokens = np.array(batch["tokens"].flatten(), dtype=np.int64)
+                sizes = batch["tokens"].value_lengths().to_numpy()
+                due = _sees_rare_word(tokens < 0, sizes, context)
+                tokens[tokens < 0] = batch["numbers"].flatten()
                 yield EncodedTexts(batch["doc_id"].to_numpy(), sizes, tokens, due, end)
 
         mapped = self._texts.mapInArrow(lambda batches: handle(of_texts(batches)), schema)
