@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.functions.arrays import indexes
-from cohortlens.llm.corpus import identified_texts, in_small_batches
+from cohortlens.llm.corpus import WORD, identified_texts, in_small_batches
 from cohortlens.llm.minmax_hash import SIGNATURE_TYPE, Banding, ShingleSets
 from cohortlens.llm.skew import salted_join
 from cohortlens.llm.words import Batches, offsets_of, text_chunks
@@ -213,10 +213,9 @@ def near_duplicate_groups(
     )
     members = stage(_shared_buckets(classes, banding))
     candidates = Lookup(members.select("doc_id").distinct()).join(texts, ["doc_id"], how="semi")
+    once = candidates.where(F.col("text").rlike(WORD)).dropDuplicates(["doc_id"])
     sets = stage(
-        candidates.dropDuplicates(["doc_id"]).mapInArrow(
-            partial(_shingle, width=width), "doc_id bigint, shingles array<bigint>"
-        )
+        once.mapInArrow(partial(_shingle, width=width), "doc_id bigint, shingles array<bigint>")
     )
 
     followers = members.where(F.col("doc_id") != F.col("pivot"))
