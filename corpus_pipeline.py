@@ -2,6 +2,9 @@
 
 Junk goes first, so that it cannot claim the first occurrence of a passage. Repeated lines and near
 copies go next, so that the mix counts only words worth training on. The mix is then packed.
+
+Every stage reads whole texts of any length, turns an empty table into an empty one, and drops
+columns other than ``DOCUMENT_COLUMNS``, whatever their names.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,29 +24,45 @@ DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that the quality classifier accepts; it rejects those without words."""
+    """The documents that the quality classifier accepts.
+
+    Null and blank texts are rejected. Other nulls pass through, and repeated rows fare alike.
+    """
     return QualityModel.fit(docs).score(docs).where("kept").select(*DOCUMENT_COLUMNS)
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents without runs of lines seen earlier. One that loses every line goes."""
+    """The documents without runs of lines seen earlier. One that loses every line goes.
+
+    The least id keeps a run, also in its repeated rows. Null texts and rows without an id stay as
+    they are, and ``n_chars`` is counted anew.
+    """
     cleaned = remove_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("bigint"))
     emptied = (F.size("removed_lines") == F.col("n_lines")) & (F.col("n_lines") > 0)
     return cleaned.where(~emptied).select(*DOCUMENT_COLUMNS)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The least id of each group of documents that share 80% of their five-word shingles."""
+    """The least id of each group of documents that share 80% of their five-word shingles.
+
+    Rows without an id or without words stay, and the repeated rows of an id stay or go together.
+    """
     return drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document as often as the mix takes it; its copies keep its id."""
+    """Each document as often as the mix takes it; its copies keep its id.
+
+    The null source is a source of its own, a null text has no words, and repeated rows each count.
+    """
     return take_copies(plan_mix(docs.select(*DOCUMENT_COLUMNS), SOURCE_WEIGHTS, MIX_BUDGET))
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every row's token ``ids`` in pieces, each with its ``sequence_id`` and ``offset``."""
+    """Every row's token ``ids`` in pieces, each with its ``sequence_id`` and ``offset``.
+
+    A null text is the end token alone. Repeated rows and rows without an id are each packed.
+    """
     return place_pieces(cut_pieces(docs, tokenizer_path(TOKENIZER), END_ID, WINDOW), WINDOW)
 
 
@@ -57,11 +76,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all ``STAGES`` to the folder's documents, storing each result for the next stage.
-
-    Nulls, repeated rows and empty tables are treated as each operator describes. Columns other
-    than ``DOCUMENT_COLUMNS`` are dropped.
-    """
+    """Apply all ``STAGES`` to the folder's documents, storing each result for the next stage."""
     docs = read_table(spark, sf_dir, "documents")
     *earlier, (_, last) = STAGES
     for _, apply in earlier:
