@@ -10,7 +10,14 @@ from cohortlens.llm import jobs
 from cohortlens.llm.corpus import read_table
 from cohortlens.operators.joins import local_table
 from cohortlens.workspace import stage
-from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, duplicate_groups, prose, words_of
+from tests.llm.corpora import (
+    DOCUMENTS,
+    ODD_TEXTS,
+    duplicate_groups,
+    prose,
+    with_columns_named,
+    words_of,
+)
 from tests.llm.test_repeated_lines import one_by_one
 
 
@@ -37,7 +44,8 @@ def test_each_stage_acts_on_all_that_the_one_before_kept(spark, sample_dir, samp
 @pytest.mark.parametrize("texts", [[], [*ODD_TEXTS, *map(prose, range(12)), prose(0)]])
 def test_the_pipeline_runs_on_empty_and_odd_tables(spark, tmp_path, texts):
     rows = [(doc_id or None, text, None, None, None) for doc_id, text in enumerate(texts, -9)]
-    local_table(spark, rows, DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
+    docs = local_table(spark, rows + rows[-3:], DOCUMENTS)
+    with_columns_named(docs, "kept score n_lines").write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty() == (not texts)
 
 
