@@ -44,8 +44,8 @@ def test_each_stage_acts_on_all_that_the_one_before_kept(spark, sample_dir, samp
 @pytest.mark.parametrize("texts", [[], [*ODD_TEXTS, *map(prose, range(12)), prose(0)]])
 def test_the_pipeline_runs_on_empty_and_odd_tables(spark, tmp_path, texts):
     rows = [(doc_id or None, text, None, None, None) for doc_id, text in enumerate(texts, -9)]
-    docs = local_table(spark, rows + rows[-3:], DOCUMENTS)
-    with_columns_named(docs, "kept score n_lines").write.parquet(str(tmp_path / "documents.parquet"))
+    docs = with_columns_named(local_table(spark, rows + rows[-3:], DOCUMENTS), "kept score n_lines")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty() == (not texts)
 
 
