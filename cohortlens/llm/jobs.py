@@ -81,9 +81,9 @@ def mix_sources(
 
 def score_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document under a trigram model learned from six of seven folds of the corpus."""
-    docs, held_out = _documents(spark, data_dir), fold(7) == 2
-    model = TrigramModel(docs.where(~held_out))
-    return model.score(docs).select(
+    held_out = fold(7) == 2
+    model = TrigramModel(_documents(spark, data_dir), held_out=held_out)
+    return model.score().select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",

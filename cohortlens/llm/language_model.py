@@ -13,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.llm import blocks
@@ -152,22 +152,25 @@ def _unigram_scores(chunks: Iterator[EncodedTexts], counts: WordCounts) -> Batch
 
 
 class TrigramModel:
-    """A model learned from all ``docs``; ``shards`` is a table of the sizes of its files.
+    """A model learned from all ``docs`` but those whose ``doc_id`` is ``held_out``.
 
     The tokens of a text are its words with A-Z lower-cased, and then an end token. ``prior`` is
     the number of observations that a context needs to weigh as much as the shorter context.
+    ``shards`` is a table of the sizes of the model's files.
 
     A null text is empty, and long texts count whole. Repeated rows count again, rows without an
     id are left out, and other columns are ignored. An empty table gives a model that knows no
     word, under which every text has probability 1.
     """
 
-    def __init__(self, docs: DataFrame, prior: float = 1000.0):
+    def __init__(self, docs: DataFrame, prior: float = 1000.0, held_out: Column | bool = False):
         spark, texts = docs.sparkSession, in_small_batches(identified_texts(docs))
-        self.vocabulary = Vocabulary(texts)
+        is_training = ~F.lit(held_out)
+        self.vocabulary = Vocabulary(texts.where(is_training))
         self.n_tokens = self.vocabulary.counts.n_tokens
         n_shards = max(math.ceil(self.n_tokens / TOKENS_PER_SHARD), shuffle_partitions(docs))
-        encoded = EncodedCorpus(texts, self.vocabulary, ORDER - 1)
+        self._corpus = self._encode(texts)
+        encoded = self._corpus.where(is_training)
         hot_pairs = _hot_pairs(encoded, least_count=self.n_tokens / n_shards / 4)
         self._layout = layout = _Layout(
             qualified(spark, fresh_folder(spark, "trigrams")),
@@ -185,6 +188,9 @@ class TrigramModel:
         self.shards = checkpoint(built)
         release_shuffles(built)
 
+    def _encode(self, docs: DataFrame) -> EncodedCorpus:
+        return EncodedCorpus(identified_texts(docs), self.vocabulary, ORDER - 1)
+
     def _searchers(self) -> _Searchers:
         """A shard with several times its share of the tokens gets as many searchers."""
         n_shards = self._layout.n_shards
@@ -193,16 +199,18 @@ class TrigramModel:
         loads = np.array(busiest.take(MAX_SPREAD_SHARDS), dtype=np.int64).reshape(-1, 2)
         return _Searchers(n_shards, *loads.T)
 
-    def score(self, docs: DataFrame) -> DataFrame:
+    def score(self, docs: DataFrame | None = None) -> DataFrame:
         """Per ``doc_id``: ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
 
         ``score`` is the log10 probability of the text, and ``base_score`` the same under add-one
         unigrams. Rows are read as in training, and those that share an id add up to one result.
+        Without ``docs``, the model's whole corpus is scored, held-out documents included.
         """
-        encoded = EncodedCorpus(identified_texts(docs), self.vocabulary, ORDER - 1)
+        encoded = self._corpus if docs is None else self._encode(docs)
         searchers = self._searchers()
         model = {"layout": self._layout, "searchers": searchers}
-        asking, answering = Exchange(int(searchers.firsts[-1])), Exchange(shuffle_partitions(docs))
+        asking = Exchange(int(searchers.firsts[-1]))
+        answering = Exchange(shuffle_partitions(self.shards))
         lookups = encoded.map(partial(_send_lookups, **model, asking=asking), BLOCKS)
         answers = asking.receive(lookups, partial(_look_up, **model, answering=answering), BLOCKS)
         costs = answering.receive(answers, _add_costs, "doc_id bigint, cost bigint")

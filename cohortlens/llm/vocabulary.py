@@ -6,12 +6,13 @@ word is left out, and no frequent word becomes a hot key.
 """
 
 from collections.abc import Callable, Iterator
+from copy import copy
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.llm.blocks import count_keys
@@ -122,6 +123,13 @@ class EncodedCorpus:
         has_rare_words = vocabulary.counts.n_words > vocabulary.n_frequent
         self._excerpts = self._look_up(self._cut_excerpts()) if has_rare_words else None
 
+    def where(self, condition: Column) -> "EncodedCorpus":
+        """The documents whose ``doc_id`` meets the ``condition``, without encoding them again."""
+        chosen = copy(self)
+        chosen._texts = self._texts.where(condition)
+        chosen._excerpts = None if self._excerpts is None else self._excerpts.where(condition)
+        return chosen
+
     def _cut_excerpts(self) -> DataFrame:
         """Per row, the ``tokens`` around its rare words, which are -1, and their ``keys``."""
         frequent, context = self._vocabulary.frequent, self._context
@@ -148,7 +156,7 @@ class EncodedCorpus:
         vocabulary, excerpt = self._vocabulary, ["doc_id", "version"]
         excerpts = excerpts.withColumn("version", F.hash("keys"))
         wanted = excerpts.select(*excerpt, F.posexplode("keys").alias("nth", "key"))
-        words = vocabulary.table.where(F.col("number") >= vocabulary.n_frequent)
+        words = vocabulary.table.where(F.col("number") >= vocabulary.n_frequent).drop("count")
         found = salted_join(wanted, words, "key", spread_by="doc_id", how="left")
         number = F.coalesce("number", F.lit(vocabulary.counts.n_words)).alias("number")
         in_order = F.sort_array(F.collect_set(F.struct("nth", number)))["number"]

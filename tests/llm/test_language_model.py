@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cohortlens.llm import blocks, language_model, skew, vocabulary
 from cohortlens.llm.elias_fano import EliasFano, PackedInts, TrieLevel
@@ -105,7 +106,7 @@ def test_rare_words_hot_pairs_and_odd_texts_match_counting(spark, monkeypatch):
     monkeypatch.setattr(blocks, "TUPLES_IN_MEMORY", 100)
     monkeypatch.setattr(blocks, "MAX_FAN_OUT", 4)
     monkeypatch.setattr(skew, "ROWS_PER_SALT", 5)
-    joined = TrigramModel(texts_table(spark, training), prior=2).score(docs)
+    joined = TrigramModel(docs, prior=2, held_out=F.col("doc_id") < 0).score()
     assert_same_table(joined.toArrow(), expected)
 
 
