@@ -4,11 +4,14 @@ Only the centroids and their graph are held in memory. Every vector is stored in
 nearest centroid, and one near a boundary in the neighbouring lists too. A query reads just the
 lists whose centroids are within a ratio of its nearest one. A long list is stored in parts of
 bounded size, all of which are searched, so a dense region spreads over many tasks.
+
+Vectors are written once, with the names of their lists, and keep their own precision. The replicas
+come into being in the one shuffle that takes them to their queries.
 """
 
 import math
 from functools import partial
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,10 +27,14 @@ from cohortlens.llm.centroids import (
 from cohortlens.llm.corpus import least_hashes
 from cohortlens.llm.words import Batches, offsets_of, places_in_runs, run_starts
 from cohortlens.operators.dense import to_arrow, to_numpy
-from cohortlens.operators.partitioning import deal_out, n_buckets
+from cohortlens.operators.partitioning import deal_out, n_buckets, shuffle_partitions
 from cohortlens.workspace import checkpoint, stage
 
+# Every part needs its own copy of its queries, so larger parts mean a smaller shuffle. They grow
+# from this size while they fit in memory and every task still gets several.
 VECTORS_PER_PART = 2048
+MAX_VALUES_PER_PART = 1 << 22
+MIN_PARTS_PER_TASK = 4
 VECTORS_PER_STEP = 512
 CALIBRATION_QUERIES = 256
 
@@ -36,13 +43,20 @@ _FOUND = "query_id bigint, found array<struct<score double, vec_id bigint>>"
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    """``vec_id`` and double ``embedding`` of the rows whose vector is finite and not zero."""
-    rows = vectors.select(F.col("vec_id").cast("bigint"), F.col("embedding").cast("array<double>"))
+    """``vec_id`` and float or double ``embedding`` of the rows with a finite, non-zero vector."""
+    ((_, given),) = vectors.select("embedding").dtypes
+    embedding = F.col("embedding").cast(given if given == "array<float>" else "array<double>")
+    rows = vectors.select(F.col("vec_id").cast("bigint"), embedding).toDF("vec_id", "embedding")
     finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
     nonzero = F.exists("embedding", lambda value: value != 0)
     return rows.where(F.col("vec_id").isNotNull() & finite & nonzero)
 
 
+def _unpack(rows: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of some rows, and their vectors in double precision."""
+    return to_numpy(rows["vec_id"]), to_numpy(rows["embedding"]).astype(float, copy=False)
+
+
 def _steps(batches: Batches) -> Batches:
     for batch in batches:
         for first in range(0, batch.num_rows, VECTORS_PER_STEP):
@@ -69,15 +83,35 @@ def _nearest(
     return pa.record_batch({"query_id": query_ids, "found": found})
 
 
-def _scan_parts(batches: Batches, k: int) -> Batches:
-    """Search each part, whose row of ``members`` is followed by its blocks of ``queries``."""
-    stored = []
+def _runs(batches: Batches) -> Batches:
+    """Slices that lie in one part, and hold either its members or its blocks of ``queries``."""
     for batch in batches:
-        for members, queries in zip(batch["members"], batch["queries"]):
-            if members.is_valid:
-                stored = list(map(to_numpy, members.values.flatten()))
-            else:
-                yield _nearest(*map(to_numpy, queries.values.flatten()), *stored, k)
+        keys = map(to_numpy, (*batch.select(_PART).columns, batch["queries"].is_valid()))
+        for first, end in pairwise([*run_starts(*keys), batch.num_rows]):
+            yield batch.slice(first, end - first)
+
+
+def _in_slices(members: list[pa.RecordBatch]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The distinct ids and vectors of a part, in slices that keep a product small."""
+    ids, vectors = _unpack(pa.Table.from_batches(members))
+    bits = np.column_stack([ids, vectors.view(np.int64)])
+    _, distinct = np.unique(bits.view(f"V{bits[0].nbytes}"), return_index=True)
+    slices = np.array_split(distinct, math.ceil(len(distinct) / VECTORS_PER_PART))
+    return [(ids[rows], vectors[rows]) for rows in slices]
+
+
+def _scan_parts(batches: Batches, k: int) -> Batches:
+    """Search each part. Its members are held in memory while its ``queries`` stream past."""
+    for _, runs in groupby(_runs(batches), lambda run: [run[name][0] for name in _PART]):
+        members, slices = [], []
+        for run in runs:
+            if run["queries"].null_count:
+                members.append(run)
+            elif members:
+                slices = slices or _in_slices(members)
+                for block in run["queries"]:
+                    queries = _unpack(pa.RecordBatch.from_struct_array(block.values))
+                    yield from (_nearest(*queries, *some, k) for some in slices)
 
 
 def _fit_graph(sample: np.ndarray, n_lists: int, least_size: int) -> CentroidGraph:
@@ -121,11 +155,11 @@ class NeighbourIndex:
             return
         usable = usable.where(F.size("embedding") == self.length)
         drawn = least_hashes(usable, "vec_id", max_sample).dropDuplicates(["vec_id"])
-        sample = to_numpy(drawn.toArrow().sort_by("vec_id")["embedding"])
+        _, sample = _unpack(drawn.toArrow().sort_by("vec_id"))
         n_lists = min(n_vectors // list_size, len(sample) // (3 * k))
         self.graph = _fit_graph(sample, max(n_lists, 1), least_size=2 * k)
         self.probe_ratio = self._calibrate(sample, recall)
-        self._store(usable)
+        self._store(usable, n_vectors)
 
     def _calibrate(self, sample: np.ndarray, recall: float) -> float:
         """The ratio that reaches ``recall`` of the true neighbours of some sampled vectors."""
@@ -142,25 +176,24 @@ class NeighbourIndex:
                 needed.extend(reach[closest != row] / distances.min())
         return max(float(np.quantile(needed, recall, method="higher")), 1.0)
 
-    def _store(self, usable: DataFrame) -> None:
-        """Write ``postings``: a row per ``part`` of each ``list``, with its ``members``."""
+    def _store(self, usable: DataFrame, n_vectors: int) -> None:
+        """Set ``postings``: a row for each member of each ``part`` of each ``list``."""
         graph, closure = self.graph, self._closure
 
         def assign(batches: Batches) -> Batches:
             for step in _steps(batches):
-                homes = graph.assign(to_numpy(step["embedding"]), *closure)
+                homes = graph.assign(_unpack(step)[1], *closure)
                 bounds = offsets_of(np.bincount(homes.rows))
                 yield step.append_column("lists", pa.ListArray.from_arrays(bounds, homes.centroids))
 
-        schema = "vec_id bigint, embedding array<double>, lists array<bigint>"
-        replicas = stage(usable.mapInArrow(assign, schema)).withColumn("list", F.explode("lists"))
-        n_parts = n_buckets(F.count("*"), VECTORS_PER_PART).alias("n_parts")
+        assigned = stage(usable.mapInArrow(assign, f"{usable.schema.toDDL()}, lists array<bigint>"))
+        replicas = assigned.select(F.explode("lists").alias("list"), *usable.columns)
+        fair_size = n_vectors // (MIN_PARTS_PER_TASK * shuffle_partitions(usable))
+        part_size = max(VECTORS_PER_PART, min(fair_size, MAX_VALUES_PER_PART // self.length))
+        n_parts = n_buckets(F.count("*"), part_size).alias("n_parts")
         self._parts = F.broadcast(checkpoint(replicas.groupBy("list").agg(n_parts)))
-        self.postings = stage(
-            replicas.join(self._parts, "list")
-            .groupBy("list", F.pmod(F.xxhash64("vec_id"), "n_parts").alias("part"))
-            .agg(F.collect_set(F.struct("vec_id", "embedding")).alias("members"))
-        )
+        part = F.pmod(F.xxhash64("vec_id"), "n_parts").alias("part")
+        self.postings = replicas.join(self._parts, "list").select("list", part, *usable.columns)
 
     def _probes(self, queries: DataFrame, ratio: float) -> DataFrame:
         """Blocks of queries for each ``part`` of each ``list`` that they must read."""
@@ -168,7 +201,7 @@ class NeighbourIndex:
 
         def route(batches: Batches) -> Batches:
             for step in _steps(batches):
-                near = graph.search(to_numpy(step["embedding"]), ratio)
+                near = graph.search(_unpack(step)[1], ratio)
                 order = np.argsort(near.centroids)
                 lists, rows = near.centroids[order], near.rows[order]
                 for first, end in pairwise([*run_starts(lists), len(lists)]):
@@ -176,7 +209,7 @@ class NeighbourIndex:
                     block = pa.ListArray.from_arrays([0, end - first], asking)
                     yield pa.record_batch({"list": to_arrow(lists[[first]]), "queries": block})
 
-        schema = "list bigint, queries array<struct<vec_id bigint, embedding array<double>>>"
+        schema = f"list bigint, queries array<{queries.schema.simpleString()}>"
         blocks = queries.mapInArrow(route, schema).join(self._parts, "list")
         part = F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1))
         return blocks.select("list", part.alias("part"), "queries")
@@ -191,7 +224,7 @@ class NeighbourIndex:
             usable = _usable(queries).where(F.size("embedding") == self.length)
             probes = self._probes(usable, probe_ratio or self.probe_ratio)
             both = probes.unionByName(self.postings, allowMissingColumns=True)
-            in_turn = deal_out(both, *_PART).sortWithinPartitions(*_PART, F.isnull("members"))
+            in_turn = deal_out(both, *_PART).sortWithinPartitions(*_PART, F.isnotnull("queries"))
             found = in_turn.mapInArrow(partial(_scan_parts, k=self.k), _FOUND)
         else:
             found = queries.sparkSession.createDataFrame([], _FOUND)

@@ -11,7 +11,7 @@ from cohortlens.llm.jobs import search_neighbours
 from cohortlens.llm.posting_lists import NeighbourIndex
 from cohortlens.operators.joins import local_table
 from tests.llm.corpora import read_rows, with_columns_named
-from tests.support import tuples
+from tests.support import setting, tuples
 
 
 def vector_table(spark, rows):
@@ -51,7 +51,7 @@ def test_recall_holds_while_lists_are_pruned(spark, n_blobs, length, most_probed
     assert index.measure_recall(queries) == recall >= 0.93
     probes = index.graph.search(vectors[::100], index.probe_ratio)
     assert len(probes.rows) < most_probed * 80 * len(index.graph.centroids)
-    stored = index.postings.selectExpr("explode(members.vec_id)").collect()
+    stored = index.postings.select("vec_id").collect()
     assert len(set(stored)) == 8000 < len(stored)
 
 
@@ -69,10 +69,23 @@ def test_a_hot_vector_is_stored_in_parts_and_its_ties_go_to_the_least_ids(spark,
     vectors[::3] = vectors[0]
     table = vector_table(spark, enumerate(vectors.tolist()))
     index = NeighbourIndex(table)
-    assert max(len(members) for (members,) in index.postings.select("members").collect()) < 100
+    assert max(size for *_, size in index.postings.groupBy("list", "part").count().collect()) < 100
     assert recall_of(index.search(table.where("vec_id % 300 = 0")), vectors, [0, 300, 600]) == 1
 
 
+def test_large_parts_of_floats_that_span_batches_are_searched_exactly(spark, monkeypatch):
+    monkeypatch.setattr(posting_lists, "VECTORS_PER_PART", 10)
+    vectors = (1000 + np.random.default_rng(0).normal(size=(3000, 5))).astype(np.float32)
+    rows = [*enumerate(vectors.tolist())] * 2
+    table = local_table(spark, rows, "vec_id bigint, embedding array<float>")
+    with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "37"):
+        index = NeighbourIndex(table, list_size=1000)
+        found = index.search(table.where("vec_id % 500 = 0"), math.inf)
+        assert recall_of(found, vectors.astype(float), range(0, 3000, 500)) == 1
+    assert dict(index.postings.dtypes)["embedding"] == "array<float>"
+    assert max(size for *_, size in index.postings.groupBy("list", "part").count().collect()) > 100
+
+
 def test_unusable_vectors_repeated_rows_and_clashing_columns(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [1.0]]
     rows = [(0, [1.0, 0.0]), (1, [1.0, 2.0]), (2, [4.0, 4.0])] * 2 + [(None, [1.0, 1.0])]
