@@ -86,6 +86,11 @@ def released_members() -> dict[str, list[str]]:
     return _members(entry for entry in entries if len(entry) >= 5)
 
 
+def numbers(sample: Sample) -> dict[int, float]:
+    """The cells that are numbers, by position."""
+    return {pos: value for pos, (_, value) in sample.cells.items() if value is not None}
+
+
 def subject(sample: Sample) -> tuple:
     """What shares one score."""
     return sample.patient, sample.code

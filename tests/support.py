@@ -1,6 +1,7 @@
 """Helpers for writing studies and comparing results."""
 
 import math
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
@@ -100,12 +101,11 @@ def started_together(
 
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:
-    """Run a statement in DuckDB over a study's tables."""
+    """Run a statement in DuckDB over a folder's tables."""
     connection = duckdb.connect()
-    for table in SCHEMAS:
-        path = Path(data_dir, f"{table}.parquet")
+    for path in Path(data_dir).glob("*.parquet"):
         source = path / "*.parquet" if path.is_dir() else path
-        connection.execute(f"CREATE VIEW {table} AS FROM read_parquet('{source}')")
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{source}')")
     return pa.table(connection.sql(statement))
 
 
@@ -169,6 +169,15 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
         assert got == wanted or _same(got, wanted), f"{got} != {wanted}"
 
 
+def assert_keyed_rows(rows: Sequence[Sequence], expected: dict[tuple, Sequence]) -> None:
+    """There is one row for each key of ``expected``, and that key's values follow it."""
+    n_keys = len(next(iter(expected)))
+    assert Counter(row[:n_keys] for row in rows) == Counter(list(expected))
+    for row in rows:
+        for got, wanted in zip(row[n_keys:], expected[row[:n_keys]], strict=True):
+            assert got == wanted or math.isclose(got, wanted, rel_tol=1e-7, abs_tol=1e-9), row
+
+
 def assert_matches_sql(result: DataFrame, job: Callable, data_dir: str) -> None:
     """``result`` is what the job's SQL definition gives for the study."""
     assert_same_table(result.toArrow(), run_sql(data_dir, sql_definition(job)))

@@ -13,7 +13,7 @@ from cohortlens.plans.inference.robustness import leave_one_gene_out
 from tests import plain_study as plain
 from tests.awkward_study import GENE_COLUMNS, START
 from tests.plain_study import ARM_SAMPLES, MEMBERS, SAMPLES, TABLES, by_arm, scores, t_of
-from tests.support import started_together, tuples, write_study
+from tests.support import assert_keyed_rows, started_together, tuples, write_study
 
 MEASURED = set(GENE_COLUMNS.values())
 
@@ -238,12 +238,7 @@ def results(request, spark, awkward_dir):
 
 @pytest.mark.parametrize("name", EXPECTED)
 def test_job_matches_a_direct_computation(request, results, name):
-    expected, rows = dict(EXPECTED[name]()), results[request.node.nodeid].result()
-    n_keys = len(next(iter(expected)))
-    assert len(rows) == len(expected)
-    for row in rows:
-        for got, wanted in zip(row[n_keys:], expected[row[:n_keys]], strict=True):
-            assert got == wanted or math.isclose(got, wanted, rel_tol=1e-7, abs_tol=1e-9), row
+    assert_keyed_rows(results[request.node.nodeid].result(), dict(EXPECTED[name]()))
 
 
 @pytest.mark.parametrize("inline_pairs", [0, 100])
