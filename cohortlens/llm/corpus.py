@@ -24,6 +24,15 @@ def identified_texts(docs: DataFrame) -> DataFrame:
     return docs.where(doc_id.isNotNull()).select(doc_id, whole_text().alias("text"))
 
 
+def text_key() -> Column:
+    """A struct of ``doc_id`` and the text's hash as ``version``, which only repeated rows share.
+
+    It is never null, so it also joins rows whose id is missing or belongs to several texts.
+    """
+    doc_id = F.col("doc_id").cast("bigint").alias("doc_id")
+    return F.struct(doc_id, F.xxhash64(whole_text()).alias("version")).alias("text_key")
+
+
 def in_small_batches(frame: DataFrame) -> DataFrame:
     """``frame``, after bounding its session's Arrow batches unless the user has chosen a size.
 

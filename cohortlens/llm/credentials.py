@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions.arrays import bind
-from cohortlens.llm.corpus import identified_texts
+from cohortlens.llm.corpus import text_key, whole_text
 from cohortlens.workspace import stage
 
 IDENTIFIER, SECRET, ENDPOINT = "identifier", "secret", "endpoint"
@@ -91,18 +91,18 @@ def _candidate_parts(docs: DataFrame, detectors: Sequence[Detector], scope_break
         F.concat(*map(_matches, detectors)),
         lambda parts: F.when(F.size(parts) > 0, F.concat(parts, breaks)),
     )
-    matches = identified_texts(docs).select("doc_id", F.posexplode(found).alias("serial", "match"))
-    by_document, by_kind = Window.partitionBy("doc_id"), Window.partitionBy("doc_id", "kind")
+    texts = docs.select(text_key(), whole_text().alias("text"))
+    matches = texts.select("text_key", F.posexplode(found).alias("serial", "match"))
+    by_document, by_kind = Window.partitionBy("text_key"), Window.partitionBy("text_key", "kind")
     is_break = F.col("role") == "scope_break"
     return (
-        matches.select("doc_id", "serial", "match.*")
-        .repartition("doc_id")
+        matches.select("text_key", "serial", "match.*")
         .distinct()
         .withColumn("end", F.sum("step").over(by_kind.orderBy("serial")))
         .withColumn("start", F.col("end") - F.col("length"))
         .withColumn("scope", F.count_if(is_break).over(by_document.orderBy("start")))
         .where(~is_break & F.col("plausible"))
-        .select("doc_id", "scope", "kind", "role", "start", "end", "strong")
+        .select("text_key", "scope", "kind", "role", "start", "end", "strong")
     )
 
 
@@ -125,7 +125,7 @@ def _link(parts: DataFrame, reach: int) -> DataFrame:
     roles = F.sort_array(F.collect_set(F.when(complementary, F.col("other.role"))))
     # Every part meets itself, so the inner join loses none.
     return (
-        own.join(other, ["doc_id", "scope", "stretch"])
+        own.join(other, ["text_key", "scope", "stretch"])
         .where(gap <= reach)
         .groupBy(*(f"own.{column}" for column in parts.columns))
         .agg(roles.alias("linked_roles"), F.bool_or(covered).alias("covered"))
@@ -144,14 +144,16 @@ def find_credentials(
     identifiers and endpoints, and the other way round. Scopes end at each ``scope_break``. A weak
     candidate that lies within a strong span adds nothing and is not reported.
 
-    Null and empty texts, rows without an id and empty tables give no spans. Texts of any length
-    are scanned whole, repeated rows count once, and other columns are ignored. Spans of different
-    kinds may coincide; both are kept.
+    A span names its document by ``doc_id`` and by ``text_key``, which also tells apart the texts
+    that share an id or have none. Null and empty texts and empty tables give no spans. Texts of any
+    length are scanned whole, repeated rows count once, and other columns are ignored. Spans of
+    different kinds may coincide; both are kept.
     """
     linked = _link(stage(_candidate_parts(docs, detectors, scope_break)), reach)
     strong, kind = F.col("strong"), F.col("kind")
     return (
         linked.where(strong | ((F.size("linked_roles") > 0) & ~F.col("covered")))
         .withColumn("kind", F.when(strong, kind).otherwise(F.concat(F.lit("linked_"), kind)))
+        .select("text_key.doc_id", "*")
         .drop("covered")
     )

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm.corpus import fold, read_table
+from cohortlens.llm.corpus import fold, read_table, text_key
 from cohortlens.llm.credentials import DETECTORS, find_credentials
 from cohortlens.llm.language_model import TrigramModel
 from cohortlens.llm.mixing import plan_mix
@@ -43,7 +43,7 @@ def scan_secrets(spark: SparkSession, data_dir: str, reach: int = 200) -> DataFr
     precedence = F.when(F.col("strong"), F.array_position(F.lit(kinds), F.col("kind")))
     label = F.concat_ws(":", "kind", "start", "end").alias("label")
     span = F.struct("start", precedence.otherwise(len(kinds) + 1), "kind", "strong", label)
-    found = find_credentials(docs, reach).groupBy("doc_id")
+    found = find_credentials(docs, reach).groupBy("text_key")
     listed = found.agg(F.sort_array(F.collect_list(span)).alias("found"))
     spans = F.coalesce("found", F.array())
     strong = F.filter(spans, lambda span: span["strong"])
@@ -52,8 +52,8 @@ def scan_secrets(spark: SparkSession, data_dir: str, reach: int = 200) -> DataFr
         return F.size(F.filter(spans, lambda span: span["kind"] == kind)).cast("bigint")
 
     return (
-        docs.select("doc_id")
-        .join(listed, "doc_id", "left")
+        docs.select("doc_id", text_key())
+        .join(listed, "text_key", "left")
         .select(
             "doc_id",
             *(count(kind).alias(f"n_{kind}") for kind in kinds),

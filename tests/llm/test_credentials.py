@@ -91,5 +91,15 @@ def test_links_end_at_the_reach_and_at_blank_lines(spark):
 def test_repeated_rows_missing_ids_clashing_columns_and_empty_tables(spark):
     text = f"{ACCESS} then {ACCESS}"
     docs = with_columns_named(texts_table(spark, [(1, text), (1, text), (None, text)]), "kind end")
-    assert tuples(find_credentials(docs), "doc_id", "start", "end") == [(1, 0, 20), (1, 26, 46)]
+    spans = tuples(find_credentials(docs), "doc_id", "start", "end")
+    assert spans == [(None, 0, 20), (None, 26, 46), (1, 0, 20), (1, 26, 46)]
     assert find_credentials(docs.limit(0)).count() == 0
+
+
+def test_texts_that_share_an_id_or_lack_one_keep_their_own_spans(spark, tmp_path):
+    texts = [ACCESS, f"see {ACCESS}", "user=ann", "passwd=abcd", ACCESS]
+    rows = [(doc_id, text) for doc_id in (None, 1) for text in texts]
+    texts_table(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    spans = sorted(",".join(standalone_spans(text)) for text in texts)
+    scanned = tuples(scan_secrets(spark, str(tmp_path)), "doc_id", "spans")
+    assert scanned == [(doc_id, own) for doc_id in (None, 1) for own in spans]
