@@ -9,13 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.functions.arrays import bind, indexes
-from cohortlens.llm.corpus import WORD, identified_texts
+from cohortlens.llm.corpus import WORD, identified_texts, text_key
 from cohortlens.llm.skew import salted_join
 from cohortlens.workspace import stage
 
 
 def _windows(docs: DataFrame, width: int) -> DataFrame:
-    """``doc_id``, first ``line`` and 128-bit hash of each ``window`` that holds a word."""
+    """``text_key``, first ``line`` and 128-bit hash of each ``window`` that holds a word."""
 
     def hashed(lines: Column) -> Column:
         def digest(passage: Column) -> Column:
@@ -26,20 +26,21 @@ def _windows(docs: DataFrame, width: int) -> DataFrame:
         return F.transform(firsts, lambda first: bind(F.slice(lines, first + 1, width), digest))
 
     windows = F.posexplode(bind(F.split("text", "\n"), hashed)).alias("line", "window")
-    return identified_texts(docs).select("doc_id", windows).where(F.col("window").isNotNull())
+    texts = identified_texts(docs).select(text_key(), "text")
+    return texts.select("text_key", windows).where(F.col("window").isNotNull())
 
 
 def repeated_line_numbers(docs: DataFrame, width: int = 3) -> DataFrame:
-    """``doc_id`` and ascending ``removed_lines``, from 0, of the documents that lose any."""
+    """``text_key`` and ascending ``removed_lines``, from 0, of the documents that lose any."""
     windows = stage(_windows(docs, width))
-    place = F.struct("doc_id", "line")
+    place = F.struct("text_key.*", "line")
     totals = F.min(place).alias("first"), F.count("*").alias("count")
     repeated = stage(windows.groupBy("window").agg(*totals).where(F.col("count") > 1))
-    occurrences = salted_join(windows, repeated, "window", spread_by="doc_id", sizes=repeated)
+    occurrences = salted_join(windows, repeated, "window", spread_by="text_key", sizes=repeated)
     covered = F.transform(F.collect_set("line"), lambda line: F.sequence(line, line + width - 1))
     return (
         occurrences.where(place != F.col("first"))
-        .groupBy("doc_id")
+        .groupBy("text_key")
         .agg(F.sort_array(F.array_distinct(F.flatten(covered))).alias("removed_lines"))
     )
 
@@ -54,10 +55,11 @@ def remove_repeated_lines(docs: DataFrame, width: int = 3) -> DataFrame:
 
     A null text stays null and has no lines. Rows without an id, texts of fewer than ``width``
     lines and windows of blank lines are left alone. A text that loses every line becomes empty.
-    Repeated rows of one id all get the same result, and an empty table stays empty.
+    Repeated rows all get the same result. Different texts under one id are separate documents, in
+    the order of their hashes. An empty table stays empty.
     """
-    rows = docs.select(F.col("doc_id").cast("bigint"), F.struct("*").alias("document"))
-    joined = rows.join(repeated_line_numbers(docs, width), "doc_id", "left")
+    rows = docs.select(text_key(), F.struct("*").alias("document"))
+    joined = rows.join(repeated_line_numbers(docs, width), "text_key", "left")
     text, removed = F.col("document.text"), F.col("removed_lines")
 
     def rejoin(lines: Column) -> Column:

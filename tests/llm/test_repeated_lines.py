@@ -45,6 +45,12 @@ def test_hot_windows_odd_and_long_texts_match_a_sequential_pass(spark, monkeypat
     assert cleaned_texts(spark, texts) == one_by_one(texts)
 
 
+def test_a_text_loses_no_line_for_another_under_the_same_id(spark):
+    docs = texts_table(spark, [(1, "a\nb\nc"), (2, "a\nb\nc\nd"), (2, "w\nx\ny\nz")])
+    cleaned = tuples(remove_repeated_lines(docs), "doc_id", "text")
+    assert cleaned == [(1, "a\nb\nc"), (2, "d"), (2, "w\nx\ny\nz")]
+
+
 def test_repeated_rows_missing_ids_clashing_columns_and_empty_tables(spark):
     rows = [(doc_id, "a\nb\nc") for doc_id in (None, 1, 1, 2, 2)]
     docs = with_columns_named(texts_table(spark, rows), "window removed_lines document")
