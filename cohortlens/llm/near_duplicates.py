@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.functions.arrays import indexes
-from cohortlens.llm.corpus import WORD, identified_texts, in_small_batches
+from cohortlens.llm.corpus import identified_texts, in_small_batches, text_key
 from cohortlens.llm.minmax_hash import SIGNATURE_TYPE, Banding, ShingleSets
 from cohortlens.llm.skew import salted_join
 from cohortlens.llm.words import Batches, offsets_of, text_chunks
@@ -36,7 +36,7 @@ def _sketch(batches: Batches, width: int, banding: Banding) -> Batches:
         sets = ShingleSets.of(chunk["text"], width)
         yield pa.record_batch(
             {
-                "doc_id": chunk["doc_id"],
+                "text_key": chunk["text_key"],
                 "n_shingles": sets.sizes,
                 "digest": [row.tobytes() for row in sets.digests()],
                 "signature": [row.tobytes() for row in sets.signatures(banding.n_permutations)],
@@ -48,37 +48,51 @@ def _shingle(batches: Batches, width: int) -> Batches:
     for chunk in text_chunks(batches):
         sets = ShingleSets.of(chunk["text"], width)
         shingles = pa.ListArray.from_arrays(sets.bounds, sets.values)
-        yield pa.record_batch({"doc_id": chunk["doc_id"], "shingles": shingles})
+        yield pa.record_batch({"set_id": chunk["set_id"], "shingles": shingles})
+
+
+def _classes(sketches: DataFrame) -> DataFrame:
+    """The first of the ``sketches`` of each non-empty set, with its ``doc_id`` and a ``set_id``.
+
+    A set goes by the id of its first document, or by a hash if another set would get that id too.
+    """
+    firsts = (F.min(name).alias(name) for name in ("text_key", "n_shingles", "signature"))
+    distinct = stage(sketches.where("n_shingles > 0").groupBy("digest").agg(*firsts))
+    classes = distinct.select("text_key.doc_id", "*")
+    contested = Lookup(classes.groupBy("doc_id").count().where(F.col("count") > 1))
+    set_id = F.when(F.col("count").isNull(), F.col("doc_id")).otherwise(F.xxhash64("digest"))
+    marked = contested.join(classes, ["doc_id"], spread_by=["digest"], how="left")
+    return marked.withColumn("set_id", set_id).drop("count")
 
 
 def _shared_buckets(classes: DataFrame, banding: Banding) -> DataFrame:
-    """``bucket``, ``band``, ``doc_id`` and ``pivot`` for the members of buckets of two or more."""
+    """``bucket``, ``band``, ``set_id`` and ``pivot`` for the members of buckets of two or more."""
     band, n_bytes = F.col("band"), banding.band_size * SIGNATURE_TYPE.itemsize
     values = F.substring("signature", band * n_bytes + 1, n_bytes)
     members = classes.withColumn("band", F.explode(indexes(banding.n_bands))).select(
-        F.xxhash64(band, values).alias("bucket"), band, "doc_id"
+        F.xxhash64(band, values).alias("bucket"), band, "set_id"
     )
     buckets = members.groupBy("bucket").agg(
-        F.min("doc_id").alias("pivot"), F.count("*").alias("count")
+        F.min("set_id").alias("pivot"), F.count("*").alias("count")
     )
     shared = stage(buckets.where(F.col("count") > 1))
-    return salted_join(members, shared.drop("count"), "bucket", "doc_id", sizes=shared)
+    return salted_join(members, shared.drop("count"), "bucket", "set_id", sizes=shared)
 
 
 def _pivot_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The confirmed links between ``members`` and their pivots."""
-    pairs = stage(members.select("doc_id", "pivot").distinct())
+    pairs = stage(members.select("set_id", "pivot").distinct())
     both = salted_join(
-        pairs.join(sets, "doc_id"),
+        pairs.join(sets, "set_id"),
         sets.toDF("pivot", "pivot_shingles"),
         key="pivot",
-        spread_by="doc_id",
+        spread_by="set_id",
         sizes=pairs.groupBy("pivot").count(),
     )
     shared = F.size(F.array_intersect("shingles", "pivot_shingles")).cast("bigint")
     total = F.size("shingles").cast("bigint") + F.size("pivot_shingles")
     linked = both.where((100 + percent) * shared >= percent * total)
-    return linked.select(F.col("doc_id").alias("src"), F.col("pivot").alias("dst"))
+    return linked.select(F.col("set_id").alias("src"), F.col("pivot").alias("dst"))
 
 
 def _open_tiles(members: DataFrame) -> DataFrame:
@@ -86,7 +100,7 @@ def _open_tiles(members: DataFrame) -> DataFrame:
 
     Those outside a bucket's largest component fill its first blocks, and only these are left ones.
     """
-    doc_id, n_inside, n_outside = F.col("doc_id"), F.col("largest.count"), F.col("n_outside")
+    set_id, n_inside, n_outside = F.col("set_id"), F.col("largest.count"), F.col("n_outside")
     unsettled = stage(
         members.groupBy("bucket", "component")
         .count()
@@ -98,16 +112,16 @@ def _open_tiles(members: DataFrame) -> DataFrame:
     outside = F.col("component") != F.col("largest.component")
     left_blocks = n_buckets(n_outside, DOCUMENTS_PER_BLOCK)
     all_blocks = left_blocks + n_buckets(n_inside, DOCUMENTS_PER_BLOCK)
-    block = F.when(outside, hash_bucket(doc_id, n_outside, DOCUMENTS_PER_BLOCK)).otherwise(
-        left_blocks + hash_bucket(doc_id, n_inside, DOCUMENTS_PER_BLOCK)
+    block = F.when(outside, hash_bucket(set_id, n_outside, DOCUMENTS_PER_BLOCK)).otherwise(
+        left_blocks + hash_bucket(set_id, n_inside, DOCUMENTS_PER_BLOCK)
     )
     return (
-        salted_join(members, unsettled, "bucket", "doc_id", sizes=unsettled)
+        salted_join(members, unsettled, "bucket", "set_id", sizes=unsettled)
         .withColumn("block", block)
         .withColumn("other", F.explode(indexes(F.when(outside, all_blocks).otherwise(left_blocks))))
         .withColumn("left_block", F.least("block", "other"))
         .withColumn("right_block", F.greatest("block", "other"))
-        .select(*_TILE, "block", "band", "doc_id", "component")
+        .select(*_TILE, "block", "band", "set_id", "component")
     )
 
 
@@ -117,7 +131,7 @@ def _screen(tile: pa.Table, banding: Banding, percent: int) -> pa.Table:
     A pair is a candidate only in the first band that it shares, so it is confirmed once.
     """
     ids, components, sizes, blocks = (
-        tile[name].to_numpy() for name in ("doc_id", "component", "n_shingles", "block")
+        tile[name].to_numpy() for name in ("set_id", "component", "n_shingles", "block")
     )
     band, left, right = (tile[name][0].as_py() for name in ("band", "left_block", "right_block"))
     signatures = np.frombuffer(b"".join(tile["signature"].to_numpy()), SIGNATURE_TYPE)
@@ -135,14 +149,14 @@ def _screen(tile: pa.Table, banding: Banding, percent: int) -> pa.Table:
             partners[row], involved[others] = ids[others], True
             involved[row] |= len(others) > 0
     named = pa.array(partners, pa.list_(pa.int64()))
-    kept = tile.select([*_TILE, "doc_id", "component"])
+    kept = tile.select([*_TILE, "set_id", "component"])
     return kept.append_column("partners", named).filter(involved)
 
 
 def _confirm(tile: pa.Table, percent: int) -> pa.Table:
     """The links between components that the whole shingle sets of a tile's candidates confirm."""
-    tile = tile.sort_by("doc_id")
-    ids, sets = tile["doc_id"].to_numpy(), tile["shingles"].to_numpy()
+    tile = tile.sort_by("set_id")
+    ids, sets = tile["set_id"].to_numpy(), tile["shingles"].to_numpy()
     components, sizes = tile["component"].to_numpy().copy(), np.array([len(own) for own in sets])
     links = []
     for row, partners in enumerate(tile["partners"].to_numpy()):
@@ -164,15 +178,15 @@ def _remaining_links(
     members: DataFrame, classes: DataFrame, sets: DataFrame, banding: Banding, percent: int
 ) -> DataFrame:
     """The links between the components of ``members`` that no pivot revealed."""
-    keys = ", ".join(f"{name} bigint" for name in (*_TILE, "doc_id", "component"))
+    keys = ", ".join(f"{name} bigint" for name in (*_TILE, "set_id", "component"))
     return (
         _open_tiles(members)
-        .join(classes.select("doc_id", "n_shingles", "signature"), "doc_id")
+        .join(classes.select("set_id", "n_shingles", "signature"), "set_id")
         .groupBy(*_TILE)
         .applyInArrow(
             lambda tile: _screen(tile, banding, percent), f"{keys}, partners array<bigint>"
         )
-        .join(sets, "doc_id")
+        .join(sets, "set_id")
         .groupBy(*_TILE)
         .applyInArrow(lambda tile: _confirm(tile, percent), "src bigint, dst bigint")
     )
@@ -181,59 +195,79 @@ def _remaining_links(
 def _merge(labelled: DataFrame, links: DataFrame) -> DataFrame:
     """Replace each row's ``component`` by the least one that ``links`` connect it to."""
     least = connected_components(links).toDF("component", "least")
-    joined = salted_join(labelled, least, "component", "doc_id", how="left")
+    joined = salted_join(labelled, least, "component", "set_id", how="left")
     return joined.withColumn("component", F.coalesce("least", "component")).drop("least")
 
 
-def near_duplicate_groups(
-    docs: DataFrame, percent: int = 80, width: int = 5, miss_rate: float = 1e-6
+def _components(
+    classes: DataFrame, texts: DataFrame, banding: Banding, percent: int, width: int
 ) -> DataFrame:
-    """Per row: ``doc_id``, ``n_shingles``, ``component_id`` and whether it is ``kept``.
+    """The ``digest`` of each class, and as ``component_id`` the least id that it reaches."""
+    members = stage(_shared_buckets(classes, banding))
+    in_buckets = members.select("set_id").distinct()
+    wanted = Lookup(classes.select("set_id", "text_key").join(in_buckets, "set_id"))
+    candidates = wanted.join(texts, ["text_key"]).select("set_id", "text")
+    sets = stage(
+        candidates.dropDuplicates(["set_id"]).mapInArrow(
+            partial(_shingle, width=width), "set_id bigint, shingles array<bigint>"
+        )
+    )
 
-    Documents are linked if their sets of ``width``-word shingles have a Jaccard similarity of at
-    least ``percent``. A component is named by its least id, and that document is kept. No link is
-    false, and one at the very threshold is overlooked with a probability of about ``miss_rate``.
+    followers = members.where(F.col("set_id") != F.col("pivot"))
+    labels = classes.select("digest", "doc_id", "set_id", F.col("set_id").alias("component"))
+    labels = stage(_merge(labels, _pivot_links(followers, sets, percent)))
+    placed = stage(followers.drop("pivot").join(labels.select("set_id", "component"), "set_id"))
+    labels = stage(_merge(labels, _remaining_links(placed, classes, sets, banding, percent)))
 
-    A null or blank text has no shingles and is linked with nothing. A text of fewer than ``width``
-    words is one shingle, and long texts count whole. Repeated rows get the same result, rows
-    without an id are left out, other columns are ignored, and an empty table stays empty.
-    """
+    totals = F.min("doc_id").alias("least"), F.count("*").alias("count")
+    merged = Lookup(labels.groupBy("component").agg(*totals).where(F.col("count") > 1))
+    named = merged.join(labels, ["component"], spread_by=["set_id"], how="left")
+    return named.select("digest", F.coalesce("least", "doc_id").alias("component_id"))
+
+
+def _grouped_texts(docs: DataFrame, percent: int, width: int, miss_rate: float) -> DataFrame:
+    """The result of ``near_duplicate_groups`` with the ``text_key`` of each row."""
     if not 0 < percent <= 100:
         raise ValueError(f"The similarity must be from 1 to 100 percent, not {percent}.")
-    texts, banding = identified_texts(docs), Banding.for_similarity(percent / 100, miss_rate)
+    banding = Banding.for_similarity(percent / 100, miss_rate)
+    texts = identified_texts(docs).select(text_key(), "text")
+    key = texts.select("text_key").schema.toDDL()
     sketches = stage(
         in_small_batches(texts).mapInArrow(
             partial(_sketch, width=width, banding=banding),
-            "doc_id bigint, n_shingles bigint, digest binary, signature binary",
+            f"{key}, n_shingles bigint, digest binary, signature binary",
         )
     )
-    firsts = (F.min(name).alias(name) for name in ("doc_id", "n_shingles", "signature"))
-    classes = stage(
-        sketches.where("n_shingles > 0").groupBy("digest").agg(*firsts, F.count("*").alias("count"))
-    )
-    members = stage(_shared_buckets(classes, banding))
-    candidates = Lookup(members.select("doc_id").distinct()).join(texts, ["doc_id"], how="semi")
-    once = candidates.where(F.col("text").rlike(WORD)).dropDuplicates(["doc_id"])
-    sets = stage(
-        once.mapInArrow(partial(_shingle, width=width), "doc_id bigint, shingles array<bigint>")
-    )
+    components = _components(_classes(sketches), texts, banding, percent, width)
+    labelled = salted_join(sketches.drop("signature"), components, "digest", "text_key", how="left")
+    doc_id = F.col("text_key.doc_id")
+    component = F.coalesce("component_id", doc_id)
+    kept = (component == doc_id).alias("kept")
+    return labelled.select("text_key", doc_id, "n_shingles", component.alias("component_id"), kept)
 
-    followers = members.where(F.col("doc_id") != F.col("pivot"))
-    labels = classes.select("digest", "doc_id", F.col("doc_id").alias("component"))
-    labels = stage(_merge(labels, _pivot_links(followers, sets, percent)))
-    placed = stage(followers.drop("pivot").join(labels.drop("digest"), "doc_id"))
-    labels = _merge(labels, _remaining_links(placed, classes, sets, banding, percent))
 
-    labelled = salted_join(
-        sketches.drop("signature"), labels.drop("doc_id"), "digest", "doc_id", how="left"
-    )
-    component = F.coalesce("component", "doc_id")
-    kept = (component == F.col("doc_id")).alias("kept")
-    return labelled.select("doc_id", "n_shingles", component.alias("component_id"), kept)
+def near_duplicate_groups(
+    docs: DataFrame, percent: int = 80, width: int = 5, miss_rate: float = 1e-6
+) -> DataFrame:
+    """Per row: ``doc_id``, ``n_shingles``, ``component_id`` and whether it is ``kept``.
 
+    Documents are linked if their sets of ``width``-word shingles have a Jaccard similarity of at
+    least ``percent``. A component is named by its least id, and that document is kept. No link is
+    false, and one at the very threshold is overlooked with a probability of about ``miss_rate``.
 
-def drop_near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
+    A null or blank text has no shingles and is linked with nothing. A text of fewer than ``width``
+    words is one shingle, and long texts count whole. Repeated rows get the same result, while
+    different texts under one id are separate documents. Rows without an id are left out, other
+    columns are ignored, and an empty table stays empty.
+    """
+    return _grouped_texts(docs, percent, width, miss_rate).drop("text_key")
+
+
+def drop_near_duplicates(
+    docs: DataFrame, percent: int = 80, width: int = 5, miss_rate: float = 1e-6
+) -> DataFrame:
     """The rows of ``docs``, unchanged, that ``near_duplicate_groups`` does not reject."""
-    rejected = near_duplicate_groups(docs, percent, width).where(~F.col("kept")).select("doc_id")
-    rows = docs.select(F.col("doc_id").cast("bigint"), F.struct("*").alias("document"))
-    return Lookup(rejected).join(rows, ["doc_id"], how="anti").select("document.*")
+    grouped = _grouped_texts(docs, percent, width, miss_rate)
+    rejected = Lookup(grouped.where(~F.col("kept")).select("text_key"))
+    rows = docs.select(text_key(), F.struct("*").alias("document"))
+    return rejected.join(rows, ["text_key"], how="anti").select("document.*")

@@ -75,10 +75,20 @@ def test_crowded_buckets_and_odd_texts_match_all_pairs(spark, monkeypatch):
 
 
 def test_repeated_rows_missing_ids_and_clashing_columns(spark):
-    rows = [(doc_id, prose(0)) for doc_id in (None, 1, 1, 2, 2)]
+    rows = [(doc_id, prose(0)) for doc_id in (None, 1, 1, 2, 2)] + [(2, prose(1))]
     docs = with_columns_named(texts_table(spark, rows), "kept component digest document")
     remaining = drop_near_duplicates(docs)
-    assert tuples(remaining, "doc_id", "kept") == [(i, "mine") for i in (None, 1, 1)]
+    expected = [(*row, "mine") for row in rows if row != (2, prose(0))]
+    assert tuples(remaining, "doc_id", "text", "kept") == expected
+
+
+def test_texts_that_share_an_id_are_linked_each_by_itself(spark):
+    texts = dict(enumerate([*drifting_copies(4, 40), None, prose(4), prose(5)]))
+    groups = duplicate_groups(texts, 85)
+    docs = texts_table(spark, [(at // 3, text) for at, text in texts.items()])
+    expected = [(at // 3, len(shingles_of(text)), groups[at] // 3) for at, text in texts.items()]
+    result = near_duplicate_groups(docs, 85)
+    assert tuples(result, "doc_id", "n_shingles", "component_id") == sorted(expected)
 
 
 def test_an_empty_table_stays_empty(spark):
