@@ -45,7 +45,7 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The least id of each group of documents that share 80% of their five-word shingles.
 
-    Rows without an id or without words stay, and the repeated rows of an id stay or go together.
+    Rows without an id or without words stay, and repeated rows stay or go together.
     """
     return drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS))
 
