@@ -1,20 +1,24 @@
 """Turning texts into token ids with a ``tokenizers`` file, and cutting them into pieces."""
 
 import os
+import string
+from collections.abc import Collection, Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
 from cohortlens.llm.corpus import in_small_batches, whole_text
-from cohortlens.llm.words import SPACE, Batches, offsets_of, places_in_runs, text_chunks
+from cohortlens.llm.words import Batches, offsets_of, places_in_runs, text_chunks
 
 # Ids are stored as bytes, in the layout that training loaders map into memory.
 ID_TYPE = np.dtype("<u4")
 MAX_CACHED_WORDS = 500_000
+MAX_CACHED_WORD_BYTES = 32
 _CHUNK_BYTES = 4 << 20
 _WORDS_PER_CALL = 1000
 
@@ -33,67 +37,93 @@ def _spans(data: bytes | pa.Buffer, offsets: np.ndarray, kind: pa.DataType) -> p
     return pa.Array.from_buffers(kind, len(offsets) - 1, buffers)
 
 
-class CachingEncoder:
-    """Gives the ids of ``Tokenizer.encode``, while encoding each distinct word only once.
+def _byte_class(members: Collection[int]) -> bytes:
+    """A byte translation that turns the ``members`` into 1 and all others into 0."""
+    return bytes(byte in members for byte in range(256))
+
+
+class _Cutter:
+    """Finds places at which a tokenizer starts afresh, so that the sides can be encoded apart.
 
-    A byte-level tokenizer never merges across a space that stands before a visible character, so
-    texts can be cut there. The texts of any other tokenizer are encoded whole.
+    A byte-level tokenizer does so at a space or line feed that stands before a visible character,
+    and after an ASCII letter that no letter follows. The texts of any other tokenizer stay whole.
     """
 
+    def __init__(self, tokenizer: Tokenizer):
+        splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
+        reserved = {byte for token in added for byte in token.content.encode()}
+        blanks, letters = set(b" \n"), set(string.ascii_letters.encode())
+        self._may_cut = (
+            isinstance(splitter, pre_tokenizers.ByteLevel)
+            and splitter.use_regex
+            and not splitter.add_prefix_space
+            and tokenizer.normalizer is None
+            and reserved.isdisjoint(blanks)
+            and not any(token.rstrip or token.single_word for token in added)
+        )
+        # The first bytes in UTF-8 that no white space and no added token begins with.
+        visible = {*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)}
+        visible -= {token.content.encode()[0] for token in added}
+        closing = set(range(0x80)) - letters - reserved
+        self._classes = [_byte_class(own) for own in (blanks, visible, letters, closing)]
+
+    def cuts(self, joined: bytes, text_bounds: np.ndarray) -> np.ndarray:
+        """The ascending offsets of such places in ``joined`` texts, their bounds included."""
+        is_cut = np.zeros(len(joined) + 1, dtype=bool)
+        if self._may_cut:
+            blank, visible, letter, closing = (
+                np.frombuffer(joined.translate(own), bool) for own in self._classes
+            )
+            is_cut[:-2] = blank[:-1] & visible[1:]
+            is_cut[1:-1] |= letter[:-1] & closing[1:]
+            # What follows the last byte of a text belongs to the next one.
+            is_cut[text_bounds - 1] = False
+        is_cut[text_bounds] = True
+        return np.flatnonzero(is_cut)
+
+
+class CachingEncoder:
+    """Gives the ids of ``Tokenizer.encode``, while encoding each distinct word only once."""
+
     def __init__(self, definition: str):
-        self._tokenizer = tokenizer = Tokenizer.from_str(definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        self._cache: dict[str, bytes] = {}
-        self._opens_word = np.zeros(256, dtype=bool)
-        splitter = tokenizer.pre_tokenizer
-        added = tokenizer.get_added_tokens_decoder().values()
-        byte_level = isinstance(splitter, pre_tokenizers.ByteLevel) and splitter.use_regex
-        crosses_spaces = any(token.rstrip or " " in token.content for token in added)
-        if byte_level and tokenizer.normalizer is None and not crosses_spaces:
-            # The first bytes in UTF-8 that no white space and no added token begins with.
-            self._opens_word[[*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)]] = True
-            self._opens_word[[token.content.encode()[0] for token in added]] = False
-
-    def _learn(self, words: list[str]) -> None:
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._cutter = _Cutter(self._tokenizer)
+        self._words, self._ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
+
+    def _encode_words(self, words: pa.Array) -> Iterator[pa.Array]:
         for first in range(0, len(words), _WORDS_PER_CALL):
-            some = words[first : first + _WORDS_PER_CALL]
+            some = words.slice(first, _WORDS_PER_CALL).to_numpy(zero_copy_only=False).tolist()
             found = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(found.ids, dtype=ID_TYPE).tobytes()
             cuts = np.searchsorted(found.word_ids, np.arange(len(some) + 1)) * ID_TYPE.itemsize
-            own = _spans(ids, cuts, pa.large_binary()).to_numpy(zero_copy_only=False)
-            self._cache.update(zip(some, own))
+            yield _spans(np.array(found.ids, ID_TYPE).tobytes(), cuts, pa.large_binary())
+
+    def _remember(self, words: pa.Array, ids: pa.Array) -> None:
+        """Keep the cache bounded. Frequent words come early, and long ones seldom come again."""
+        is_short = pc.binary_length(words).to_numpy() <= MAX_CACHED_WORD_BYTES
+        kept = np.flatnonzero(is_short)[:MAX_CACHED_WORDS]
+        self._words, self._ids = words.take(kept), ids.take(kept)
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[pa.Buffer, np.ndarray]:
         """The ids of all ``texts``, each followed by ``end_id``, and their number per text."""
         encoded = texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
         joined, text_bounds = b"".join(encoded), offsets_of([len(text) for text in encoded])
-        data = np.frombuffer(joined, np.uint8)
-        spaces = np.flatnonzero(data[:-1] == SPACE)
-        is_cut = np.zeros(len(data) + 1, dtype=bool)
-        is_cut[spaces] = self._opens_word[data[spaces + 1]]
-        is_cut[text_bounds] = True
-        cuts = np.flatnonzero(is_cut)
-        words = _spans(joined, cuts, pa.large_string()).dictionary_encode()
-
-        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        new = [word for word in distinct if word not in self._cache]
-        self._learn(new)
-        known = [*map(self._cache.get, distinct), np.array(end_id, ID_TYPE).tobytes()]
-        self._forget(new)
-
+        cuts, n_cached = self._cutter.cuts(joined, text_bounds), len(self._words)
+        # A dictionary is in order of first occurrence, so the cached words keep their numbers.
+        words = pa.concat_arrays([self._words, _spans(joined, cuts, pa.large_string())])
+        numbered = words.dictionary_encode()
+        end = pa.array([np.array(end_id, ID_TYPE).tobytes()], pa.large_binary())
+        new = self._encode_words(numbered.dictionary[n_cached:])
+        known = pa.concat_arrays([self._ids, *new, end])
+        self._remember(numbered.dictionary, known)
+
+        numbers = numbered.indices[n_cached:].to_numpy()
         word_bounds = np.searchsorted(cuts, text_bounds)
-        sequence = np.insert(words.indices.to_numpy(), word_bounds[1:], len(distinct))
-        _, offsets, ids = pa.array(known, pa.large_binary()).take(sequence).buffers()
+        _, offsets, ids = known.take(np.insert(numbers, word_bounds[1:], len(known) - 1)).buffers()
         id_bounds = np.frombuffer(offsets, np.int64)[word_bounds + np.arange(len(word_bounds))]
         return ids, np.diff(id_bounds) // ID_TYPE.itemsize
 
-    def _forget(self, new: list[str]) -> None:
-        """Keep the cache bounded. Frequent words come early, and long ones seldom come again."""
-        is_full = len(self._cache) > MAX_CACHED_WORDS
-        for word in new if is_full else [word for word in new if len(word) > 32]:
-            del self._cache[word]
-
 
 def cut_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, window: int) -> DataFrame:
     """Each row's token ids and ``end_id``, cut into pieces of ``window`` ids and a remainder.

@@ -8,7 +8,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -38,6 +38,7 @@ def test_the_caching_encoder_gives_the_tokenizers_own_ids(name, monkeypatch):
 
     @settings(max_examples=400, deadline=None, database=None)
     @given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join), min_size=1))
+    @example(["ends.\n\n", "We're 2nd\n\nin line<|endoftext|>"])
     def check(texts):
         ids, sizes = encoder.encode(pa.array(texts), 1)
         expected = [[*tokenizer.encode(text, add_special_tokens=False).ids, 1] for text in texts]
