@@ -27,6 +27,8 @@ from cohortlens.sources.filesystem import create_in_task, open_in_task
 ORDER = 3
 # Logarithms are stored as whole multiples of this, which also makes their sums exact.
 QUANTUM = 1 / 32
+# A search needs dozens of working arrays, which at this length stay in the processor's cache.
+LOOKUPS_AT_ONCE = 1 << 15
 
 
 def _quantise(values: np.ndarray) -> np.ndarray:
@@ -97,6 +99,10 @@ class TrigramShard:
 
     def quanta(self, trigrams: np.ndarray) -> np.ndarray:
         """What each of the ``trigrams`` (w, v, u) adds to a score. Sorted ones share their work."""
+        slices = np.array_split(trigrams, trigrams.shape[1] // LOOKUPS_AT_ONCE + 1, axis=1)
+        return np.concatenate([self._search(some) for some in slices])
+
+    def _search(self, trigrams: np.ndarray) -> np.ndarray:
         path = [np.zeros(trigrams.shape[1], dtype=np.int64)]
         for depth, level in enumerate(self._levels):
             firsts = run_starts(*trigrams[: depth + 1])
