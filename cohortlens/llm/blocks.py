@@ -55,10 +55,10 @@ def sort_order(keys: np.ndarray) -> np.ndarray:
 
 def tally(matrix: np.ndarray) -> np.ndarray:
     """Sum the last row over the tuples that agree in all others, and sort them."""
-    ordered = matrix.take(sort_order(matrix[:-1]), axis=1)
-    starts = run_starts(*ordered[:-1])
-    totals = ordered.take(starts, axis=1)
-    totals[-1] = np.add.reduceat(ordered[-1], starts)
+    matrix = matrix.take(sort_order(matrix[:-1]), axis=1)
+    starts = run_starts(*matrix[:-1])
+    totals = matrix.take(starts, axis=1)
+    totals[-1] = np.add.reduceat(matrix[-1], starts)
     return totals
 
 

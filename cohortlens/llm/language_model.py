@@ -8,6 +8,7 @@ Scoring shuffles the trigrams of the texts to the same shards and adds up what c
 import math
 from collections.abc import Iterator
 from functools import partial
+from itertools import starmap
 from typing import NamedTuple
 
 import numpy as np
@@ -107,11 +108,13 @@ def _send_seeds(shards: Batches, to_shards: Exchange) -> Batches:
 
 
 def _build_shards(deliveries: Deliveries, layout: _Layout) -> Batches:
-    for shard, counts in deliveries:
+    def build(shard: int, counts: Iterator[np.ndarray]) -> pa.RecordBatch:
         (counted,) = blocks.tallies(counts)
         n_bytes = write_shard(counted, layout.smoothing, layout.uri(shard))
         sizes = {"n_tokens": counted[-1].sum(), "n_trigrams": counted.shape[1], "n_bytes": n_bytes}
-        yield pa.RecordBatch.from_pylist([{"shard": shard, **sizes}])
+        return pa.RecordBatch.from_pylist([{"shard": shard, **sizes}])
+
+    return starmap(build, deliveries)
 
 
 def _send_lookups(
