@@ -48,9 +48,15 @@ def sort_order(keys: np.ndarray) -> np.ndarray:
     if len(keys) == 1:
         return np.argsort(keys[0])
     ranges = [int(greatest) + 1 for greatest in keys.max(axis=1)]
-    if keys.min() >= 0 and math.prod(ranges) < 1 << 63:
-        return np.argsort(np.ravel_multi_index(keys, ranges))
-    return np.lexsort(keys[::-1])
+    if keys.min() < 0 or max(ranges) * keys.shape[1] >= 1 << 63:
+        return np.lexsort(keys[::-1])
+    # One packed key sorts several times faster. Ranks make room in it where it would overflow.
+    packed = keys[0].astype(np.int64)
+    for row, n_values in zip(keys[1:], ranges[1:]):
+        if (int(packed.max()) + 1) * n_values >= 1 << 63:
+            _, packed = np.unique(packed, return_inverse=True)
+        packed = packed * n_values + row
+    return np.argsort(packed)
 
 
 def tally(matrix: np.ndarray) -> np.ndarray:

@@ -103,7 +103,8 @@ class Vocabulary:
         self.end: int = end[0].number if end else self.counts.n_words
         frequent = self.table.where(F.col("number") < MAX_BROADCAST_WORDS).drop("count")
         keys = frequent.toArrow().sort_by("number")["key"].to_numpy()
-        self.frequent = texts.sparkSession.sparkContext.broadcast(keys)
+        # An index keeps its hash table, so the tasks of one worker build that only once.
+        self.frequent = texts.sparkSession.sparkContext.broadcast(pd.Index(keys))
         self.n_frequent = len(keys)
 
 
@@ -135,7 +136,7 @@ class EncodedCorpus:
         frequent, context = self._vocabulary.frequent, self._context
 
         def cut(batches: Batches) -> Batches:
-            index = pd.Index(frequent.value)
+            index = frequent.value
             for chunk in text_chunks(batches):
                 keys, sizes = _token_keys(chunk["text"])
                 tokens, bounds = index.get_indexer(keys).astype(np.int32), offsets_of(sizes)
@@ -169,7 +170,7 @@ class EncodedCorpus:
         context, end, has_excerpts = self._context, self._vocabulary.end, self._excerpts is not None
 
         def of_texts(batches: Batches) -> Iterator[EncodedTexts]:
-            index = pd.Index(frequent.value)
+            index = frequent.value
             for chunk in text_chunks(batches):
                 keys, sizes = _token_keys(chunk["text"])
                 tokens = index.get_indexer(keys)
