@@ -74,16 +74,23 @@ def _members(entries: Iterable[Sequence]) -> dict[str, list[str]]:
 MEMBERS = _members(TABLES["gene_clusters"])
 
 
-def released_members() -> dict[str, list[str]]:
-    """The members of each cluster in the catalogue file."""
+def released_entries() -> dict[int, list[str]]:
+    """The fields of each sound line of the catalogue file, by its id."""
     (_, header), *body = sorted(TABLES["cluster_lines"])
-    entries = []
-    for _, line in body:
+    entries = {}
+    for line_id, line in body:
         try:
-            entries += [] if line == header else csv.reader([line], strict=True)
+            (fields,) = csv.reader([line], strict=True)
         except csv.Error:
             continue
-    return _members(entry for entry in entries if len(entry) >= 5)
+        if line != header and len(fields) >= 5:
+            entries[line_id] = fields
+    return entries
+
+
+def released_members() -> dict[str, list[str]]:
+    """The members of each cluster in the catalogue file."""
+    return _members(released_entries().values())
 
 
 def numbers(sample: Sample) -> dict[int, float]:

@@ -1,6 +1,7 @@
 """Loading, catalogue and quality jobs against plain Python, which owes nothing to their SQL."""
 
 import math
+import re
 from collections import Counter, defaultdict
 from itertools import combinations, pairwise
 
@@ -47,6 +48,66 @@ def load_matrix_cells():
             yield (sample.row_id, pos), (*subject, gene, fields[pos], value or 0, value is None)
 
 
+def infer_matrix_schema():
+    (_, header), *body = sorted(TABLES["matrix_lines"])
+    rows = [line.split(",") for _, line in body if line != header and "," in line]
+    for pos, name in enumerate(header.split(",")):
+        fields = [row[pos] for row in rows if pos < len(row)]
+        filled = [field for field in fields if field not in ("", "NA", "nan", "NaN")]
+        kind = "string" if None in map(plain.number, filled) else "double"
+        if filled and all(re.fullmatch(r"(?a)\s*[+-]?\d{1,18}\s*", field) for field in filled):
+            kind = "bigint"
+        yield (pos,), (name, kind, len(rows) - len(filled), len(filled))
+
+
+def load_cluster_catalog():
+    for line_id, (cluster, *fields) in plain.released_entries().items():
+        *labels, members = (None if field in ("", "NA") else field for field in fields[:4])
+        yield (line_id,), (cluster, *labels, members, len(re.findall("[^;]+", members or "")))
+
+
+def stored_under(cluster):
+    n_rows = sum(row[0] == cluster for row in TABLES["gene_clusters"])
+    members = ";".join(sorted(filter(None, MEMBERS[cluster]))) if n_rows else None
+    return cluster, n_rows > 0, n_rows, members
+
+
+def lookup_clusters():
+    for request_id, kind, argument, _ in TABLES["report_requests"]:
+        if kind == "cluster":
+            is_integer = re.fullmatch(r"(?a)\s*[+-]?\d+\s*", argument or "")
+            yield (request_id,), stored_under(str(int(argument)) if is_integer else None)
+
+
+def lookup_sets():
+    for line_id, (cluster, *_) in plain.released_entries().items():
+        yield (line_id,), stored_under(cluster)
+
+
+def split_header():
+    (_, header), *body = sorted(TABLES["matrix_lines"])
+    for line_id, line in body:
+        if line != header:
+            yield (line_id,), (line.count(",") + 1, header.count(",") + 1)
+
+
+def select_cohort():
+    for sample in SAMPLES:
+        if ARM.get(sample.code) == "case":
+            yield (sample.row_id,), plain.subject(sample)
+
+
+def label_cohorts():
+    for sample in SAMPLES:
+        yield (sample.row_id,), (*plain.subject(sample), plain.STAGE.get(sample.code, "other"))
+
+
+def row_sum():
+    for row_id, _, _, *values in TABLES["gene_panel"]:
+        is_whole = all(value is not None and math.isfinite(value) for value in values)
+        yield (row_id,), (sum(values), sum(values) ** 2) if is_whole else (None, None)
+
+
 def validate_matrix_lines():
     (_, header), *body = sorted(TABLES["matrix_lines"])
     width, seen, codes = len(header.split(",")), set(), defaultdict(set)
@@ -169,6 +230,14 @@ def quantile_normalize():
 
 COMPUTATIONS = [
     load_matrix_cells,
+    infer_matrix_schema,
+    load_cluster_catalog,
+    lookup_clusters,
+    lookup_sets,
+    split_header,
+    select_cohort,
+    label_cohorts,
+    row_sum,
     validate_matrix_lines,
     unpivot_panel,
     cluster_coverage,
