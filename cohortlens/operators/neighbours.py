@@ -1,37 +1,51 @@
 """Pairs of strongly correlated samples of different patients, without comparing all pairs.
 
 Samples are hashed by the signs of random projections (Charikar, 2002), in bands whose length grows
-with the study so that unrelated samples rarely share a bucket. Only samples that share one are
-compared, exactly. So every pair found is true, and a true pair is found with a known probability.
+with the study so that buckets stay small. Within a bucket, samples meet as short sketches of further
+signs, and only those whose sketches are close are compared, exactly. So every pair found is true, a
+true pair is found with a known probability, and unrelated samples' profiles are never shuffled.
 """
 
 import math
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.operators.dense import map_rows, ratio
+from cohortlens.operators.dense import map_rows, ratio, to_arrow, to_numpy
 from cohortlens.operators.joins import Lookup, join_sized_groups
 from cohortlens.operators.matrix import melt
-from cohortlens.operators.partitioning import deal_out
-from cohortlens.workspace import checkpoint, measure, stage
-
-# A band has this many more bits than it takes to count the samples.
-SPARE_BITS = 4
-# A band's code is carried in a double, which holds this many bits exactly.
-_MAX_BITS = 52
+from cohortlens.workspace import checkpoint, stage
+
+# A band has this many bits fewer than it takes to count the samples. Longer bands would have to be
+# more, and shuffling a sketch costs far more than comparing two.
+BUCKET_BITS = 6
+_MIN_BITS, _MIN_BANDS = 8, 32
+# A sketch has this many words of 64 signs.
+SKETCH_WORDS = 8
+# The sketches may cause this share of the misses that the recall allows, and the bands the rest.
+_SKETCH_MISSES = 0.01
+# A bucket with more samples is split, and the runs of its main patient do not meet each other.
+CROWDED_BUCKET = 1000
 # A centred profile shorter than this is constant but for rounding errors.
 _MIN_LENGTH = 1e-11
 
 
 def band_layout(n_samples: int, threshold: float, recall: float) -> tuple[int, int]:
     """The bands, and bits per band, that find a pair right at the threshold with ``recall``."""
-    bits = min(max(n_samples, 1).bit_length() + SPARE_BITS, _MAX_BITS)
+    bits = max(n_samples.bit_length() - BUCKET_BITS, _MIN_BITS)
     same_bucket = (1 - math.acos(threshold) / math.pi) ** bits
     if same_bucket >= recall:
         return 1, bits
-    return math.ceil(math.log1p(-recall) / math.log1p(-same_bucket)), bits
+    return max(math.ceil(math.log1p(-recall) / math.log1p(-same_bucket)), _MIN_BANDS), bits
+
+
+def sketch_tolerance(threshold: float, miss: float) -> int:
+    """The most signs in which a pair right at the threshold differs, but for a chance ``miss``."""
+    n, flip = 64 * SKETCH_WORDS, math.acos(threshold) / math.pi
+    chances = [math.comb(n, k) * flip**k * (1 - flip) ** (n - k) for k in range(n, 0, -1)]
+    return int((np.cumsum(chances) > miss).sum())
 
 
 def _unit_directions(profiles: np.ndarray) -> np.ndarray:
@@ -41,66 +55,88 @@ def _unit_directions(profiles: np.ndarray) -> np.ndarray:
     return ratio(centred, np.where(length > _MIN_LENGTH, length, 0), np.nan)
 
 
+def _correlations(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    return np.vecdot(_unit_directions(a), _unit_directions(b))[:, None].clip(-1, 1)
+
+
 def correlated_samples(samples: DataFrame, threshold: float, recall: float, seed: int) -> DataFrame:
     """``row_a`` < ``row_b``, ``patient_a``, ``patient_b`` and their ``correlation``.
 
-    ``samples`` has ``row_id``, ``patient_id`` and a ``profile`` without gaps.
+    ``samples`` has ``row_id``, ``patient_id`` and a ``profile`` without gaps. It is read more than
+    once, so it should come from stored rows.
     """
-    direction = map_rows(_unit_directions, "profile").alias("direction")
-    stored, size = measure(
-        checkpoint, samples.select("row_id", "patient_id", direction), n_samples=F.count("*")
+    miss = (1 - recall) * _SKETCH_MISSES
+    buckets = _buckets(samples, *band_layout(samples.count(), threshold, recall + miss), seed)
+    close = checkpoint(_candidates(buckets, sketch_tolerance(threshold, miss)).distinct())
+    involved = Lookup(close.select(F.explode(F.array("row_a", "row_b")).alias("row_id")).distinct())
+    profiles = checkpoint(
+        involved.join(samples, ["row_id"], how="semi").select("row_id", "patient_id", "profile")
     )
-    varying = stored.where(F.get("direction", 0).isNotNull())
-    buckets = stage(_buckets(varying, *band_layout(size["n_samples"], threshold, recall), seed))
     pair = ["row_a", "row_b", "patient_a", "patient_b"]
     compared = (
-        deal_out(_candidates(buckets), "row_a", "row_b")
-        .distinct()
-        .join(varying.toDF("row_a", "patient_a", "a"), "row_a")
-        .join(varying.toDF("row_b", "patient_b", "b"), "row_b")
-        .withColumn("dot", map_rows(lambda a, b: np.vecdot(a, b)[:, None].clip(-1, 1), "a", "b"))
+        close.join(profiles.toDF("row_a", "patient_a", "a").hint("merge"), "row_a")
+        .join(profiles.toDF("row_b", "patient_b", "b").hint("merge"), "row_b")
+        .withColumn("dot", map_rows(_correlations, "a", "b"))
     )
     correlations = melt(compared, "dot", pair, "correlation").drop("column")
     return correlations.where(F.col("correlation") >= threshold)
 
 
 def _buckets(samples: DataFrame, n_bands: int, bits: int, seed: int) -> DataFrame:
-    """``bucket``, ``row_id`` and ``patient_id``, once for each band."""
+    """``bucket``, ``row_id``, ``patient_id`` and the sketch's words, once for each band.
 
-    def band_codes(directions: np.ndarray) -> np.ndarray:
-        random, place_values = np.random.default_rng(seed), 2.0 ** np.arange(bits)
-        planes = (random.standard_normal((directions.shape[1], bits)) for _ in range(n_bands))
-        return np.column_stack([(directions @ plane > 0) @ place_values for plane in planes])
+    Constant profiles are left out.
+    """
 
-    hashed = samples.withColumn("codes", map_rows(band_codes, "direction"))
-    codes = melt(hashed, "codes", ["row_id", "patient_id"], "code")
-    return codes.select(F.xxhash64("column", "code").alias("bucket"), "row_id", "patient_id")
+    def hashes(profiles: pa.Array) -> pa.Array:
+        directions, random = _unit_directions(to_numpy(profiles)), np.random.default_rng(seed)
 
+        def words(count: int, length: int) -> np.ndarray:
+            signs = directions @ random.standard_normal((directions.shape[1], count * length)) > 0
+            return signs.reshape(-1, count, length) @ (1 << np.arange(length))
 
-def _candidates(buckets: DataFrame) -> DataFrame:
-    """``row_a`` < ``row_b`` of different patients, for each bucket that they share.
+        varies = np.isfinite(directions).any(axis=1)
+        return to_arrow(np.c_[words(SKETCH_WORDS, 64), words(n_bands, bits), varies])
 
-    The patient with the most rows in a bucket stays on one side of the join. The many alike runs
-    of a pooled control sample thus never meet each other.
+    hashed = F.arrow_udf(hashes, "array<bigint>")("profile").alias("hashes")
+    stored = stage(samples.select("row_id", "patient_id", hashed))
+    sketch = {f"word_{at}": F.col("hashes")[at] for at in range(SKETCH_WORDS)}
+    varying = stored.where(F.element_at("hashes", -1) == 1).withColumns(sketch)
+    sample = ["row_id", "patient_id", *sketch]
+    codes = melt(varying, F.slice("hashes", SKETCH_WORDS + 1, n_bands), sample, "code")
+    return codes.select((F.col("code") * n_bands + F.col("column")).alias("bucket"), *sample)
+
+
+def _candidates(buckets: DataFrame, tolerance: int) -> DataFrame:
+    """``row_a`` < ``row_b`` of different patients with close sketches, for each shared bucket.
+
+    The patient with the most rows in a crowded bucket stays on one side of the join. The many
+    alike runs of a pooled control sample thus never meet each other there.
     """
     patient = F.xxhash64("patient_id")
-    mixed = Lookup(
-        buckets.groupBy("bucket", "patient_id")
+    sizes = buckets.groupBy("bucket").count()
+    crowded = Lookup(
+        Lookup(sizes.where(F.col("count") > CROWDED_BUCKET))
+        .join(buckets, ["bucket"], spread_by=["row_id"], how="semi")
+        .groupBy("bucket", "patient_id")
         .count()
         .groupBy("bucket")
-        .agg(
-            F.max_by(patient, "count").alias("main_patient"),
-            F.sum("count").alias("size"),
-            F.count("*").alias("n_patients"),
-        )
-        .where("n_patients > 1")
+        .agg(F.max_by(patient, "count").alias("main_patient"), F.sum("count").alias("size"))
     )
-    rows = mixed.join(buckets, ["bucket"], spread_by=["row_id"])
-    others = rows.where(patient != F.col("main_patient")).selectExpr(
-        "bucket", "size", "row_id AS other_row", "patient_id AS other_patient"
+    rows = crowded.join(buckets, ["bucket"], spread_by=["row_id"], how="left").select(
+        *buckets.columns,
+        F.coalesce("size", F.lit(1)).alias("size"),
+        patient.eqNullSafe(F.col("main_patient")).alias("is_main"),
     )
+    renamed = (F.col(name).alias(f"other_{name}") for name in buckets.drop("bucket").columns)
+    others = rows.where("NOT is_main").select("bucket", "size", *renamed)
+    distance = " + ".join(f"bit_count(word_{at} ^ other_word_{at})" for at in range(SKETCH_WORDS))
     return (
-        join_sized_groups(rows, others, ["bucket"], size="size", spread_by="row_id")
-        .where("patient_id != other_patient")
-        .selectExpr("least(row_id, other_row) AS row_a", "greatest(row_id, other_row) AS row_b")
+        join_sized_groups(rows, others.hint("merge"), ["bucket"], size="size", spread_by="row_id")
+        .where(f"{distance} <= {tolerance}")
+        .where("(is_main OR row_id < other_row_id) AND patient_id != other_patient_id")
+        .select(
+            F.least("row_id", "other_row_id").alias("row_a"),
+            F.greatest("row_id", "other_row_id").alias("row_b"),
+        )
     )
