@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlens.session import bound_arrow_batches
+
 WORD = r"[^\x20\x09-\x0D]+"
 _DRAWS = 1 << 52
-_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -34,13 +35,8 @@ def text_key() -> Column:
 
 
 def in_small_batches(frame: DataFrame) -> DataFrame:
-    """``frame``, after bounding its session's Arrow batches unless the user has chosen a size.
-
-    Spark's default lets a batch of texts take 64 MB, several times over on each side of the pipe.
-    """
-    settings = frame.sparkSession.conf
-    if settings.get(_BATCH_BYTES, None) is None:
-        settings.set(_BATCH_BYTES, "4m")
+    """``frame``, after bounding its session's Arrow batches unless the user has chosen a size."""
+    bound_arrow_batches(frame.sparkSession)
     return frame
 
 

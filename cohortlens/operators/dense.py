@@ -6,13 +6,15 @@ with NaN for null, and any other column as a 1-D array.
 """
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlens.session import ARROW_BATCH_BYTES, bound_arrow_batches
+
 # The most partial sums that one task adds up, or that are collected at the end.
 FAN_IN = 64
 
@@ -36,11 +38,25 @@ def to_arrow(values: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, flat)
 
 
+def in_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in non-empty batches of a few megabytes, whatever size the session sends.
+
+    NumPy's intermediate results take many times the memory of the batch that they come from.
+    """
+    for batch in batches:
+        n_slices = max(round(batch.nbytes / ARROW_BATCH_BYTES), 1)
+        length = max(math.ceil(batch.num_rows / n_slices), 1)
+        yield from (batch.slice(start, length) for start in range(0, batch.num_rows, length))
+
+
 def map_rows(function: Callable[..., np.ndarray], *columns: Column | str) -> Column:
     """An array of doubles per row: its row of the matrix that ``function`` makes of a batch."""
+    bound_arrow_batches(SparkSession.active())
 
     def per_batch(*batch: pa.Array) -> pa.Array:
-        return to_arrow(np.asarray(function(*map(to_numpy, batch)), dtype=float))
+        whole = pa.record_batch({str(at): column for at, column in enumerate(batch)})
+        parts = [function(*map(to_numpy, part.columns)) for part in in_slices([whole])]
+        return to_arrow(np.concatenate(parts, dtype=float))
 
     return F.arrow_udf(per_batch, "array<double>")(*columns)
 
@@ -53,10 +69,11 @@ def sum_batches(
     ``function`` gets one argument per column and returns one array per shape in ``shapes``. The
     tasks' sums are added up in a tree, so what is collected does not grow with the data.
     """
+    bound_arrow_batches(rows.sparkSession)
 
     def summing(term: Callable[[pa.RecordBatch], np.ndarray]) -> Callable:
         def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = sum(term(batch) for batch in batches if batch.num_rows)
+            total = sum(map(term, in_slices(batches)))
             if isinstance(total, np.ndarray):
                 yield pa.record_batch({"total": [total.tobytes()]})
 

@@ -4,6 +4,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+ARROW_BATCH_BYTES = 4 * 1024 * 1024
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -21,6 +24,15 @@ RECOMMENDED_SETTINGS = {
 }
 
 
+def bound_arrow_batches(spark: SparkSession) -> None:
+    """Bound the session's Arrow batches, unless the user has chosen a size.
+
+    Spark's default lets a batch take 64 MB, several times over on each side of the pipe.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, f"{ARROW_BATCH_BYTES >> 20}m")
+
+
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
