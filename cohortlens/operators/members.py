@@ -66,8 +66,15 @@ def lookup_sets(catalog: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def join_members(cells: DataFrame, members: DataFrame) -> DataFrame:
-    """Attach each long measurement to every listing of its ``gene_id``, many to many."""
+    """Attach each long measurement to every listing of its ``gene_id``, many to many.
+
+    Most of a large catalogue names genes that nothing measures. Those listings are dropped first,
+    so that the rest can usually be broadcast and no measurement is shuffled.
+    """
     listings = Lookup(members.select("cluster_id", "gene_id"))
+    if not listings.is_small and not cells.isStreaming:
+        genes = Lookup(cells.select("gene_id").distinct())
+        listings = Lookup(genes.join(listings.frame, ["gene_id"], ["cluster_id"], how="semi"))
     return listings.join(cells, ["gene_id"], spread_by=cells.columns).select(
         "cluster_id", *cells.columns
     )
