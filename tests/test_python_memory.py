@@ -6,11 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortlens.operators import dense
+from cohortlens.plans.learning import unsupervised
 from cohortlens.plans.quality import corrections
 
 BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 JOBS = [
     corrections.quantile_normalize,
+    unsupervised.hidden_factor_adjustment,
 ]
 
 
