@@ -13,6 +13,7 @@ BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 JOBS = [
     corrections.quantile_normalize,
     unsupervised.hidden_factor_adjustment,
+    unsupervised.patient_subtypes,
 ]
 
 
