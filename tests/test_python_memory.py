@@ -14,6 +14,7 @@ JOBS = [
     corrections.quantile_normalize,
     unsupervised.hidden_factor_adjustment,
     unsupervised.patient_subtypes,
+    unsupervised.principal_components,
 ]
 
 
