@@ -20,9 +20,12 @@ from cohortlens.operators.contrasts import group_stats
 from cohortlens.operators.dense import map_rows, ratio
 from cohortlens.operators.joins import Lookup
 from cohortlens.operators.matrix import Matrix, melt
-from cohortlens.workspace import checkpoint
+from cohortlens.operators.partitioning import tasks_for
+from cohortlens.workspace import checkpoint, measure
 
 MAX_POSTERIOR_UPDATES = 10_000
+# One task condenses about this many cells into the moments of their batches.
+CELLS_PER_TASK = 1 << 21
 # A gene whose residual variance is below this is constant, and is left as it is.
 _MIN_VARIANCE = 1e-12
 
@@ -32,8 +35,13 @@ def correct_batches(matrix: Matrix) -> tuple[DataFrame, DataFrame]:
 
     Also returns what was learned: ``batch_id`` with its ``shifts`` and ``scales`` per gene column.
     """
-    rows = checkpoint(matrix.rows.withColumn("logs", matrix.log_values()).drop("cells"))
-    cells = melt(rows, "logs", ["batch_id", "cohort"])
+    parsed = matrix.rows.withColumn("logs", matrix.log_values()).drop("cells")
+    rows, size = measure(checkpoint, parsed, n_rows=F.count("*"))
+    # A task keeps moments for every gene of every batch that it sees. Ranges give it few batches,
+    # and still split one that is very large.
+    n_tasks = tasks_for(rows, size["n_rows"] * matrix.width, CELLS_PER_TASK)
+    by_batch = rows.repartitionByRange(n_tasks, "batch_id", "row_id")
+    cells = melt(by_batch, "logs", ["batch_id", "cohort"])
     moments = group_stats(cells, ["batch_id", "column"], "cohort", COHORTS, "value")
     moments = checkpoint(moments.select("*", *combine(*map(Moments.read, COHORTS)).columns()))
     levels, deviations = _fit_cohort_levels(**_sum_over_batches(moments, matrix.width))

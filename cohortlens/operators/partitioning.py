@@ -1,5 +1,7 @@
 """Spreading work evenly where the size of the rows says little about their cost."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,11 @@ def shuffle_partitions(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(frame: DataFrame, n_values: int, per_task: int) -> int:
+    """Enough tasks to hold ``per_task`` values each, and at least one for every core."""
+    return max(math.ceil(n_values / per_task), frame.sparkSession.sparkContext.defaultParallelism)
+
+
 def deal_out(frame: DataFrame, *key: str) -> DataFrame:
     """Spread rows that are small but costly over all shuffle partitions.
 
