@@ -1,27 +1,30 @@
 """Bootstrap intervals for the difference between the arms, for all clusters at once.
 
 Each arm's scores are redrawn with replacement at the arm's own size. All resamples of a block of
-scores are one matrix product with the counts of how often each score is drawn. A trial's draws are
+scores are matrix products with the counts of how often each score is drawn. A trial's draws are
 split over an arm's blocks multinomially, from the seed alone, so this is the plain bootstrap for
 an arm of any size.
 """
 
-from collections import defaultdict
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions.codes import CASE, CONTROL
 from cohortlens.operators.contrasts import arm_stats
+from cohortlens.operators.dense import to_arrow, to_numpy
 from cohortlens.operators.joins import Lookup
 from cohortlens.operators.partitioning import hash_bucket
 from cohortlens.operators.scoring import SUBJECT
-from cohortlens.workspace import stage
+from cohortlens.workspace import checkpoint, stage
 
 SUBJECTS_PER_BLOCK = 8192
 CLUSTERS_PER_BLOCK = 48
+# Draws are made and counted about this many at a time, so that they stay in the processor's cache.
+DRAWS_PER_STEP = 1 << 15
 
 
 def _draws_before(place: int, n: int, trials: int, seed: tuple[int, ...]) -> np.ndarray:
@@ -42,36 +45,44 @@ def _draws_before(place: int, n: int, trials: int, seed: tuple[int, ...]) -> np.
     return before if place == first else before + within
 
 
-def _times_drawn(first: int, size: int, n: int, trials: int, seed: tuple[int, ...]) -> np.ndarray:
-    """Trials by scores: how often each of the ``size`` scores from ``first`` on is drawn."""
+def _times_drawn(
+    first: int, size: int, n: int, trials: int, seed: tuple[int, ...]
+) -> Iterator[np.ndarray]:
+    """A few trials at a time: how often each of the ``size`` scores from ``first`` on is drawn."""
     counts = _draws_before(first + size, n, trials, seed) - _draws_before(first, n, trials, seed)
-    draws = np.random.default_rng([*seed, n, first, first]).integers(size, size=counts.sum())
-    draws += size * np.arange(trials).repeat(counts)
-    return np.bincount(draws, minlength=trials * size).reshape(trials, size).astype(float)
+    random, step = np.random.default_rng([*seed, n, first, first]), max(DRAWS_PER_STEP // size, 1)
+    for own in np.split(counts, range(step, trials, step)):
+        draws = random.integers(size, size=own.sum())
+        draws += (size * np.arange(len(own))).repeat(own)
+        yield np.bincount(draws, minlength=len(own) * size).reshape(-1, size).astype(float)
 
 
 def _resampled_shifts(pulls: DataFrame, trials: int, seed: int) -> DataFrame:
     """Per cluster and ``trial``, the ``shift``: the sum of the ``pull`` of all drawn scores."""
 
-    def resample_block(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        # Clusters whose scores take the same places in their arm share their draws.
-        by_places = defaultdict(dict)
-        for cluster_id, own in rows.sort_values("subject").groupby("cluster_id"):
-            places = int(own["first"].iat[0]), len(own), int(own["n"].iat[0])
-            by_places[places][cluster_id] = own["pull"].to_numpy()
-        shifts = []
-        for places, clusters in by_places.items():
-            times = _times_drawn(*places, trials, (seed, int(key[0])))
-            shifts += zip(clusters, list(clusters.values()) @ times.T)
-        return pd.DataFrame(shifts, columns=["cluster_id", "shifts"])
-
-    block, size = ["cluster_id", "is_case", "block"], F.col("count")
+    def resample_block(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+        is_case, first, size, n, _ = (part.as_py() for part in key)
+        clusters = rows["cluster_id"].combine_chunks().dictionary_encode()
+        order = np.argsort(to_numpy(clusters.indices), kind="stable").reshape(-1, size)
+        subjects, own = (to_numpy(rows[name])[order] for name in ("subject", "pull"))
+        own = np.take_along_axis(own, subjects.argsort(axis=1), axis=1)
+        drawn = _times_drawn(first, size, n, trials, (seed, int(is_case)))
+        shifts = np.hstack([own @ times.T for times in drawn])
+        return pa.table({"cluster_id": clusters.dictionary, "shifts": to_arrow(shifts)})
+
+    block, size = ["cluster_id", "is_case", "n", "block"], F.col("count")
     first = F.sum(size).over(Window.partitionBy("cluster_id", "is_case").orderBy("block")) - size
-    firsts = Lookup(pulls.groupBy(*block).count().select(*block, first.alias("first")))
+    placed = checkpoint(pulls.groupBy(*block).count().withColumn("first", first))
+    # Clusters whose scores take the same places in their arm are grouped to share their draws.
+    places = ["is_case", "first", "count", "n"]
+    sharing = Lookup(placed.groupBy(*places).agg(F.count("*").alias("n_clusters")))
+    group = hash_bucket("cluster_id", F.col("n_clusters"), CLUSTERS_PER_BLOCK).alias("group")
+    groups = Lookup(sharing.join(placed, places, ["cluster_id"]).select(*placed.columns, group))
     return (
-        firsts.join(pulls, block)
-        .groupBy("is_case", "block", "group")
-        .applyInPandas(resample_block, "cluster_id string, shifts array<double>")
+        groups.join(pulls, block)
+        .drop("block")
+        .groupBy(*places, "group")
+        .applyInArrow(resample_block, "cluster_id string, shifts array<double>")
         .select("cluster_id", F.posexplode("shifts").alias("trial", "shift"))
         .groupBy("cluster_id", "trial")
         .agg(F.sum("shift").alias("shift"))
@@ -95,7 +106,6 @@ def bootstrap_intervals(scores: DataFrame, trials: int, seed: int, level: float)
         is_case.alias("is_case"),
         hash_bucket(subject, of_own_arm("n"), SUBJECTS_PER_BLOCK).alias("block"),
         of_own_arm("n").alias("n"),
-        hash_bucket("cluster_id", observed.n_rows, CLUSTERS_PER_BLOCK).alias("group"),
         "cluster_id",
         subject.alias("subject"),
         pull.alias("pull"),
