@@ -59,9 +59,10 @@ class FactorModel:
         """The expected log value of every cell, given the values that its row has."""
         complete = self.loadings.T @ self.loadings + self.noise * np.eye(self.loadings.shape[1])
         unseen = (self.loadings[np.isnan(row)] for row in logs)
-        precision = np.array([complete - gaps.T @ gaps for gaps in unseen])
         evidence = self.scale.standardized(logs) @ self.loadings
-        factors = np.linalg.solve(precision, evidence[..., None])[..., 0]
+        # Each row has its own factor-by-factor precision, which can be far larger than the row.
+        precisions = (complete - gaps.T @ gaps for gaps in unseen)
+        factors = np.array(list(map(np.linalg.solve, precisions, evidence)))
         return np.maximum(self.scale.means + factors @ self.loadings.T * self.scale.deviations, 0)
 
 

@@ -1,10 +1,14 @@
 """What a Python worker holds at once does not grow with the rows of its task."""
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from cohortlens.models.imputation import FactorModel
+from cohortlens.models.profiles import ColumnScale
 from cohortlens.operators import dense
 from cohortlens.plans.learning import unsupervised
 from cohortlens.plans.quality import corrections
@@ -42,3 +46,23 @@ def test_large_batches_that_the_user_chose_are_worked_on_in_slices(spark, tall_t
     sums = dense.sum_batches(tall_task, lambda batch: (batch.sum(), len(batch) >= 2000), (), ())
     assert sums == [400 * ids.sum(), 0]
     assert spark.conf.get(BATCH_BYTES) == "64m"
+
+
+def with_peak_megabytes(action):
+    tracemalloc.start()
+    try:
+        return action(), tracemalloc.get_traced_memory()[1] / 1e6
+    finally:
+        tracemalloc.stop()
+
+
+def test_predictions_hold_one_precision_matrix_at_a_time():
+    random = np.random.default_rng(0)
+    loadings, logs = random.normal(size=(100, 60)), random.normal(8, 1, (1000, 100))
+    logs[:, :5] = np.nan
+    model = FactorModel(ColumnScale(np.full(100, 8.0), np.ones(100)), loadings, 0.5)
+    predicted, peak = with_peak_megabytes(lambda: model.predict(logs))
+    seen = loadings[5:]
+    factors = np.linalg.solve(seen.T @ seen + 0.5 * np.eye(60), seen.T @ (logs[:, 5:] - 8).T)
+    np.testing.assert_allclose(predicted, np.maximum(8 + (loadings @ factors).T, 0))
+    assert peak < 10
