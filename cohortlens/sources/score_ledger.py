@@ -7,6 +7,7 @@ that it touches, however many increments came before.
 """
 
 import hashlib
+import math
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -17,12 +18,15 @@ from cohortlens.operators.cohorts import select_arms
 from cohortlens.operators.contrasts import group_stats, pool_moments, t_score
 from cohortlens.operators.joins import local_table
 from cohortlens.operators.matrix import Matrix
-from cohortlens.operators.partitioning import shuffle_partitions
+from cohortlens.operators.partitioning import shuffle_partitions, tasks_for
 from cohortlens.operators.scoring import ARM_SUBJECT, SUBJECT, ClusterIndex, score_sets
 from cohortlens.sources.filesystem import escape_glob, glob
 from cohortlens.sources.outputs import Output
 from cohortlens.workspace import checkpoint, concurrently, measure
 
+# One task merges about this many stored and new scores.
+SCORES_PER_TASK = 1 << 19
+
 _MOMENTS = ", ".join(f"n_{arm} bigint, mean_{arm} double, var_{arm} double" for arm in ARMS)
 # The tables of one entry. ``buckets`` says where in the ledger each bucket's totals now lie.
 _SCHEMAS = {
@@ -33,6 +37,23 @@ _SCHEMAS = {
 }
 
 
+def _add_up(scores: DataFrame, n_scores: int, n_buckets: int) -> DataFrame:
+    """One total per cluster and subject, from ``n_scores`` rows in ``n_buckets`` buckets.
+
+    A ledger keeps its number of buckets as it grows, so they are cut into parts that fit a task.
+    Few subjects come twice, so adding up before the shuffle would only fill a task's memory.
+    """
+    n_parts = math.ceil(n_scores / n_buckets / SCORES_PER_TASK) if n_scores else 1
+    part = F.col("bucket") * n_parts + F.pmod(F.hash("cluster_id"), n_parts)
+    return (
+        scores.withColumn("part", part)
+        .repartitionById(tasks_for(scores, n_scores, SCORES_PER_TASK), "part")
+        .groupBy("part", "bucket", "cluster_id", *ARM_SUBJECT)
+        .agg(F.sum("score").alias("score"))
+        .drop("part")
+    )
+
+
 class ScoreLedger:
     """Stored state with a labelled entry per increment, for one catalogue and one header."""
 
@@ -50,13 +71,15 @@ class ScoreLedger:
         bucket = F.pmod(F.xxhash64(*SUBJECT), n_buckets).cast("int").alias("bucket")
         totals = score_sets(self.header.with_rows(select_arms(rows)), self.index, ARM_SUBJECT)
         if buckets:
-            fresh, seen = measure(checkpoint, totals, touched=F.collect_set(bucket))
+            fresh, seen = measure(checkpoint, totals, touched=F.collect_set(bucket), n=F.count("*"))
             earlier = self._totals({at: buckets[at] for at in buckets.keys() & seen["touched"]})
-            subjects = earlier.unionByName(fresh).groupBy("cluster_id", *ARM_SUBJECT)
-            totals = subjects.agg(F.sum("score").alias("score"))
+            scores = earlier.unionByName(fresh).select("*", bucket)
+            totals = _add_up(scores, earlier.count() + seen["n"], len(seen["touched"]))
+        else:
+            totals = totals.select("*", bucket).hint("rebalance", "bucket")
 
         with self.output.new_version(label) as entry:
-            written = self._write_totals(totals.select("*", bucket), entry)
+            written = self._write_totals(totals, entry)
             stored = self._totals(written).select("*", bucket)
             untouched = self._read("moments", before).where(~F.col("bucket").isin(list(written)))
             moments = group_stats(stored, ["bucket", "cluster_id"], "arm", ARMS)
@@ -87,7 +110,7 @@ class ScoreLedger:
 
     def _write_totals(self, totals: DataFrame, entry: str) -> dict[int, str]:
         """Store totals by ``bucket``; returns each bucket's folder within the ledger."""
-        totals.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(f"{entry}/totals")
+        totals.write.partitionBy("bucket").parquet(f"{entry}/totals")
         folders = glob(self.output.spark, f"{escape_glob(entry)}/totals/bucket=*")
         return {int(path.rpartition("=")[2]): "/".join(path.split("/")[-3:]) for path in folders}
 
