@@ -15,9 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.functions.arrays import array_sum, bind, records
-from cohortlens.operators.dense import ratio, to_arrow, to_numpy
+from cohortlens.operators.dense import in_slices, ratio, to_arrow, to_numpy
 from cohortlens.operators.joins import Lookup
 from cohortlens.operators.matrix import Matrix
+from cohortlens.session import bound_arrow_batches
 
 MIN_SHARED_ROWS = 3
 TILE_WIDTH = 512
@@ -77,7 +78,7 @@ def _moments_batch(key: Sequence, moments: np.ndarray) -> pa.RecordBatch:
 def _condense(batches: _Batches) -> _Batches:
     """The moments of each tile that this task has rows for."""
     tiles = {}
-    for batch in batches:
+    for batch in in_slices(batches):
         groups = batch.select(_TILE_KEY).to_pandas().groupby(list(_TILE_KEY)).indices
         for (label, top, left), at in groups.items():
             a = to_numpy(batch["a"].take(at))
@@ -91,7 +92,7 @@ def _condense(batches: _Batches) -> _Batches:
 
 
 def _merged(batches: _Batches) -> np.ndarray:
-    parts = (part for batch in batches for part in batch["moments"].to_pylist())
+    parts = (part.as_py() for batch in batches for part in batch["moments"])
     return reduce(_merge, (np.frombuffer(part).reshape(_N_MOMENTS, -1) for part in parts))
 
 
@@ -125,6 +126,7 @@ def correlation_strips(matrix: Matrix, label: str | None = None) -> DataFrame:
     partner, and ``n_rows`` and ``correlations`` for consecutive partners. A correlation is null
     unless the partner comes later, three rows have both values, and both vary in those rows.
     """
+    bound_arrow_batches(matrix.rows.sparkSession)
     width, size = matrix.width, TILE_WIDTH
     top, left = F.col("top"), F.col("left")
     corners = list(combinations_with_replacement(range(0, width, size), 2))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.models.imputation import FactorModel
 from cohortlens.models.profiles import ColumnScale
-from cohortlens.operators import dense
+from cohortlens.operators import correlation, dense
 from cohortlens.plans.learning import unsupervised
 from cohortlens.plans.quality import corrections
 
@@ -66,3 +66,12 @@ def test_predictions_hold_one_precision_matrix_at_a_time():
     factors = np.linalg.solve(seen.T @ seen + 0.5 * np.eye(60), seen.T @ (logs[:, 5:] - 8).T)
     np.testing.assert_allclose(predicted, np.maximum(8 + (loadings @ factors).T, 0))
     assert peak < 10
+
+
+def test_correlating_a_large_batch_takes_less_memory_than_the_batch():
+    logs = np.random.default_rng(0).normal(size=(100_000, 50))
+    corner, cells = np.zeros(len(logs), np.int32), dense.to_arrow(logs)
+    batch = pa.record_batch({"label": [""] * len(logs), "top": corner, "left": corner, "a": cells})
+    moments, peak = with_peak_megabytes(lambda: correlation._merged(correlation._condense([batch])))
+    np.testing.assert_allclose(moments[5] / moments[0], np.cov(logs.T, bias=True).ravel())
+    assert peak < logs.nbytes / 1e6
