@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cohortlens.models.imputation import FactorModel
 from cohortlens.models.profiles import ColumnScale
 from cohortlens.operators import correlation, dense
+from cohortlens.plans.genes import gene_pairs
 from cohortlens.plans.learning import unsupervised
 from cohortlens.plans.quality import corrections
 
@@ -19,6 +20,7 @@ JOBS = [
     unsupervised.hidden_factor_adjustment,
     unsupervised.patient_subtypes,
     unsupervised.principal_components,
+    gene_pairs.gene_correlations,
 ]
 
 
