@@ -105,7 +105,7 @@ def _fit_batches(moments: DataFrame, levels: np.ndarray, deviations: np.ndarray)
 
     residuals = combine(*map(residual, COHORTS, levels.T)).columns()
     genes = F.sort_array(F.collect_list(F.struct("column", *residuals))).alias("genes")
-    fit = map_rows(partial(_shrink, deviations), "genes.n", "genes.mean", "genes.var")
+    fit = map_rows(partial(_shrink, deviations), "genes.n", "genes.mean", "genes.var", of=moments)
     width = len(deviations)
     halves = {"shifts": F.slice("fit", 1, width), "scales": F.slice("fit", width + 1, width)}
     fitted = moments.groupBy("batch_id").agg(genes).select("batch_id", fit.alias("fit"))

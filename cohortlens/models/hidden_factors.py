@@ -117,7 +117,7 @@ def adjusted_effects(scores: DataFrame, factors: list[str]) -> DataFrame:
 
     fits = scores.groupBy("cluster_id").agg(F.expr(f"array({sums})").alias("products"))
     names = ("n", "raw_effect", "raw_t", "effect", "t_score")
-    results = fits.select("cluster_id", map_rows(fit, "products").alias("fit")).select(
+    results = fits.select("cluster_id", map_rows(fit, "products", of=fits).alias("fit")).select(
         "cluster_id", *(F.col("fit")[at].alias(name) for at, name in enumerate(names))
     )
     return results.withColumn("n", F.col("n").cast("bigint"))
@@ -134,7 +134,7 @@ def adjust_for_hidden_factors(
     factors = HiddenFactors.fit(rows.select("label", "logs"), arms.width, k)
 
     columns = {f"factor_{at}": F.col("factors")[at] for at in range(len(factors.case_excess))}
-    rows = rows.withColumn("factors", map_rows(factors.values, "label", "logs"))
+    rows = rows.withColumn("factors", map_rows(factors.values, "label", "logs", of=rows))
     described = arms.with_rows(rows.withColumns(columns))
     scores = score_sets(described, index, ["row_id", "label", *columns])
     logs = scores.withColumn("score", finite(log_value(F.col("score")))).dropna(subset="score")

@@ -84,7 +84,7 @@ class Imputation:
         profiles = LogProfiles.measure(with_any_value(checkpoint(masked), "values"), matrix.width)
         self._matrix = matrix
         self._model = FactorModel.fit(profiles, rank)
-        predicted = map_rows(self._model.predict, "logs")
+        predicted = map_rows(self._model.predict, "logs", of=profiles.rows)
         self._rows = checkpoint(profiles.rows.withColumn("predicted", predicted))
 
     def unseen_cells(self) -> DataFrame:

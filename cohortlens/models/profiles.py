@@ -66,7 +66,7 @@ class LogProfiles:
 
     def centred(self) -> Column:
         """A row's log values less their column means, with 0 for gaps."""
-        return map_rows(self.scale.centred, "logs")
+        return map_rows(self.scale.centred, "logs", of=self.rows)
 
 
 def per_gene_table(matrix: Matrix, **parameters: np.ndarray) -> DataFrame:

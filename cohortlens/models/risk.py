@@ -123,8 +123,8 @@ def cross_validate(arms: Matrix, index: ClusterIndex, n_folds: int, seed: int) -
         chances = [probability(scale.standardized(values), own) for scale, own in fits]
         return np.take_along_axis(np.transpose(chances), folds[:, None], axis=1)
 
-    predicted = examples.withColumn("probability", map_rows(held_out, "fold", "values")[0])
-    return predicted.drop("n_runs", "values")
+    predicted = map_rows(held_out, "fold", "values", of=examples)[0]
+    return examples.withColumn("probability", predicted).drop("n_runs", "values")
 
 
 def patient_folds(patients: DataFrame, n_folds: int, seed: int) -> Column:

@@ -38,7 +38,8 @@ def _draw_starts(rows: DataFrame, width: int, k: int, seed: int) -> np.ndarray:
     for turn in range(k):
         digest = F.xxhash64(F.lit(seed), F.lit(turn), "column", "row_id")
         time = -F.log((F.pmod(digest, F.lit(2**52)) + 1) / (2**52 + 1)) / F.col("speed")
-        racers = melt(rows, map_rows(speeds, "profile"), ["row_id"], "speed").where("speed > 0")
+        per_start = map_rows(speeds, "profile", of=rows)
+        racers = melt(rows, per_start, ["row_id"], "speed").where("speed > 0")
         winners = dict(racers.groupBy("column").agg(F.min_by("row_id", time)).collect())
         if len(winners) < STARTS:
             break
@@ -89,7 +90,7 @@ def _assign(rows: DataFrame, centres: np.ndarray) -> tuple[DataFrame, np.ndarray
         group = nearest(batch)
         return np.c_[group, np.square(batch - means[group]).sum(axis=1)]
 
-    placed = rows.withColumn("place", map_rows(place, "profile"))
+    placed = rows.withColumn("place", map_rows(place, "profile", of=rows))
     return placed.selectExpr("row_id", "int(place[0]) AS group", "place[1] AS distance_sq"), means
 
 

@@ -49,9 +49,15 @@ def in_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from (batch.slice(start, length) for start in range(0, batch.num_rows, length))
 
 
-def map_rows(function: Callable[..., np.ndarray], *columns: Column | str) -> Column:
-    """An array of doubles per row: its row of the matrix that ``function`` makes of a batch."""
-    bound_arrow_batches(SparkSession.active())
+def map_rows(
+    function: Callable[..., np.ndarray], *columns: Column | str, of: DataFrame | None = None
+) -> Column:
+    """An array of doubles per row: its row of the matrix that ``function`` makes of a batch.
+
+    ``of`` is the table that the columns come from. Batches are bounded in its session, which need
+    not be the active one that is assumed otherwise.
+    """
+    bound_arrow_batches(SparkSession.active() if of is None else of.sparkSession)
 
     def per_batch(*batch: pa.Array) -> pa.Array:
         whole = pa.record_batch({str(at): column for at, column in enumerate(batch)})

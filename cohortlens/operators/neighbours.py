@@ -76,7 +76,7 @@ def correlated_samples(samples: DataFrame, threshold: float, recall: float, seed
     compared = (
         close.join(profiles.toDF("row_a", "patient_a", "a").hint("merge"), "row_a")
         .join(profiles.toDF("row_b", "patient_b", "b").hint("merge"), "row_b")
-        .withColumn("dot", map_rows(_correlations, "a", "b"))
+        .withColumn("dot", map_rows(_correlations, "a", "b", of=profiles))
     )
     correlations = melt(compared, "dot", pair, "correlation").drop("column")
     return correlations.where(F.col("correlation") >= threshold)

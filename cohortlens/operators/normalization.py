@@ -27,7 +27,9 @@ def normalize_quantiles(matrix: Matrix) -> DataFrame:
         return np.sort(np.nan_to_num(batch), axis=1).sum(axis=0), len(batch)
 
     targets = ratio(*sum_batches(rows.select("values"), sums_by_place, (matrix.width,), ()))
-    normalized = map_rows(lambda batch: mean_over_ties(np.nan_to_num(batch), targets), "values")
+    normalized = map_rows(
+        lambda batch: mean_over_ties(np.nan_to_num(batch), targets), "values", of=rows
+    )
     return rows.withColumn("values", normalized)
 
 
@@ -38,7 +40,7 @@ def within_row_percentiles(matrix: Matrix) -> Column:
         ranks = mean_over_ties(batch, np.arange(batch.shape[1]) + 1.0)
         return ratio(ranks, np.isfinite(batch).sum(axis=1, keepdims=True), np.nan)
 
-    return map_rows(percentiles, matrix.numbers())
+    return map_rows(percentiles, matrix.numbers(), of=matrix.rows)
 
 
 def log_shares(matrix: Matrix) -> Column:
@@ -68,8 +70,10 @@ def standardize_columns(rows: DataFrame, array: str) -> DataFrame:
     return stored.withColumn(array, z_scores)
 
 
-def _row_medians(levels: np.ndarray) -> Column:
-    return map_rows(lambda logs: np.nanmedian(logs - levels, axis=1, keepdims=True), "logs")[0]
+def _row_medians(rows: DataFrame, levels: np.ndarray) -> Column:
+    return map_rows(
+        lambda logs: np.nanmedian(logs - levels, axis=1, keepdims=True), "logs", of=rows
+    )[0]
 
 
 def polish_medians(matrix: Matrix, sweeps: int) -> tuple[dict[int, float], DataFrame]:
@@ -84,5 +88,5 @@ def polish_medians(matrix: Matrix, sweeps: int) -> tuple[dict[int, float], DataF
         cells = melt(rows, "logs", ["effect"])
         gene_effects = column_medians(cells.withColumn("value", F.col("value") - F.col("effect")))
         levels = np.array([gene_effects.get(column, 0.0) for column in range(matrix.width)])
-        rows = checkpoint(rows.withColumn("effect", _row_medians(levels)))
+        rows = checkpoint(rows.withColumn("effect", _row_medians(rows, levels)))
     return gene_effects, rows.select("row_id", "effect")

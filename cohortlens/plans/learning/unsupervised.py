@@ -49,7 +49,7 @@ def principal_components(
     )
     model = per_gene_table(matrix, mean=scale.means, directions=directions)
     Output.of_job(spark, output_dir, "principal_components").write(model)
-    coordinates = map_rows(lambda logs: scale.centred(logs) @ directions, "logs")
+    coordinates = map_rows(lambda logs: scale.centred(logs) @ directions, "logs", of=profiles.rows)
     projected = profiles.rows.withColumn("coordinates", coordinates)
     return melt(projected, "coordinates", ["row_id"], "coordinate").select(
         "row_id",
@@ -72,7 +72,7 @@ def expression_programs(
     programs = learn_programs(rows.select("logs"), matrix.width, k, seed)
     output = Output.of_job(spark, output_dir, "expression_programs")
     genes = output.write(per_gene_table(matrix, weights=programs))
-    usage = map_rows(lambda logs: program_usage(logs, programs), "logs")
+    usage = map_rows(lambda logs: program_usage(logs, programs), "logs", of=rows)
     samples = rows.select(F.lit("row"), "row_id", usage)
     sides = genes.selectExpr("'gene' AS side", "pos AS id", "weights").union(samples)
     return melt(sides, "weights", ["side", "id"], "weight").withColumnRenamed("column", "program")

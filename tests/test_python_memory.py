@@ -8,11 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortlens.models.imputation import FactorModel
-from cohortlens.models.profiles import ColumnScale
+from cohortlens.models.profiles import ColumnScale, LogProfiles
 from cohortlens.operators import correlation, dense
 from cohortlens.plans.genes import gene_pairs
 from cohortlens.plans.learning import unsupervised
 from cohortlens.plans.quality import corrections
+from cohortlens.plans.scores import jobs as scores
 
 BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 JOBS = [
@@ -32,6 +33,15 @@ def tall_task(spark):
     spark.conf.unset(BATCH_BYTES)
 
 
+@pytest.fixture
+def second_session(spark):
+    """A session beside the active one; neither has a chosen batch size."""
+    spark.conf.unset(BATCH_BYTES)
+    yield spark.newSession()
+    # Creating a local table makes its session the active one, so this hands that role back.
+    spark.createDataFrame([], "id int")
+
+
 @pytest.mark.parametrize("job", JOBS)
 def test_a_job_has_its_rows_sent_to_python_in_small_batches(spark, awkward_dir, tall_task, job):
     job(spark, awkward_dir)
@@ -50,6 +60,22 @@ def test_large_batches_that_the_user_chose_are_worked_on_in_slices(spark, tall_t
     assert spark.conf.get(BATCH_BYTES) == "64m"
 
 
+def test_profiles_of_a_second_session_are_centred_in_small_batches(second_session):
+    rows = second_session.range(0, 5000, 1, 1).selectExpr("array_repeat(double(id), 400) AS logs")
+    centred = LogProfiles.measure(rows, 400).centred()
+    batch_rows = F.arrow_udf(lambda batch: pa.repeat(len(batch), len(batch)), "bigint")
+    assert rows.select(batch_rows(centred).alias("n")).agg(F.max("n")).first()[0] < 2000
+
+
+@pytest.mark.parametrize(
+    "job", [*JOBS, corrections.median_polish, scores.rank_based_cluster_scores]
+)
+def test_a_job_bounds_the_batches_of_its_own_session_only(spark, second_session, awkward_dir, job):
+    job(second_session, awkward_dir)
+    assert second_session.conf.get(BATCH_BYTES, None) == "4m"
+    assert spark.conf.get(BATCH_BYTES, None) is None
+
+
 def with_peak_megabytes(action):
     tracemalloc.start()
     try:
