load_matrix_cells: store each cohort's cells without sorting them

Symptom: Loading a large matrix spilled to disk, because a task held every cell of its split before it wrote any.
Evidence: The write by cohort sorted after lines had been exploded into cells; for 30,000 lines that took 302 MB in one task, and it grows with the split.
Fix: Write each cohort's folder on its own, filtered while the cells are still lines, so that cells stream into Parquet; load_matrix_file gains too. The lines are scanned three more times, and an empty cohort gets a folder without rows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 620 -> 520 s, shuffle 0.44 -> 0.44 GB, spill 2.79 -> 0.00 GB, read 1.29 -> 2.03 GB, longest task 32 -> 17 s, peak JVM execution memory of a task 872 -> 0 MB; at 6 GB of input CPU 2769 -> 1975 s, shuffle 0.00 -> 0.00 GB, spill 21.75 -> 0.00 GB, read 7.82 -> 12.28 GB, longest task 77 -> 43 s, peak JVM execution memory of a task 3490 -> 0 MB; with hot keys, at 1 GB of input CPU 651 -> 447 s, shuffle 0.44 -> 0.44 GB, spill 2.79 -> 0.00 GB, read 1.29 -> 2.03 GB, longest task 34 -> 14 s, peak JVM execution memory of a task 872 -> 0 MB.

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.functions.cells import number
+from cohortlens.functions.codes import COHORTS
 from cohortlens.operators.cohorts import label_cohorts
 from cohortlens.operators.joins import Lookup, local_table
 from cohortlens.operators.matrix import clean_values, melt, melt_matrix
@@ -39,7 +40,7 @@ def _load_cells(file: HeadedLines, output: Output) -> DataFrame:
     cells = clean_values(melt_matrix(matrix)).withColumnRenamed("row_id", "line_id")
     stored, _ = concurrently(
         output.spark,
-        lambda: (output / "cells").write(cells.select(*CELL_COLUMNS), ["cohort"]),
+        lambda: (output / "cells").write(cells.select(*CELL_COLUMNS), ["cohort"], values=COHORTS),
         lambda: (output / "quarantine").write(file.body().where(~has_id_fields(F.col("line")))),
     )
     return stored

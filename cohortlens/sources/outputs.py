@@ -8,13 +8,14 @@ versions are left to the storage's retention policy: this library deletes nothin
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cohortlens.sources.filesystem import escape_glob, glob, touch
-from cohortlens.workspace import fresh_folder
+from cohortlens.workspace import concurrently, fresh_folder
 
 COMPLETE_MARKER = "_COMPLETE"
 _DIGITS = 8
@@ -35,6 +36,15 @@ class Version(NamedTuple):
         return cls(path, int(number), label)
 
 
+def _write_divisions(frame: DataFrame, folder: str, column: str, values: Sequence[str]) -> None:
+    """Lay out the table as ``partitionBy`` would, without its sort of all the rows of a task."""
+
+    def write_division(value: str) -> None:
+        frame.where(frame[column] == value).drop(column).write.parquet(f"{folder}/{column}={value}")
+
+    concurrently(frame.sparkSession, *(partial(write_division, value) for value in values))
+
+
 class Output:
     """A folder with one writer at a time. ``output / name`` is an output inside it."""
 
@@ -70,11 +80,24 @@ class Output:
         touch(self.spark, f"{folder}/{COMPLETE_MARKER}")
 
     def write(
-        self, frame: DataFrame, partition_by: Sequence[str] = (), label: str = ""
+        self,
+        frame: DataFrame,
+        partition_by: Sequence[str] = (),
+        label: str = "",
+        values: Sequence[str] = (),
     ) -> DataFrame:
-        """Replace the output with ``frame`` as a Parquet table, and return the stored table."""
+        """Replace the output with ``frame`` as a Parquet table, and return the stored table.
+
+        If the table is divided by one column that can hold only a few plain words, ``values`` may
+        list them all. Rows then stream into their files unsorted, at the price of a scan per value,
+        which pays where the table is much larger than what it is made from.
+        """
         with self.new_version(label) as folder:
-            frame.write.partitionBy(*partition_by).parquet(folder)
+            if values:
+                (column,) = partition_by
+                _write_divisions(frame, folder, column, values)
+            else:
+                frame.write.partitionBy(*partition_by).parquet(folder)
         stored = self.spark.read.schema(frame.schema).parquet(folder)
         return stored.select(*frame.columns) if partition_by else stored
 

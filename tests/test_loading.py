@@ -2,13 +2,19 @@
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrameWriter
 
 from cohortlens.plans.loading.catalog_files import archive_file, load_catalog_file
-from cohortlens.plans.loading.matrix_files import load_matrix_file, type_file, validate_file
+from cohortlens.plans.loading.matrix_files import (
+    load_matrix_cells,
+    load_matrix_file,
+    type_file,
+    validate_file,
+)
 from cohortlens.sources.outputs import Output
 from cohortlens.sources.text import read_delimited, read_lines, write_rows
 from cohortlens.sources.wide_table import distinct_names, read_table
-from tests.support import file_text, stored, tuples
+from tests.support import file_text, stored, tuples, write_study
 
 
 def text_file(folder, *lines):
@@ -36,6 +42,53 @@ def test_cells_are_stored_once_even_after_a_stopped_run(spark, tmp_path):
     assert tuples((output / "quarantine").read()) == [(3, "stray")]
 
 
+def test_lines_are_divided_by_cohort_before_they_become_cells(spark, tmp_path, monkeypatch, capsys):
+    written, write = {}, DataFrameWriter.parquet
+
+    def record(writer, path):
+        written[path.rpartition("/")[2]] = writer._df
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    load_matrix_file(spark, text_file(tmp_path, "PATIENT_ID,DIAGNOSIS,7", "a,4,1", "b,1,2"))
+    for cohort in ("nci", "mci", "ad", "other"):
+        written[f"cohort={cohort}"].explain()
+        on_cells, _, on_lines = capsys.readouterr().out.partition("Generate")
+        assert "Sort" not in on_cells and "Exchange" not in on_cells
+        assert f"= {cohort})" in on_lines
+
+
+def test_odd_and_repeated_lines_each_reach_one_cohort(spark, tmp_path):
+    lines = ["ID,CODE,7,8", "a,4,1,NA", "b,,2", ", 4,3", "c,1", "d,1,", "", None, "ID,CODE,7,8"]
+    study = write_study(tmp_path / "study", matrix_lines=[*enumerate(lines), (1, "a,4,5")])
+    cells = load_matrix_cells(spark, study, str(tmp_path / "out"))
+    for table in (cells, stored(spark, tmp_path / "out" / "cells")):
+        assert tuples(table, "line_id", "cohort", "gene_id", "raw_value") == [
+            (1, "ad", "7", "1"),
+            (1, "ad", "7", "5"),
+            (1, "ad", "8", "NA"),
+            (2, "other", "7", "2"),
+            (3, "other", "7", "3"),
+            (5, "nci", "7", ""),
+        ]
+    assert load_matrix_cells(spark, write_study(tmp_path / "empty")).isEmpty()
+
+
+def test_a_load_that_fails_in_one_cohort_is_never_seen(spark, tmp_path, monkeypatch):
+    output, write = str(tmp_path / "out"), DataFrameWriter.parquet
+    load_matrix_file(spark, text_file(tmp_path, "ID,CODE,7", "a,4,1"), output)
+
+    def write_or_stop(writer, path):
+        if path.endswith("cohort=nci"):
+            raise InterruptedError
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_or_stop)
+    with pytest.raises(InterruptedError):
+        load_matrix_file(spark, text_file(tmp_path, "ID,CODE,7", "b,4,2", "c,1,3"), output)
+    assert tuples(stored(spark, tmp_path / "out" / "cells"), "patient_id") == [("a",)]
+
+
 def test_validation_splits_a_file_into_clean_and_quarantined_lines(spark, tmp_path):
     header = "PATIENT_ID,DIAGNOSIS,7,8"
     path = text_file(tmp_path, header, "a,4,1,NA", header, "a,1,x", "b,NA,,2")
