patient_extreme_clusters: rank a bounded number of scores per task

Symptom: A large study spilled to disk while each subject's furthest clusters were picked.
Evidence: Each shuffle partition expanded its bundles of scores into a row per subject and cluster and sorted them all; for 40,000 rows that took 155 MB in one task, and it grows with the subjects per partition.
Fix: Once repeated rows are added up, gather each subject's scores, still bundled, into tasks of about half a million scores, as many tasks as the study needs. The ranking then sorts once, in place, and a subject with many rows weighs no more than another.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 619 -> 684 s, shuffle 2.66 -> 2.66 GB, spill 1.99 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 24 -> 14 s, peak JVM execution memory of a task 839 -> 226 MB; at 6 GB of input CPU 2825 -> 3306 s, shuffle 15.07 -> 10.49 GB, spill 17.17 -> 0.00 GB, read 3.13 -> 3.13 GB, longest task 30 -> 39 s, peak JVM execution memory of a task 1174 -> 369 MB; with hot keys, at 1 GB of input CPU 618 -> 704 s, shuffle 2.66 -> 2.66 GB, spill 1.99 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 22 -> 14 s, peak JVM execution memory of a task 839 -> 226 MB.

@@ -19,11 +19,14 @@ from cohortlens.operators.cohorts import select_arms_by_rule
 from cohortlens.operators.joins import Lookup
 from cohortlens.operators.matrix import Matrix, MissingPolicy, check_missing_policy, melt
 from cohortlens.operators.members import explode_members
+from cohortlens.operators.partitioning import tasks_for
 from cohortlens.operators.weighted_sums import Term, Weights, weighted_sum_arrays, weighted_sums
 from cohortlens.workspace import checkpoint
 
 # The most (cluster, gene column) pairs that are shipped with the plan.
 MAX_INLINE_PAIRS = 100_000
+# Where scores are gathered by group, a task gets about this many.
+GATHERED_SCORES_PER_TASK = 1 << 19
 
 # Rows with the same patient and code add into one score; a patient's two codes stay apart.
 SUBJECT = ("patient_id", "diagnosis")
@@ -85,18 +88,33 @@ class ClusterIndex:
         ordered = F.sort_array(F.collect_list(F.struct("cluster_id", name)))[name]
         return scores.groupBy(*by).agg(ordered.alias(name))
 
-    def sums(self, rows: DataFrame, by: Sequence[str], terms: Mapping[str, Term]) -> DataFrame:
+    def sums(
+        self, rows: DataFrame, by: Sequence[str], terms: Mapping[str, Term], gather: bool = False
+    ) -> DataFrame:
         """``cluster_id``, ``by`` and the sum of each term over the cluster's cells in the group.
 
         ``rows`` has a ``row_id``, and ``cells`` of text or doubles. A group without any of a
         cluster's cells has no row for that cluster.
+
+        With ``gather``, a group's sums come out in one task, and the tasks grow in number rather
+        than in size. A window over the group then sorts little at a time and needs no shuffle.
         """
+        n_tasks = self._tasks_to_gather(rows) if gather else None
         if self.clusters is None:
-            return self._sums_by_join(rows, by, terms)
-        sums = weighted_sums(rows, by, cell_values(rows), list(self.clusters.values()), terms)
+            sums = self._sums_by_join(rows, by, terms)
+            return sums.repartition(n_tasks, *by) if gather else sums
+        weights = list(self.clusters.values())
+        sums = weighted_sums(rows, by, cell_values(rows), weights, terms, n_tasks)
         cluster_id = F.get(constant(list(self.clusters), "array<string>"), "index")
         return sums.select(cluster_id.alias("cluster_id"), *by, *terms)
 
+    def _tasks_to_gather(self, rows: DataFrame) -> int:
+        if self.clusters is None:
+            n_clusters = self._stored_weights.frame.select("cluster_id").distinct().count()
+        else:
+            n_clusters = len(self.clusters)
+        return tasks_for(rows, rows.count() * n_clusters, GATHERED_SCORES_PER_TASK)
+
     @cached_property
     def _stored_weights(self) -> Lookup:
         return Lookup(self.weights)
@@ -121,15 +139,17 @@ def score_sets(
     index: ClusterIndex,
     by: Sequence[str] = SUBJECT,
     missing: MissingPolicy = "zero",
+    gather: bool = False,
 ) -> DataFrame:
     """``cluster_id``, ``by`` and ``score``. Repeated rows, columns and members all add again.
 
-    A missing cell counts as 0, or makes the score null under ``missing='propagate'``.
+    A missing cell counts as 0, or makes the score null under ``missing='propagate'``. Set
+    ``gather`` if the scores will be ranked within each group; see ``ClusterIndex.sums``.
     """
     check_missing_policy(missing)
     if missing == "zero":
-        return index.sums(matrix.rows, by, {"score": Term.VALUE_OR_ZERO})
-    scores = index.sums(matrix.rows, by, {"score": Term.VALUE_OR_NAN})
+        return index.sums(matrix.rows, by, {"score": Term.VALUE_OR_ZERO}, gather)
+    scores = index.sums(matrix.rows, by, {"score": Term.VALUE_OR_NAN}, gather)
     return scores.withColumn("score", nan_to_null("score"))
 
 

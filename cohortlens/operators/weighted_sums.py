@@ -24,6 +24,8 @@ from cohortlens.functions.arrays import records
 
 # Wider stripes look up the group less often, but idle more while their longest sum is finished.
 SUMS_PER_STRIPE = 8
+# Stripes that are gathered by group are shuffled twice, and wider ones repeat its key less often.
+SUMS_PER_GATHERED_STRIPE = 32
 
 # The (element index, weight) pairs of one sum.
 Weights = Sequence[tuple[int, float]]
@@ -52,14 +54,15 @@ def _sum_stripes(
     values: Column,
     sums: Sequence[Weights],
     terms: Mapping[str, Term],
+    per_stripe: int = SUMS_PER_STRIPE,
 ) -> DataFrame:
     """Per group and stripe, an array for each term with the sums numbered from ``start`` on."""
-    offsets = range(SUMS_PER_STRIPE)
+    offsets = range(per_stripe)
     steps = records(
         (
             (start, *chain.from_iterable(addends))
-            for start in range(0, len(sums), SUMS_PER_STRIPE)
-            for addends in zip_longest(*sums[start : start + SUMS_PER_STRIPE], fillvalue=_NO_ADDEND)
+            for start in range(0, len(sums), per_stripe)
+            for addends in zip_longest(*sums[start : start + per_stripe], fillvalue=_NO_ADDEND)
         ),
         ", ".join(["start int", *(f"at_{i} int, weight_{i} double" for i in offsets)]),
     )
@@ -83,14 +86,22 @@ def weighted_sums(
     values: Column,
     sums: Sequence[Weights],
     terms: Mapping[str, Term],
+    n_tasks: int | None = None,
 ) -> DataFrame:
     """A row per group and ``index`` into ``sums``, with that weighted sum of each term.
 
     Elements beyond the end of a row's ``values`` are skipped, and a sum without any element has
     no row. The work is least when neighbouring sums have about equally many elements.
+
+    With ``n_tasks``, all sums of a group are gathered in one of that many tasks. They move as
+    finished stripes, so a group of many rows weighs no more than any other.
     """
     first, *others = terms
-    stripes = _sum_stripes(rows, by, values, sums, terms)
+    if n_tasks:
+        stripes = _sum_stripes(rows, by, values, sums, terms, SUMS_PER_GATHERED_STRIPE)
+        stripes = stripes.repartition(n_tasks, *by)
+    else:
+        stripes = _sum_stripes(rows, by, values, sums, terms)
     totals = stripes.select(*by, "start", *others, F.posexplode(first).alias("offset", first))
     return totals.where(F.col(first).isNotNull()).select(
         *by,

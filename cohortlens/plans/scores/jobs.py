@@ -85,7 +85,7 @@ def patient_extreme_clusters(spark: SparkSession, data_dir: str, k: int = 3) ->
     baselines = controls.groupBy("cluster_id").agg(*Moments.of(F.col("score")).columns())
     baseline = Moments.read()
     compared = Lookup(baselines.where(finite(baseline.var) > 0)).join(
-        score_sets(study.matrix, study.index), ["cluster_id"], spread_by=SUBJECT
+        score_sets(study.matrix, study.index, gather=True), ["cluster_id"], spread_by=SUBJECT
     )
     z_score = ((F.col("score") - baseline.mean) / baseline.std).alias("z_score")
     z_scores = compared.select(*SUBJECT, "cluster_id", z_score)

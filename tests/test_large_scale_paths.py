@@ -37,6 +37,7 @@ JOBS = [
     "merge_lab_files",
     "nonredundant_top_clusters",
     "panel_row_sums",
+    "patient_extreme_clusters",
     "propagate_gene_signal",
     "rank_based_cluster_scores",
     "restore_matrix_from_export",
