rank_based_cluster_scores: score each row where it is read

Symptom: Every score was hashed and shuffled by row id, although each row stands alone, and the hash tables grew with the rows per task.
Evidence: For 40,000 rows the aggregate shuffled 1,440,000 bundles of sums, 97 MB for 26 MB of input, and merged none of them.
Fix: Confirm from the id column alone that no id repeats, then add up each row's clusters in the NumPy step that already ranks it, as array lambdas proved slower than the shuffle. Repeated ids, and more than two clusters per gene column, still take the aggregate.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 388 -> 283 s, shuffle 2.03 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.26 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 302 -> 69 MB; at 6 GB of input CPU 1833 -> 1199 s, shuffle 8.18 -> 0.01 GB, spill 6.16 -> 0.00 GB, read 1.59 -> 1.62 GB, longest task 53 -> 50 s, peak JVM execution memory of a task 1040 -> 67 MB; with hot keys, at 1 GB of input CPU 344 -> 277 s, shuffle 2.03 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.26 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 302 -> 69 MB.

@@ -89,7 +89,12 @@ class ClusterIndex:
         return scores.groupBy(*by).agg(ordered.alias(name))
 
     def sums(
-        self, rows: DataFrame, by: Sequence[str], terms: Mapping[str, Term], gather: bool = False
+        self,
+        rows: DataFrame,
+        by: Sequence[str],
+        terms: Mapping[str, Term],
+        gather: bool = False,
+        width: int | None = None,
     ) -> DataFrame:
         """``cluster_id``, ``by`` and the sum of each term over the cluster's cells in the group.
 
@@ -98,13 +103,16 @@ class ClusterIndex:
 
         With ``gather``, a group's sums come out in one task, and the tasks grow in number rather
         than in size. A window over the group then sorts little at a time and needs no shuffle.
+
+        If every row has exactly ``width`` cells, giving it spares the shuffle when no group has
+        more than one row.
         """
         n_tasks = self._tasks_to_gather(rows) if gather else None
         if self.clusters is None:
             sums = self._sums_by_join(rows, by, terms)
             return sums.repartition(n_tasks, *by) if gather else sums
         weights = list(self.clusters.values())
-        sums = weighted_sums(rows, by, cell_values(rows), weights, terms, n_tasks)
+        sums = weighted_sums(rows, by, cell_values(rows), weights, terms, n_tasks, width)
         cluster_id = F.get(constant(list(self.clusters), "array<string>"), "index")
         return sums.select(cluster_id.alias("cluster_id"), *by, *terms)
 
@@ -164,9 +172,14 @@ def complete_row_scores(matrix: Matrix, index: ClusterIndex, key: Sequence[str])
     return score_sets(matrix.padded(), index, key, missing="propagate")
 
 
-def mean_row_scores(rows: DataFrame, index: ClusterIndex, key: Sequence[str]) -> DataFrame:
-    """``n_genes`` and the mean, as ``score``, of a row's numbers in a cluster that has any."""
+def mean_row_scores(
+    rows: DataFrame, index: ClusterIndex, key: Sequence[str], width: int | None = None
+) -> DataFrame:
+    """``n_genes`` and the mean, as ``score``, of a row's numbers in a cluster that has any.
+
+    Rows that share a ``key`` are pooled. For ``width``, see ``ClusterIndex.sums``.
+    """
     terms = {"total": Term.VALUE_OR_ZERO, "n_genes": Term.COUNT_NUMBERS}
-    sums = index.sums(rows, key, terms).where(F.col("n_genes") > 0)
+    sums = index.sums(rows, key, terms, width=width).where(F.col("n_genes") > 0)
     mean = (F.col("total") / F.col("n_genes")).alias("score")
     return sums.select("cluster_id", *key, F.col("n_genes").cast("bigint"), mean)

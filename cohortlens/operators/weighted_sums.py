@@ -11,21 +11,28 @@ For the sums ``v[0] + 2 * v[3]`` and ``v[1]``, the steps of their stripe are::
     at_0  weight_0  at_1  weight_1
     0     1         1     1
     3     2         null  null
+
+Where every group is a single row, an aggregate would shuffle all of the sums and merge none. Such
+rows can be added up where they are read, by NumPy, as array lambdas cost more than that shuffle.
 """
 
 from collections.abc import Mapping, Sequence
 from enum import Enum
 from itertools import chain, zip_longest
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.functions.arrays import records
+from cohortlens.functions.arrays import constant, records
+from cohortlens.operators.dense import map_rows
 
 # Wider stripes look up the group less often, but idle more while their longest sum is finished.
 SUMS_PER_STRIPE = 8
 # Stripes that are gathered by group are shuffled twice, and wider ones repeat its key less often.
 SUMS_PER_GATHERED_STRIPE = 32
+# NumPy returns at most this many totals per value, so that they are bounded as its batches are.
+MAX_TOTALS_PER_VALUE = 4
 
 # The (element index, weight) pairs of one sum.
 Weights = Sequence[tuple[int, float]]
@@ -47,6 +54,12 @@ class Term(Enum):
         is_missing = f"isnan(coalesce({value} * 0, double('NaN')))"
         return f"if({is_missing}, if({exists}, {if_missing}, NULL), {if_number})"
 
+    def of_batch(self, values: np.ndarray) -> np.ndarray:
+        """The term for each of the ``values``, which all exist."""
+        meanings = {"{value}": values, "0D": 0.0, "1D": 1.0, "double('NaN')": np.nan}
+        if_number, if_missing = (meanings[part] for part in self.value)
+        return np.where(np.isfinite(values), if_number, if_missing)
+
 
 def _sum_stripes(
     rows: DataFrame,
@@ -80,6 +93,47 @@ def _sum_stripes(
     )
 
 
+def _is_key(rows: DataFrame, by: Sequence[str]) -> bool:
+    """Whether no two rows agree on ``by``, from a pass that reads nothing else."""
+    sizes = rows.groupBy(*by).agg(F.count("*").alias("_size"))
+    return sizes.where(F.col("_size") > 1).isEmpty()
+
+
+def _sum_each_row(
+    rows: DataFrame,
+    by: Sequence[str],
+    values: Column,
+    sums: Sequence[Weights],
+    terms: Mapping[str, Term],
+    length: int,
+) -> DataFrame:
+    """``weighted_sums`` without a shuffle, for groups of one row with ``length`` values."""
+    elements = {}
+    for index, pairs in enumerate(sums):
+        if present := [(at, weight) for at, weight in pairs if at < length]:
+            elements[index] = tuple(map(np.array, zip(*present)))
+
+    def add_up(batch: np.ndarray) -> np.ndarray:
+        addends = np.zeros((length, len(terms), len(batch)))
+        for nth, term in enumerate(terms.values()):
+            addends[: batch.shape[1], nth] = term.of_batch(batch).T
+        totals = np.empty((len(elements), len(terms), len(batch)))
+        for offset, (at, weights) in enumerate(elements.values()):
+            # Along the slowest axis NumPy adds in order, and so rounds as the aggregate does.
+            totals[offset] = (weights[:, None, None] * addends[at]).sum(axis=0)
+        return totals.reshape(-1, len(batch)).T
+
+    def total(nth_term: int) -> Column:
+        # NaN comes back from NumPy as null.
+        return F.coalesce(F.get("_totals", F.col("offset") * len(terms) + nth_term), F.lit(np.nan))
+
+    return (
+        rows.select(*by, map_rows(add_up, values, of=rows).alias("_totals"))
+        .select("*", F.posexplode(constant(list(elements), "array<int>")).alias("offset", "index"))
+        .select(*by, "index", *(total(nth).alias(name) for nth, name in enumerate(terms)))
+    )
+
+
 def weighted_sums(
     rows: DataFrame,
     by: Sequence[str],
@@ -87,6 +141,7 @@ def weighted_sums(
     sums: Sequence[Weights],
     terms: Mapping[str, Term],
     n_tasks: int | None = None,
+    length: int | None = None,
 ) -> DataFrame:
     """A row per group and ``index`` into ``sums``, with that weighted sum of each term.
 
@@ -95,11 +150,16 @@ def weighted_sums(
 
     With ``n_tasks``, all sums of a group are gathered in one of that many tasks. They move as
     finished stripes, so a group of many rows weighs no more than any other.
+
+    Give a ``length`` if all rows have exactly that many ``values`` and ``by`` should be unique.
+    Once a pass over ``by`` has confirmed that it is, no sum is shuffled.
     """
     first, *others = terms
     if n_tasks:
         stripes = _sum_stripes(rows, by, values, sums, terms, SUMS_PER_GATHERED_STRIPE)
         stripes = stripes.repartition(n_tasks, *by)
+    elif length and len(sums) * len(terms) <= MAX_TOTALS_PER_VALUE * length and _is_key(rows, by):
+        return _sum_each_row(rows, by, values, sums, terms, length)
     else:
         stripes = _sum_stripes(rows, by, values, sums, terms)
     totals = stripes.select(*by, "start", *others, F.posexplode(first).alias("offset", first))

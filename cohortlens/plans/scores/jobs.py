@@ -98,4 +98,4 @@ def rank_based_cluster_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     study = Study(spark, data_dir)
     index = ClusterIndex.of(study.catalog, study.matrix, repeats=False)
     rows = study.matrix.rows.select("row_id", within_row_percentiles(study.matrix).alias("cells"))
-    return mean_row_scores(rows, index, ["row_id"])
+    return mean_row_scores(rows, index, ["row_id"], study.matrix.width)
